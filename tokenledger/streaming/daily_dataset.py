@@ -1,0 +1,69 @@
+"""A growing Parquet dataset, laid out so that a batch reads only the days it concerns."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tokenledger.operators.days import distinct_dates
+from tokenledger.operators.frames import stack
+from tokenledger.sources import files
+from tokenledger.sources.datasets import parquet_writer
+
+
+@dataclass(frozen=True)
+class DailyDataset:
+    """Rows in folders by their `day` and by the batch that brought them.
+
+    When no row is ever too late, no watermark can bound a state store that remembers every row.
+    This dataset remembers them in its place, and a day that gets no more rows costs nothing.
+    Writing a batch again replaces that batch's own folders.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    day: Column
+
+    def days_of(self, rows: DataFrame) -> list[date]:
+        """The days that the rows belong to."""
+        return distinct_dates(rows.select(self.day.alias("day")), "day")
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The stored rows of some days, or of all."""
+        return self._scan(days).selectExpr(*self.schema.names)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch."""
+        filed = rows.select(
+            *self.schema.names, self.day.alias("day"), F.lit(batch_id).alias("batch_id")
+        )
+        writer = parquet_writer(filed, ["day", "batch_id"]).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").save(self.path)
+
+    def append_unseen(self, rows: DataFrame, batch_id: int) -> None:
+        """Store once each of the rows that no earlier batch had. Nulls count as equal."""
+        columns = self.schema.names
+        # Fingerprints narrow a whole day down to the likely repeats before rows are compared.
+        fingerprint = F.xxhash64(*columns).alias("fingerprint")
+        suspects = (
+            self._scan(self.days_of(rows))
+            .where(F.col("batch_id") < batch_id)
+            .select("*", fingerprint)
+            .join(rows.select(fingerprint), "fingerprint", "left_semi")
+        )
+        seen = stack(rows, suspects).groupBy(*columns).agg(F.min("batch_id").alias("seen_in"))
+        self.append(seen.where("seen_in IS NULL"), batch_id)
+
+    def _scan(self, days: Iterable[date] | None) -> DataFrame:
+        folders = {name for name in files.list_folder(self.spark, self.path) if "=" in name}
+        if days is not None:
+            folders &= {f"day={day.isoformat()}" for day in days}
+        stored = StructType([*self.schema]).add("day", "date").add("batch_id", "long")
+        reader = self.spark.read.schema(stored)
+        if folders:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(folders)))
