@@ -25,16 +25,24 @@ class Rebuild:
 
 
 def rebuild_from_raw_logs(
-    inputs: InputFolder, warehouse: Warehouse, token: TokenSpec, start_at: str = STAGES[0]
+    log_folder: str,
+    warehouse: Warehouse,
+    token: TokenSpec,
+    lookup_folder: str | None = None,
+    start_at: str = STAGES[0],
 ) -> Rebuild:
     """Decode the raw logs, load them and the lookups, publish the models and check them.
 
+    `log_folder` holds `raw_logs`, and also the two lookups unless `lookup_folder` does.
+
     A stage that raises ends the run; a failed check does not, and undoes nothing. Each stage
     reads only what earlier ones stored and replaces all of its own output. A run that stopped
     can therefore be started again, from the top or with `start_at` set to the stage it was in.
     """
     if start_at not in STAGES:
         raise ValueError(f"the stages are {', '.join(STAGES)}; there is no {start_at!r}")
+    inputs = InputFolder(warehouse.spark, log_folder)
+    lookups = InputFolder(warehouse.spark, lookup_folder or log_folder)
     decoded = warehouse.path(ingest.DECODED_FILES)
 
     def decode() -> None:
@@ -43,7 +51,7 @@ def rebuild_from_raw_logs(
 
     def load_lookups() -> None:
         for table in ingest.LOOKUP_TABLES:
-            ingest.load_lookup(warehouse, table, inputs.read(table))
+            ingest.load_lookup(warehouse, table, lookups.read(table))
 
     steps = {
         "decode": decode,

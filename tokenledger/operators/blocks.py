@@ -147,7 +147,8 @@ def _chunk_ends(blocks: BlockRange, limits: FetchLimits) -> tuple[Column, Column
 def _halve_dense(ranges: DataFrame, limits: FetchLimits) -> DataFrame:
     """Replace each range that is at the ceiling, and wide enough to halve, with its halves."""
     width = "to_block - from_block + 1"
-    logs_before_middle = "aggregate(counts, 0L, (n, c) -> n + if(c.block_number < middle, c.logs, 0))"
+    first_half = "filter(counts, c -> c.block_number >= from_block AND c.block_number < middle)"
+    logs_before_middle = f"aggregate({first_half}, 0L, (n, c) -> n + c.logs)"
     unchanged = "struct(from_block, to_block, depth, log_count)"
     halves = """
         struct(from_block, middle - 1 AS to_block, depth + 1 AS depth, early AS log_count),

@@ -31,8 +31,7 @@ def rebuild_from_raw_logs(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Go from raw logs to checked marts, and list each model with its failures."""
-    ledger, warehouse = Ledger(spark, data_dir), target(spark, warehouse)
-    return rebuild.rebuild_from_raw_logs(ledger, warehouse, settings.token).models
+    return rebuild.rebuild_from_raw_logs(data_dir, target(spark, warehouse), settings.token).models
 
 
 def merge_refetched_transfers(

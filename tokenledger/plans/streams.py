@@ -1,6 +1,7 @@
-"""The streaming jobs, run until they have caught up with the input folder.
+"""The streaming jobs over an input folder.
 
-Given the same warehouse again, each takes up where it stopped and reads only the new files.
+Each runs until it has caught up or, given an `interval` such as "1 minute", until it is stopped.
+Given the same warehouse again, it takes up where it left off and reads only the new files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +17,37 @@ def stream_ingest_logs(
     data_dir: str,
     settings: Settings = DEFAULTS,
     warehouse: Warehouse | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Decode and stage raw logs as they land, storing each transfer once."""
     folder = target(spark, warehouse).path("streams/ingest_logs")
     raw = Ledger(spark, data_dir).stream("raw_logs")
-    return jobs.ingest_logs(raw, folder, settings.token).drain()
+    return jobs.ingest_logs(raw, folder, settings.token).run(interval)
 
 
 def stream_large_transfer_alerts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Raise a labelled alert for each large transfer as it arrives, never the same one twice."""
     folder = target(spark, warehouse).path("streams/large_transfer_alerts")
     ledger = Ledger(spark, data_dir)
     decoded = ledger.stream("decoded_transfers")
-    return jobs.large_transfer_alerts(decoded, ledger.labels(), folder).drain()
+    return jobs.large_transfer_alerts(decoded, ledger.labels(), folder).run(interval)
 
 
 def stream_daily_summary(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the summary per day and transfer type current, late transfers included."""
     folder = target(spark, warehouse).path("streams/daily_summary")
-    return jobs.daily_summary(Ledger(spark, data_dir).stream("decoded_transfers"), folder).drain()
+    decoded = Ledger(spark, data_dir).stream("decoded_transfers")
+    return jobs.daily_summary(decoded, folder).run(interval)
 
 
 def stream_running_supply(
@@ -46,34 +55,46 @@ def stream_running_supply(
     data_dir: str,
     settings: Settings = DEFAULTS,
     warehouse: Warehouse | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep circulating supply current as mints and burns arrive."""
     folder = target(spark, warehouse).path("streams/running_supply")
     decoded = Ledger(spark, data_dir).stream("decoded_transfers")
-    return jobs.running_supply(decoded, folder, settings.token).drain()
+    return jobs.running_supply(decoded, folder, settings.token).run(interval)
 
 
 def stream_wallet_balances(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep every wallet's balance and tier current as transfers arrive."""
     folder = target(spark, warehouse).path("streams/wallet_balances")
     ledger = Ledger(spark, data_dir)
-    return jobs.wallet_balances(ledger.stream("decoded_transfers"), ledger.opening(), folder).drain()
+    decoded = ledger.stream("decoded_transfers")
+    return jobs.wallet_balances(decoded, ledger.opening(), folder).run(interval)
 
 
 def stream_outflow_alerts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Alert when a wallet sends a million tokens or more within a sliding hour."""
     folder = target(spark, warehouse).path("streams/outflow_alerts")
-    return jobs.outflow_alerts(Ledger(spark, data_dir).stream("decoded_transfers"), folder).drain()
+    decoded = Ledger(spark, data_dir).stream("decoded_transfers")
+    return jobs.outflow_alerts(decoded, folder).run(interval)
 
 
 def stream_refetch_upserts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the latest version of each refetched event, whatever order the versions arrive in."""
     folder = target(spark, warehouse).path("streams/refetch_upserts")
     refetched = Ledger(spark, data_dir).stream("refetched_transfers")
-    return jobs.refetch_upserts(refetched, folder).drain()
+    return jobs.refetch_upserts(refetched, folder).run(interval)

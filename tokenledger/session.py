@@ -11,6 +11,8 @@ _OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Wide reports and iterative jobs compile more code than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

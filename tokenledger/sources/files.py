@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    filesystem, target = locate(spark, path)
+    return filesystem.getFileStatus(target).isDirectory()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names of a folder's entries; none if there is no such folder."""
     filesystem, target = locate(spark, path)

@@ -1,6 +1,5 @@
 """The folder that holds a ledger's input tables."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +40,12 @@ class InputFolder:
 
     def stream(self, table: str) -> DataFrame:
         """A table's Parquet files as a stream, including those that arrive later."""
-        # Spark only streams from a folder or a pattern. As a pattern, the path may be one file.
-        parent, name = self.path(table).rsplit("/", 1)
-        pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent) + "/{" + name + "}"
+        path = self.path(table)
+        if not files.is_folder(self.spark, path):
+            # Spark streams from a folder or a pattern, so a single file is given as a pattern.
+            parent, name = path.rsplit("/", 1)
+            path = f"{parent}/{{{name}}}"
         reader = self.spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
         # By default a file is passed over if it is a week older than the newest one.
         reader = reader.option("maxFileAge", "36500d")
-        return reader.schema(TABLES[table]).parquet(pattern).selectExpr(*TABLES[table].names)
+        return reader.schema(TABLES[table]).parquet(path).selectExpr(*TABLES[table].names)

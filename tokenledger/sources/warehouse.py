@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tokenledger.sources import files
-from tokenledger.sources.datasets import parquet_writer
+from tokenledger.sources.datasets import parquet_writer, refuse_to_overwrite_input
 from tokenledger.sources.scratch import ScratchTable, new_folder
 
 # The column that tables are partitioned by when single days of them must be replaceable.
 DATE_COLUMN = "transfer_date"
 
+# The heading under which Spark describes a table's partition columns.
+_PARTITIONED = "# Partition Information"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -66,6 +69,7 @@ class Warehouse:
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make the rows the table's only contents, and return them as read back by name."""
+        refuse_to_overwrite_input(rows, self.path(table))
         if files.exists(self.spark, self._journal(table)):
             files.write_note(self.spark, self._journal(table), "")
         writer = parquet_writer(rows, partition_by).option("path", self.path(table))
@@ -84,8 +88,7 @@ class Warehouse:
         name = self.name(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.catalog.createTable(name, files.qualify(self.spark, path), "parquet", schema)
-        described = self.spark.sql(f"DESCRIBE TABLE {name}").collect()
-        if any(line.col_name == "# Partition Information" for line in described):
+        if _PARTITIONED in self._describe(table):
             self.spark.catalog.recoverPartitions(name)
         return self.read(table)
 
@@ -96,6 +99,9 @@ class Warehouse:
         they are saved in full and noted in a journal before the table is touched, so that
         `finish_replacement` can complete the swap if this run stops half way.
         """
+        described = self._describe(table)
+        if _PARTITIONED not in described or described["Location"] != self.path(table):
+            raise ValueError(f"{table} is only attached, or is not partitioned by date: load it first")
         staged = ScratchTable(rows.selectExpr(*self.read(table).columns), durable=True)
         entry = {"rows": staged.path, "dates": [day.isoformat() for day in dates]}
         files.write_note(self.spark, self._journal(table), json.dumps(entry))
@@ -104,10 +110,11 @@ class Warehouse:
 
     def finish_replacement(self, table: str) -> None:
         """Complete the `replace_dates` that is noted in the table's journal, if there is one."""
-        note = files.read_note(self.spark, self._journal(table))
-        if not note:
-            return
-        entry = json.loads(note)
+        if note := files.read_note(self.spark, self._journal(table)):
+            self._swap_dates(table, json.loads(note))
+            files.write_note(self.spark, self._journal(table), "")
+
+    def _swap_dates(self, table: str, entry: dict) -> None:
         rows = self.spark.read.schema(self.read(table).schema).parquet(entry["rows"])
         writer = parquet_writer(rows, [DATE_COLUMN]).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path(table))
@@ -119,7 +126,10 @@ class Warehouse:
             rows.drop(DATE_COLUMN).limit(0).write.mode("overwrite").parquet(partition)
 
         self.spark.catalog.recoverPartitions(self.name(table))
-        files.write_note(self.spark, self._journal(table), "")
+
+    def _describe(self, table: str) -> dict[str, str]:
+        lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
+        return {line.col_name: line.data_type for line in lines}
 
     def _journal(self, table: str) -> str:
         return self.path(f"_journal/{table}.json")

@@ -1,4 +1,4 @@
-"""Starting, resuming and draining a streaming job."""
+"""Starting and resuming a streaming job."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -38,9 +38,9 @@ class StreamJob:
         with _state_on_disk(self.rows.sparkSession):
             return writer.start()
 
-    def drain(self) -> DataFrame:
-        """Process every file that has arrived, and return the stored result."""
-        query = self.start()
+    def run(self, interval: str | None = None) -> DataFrame:
+        """`start` the job, wait for it to end, and return the stored result."""
+        query = self.start(interval)
         try:
             query.awaitTermination()
         finally:
