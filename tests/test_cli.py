@@ -27,10 +27,13 @@ def test_a_query_runs_with_settings_from_a_file(spark, tmp_path):
     assert [row["running_total_supply"] for row in records(spark.read.parquet(output))] == [Decimal("5.1")]
 
 
-def test_the_exit_status_tells_whether_the_checks_passed(warehouse, tmp_path, capsys):
-    rows, database = [transfer(ZERO_ADDRESS, A, 500_000), transfer(A, B, 7)], ["--database", warehouse.database]
+def test_the_exit_status_tells_whether_the_checks_passed(spark, warehouse, tmp_path, capsys):
+    rows = [transfer(ZERO_ADDRESS, A, 500_000), transfer(A, B, 7)]
+    database = ["--database", warehouse.database, "--location", str(tmp_path / "tables")]
     clean = write_ledger(tmp_path / "clean", raw_logs=map(raw_log, rows))
     assert cli.main(["rebuild", "--data", clean, *database]) == 0
+    # As in a new process without a lasting catalog, only the files are left.
+    spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
     assert cli.main(["report", *database]) == 0
     assert "**1,874,326,057 tokens** are in circulation" in capsys.readouterr().out
 

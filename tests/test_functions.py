@@ -57,7 +57,7 @@ def test_hex_numbers_are_read_exactly_or_rejected(spark, texts):
         return value if match and (value := int(match[1] or "0", 16)) < 16**digits else None
 
     for convert, digits in [(hexadecimal.hex_to_decimal, 31), (hexadecimal.hex_to_long, 15)]:
-        is_valid = hexadecimal.is_hex("text") & hexadecimal.fits("text", digits)
+        is_valid = hexadecimal.is_hex("text", digits)
         reading = F.struct(is_valid.alias("is_valid"), convert("text").alias("value"))
         readings = evaluate(spark, reading, pa.string(), text=texts)
         assert [r["value"] if r["is_valid"] else None for r in readings] == [expected(t, digits) for t in texts]

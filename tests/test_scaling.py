@@ -88,9 +88,11 @@ def test_a_label_list_too_large_to_broadcast_still_splits_a_busy_address(cluster
         ("transfer_rule_violations", 1, 0),
         ("fetch_completeness_audit", 1, 1),
         ("approx_heavy_senders", 1, 1),
-        ("wallet_activity", 2, 1),
-        ("average_daily_balances", 2, 2),
-        ("wallet_tier_history", 2, 2),
+        ("daily_type_summary", 1, 2),
+        # In these, one scan and one shuffle are those of the opening balances.
+        ("wallet_activity", 2, 2),
+        ("average_daily_balances", 2, 3),
+        ("wallet_tier_history", 2, 3),
     ],
 )
 def test_no_more_scans_and_shuffles_than_needed(query_plan, name, scans, shuffles):

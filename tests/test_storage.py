@@ -50,6 +50,13 @@ def test_a_keyed_table_follows_its_changes_through_new_snapshots(spark, tmp_path
     assert by_key(table.read(), "id", "value") == {0: -1}
 
 
+def test_a_keyed_table_clears_away_only_what_it_wrote_itself(spark, tmp_path):
+    earlier_run, this_run = (KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"]) for _ in range(2))
+    for table in (earlier_run, this_run, this_run, this_run):
+        table.replace(spark.range(1))
+    assert sorted(int(path.name[:12]) for path in tmp_path.iterdir() if path.is_dir()) == [0, 2, 3]
+
+
 def test_a_failed_write_to_a_keyed_table_is_never_seen(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("id long"), ["id"])
     table.replace(spark.range(2))

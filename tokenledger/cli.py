@@ -71,13 +71,13 @@ def _rebuild(options: argparse.Namespace) -> int:
 
 def _check(options: argparse.Namespace) -> int:
     """Run the data checks on the published models."""
-    checks = marts.check_models(marts.read_models(_warehouse(options)))
+    checks = marts.check_models(marts.read_models(_published(options)))
     return 0 if checks.passed else CHECKS_FAILED
 
 
 def _report(options: argparse.Namespace) -> int:
     """Print the weekly report on the published marts."""
-    print(weekly.weekly_report(_warehouse(options)))
+    print(weekly.weekly_report(_published(options)))
     return 0
 
 
@@ -85,6 +85,12 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse.open(build_session(), options.database, options.location)
 
 
+def _published(options: argparse.Namespace) -> Warehouse:
+    warehouse = _warehouse(options)
+    marts.restore_catalog(warehouse, options.settings.token)
+    return warehouse
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tokenledger", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -94,11 +100,10 @@ def _parser() -> argparse.ArgumentParser:
         parsers[name].set_defaults(command=command)
 
     for name in ("run", "rebuild"):
-        add = parsers[name].add_argument
-        add("--data", required=True, help="the folder of input tables")
-        add("--settings", type=Settings.from_toml, default=DEFAULTS, help="a TOML file of settings")
+        parsers[name].add_argument("--data", required=True, help="the folder of input tables")
     for name in ("run", "rebuild", "check", "report"):
         add = parsers[name].add_argument
+        add("--settings", type=Settings.from_toml, default=DEFAULTS, help="a TOML file of settings")
         add("--database", required=name != "run", help="the database of tables and views")
         add("--location", help="the database's folder (default: the catalog's choice)")
 

@@ -36,7 +36,10 @@ def percent(part: Column, whole: Column) -> Column:
 
 def rounded_percent(part: Column, whole: Column) -> Column:
     """A percentage to 4 places, halves away from zero; null unless the whole is positive."""
-    return F.when(whole > 0, F.coalesce(_exact_percent(part, whole), percent(part, whole)))
+    # Nearly every holder's share is too small to show, and is spared the slow decimal division.
+    is_negligible = F.try_multiply(F.abs(part), F.lit(2_000_000)) < whole
+    exact = F.when(is_negligible, 0.0).otherwise(_exact_percent(part, whole))
+    return F.when(whole > 0, F.coalesce(exact, percent(part, whole)))
 
 
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
@@ -46,5 +49,5 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def _exact_percent(part: Column, whole: Column) -> Column:
-    """Rounds in decimal, as a double can land on either side of a half. Null on overflow."""
+    """Done in decimal, as a double can land on either side of a half. Null on overflow."""
     return F.try_multiply(F.round(F.try_divide(part, whole), 6), F.lit(100)).cast("double")

@@ -1,46 +1,45 @@
 """Hex numbers as log APIs write them: an optional `0x`, then digits; null or no digits is 0.
 
-The conversions never raise, but only mean something for text that `is_hex` and `fits` accept.
-Filter on those first: Spark's `conv` reads "1g" as 1.
+The conversions never raise, but only mean something for text that `is_hex` accepts with as many
+digits. Filter on that first: Spark's `conv` reads "1g" as 1.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The most hex digits that always fit a bigint.
+# The most hex digits that always fit a bigint, and the most that `conv` can read.
 LONG_DIGITS = 15
+_CONV_DIGITS = 16
 
-# `conv` works on unsigned 64-bit words.
-_WORD_DIGITS = 16
 
+def is_hex(column: str, max_digits: int | None = None) -> Column:
+    """Whether a column holds a hex number, of at most `max_digits` digits after leading zeros.
 
-def is_hex(text: Column | str) -> Column:
-    """Whether the text is a hex number. Signs and white space are not allowed."""
-    return F.coalesce(text, F.lit("")).rlike(r"\A(?:0[xX])?[0-9a-fA-F]*\z")
+    Signs and white space are not allowed.
+    """
+    pattern = rf"\A(?:0[xX])?0*+[0-9a-fA-F]{{0,{max_digits or ''}}}+\z"
+    return F.expr(f"{column} IS NULL OR {column} RLIKE r'{pattern}'")
 
 
-def fits(text: Column | str, digits: int) -> Column:
-    """Whether a hex number has at most `digits` digits, leading zeros aside."""
-    return F.octet_length(_significant_digits(text)) <= digits
+def hex_to_long(column: str, max_digits: int = LONG_DIGITS) -> Column:
+    """The value of a hex number of at most `max_digits` digits, as a bigint."""
+    return _value(F.substring(_digits(column), -max_digits, max_digits), "bigint")
 
 
-def hex_to_long(text: Column | str, digits: int = LONG_DIGITS) -> Column:
-    """The value of a hex number of at most `digits` digits, as a bigint."""
-    return F.conv(F.lpad(_significant_digits(text), digits, "0"), 16, 10).try_cast("bigint")
+def hex_to_decimal(column: str) -> Column:
+    """The value of a hex number of at most 31 digits, as a decimal(38,0)."""
+    width = _CONV_DIGITS + LONG_DIGITS
+    high = F.substring(_digits(column, zeros=width), -width, _CONV_DIGITS)
+    low = hex_to_long(column)
+    wide = _value(high, "decimal(20,0)") * 16**LONG_DIGITS + low
+    return F.when(high == "0" * _CONV_DIGITS, low).otherwise(wide)
 
 
-def hex_to_decimal(text: Column | str) -> Column:
-    """The value of a hex number of at most 31 digits, as a decimal(38,0)."""
-    padded = F.lpad(_significant_digits(text), 2 * _WORD_DIGITS, "0")
-    high, low = (
-        F.conv(F.substring(padded, start, _WORD_DIGITS), 16, 10).cast("decimal(20,0)")
-        for start in (1, _WORD_DIGITS + 1)
-    )
-    return F.try_add(F.try_multiply(high, F.lit(Decimal(16**_WORD_DIGITS))), low)
+def _digits(column: str, zeros: int = 1) -> Column:
+    """The text after the prefix, behind some zeros so that it is never too short."""
+    unprefixed = f"substring_index(substring_index({column}, 'x', -1), 'X', -1)"
+    return F.expr(f"concat_ws('', '{'0' * zeros}', {unprefixed})")
 
 
-def _significant_digits(text: Column | str) -> Column:
-    unprefixed = F.substring_index(F.lower(F.coalesce(text, F.lit(""))), "x", -1)
-    return F.ltrim(unprefixed, F.lit("0"))
+def _value(digits: Column, kind: str) -> Column:
+    return F.conv(digits, 16, 10).try_cast(kind)

@@ -1,5 +1,6 @@
 """The ledger as a network of wallets.
 
 Every algorithm iterates joins and aggregations, and writes each iteration's state to a scratch
-table, so plans stay short and a lost executor costs one iteration at most.
+table, so plans stay short and a lost executor costs one iteration at most. Inside
+the algorithms a wallet is a `node`, and a link goes from a `source` node to a `target` node.
 """

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.functions.amounts import percent, total
-from tokenledger.graph.contraction import between_groups, final_groups
+from tokenledger.graph.contraction import final_groups, rename_ends
 from tokenledger.graph.links import Links, both_ways
 from tokenledger.operators.frames import stack
 from tokenledger.operators.labels import UNKNOWN, label_wallets
+from tokenledger.operators.ordering import number_rows
 from tokenledger.operators.skew import salted_join
 from tokenledger.operators.staging import payments
 from tokenledger.sources.scratch import ScratchTable, materialize
@@ -33,27 +34,32 @@ def wallet_communities(
     dealings = payments(transfers).selectExpr(
         "from_address AS source", "to_address AS target", "1L AS weight"
     )
-    network = ScratchTable(_summed(both_ways(dealings)))
+    network = ScratchTable(_summed(dealings))
+    addresses = both_ways(network.rows).selectExpr("source AS wallet_address").distinct()
+    wallets = number_rows(addresses, ["wallet_address"], "node")
+    network = network.replace(rename_ends(network.rows, wallets, old="wallet_address", new="node"))
+    total_degree = network.rows.agg(2 * total("weight")).first()[0]
+
     groupings = []
     for level in range(levels):
-        groupings.append(_regroup(network.rows, range(level * sweeps, (level + 1) * sweeps)))
-        network = network.replace(_summed(between_groups(network.rows, groupings[-1])))
-    members = final_groups(groupings).join(groupings[0].drop("group"), "wallet_address")
+        groupings.append(_regroup(network.rows, total_degree, range(level * sweeps, (level + 1) * sweeps)))
+        network = network.replace(_summed(rename_ends(network.rows, groupings[-1])))
+    members = final_groups(groupings).join(wallets, "node").drop("node")
     return _describe(materialize(label_wallets(members, labels)), network.rows)
 
 
-def _summed(links: DataFrame) -> DataFrame:
-    return links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+def _summed(ties: DataFrame) -> DataFrame:
+    """One row per pair of nodes, in whichever direction."""
+    ends = [F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")]
+    return ties.groupBy(*ends).agg(F.sum("weight").alias("weight"))
 
 
-def _regroup(network: DataFrame, sweeps: range) -> DataFrame:
+def _regroup(network: DataFrame, total_degree: int, sweeps: range) -> DataFrame:
     """Start each node in a group of its own, and let nodes move for a few sweeps."""
-    alone = network.groupBy(F.col("source").alias("wallet_address")).agg(
-        F.sum("weight").alias("degree")
-    )
-    nodes = ScratchTable(alone.withColumn("group", F.col("wallet_address")))
-    total_degree = nodes.rows.agg(F.sum("degree")).first()[0] or 1
-    with Links(network.where("source <> target")) as links:
+    ties = both_ways(network)
+    alone = ties.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+    nodes = ScratchTable(alone.withColumn("group", F.col("node")))
+    with Links(ties.where("source <> target")) as links:
         for sweep in sweeps:
             nodes = nodes.replace(_move(nodes.rows, links, total_degree, sweep))
     return nodes.rows
@@ -61,26 +67,22 @@ def _regroup(network: DataFrame, sweeps: range) -> DataFrame:
 
 def _move(nodes: DataFrame, links: Links, total_degree: int, sweep: int) -> DataFrame:
     """Move half of the nodes to their best group; if all moved at once, neighbours would swap."""
-    has_turn = F.pmod(F.xxhash64("wallet_address", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
+    has_turn = F.expr(f"pmod(xxhash64(node, {sweep // 2}), 2) = {sweep % 2}")
     groups = nodes.groupBy("group").agg(F.sum("degree").alias("group_degree"))
     placed = salted_join(nodes, groups, ["group"])
-    ties = links.leaving(placed).selectExpr(
-        "target AS wallet_address", "group", "group_degree", "weight"
-    )
+    ties = links.leaving(placed).selectExpr("target AS node", "group", "group_degree", "weight")
     options = (
         stack(ties, placed)
         .where(has_turn)
-        .groupBy("wallet_address", "group", "group_degree")
+        .groupBy("node", "group", "group_degree")
         .agg(total("weight").alias("weight"))
     )
-    movers = nodes.withColumnRenamed("group", "home")
-    is_home = F.col("group") == F.col("home")
-    others = F.col("group_degree") - F.when(is_home, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others / total_degree)
+    # The weight of a node's ties to a group, less what chance would give it with the others in it.
+    gain = f"weight - degree * ((group_degree - if(group = home, degree, 0)) / {total_degree})"
     moved = (
-        links.beside_wallets(options, movers)
-        .groupBy("wallet_address", "degree")
-        .agg(F.max_by("group", F.struct(gain, is_home, "group")).alias("group"))
+        links.join_nodes(options, nodes.withColumnRenamed("group", "home"))
+        .groupBy("node", "degree")
+        .agg(F.expr(f"max_by(group, struct({gain}, group = home, group)) AS group"))
     )
     return stack(moved, nodes.where(~has_turn))
 
@@ -88,8 +90,8 @@ def _move(nodes: DataFrame, links: Links, total_degree: int, sweep: int) -> Data
 def _describe(members: DataFrame, network: DataFrame) -> DataFrame:
     """Add each community's figures. `network` has one node per community."""
     label = F.col("wallet_label")
-    busiest_label = F.max(F.when(label != UNKNOWN, F.struct("degree", label)))["wallet_label"]
-    inside = network.where("source = target").selectExpr("source AS group", "weight")
+    busiest_label = F.max(F.when(~label.isin(UNKNOWN, ""), F.struct("degree", label)))["wallet_label"]
+    inside = network.where("source = target").selectExpr("source AS group", "2 * weight AS weight")
     communities = (
         stack(members, inside)
         .groupBy("group")

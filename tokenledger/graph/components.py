@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.config import ZERO_ADDRESS
-from tokenledger.graph.contraction import between_groups, final_groups
+from tokenledger.graph.contraction import final_groups, rename_ends
 from tokenledger.graph.links import both_ways
 from tokenledger.operators.labels import UNKNOWN, label_counterparties
 from tokenledger.operators.skew import salted_join
@@ -31,11 +31,11 @@ def wallet_components(transfers: DataFrame, labels: DataFrame) -> DataFrame:
         source.alias("source"), target.alias("target"), (F.col("amount") > 0).alias("has_value")
     )
     with materialized(pairs.distinct()) as ends:
-        wallets = both_ways(ends).selectExpr("source AS wallet_address").dropna().distinct()
-        linked = connected_groups(ends.where("has_value AND source <> target"))
+        nodes = both_ways(ends).selectExpr("source AS node").dropna().distinct()
+        linked = connected_groups(ends.where("has_value"))
         members = materialize(
-            wallets.join(linked, "wallet_address", "left").selectExpr(
-                "wallet_address", "coalesce(group, wallet_address) AS group"
+            nodes.join(linked, "node", "left").selectExpr(
+                "node AS wallet_address", "coalesce(group, node) AS group"
             )
         )
     components = members.groupBy("group").agg(
@@ -45,7 +45,7 @@ def wallet_components(transfers: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """A `group` for each linked `wallet_address`, shared by exactly those connected to it.
+    """A `group` for each linked `node`, shared by exactly those connected to it.
 
     Uses randomised contraction (Boegeholz, Brand and Todor, 2020). The network loses a constant
     share of its wallets in each pass, so even a long chain takes logarithmically many.
@@ -54,7 +54,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     groupings = []
     for attempt in count():
         groupings.append(materialize(_pick_leaders(remaining.rows, attempt)))
-        remaining = remaining.replace(_undirected(between_groups(remaining.rows, groupings[-1])))
+        remaining = remaining.replace(_undirected(rename_ends(remaining.rows, groupings[-1])))
         if remaining.rows.isEmpty():
             remaining.discard()
             return final_groups(groupings)
@@ -74,7 +74,7 @@ def _pick_leaders(links: DataFrame, attempt: int) -> DataFrame:
         .groupBy("source")
         .agg(F.min(draw).alias("lowest"), F.count("*").alias("neighbours"))
         .select(
-            F.col("source").alias("wallet_address"),
+            F.col("source").alias("node"),
             F.when(follows, F.col("lowest.target")).otherwise(F.col("source")).alias("group"),
         )
     )

@@ -1,31 +1,32 @@
-"""Merging wallets into groups that then stand in for them, as a smaller network.
+"""Replacing the nodes of a network: wallets by numbers, or nodes by the groups they merge into.
 
-A *grouping* maps each `wallet_address` to a `group`, which is named by some wallet's address.
+A *grouping* maps each `node` to a `group`, which is named after some node.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tokenledger.operators.skew import Salting, salted_join
 
+_ENDS = ("source", "target")
 
-def between_groups(links: DataFrame, grouping: DataFrame) -> DataFrame:
-    """The links with each end replaced by its group."""
-    saltings = {end: Salting.measure(links, [end]) for end in ("source", "target")}
-    for end, salting in saltings.items():
-        groups = grouping.selectExpr(f"wallet_address AS {end}", "group")
-        links = salting.join(links, groups).withColumn(f"{end}_group", F.col("group")).drop("group")
-    return links.drop(*saltings).withColumnsRenamed({f"{end}_group": end for end in saltings})
+
+def rename_ends(links: DataFrame, names: DataFrame, old: str = "node", new: str = "group") -> DataFrame:
+    """The links with each end looked up in the column `old` of `names`, and replaced by `new`."""
+    hubs = Salting.measure(links.selectExpr("explode(array(source, target)) AS node"), ["node"])
+    for end in _ENDS:
+        lookup = names.selectExpr(f"{old} AS node", f"{new} AS {end}")
+        links = hubs.join(links.withColumnRenamed(end, "node"), lookup).drop("node")
+    return links
 
 
 def final_groups(groupings: Sequence[DataFrame]) -> DataFrame:
-    """Follow successive groupings from the wallets of the first to the last group they are in."""
-    *earlier, outcome = (grouping.select("wallet_address", "group") for grouping in groupings)
+    """The first of successive groupings, with each node in the last group that it ends up in."""
+    *earlier, outcome = groupings
     for grouping in reversed(earlier):
-        merged_into = outcome.selectExpr("wallet_address AS group", "group AS later_group")
+        merged_into = outcome.selectExpr("node AS group", "group AS later_group")
         outcome = salted_join(grouping, merged_into, ["group"], "left").selectExpr(
-            "wallet_address", "coalesce(later_group, group) AS group"
+            "* EXCEPT (group, later_group)", "coalesce(later_group, group) AS group"
         )
     return outcome

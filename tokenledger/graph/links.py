@@ -38,11 +38,11 @@ class Links:
         self._by_source.unpersist()
         self._table.discard()
 
-    def leaving(self, wallets: DataFrame) -> DataFrame:
-        """The links out of each `wallet_address`, beside that wallet's other columns."""
-        sources = self._salting.repeat(wallets.withColumnRenamed("wallet_address", "source"))
+    def leaving(self, nodes: DataFrame) -> DataFrame:
+        """The links out of each `node`, beside that node's other columns."""
+        sources = self._salting.repeat(nodes.withColumnRenamed("node", "source"))
         return self._by_source.join(sources, self._salting.join_keys)
 
-    def beside_wallets(self, rows: DataFrame, wallets: DataFrame) -> DataFrame:
-        """Join on `wallet_address`, for `rows` of which a wallet has about as many as links."""
-        return replace(self._salting, keys=("wallet_address",)).join(rows, wallets)
+    def join_nodes(self, rows: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Join on `node`, for `rows` of which a node has about as many as it has links."""
+        return replace(self._salting, keys=("node",)).join(rows, nodes)

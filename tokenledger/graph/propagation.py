@@ -33,7 +33,7 @@ class Paths:
 
 
 def least_labels(seeds: DataFrame, links: Links, paths: Paths) -> DataFrame:
-    """The least `label` of each `wallet_address` that the seeds' labels reach over links' `path`s.
+    """The least `label` of each `node` that the seeds' labels reach over links' `path`s.
 
     Each step follows only the wallets whose label has just improved, and writes only the labels
     that improve. It ends when none does, however many steps that takes.
@@ -49,7 +49,7 @@ def least_labels(seeds: DataFrame, links: Links, paths: Paths) -> DataFrame:
             known = stack(*(table.rows for table in found))
             offers = _offers(links.leaving(frontier), paths)
             if step >= STEPS_BEFORE_SHORTCUTS:
-                starts = known.withColumnRenamed("wallet_address", "source")
+                starts = known.withColumnRenamed("node", "source")
                 leaps = salted_join(next(shortcuts), starts, ["source"])
                 offers = stack(offers, _offers(leaps, paths))
             found.append(ScratchTable(_improvements(_least(offers), known)))
@@ -62,7 +62,7 @@ def _shortcuts(links: DataFrame, paths: Paths) -> Iterator[DataFrame]:
     Being real paths, they cannot change the result. They let a label cross a chain of n wallets,
     as laundering builds them, in about log2(n) steps.
     """
-    doublings = links.count().bit_length()
+    doublings = links.count().bit_length() or 1
     ways_in = links.groupBy("target").agg(F.min(F.struct("path", "source")).alias("way"))
     while True:
         table = ScratchTable(ways_in.select("target", "way.*"))
@@ -88,17 +88,17 @@ def _doubled(shortcuts: DataFrame, paths: Paths) -> DataFrame:
 
 def _offers(labelled_links: DataFrame, paths: Paths) -> DataFrame:
     label = paths.cross(F.col("label"), F.col("path"))
-    offers = labelled_links.select(F.col("target").alias("wallet_address"), label.alias("label"))
+    offers = labelled_links.select(F.col("target").alias("node"), label.alias("label"))
     return offers.where("label IS NOT NULL")
 
 
 def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
-    held = known.selectExpr("wallet_address AS holder", "label AS held")
-    return offers.join(held, F.expr("wallet_address = holder AND held <= label"), "left_anti")
+    held = known.selectExpr("node AS holder", "label AS held")
+    return offers.join(held, F.expr("node = holder AND held <= label"), "left_anti")
 
 
 def _least(labels: DataFrame) -> DataFrame:
-    return labels.groupBy("wallet_address").agg(F.min("label").alias("label"))
+    return labels.groupBy("node").agg(F.min("label").alias("label"))
 
 
 def _merged(tables: list[ScratchTable]) -> ScratchTable:

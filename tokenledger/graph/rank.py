@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.functions.amounts import total
+from tokenledger.graph.contraction import rename_ends
 from tokenledger.graph.links import Links
 from tokenledger.operators.frames import stack
+from tokenledger.operators.ordering import number_rows
 from tokenledger.operators.staging import payments
 from tokenledger.sources.scratch import ScratchTable, materialized
 
@@ -16,33 +18,39 @@ def wallet_flow_rank(transfers: DataFrame, iterations: int = 20, damping: float
     The rank of wallets that send nothing is spread evenly, and is all that senders do not hold.
     Those wallets therefore need no rank of their own before the last iteration.
     """
-    flows = payments(transfers).groupBy(
+    pairs = payments(transfers).groupBy(
         F.col("from_address").alias("source"), F.col("to_address").alias("target")
     )
-    with (
-        Links(flows.agg(F.sum("amount").cast("double").alias("amount"))) as links,
-        materialized(_wallets(links.rows)) as wallets,
-    ):
-        even_share = 1 / max(wallets.count(), 1)
-        senders = wallets.where("sent IS NOT NULL")
-        ranks = ScratchTable(wallets.withColumn("flow_rank", F.lit(even_share)))
+    with materialized(pairs.agg(F.sum("amount").cast("double").alias("amount"))) as flows:
+        wallets = _numbered_wallets(flows)
+        links = Links(rename_ends(flows, wallets, old="wallet_address", new="node"))
+    wallet_count, sender_count = wallets.agg(F.count("*"), F.count("sent")).first()
+    even_share = 1 / max(wallet_count, 1)
+
+    nodes = wallets.select("node", "sent")
+    ranks = ScratchTable(nodes.withColumn("flow_rank", F.lit(even_share)))
+    with links:
         for remaining in reversed(range(iterations)):
-            passed_on = ranks.rows.where("sent IS NOT NULL").agg(total("flow_rank")).scalar()
             inflows = links.leaving(ranks.rows).selectExpr(
-                "target AS wallet_address", "flow_rank * (amount / sent) AS inflow"
+                "target AS node", "flow_rank * (amount / sent) AS inflow"
             )
+            passed_on = ranks.rows.where("sent IS NOT NULL").agg(total("flow_rank")).scalar()
             rank = (1 - damping * passed_on) * even_share + damping * F.col("inflow")
-            updated = (
-                stack(senders, inflows)
-                .groupBy("wallet_address")
+            ranks = ranks.replace(
+                stack(ranks.rows if remaining else nodes, inflows)
+                .where(F.col("node") <= (sender_count if remaining else wallet_count))
+                .groupBy("node")
                 .agg(F.max("sent").alias("sent"), total("inflow").alias("inflow"))
-                .select("wallet_address", "sent", rank.alias("flow_rank"))
+                .select("node", "sent", rank.alias("flow_rank"))
             )
-            ranks = ranks.replace(updated.where("sent IS NOT NULL") if remaining else updated)
-    return ranks.rows.drop("sent")
+    return wallets.join(ranks.rows, "node").select("wallet_address", "flow_rank")
 
 
-def _wallets(flows: DataFrame) -> DataFrame:
-    """Every wallet in the flows with the total it `sent`, null if it only receives."""
+def _numbered_wallets(flows: DataFrame) -> DataFrame:
+    """Every wallet with the total it `sent`, or null, and a `node` number; senders come first.
+
+    Numbers are a fifth the size of addresses in each iteration's shuffle.
+    """
     ends = flows.selectExpr("stack(2, source, amount, target, NULL) AS (wallet_address, sent)")
-    return ends.groupBy("wallet_address").agg(F.sum("sent").alias("sent"))
+    wallets = ends.groupBy("wallet_address").agg(F.sum("sent").alias("sent"))
+    return number_rows(wallets, [F.col("sent").isNull(), "wallet_address"], "node")

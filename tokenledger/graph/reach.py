@@ -20,7 +20,7 @@ def hops_from_mint(transfers: DataFrame) -> DataFrame:
     """
     receiver = F.col("to_address")
     origins = transfers.where(F.expr("is_mint AND amount > 0") & (receiver != ZERO_ADDRESS)).select(
-        receiver.alias("wallet_address"), _distance(F.lit(0), receiver).alias("label")
+        receiver.alias("node"), _distance(F.lit(0), receiver).alias("label")
     )
     steps = _moves(transfers).selectExpr("source", "target", "1L AS path").distinct()
     paths = Paths(
@@ -29,7 +29,7 @@ def hops_from_mint(transfers: DataFrame) -> DataFrame:
     )
     with Links(steps) as links:
         return least_labels(origins, links, paths).selectExpr(
-            "wallet_address", "int(label.hops) AS hops", "label.origin AS origin_address"
+            "node AS wallet_address", "int(label.hops) AS hops", "label.origin AS origin_address"
         )
 
 
@@ -40,16 +40,13 @@ def trace_mega_transfers(transfers: DataFrame, threshold: int = MEGA_TRANSFER) -
     exposed payment earlier in the chain. Each receiver gets the position of its first exposed
     payment, and the number and whole amount of all of them.
     """
-    position = F.struct("block_number", "log_index")
+    position = ["block_number", "log_index"]
     moves = (
         _moves(transfers)
-        .groupBy(
-            "source",
-            "target",
-            _journey(position, position).alias("path"),
-            (F.col("amount") >= threshold).alias("is_mega"),
-        )
+        .groupBy("source", "target", *position, (F.col("amount") >= threshold).alias("is_mega"))
         .agg(F.count("*").alias("copies"), F.sum("amount").alias("amount"))
+        .withColumn("path", _journey(F.struct(*position), F.struct(*position)))
+        .drop(*position)
     )
     paths = Paths(
         cross=lambda since, path: F.when(since < path["departs"], path["arrives"]),
@@ -59,7 +56,7 @@ def trace_mega_transfers(transfers: DataFrame, threshold: int = MEGA_TRANSFER) -
     )
     with Links(moves) as links:
         mega = links.rows.where("is_mega")
-        seeds = mega.selectExpr("target AS wallet_address", "path.arrives AS label")
+        seeds = mega.selectExpr("target AS node", "path.arrives AS label")
         onward = links.leaving(least_labels(seeds, links, paths))
         exposed = stack(mega, onward.where("NOT is_mega AND label < path.departs"))
         first = F.min("path.arrives")

@@ -12,6 +12,7 @@ from tokenledger.sources.datasets import write_dataset
 from tokenledger.sources.schemas import DECODED_TRANSFERS
 from tokenledger.sources.scratch import materialized
 from tokenledger.sources.warehouse import DATE_COLUMN, Warehouse
+from tokenledger.together import run_together
 
 log = logging.getLogger(__name__)
 
@@ -35,11 +36,13 @@ def extract_transfer_logs(
 
     Calls that failed are listed at `rejects`, with the range and page to ask for again.
     """
-    wanted = period_blocks(blocks, settings.period)
+    period = settings.period
+    wanted = period_blocks(blocks, period)
     if wanted is None:
-        raise ValueError(f"the block headers do not reach into {settings.period}")
-    write_dataset(responses.failed_calls(answers), rejects)
-    raw = responses.flatten_log_responses(responses.drop_split_ranges(answers, settings.fetch))
+        raise ValueError(f"the block headers miss the period {period.start} to {period.end}")
+    outcomes = responses.call_outcomes(answers)
+    write_dataset(responses.failed_calls(outcomes), rejects)
+    raw = responses.flatten_log_responses(responses.drop_split_ranges(answers, outcomes, settings.fetch))
     return write_dataset(logs.select_logs(raw, settings.token, wanted), output)
 
 
@@ -48,8 +51,11 @@ def decode_raw_logs(raw: DataFrame, output: str, quarantine: str, token: TokenSp
 
     Logs that cannot be decoded go to `quarantine` with the reason, and do not stop the job.
     """
-    rejected = write_dataset(logs.undecodable_logs(raw, token), quarantine)
-    decoded = write_dataset(logs.decode_transfers(raw, token), output)
+    rejected, decoded = run_together(
+        raw.sparkSession,
+        lambda: write_dataset(logs.undecodable_logs(raw, token), quarantine),
+        lambda: write_dataset(logs.decode_transfers(raw, token), output),
+    )
     profile = transfer_profile(decoded).first().asDict() | {"quarantined": rejected.count()}
     log.info("decoded: %s", ", ".join(f"{name}={value}" for name, value in profile.items()))
     return decoded

@@ -2,22 +2,22 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.config import TokenSpec
 from tokenledger.functions.amounts import total
+from tokenledger.jobs.ingest import LOOKUP_TABLES, TRANSFER_TABLE
 from tokenledger.jobs.views import publish_views
 from tokenledger.operators import activity, compliance, concentration, staging, supply, wallets
 from tokenledger.operators.frames import stack
 from tokenledger.operators.quality import TRANSFER_RULES, Checks, quality_report
-from tokenledger.sources.schemas import DECODED_TRANSFERS
+from tokenledger.sources.schemas import DECODED_TRANSFERS, TABLES
 from tokenledger.sources.scratch import materialize
 from tokenledger.sources.warehouse import Warehouse
+from tokenledger.together import materialize_together, run_together
 
 log = logging.getLogger(__name__)
 
@@ -86,6 +86,17 @@ def read_models(warehouse: Warehouse) -> Relations:
     return {name: warehouse.read(name) for name in MODELS}
 
 
+def restore_catalog(warehouse: Warehouse, token: TokenSpec) -> None:
+    """Name the stored models again, if the catalog that knew them ended with its session."""
+    if all(map(warehouse.has, MODELS)):
+        return
+    stored_marts = [name for name, model in MODELS.items() if model.kind == "table"]
+    for table in (TRANSFER_TABLE, *LOOKUP_TABLES, *stored_marts):
+        if not warehouse.has(table):
+            warehouse.attach(table, warehouse.path(table), TABLES.get(table))
+    publish_views(warehouse, token)
+
+
 def build_models(
     decoded: DataFrame, opening: DataFrame, labels: DataFrame, token: TokenSpec
 ) -> Relations:
@@ -97,8 +108,7 @@ def build_models(
         "running_supply": supply.running_supply(mint_burn, token.opening_supply),
         "wallet_activity": wallets.wallet_activity(transfers, opening),
     }
-    upstream = {"stage_transfers": transfers}
-    upstream |= {name: materialize(rows) for name, rows in shared.items()}
+    upstream = {"stage_transfers": transfers} | materialize_together(decoded.sparkSession, shared)
     return upstream | _build_marts(upstream, labels, store=lambda name, rows: rows)
 
 
@@ -153,12 +163,5 @@ def _build_marts(
     def compliance_mart() -> None:
         keep("large_transactions", compliance.large_transactions(upstream["stage_transfers"], labels))
 
-    _run_together(labels.sparkSession, daily_marts, wallet_marts, compliance_mart)
+    run_together(labels.sparkSession, daily_marts, wallet_marts, compliance_mart)
     return marts
-
-
-def _run_together(spark: SparkSession, *tasks: Callable[[], None]) -> None:
-    """Submit independent work at once, so that one job's tail does not idle the cluster."""
-    with ThreadPoolExecutor(len(tasks)) as pool:
-        for future in [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]:
-            future.result()

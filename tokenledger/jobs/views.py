@@ -19,35 +19,38 @@ def publish_views(warehouse: Warehouse, token: TokenSpec) -> dict[str, DataFrame
     transfers = warehouse.name("stage_transfers")
     queries = {
         "stage_transfers": _select(staging.STAGED_COLUMNS, warehouse.name(TRANSFER_TABLE)),
-        "daily_type_summary": _group(
-            "transfer_date, transfer_type", activity.SUMMARY_MEASURES, transfers
-        ),
+        "daily_type_summary": _daily_type_summary(transfers),
         "running_supply": _running_supply(transfers, token),
         "wallet_activity": _wallet_activity(transfers, warehouse.name("opening_balances")),
     }
     return {name: warehouse.replace_view(name, query) for name, query in queries.items()}
 
 
+def _daily_type_summary(transfers: str) -> str:
+    participants = _group([*activity.PARTICIPANT_KEYS, *activity.PARTICIPANT_MEASURES], _legs(transfers))
+    return _group([*activity.SUMMARY_KEYS, *activity.SUMMARY_MEASURES], participants)
+
+
 def _running_supply(transfers: str, token: TokenSpec) -> str:
     mints_and_burns = f"{transfers} WHERE {supply.CHANGES_SUPPLY}"
-    days = _group("transfer_date", supply.MINT_BURN_MEASURES, mints_and_burns)
-    return _select(["*", supply.running_total_column(token.opening_supply)], f"({days})")
+    days = _group(["transfer_date", *supply.MINT_BURN_MEASURES], mints_and_burns)
+    return _select(["*", supply.running_total_column(token.opening_supply)], days)
 
 
 def _wallet_activity(transfers: str, opening: str) -> str:
-    sides = _select(["*", staging.BOTH_SIDES], transfers)
-    legs = _select(["*", *staging.LEG_COLUMNS], f"({sides})")
-    address, *flow_columns = wallets.LEG_FLOW_COLUMNS
-    flows = _select([address, "NULL AS starting_balance", *flow_columns], f"({legs})")
-    balances = _select([*wallets.OPENING_COLUMNS, *["NULL"] * len(flow_columns)], opening)
-    measures = [wallets.STARTING_BALANCE, *wallets.FLOW_MEASURES]
-    totals = _group("wallet_address", measures, f"({flows} UNION ALL {balances})")
-    return _select(wallets.ACTIVITY_COLUMNS, f"({totals})")
+    per_transfer = _select(wallets.LEG_FLOW_COLUMNS, _legs(transfers))
+    flows = _group(["wallet_address", *wallets.FLOW_MEASURES], per_transfer)
+    starts = _group([wallets.OPENING_KEY, wallets.STARTING_BALANCE], opening)
+    return _select(wallets.ACTIVITY_COLUMNS, f"{flows} FULL JOIN {starts} USING (wallet_address)")
+
+
+def _legs(transfers: str) -> str:
+    return _select(["*", *staging.LEG_COLUMNS], _select(["*", staging.BOTH_SIDES], transfers))
 
 
 def _select(columns: Iterable[str], source: str) -> str:
-    return f"SELECT {', '.join(columns)} FROM {source}"
+    return f"(SELECT {', '.join(columns)} FROM {source})"
 
 
-def _group(keys: str, measures: Iterable[str], source: str) -> str:
-    return f"{_select([keys, *measures], source)} GROUP BY {keys}"
+def _group(columns: Iterable[str], source: str) -> str:
+    return _select(columns, f"{source} GROUP BY ALL")

@@ -14,7 +14,7 @@ from tokenledger.operators.frames import stack
 from tokenledger.operators.labels import UNKNOWN, label_counterparties
 from tokenledger.operators.skew import salted_join
 from tokenledger.operators.staging import legs
-from tokenledger.operators.wallets import opening_entries
+from tokenledger.operators.wallets import starting_balances
 from tokenledger.sources.scratch import materialize
 
 # What each part, itself from 0 to 1, contributes to `anomaly_score`.
@@ -77,7 +77,7 @@ def _sender_habits(rows: DataFrame, pairs: DataFrame, opening: DataFrame) -> Dat
     watches = (F.count_if(is_sender & (F.col("watch") == n)) for n in range(_WATCHES_PER_DAY))
     receivers = pairs.selectExpr("from_address AS wallet_address", "pair_sends")
     return (
-        stack(legs(rows), receivers, opening_entries(opening))
+        stack(legs(rows), receivers, starting_balances(opening))
         .groupBy(F.col("wallet_address").alias("from_address"))
         .agg(
             (F.count_if(is_sender) - 1).alias("other_sends"),

@@ -1,12 +1,15 @@
 """Usage segments of wallets."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.operators.adoption import appearances
-from tokenledger.sources.scratch import materialize
+from tokenledger.sources.scratch import materialize, materialized
+from tokenledger.together import run_together
 
 # The features, as aggregates over a wallet's legs.
 FEATURES = {
@@ -16,24 +19,40 @@ FEATURES = {
     "ln_received_amount": "log1p(sum(abs(received)))",
 }
 
+_CELLS_PER_DEVIATION = 20
+
 
-def segment_wallets(transfers: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
+def segment_wallets(transfers: DataFrame, segments: int = 5, restarts: int = 4) -> DataFrame:
     """Cluster wallets with k-means by how often and how much they send and receive.
 
-    Segments are numbered from 0 for the lightest use, so that the numbers keep their meaning
-    from one run to the next.
+    The tightest of several `restarts` is kept, as one can settle on a poor split. Segments are
+    numbered from 0 for the lightest use, so that the numbers keep their meaning between runs.
     """
     wallets = materialize(
         appearances(transfers)
         .groupBy("wallet_address")
         .agg(*(F.expr(feature).alias(name) for name, feature in FEATURES.items()))
     )
-    if wallets.isEmpty():
+    spread = wallets.agg(F.greatest(*map(F.stddev_pop, FEATURES))).first()[0]
+    if not spread:
         return wallets.withColumn("segment", F.lit(0))
 
-    points = wallets.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(points)
+    with materialized(_grid_cells(wallets, spread / _CELLS_PER_DEVIATION)) as cells:
+        kmeans = KMeans(k=min(segments, cells.count()), weightCol="wallets", maxIter=50, tol=spread / 1_000)
+        fits = [partial(kmeans.fit, _as_points(cells), {kmeans.seed: seed}) for seed in range(restarts)]
+        model = min(run_together(wallets.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+
     usage = [centre.sum() for centre in model.clusterCenters()]
     lightest_first = sorted(range(len(usage)), key=usage.__getitem__)
     segment = F.array_position(F.lit(lightest_first), F.col("prediction")) - 1
-    return model.transform(points).select(*wallets.columns, segment.cast("int").alias("segment"))
+    return model.transform(_as_points(wallets)).select(*wallets.columns, segment.cast("int").alias("segment"))
+
+
+def _grid_cells(wallets: DataFrame, width: float) -> DataFrame:
+    """Near-identical wallets as one weighted point, so that fitting hardly grows with their number."""
+    cells = wallets.groupBy(*(F.floor(F.col(name) / width).alias(f"{name}_cell") for name in FEATURES))
+    return cells.agg(F.count("*").alias("wallets"), *(F.avg(name).alias(name) for name in FEATURES))
+
+
+def _as_points(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenledger.learning.classifier import Prediction, area_under_roc, feature_array, learn_score
 from tokenledger.operators.adoption import appearances
 from tokenledger.operators.frames import stack
-from tokenledger.operators.wallets import opening_entries
+from tokenledger.operators.wallets import starting_balances
 from tokenledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def _behaviour(transfers: DataFrame, opening: DataFrame) -> DataFrame:
         F.count("starting_balance") > 0,
     ]
     return (
-        stack(appearances(transfers), opening_entries(opening))
+        stack(appearances(transfers), starting_balances(opening))
         .groupBy("wallet_address")
         .agg(feature_array(features), F.count("amount").alias("legs"))
         .where("legs > 0")

@@ -4,21 +4,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenledger.config import Period
-from tokenledger.functions.amounts import percent, ratio, rounded_ratio, total
+from tokenledger.functions.amounts import AMOUNT, percent, ratio, rounded_ratio, total
 from tokenledger.functions.dates import utc_date, utc_hour
 from tokenledger.functions.tiers import LARGE_TRANSFER, size_band
 from tokenledger.operators.days import latest_days, phase
 from tokenledger.operators.frames import stack
 from tokenledger.operators.ordering import running_sums
 from tokenledger.operators.staging import legs
+from tokenledger.sources.scratch import materialize
 
 # Written as SQL because the published view is defined by the same expressions.
+SUMMARY_KEYS = ("transfer_date", "transfer_type")
+PARTICIPANT_KEYS = (*SUMMARY_KEYS, "is_sender", "wallet_address")
+PARTICIPANT_MEASURES = (
+    "count_if(is_sender) AS sends",
+    "count(tx_hash) FILTER (WHERE is_sender) AS sends_with_hash",
+    "sum(amount) FILTER (WHERE is_sender) AS volume",
+)
 SUMMARY_MEASURES = (
-    "count(tx_hash) AS daily_tx_count",
-    "sum(amount) AS daily_volume",
-    "double(sum(amount)) / count(*) AS avg_tx_size",
-    "count(DISTINCT from_address) AS unique_senders",
-    "count(DISTINCT to_address) AS unique_receivers",
+    "sum(sends_with_hash) AS daily_tx_count",
+    "sum(volume) AS daily_volume",
+    "double(sum(volume)) / sum(sends) AS avg_tx_size",
+    "count_if(is_sender) AS unique_senders",
+    "count_if(NOT is_sender) AS unique_receivers",
 )
 
 # The prefix of each transfer type's columns in the daily metrics.
@@ -30,7 +38,23 @@ def daily_type_summary(transfers: DataFrame) -> DataFrame:
 
     The count leaves out transfers without a hash; the other figures include them.
     """
-    return transfers.groupBy("transfer_date", "transfer_type").agg(*map(F.expr, SUMMARY_MEASURES))
+    return summarise_participants(daily_participants(transfers))
+
+
+def daily_participants(transfers: DataFrame) -> DataFrame:
+    """One row per day, type, side and wallet. A sender's row also counts and sums its transfers."""
+    return legs(transfers).groupBy(*PARTICIPANT_KEYS).agg(*map(F.expr, PARTICIPANT_MEASURES))
+
+
+def merge_participants(parts: DataFrame) -> DataFrame:
+    """Add up the `daily_participants` of separate batches of transfers."""
+    measures = [name for name in parts.columns if name not in PARTICIPANT_KEYS]
+    return parts.groupBy(*PARTICIPANT_KEYS).agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def summarise_participants(participants: DataFrame) -> DataFrame:
+    """The `daily_type_summary` of the transfers that the participants were taken from."""
+    return participants.groupBy(*SUMMARY_KEYS).agg(*map(F.expr, SUMMARY_MEASURES))
 
 
 def daily_type_pivot(summary: DataFrame) -> DataFrame:
@@ -138,17 +162,30 @@ def milestone_size_mix(transfers: DataFrame, period: Period) -> DataFrame:
 def _amount_statistics(banded: DataFrame, keys: list[str]) -> DataFrame:
     """Count, sum and exact lower median of each phase and band, of which there are ten at most.
 
-    Spark's own exact percentile would gather a band's amounts in one task.
+    Spark's own exact percentile would gather a band's amounts in one task. Here a sketch finds a
+    narrow bracket that is sure to hold the median. Moving every other amount to the bracket's
+    nearer end leaves the median as it is, and leaves a hundredth of the amounts to sort.
     """
-    amounts = banded.groupBy(*keys, "amount").agg(F.count("*").alias("copies"))
-    placed = running_sums(amounts, keys, ["amount"], last_place=F.col("copies"))
-    bands = banded.groupBy(*keys).agg(
-        F.count("*").alias("tx_count"), F.sum("amount").alias("total_volume")
+    bracket = F.percentile_approx(F.col("amount").cast("double"), [0.495, 0.505], accuracy=2_000)
+    bands = materialize(
+        banded.groupBy(*keys).agg(
+            F.count("*").alias("tx_count"),
+            F.sum("amount").alias("total_volume"),
+            # Widened by more than a double can be off.
+            (bracket[0] * (1 - 1e-9)).cast(AMOUNT).alias("low"),
+            (bracket[1] * (1 + 1e-9)).try_cast(AMOUNT).alias("high"),
+        )
+    )
+    statistics = [*keys, "tx_count", "total_volume"]
+    amounts = (
+        banded.join(F.broadcast(bands), keys)
+        .groupBy(*statistics, F.least(F.greatest("amount", "low"), "high").alias("amount"))
+        .agg(F.count("*").alias("copies"))
     )
     return (
-        placed.join(F.broadcast(bands), keys)
+        running_sums(amounts, keys, ["amount"], last_place=F.col("copies"))
         .where(F.col("last_place") * 2 >= F.col("tx_count"))
-        .groupBy(*bands.columns)
+        .groupBy(*statistics)
         .agg(F.min("amount").alias("median_amount"))
     )
 

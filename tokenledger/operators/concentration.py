@@ -17,6 +17,9 @@ from tokenledger.sources.scratch import materialize
 
 TOP_SHARES = (10, 50)
 
+# Shares have four decimal places.
+_STEPS_PER_PERCENT = 10_000
+
 _SUNDAY = 6
 
 
@@ -153,10 +156,13 @@ def concentration_history(transfers: DataFrame, opening: DataFrame, period: Peri
             F.xxhash64("wallet_address").alias("tie_break"),
         )
     )
-    placed = number_rows(holdings, ["balance_date", F.desc("balance"), "tie_break"], "place")
+    # Doubles compare much faster, and no figure here can tell apart balances that they cannot.
+    order = ["balance_date", F.col("balance").cast("double").desc(), "tie_break"]
+    placed = number_rows(holdings, order, "place")
     sundays = placed.groupBy("balance_date").agg(
         F.min("place").alias("first_place"), F.sum("balance").alias("total_supply")
     )
+    # There is one such row per week of the period.
     ranked = placed.join(F.broadcast(sundays), "balance_date").withColumns(
         {"balance_rank": F.col("place") - F.col("first_place") + 1, "share_pct": _share_pct()}
     )
@@ -213,29 +219,33 @@ def _share_pct() -> Column:
     return rounded_percent(F.col("balance"), F.col("total_supply"))
 
 
-def _exact_share() -> Column:
-    """The rounded share as a decimal, whose sums do not depend on the order of adding."""
-    return F.col("share_pct").cast("decimal(7,4)")
+def _share_steps() -> Column:
+    """The share as a whole number, whose sums do not depend on the order of adding."""
+    return F.rint(F.col("share_pct") * _STEPS_PER_PERCENT).cast("bigint")
+
+
+def _in_top(n: int, value: Column) -> Column:
+    return F.when(F.col("balance_rank") <= n, value)
 
 
 def _top_pct(n: int) -> Column:
-    held = F.sum(F.when(F.col("balance_rank") <= n, F.col("balance")))
-    return F.coalesce(percent(held, F.max("total_supply")), F.lit(0.0)).alias(f"top{n}_pct")
+    held, supply = F.sum(_in_top(n, F.col("balance"))), F.max(_in_top(1, F.col("total_supply")))
+    return F.coalesce(percent(held, supply), F.lit(0.0)).alias(f"top{n}_pct")
 
 
 def _top_share(n: int) -> Column:
-    shares = total(F.when(F.col("balance_rank") <= n, _exact_share()))
-    return shares.cast("double").alias(f"top{n}_share")
+    return (total(_in_top(n, _share_steps())) / _STEPS_PER_PERCENT).alias(f"top{n}_share")
 
 
 def _gini(top: int | None = None) -> Column:
     """(n + 1 - 2 * the balance-weighted mean rank) / n, which needs no second, ascending sort."""
     rank = F.col("balance_rank")
-    balance = F.col("balance") if top is None else F.when(rank <= top, F.col("balance"))
+    balance = F.col("balance") if top is None else _in_top(top, F.col("balance"))
     mean_rank, n = ratio(F.sum(rank * balance.cast("double")), F.sum(balance)), F.count(balance)
     coefficient = F.greatest(ratio(n + 1 - 2 * mean_rank, n), F.lit(0.0))
     return coefficient.alias("gini" if top is None else f"gini_top{top}")
 
 
 def _hhi() -> Column:
-    return total(_exact_share() * _exact_share()).cast("double").alias("hhi")
+    steps = _share_steps()
+    return (total(steps * steps) / _STEPS_PER_PERCENT**2).alias("hhi")

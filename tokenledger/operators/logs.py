@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenledger.config import ZERO_ADDRESS, TokenSpec
 from tokenledger.functions.amounts import AMOUNT, ratio
 from tokenledger.functions.dates import utc_date
-from tokenledger.functions.hexadecimal import LONG_DIGITS, fits, hex_to_decimal, hex_to_long, is_hex
+from tokenledger.functions.hexadecimal import LONG_DIGITS, hex_to_decimal, hex_to_long, is_hex
 from tokenledger.operators.blocks import BlockRange
 
 # The most hex digits, leading zeros aside, that each field may have. For the amount, see
@@ -56,7 +56,12 @@ def flatten_topics(raw: DataFrame) -> DataFrame:
 
 def undecodable_logs(raw: DataFrame, token: TokenSpec) -> DataFrame:
     """The token's transfer logs that `decode_transfers` leaves out, each with its `reason`."""
-    return token_logs(raw, token).withColumn("reason", _fault(token)).where("reason IS NOT NULL")
+    reason = (
+        F.when(~_has_parties(), "too_few_topics")
+        .when(~_all(map(is_hex, ("data", *_TRANSFER_NUMBERS))), "malformed_hex")
+        .otherwise("out_of_range")
+    )
+    return token_logs(raw, token).where(~_is_decodable(token)).withColumn("reason", reason)
 
 
 def decode_transfers(raw: DataFrame, token: TokenSpec) -> DataFrame:
@@ -65,7 +70,7 @@ def decode_transfers(raw: DataFrame, token: TokenSpec) -> DataFrame:
     base_unit = F.lit(Decimal(1).scaleb(-token.decimals))
     return (
         token_logs(raw, token)
-        .where(_fault(token).isNull())
+        .where(_is_decodable(token))
         .select(
             _number("block_number").alias("block_number"),
             instant.alias("block_timestamp"),
@@ -110,19 +115,17 @@ def daily_gas_fees(raw: DataFrame, token: TokenSpec) -> DataFrame:
     )
 
 
-def _fault(token: TokenSpec) -> Column:
-    """The first reason why a transfer log cannot be decoded; null if it can."""
-    has_parties = F.get("topics", _SENDER).isNotNull() & F.get("topics", _RECEIVER).isNotNull()
-    limits = {"data": token.amount_digits} | {field: MAX_DIGITS[field] for field in _TRANSFER_NUMBERS}
-    return (
-        F.when(~has_parties, "too_few_topics")
-        .when(~_all(map(is_hex, limits)), "malformed_hex")
-        .when(~_all(fits(field, digits) for field, digits in limits.items()), "out_of_range")
-    )
+def _is_decodable(token: TokenSpec) -> Column:
+    has_numbers = _all(map(_is_number, _TRANSFER_NUMBERS))
+    return _has_parties() & is_hex("data", token.amount_digits) & has_numbers
+
+
+def _has_parties() -> Column:
+    return F.get("topics", _SENDER).isNotNull() & F.get("topics", _RECEIVER).isNotNull()
 
 
 def _is_number(field: str) -> Column:
-    return is_hex(field) & fits(field, MAX_DIGITS[field])
+    return is_hex(field, MAX_DIGITS[field])
 
 
 def _number(field: str) -> Column:

@@ -13,8 +13,8 @@ from tokenledger.operators.concentration import display_name
 from tokenledger.operators.frames import side_by_side
 from tokenledger.operators.reports import REPORT_ADDRESS_PREFIX
 
-# Markdown per section. {column} inserts a figure or a reading, and {column:2} a number with two
-# decimals.
+# Markdown per section. {column} inserts a figure or a reading, {column:2} a number with two
+# decimals, and {column:2%} the same with a percent sign.
 SECTIONS = {
     "Summary": (
         "As of {activity_date}, **{running_total_supply:0} tokens** are in circulation and "
@@ -22,8 +22,8 @@ SECTIONS = {
         "ownership is {ownership}."
     ),
     "Supply": (
-        "- Supply stood at **{running_total_supply:0}** on {supply_date}; its change over the "
-        "last seven supply days, in percent, was {supply_growth_wow_pct:2}.\n"
+        "- Supply stood at **{running_total_supply:0}** on {supply_date}. Its change over the "
+        "last seven days with a mint or a burn was {supply_growth_wow_pct:2%}.\n"
         "- Over those days {minted_7d:0} tokens were minted and {burned_7d:0} burned, a mean net "
         "change of {rolling_7d_avg_net_change:0} a day."
     ),
@@ -36,8 +36,8 @@ SECTIONS = {
         "average; its volume was {latest_volume} the week's mean."
     ),
     "Concentration": (
-        "- The ten largest holders own **{top10_share:1}%** of all balances and the fifty largest "
-        "{top50_share:1}%.\n"
+        "- The ten largest holders own **{top10_share:1%}** of all balances and the fifty largest "
+        "{top50_share:1%}.\n"
         "- The Herfindahl-Hirschman index is {hhi:0} out of 10,000: ownership is {ownership}.\n"
         "- Among the fifty largest, the Gini coefficient is {gini_top50:3}: {inequality}.\n\n"
         "Largest holders:\n\n{holder_list}"
@@ -106,9 +106,10 @@ READINGS = {
 
 def narrative_report(snapshot: DataFrame, top_holders: DataFrame) -> DataFrame:
     """A row per section, in order, with its `section_number`, `heading` and Markdown `body`."""
+    name_on_one_line = F.trim(F.regexp_replace(display_name(REPORT_ADDRESS_PREFIX), r"\s+", " "))
     holder_list = (
-        top_holders.withColumn("name", F.regexp_replace(display_name(REPORT_ADDRESS_PREFIX), r"\s+", " "))
-        .withColumn("line", _fill("{balance_rank}. {name}: {balance:0} tokens ({share_pct:1}%)"))
+        top_holders.withColumn("name", name_on_one_line)
+        .withColumn("line", _fill("{balance_rank}. {name}: {balance:0} tokens ({share_pct:1%})"))
         .selectExpr(r"listagg(line, '\n') WITHIN GROUP (ORDER BY balance_rank) AS holder_list")
     )
     readings = {
@@ -134,9 +135,9 @@ def narrative_report(snapshot: DataFrame, top_holders: DataFrame) -> DataFrame:
 def _fill(template: str) -> Column:
     """The template with columns in place of its fields; a null reads as 'n/a'."""
     parts = []
-    for text, column, decimals, _ in Formatter().parse(template):
+    for text, column, style, _ in Formatter().parse(template):
         parts.append(F.lit(text))
         if column:
-            shown = f"format_number({column}, {decimals})" if decimals else f"string({column})"
-            parts.append(F.expr(f"coalesce({shown}, 'n/a')"))
+            number = f"format_number({column}, {style[:1]}) || '{style[1:]}'"
+            parts.append(F.expr(f"coalesce(string({number if style else column}), 'n/a')"))
     return F.concat(*parts)

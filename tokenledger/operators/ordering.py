@@ -45,9 +45,8 @@ def running_sums(
 
     Keys must not be null, and no two rows may agree in both `keys` and `order`.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumns({_SLICE: F.spark_partition_id(), **values})
-    )
+    slices = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced = materialize(slices).withColumns(values)
     so_far = (
         Window.partitionBy(_SLICE, *keys)
         .orderBy(*order)

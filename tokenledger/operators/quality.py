@@ -1,5 +1,6 @@
 """Data checks. A `check_` function returns what offends, so no rows means that it passes."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -67,8 +68,9 @@ def check_unique(rows: DataFrame, column: str) -> DataFrame:
 
 
 def check_accepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
-    """The values, other than null, that are not accepted, with their `row_count`."""
-    return _value_counts(rows.where(~F.col(column).isin(*accepted)), column)
+    """Each `bad_value`, other than null, that is not accepted, with its `row_count`."""
+    strays = _value_counts(rows.where(~F.col(column).isin(*accepted)), column)
+    return strays.select(F.lit(column).alias("column_name"), F.col(column).alias("bad_value"), "row_count")
 
 
 def check_non_negative(transfers: DataFrame) -> DataFrame:
@@ -121,7 +123,9 @@ def rule_violations(
 
 def duplicate_transfer_ids(transfers: DataFrame) -> DataFrame:
     """Ids that were loaded more than once. A `version_count` of 1 means a plain repeat."""
-    versions = transfers.where("tx_hash IS NOT NULL").groupBy(*transfers.columns).count()
+    # The id already stands for the hash, which is the widest column.
+    compared = transfers.where("tx_hash IS NOT NULL").drop("tx_hash")
+    versions = compared.groupBy(*compared.columns).count()
     return (
         versions.groupBy("transfer_id")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
@@ -164,20 +168,24 @@ def quality_report(relations: Mapping[str, DataFrame], suite: Mapping[str, Check
 def run_checks(rows: DataFrame, checks: Checks) -> DataFrame:
     """A row per check of one relation.
 
-    `failures` counts rows for nulls and rules, and distinct values for the other checks. Faulty
-    rows are counted on the way to the uniqueness check, so the relation is not computed twice.
+    `failures` counts rows for nulls and rules, and distinct values for the other checks. One
+    scan counts the rows both by their key and by which faults they have.
     """
-    faults = {("not_null", column): [f"{column} IS NULL"] for column in checks.not_null}
-    faults |= {(rule.name, WHOLE_ROW): rule.faults.values() for rule in checks.rules}
-    counters = [
-        F.expr(" + ".join(f"count_if({condition})" for condition in conditions) + f" AS fault_{i}")
-        for i, conditions in enumerate(faults.values())
-    ]
-    totals = {check: f"coalesce(sum(fault_{i}), 0)" for i, check in enumerate(faults)}
-    keys = [checks.unique] if checks.unique else []
-    totals |= {("unique", key): f"count_if({key} IS NOT NULL AND copies > 1)" for key in keys}
+    faults = [(("not_null", column), f"{column} IS NULL") for column in checks.not_null]
+    faults += [((rule.name, WHOLE_ROW), fault) for rule in checks.rules for fault in rule.faults.values()]
+    marked = rows.selectExpr(
+        f"{checks.unique or 'NULL'} AS key", f"array({', '.join(fault for _, fault in faults)}) AS has_fault"
+    )
+    counts = marked.groupingSets([["key"], ["has_fault"]], "key", "has_fault").agg(F.count("*").alias("n"))
+
+    terms = defaultdict(list)
+    for place, (check, _) in enumerate(faults):
+        terms[check].append(f"if(has_fault[{place}], n, 0)")
+    totals = {check: f"coalesce(sum({' + '.join(parts)}), 0)" for check, parts in terms.items()}
+    if checks.unique:
+        totals["unique", checks.unique] = "count_if(key IS NOT NULL AND n > 1)"
 
-    results = [_tally(rows.groupBy(*keys).agg(F.count("*").alias("copies"), *counters), totals)]
+    results = [_tally(counts, totals)]
     for column, accepted in checks.accepted_values.items():
         strays = check_accepted_values(rows, column, accepted)
         results.append(_tally(strays, {("accepted_values", column): "count(*)"}))

@@ -75,26 +75,29 @@ def flatten_log_responses(responses: DataFrame) -> DataFrame:
     return read_answers(responses).select(F.inline("logs")).toDF(*RAW_LOGS.names)
 
 
-def failed_calls(responses: DataFrame) -> DataFrame:
+def call_outcomes(responses: DataFrame) -> DataFrame:
+    """`read_answers` without the logs, stored so that the functions below parse nothing again."""
+    return materialize(read_answers(responses).drop("logs"))
+
+
+def failed_calls(outcomes: DataFrame) -> DataFrame:
     """The calls that brought no usable answer, with their range and page."""
-    return _outcomes(responses).where(F.col("error_kind").isNotNull())
+    return outcomes.where("error_kind IS NOT NULL").select("response_id", *_PAGE, "error_kind", "error")
 
 
-def failed_log_responses(responses: DataFrame) -> DataFrame:
+def failed_log_responses(outcomes: DataFrame) -> DataFrame:
     """`failed_calls`, and whether any other call for the same page made up for each."""
-    outcomes = materialize(_outcomes(responses))
-    has_failed = F.col("error_kind").isNotNull()
-    pages = outcomes.groupBy(*_PAGE).agg(F.bool_or(~has_failed).alias("is_recovered"))
-    failures = salted_join(outcomes.where(has_failed), pages, _PAGE)
-    return failures.select(*outcomes.columns, "is_recovered")
+    pages = outcomes.groupBy(*_PAGE).agg(F.bool_or(F.col("error_kind").isNull()).alias("is_recovered"))
+    failures = failed_calls(outcomes)
+    return salted_join(failures, pages, _PAGE).select(*failures.columns, "is_recovered")
 
 
-def drop_split_ranges(responses: DataFrame, limits: FetchLimits) -> DataFrame:
+def drop_split_ranges(responses: DataFrame, outcomes: DataFrame, limits: FetchLimits) -> DataFrame:
     """Leave out the ranges that hit the ceiling and were fetched again in halves."""
-    last_pages = responses.where((F.col("page") == limits.max_pages) & _can_split(limits))
-    split = read_answers(last_pages).where(F.col("page_size") >= limits.page_size)
+    ends_full = (F.col("page") == limits.max_pages) & (F.col("page_size") >= limits.page_size)
+    split = outcomes.where(ends_full & _can_split(limits)).select(*_RANGE).distinct()
     # Once written, the ranges have a known size: when they are few, no body is shuffled.
-    return responses.join(materialize(split.select(*_RANGE).distinct()), _RANGE, "left_anti")
+    return responses.join(materialize(split), _RANGE, "left_anti")
 
 
 def fetch_completeness_audit(responses: DataFrame, limits: FetchLimits) -> DataFrame:
@@ -138,9 +141,5 @@ def fetch_completeness_audit(responses: DataFrame, limits: FetchLimits) -> DataF
     )
 
 
-def _outcomes(responses: DataFrame) -> DataFrame:
-    return read_answers(responses).select("response_id", *_PAGE, "error_kind", "error")
-
-
 def _can_split(limits: FetchLimits) -> Column:
     return F.col("to_block") - F.col("from_block") + 1 > limits.min_blocks

@@ -1,6 +1,7 @@
 """Patterns of sending that deserve a closer look.
 
-These expect `staging.distinct_transfers`, so that a row delivered twice raises no false alarm.
+A row that was delivered twice must raise no false alarm, so `transfers` here means the result of
+`staging.distinct_transfers`.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,8 +11,9 @@ from tokenledger.config import ZERO_ADDRESS, Period
 from tokenledger.functions.dates import DAY, floor_div
 from tokenledger.functions.tiers import LARGE_TRANSFER
 from tokenledger.operators.frames import stack
-from tokenledger.operators.staging import legs, payments
-from tokenledger.operators.wallets import opening_entries
+from tokenledger.operators.staging import legs, payments, stage_transfers
+from tokenledger.operators.wallets import starting_balances
+from tokenledger.sources.scratch import materialize
 
 
 def split_transfer_alerts(
@@ -99,7 +101,7 @@ def _window_changes(pieces: DataFrame) -> DataFrame:
 
 
 def dormant_wallet_awakenings(
-    transfers: DataFrame,
+    decoded: DataFrame,
     opening: DataFrame,
     period: Period,
     min_idle_days: int = 60,
@@ -107,29 +109,33 @@ def dormant_wallet_awakenings(
 ) -> DataFrame:
     """The days on which a wallet sends a large sum after a long silence.
 
-    A wallet with an opening balance counts as last seen on the eve of the period.
+    A wallet with an opening balance counts as last seen on the eve of the period. Repeats are
+    removed only from the few days that could qualify, which spares a shuffle of whole rows.
     """
+    wallet_day = ["wallet_address", "transfer_date"]
     last_seen_at_opening = (
-        opening_entries(opening)
+        starting_balances(opening)
         .where(F.col("starting_balance") > 0)
         .withColumn("transfer_date", F.lit(period.eve))
     )
-    previous = F.lag("transfer_date").over(
-        Window.partitionBy("wallet_address").orderBy("transfer_date")
+    previous = F.lag("transfer_date").over(Window.partitionBy("wallet_address").orderBy("transfer_date"))
+    candidates = materialize(
+        stack(legs(stage_transfers(decoded)), last_seen_at_opening)
+        .where(F.col("wallet_address") != ZERO_ADDRESS)
+        .groupBy(*wallet_day)
+        .agg(F.expr("sum(amount) FILTER (WHERE is_sender AND amount > 0) AS sent_at_most"))
+        .withColumn("previous_active_date", previous)
+        .withColumn("idle_days", F.datediff("transfer_date", "previous_active_date"))
+        .where((F.col("idle_days") >= min_idle_days) & (F.col("sent_at_most") >= min_amount))
+        .drop("sent_at_most")
     )
     return (
-        stack(legs(transfers), last_seen_at_opening)
-        .where(F.col("wallet_address") != ZERO_ADDRESS)
-        .groupBy("wallet_address", "transfer_date")
-        .agg(F.sum("sent").alias("sent_amount"))
-        .select(
-            "wallet_address",
-            "transfer_date",
-            previous.alias("previous_active_date"),
-            F.datediff("transfer_date", previous).alias("idle_days"),
-            "sent_amount",
-        )
-        .where((F.col("idle_days") >= min_idle_days) & (F.col("sent_amount") >= min_amount))
+        decoded.withColumn("wallet_address", F.lower("from_address"))
+        .join(candidates, wallet_day)
+        .distinct()
+        .groupBy(*candidates.columns)
+        .agg(F.sum("amount").alias("sent_amount"))
+        .where(F.col("sent_amount") >= min_amount)
     )
 
 

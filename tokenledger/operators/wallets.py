@@ -1,8 +1,8 @@
 """Lifetime flows and current balance of every wallet.
 
 A *flows* table holds counts, amounts and first and last times per wallet. Flows add up: a wallet
-may have any number of rows, down to one per transfer. So senders, receivers and opening balances
-all meet in one aggregation, whose map side absorbs the busiest wallets, and nothing is joined.
+may have any number of rows, down to one per transfer. So senders and receivers meet in a single
+aggregation, whose map side absorbs the busiest wallets before anything is shuffled or joined.
 """
 
 from pyspark.sql import DataFrame
@@ -24,8 +24,8 @@ LEG_FLOW_COLUMNS = (
     "block_timestamp AS first_active_at",
     "block_timestamp AS last_active_at",
 )
-OPENING_COLUMNS = ("lower(address) AS wallet_address", "balance AS starting_balance")
-STARTING_BALANCE = "coalesce(max(starting_balance), 0) AS starting_balance"
+OPENING_KEY = "lower(address) AS wallet_address"
+STARTING_BALANCE = "coalesce(max(balance), 0) AS starting_balance"
 FLOW_MEASURES = (
     "coalesce(sum(tx_sent_count), 0) AS tx_sent_count",
     "coalesce(sum(total_sent_amount), 0) AS total_sent_amount",
@@ -36,13 +36,14 @@ FLOW_MEASURES = (
 )
 ACTIVITY_COLUMNS = (
     "wallet_address",
-    "starting_balance",
-    "tx_sent_count",
-    "total_sent_amount",
-    "tx_received_count",
-    "total_received_amount",
-    "tx_sent_count + tx_received_count AS total_tx_count",
-    "starting_balance + total_received_amount - total_sent_amount AS current_balance",
+    "coalesce(starting_balance, 0) AS starting_balance",
+    "coalesce(tx_sent_count, 0) AS tx_sent_count",
+    "coalesce(total_sent_amount, 0) AS total_sent_amount",
+    "coalesce(tx_received_count, 0) AS tx_received_count",
+    "coalesce(total_received_amount, 0) AS total_received_amount",
+    "coalesce(tx_sent_count + tx_received_count, 0) AS total_tx_count",
+    "coalesce(starting_balance, 0) + coalesce(total_received_amount - total_sent_amount, 0)"
+    " AS current_balance",
     "first_active_at",
     "last_active_at",
     "int(floor(unix_seconds(last_active_at) / 86400) - floor(unix_seconds(first_active_at) / 86400))"
@@ -50,12 +51,9 @@ ACTIVITY_COLUMNS = (
 )
 
 
-def opening_entries(opening: DataFrame) -> DataFrame:
-    """Opening balances as `wallet_address` and `starting_balance`, to stack with other rows.
-
-    A wallet may be listed more than once; the aggregate `STARTING_BALANCE` takes the largest.
-    """
-    return opening.selectExpr(*OPENING_COLUMNS)
+def starting_balances(opening: DataFrame) -> DataFrame:
+    """The `starting_balance` of each listed wallet: the largest, if it is listed more than once."""
+    return opening.groupBy(F.expr(OPENING_KEY)).agg(F.expr(STARTING_BALANCE))
 
 
 def transfer_flows(transfers: DataFrame) -> DataFrame:
@@ -81,22 +79,17 @@ def merge_wallet_flows(*flows: DataFrame) -> DataFrame:
 def apply_opening_balances(flows: DataFrame, opening: DataFrame) -> DataFrame:
     """One row per wallet in either table, with its flows, balance and age.
 
-    A wallet without an opening balance starts at 0, and is not stopped from going negative.
+    Expects merged flows. A wallet without an opening balance starts at 0, and may go negative.
     """
-    return (
-        stack(flows, opening_entries(opening))
-        .groupBy("wallet_address")
-        .agg(*map(F.expr, (STARTING_BALANCE, *FLOW_MEASURES)))
-        .selectExpr(*ACTIVITY_COLUMNS)
-    )
+    return flows.join(starting_balances(opening), "wallet_address", "full").selectExpr(*ACTIVITY_COLUMNS)
 
 
 def wallet_activity(transfers: DataFrame, opening: DataFrame) -> DataFrame:
-    """Every wallet's lifetime flows, balance and age, in one scan and one shuffle.
+    """Every wallet's lifetime flows, balance and age, in one scan and one shuffle of the ledger.
 
     The zero address is a wallet like any other, so balances sum to the opening balances.
     """
-    return apply_opening_balances(transfer_flows(transfers), opening)
+    return apply_opening_balances(merge_wallet_flows(transfer_flows(transfers)), opening)
 
 
 def assign_wallet_tier(rows: DataFrame, balance_column: str = "current_balance") -> DataFrame:

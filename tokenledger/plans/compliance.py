@@ -77,8 +77,7 @@ def dormant_wallet_awakenings(
 ) -> DataFrame:
     """Wallets that send a large sum after 60 days or more of silence."""
     ledger = Ledger(spark, data_dir)
-    transfers = ledger.distinct_transfers()
-    return surveillance.dormant_wallet_awakenings(transfers, ledger.opening(), settings.period)
+    return surveillance.dormant_wallet_awakenings(ledger.decoded(), ledger.opening(), settings.period)
 
 
 def entity_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

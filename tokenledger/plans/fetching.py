@@ -9,7 +9,8 @@ from tokenledger.plans.ledger import Ledger
 
 def failed_log_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API calls that failed, and whether another call made up for each."""
-    return responses.failed_log_responses(Ledger(spark, data_dir).read("log_responses"))
+    answers = Ledger(spark, data_dir).read("log_responses")
+    return responses.failed_log_responses(responses.call_outcomes(answers))
 
 
 def fetch_completeness_audit(

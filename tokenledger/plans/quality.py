@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tokenledger.config import DEFAULTS, Settings
 from tokenledger.jobs import marts
+from tokenledger.learning.wallet_kind import INSTITUTION, RETAIL
 from tokenledger.operators import quality
 from tokenledger.operators.frames import stack
 from tokenledger.operators.staging import TRANSFER_TYPES
@@ -52,9 +53,12 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfer types other than mint, burn and transfer."""
-    transfers = Ledger(spark, data_dir).transfers()
-    return quality.check_accepted_values(transfers, "transfer_type", TRANSFER_TYPES)
+    """Transfer types and wallet kinds that are none of the known ones."""
+    ledger = Ledger(spark, data_dir)
+    return stack(
+        quality.check_accepted_values(ledger.transfers(), "transfer_type", TRANSFER_TYPES),
+        quality.check_accepted_values(ledger.read("wallet_kinds"), "kind", (INSTITUTION, RETAIL)),
+    )
 
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,11 +86,17 @@ CHECK_NOT_NULL = f"SELECT * FROM ({TRANSFERS}) WHERE transfer_id IS NULL"
 
 CHECK_UNIQUE = f"SELECT transfer_id, row_count FROM ({DUPLICATE_TRANSFER_IDS})"
 
-CHECK_ACCEPTED_VALUES = f"""
-SELECT transfer_type, count(*) AS row_count
+_UNKNOWN_TYPES = f"""
+SELECT 'transfer_type' AS column_name, transfer_type AS bad_value, count(*) AS row_count
 FROM ({TRANSFERS}) WHERE transfer_type NOT IN ('mint', 'burn', 'transfer') GROUP BY ALL
 """
 
+CHECK_ACCEPTED_VALUES = f"""
+{_UNKNOWN_TYPES}
+UNION ALL
+SELECT 'kind', kind, count(*) FROM wallet_kinds WHERE kind NOT IN ('institution', 'retail') GROUP BY ALL
+"""
+
 CHECK_NON_NEGATIVE = _offenders("non_negative", "log_index, amount")
 
 CHECK_MINT_ORIGIN = _offenders("mint_origin", "from_address, is_mint")
@@ -127,7 +133,7 @@ _RULE_COUNTS = [
     for check in dict.fromkeys(name for name, _, _ in _RULES[1:])
 ]
 
-_TYPE_COUNT = _count("stage_transfers", "accepted_values", "transfer_type", CHECK_ACCEPTED_VALUES)
+_TYPE_COUNT = _count("stage_transfers", "accepted_values", "transfer_type", _UNKNOWN_TYPES)
 
 QUALITY_REPORT = WITH_MODELS + " UNION ALL ".join(
     [*_NULL_COUNTS, *_REPEAT_COUNTS, *_RULE_COUNTS, _TYPE_COUNT]

@@ -9,6 +9,7 @@ from tokenledger.operators.supply import WEEK
 from tokenledger.plans.ledger import Ledger, target
 from tokenledger.sources.scratch import materialize
 from tokenledger.sources.warehouse import Warehouse
+from tokenledger.together import run_together
 
 
 def supply_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,10 +54,16 @@ def narrative_report(
 
 def _snapshot(ledger: Ledger, settings: Settings, warehouse: Warehouse | None) -> weekly.Snapshot:
     """The snapshot without publishing first, from as much of each mart as it needs."""
+    supply_metrics, transfer_metrics, concentration = run_together(
+        ledger.spark,
+        lambda: materialize(ledger.supply_metrics(settings.token)),
+        lambda: materialize(ledger.transfer_metrics(settings.token, latest=WEEK)),
+        ledger.concentration,
+    )
     marts = {
-        "daily_supply_metrics": materialize(ledger.supply_metrics(settings.token)),
-        "daily_transfer_metrics": materialize(ledger.transfer_metrics(settings.token, WEEK)),
-        "wallet_concentration": ledger.concentration(),
+        "daily_supply_metrics": supply_metrics,
+        "daily_transfer_metrics": transfer_metrics,
+        "wallet_concentration": concentration,
         "large_transactions": ledger.large(),
     }
     return weekly.take_snapshot(target(ledger.spark, warehouse), marts, ledger.labels())

@@ -1,7 +1,7 @@
 """A stored table whose rows can be inserted, updated and deleted by key."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ class KeyedTable:
     Keys such as addresses are scattered over all files, so rewriting the touched files would
     rewrite the table. Here a write costs only its own rows, and readers lay the changes over
     the snapshot. A folder counts once its marker file exists, so an interrupted write is never
-    seen. Folders older than the last snapshot are no longer read, and may be expired.
+    seen. Folders older than the last snapshot are no longer read. A long-running writer clears
+    away those that it wrote itself; what earlier runs left may be expired by a storage policy.
 
     There must be one writer at a time, and keys must not be null.
     """
@@ -31,6 +32,7 @@ class KeyedTable:
     keys: Sequence[str]
     # After this many batches of changes they are folded into a new snapshot.
     max_batches: int = 24
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -64,13 +66,24 @@ class KeyedTable:
             self._write(self.read(), version, _SNAPSHOT, F.lit(False))
 
     def _write(self, rows: DataFrame, version: int, kind: str, is_deleted: Column) -> None:
-        folder = f"{self.path}/{version:012d}-{kind}"
+        name = f"{version:012d}-{kind}"
+        if kind == _SNAPSHOT:
+            self._remove_own_outdated_folders()
         rows.select(
             *self.schema.names,
             F.lit(version).cast("bigint").alias("_version"),
             is_deleted.alias("_is_deleted"),
-        ).write.mode("overwrite").parquet(folder)
-        files.write_note(self.spark, folder + _DONE, "")
+        ).write.mode("overwrite").parquet(f"{self.path}/{name}")
+        files.write_note(self.spark, f"{self.path}/{name}{_DONE}", "")
+        self._written.add(name)
+
+    def _remove_own_outdated_folders(self) -> None:
+        """Done a whole snapshot after they were superseded, so that their readers can finish."""
+        for name in self._written - set(self._folders()):
+            for entry in (name + _DONE, name):
+                filesystem, path = files.locate(self.spark, f"{self.path}/{entry}")
+                filesystem.delete(path, True)
+            self._written.remove(name)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = StructType([*self.schema]).add("_version", "long").add("_is_deleted", "boolean")

@@ -1,6 +1,7 @@
 """Named tables and views in one database of the session's catalog."""
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -15,6 +16,8 @@ from tokenledger.sources import files
 from tokenledger.sources.datasets import parquet_writer, refuse_to_overwrite_input
 from tokenledger.sources.scratch import ScratchTable, new_folder
 
+log = logging.getLogger(__name__)
+
 # The column that tables are partitioned by when single days of them must be replaceable.
 DATE_COLUMN = "transfer_date"
 
@@ -47,7 +50,9 @@ class Warehouse:
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Self:
         """A new database in the cluster's shared folder, for a run that names no target."""
-        return cls.open(spark, f"sandbox_{uuid.uuid4().hex}", new_folder(spark, "sandbox"))
+        warehouse = cls.open(spark, f"sandbox_{uuid.uuid4().hex}", new_folder(spark, "sandbox"))
+        log.info("no database was chosen: using %s at %s", warehouse.database, warehouse.location)
+        return warehouse
 
     def name(self, relation: str) -> str:
         """The qualified name of a table or view, ready for use in SQL."""
@@ -81,7 +86,7 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
         return self.read(view)
 
-    def attach(self, table: str, path: str, schema: StructType) -> DataFrame:
+    def attach(self, table: str, path: str, schema: StructType | None = None) -> DataFrame:
         """Give existing Parquet files a table name, without copying or owning them."""
         if not files.exists(self.spark, path):
             raise FileNotFoundError(path)

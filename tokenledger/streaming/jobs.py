@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.config import TokenSpec
-from tokenledger.functions.amounts import ratio, total
 from tokenledger.functions.dates import utc_date
-from tokenledger.operators import corrections, logs, supply, surveillance, wallets
+from tokenledger.operators import activity, corrections, logs, supply, surveillance, wallets
 from tokenledger.operators.compliance import large_transactions
 from tokenledger.operators.days import on_dates
+from tokenledger.operators.skew import salted_join
 from tokenledger.operators.staging import legs, stage_transfers
 from tokenledger.sources.datasets import write_dataset
 from tokenledger.sources.keyed_table import KeyedTable
@@ -69,34 +69,19 @@ def large_transfer_alerts(decoded: DataFrame, labels: DataFrame, folder: str) ->
 
 def daily_summary(decoded: DataFrame, folder: str) -> StreamJob:
     """Keep the summary per day and type current, counting anew the days that a batch touches."""
-    spark, keys = decoded.sparkSession, ["transfer_date", "transfer_type"]
-    sides = legs(stage_transfers(decoded))
-
-    def per_wallet(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys, "is_sender", "wallet_address").agg(
-            F.count("*").alias("rows"), F.count("tx_hash").alias("hashed"), total("sent").alias("sent")
-        )
-
-    def summarise(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*keys).agg(
-            F.expr("sum(if(is_sender, hashed, 0)) AS daily_tx_count"),
-            F.sum("sent").alias("daily_volume"),
-            ratio(F.sum("sent"), F.expr("sum(if(is_sender, rows, 0))")).alias("avg_tx_size"),
-            F.expr("count(DISTINCT if(is_sender, wallet_address, NULL)) AS unique_senders"),
-            F.expr("count(DISTINCT if(is_sender, NULL, wallet_address)) AS unique_receivers"),
-        )
-
-    day = F.col("transfer_date")
-    participants = DailyDataset(spark, f"{folder}/participants", per_wallet(sides).schema, day)
-    summary = KeyedTable(spark, f"{folder}/summary", summarise(per_wallet(sides)).schema, keys)
+    spark, transfers = decoded.sparkSession, stage_transfers(decoded).drop("transfer_id")
+    layout = activity.daily_participants(transfers)
+    participants = DailyDataset(spark, f"{folder}/participants", layout.schema, F.col("transfer_date"))
+    schema = activity.summarise_participants(layout).schema
+    summary = KeyedTable(spark, f"{folder}/summary", schema, activity.SUMMARY_KEYS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with materialized(per_wallet(batch)) as parts:
-            participants.append(parts, batch_id)
-            summary.upsert(summarise(participants.read(participants.days_of(parts))), batch_id)
+        with materialized(activity.daily_participants(batch)) as arrived:
+            participants.append(arrived, batch_id)
+            touched = activity.merge_participants(participants.read(participants.days_of(arrived)))
+        summary.upsert(activity.summarise_participants(touched), batch_id)
 
-    needed = sides.select(*keys, "is_sender", "wallet_address", "tx_hash", "sent")
-    return StreamJob(folder, needed, write_batch, summary.read)
+    return StreamJob(folder, transfers, write_batch, summary.read)
 
 
 def running_supply(decoded: DataFrame, folder: str, token: TokenSpec) -> StreamJob:
@@ -147,7 +132,7 @@ def outflow_alerts(decoded: DataFrame, folder: str) -> StreamJob:
             # An hour that touches one of the days may reach over midnight on either side.
             nearby = sent.read({day + timedelta(shift) for day in days for shift in (-1, 0, 1)})
             senders = stage_transfers(arrived).select("from_address").distinct()
-            history = stage_transfers(nearby).join(senders, "from_address", "left_semi")
+            history = salted_join(stage_transfers(nearby), senders, ["from_address"], "left_semi")
             hours = surveillance.outflow_alerts(history).withColumns(
                 {"first_day": utc_date("window_start"), "last_day": utc_date("window_end")}
             )
