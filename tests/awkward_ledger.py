@@ -42,6 +42,8 @@ ODD_BODIES = [
     '{"status":"0","result":[{}]}',
     '{"status":"0","result":[]}',
     '{"status":"1","result":[null,3,{}]}',
+    '{"status":"1","result":[{"topics":"none","data":7},{"address":"0x2"}]}',
+    '{"status":"1","result":[{"address":"0x3"}]',
     '{"status":"1","result":"[]"}',
     '{"status":"1","result":null}',
     '{"status":"1","result":{}}',
@@ -148,7 +150,9 @@ def awkward_opening(rng: random.Random) -> list[dict]:
 
 def awkward_labels() -> list[dict]:
     """Labels that are missing, shared, contradictory or hard to put into a CSV file."""
-    texts = [None, "", "Unknown", "Pool", "Pool", "pool ", ' "A", b\\', "x\ny", "x\r\ny", "# é🪙", WALLETS[30]]
+    texts = [None, "", "Unknown", "Pool", "Pool", "pool ", ' "A", b\\', "x\ny", "x\r\ny", "# é🪙"]
+    # A label may even read like another wallet's address.
+    texts.append(WALLETS[30])
     return [
         *({"address": wallet, "label": text} for wallet, text in zip(WALLETS, texts)),
         {"address": HUB.upper(), "label": "Zeta Exchange"},

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from itertools import count
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -104,14 +105,19 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
-def by_key(result: DataFrame | pa.Table, key: str, value: str) -> dict:
-    """One column of a result by another, whose values must be unique."""
+def keyed(result: DataFrame | pa.Table, *keys: str) -> dict:
+    """The other columns of each row by its key, which must be unique. Several keys make a tuple."""
     rows = records(result)
-    mapping = {row[key]: row[value] for row in rows}
+    mapping = {itemgetter(*keys)(row): {c: v for c, v in row.items() if c not in keys} for row in rows}
     assert len(mapping) == len(rows)
     return mapping
 
 
+def by_key(result: DataFrame | pa.Table, key: str, value: str) -> dict:
+    """One column of a result by another, whose values must be unique."""
+    return {name: row[value] for name, row in keyed(result, key).items()}
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
     actual, expected = (r.toArrow() if isinstance(r, DataFrame) else r for r in (actual, expected))

@@ -23,7 +23,8 @@ def test_a_query_runs_with_settings_from_a_file(spark, tmp_path):
     folder = write_ledger(tmp_path / "input", decoded_transfers=[transfer(ZERO_ADDRESS, A, 5)])
     settings, output = tmp_path / "token.toml", str(tmp_path / "output")
     settings.write_text("[token]\nopening_supply = 0.1\n")
-    assert cli.main(["run", "running_supply", "--data", folder, "--settings", str(settings), "--output", output]) == 0
+    options = ["--data", folder, "--settings", str(settings), "--output", output]
+    assert cli.main(["run", "running_supply", *options]) == 0
     assert [row["running_total_supply"] for row in records(spark.read.parquet(output))] == [Decimal("5.1")]
 
 
@@ -51,7 +52,8 @@ def test_an_option_that_would_have_no_effect_is_refused(option):
 def test_a_settings_file_overrides_only_what_it_names(tmp_path):
     path = tmp_path / "settings.toml"
     path.write_text("[period]\nend = 2026-06-01\n[fetch]\npage_size = 50\n")
-    assert Settings.from_toml(path) == Settings(period=Period(end=date(2026, 6, 1)), fetch=FetchLimits(page_size=50))
+    expected = Settings(period=Period(end=date(2026, 6, 1)), fetch=FetchLimits(page_size=50))
+    assert Settings.from_toml(path) == expected
     path.write_text("[tokn]\ndecimals = 2\n")
     with pytest.raises(ValueError, match="tokn"):
         Settings.from_toml(path)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.awkward_ledger import awkward_opening, awkward_transfers
-from tests.support import address, records, run_sql, transfer, write_ledger
+from tests.support import address, keyed, records, run_sql, transfer, write_ledger
 from tokenledger.config import ZERO_ADDRESS
 from tokenledger.plans import activity_sql, estimates, holders_sql, ledger_sql
 
@@ -47,9 +47,9 @@ def test_active_wallets_are_within_five_percent(spark, folder, transfers):
     for row in sorted(transfers, key=lambda row: row["transfer_date"], reverse=True):
         first_seen[row["from_address"]] = first_seen[row["to_address"]] = row["transfer_date"]
     arrivals = sorted(day for wallet, day in first_seen.items() if wallet != ZERO_ADDRESS)
-    exact = {row["transfer_date"]: row for row in records(run_sql(folder, activity_sql.ROLLING_ACTIVE_WALLETS))}
+    exact = keyed(run_sql(folder, activity_sql.ROLLING_ACTIVE_WALLETS), "transfer_date")
 
-    estimated = {row.pop("transfer_date"): row for row in records(estimates.approx_active_wallets(spark, folder))}
+    estimated = keyed(estimates.approx_active_wallets(spark, folder), "transfer_date")
     assert estimated.keys() == exact.keys()
     for day, counts in estimated.items():
         truths = exact[day] | {"active_to_date": bisect_right(arrivals, day)}
@@ -77,7 +77,7 @@ def test_every_heavy_sender_is_listed_and_no_light_one(spark, folder, transfers)
     sends = Counter((row["transfer_date"].replace(day=1), row["from_address"]) for row in transfers)
     month_rows = Counter(month for month, _ in sends.elements())
 
-    listed = {(r["month_start"], r["from_address"]): r for r in records(estimates.approx_heavy_senders(spark, folder))}
+    listed = keyed(estimates.approx_heavy_senders(spark, folder), "month_start", "from_address")
     assert listed.keys() >= {key for key, n in sends.items() if 100 * n >= month_rows[key[0]]}
     for key, row in listed.items():
         assert row["month_rows"] == month_rows[key[0]]
@@ -100,4 +100,5 @@ def test_the_lorenz_curve_and_gini_are_close(spark, tmp_path, balances):
     assert curve["holder_pct"] == list(range(1, 101)) and set(curve["holder_count"]) == {len(balances)}
     assert curve["balance_pct"] == pytest.approx(exact, abs=0.5)
     assert curve["balance_pct"] == sorted(curve["balance_pct"]) and curve["balance_pct"][-1] == 100
-    assert curve["gini"] == pytest.approx(run_sql(folder, holders_sql.GINI)["gini"].to_pylist() * 100, abs=0.005)
+    (gini,) = run_sql(folder, holders_sql.GINI)["gini"].to_pylist()
+    assert curve["gini"] == pytest.approx([gini] * 100, abs=0.005)

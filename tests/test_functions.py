@@ -37,7 +37,8 @@ def test_quotients_are_rounded_exactly_with_halves_away_from_zero(spark, pairs):
     tops, bottoms = zip(*pairs)
     both = F.array(*(f(F.col("n"), F.col("d")) for f in (amounts.rounded_ratio, amounts.rounded_percent)))
     assert evaluate(spark, both, pa.decimal128(38, 6), n=tops, d=bottoms) == [
-        [rounded(times * Fraction(n) / Fraction(d)) if d > 0 else None for times in (1, 100)] for n, d in pairs
+        [rounded(times * Fraction(n) / Fraction(d)) if d > 0 else None for times in (1, 100)]
+        for n, d in pairs
     ]
 
 
@@ -60,7 +61,8 @@ def test_hex_numbers_are_read_exactly_or_rejected(spark, texts):
         is_valid = hexadecimal.is_hex("text", digits)
         reading = F.struct(is_valid.alias("is_valid"), convert("text").alias("value"))
         readings = evaluate(spark, reading, pa.string(), text=texts)
-        assert [r["value"] if r["is_valid"] else None for r in readings] == [expected(t, digits) for t in texts]
+        values = [reading["value"] if reading["is_valid"] else None for reading in readings]
+        assert values == [expected(text, digits) for text in texts]
 
 
 @few_columns

@@ -1,12 +1,23 @@
 """Graph algorithms on the shapes that are hard for them: long chains, cycles and hubs."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import pairwise
+from statistics import mean
 
 import pytest
 
-from tests.support import address, assert_same_rows, by_key, frame, records, run_sql, staged, transfer, write_ledger
+from tests.support import (
+    address,
+    assert_same_rows,
+    by_key,
+    frame,
+    records,
+    run_sql,
+    staged,
+    transfer,
+    write_ledger,
+)
 from tokenledger.config import ZERO_ADDRESS
 from tokenledger.graph import communities, components, propagation, rank, reach
 from tokenledger.graph.links import Links
@@ -85,7 +96,7 @@ def test_planted_communities_are_found_despite_an_exchange_that_all_use(spark, m
     )
     for row in found:
         group = members[row["community_id"]]
-        ends_inside = Counter(len(group & set(pair)) for pair in pairs)
+        partners = [other for pair in pairs for member, other in (pair, pair[::-1]) if member in group]
         assert (row["community_id"], row["community_size"]) == (min(group), len(group))
         assert (row["community_label"] == "Corner Shop") == (circles[0][0] in group)
-        assert row["internal_pct"] == pytest.approx(200 * ends_inside[2] / (2 * ends_inside[2] + ends_inside[1]))
+        assert row["internal_pct"] == pytest.approx(100 * mean(other in group for other in partners))

@@ -38,7 +38,8 @@ def wallets_in(transfers) -> set[str]:
 
 
 def test_institutions_are_told_from_retail_users(ledger):
-    prediction = wallet_kind.classify_wallet_kind(ledger.transfers(), ledger.opening(), ledger.read("wallet_kinds"))
+    kinds = ledger.read("wallet_kinds")
+    prediction = wallet_kind.classify_wallet_kind(ledger.transfers(), ledger.opening(), kinds)
     wallets = prediction.scores.toArrow().to_pandas()
     assert sorted(wallets.wallet_address) == sorted(wallets_in(ledger.transfers()))
     assert wallets.score.between(0, 1).all()
@@ -55,7 +56,8 @@ def test_held_out_verdicts_do_not_move_any_score(small_ledger):
         wallet_kind.classify_wallet_kind(small_ledger.transfers(), small_ledger.opening(), verdicts).scores
         for verdicts in (kinds, falsified)
     )
-    assert by_key(misled, "wallet_address", "score") == pytest.approx(by_key(honest, "wallet_address", "score"))
+    scores = by_key(honest, "wallet_address", "score")
+    assert by_key(misled, "wallet_address", "score") == pytest.approx(scores)
 
 
 def test_only_agreeing_verdicts_count(spark):
@@ -120,8 +122,8 @@ def test_the_forecast_beats_a_flat_baseline(ledger):
     assert sorted(days.transfer_date) == [date(2026, 3, day) for day in range(1, 15)]
     february = ledger.transfers().where("transfer_date BETWEEN '2026-02-01' AND '2026-02-28'").count()
     assert list(days.baseline_count) == pytest.approx([february / 28] * 14)
-    error, flat_error = ((days[name] - days.actual_count).abs().mean() for name in ("forecast_count", "baseline_count"))
-    assert error <= 0.9 * flat_error
+    errors = days[["forecast_count", "baseline_count"]].sub(days.actual_count, axis=0).abs().mean()
+    assert errors.forecast_count <= 0.9 * errors.baseline_count
 
 
 def test_the_forecast_ignores_spikes_gaps_and_the_future(spark):

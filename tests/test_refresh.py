@@ -26,7 +26,8 @@ def corrected_ledger(tmp_path):
         refetch(transfer(B, A, 60, day=1), 6),
         refetch(transfer(B, A, 70, tx_hash=None), 7),
     ]
-    return write_ledger(tmp_path / "input", decoded_transfers=[*rows, corrected], refetched_transfers=refetched)
+    loaded = [*rows, corrected]
+    return write_ledger(tmp_path / "input", decoded_transfers=loaded, refetched_transfers=refetched)
 
 
 def test_a_merge_rewrites_only_the_dates_it_touches(spark, warehouse, corrected_ledger):
@@ -43,7 +44,7 @@ def test_a_merge_rewrites_only_the_dates_it_touches(spark, warehouse, corrected_
     assert by_key(untouched, "amount", "origin") == {1: "kept"}
 
 
-def test_a_merge_that_dies_while_swapping_files_loses_nothing(spark, warehouse, corrected_ledger, monkeypatch):
+def test_a_merge_that_dies_half_way_loses_nothing(spark, warehouse, corrected_ledger, monkeypatch):
     def die_half_way(self, table, entry):
         nothing = frame(spark, "decoded_transfers").drop(DATE_COLUMN)
         nothing.write.mode("overwrite").parquet(self.path(f"{table}/{DATE_COLUMN}=2025-10-02"))

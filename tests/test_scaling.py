@@ -68,6 +68,12 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(cluster_like,
     assert largest_partition(salted) < plain.count() / 3
 
 
+def test_salting_also_spreads_identical_rows(cluster_like, lopsided):
+    copies = lopsided.select("key")
+    joined = skew.salted_join(copies, cluster_like.range(500).toDF("key"), ["key"])
+    assert joined.count() == 6_000 and largest_partition(joined) < 2_000
+
+
 def test_a_label_list_too_large_to_broadcast_still_splits_a_busy_address(cluster_like, plan_of):
     session = cluster_like.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -87,7 +93,7 @@ def test_a_label_list_too_large_to_broadcast_still_splits_a_busy_address(cluster
         ("flatten_log_responses", 1, 0),
         ("transfer_rule_violations", 1, 0),
         ("fetch_completeness_audit", 1, 1),
-        ("approx_heavy_senders", 1, 1),
+        ("approx_heavy_senders", 1, 2),
         ("daily_type_summary", 1, 2),
         # In these, one scan and one shuffle are those of the opening balances.
         ("wallet_activity", 2, 2),
@@ -110,8 +116,9 @@ def test_filters_and_columns_reach_the_scan(query_plan):
 
 
 @pytest.mark.parametrize("name", ["flatten_log_responses", "fetch_completeness_audit"])
-def test_each_answer_is_parsed_once(query_plan, name):
-    assert query_plan(name).count("parseJson") == 1
+def test_the_optimizer_does_not_repeat_the_parsing_of_answers(query_plan, name):
+    plan = query_plan(name)
+    assert (plan.count("from_json"), plan.count("parseJson")) == (1, 1)
 
 
 def test_top_lists_are_cut_before_they_are_shuffled(query_plan):

@@ -51,9 +51,10 @@ def test_a_keyed_table_follows_its_changes_through_new_snapshots(spark, tmp_path
 
 
 def test_a_keyed_table_clears_away_only_what_it_wrote_itself(spark, tmp_path):
-    earlier_run, this_run = (KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"]) for _ in range(2))
+    rows = spark.range(1)
+    earlier_run, this_run = (KeyedTable(spark, str(tmp_path), rows.schema, ["id"]) for _ in range(2))
     for table in (earlier_run, this_run, this_run, this_run):
-        table.replace(spark.range(1))
+        table.replace(rows)
     assert sorted(int(path.name[:12]) for path in tmp_path.iterdir() if path.is_dir()) == [0, 2, 3]
 
 
@@ -85,6 +86,13 @@ def test_attached_files_are_read_but_never_changed(spark, warehouse, tmp_path):
     assert records(spark.read.parquet(path)) == rows
 
 
+def test_attaching_never_drops_a_table_that_owns_its_files(spark, warehouse, tmp_path):
+    spark.range(3).write.saveAsTable(warehouse.name("managed"))
+    with pytest.raises(ValueError, match="delete"):
+        warehouse.attach("managed", str(tmp_path), DECODED_TRANSFERS)
+    assert warehouse.read("managed").count() == 3
+
+
 def test_a_database_is_found_again_by_name_alone(spark, warehouse):
     assert Warehouse.open(spark, warehouse.database) == warehouse
     with pytest.raises(ValueError):

@@ -11,7 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward_ledger
-from tests.support import address, arrow_table, assert_same_rows, by_key, frame, run_sql, transfer, write_ledger
+from tests.support import (
+    address,
+    arrow_table,
+    assert_same_rows,
+    by_key,
+    frame,
+    run_sql,
+    transfer,
+    write_ledger,
+)
 from tokenledger.config import DEFAULTS, ZERO_ADDRESS
 from tokenledger.plans import streams, streams_sql
 from tokenledger.sources import inputs
@@ -89,17 +98,17 @@ def test_an_outflow_alert_spans_midnight_and_batches(spark, warehouse, tmp_path)
     deliver(tmp_path, "decoded_transfers", [transfer(A, B, 600_000, day=1, second=60)])
     assert streams.stream_outflow_alerts(spark, str(tmp_path), warehouse).isEmpty()
     deliver(tmp_path, "decoded_transfers", [transfer(A.upper(), B, 400_000, day=1, second=-60)])
-    alerts = by_key(streams.stream_outflow_alerts(spark, str(tmp_path), warehouse), "window_start", "total_sent")
-    assert {f"{start:%H:%M}": sent for start, sent in alerts.items()} == dict.fromkeys(
-        ["23:15", "23:30", "23:45"], 1_000_000
-    )
+    alerts = streams.stream_outflow_alerts(spark, str(tmp_path), warehouse)
+    totals = {f"{start:%H:%M}": sent for start, sent in by_key(alerts, "window_start", "total_sent").items()}
+    assert totals == dict.fromkeys(["23:15", "23:30", "23:45"], 1_000_000)
 
 
 def test_a_table_that_is_partitioned_by_date_can_be_streamed(spark, tmp_path):
     mints = [transfer(ZERO_ADDRESS, A, 5, day) for day in (0, 1)]
-    write_dataset(frame(spark, "decoded_transfers", mints), f"{tmp_path}/decoded_transfers", ["transfer_date"])
-    minted = by_key(streams.stream_running_supply(spark, str(tmp_path)), "transfer_date", "daily_minted_amount")
-    assert minted == {mint["transfer_date"]: 5 for mint in mints}
+    decoded = frame(spark, "decoded_transfers", mints)
+    write_dataset(decoded, f"{tmp_path}/decoded_transfers", ["transfer_date"])
+    supply = streams.stream_running_supply(spark, str(tmp_path))
+    assert by_key(supply, "transfer_date", "daily_minted_amount") == {m["transfer_date"]: 5 for m in mints}
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import random
 from decimal import Decimal
+from operator import itemgetter
 
 import pytest
 
@@ -31,7 +32,7 @@ def test_passing_on_is_bounded_exactly_in_amount_time_and_order(spark):
 
 
 @pytest.mark.parametrize("clock_error", [0, HOUR])
-def test_a_crowded_hour_is_searched_exactly_without_pairing_it(cluster_like, tmp_path, monkeypatch, clock_error):
+def test_a_crowded_hour_is_searched_without_pairing_it(cluster_like, tmp_path, monkeypatch, clock_error):
     rng, size, rows = random.Random(6), 1_500, []
     for place in range(2 * size):
         sender, receiver = (address(place + 100), HUB) if place % 2 else (HUB, address(place + 100))
@@ -59,7 +60,8 @@ def test_a_piece_exactly_24_hours_old_has_left_the_window(spark):
     rows = [transfer(SOURCE, to, 40_000, second=7 * HOUR + second) for to, second in receivers_and_seconds]
     alerts = sorted(records(split_transfer_alerts(staged(spark, rows))), key=lambda row: row["window_end"])
     times = [row["block_timestamp"] for row in rows]
-    assert [(a["first_piece_at"], a["window_end"], a["piece_count"], a["receiver_count"]) for a in alerts] == [
+    shown = itemgetter("first_piece_at", "window_end", "piece_count", "receiver_count")
+    assert [shown(alert) for alert in alerts] == [
         (times[0], times[2], 3, 2),
         (times[1], times[3], 3, 2),
         (times[2], times[4], 3, 1),
@@ -69,8 +71,8 @@ def test_a_piece_exactly_24_hours_old_has_left_the_window(spark):
 def test_a_busy_splitter_matches_counting_every_window(spark, tmp_path):
     rng = random.Random(7)
     rows = [
-        transfer(HUB, address(rng.randrange(200)), rng.randrange(9_000, 101_000), second=900 * rng.randrange(600))
-        for _ in range(1_500)
+        transfer(HUB, address(rng.randrange(200)), rng.randrange(9_000, 101_000), second=900 * quarter)
+        for quarter in rng.choices(range(600), k=1_500)
     ]
     folder = write_ledger(tmp_path, decoded_transfers=rows + rows[:50])
     expected = run_sql(folder, compliance_sql.SPLIT_TRANSFER_ALERTS)

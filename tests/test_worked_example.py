@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import START, address, by_key, records, transfer, write_ledger
+from tests.support import START, address, by_key, keyed, records, transfer, write_ledger
 from tokenledger.config import ZERO_ADDRESS as ZERO
 from tokenledger.config import Settings, TokenSpec
 from tokenledger.plans import activity, compliance, holders, quality, reports, supply, wallets
@@ -40,7 +40,7 @@ def folder(tmp_path_factory):
 
 
 def by_day(result, column):
-    return {(day - START.date()).days: value for day, value in by_key(result, "transfer_date", column).items()}
+    return {(row["transfer_date"] - START.date()).days: row[column] for row in records(result)}
 
 
 def test_supply_counts_supply_days_not_calendar_days(spark, folder):
@@ -71,8 +71,8 @@ def test_velocity_is_undefined_on_days_without_a_mint_or_burn(spark, folder):
 
 def test_balances_tiers_and_ages(spark, folder):
     master = {
-        row["wallet_address"]: (row["current_balance"], row["wallet_tier"].split()[0], row["account_age_days"])
-        for row in records(wallets.wallet_dimension(spark, folder))
+        wallet: (row["current_balance"], row["wallet_tier"].split()[0], row["account_age_days"])
+        for wallet, row in keyed(wallets.wallet_dimension(spark, folder), "wallet_address").items()
     }
     assert master == {
         A: (9_850_000, "large", 10),

@@ -24,6 +24,11 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def magnitude_bin(amount: Column | str) -> Column:
+    """The histogram bin, 0.5% wide, of a positive amount. All amounts fit in about 16,000 bins."""
+    return F.floor(F.log2(amount) * 128)
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """An unrounded quotient as a double; null when dividing by 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -6,6 +6,9 @@ same is done on the smaller network. Modularity discounts the dealings that a bu
 have by chance, so an exchange does not pull the whole ledger into one community.
 """
 
+import logging
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,18 +22,22 @@ from tokenledger.operators.skew import salted_join
 from tokenledger.operators.staging import payments
 from tokenledger.sources.scratch import ScratchTable, materialize
 
+log = logging.getLogger(__name__)
+
 
 def wallet_communities(
-    transfers: DataFrame, labels: DataFrame, levels: int = 4, sweeps: int = 4
+    transfers: DataFrame, labels: DataFrame, sweeps: int = 4, min_gain: float = 0.02
 ) -> DataFrame:
     """A row per wallet that makes or gets a payment, with the community it belongs to.
 
     Ties are weighted by the number of payments. `community_id` is the smallest member address,
     `community_label` the label of the busiest labelled member, and `internal_pct` the part of
     the members' dealings that is with other members. The same ledger gives the same result.
+
+    Each level makes `sweeps` passes; the last is the first to add less than `min_gain` of modularity.
     """
-    if levels < 1 or sweeps < 1:
-        raise ValueError("at least one level and one sweep are needed")
+    if sweeps < 1 or min_gain <= 0:
+        raise ValueError("sweeps and min_gain must be positive")
     dealings = payments(transfers).selectExpr(
         "from_address AS source", "to_address AS target", "1L AS weight"
     )
@@ -40,10 +47,14 @@ def wallet_communities(
     network = network.replace(rename_ends(network.rows, wallets, old="wallet_address", new="node"))
     total_degree = network.rows.agg(2 * total("weight")).first()[0]
 
-    groupings = []
-    for level in range(levels):
-        groupings.append(_regroup(network.rows, total_degree, range(level * sweeps, (level + 1) * sweeps)))
+    groupings, modularity = [], 0.0
+    for first_sweep in count(step=sweeps):
+        groupings.append(_regroup(network.rows, total_degree, range(first_sweep, first_sweep + sweeps)))
         network = network.replace(_summed(rename_ends(network.rows, groupings[-1])))
+        previous, modularity = modularity, _modularity(network.rows, total_degree)
+        if modularity - previous < min_gain:
+            break
+    log.info("wallet communities: modularity %.3f after %d levels", modularity, len(groupings))
     members = final_groups(groupings).join(wallets, "node").drop("node")
     return _describe(materialize(label_wallets(members, labels)), network.rows)
 
@@ -54,6 +65,15 @@ def _summed(ties: DataFrame) -> DataFrame:
     return ties.groupBy(*ends).agg(F.sum("weight").alias("weight"))
 
 
+def _modularity(network: DataFrame, total_degree: int) -> float:
+    """The share of ties inside the nodes of a merged network, less what chance would put there."""
+    nodes = both_ways(network).groupBy("source").agg(
+        (F.expr("sum(if(source = target, weight, 0))") / total_degree).alias("inside"),
+        (F.sum("weight") / total_degree).alias("share"),
+    )
+    return nodes.agg(total(F.expr("inside - share * share"))).first()[0]
+
+
 def _regroup(network: DataFrame, total_degree: int, sweeps: range) -> DataFrame:
     """Start each node in a group of its own, and let nodes move for a few sweeps."""
     ties = both_ways(network)

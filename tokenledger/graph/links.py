@@ -5,9 +5,11 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from tokenledger.operators.skew import Salting
+from tokenledger.operators.skew import Salting, shuffle_partitions
 from tokenledger.sources.scratch import ScratchTable
 
+_MIN_PARTITION_LINKS = 30_000
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link also from its `target` to its `source`."""
@@ -28,7 +30,10 @@ class Links:
         self.rows = self._table.rows
         self._salting = Salting.measure(self.rows, ["source"])
         keys = self._salting.join_keys
-        self._by_source = self._salting.spread(self.rows).repartition(*keys).sortWithinPartitions(keys)
+        # Spark does not merge the small partitions of a cached table, so their number is chosen here.
+        partitions = min(shuffle_partitions(links), 1 + self.rows.count() // _MIN_PARTITION_LINKS)
+        spread = self._salting.spread(self.rows)
+        self._by_source = spread.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
     def __enter__(self) -> Self:
         self._by_source.persist()

@@ -17,7 +17,7 @@ from tokenledger.sources.scratch import ScratchTable
 STEPS_BEFORE_SHORTCUTS = 16
 
 # The labels found so far are rewritten as one table when they are spread over this many.
-_MAX_TABLES = 8
+_MAX_TABLES = 24
 
 
 @dataclass(frozen=True)
@@ -35,25 +35,23 @@ class Paths:
 def least_labels(seeds: DataFrame, links: Links, paths: Paths) -> DataFrame:
     """The least `label` of each `node` that the seeds' labels reach over links' `path`s.
 
-    Each step follows only the wallets whose label has just improved, and writes only the labels
-    that improve. It ends when none does, however many steps that takes.
+    Each step follows only the nodes whose label has just improved, and writes only the labels
+    that those offer their neighbours. It ends when there are none, however long that takes.
     """
-    found = [ScratchTable(_least(seeds))]
+    earlier, latest = [], ScratchTable(_least(seeds))
     with closing(_shortcuts(links.rows, paths)) as shortcuts:
         for step in count():
-            frontier = found[-1].rows
-            if frontier.isEmpty():
+            if latest.rows.isEmpty():
                 break
-            if len(found) > _MAX_TABLES:
-                found = [_merged(found[:-1]), found[-1]]
-            known = stack(*(table.rows for table in found))
-            offers = _offers(links.leaving(frontier), paths)
+            improved = _improvements(latest.rows, _stacked(earlier)) if earlier else latest.rows
+            offers = _offers(links.leaving(improved), paths)
+            earlier.append(latest)
             if step >= STEPS_BEFORE_SHORTCUTS:
-                starts = known.withColumnRenamed("node", "source")
-                leaps = salted_join(next(shortcuts), starts, ["source"])
-                offers = stack(offers, _offers(leaps, paths))
-            found.append(ScratchTable(_improvements(_least(offers), known)))
-    return _merged(found).rows
+                offers = stack(offers, _leaps(next(shortcuts), _least(_stacked(earlier)), paths))
+            latest = ScratchTable(_least(offers))
+            if len(earlier) >= _MAX_TABLES:
+                earlier = [_merged(earlier)]
+    return _merged([*earlier, latest]).rows
 
 
 def _shortcuts(links: DataFrame, paths: Paths) -> Iterator[DataFrame]:
@@ -92,8 +90,15 @@ def _offers(labelled_links: DataFrame, paths: Paths) -> DataFrame:
     return offers.where("label IS NOT NULL")
 
 
+def _leaps(shortcuts: DataFrame, known: DataFrame, paths: Paths) -> DataFrame:
+    """The improvements that the shortcuts bring, starting from every node with a label."""
+    labelled = salted_join(shortcuts, known.withColumnRenamed("node", "source"), ["source"])
+    return _improvements(_offers(labelled, paths), known)
+
+
 def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
-    held = known.selectExpr("node AS holder", "label AS held")
+    """The offers that beat every known label. While offers are few, `known` is only scanned."""
+    held = known.join(offers, "node", "left_semi").selectExpr("node AS holder", "label AS held")
     return offers.join(held, F.expr("node = holder AND held <= label"), "left_anti")
 
 
@@ -101,8 +106,13 @@ def _least(labels: DataFrame) -> DataFrame:
     return labels.groupBy("node").agg(F.min("label").alias("label"))
 
 
+def _stacked(tables: list[ScratchTable]) -> DataFrame:
+    like = tables[0].rows
+    return like.sparkSession.read.schema(like.schema).parquet(*(table.path for table in tables))
+
+
 def _merged(tables: list[ScratchTable]) -> ScratchTable:
-    merged = ScratchTable(_least(stack(*(table.rows for table in tables))))
+    merged = ScratchTable(_least(_stacked(tables)))
     for table in tables:
         table.discard()
     return merged

@@ -8,6 +8,7 @@ from tokenledger.config import Settings, TokenSpec
 from tokenledger.operators import logs, responses
 from tokenledger.operators.blocks import period_blocks
 from tokenledger.operators.staging import transfer_profile
+from tokenledger.sources import files
 from tokenledger.sources.datasets import write_dataset
 from tokenledger.sources.schemas import DECODED_TRANSFERS
 from tokenledger.sources.scratch import materialized
@@ -61,17 +62,24 @@ def decode_raw_logs(raw: DataFrame, output: str, quarantine: str, token: TokenSp
     return decoded
 
 
-def load_table(warehouse: Warehouse, path: str, table: str = TRANSFER_TABLE) -> DataFrame:
+def load_table(
+    warehouse: Warehouse, path: str, table: str = TRANSFER_TABLE, track_origin: bool = False
+) -> DataFrame:
     """Replace a table with the decoded transfers at `path`, and return it once verified.
 
     The table is partitioned by date. It is left alone if the files are missing or do not have
-    the columns of decoded transfers.
+    the columns of decoded transfers. With `track_origin` it gets an `origin` column, which says
+    'kept' until a merge replaces the row.
     """
+    if files.overlap(warehouse.spark, path, warehouse.path(table)):
+        raise ValueError(f"cannot replace {table} while it is being read from {path}")
     # The files' own schema is read, as a declared one would turn a missing column into nulls.
     source = warehouse.spark.read.parquet(path)
     expected = {field.name: field.dataType.simpleString() for field in DECODED_TRANSFERS}
     if dict(source.dtypes) != expected:
         raise LoadError(f"{path} has the columns {dict(source.dtypes)}, not {expected}")
+    if track_origin:
+        source = source.selectExpr("*", "'kept' AS origin")
 
     stored = warehouse.replace_table(table, source, partition_by=[DATE_COLUMN])
     sent, arrived = (source.count(), source.dtypes), (stored.count(), stored.dtypes)

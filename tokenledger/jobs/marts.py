@@ -92,8 +92,8 @@ def restore_catalog(warehouse: Warehouse, token: TokenSpec) -> None:
         return
     stored_marts = [name for name, model in MODELS.items() if model.kind == "table"]
     for table in (TRANSFER_TABLE, *LOOKUP_TABLES, *stored_marts):
-        if not warehouse.has(table):
-            warehouse.attach(table, warehouse.path(table), TABLES.get(table))
+        if not warehouse.restore(table, TABLES.get(table)):
+            raise FileNotFoundError(f"{table} has not been stored in {warehouse.location}")
     publish_views(warehouse, token)
 
 
@@ -135,7 +135,8 @@ def check_models(relations: Mapping[str, DataFrame]) -> CheckRun:
     failed = [result for result in results if result.failures]
     for result in failed:
         log.warning("%s fails %s on %s: %d", *result)
-    log.info("%s: %d of %d checks failed", "FAIL" if failed else "PASS", len(failed), len(results))
+    level, verdict = (logging.WARNING, "FAIL") if failed else (logging.INFO, "PASS")
+    log.log(level, "%s: %d of %d checks failed", verdict, len(failed), len(results))
     return CheckRun(report, passed=not failed)
 
 

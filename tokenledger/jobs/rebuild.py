@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tokenledger.config import TokenSpec
 from tokenledger.jobs import ingest, marts
 from tokenledger.sources.inputs import InputFolder
+from tokenledger.sources.scratch import materialize
 from tokenledger.sources.warehouse import Warehouse
+from tokenledger.together import run_together
 
 log = logging.getLogger(__name__)
 
@@ -69,8 +71,12 @@ def rebuild_from_raw_logs(
 
 def _check(warehouse: Warehouse) -> Rebuild:
     relations = marts.read_models(warehouse)
-    checks = marts.check_models(relations)
+    checks, sizes = run_together(
+        warehouse.spark,
+        lambda: marts.check_models(relations),
+        lambda: materialize(marts.describe_models(relations)),
+    )
     failures = checks.report.groupBy("relation").agg(
         F.count_if(F.col("failures") > 0).alias("failed_checks"), F.sum("failures").alias("failures")
     )
-    return Rebuild(marts.describe_models(relations).join(failures, "relation"), checks.passed)
+    return Rebuild(sizes.join(failures, "relation"), checks.passed)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenledger.config import Period
-from tokenledger.functions.amounts import AMOUNT, percent, ratio, rounded_ratio, total
+from tokenledger.functions.amounts import magnitude_bin, percent, ratio, rounded_ratio, total
 from tokenledger.functions.dates import utc_date, utc_hour
 from tokenledger.functions.tiers import LARGE_TRANSFER, size_band
 from tokenledger.operators.days import latest_days, phase
@@ -162,29 +162,30 @@ def milestone_size_mix(transfers: DataFrame, period: Period) -> DataFrame:
 def _amount_statistics(banded: DataFrame, keys: list[str]) -> DataFrame:
     """Count, sum and exact lower median of each phase and band, of which there are ten at most.
 
-    Spark's own exact percentile would gather a band's amounts in one task. Here a sketch finds a
-    narrow bracket that is sure to hold the median. Moving every other amount to the bracket's
-    nearer end leaves the median as it is, and leaves a hundredth of the amounts to sort.
+    Spark's own exact percentile would gather a band's amounts in one task. Here a histogram shows
+    which narrow bin the median is in, and only the amounts of that bin are sorted.
     """
-    bracket = F.percentile_approx(F.col("amount").cast("double"), [0.495, 0.505], accuracy=2_000)
-    bands = materialize(
-        banded.groupBy(*keys).agg(
-            F.count("*").alias("tx_count"),
-            F.sum("amount").alias("total_volume"),
-            # Widened by more than a double can be off.
-            (bracket[0] * (1 - 1e-9)).cast(AMOUNT).alias("low"),
-            (bracket[1] * (1 + 1e-9)).try_cast(AMOUNT).alias("high"),
-        )
+    binned = banded.withColumn("bin", magnitude_bin("amount"))
+    bins = binned.groupBy(*keys, "bin").agg(F.count("*").alias("size"), F.sum("amount").alias("volume"))
+    whole_band = Window.partitionBy(*keys)
+    middle_bins = materialize(
+        bins.withColumns(
+            {
+                "tx_count": F.sum("size").over(whole_band),
+                "total_volume": F.sum("volume").over(whole_band),
+                "smaller": F.sum("size").over(whole_band.orderBy("bin")) - F.col("size"),
+            }
+        ).where("2 * smaller < tx_count AND tx_count <= 2 * (smaller + size)")
     )
     statistics = [*keys, "tx_count", "total_volume"]
     amounts = (
-        banded.join(F.broadcast(bands), keys)
-        .groupBy(*statistics, F.least(F.greatest("amount", "low"), "high").alias("amount"))
+        binned.join(F.broadcast(middle_bins), [*keys, "bin"])
+        .groupBy(*statistics, "smaller", "amount")
         .agg(F.count("*").alias("copies"))
     )
     return (
-        running_sums(amounts, keys, ["amount"], last_place=F.col("copies"))
-        .where(F.col("last_place") * 2 >= F.col("tx_count"))
+        running_sums(amounts, keys, ["amount"], place_in_bin=F.col("copies"))
+        .where("2 * (smaller + place_in_bin) >= tx_count")
         .groupBy(*statistics)
         .agg(F.min("amount").alias("median_amount"))
     )

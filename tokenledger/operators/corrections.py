@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.operators.frames import stack
+from tokenledger.operators.skew import salted_join
 from tokenledger.operators.staging import legs, stage_transfers
 from tokenledger.sources.schemas import DECODED_TRANSFERS
 
@@ -33,10 +34,11 @@ def unusable_refetches(refetched: DataFrame) -> DataFrame:
 
 
 def row_changes(decoded: DataFrame, versions: DataFrame) -> DataFrame:
-    """The decoded rows that the latest versions take away (`sign` -1) and put in (`sign` 1)."""
-    taken = decoded.join(versions, EVENT, "left_semi").withColumn("sign", F.lit(-1))
-    put = versions.where("NOT is_removed").withColumn("sign", F.lit(1))
-    return stack(taken, put).selectExpr(*DECODED_TRANSFERS.names, "sign")
+    """The decoded rows that the latest versions put in, or take away with negative `copies`."""
+    replaced = salted_join(decoded, versions.select(*EVENT), EVENT, "left_semi")
+    taken = replaced.groupBy(*DECODED_TRANSFERS.names).agg((-F.count("*")).alias("copies"))
+    put = versions.where("NOT is_removed").selectExpr(*DECODED_TRANSFERS.names, "1L AS copies")
+    return stack(taken, put)
 
 
 def apply_row_changes(decoded: DataFrame, changes: DataFrame) -> DataFrame:
@@ -45,15 +47,15 @@ def apply_row_changes(decoded: DataFrame, changes: DataFrame) -> DataFrame:
     A row that is put in has the `origin` 'updated' if it replaces others, or else 'inserted'.
     Other rows keep the origin they have, if any.
     """
-    events = changes.groupBy(*EVENT).agg(F.bool_or(F.col("sign") < 0).alias("was_loaded"))
+    events = changes.groupBy(*EVENT).agg(F.bool_or(F.col("copies") < 0).alias("was_loaded"))
     origin = F.when(F.col("was_loaded"), "updated").otherwise("inserted")
-    put = changes.where("sign > 0").join(events, EVENT).withColumn("origin", origin)
-    kept = decoded.join(events, EVENT, "left_anti")
+    put = changes.where("copies > 0").join(events, EVENT).withColumn("origin", origin)
+    kept = salted_join(decoded, events, EVENT, "left_anti")
     return stack(kept, put).selectExpr(*DECODED_TRANSFERS.names, "origin")
 
 
 def balance_corrections(changes: DataFrame) -> DataFrame:
     """The net `correction` to the balance of each wallet that the `row_changes` touch."""
-    signed = changes.withColumn("amount", F.col("amount") * F.col("sign"))
+    signed = changes.withColumn("amount", F.col("amount") * F.col("copies"))
     wallets = legs(stage_transfers(signed)).groupBy("wallet_address")
     return wallets.agg(F.sum("change").alias("correction"))

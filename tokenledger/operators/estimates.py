@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenledger.config import AMOUNT_SCALE, Period
-from tokenledger.functions.amounts import percent, ratio
+from tokenledger.functions.amounts import magnitude_bin, percent, ratio
 from tokenledger.operators.adoption import ACTIVITY_SPANS, appearances
 from tokenledger.operators.days import by_day, in_period, pad_days
 from tokenledger.operators.frames import stack
@@ -18,6 +18,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A double keeps 15 digits, so amounts below this come back from one unchanged.
 _EXACT_AS_DOUBLE = 10 ** (15 - AMOUNT_SCALE)
 
+_MERGE_BATCHES = 512
+
 
 def approx_active_wallets(transfers: DataFrame, period: Period, precision: int = 14) -> DataFrame:
     """Active wallets per day, week, month and to date, from one HyperLogLog sketch per day.
@@ -46,7 +48,7 @@ def approx_active_wallets(transfers: DataFrame, period: Period, precision: int =
     ).where(in_period(period))
 
 
-def approx_transfer_size_quantiles(transfers: DataFrame, accuracy: int = 2_000) -> DataFrame:
+def approx_transfer_size_quantiles(transfers: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Median and tail amounts per day and type, off in rank by 1 / `accuracy` of the rows at most.
 
     Each is an amount that occurs. Spark's sketch works in doubles, so an estimate that is too
@@ -92,24 +94,26 @@ def approx_heavy_senders(
     # The sketch's error is under 3.5 / counters of the rows.
     counters = math.ceil(4 / tolerance)
     return (
-        transfers.groupBy(F.trunc("transfer_date", "month").alias("month_start"))
-        .agg(
-            F.count("*").alias("month_rows"),
-            F.expr(f"approx_top_k(from_address, {most_listed}, {counters}) AS senders"),
-        )
+        # Every task brings a sketch, so they are merged in batches before they are merged per month.
+        transfers.withColumn("batch", F.spark_partition_id() % _MERGE_BATCHES)
+        .groupBy(F.trunc("transfer_date", "month").alias("month_start"), "batch")
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(from_address, {counters}) AS sketch"))
+        .groupBy("month_start")
+        .agg(F.sum("n").alias("month_rows"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+        .withColumn("senders", F.expr(f"approx_top_k_estimate(sketch, {most_listed})"))
         .select("*", F.inline("senders").alias("from_address", "estimated_count"))
         .where(F.col("estimated_count") >= F.col("month_rows") * cut)
         .select("month_start", "from_address", "month_rows", "estimated_count")
     )
 
 
-def approx_concentration(holders: DataFrame, bins_per_doubling: int = 128) -> DataFrame:
+def approx_concentration(holders: DataFrame) -> DataFrame:
     """The Lorenz curve at each whole percentage of holders, and the Gini coefficient.
 
-    Holders are not sorted, but counted in bins of nearly equal balance, 0.5% wide by default.
-    The whole range of a stored amount has about 16,000 such bins.
+    Holders are not sorted, but counted in a fixed number of bins of nearly equal balance. That
+    keeps the curve within 0.15 percentage points of the truth, and the coefficient within 0.0015.
     """
-    bins = holders.groupBy(F.floor(F.log2("balance") * bins_per_doubling).alias("bin")).agg(
+    bins = holders.groupBy(magnitude_bin("balance").alias("bin")).agg(
         F.count("*").alias("size"), F.sum("balance").alias("held")
     )
     size, held = F.col("size"), F.col("held")

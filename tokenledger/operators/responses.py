@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tokenledger.config import FetchLimits
 from tokenledger.operators.skew import salted_join
@@ -21,9 +20,14 @@ def _camel_case(name: str) -> str:
     return first + "".join(word.capitalize() for word in rest)
 
 
-# `result` is a list of logs in a good answer and a text in a bad one.
-_ANSWER = "struct<status: variant, result: variant>"
-_LOGS = ArrayType(StructType([StructField(_camel_case(f.name), f.dataType) for f in RAW_LOGS]))
+_LOG_FIELDS = ", ".join(f"{_camel_case(field.name)}: {field.dataType.simpleString()}" for field in RAW_LOGS)
+_LOGS = f"array<struct<{_LOG_FIELDS}>>"
+
+# A regular answer's `result` is a list of logs. In the others it may be a text, or anything.
+_REGULAR_ANSWER = f"struct<status: variant, result: {_LOGS}>"
+_ANY_ANSWER = "struct<status: variant, result: variant>"
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_answers(responses: DataFrame) -> DataFrame:
@@ -33,40 +37,25 @@ def read_answers(responses: DataFrame) -> DataFrame:
     call succeeded, even with nothing found, and otherwise 'no_answer', 'unreadable' or
     'api_error', the last with the API's text as `error`.
     """
-    # Inside brackets, a body with anything after its first JSON value fails to parse.
-    values = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).try_cast(f"array<{_ANSWER}>")
-    # Filters are not pushed below a generator, so each body is parsed only once.
-    answer = F.explode_outer(F.when(F.size("values") == 1, F.col("values")))
-    result = F.col("answer.result")
-    list_size = F.array_size(result.try_cast("array<boolean>"))
-    is_text = list_size.isNull() & (F.schema_of_variant(result) == "STRING")
-    text = F.when(is_text, result.cast("string"))
-
-    is_page = (F.to_json("answer.status") == '"1"') & list_size.isNotNull()
-    found_nothing = (
-        result.isNull()
-        | F.is_variant_null(result)
-        | (list_size == 0)
-        | (text == "")
-        | text.contains(NO_RECORDS)
+    regular, other, result = F.col("regular"), F.col("other"), F.col("other.result")
+    logs = F.coalesce(
+        F.when(_has_status_ok(regular), regular["result"]),
+        F.when(_has_status_ok(other), result.try_cast(_LOGS)),
     )
+    text = F.when(F.schema_of_variant(result) == "STRING", result.cast("string"))
+    found_nothing = result.isNull() | F.to_json(result).isin("null", "[]", '""') | text.contains(NO_RECORDS)
     error_kind = (
-        F.when(~F.col("has_body"), "no_answer")
-        .when(F.col("answer").isNotNull() & (is_page | found_nothing), None)
-        .when(is_text, "api_error")
+        F.when(F.col("body").isNull(), "no_answer")
+        .when(logs.isNotNull() | (other.isNotNull() & found_nothing), None)
+        .when(text.isNotNull(), "api_error")
         .otherwise("unreadable")
     )
-    call = [name for name in responses.columns if name != "body"]
-    return (
-        responses.select(*call, F.col("body").isNotNull().alias("has_body"), values.alias("values"))
-        .withColumn("answer", answer)
-        .select(
-            *call,
-            F.when(is_page, result.try_cast(_LOGS)).alias("logs"),
-            F.when(is_page, list_size).alias("page_size"),
-            error_kind.alias("error_kind"),
-            F.when(error_kind == "api_error", text).alias("error"),
-        )
+    return _parse_bodies(responses).select(
+        *(name for name in responses.columns if name != "body"),
+        logs.alias("logs"),
+        F.array_size(logs).alias("page_size"),
+        error_kind.alias("error_kind"),
+        F.when(error_kind == "api_error", text).alias("error"),
     )
 
 
@@ -141,5 +130,36 @@ def fetch_completeness_audit(responses: DataFrame, limits: FetchLimits) -> DataF
     )
 
 
+def _parse_bodies(responses: DataFrame) -> DataFrame:
+    """Add the answer as `regular` if it fits the declared schema, and as `other` if it is no page.
+
+    The second, untyped parse is several times slower, and is spared the well-formed pages. Both
+    read the body inside brackets, where anything after its first JSON value is an error. Both
+    end in a generator, as a filter is not pushed below one and so cannot repeat the parse.
+    """
+    typed = F.from_json(
+        F.concat(F.lit('{"answers": ['), "body", F.lit("]}")),
+        f"answers array<{_REGULAR_ANSWER}>, misfit string",
+        _STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"},
+    )
+    is_page = _has_status_ok(F.col("regular")) & F.col("regular.result").isNotNull()
+    untyped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).try_cast(f"array<{_ANY_ANSWER}>")
+    return (
+        responses.withColumn("typed", typed)
+        .withColumn("regular", _only_one(F.expr("if(typed.misfit IS NULL, typed.answers, NULL)")))
+        .withColumn("untyped", F.when(is_page, None).otherwise(untyped))
+        .withColumn("other", _only_one(F.col("untyped")))
+    )
+
+
+def _only_one(answers: Column) -> Column:
+    return F.explode_outer(F.when(F.array_size(answers) == 1, answers))
+
+
+def _has_status_ok(answer: Column) -> Column:
+    """Whether the status is the text "1"; the number 1 is not."""
+    return F.to_json(answer["status"]) == '"1"'
+
+
 def _can_split(limits: FetchLimits) -> Column:
     return F.col("to_block") - F.col("from_block") + 1 > limits.min_blocks

@@ -16,6 +16,14 @@ HOT_KEY_ROWS = 20_000
 # joined in the ordinary way.
 MAX_HOT_KEYS = 1_000
 
+# How many rows of a barely hot key are expected in the sample that keys are counted in.
+_SAMPLED_ROWS = 200
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle has in the session of these rows."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -30,11 +38,15 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Find the hot keys of the many side, in one pass over its key columns."""
-        counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-        hot = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"), "hash")
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(tuple(keys), tuple(row.hash for row in hot.take(MAX_HOT_KEYS)), 4 * partitions)
+        """Find the hot keys of the many side, from a sample of its key columns.
+
+        The sample decides only how rows are spread over tasks. Every row is joined.
+        """
+        fraction = min(1.0, _SAMPLED_ROWS / HOT_KEY_ROWS)
+        counts = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
+        hot = counts.where(F.col("count") > HOT_KEY_ROWS * fraction).orderBy(F.desc("count"), "hash")
+        hot_hashes = tuple(row.hash for row in hot.take(MAX_HOT_KEYS))
+        return cls(tuple(keys), hot_hashes, salts=4 * shuffle_partitions(rows))
 
     @property
     def join_keys(self) -> list[str]:
@@ -42,10 +54,14 @@ class Salting:
         return [*self.keys, SALT] if self.hot_hashes else list(self.keys)
 
     def spread(self, many: DataFrame) -> DataFrame:
-        """Give each row a salt. It depends on the row alone, so a retried task gives the same."""
+        """Give each row a salt, from its values and, to part identical rows, its input partition.
+
+        Neither is random, so a retried task gives the same salts.
+        """
         if not self.hot_hashes:
             return many
-        return many.withColumn(SALT, F.pmod(F.hash(*many.columns), self._salts_of_key()))
+        scatter = F.hash(F.spark_partition_id(), *many.columns)
+        return many.withColumn(SALT, F.pmod(scatter, self._salts_of_key()))
 
     def repeat(self, few: DataFrame) -> DataFrame:
         """Repeat each row once for every salt that its key uses."""
@@ -58,7 +74,8 @@ class Salting:
         return self.spread(many).join(self.repeat(few), self.join_keys, how).drop(SALT)
 
     def _salts_of_key(self) -> Column:
-        return F.when(F.xxhash64(*self.keys).isin(*self.hot_hashes), self.salts).otherwise(1)
+        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
+        return F.expr(f"if(xxhash64({', '.join(self.keys)}) IN ({hashes}), {self.salts}, 1)")
 
 
 def salted_join(

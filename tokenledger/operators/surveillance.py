@@ -11,6 +11,7 @@ from tokenledger.config import ZERO_ADDRESS, Period
 from tokenledger.functions.dates import DAY, floor_div
 from tokenledger.functions.tiers import LARGE_TRANSFER
 from tokenledger.operators.frames import stack
+from tokenledger.operators.skew import salted_join
 from tokenledger.operators.staging import legs, payments, stage_transfers
 from tokenledger.operators.wallets import starting_balances
 from tokenledger.sources.scratch import materialize
@@ -29,7 +30,7 @@ def split_transfer_alerts(
     Both are running sums over one sender's distinct moments of one day, so pieces are never
     paired, and a window holds a day's seconds at most however busy the sender is.
     """
-    pieces = (
+    pieces = materialize(
         payments(transfers)
         .where((F.col("amount") >= min_piece) & (F.col("amount") < threshold))
         .select("from_address", "to_address", "amount", F.unix_micros("block_timestamp").alias("at"))
@@ -130,8 +131,7 @@ def dormant_wallet_awakenings(
         .drop("sent_at_most")
     )
     return (
-        decoded.withColumn("wallet_address", F.lower("from_address"))
-        .join(candidates, wallet_day)
+        salted_join(decoded.withColumn("wallet_address", F.lower("from_address")), candidates, wallet_day)
         .distinct()
         .groupBy(*candidates.columns)
         .agg(F.sum("amount").alias("sent_amount"))
@@ -147,7 +147,8 @@ def outflows(transfers: DataFrame) -> DataFrame:
 def outflow_alerts(transfers: DataFrame, threshold: int = 1_000_000) -> DataFrame:
     """The hours, starting on any quarter hour, in which a wallet sends `threshold` or more.
 
-    Transfers are first summed by quarter hour, so only those sums are repeated four times.
+    Transfers are first summed by quarter hour, of which a wallet has 96 a day at most. Only
+    those sums are brought together by wallet, and then repeated four times.
     """
     quarters = (
         outflows(transfers)
@@ -159,7 +160,8 @@ def outflow_alerts(transfers: DataFrame, threshold: int = 1_000_000) -> DataFram
         )
     )
     return (
-        quarters.groupBy("from_address", F.window("quarter", "1 hour", "15 minutes"))
+        quarters.repartition("from_address")
+        .groupBy("from_address", F.window("quarter", "1 hour", "15 minutes"))
         .agg(
             F.sum("tx_count").alias("tx_count"),
             F.sum("total_sent").alias("total_sent"),

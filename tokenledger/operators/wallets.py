@@ -76,12 +76,12 @@ def merge_wallet_flows(*flows: DataFrame) -> DataFrame:
     return stack(*flows).groupBy("wallet_address").agg(*map(F.expr, FLOW_MEASURES))
 
 
-def apply_opening_balances(flows: DataFrame, opening: DataFrame) -> DataFrame:
+def apply_opening_balances(flows: DataFrame, starts: DataFrame) -> DataFrame:
     """One row per wallet in either table, with its flows, balance and age.
 
-    Expects merged flows. A wallet without an opening balance starts at 0, and may go negative.
+    Expects merged flows and `starting_balances`. Other wallets start at 0, and may go negative.
     """
-    return flows.join(starting_balances(opening), "wallet_address", "full").selectExpr(*ACTIVITY_COLUMNS)
+    return flows.join(starts, "wallet_address", "full").selectExpr(*ACTIVITY_COLUMNS)
 
 
 def wallet_activity(transfers: DataFrame, opening: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def wallet_activity(transfers: DataFrame, opening: DataFrame) -> DataFrame:
 
     The zero address is a wallet like any other, so balances sum to the opening balances.
     """
-    return apply_opening_balances(merge_wallet_flows(transfer_flows(transfers)), opening)
+    return apply_opening_balances(merge_wallet_flows(transfer_flows(transfers)), starting_balances(opening))
 
 
 def assign_wallet_tier(rows: DataFrame, balance_column: str = "current_balance") -> DataFrame:

@@ -1,13 +1,12 @@
 """Building the warehouse, and keeping it current when transfers are fetched again."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tokenledger.config import DEFAULTS, Settings
 from tokenledger.jobs import ingest, marts, rebuild, refresh
 from tokenledger.plans.ledger import Ledger, target
 from tokenledger.sources.schemas import DECODED_TRANSFERS
-from tokenledger.sources.warehouse import DATE_COLUMN, Warehouse
+from tokenledger.sources.warehouse import Warehouse
 
 
 def publish_marts(
@@ -39,9 +38,8 @@ def merge_refetched_transfers(
 ) -> DataFrame:
     """Merge the refetches into the transfer table, storing it first if there is none yet."""
     ledger, warehouse = Ledger(spark, data_dir), target(spark, warehouse)
-    if not warehouse.has(ingest.TRANSFER_TABLE):
-        loaded = ledger.decoded().withColumn("origin", F.lit("kept"))
-        warehouse.replace_table(ingest.TRANSFER_TABLE, loaded, [DATE_COLUMN])
+    if not warehouse.restore(ingest.TRANSFER_TABLE):
+        ingest.load_table(warehouse, ledger.path(ingest.TRANSFER_TABLE), track_origin=True)
     return refresh.merge_refetched_transfers(warehouse, ledger.read("refetched_transfers"))
 
 

@@ -1,12 +1,10 @@
 """Parquet datasets, read with a declared schema."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tokenledger.sources import files
 from tokenledger.sources.schemas import RAW_LOGS
 
 
@@ -22,7 +20,6 @@ def read_raw_logs(spark: SparkSession, path: str) -> DataFrame:
 
 def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the dataset at `path` with the rows, and return them as read back from it."""
-    refuse_to_overwrite_input(rows, path)
     parquet_writer(rows, partition_by).mode("overwrite").save(path)
     return read_dataset(rows.sparkSession, path, rows.schema)
 
@@ -33,11 +30,3 @@ def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFra
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.format("parquet").partitionBy(*partition_by)
     return writer.option("partitionOverwriteMode", "static")
-
-
-def refuse_to_overwrite_input(rows: DataFrame, path: str) -> None:
-    """Spark clears a folder before it computes what goes in, which would destroy such an input."""
-    folder = urlsplit(files.qualify(rows.sparkSession, path))
-    for file in map(urlsplit, rows.inputFiles()):
-        if file.netloc == folder.netloc and f"{unquote(file.path)}/".startswith(f"{folder.path}/"):
-            raise ValueError(f"cannot replace {path} while it is being read")

@@ -16,6 +16,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(target).toString()
 
 
+def overlap(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths are the same, or one lies inside the other."""
+    outer, inner = sorted(f"{qualify(spark, each)}/" for each in (path, other))
+    return inner.startswith(outer)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, target = locate(spark, path)

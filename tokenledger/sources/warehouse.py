@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tokenledger.sources import files
-from tokenledger.sources.datasets import parquet_writer, refuse_to_overwrite_input
+from tokenledger.sources.datasets import parquet_writer
 from tokenledger.sources.scratch import ScratchTable, new_folder
 
 log = logging.getLogger(__name__)
@@ -73,8 +73,7 @@ class Warehouse:
     def replace_table(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Make the rows the table's only contents, and return them as read back by name."""
-        refuse_to_overwrite_input(rows, self.path(table))
+        """Make the rows, which must not derive from the table, its only contents; read them back."""
         if files.exists(self.spark, self._journal(table)):
             files.write_note(self.spark, self._journal(table), "")
         writer = parquet_writer(rows, partition_by).option("path", self.path(table))
@@ -91,12 +90,20 @@ class Warehouse:
         if not files.exists(self.spark, path):
             raise FileNotFoundError(path)
         name = self.name(table)
+        if self.has(table) and self._describe(table)["Type"] != "EXTERNAL":
+            raise ValueError(f"{name} exists, and giving its name to other files would delete its own")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.catalog.createTable(name, files.qualify(self.spark, path), "parquet", schema)
         if _PARTITIONED in self._describe(table):
             self.spark.catalog.recoverPartitions(name)
         return self.read(table)
 
+    def restore(self, table: str, schema: StructType | None = None) -> bool:
+        """Name a stored table again if the catalog has lost it, and say whether there is one."""
+        if not self.has(table) and files.exists(self.spark, f"{self.path(table)}/_SUCCESS"):
+            self.attach(table, self.path(table), schema)
+        return self.has(table)
+
     def replace_dates(self, table: str, dates: Sequence[date], rows: DataFrame) -> None:
         """Make the rows the only contents of these dates of a table partitioned by date.
 

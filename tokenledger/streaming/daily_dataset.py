@@ -34,7 +34,7 @@ class DailyDataset:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The stored rows of some days, or of all."""
-        return self._scan(days).selectExpr(*self.schema.names)
+        return self._scan(self._folders(days)).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch."""
@@ -46,22 +46,21 @@ class DailyDataset:
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> None:
         """Store once each of the rows that no earlier batch had. Nulls count as equal."""
-        columns = self.schema.names
-        # Fingerprints narrow a whole day down to the likely repeats before rows are compared.
-        fingerprint = F.xxhash64(*columns).alias("fingerprint")
-        suspects = (
-            self._scan(self.days_of(rows))
-            .where(F.col("batch_id") < batch_id)
-            .select("*", fingerprint)
-            .join(rows.select(fingerprint), "fingerprint", "left_semi")
-        )
-        seen = stack(rows, suspects).groupBy(*columns).agg(F.min("batch_id").alias("seen_in"))
-        self.append(seen.where("seen_in IS NULL"), batch_id)
+        columns, candidates = self.schema.names, rows.withColumn("batch_id", F.lit(batch_id))
+        if folders := self._folders(self.days_of(rows)):
+            # Fingerprints narrow whole days down to the likely repeats before rows are compared.
+            fingerprint = F.xxhash64(*columns).alias("fingerprint")
+            stored = self._scan(folders).where(F.col("batch_id") < batch_id).select("*", fingerprint)
+            suspects = stored.join(rows.select(fingerprint).distinct(), "fingerprint", "left_semi")
+            candidates = stack(candidates, suspects)
+        first_seen = candidates.groupBy(*columns).agg(F.min("batch_id").alias("first_batch"))
+        self.append(first_seen.where(F.col("first_batch") == batch_id), batch_id)
+
+    def _folders(self, days: Iterable[date] | None) -> set[str]:
+        stored = {name for name in files.list_folder(self.spark, self.path) if name.startswith("day=")}
+        return stored if days is None else stored & {f"day={day.isoformat()}" for day in days}
 
-    def _scan(self, days: Iterable[date] | None) -> DataFrame:
-        folders = {name for name in files.list_folder(self.spark, self.path) if "=" in name}
-        if days is not None:
-            folders &= {f"day={day.isoformat()}" for day in days}
+    def _scan(self, folders: set[str]) -> DataFrame:
         stored = StructType([*self.schema]).add("day", "date").add("batch_id", "long")
         reader = self.spark.read.schema(stored)
         if folders:

@@ -5,7 +5,7 @@ batch sizes or restarts. Jobs with a row of state per day, wallet or event use S
 store. Jobs that have to remember single transfers keep them in a `DailyDataset`.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tokenledger.operators import activity, corrections, logs, supply, surveilla
 from tokenledger.operators.compliance import large_transactions
 from tokenledger.operators.days import on_dates
 from tokenledger.operators.skew import salted_join
-from tokenledger.operators.staging import legs, stage_transfers
+from tokenledger.operators.staging import stage_transfers
 from tokenledger.sources.datasets import write_dataset
 from tokenledger.sources.keyed_table import KeyedTable
 from tokenledger.sources.scratch import materialized
@@ -99,20 +99,20 @@ def running_supply(decoded: DataFrame, folder: str, token: TokenSpec) -> StreamJ
 def wallet_balances(decoded: DataFrame, opening: DataFrame, folder: str) -> StreamJob:
     """Keep every wallet's balance and tier current, writing only the wallets that moved."""
     flows = wallets.merge_wallet_flows(wallets.transfer_flows(stage_transfers(decoded)))
+    all_starts = wallets.starting_balances(opening)
 
     def balances_of(moved: DataFrame, starts: DataFrame) -> DataFrame:
         return wallets.assign_wallet_tier(wallets.apply_opening_balances(moved, starts)).select(
             "wallet_address", "current_balance", "total_tx_count", "last_active_at", "wallet_tier"
         )
 
-    schema = balances_of(flows, opening).schema
+    schema = balances_of(flows, all_starts).schema
     stored = KeyedTable(decoded.sparkSession, f"{folder}/balances", schema, ["wallet_address"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as moved:
-            has_moved = F.lower("address") == F.col("wallet_address")
             # The first batch also brings in the holders that may never move.
-            starts = opening if batch_id == 0 else opening.join(moved, has_moved, "left_semi")
+            starts = all_starts if batch_id == 0 else all_starts.join(moved, "wallet_address", "left_semi")
             stored.upsert(balances_of(moved, starts), batch_id)
 
     return StreamJob(folder, flows, write_batch, stored.read, output_mode="update")
@@ -120,24 +120,27 @@ def wallet_balances(decoded: DataFrame, opening: DataFrame, folder: str) -> Stre
 
 def outflow_alerts(decoded: DataFrame, folder: str) -> StreamJob:
     """Keep the alerts on heavy hourly outflows current, for the senders and days of each batch."""
-    spark, day = decoded.sparkSession, utc_date("block_timestamp")
-    sent = DailyDataset(spark, f"{folder}/outflows", decoded.schema, day)
+    spark = decoded.sparkSession
+    sent = DailyDataset(spark, f"{folder}/outflows", decoded.schema, utc_date("block_timestamp"))
     schema = surveillance.outflow_alerts(decoded).schema
     alerts = KeyedTable(spark, f"{folder}/alerts", schema, ["from_address", "window_start"])
 
+    def alerts_around(days: list[date], senders: DataFrame) -> DataFrame:
+        # An hour that touches one of the days may reach over midnight on either side.
+        nearby = sent.read({day + timedelta(shift) for day in days for shift in (-1, 0, 1)})
+        history = salted_join(stage_transfers(nearby), senders, ["from_address"], "left_semi")
+        hours = surveillance.outflow_alerts(history).withColumns(
+            {"first_day": utc_date("window_start"), "last_day": utc_date("window_end")}
+        )
+        return hours.where(on_dates(days, "first_day") | on_dates(days, "last_day"))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch) as arrived:
+        with (
+            materialized(batch) as arrived,
+            materialized(stage_transfers(arrived).select("from_address").distinct()) as senders,
+        ):
             sent.append_unseen(arrived, batch_id)
-            days = sent.days_of(arrived)
-            # An hour that touches one of the days may reach over midnight on either side.
-            nearby = sent.read({day + timedelta(shift) for day in days for shift in (-1, 0, 1)})
-            senders = stage_transfers(arrived).select("from_address").distinct()
-            history = salted_join(stage_transfers(nearby), senders, ["from_address"], "left_semi")
-            hours = surveillance.outflow_alerts(history).withColumns(
-                {"first_day": utc_date("window_start"), "last_day": utc_date("window_end")}
-            )
-            touched = on_dates(days, "first_day") | on_dates(days, "last_day")
-            alerts.upsert(hours.where(touched), batch_id)
+            alerts.upsert(alerts_around(sent.days_of(arrived), senders), batch_id)
 
     return StreamJob(folder, surveillance.outflows(decoded), write_batch, alerts.read)
 
