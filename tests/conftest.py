@@ -51,4 +51,4 @@ def cluster_like(spark):
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse.open(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "warehouse"))
+    return Warehouse.open(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "test warehouse"))

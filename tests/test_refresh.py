@@ -30,6 +30,11 @@ def corrected_ledger(tmp_path):
     return write_ledger(tmp_path / "input", decoded_transfers=loaded, refetched_transfers=refetched)
 
 
+def test_a_dry_run_tells_what_the_merge_would_do(spark, corrected_ledger):
+    impact = by_key(publishing.refetch_impact(spark, corrected_ledger), "outcome", "volume_change")
+    assert impact == {"corrected": 30 - 2 * 3, "moved": 40 - 4, "withdrawn": -5, "added": 60}
+
+
 def test_a_merge_rewrites_only_the_dates_it_touches(spark, warehouse, corrected_ledger):
     merged = publishing.merge_refetched_transfers(spark, corrected_ledger, warehouse).toArrow()
     origins = {1: "kept", 2: "kept", 30: "updated", 40: "updated", 60: "inserted"}

@@ -10,7 +10,7 @@ from tokenledger.operators.blocks import period_blocks
 from tokenledger.operators.staging import transfer_profile
 from tokenledger.sources import files
 from tokenledger.sources.datasets import write_dataset
-from tokenledger.sources.schemas import DECODED_TRANSFERS
+from tokenledger.sources.schemas import DECODED_TRANSFERS, RAW_LOGS
 from tokenledger.sources.scratch import materialized
 from tokenledger.sources.warehouse import DATE_COLUMN, Warehouse
 from tokenledger.together import run_together
@@ -44,7 +44,7 @@ def extract_transfer_logs(
     outcomes = responses.call_outcomes(answers)
     write_dataset(responses.failed_calls(outcomes), rejects)
     raw = responses.flatten_log_responses(responses.drop_split_ranges(answers, outcomes, settings.fetch))
-    return write_dataset(logs.select_logs(raw, settings.token, wanted), output)
+    return write_dataset(logs.select_logs(raw.select(*RAW_LOGS.names), settings.token, wanted), output)
 
 
 def decode_raw_logs(raw: DataFrame, output: str, quarantine: str, token: TokenSpec) -> DataFrame:

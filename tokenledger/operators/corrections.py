@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokenledger.functions.amounts import total
 from tokenledger.operators.frames import stack
 from tokenledger.operators.skew import salted_join
 from tokenledger.operators.staging import legs, stage_transfers
@@ -54,6 +55,40 @@ def apply_row_changes(decoded: DataFrame, changes: DataFrame) -> DataFrame:
     return stack(kept, put).selectExpr(*DECODED_TRANSFERS.names, "origin")
 
 
+def refetch_impact(versions: DataFrame, changes: DataFrame) -> DataFrame:
+    """What merging would do to each refetched event, and to the row count, volume and supply.
+
+    A new event is 'added'. A loaded one is 'withdrawn', 'moved' to another block or day,
+    'corrected' otherwise, 'deduplicated' if it only loses repeats, or 'unchanged'. Withdrawing an
+    event that was never loaded is 'ignored'.
+    """
+    copies = F.col("copies")
+    is_loaded, is_put = F.bool_or(copies < 0), F.bool_or(copies > 0)
+    place, row = (
+        F.when(copies.isNotNull(), F.struct(*columns))
+        for columns in (["block_number", "transfer_date"], DECODED_TRANSFERS.names)
+    )
+    outcome = (
+        F.when(F.count(copies) == 0, "ignored")
+        .when(~is_loaded, "added")
+        .when(~is_put, "withdrawn")
+        .when(F.min(place) != F.max(place), "moved")
+        .when(F.min(row) != F.max(row), "corrected")
+        .when(F.sum(copies) < 0, "deduplicated")
+        .otherwise("unchanged")
+    )
+    return (
+        stack(versions.select(*EVENT), changes)
+        .groupBy(*EVENT)
+        .agg(
+            outcome.alias("outcome"),
+            total(copies).alias("row_change"),
+            total(copies * F.col("amount")).alias("volume_change"),
+            total(copies * F.expr("(int(is_mint) - int(is_burn)) * amount")).alias("supply_change"),
+        )
+    )
+
+
 def balance_corrections(changes: DataFrame) -> DataFrame:
     """The net `correction` to the balance of each wallet that the `row_changes` touch."""
     signed = changes.withColumn("amount", F.col("amount") * F.col("copies"))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokenledger.operators.labels import label_counterparties, label_wallets
+from tokenledger.functions.amounts import total
+from tokenledger.operators.labels import UNKNOWN, label_counterparties, label_wallets
 from tokenledger.operators.staging import legs, payments
+from tokenledger.operators.supply import CHANGES_SUPPLY
 
 
 def entity_flow_matrix(transfers: DataFrame, labels: DataFrame) -> DataFrame:
@@ -33,13 +35,7 @@ def top_counterparties(transfers: DataFrame, labels: DataFrame, n: int = 3) -> D
         (F.col("sent") + F.col("received")).desc(), "counterparty_address"
     )
     main = (
-        legs(payments(transfers))
-        .groupBy("wallet_address", "counterparty_address")
-        .agg(
-            F.sum("sent").alias("sent"),
-            F.sum("received").alias("received"),
-            F.count("*").alias("tx_count"),
-        )
+        _dealings(transfers)
         .withColumn("counterparty_rank", F.row_number().over(by_value))
         .where(F.col("counterparty_rank") <= n)
     )
@@ -52,3 +48,41 @@ def top_counterparties(transfers: DataFrame, labels: DataFrame, n: int = 3) -> D
         "received",
         "tx_count",
     )
+
+
+def label_candidates(transfers: DataFrame, labels: DataFrame, min_counterparties: int = 20) -> DataFrame:
+    """Unlabelled wallets that deal with as many others as only a service would."""
+    hubs = (
+        _dealings(transfers)
+        .groupBy("wallet_address")
+        .agg(
+            F.count("*").alias("counterparty_count"),
+            F.count_if(F.col("received") > 0).alias("payer_count"),
+            F.count_if(F.col("sent") > 0).alias("payee_count"),
+            *(F.sum(name).alias(name) for name in ("tx_count", "sent", "received")),
+        )
+        .where(F.col("counterparty_count") >= min_counterparties)
+    )
+    return label_wallets(hubs, labels).where(F.col("wallet_label") == UNKNOWN).drop("wallet_label")
+
+
+def issuance_by_wallet(transfers: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per month, what each wallet was minted and what it burned. The nets add up to supply's change."""
+    amount, is_sender = F.col("amount"), F.col("is_sender")
+    minted, burned = total(F.when(~is_sender, amount)), total(F.when(is_sender, amount))
+    months = (
+        legs(transfers.where(CHANGES_SUPPLY))
+        .where("if(is_sender, is_burn, is_mint)")
+        .groupBy(F.trunc("transfer_date", "month").alias("month_start"), "wallet_address")
+        .agg(minted.alias("minted"), burned.alias("burned"), (minted - burned).alias("net_issued"))
+    )
+    return label_wallets(months, labels)
+
+
+def _dealings(transfers: DataFrame) -> DataFrame:
+    """The payments of each wallet with each of its counterparties, in both directions."""
+    return (
+        legs(payments(transfers))
+        .groupBy("wallet_address", "counterparty_address")
+        .agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"), F.count("*").alias("tx_count"))
+    )

@@ -60,8 +60,12 @@ def read_answers(responses: DataFrame) -> DataFrame:
 
 
 def flatten_log_responses(responses: DataFrame) -> DataFrame:
-    """One raw log per entry of every page of logs. `failed_calls` lists the other answers."""
-    return read_answers(responses).select(F.inline("logs")).toDF(*RAW_LOGS.names)
+    """A raw log per entry of every page, and a row with only `error_kind` and `error` per failure."""
+    return (
+        read_answers(responses)
+        .where("page_size > 0 OR error_kind IS NOT NULL")
+        .select(F.inline_outer("logs").alias(*RAW_LOGS.names), "error_kind", "error")
+    )
 
 
 def call_outcomes(responses: DataFrame) -> DataFrame:

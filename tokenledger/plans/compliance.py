@@ -90,3 +90,9 @@ def top_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wallet's three main counterparties by value, with labels."""
     ledger = Ledger(spark, data_dir)
     return counterparties.top_counterparties(ledger.transfers(), ledger.labels())
+
+
+def label_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlabelled wallets that behave like services, as a work list for whoever keeps the labels."""
+    ledger = Ledger(spark, data_dir)
+    return counterparties.label_candidates(ledger.transfers(), ledger.labels())

@@ -133,16 +133,26 @@ FROM flows f LEFT JOIN flows back
   ON back.month_start = f.month_start AND back.from_label = f.to_label AND back.to_label = f.from_label
 """
 
+_DEALINGS = f"""
+SELECT wallet_address, if(side = 'sender', to_address, from_address) AS counterparty_address,
+       sum(sent) AS sent, sum(received) AS received, count(*) AS tx_count
+FROM ({LEGS}) WHERE {IS_PAYMENT} GROUP BY ALL
+"""
+
 TOP_COUNTERPARTIES = f"""
-WITH dealings AS (
-    SELECT wallet_address, if(side = 'sender', to_address, from_address) AS counterparty_address,
-           sum(sent) AS sent, sum(received) AS received, count(*) AS tx_count
-    FROM ({LEGS}) WHERE {IS_PAYMENT} GROUP BY ALL
-)
 SELECT wallet_address, (row_number() OVER by_value)::INTEGER AS counterparty_rank,
        counterparty_address, {label("counterparty_address")} AS counterparty_label,
        sent, received, tx_count
-FROM dealings
+FROM ({_DEALINGS})
 WINDOW by_value AS (PARTITION BY wallet_address ORDER BY sent + received DESC, counterparty_address)
 QUALIFY counterparty_rank <= 3
 """
+
+LABEL_CANDIDATES = f"""
+SELECT wallet_address, count(DISTINCT if(side = 'sender', to_address, from_address)) AS counterparty_count,
+       count(DISTINCT from_address) FILTER (side = 'receiver') AS payer_count,
+       count(DISTINCT to_address) FILTER (side = 'sender') AS payee_count,
+       count(*) AS tx_count, sum(sent) AS sent, sum(received) AS received
+FROM ({LEGS}) WHERE {IS_PAYMENT} AND {label("wallet_address")} = 'Unknown'
+GROUP BY ALL HAVING counterparty_count >= 20
+"""

@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries in `ingest`."""
 
 from tokenledger.config import DEFAULTS
-from tokenledger.plans.fetching_sql import ANSWERS, PERIOD_BLOCKS
+from tokenledger.plans.fetching_sql import ANSWERS, FAILED_LOG_RESPONSES, PERIOD_BLOCKS
 from tokenledger.plans.ledger_sql import TRANSFERS, ZERO, utc
 from tokenledger.sources.schemas import DECODED_TRANSFERS
 
@@ -47,7 +47,11 @@ SELECT from_block, to_block,
 FROM (SELECT from_block, to_block, unnest(result::JSON[]) AS log FROM ({ANSWERS}) WHERE is_page)
 """
 
-FLATTEN_LOG_RESPONSES = f"SELECT {_FLAT_LOG} FROM ({_ANSWERED_LOGS})"
+FLATTEN_LOG_RESPONSES = f"""
+SELECT {_FLAT_LOG} FROM ({_ANSWERED_LOGS})
+UNION ALL BY NAME
+SELECT error_kind, error FROM ({FAILED_LOG_RESPONSES})
+"""
 
 EXTRACT_TRANSFER_LOGS = f"""
 SELECT {_FLAT_LOG}

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokenledger.config import DEFAULTS, Settings
 from tokenledger.jobs import ingest, marts, rebuild, refresh
+from tokenledger.operators import corrections
 from tokenledger.plans.ledger import Ledger, target
 from tokenledger.sources.schemas import DECODED_TRANSFERS
+from tokenledger.sources.scratch import materialize
 from tokenledger.sources.warehouse import Warehouse
 
 
@@ -33,6 +35,13 @@ def rebuild_from_raw_logs(
     return rebuild.rebuild_from_raw_logs(data_dir, target(spark, warehouse), settings.token).models
 
 
+def refetch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the merge: what it would do to each refetched event, to volume and to supply."""
+    ledger = Ledger(spark, data_dir)
+    versions = materialize(corrections.latest_versions(ledger.read("refetched_transfers")))
+    return corrections.refetch_impact(versions, corrections.row_changes(ledger.decoded(), versions))
+
+
 def merge_refetched_transfers(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from tokenledger.plans.activity_sql import DAILY_TYPE_SUMMARY
 from tokenledger.plans.ingest_sql import DECODE_TRANSFERS
 from tokenledger.plans.quality_sql import QUALITY_REPORT, WITH_MODELS
 from tokenledger.plans.wallets_sql import WALLET_ACTIVITY
+from tokenledger.sources.schemas import DECODED_TRANSFERS
 
 
 def _with_transfers(transfers: str, query: str) -> str:
@@ -48,6 +49,24 @@ WINDOW event AS (PARTITION BY tx_hash, log_index)
 QUALIFY row_number() OVER (event ORDER BY fetched_at DESC, fetch_id DESC) = 1
 """
 
+_DIFFERS = " OR ".join(f"v.{column} <> d.{column}" for column in DECODED_TRANSFERS.names)
+
+REFETCH_IMPACT = f"""
+SELECT v.tx_hash, v.log_index,
+       CASE WHEN count(d.amount) = 0 THEN if(v.is_removed, 'ignored', 'added')
+            WHEN v.is_removed THEN 'withdrawn'
+            WHEN bool_or(v.block_number <> d.block_number OR v.transfer_date <> d.transfer_date) THEN 'moved'
+            WHEN bool_or({_DIFFERS}) THEN 'corrected'
+            ELSE if(count(*) > 1, 'deduplicated', 'unchanged') END AS outcome,
+       if(v.is_removed, 0, 1) - count(d.amount) AS row_change,
+       if(v.is_removed, 0, v.amount) - coalesce(sum(d.amount), 0) AS volume_change,
+       if(v.is_removed, 0, v.amount * (v.is_mint::INTEGER - v.is_burn::INTEGER))
+           - coalesce(sum(d.amount * (d.is_mint::INTEGER - d.is_burn::INTEGER)), 0) AS supply_change
+FROM ({LATEST_VERSIONS}) v
+LEFT JOIN decoded_transfers d ON d.tx_hash = v.tx_hash AND d.log_index = v.log_index
+GROUP BY v.tx_hash, v.log_index, v.is_removed, v.amount, v.is_mint, v.is_burn
+"""
+
 MERGE_REFETCHED_TRANSFERS = f"""
 SELECT *, 'kept' AS origin
 FROM decoded_transfers ANTI JOIN ({LATEST_VERSIONS}) USING (tx_hash, log_index)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenledger.config import DEFAULTS, Settings
-from tokenledger.operators import days, supply
+from tokenledger.operators import counterparties, days, supply
 from tokenledger.plans.ledger import Ledger, target
 from tokenledger.sources.warehouse import Warehouse
 
@@ -67,6 +67,12 @@ def calendar_supply_metrics(
     return supply.calendar_supply_metrics(transfers, settings.token.opening_supply, settings.period)
 
 
+def issuance_by_wallet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is behind each month's change in supply: the mints and burns of each wallet."""
+    ledger = Ledger(spark, data_dir)
+    return counterparties.issuance_by_wallet(ledger.transfers(), ledger.labels())
+
+
 def supply_reconciliation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

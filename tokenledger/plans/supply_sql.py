@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries in `supply`."""
 
-from tokenledger.plans.ledger_sql import OPENING_SUPPLY, ZERO, calendar, rounded
+from tokenledger.plans.ledger_sql import OPENING_SUPPLY, ZERO, calendar, label, rounded
 from tokenledger.plans.wallets_sql import WALLET_ACTIVITY
 
 _ISSUED = "coalesce(sum(t.amount * (t.is_mint::INTEGER - t.is_burn::INTEGER)), 0)"
@@ -76,6 +76,19 @@ SELECT day AS transfer_date, daily_net_change, total_volume, running_total_suppl
 FROM levels
 """
 
+ISSUANCE_BY_WALLET = f"""
+SELECT date_trunc('month', transfer_date)::DATE AS month_start, wallet_address,
+       sum(mint) AS minted, sum(burn) AS burned, minted - burned AS net_issued,
+       {label("wallet_address")} AS wallet_label
+FROM (
+    SELECT transfer_date, lower(to_address) AS wallet_address, amount AS mint, 0 AS burn
+    FROM decoded_transfers WHERE is_mint
+    UNION ALL
+    SELECT transfer_date, lower(from_address), 0, amount FROM decoded_transfers WHERE is_burn
+)
+GROUP BY month_start, wallet_address
+"""
+
 SUPPLY_RECONCILIATION = f"""
 SELECT *, {OPENING_SUPPLY} - opening_total AS snapshot_gap,
        running_total_supply - {OPENING_SUPPLY} + zero_address_balance AS flag_gap
