@@ -78,6 +78,14 @@ def test_one_step_of_flow_rank_by_hand(spark):
     assert ranks == pytest.approx({w: 0.15 / 3 + 0.85 * (inflow + 1 / 9) for w, inflow in inflows.items()})
 
 
+def test_wallets_that_deal_only_with_each_other_share_a_community(spark):
+    wallets = shuffled_wallets(600)
+    pairs = list(zip(wallets[::2], wallets[1::2]))
+    transfers = staged(spark, [transfer(*pair, 1) for pair in pairs])
+    found = communities.wallet_communities(transfers, frame(spark, "wallet_labels"), sweeps=2)
+    assert by_key(found, "wallet_address", "community_id") == {w: min(pair) for pair in pairs for w in pair}
+
+
 def test_planted_communities_are_found_despite_an_exchange_that_all_use(spark, monkeypatch):
     rng, wallets = random.Random(10), shuffled_wallets(150)
     circles = [wallets[start::5] for start in range(5)]

@@ -62,7 +62,7 @@ def test_running_sums_carry_a_hot_key_across_slices(lopsided):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(cluster_like, lopsided, how):
-    names = cluster_like.range(600).selectExpr("id div 2 AS key", "string(id) AS name")
+    names = cluster_like.range(600).selectExpr("int(id div 2) AS key", "string(id) AS name")
     salted, plain = skew.salted_join(lopsided, names, ["key"], how), lopsided.join(names, "key", how)
     assert_same_rows(salted, plain)
     assert largest_partition(salted) < plain.count() / 3

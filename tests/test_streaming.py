@@ -115,8 +115,10 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     deliver(tmp_path, "decoded_transfers", [transfer(ZERO_ADDRESS, A, 5, day=1)])
     decoded = inputs.InputFolder(spark, str(tmp_path)).stream("decoded_transfers")
     job = jobs.running_supply(decoded, str(tmp_path / "job"), replace(DEFAULTS.token, opening_supply=100))
+    options_before = spark.conf.getAll
     query = job.start("100 milliseconds")
     try:
+        assert spark.conf.getAll == options_before
         query.processAllAvailable()
         assert by_key(job.read_output(), "daily_net_change", "running_total_supply") == {5: 105}
         deliver(tmp_path, "decoded_transfers", [transfer(A, ZERO_ADDRESS, 2, day=0)])

@@ -34,7 +34,8 @@ def wallet_communities(
     `community_label` the label of the busiest labelled member, and `internal_pct` the part of
     the members' dealings that is with other members. The same ledger gives the same result.
 
-    Each level makes `sweeps` passes; the last is the first to add less than `min_gain` of modularity.
+    Each level makes `sweeps` passes. Merging stops once a level adds less than `min_gain` of
+    modularity, which is logged.
     """
     if sweeps < 1 or min_gain <= 0:
         raise ValueError("sweeps and min_gain must be positive")
@@ -90,7 +91,13 @@ def _move(nodes: DataFrame, links: Links, total_degree: int, sweep: int) -> Data
     has_turn = F.expr(f"pmod(xxhash64(node, {sweep // 2}), 2) = {sweep % 2}")
     groups = nodes.groupBy("group").agg(F.sum("degree").alias("group_degree"))
     placed = salted_join(nodes, groups, ["group"])
-    ties = links.leaving(placed).selectExpr("target AS node", "group", "group_degree", "weight")
+    # Of two lone neighbours that both have their turn, only the higher may join the other.
+    may_vacate = has_turn & (F.col("group_degree") == F.col("degree"))
+    ties = (
+        links.leaving(placed.withColumn("may_vacate", may_vacate))
+        .where("NOT may_vacate OR source < target")
+        .selectExpr("target AS node", "group", "group_degree", "weight")
+    )
     options = (
         stack(ties, placed)
         .where(has_turn)

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key, such as an exchange's wallet, has much of the data."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -19,6 +20,9 @@ MAX_HOT_KEYS = 1_000
 # How many rows of a barely hot key are expected in the sample that keys are counted in.
 _SAMPLED_ROWS = 200
 
+# The hot keys share this many salts per shuffle partition, which bounds what is repeated.
+_SALTS_PER_PARTITION = 8
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions a shuffle has in the session of these rows."""
@@ -33,8 +37,8 @@ class Salting:
     """
 
     keys: tuple[str, ...]
-    hot_hashes: tuple[int, ...]
-    salts: int
+    key_types: tuple[str, ...]
+    salts_by_hash: Mapping[int, int]
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
@@ -44,28 +48,32 @@ class Salting:
         """
         fraction = min(1.0, _SAMPLED_ROWS / HOT_KEY_ROWS)
         counts = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
-        hot = counts.where(F.col("count") > HOT_KEY_ROWS * fraction).orderBy(F.desc("count"), "hash")
-        hot_hashes = tuple(row.hash for row in hot.take(MAX_HOT_KEYS))
-        return cls(tuple(keys), hot_hashes, salts=4 * shuffle_partitions(rows))
+        hot = counts.where(F.col("count") > HOT_KEY_ROWS * fraction)
+        sizes = dict(hot.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS))
+
+        even_share = sum(sizes.values()) / (_SALTS_PER_PARTITION * shuffle_partitions(rows))
+        per_salt = max(even_share, HOT_KEY_ROWS * fraction / 8)
+        salts = {key_hash: math.ceil(size / per_salt) for key_hash, size in sizes.items()}
+        return cls(tuple(keys), tuple(dict(rows.dtypes)[key] for key in keys), salts)
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which `spread` rows meet `repeat` rows."""
-        return [*self.keys, SALT] if self.hot_hashes else list(self.keys)
+        return [*self.keys, SALT] if self.salts_by_hash else list(self.keys)
 
     def spread(self, many: DataFrame) -> DataFrame:
         """Give each row a salt, from its values and, to part identical rows, its input partition.
 
         Neither is random, so a retried task gives the same salts.
         """
-        if not self.hot_hashes:
+        if not self.salts_by_hash:
             return many
         scatter = F.hash(F.spark_partition_id(), *many.columns)
         return many.withColumn(SALT, F.pmod(scatter, self._salts_of_key()))
 
     def repeat(self, few: DataFrame) -> DataFrame:
         """Repeat each row once for every salt that its key uses."""
-        if not self.hot_hashes:
+        if not self.salts_by_hash:
             return few
         return few.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
 
@@ -74,8 +82,11 @@ class Salting:
         return self.spread(many).join(self.repeat(few), self.join_keys, how).drop(SALT)
 
     def _salts_of_key(self) -> Column:
-        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
-        return F.expr(f"if(xxhash64({', '.join(self.keys)}) IN ({hashes}), {self.salts}, 1)")
+        # Equal keys of different types, such as int and bigint, would hash differently.
+        typed_keys = ", ".join(f"try_cast({key} AS {kind})" for key, kind in zip(self.keys, self.key_types))
+        hashes = ", ".join(f"{key_hash}L" for key_hash in self.salts_by_hash)
+        salts = ", ".join(f"{key_hash}L, {count}" for key_hash, count in self.salts_by_hash.items())
+        return F.expr(f"if(xxhash64({typed_keys}) IN ({hashes}), map({salts})[xxhash64({typed_keys})], 1)")
 
 
 def salted_join(

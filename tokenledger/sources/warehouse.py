@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,7 +43,7 @@ class Warehouse:
         if location is None:
             spark.sql(create)
             described = spark.sql(f"DESCRIBE DATABASE `{database}`").collect()
-            return cls(spark, database, dict(described)["Location"])
+            return cls(spark, database, unquote(dict(described)["Location"]))
         location = files.qualify(spark, location)
         spark.sql(create + " LOCATION {location}", location=location)
         return cls(spark, database, location)

@@ -93,7 +93,7 @@ def running_supply(decoded: DataFrame, folder: str, token: TokenSpec) -> StreamJ
     def write_batch(all_days: DataFrame, batch_id: int) -> None:
         stored.replace(supply.running_supply(all_days, token.opening_supply))
 
-    return StreamJob(folder, days, write_batch, stored.read, output_mode="complete")
+    return StreamJob(folder, days, write_batch, stored.read, output_mode="complete", state_partitions=2)
 
 
 def wallet_balances(decoded: DataFrame, opening: DataFrame, folder: str) -> StreamJob:

@@ -1,14 +1,23 @@
 """Starting and resuming a streaming job."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Used unless the session says otherwise: state goes to RocksDB, where it can outgrow the heap,
+# and a batch uploads only what it changed.
+_STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -25,6 +34,8 @@ class StreamJob:
     write_batch: Callable[[DataFrame, int], None]
     read_output: Callable[[], DataFrame]
     output_mode: str = "append"
+    # For state that stays small. By default there is a state store per shuffle partition.
+    state_partitions: int | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: for good at an `interval`, else until the input is used up."""
@@ -35,7 +46,11 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(self.write_batch)
         )
-        with _state_on_disk(self.rows.sparkSession):
+        spark = self.rows.sparkSession
+        options = {name: spark.conf.get(name, value) for name, value in _STATE_OPTIONS.items()}
+        if self.state_partitions:
+            options["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _starting, _temporarily(spark, options):
             return writer.start()
 
     def run(self, interval: str | None = None) -> DataFrame:
@@ -49,13 +64,16 @@ class StreamJob:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session chose a store, keep state in RocksDB, where it can outgrow the heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _temporarily(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's options as it starts, so the caller's can be put back at once."""
+    before = {name: spark.conf.get(name, None) for name in options}
     try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
