@@ -28,7 +28,7 @@ from tokenledger.plans import fetching, fetching_sql
 from tokenledger.plans import ingest as plans
 from tokenledger.sources.datasets import read_raw_logs
 from tokenledger.sources.inputs import InputFolder
-from tokenledger.sources.schemas import RAW_LOGS
+from tokenledger.sources.schemas import API_LOGS, RAW_LOGS
 
 A, B = address(0xA), address(0xB)
 
@@ -112,6 +112,15 @@ def test_missing_input_is_an_error(spark, tmp_path):
         plans.decode_raw_logs(spark, str(tmp_path))
 
 
+def test_raw_logs_may_have_the_api_names_but_no_column_may_be_missing(spark, tmp_path):
+    raw = frame(spark, "raw_logs", [raw_log(transfer(A, B, 5))])
+    raw.toDF(*API_LOGS.names).write.parquet(str(tmp_path / "as-answered"))
+    raw.drop("time_stamp").write.parquet(str(tmp_path / "incomplete"))
+    assert_same_rows(read_raw_logs(spark, str(tmp_path / "as-answered")), raw)
+    with pytest.raises(ValueError, match="not those of raw logs"):
+        read_raw_logs(spark, str(tmp_path / "incomplete"))
+
+
 def test_a_load_replaces_the_table_unless_its_input_is_wrong(spark, warehouse, tmp_path):
     old, new = [transfer(A, B, 1, day=0)], [transfer(B, A, 2, day=1)] * 2
     for name, rows in [("old", old), ("new", new), ("again", new)]:

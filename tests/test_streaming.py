@@ -103,6 +103,15 @@ def test_an_outflow_alert_spans_midnight_and_batches(spark, warehouse, tmp_path)
     assert totals == dict.fromkeys(["23:15", "23:30", "23:45"], 1_000_000)
 
 
+def test_a_batch_with_nothing_new_leaves_the_stored_alerts_alone(spark, warehouse, tmp_path):
+    large = transfer(A, B, 100_000, tx_hash=None)
+    for rows in ([large], [transfer(A, B, 1)], [large]):
+        deliver(tmp_path, "decoded_transfers", rows)
+        deliver(tmp_path, "wallet_labels", [])
+        alerts = streams.stream_large_transfer_alerts(spark, str(tmp_path), warehouse)
+        assert by_key(alerts, "amount", "tx_hash") == {100_000: None}
+
+
 def test_a_table_that_is_partitioned_by_date_can_be_streamed(spark, tmp_path):
     mints = [transfer(ZERO_ADDRESS, A, 5, day) for day in (0, 1)]
     decoded = frame(spark, "decoded_transfers", mints)

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tokenledger.config import Settings, TokenSpec
 from tokenledger.operators import logs, responses
@@ -75,9 +76,9 @@ def load_table(
         raise ValueError(f"cannot replace {table} while it is being read from {path}")
     # The files' own schema is read, as a declared one would turn a missing column into nulls.
     source = warehouse.spark.read.parquet(path)
-    expected = {field.name: field.dataType.simpleString() for field in DECODED_TRANSFERS}
-    if dict(source.dtypes) != expected:
-        raise LoadError(f"{path} has the columns {dict(source.dtypes)}, not {expected}")
+    if sorted(source.columns) != sorted(DECODED_TRANSFERS.names):
+        raise LoadError(f"{path} has the columns {source.columns}, not {DECODED_TRANSFERS.names}")
+    source = source.to(StructType([DECODED_TRANSFERS[name] for name in source.columns]))
     if track_origin:
         source = source.selectExpr("*", "'kept' AS origin")
 

@@ -1,6 +1,5 @@
 """Data checks. A `check_` function returns what offends, so no rows means that it passes."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -171,17 +170,16 @@ def run_checks(rows: DataFrame, checks: Checks) -> DataFrame:
     `failures` counts rows for nulls and rules, and distinct values for the other checks. One
     scan counts the rows both by their key and by which faults they have.
     """
-    faults = [(("not_null", column), f"{column} IS NULL") for column in checks.not_null]
-    faults += [((rule.name, WHOLE_ROW), fault) for rule in checks.rules for fault in rule.faults.values()]
-    marked = rows.selectExpr(
-        f"{checks.unique or 'NULL'} AS key", f"array({', '.join(fault for _, fault in faults)}) AS has_fault"
+    faults = {("not_null", column): [f"{column} IS NULL"] for column in checks.not_null}
+    faults |= {(rule.name, WHOLE_ROW): rule.faults.values() for rule in checks.rules}
+    # How many faults a row has, for each check in turn.
+    pattern = ", ".join(" + ".join(f"if({fault}, 1, 0)" for fault in each) for each in faults.values())
+    counts = (
+        rows.selectExpr(f"{checks.unique or 'NULL'} AS key", f"array({pattern}) AS pattern")
+        .groupingSets([["key"], ["pattern"]], "key", "pattern")
+        .agg(F.count("*").alias("n"))
     )
-    counts = marked.groupingSets([["key"], ["has_fault"]], "key", "has_fault").agg(F.count("*").alias("n"))
-
-    terms = defaultdict(list)
-    for place, (check, _) in enumerate(faults):
-        terms[check].append(f"if(has_fault[{place}], n, 0)")
-    totals = {check: f"coalesce(sum({' + '.join(parts)}), 0)" for check, parts in terms.items()}
+    totals = {check: f"coalesce(sum(pattern[{place}] * n), 0)" for place, check in enumerate(faults)}
     if checks.unique:
         totals["unique", checks.unique] = "count_if(key IS NOT NULL AND n > 1)"
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tokenledger.config import FetchLimits
 from tokenledger.operators.skew import salted_join
-from tokenledger.sources.schemas import RAW_LOGS
+from tokenledger.sources.schemas import API_LOGS, RAW_LOGS
 from tokenledger.sources.scratch import materialize
 
 # What the API says, in place of a list, when a range has no logs.
@@ -14,14 +14,7 @@ NO_RECORDS = "No records found"
 _RANGE = ["from_block", "to_block"]
 _PAGE = [*_RANGE, "page"]
 
-
-def _camel_case(name: str) -> str:
-    first, *rest = name.split("_")
-    return first + "".join(word.capitalize() for word in rest)
-
-
-_LOG_FIELDS = ", ".join(f"{_camel_case(field.name)}: {field.dataType.simpleString()}" for field in RAW_LOGS)
-_LOGS = f"array<struct<{_LOG_FIELDS}>>"
+_LOGS = f"array<{API_LOGS.simpleString()}>"
 
 # A regular answer's `result` is a list of logs. In the others it may be a text, or anything.
 _REGULAR_ANSWER = f"struct<status: variant, result: {_LOGS}>"

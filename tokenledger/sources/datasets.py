@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tokenledger.sources.schemas import RAW_LOGS
+from tokenledger.sources.schemas import API_LOGS, RAW_LOGS
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -14,8 +14,15 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def read_raw_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Scan landed event logs."""
-    return read_dataset(spark, path, RAW_LOGS)
+    """Scan landed event logs, whose columns may have this library's names or the API's.
+
+    A missing column is an error. It would otherwise read as null, and so be decoded as 0.
+    """
+    found = spark.read.parquet(path).columns
+    for schema in (RAW_LOGS, API_LOGS):
+        if set(schema.names) <= set(found):
+            return read_dataset(spark, path, schema).toDF(*RAW_LOGS.names)
+    raise ValueError(f"{path} has the columns {found}, which are not those of raw logs")
 
 
 def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenledger.sources import files
-from tokenledger.sources.datasets import read_dataset
+from tokenledger.sources.datasets import read_dataset, read_raw_logs
 from tokenledger.sources.lookups import read_lookup
 from tokenledger.sources.schemas import TABLES
 
@@ -35,6 +35,8 @@ class InputFolder:
     def read(self, table: str) -> DataFrame:
         """A table, with its declared schema."""
         path = self.path(table)
+        if table == "raw_logs":
+            return read_raw_logs(self.spark, path)
         read = read_lookup if path.endswith(".csv") else read_dataset
         return read(self.spark, path, TABLES[table])
 

@@ -21,6 +21,11 @@ def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def _camel_case(name: str) -> str:
+    first, *rest = name.split("_")
+    return first + "".join(word.capitalize() for word in rest)
+
+
 # Event logs as a log API returns them. Every number is hex text.
 RAW_LOGS = _schema(
     address=StringType(),
@@ -36,6 +41,9 @@ RAW_LOGS = _schema(
     transaction_index=StringType(),
 )
 
+# The same fields under the API's own names, such as `blockNumber`.
+API_LOGS = _schema(**{_camel_case(field.name): field.dataType for field in RAW_LOGS})
+
 # One row per API call: the inclusive block range and page asked for, and the answer's text.
 LOG_RESPONSES = _schema(
     response_id=LongType(),
