@@ -59,13 +59,13 @@ def test_tier_runs_cover_the_period(spark, folder):
 
 def test_a_holder_from_before_the_period_is_not_gained_on_its_first_day(spark, folder):
     days = records(balances.daily_holder_counts(spark, folder, SETTINGS).orderBy("balance_date"))
-    assert [day["holder_total"] for day in days] == [500, 2_000, 2_000, 100, 300]
-    # While the wallet is overdrawn, the zero address is the one holder.
+    # While the wallet is overdrawn, the one holder is the zero address: 2,100 burned less 1,900 minted.
+    assert [day["holder_total"] for day in days] == [500, 2_000, 2_000, 200, 300]
     assert [(day["gained"], day["lost"]) for day in days] == [(0, 0), (0, 0), (0, 0), (1, 1), (1, 1)]
 
 
 def test_concentration_is_measured_only_on_sundays_of_the_period(spark, folder):
     history = holders.concentration_history(spark, folder, SETTINGS)
-    assert by_key(history, "balance_date", "total_supply") == {date(2025, 11, 2): 100}
+    assert by_key(history, "balance_date", "total_supply") == {date(2025, 11, 2): 200}
     weekdays = Settings(period=Period(date(2025, 10, 27), date(2025, 10, 31)))
     assert holders.concentration_history(spark, folder, weekdays).isEmpty()

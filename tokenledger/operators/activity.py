@@ -207,11 +207,11 @@ def transaction_net_volume(transfers: DataFrame) -> DataFrame:
         )
     )
     volumes = [F.sum(name).alias(name) for name in ("gross_volume", "net_volume")]
-    transactions = gains.groupBy("transfer_date", "tx_hash").agg(
-        F.sum("hops").alias("hops"), *volumes
-    )
+    # Addresses that only receive add no hops, so they are pooled by day instead of being shuffled.
+    transaction = F.when(F.col("hops") > 0, F.col("tx_hash"))
+    transactions = gains.groupBy("transfer_date", transaction).agg(F.sum("hops").alias("hops"), *volumes)
     return transactions.groupBy("transfer_date").agg(
-        F.count("*").alias("transaction_count"),
+        F.count_if(F.col("hops") > 0).alias("transaction_count"),
         F.count_if(F.col("hops") > 1).alias("multi_leg_count"),
         *volumes,
     )

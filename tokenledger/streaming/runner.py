@@ -17,6 +17,7 @@ _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Keeps two jobs that start at once from taking each other's options for the session's own.
 _starting = Lock()
 
 
