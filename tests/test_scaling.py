@@ -51,13 +51,15 @@ def test_row_numbers_equal_a_full_sort_despite_masses_of_equal_values(lopsided):
     assert largest_partition(numbered) < 2_000
 
 
-def test_running_sums_carry_a_hot_key_across_slices(lopsided):
+def test_running_sums_carry_a_hot_key_across_even_slices(lopsided, plan_of):
     rows, expected = sorted(records(lopsided), key=lambda row: row["place"]), {}
     for key in {row["key"] for row in rows}:
         places, values = zip(*((row["place"], row["value"]) for row in rows if row["key"] == key))
         expected |= zip(places, accumulate(values))
     summed = running_sums(lopsided, ["key"], ["place"], so_far=F.col("value"))
     assert by_key(summed, "place", "so_far") == expected
+    assert largest_partition(summed.where("so_far IS NOT NULL")) < 1_200
+    assert "hashpartitioning(_slice" not in plan_of(summed).split(") Window")[0]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
