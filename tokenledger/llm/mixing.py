@@ -32,6 +32,10 @@ CELL_DOCUMENTS = 256
 _CONSTRAINTS = 2
 _ROUNDING_ERROR = 1e-9
 
+# In a small source, one long document can land far off. Its last flight is then repeated, up to this
+# many times, until it misses the target by no more than this share.
+_LAST_FLIGHTS, _TOLERANCE = 64, 0.001
+
 _FLOWN = """source string, cells long, cell long, size long, copies double,
     doc_id long, version long, source_size long, target double"""
 
@@ -164,16 +168,18 @@ def fly(units: Sequence[Unit], random: Random) -> list[Unit]:
     return _undecided(flying)
 
 
-def land(units: Sequence[Unit]) -> None:
-    """Round the last units up or down, whichever way best keeps their words, and then their count."""
+def land(units: Sequence[Unit]) -> float:
+    """Round the last units whichever way best keeps their words, then their count; return the words off."""
 
     def imbalance(outcome: tuple[int, ...]) -> tuple[float, float]:
         changes = [whole - unit.copies for whole, unit in zip(outcome, units)]
         return abs(sum(change * unit.size for change, unit in zip(changes, units))), abs(sum(changes))
 
     outcomes = product(*((math.floor(unit.copies), math.ceil(unit.copies)) for unit in units))
-    for unit, whole in zip(units, min(outcomes, key=imbalance)):
+    (words_off, _), best = min((imbalance(outcome), outcome) for outcome in outcomes)
+    for unit, whole in zip(units, best):
         unit.copies = float(whole)
+    return words_off
 
 
 def _undecided(units: list[Unit]) -> list[Unit]:
@@ -193,10 +199,16 @@ def _room(units: Sequence[Unit], direction: Sequence[int], sign: int) -> float:
 
 
 def _fly_cell(cell: tuple, rows: Iterator[tuple], seed: tuple) -> Iterator[tuple]:
-    _, cells, _ = cell
-    units = [Unit(size, copies, labels) for size, copies, *labels in rows]
-    # Long documents go first, so that those left to land tend to be short.
-    left = fly(units[::-1], Random(repr((seed, cell))))
-    if cells == 1:
-        land(left)
+    (_, cells, _), documents, random = cell, list(rows), Random(repr((seed, cell)))
+    *_, target = documents[0]
+    flights = []
+    for _ in range(_LAST_FLIGHTS):
+        units = [Unit(size, copies, labels) for size, copies, *labels in documents]
+        # Long documents go first, so that those left to land tend to be short.
+        left = fly(units[::-1], random)
+        words_off = land(left) if cells == 1 else 0
+        flights.append((words_off, units))
+        if words_off <= _TOLERANCE * target:
+            break
+    _, units = min(flights, key=lambda flight: flight[0])
     return ((*cell, unit.size, unit.copies, *unit.labels) for unit in units)
