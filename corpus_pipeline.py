@@ -20,8 +20,8 @@ from tokenledger.llm.token_files import read_token_files, write_token_files
 from tokenledger.sources import files
 from tokenledger.sources.scratch import new_folder
 
-# Prose in a known language scores well above this even when short, and other scripts well below.
-MIN_LANGUAGE_SCORE = 0.3
+# A document stays if it is nearer to a language than half the greatest possible distance.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
