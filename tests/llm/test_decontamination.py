@@ -17,7 +17,9 @@ COLUMNS = "doc_id", "n_words", "n_hit", "items", "contaminated"
 
 
 def benchmark(spark, items):
-    return spark.createDataFrame(list(items), "item_id long, text string").selectExpr("*", "'clash' AS window")
+    return spark.createDataFrame(list(items), "item_id long, text string").selectExpr(
+        "*", "'clash' AS window"
+    )
 
 
 def brute_force(rows, items) -> list[tuple]:
@@ -60,7 +62,9 @@ def test_every_window_chooses_its_leftmost_minimum(texts, window):
 def test_edges_short_items_and_odd_rows(spark):
     passage = words(30, 0)
     window = " ".join(passage[5:18])
-    items = [(2, " ".join(passage)), (10, window), (10, window), (3, "Naïve É"), (4, None), (5, "?!"), (None, "x1")]
+    items = [
+        (2, " ".join(passage)), (10, window), (10, window), (3, "Naïve É"), (4, None), (5, "?!"), (None, "x1")
+    ]
     rows = [
         *((1, "-_".join(passage[:13]).upper()), (2, " ".join(passage[:12])), (3, "NAïVE, É. naïve é X1")),
         *((4, f"{prose(247, 1)} {window}"), (5, f"{prose(248, 1)} {window}")),
@@ -72,7 +76,8 @@ def test_edges_short_items_and_odd_rows(spark):
     assert rows_of(findings, *COLUMNS) == brute_force(rows, items)
 
     clean = drop_contaminated(docs, findings)
-    assert clean.columns == docs.columns and rows_of(clean, "doc_id") == [(name,) for name in (2, 5, 6, 7, 8, 9)]
+    assert clean.columns == docs.columns
+    assert rows_of(clean, "doc_id") == [(name,) for name in (2, 5, 6, 7, 8, 9)]
 
 
 def test_repetitive_texts_and_a_full_bitmap_lose_no_hit(cluster_like, monkeypatch):

@@ -26,10 +26,13 @@ def test_the_score_is_the_out_of_place_distance(spark):
 
 
 def test_odd_rows_ties_and_the_end_of_a_long_text(spark):
-    profiles = {name: [letter, f" {letter}", f"{letter} ", f" {letter} "] for name, letter in ("ya", "xa", "zb")}
+    profiles = {
+        name: [letter, f" {letter}", f"{letter} ", f" {letter} "] for name, letter in ("ya", "xa", "zb")
+    }
     rows = [(1, None), (2, ""), (3, "12 ?"), (None, "a"), (4, "b", "x"), (4, "b", "x"), (6, "語")]
     docs = documents(spark, [*rows, (5, "a " * 400_000 + "b " * 500_000)])
-    assert rows_of(identify_language(docs, profiles).selectExpr("doc_id", "lang_pred", "round(score, 1)")) == [
+    judged = identify_language(docs, profiles)
+    assert rows_of(judged.selectExpr("doc_id", "lang_pred", "round(score, 1)")) == [
         *((name, "und", 0) for name in (1, 2, 3)),
         *((4, "z", 1), (4, "z", 1), (5, "z", 0.5), (6, "x", 0), (None, "x", 1)),
     ]

@@ -36,7 +36,8 @@ def test_every_notice_is_found_at_every_alignment_and_odd_rows_do_no_harm(spark)
     texts = [f"{prose(n, n)} {wording.upper()} {prose(n % 3, 0)}" for wording in wordings for n in range(6)]
     odd = [(-1, None), (-2, ""), (-3, "two words"), (-4, f"{prose(20_000, 1)} {wordings[0]}")]
     rows = [*enumerate(texts), *odd, (None, wordings[1]), (0, texts[0])]
-    assert rows_of(find_licenses(documents(spark, rows)), "doc_id", "license", "containment") == brute_force(rows)
+    found = find_licenses(documents(spark, rows))
+    assert rows_of(found, "doc_id", "license", "containment") == brute_force(rows)
     assert find_licenses(documents(spark, [])).isEmpty()
 
 

@@ -54,7 +54,9 @@ def test_thresholds_chains_and_odd_rows(spark):
 
     kept = drop_near_duplicates(docs, classes)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id") == in_order((name,) for name in (1, 3, 76, 4, 5, 6, 7, 8, 10, 11, 12, 14, None))
+    assert rows_of(kept, "doc_id") == in_order(
+        (name,) for name in (1, 3, 76, 4, 5, 6, 7, 8, 10, 11, 12, 14, None)
+    )
     assert find_near_duplicates(documents(spark, [])).isEmpty()
 
 

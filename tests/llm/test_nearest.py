@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from tests.llm.corpus import in_order, rows_of
 from tokenledger.llm import nearest
@@ -18,7 +17,9 @@ def vectors(spark, rows):
 def brute_force(queries, rows, k: int) -> list[tuple]:
     matches = []
     for query_id, query in queries:
-        scored = [(-sum(x * y for x, y in zip(query, other)), name) for name, other in rows if name != query_id]
+        scored = [
+            (-sum(x * y for x, y in zip(query, other)), name) for name, other in rows if name != query_id
+        ]
         best = enumerate(sorted(scored)[:k], 1)
         matches += [(query_id, rank, name, 0.0 - negated) for rank, (negated, name) in best]
     return in_order(matches)

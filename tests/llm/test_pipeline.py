@@ -10,7 +10,9 @@ from tests.llm.corpus import documents, rows_of, table_rows
 
 def write_corpus(spark, folder, rows, passage: str) -> str:
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 

@@ -80,7 +80,8 @@ def crowded_texts(monkeypatch) -> list[str]:
     monkeypatch.setattr(repeats, "MAX_VARIANTS", 5)
     random, passage = Random(0), prose(9, 0)
     surroundings = ["".join(random.choices("ab", k=random.randint(0, 25))) for _ in range(60)]
-    return [f"{left}{passage[random.randint(0, 3) :]}{right}" for left, right in zip(surroundings, surroundings[30:])]
+    sides = zip(surroundings, surroundings[30:])
+    return [f"{left}{passage[random.randint(0, 3) :]}{right}" for left, right in sides]
 
 
 def test_crowded_anchors_are_cut_again_and_lose_nothing(spark, crowded_texts):
@@ -102,5 +103,6 @@ def test_maximal_repeats_are_whole_across_segments_and_slices(cluster_like, crow
 def test_the_query_equals_brute_force(spark, sample):
     expected = removal_by_brute_force([(row["doc_id"], row["text"]) for row in table_rows(sample)], 200)
     assert rows_of(queries.repeated_passages(spark, sample)) == [
-        (name, size, size - len(kept), runs, hashlib.sha256(kept).hexdigest()) for name, size, runs, kept in expected
+        (name, size, size - len(kept), runs, hashlib.sha256(kept).hexdigest())
+        for name, size, runs, kept in expected
     ]

@@ -61,11 +61,15 @@ def test_sections_are_clipped_to_the_text(spark, ranks):
     odd = [("all", None, None), ("beyond", -5, 99), ("reversed", 7, 3), None]
     schema = "doc_id int, text string, parts array<struct<a: string, b: int, c: int>>"
     docs = spark.createDataFrame([(1, "one two three", odd), (2, "four", None)], schema)
-    assert rows_of(count_tokens(docs, ranks, "parts"), "doc_id", "sections.tokens") == [(1, [3, 3, 0]), (2, [])]
+    assert rows_of(count_tokens(docs, ranks, "parts"), "doc_id", "sections.tokens") == [
+        (1, [3, 3, 0]), (2, [])
+    ]
 
 
 def test_fields_are_counted_as_they_are_encoded_together(spark, ranks):
-    records = spark.createDataFrame([(1, "inter", "national"), (2, None, "x")], "doc_id int, a string, b string")
+    records = spark.createDataFrame(
+        [(1, "inter", "national"), (2, None, "x")], "doc_id int, a string, b string"
+    )
     counts = count_tokens(join_fields(records, ["a", "b"], separator=""), ranks, "sections")
     assert rows_of(counts, "doc_id", "n_crossing", "sections.tokens") == [(1, 1, [0, 1]), (2, 0, [0, 1])]
 

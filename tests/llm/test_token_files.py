@@ -47,7 +47,8 @@ def test_damage_and_foreign_ids_are_refused():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_documents_come_back_in_order(spark, cluster_like, tmp_path, name):
-    odd = "İstanbul ΟΔΟΣ e ́ é x\x1cy z It's 12,5% <|endoftext|>a \x00 日本語🙂\r\n"
+    odd = "İstanbul ΟΔΟΣ e ́ é x\x1cy z It's 12,5% <|endoftext|>a "
+    odd += "<|ENDOFTEXT|> J\u030c AJ\u030c O'Re. \x00 日本語🙂\r\n"
     rows = [(9, None), (3, ""), (None, "no id"), (5, odd), (5, odd), (4, " \n"), (-1, prose(9000, 0))]
     rows += [(10 + number, prose(40, number)) for number in range(20)]
     path, tokenizer = str(tmp_path / "tokens"), queries.tokenizer_file(name)

@@ -114,7 +114,8 @@ def _fingerprint(chunk: pa.RecordBatch, windows: Sequence[int], bitmap: Broadcas
         else:
             bit = fingerprints % (64 * len(bitmap.value))
             wanted = (bitmap.value[bit >> 6] >> (bit & 63) & 1).astype(bool)
-        for fingerprint, text, position, start, end in zip(*(part[wanted] for part in (fingerprints, *anchors))):
+        kept = (part[wanted] for part in (fingerprints, *anchors))
+        for fingerprint, text, position, start, end in zip(*kept):
             around = spellings[words.codes[start:end]].tolist()
             before, onward = around[: position - start][::-1], around[position - start :]
             marks[text].append((fingerprint, window, position - words.bounds[text], before, onward))

@@ -45,7 +45,8 @@ def similar_components(members: DataFrame, comparer: Comparer) -> DataFrame:
         return map_groups(rows, ["group", "row", "column"], solve, _LINKS, ["side", "node"])
 
     placed = members.join(large, "group", "left").fillna({"blocks": 1})
-    columns = F.when(F.col("node") == F.col("leader"), _all_blocks("blocks")).otherwise(F.array(_own_block("blocks")))
+    is_leader = F.col("node") == F.col("leader")
+    columns = F.when(is_leader, _all_blocks("blocks")).otherwise(F.array(_own_block("blocks")))
     links = store(connect(_tile(placed, 0, F.lit(0), F.explode(columns))))
     if not large.isEmpty():
         crowd = placed.where("blocks > 1")

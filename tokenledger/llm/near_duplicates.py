@@ -87,7 +87,7 @@ class MinHash:
         # Each permutation multiplies the hashes by an odd number.
         factors = scramble(np.arange(1, self.minima + 1, dtype=np.uint64)).astype(np.uint32) | 1
         minima = np.zeros((len(sets), self.minima), np.uint64)
-        minima[sizes > 0] = np.transpose([np.minimum.reduceat(shingles * factor, starts) for factor in factors])
+        minima.T[:, sizes > 0] = [np.minimum.reduceat(shingles * factor, starts) for factor in factors]
         # The low bits of a product depend on low bits alone, so the minima are mixed first.
         minima = scramble(minima)
 
@@ -99,7 +99,9 @@ class MinHash:
             "digest": [xxh3_128_digest(shingle_set) for shingle_set in sets],
             "n_shingles": sizes,
             "signature": [row.tobytes() for row in np.packbits(planes, axis=1)],
-            "bands": pa.ListArray.from_arrays(np.arange(len(sets) + 1) * self.bands, keys.ravel().view(np.int64)),
+            "bands": pa.ListArray.from_arrays(
+                np.arange(len(sets) + 1) * self.bands, keys.ravel().view(np.int64)
+            ),
         }
 
     def unpack(self, signatures: Sequence[bytes]) -> np.ndarray:
@@ -154,7 +156,8 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     """
     texts = docs.select(doc_id(), text_bytes()).where("doc_id IS NOT NULL")
     sketches = store(_first_by("doc_id", map_chunks(texts, method.sketch, _SKETCH, carry=["doc_id"])))
-    distinct = store(_first_by("digest", sketches.where("n_shingles > 0")).withColumnRenamed("doc_id", "node"))
+    with_words = sketches.where("n_shingles > 0").withColumnRenamed("doc_id", "node")
+    distinct = store(_first_by("digest", with_words))
 
     buckets = distinct.select("node", F.explode("bands").alias("group"))
     shared = store(buckets.groupBy("group").count().where("count > 1").select("group"))
@@ -163,7 +166,9 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     clusters = similar_components(candidates, method.by_estimate)
 
     linked = similar_components(_with_full_sets(clusters, distinct, texts, method), method.by_full_sets)
-    classes = distinct.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("lowest"))
+    classes = distinct.join(linked, "node", "left").select(
+        "digest", F.coalesce("component", "node").alias("lowest")
+    )
     return (
         salted_join(sketches.select("digest", "doc_id", "n_shingles"), classes, ["digest"], "left")
         .select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
@@ -175,8 +180,8 @@ def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of `docs` but those that their `classes` do not keep. Of repeated rows, one stays."""
     return (
         docs.join(store(classes.where("NOT kept").select("doc_id")), "doc_id", "left_anti")
-        .select(row_key(), F.struct("*").alias("document"))
-        .dropDuplicates(["row"])
+        .select("doc_id", row_key(), F.struct("*").alias("document"))
+        .dropDuplicates(["doc_id", "row"])
         .select("document.*")
     )
 

@@ -91,7 +91,8 @@ class _Summary:
     @classmethod
     def of(cls, cells: DataFrame, pivots: np.ndarray, n_groups: int, k: int, skip_own: bool) -> "_Summary":
         figures = np.zeros((len(pivots), 3))
-        for cell, *values in cells.groupBy("cell").agg(F.count("*"), F.max("distance"), F.max("norm")).collect():
+        extents = cells.groupBy("cell").agg(F.count("*"), F.max("distance"), F.max("norm"))
+        for cell, *values in extents.collect():
             figures[cell] = values
         central = F.row_number().over(Window.partitionBy("cell").orderBy("distance", "vec_id"))
         chosen = cells.withColumn("place", central).where(F.col("place") <= k + 1).toArrow()
@@ -101,7 +102,8 @@ class _Summary:
 
     def group_of(self, chunk: pa.RecordBatch) -> np.ndarray:
         """The group of each query: that of its nearest pivot."""
-        return self.groups[_distances(_matrix(chunk["embedding"], self.pivots.shape[1]), self.pivots).argmin(1)]
+        queries = _matrix(chunk["embedding"], self.pivots.shape[1])
+        return self.groups[_distances(queries, self.pivots).argmin(1)]
 
     def least_distances(self, chunk: pa.RecordBatch) -> np.ndarray:
         """For each query and cell, how far from the pivot a vector must be to enter the top k."""
@@ -163,8 +165,8 @@ def _fit_pivots(vectors: DataFrame, n_vectors: int, width: int, k: int) -> np.nd
 
 def _place_in_cells(chunk: pa.RecordBatch, pivots: np.ndarray) -> dict:
     vectors = _matrix(chunk["embedding"], pivots.shape[1])
-    distances = _distances(vectors, pivots)
-    return {"cell": distances.argmin(1), "distance": distances.min(1), "norm": np.linalg.norm(vectors, axis=1)}
+    distances, norms = _distances(vectors, pivots), np.linalg.norm(vectors, axis=1)
+    return {"cell": distances.argmin(1), "distance": distances.min(1), "norm": norms}
 
 
 def _group_bounds(chunk: pa.RecordBatch, summary: Broadcast) -> dict:
@@ -182,8 +184,9 @@ def _tiles(queries: DataFrame, cells: DataFrame, summary: Broadcast) -> DataFram
     grouped = map_chunks(
         queries, lambda chunk: {"group": summary.value.group_of(chunk)}, "group int", queries.columns
     )
+    bound = partial(_group_bounds, summary=summary)
     bounds = store(
-        map_chunks(queries, partial(_group_bounds, summary=summary), "group int, cell int, size long, least double")
+        map_chunks(queries, bound, "group int, cell int, size long, least double")
         .groupBy("group", "cell", "size")
         .agg(F.min("least").alias("least"))
     )

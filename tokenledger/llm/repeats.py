@@ -75,7 +75,7 @@ def maximal_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
 
     # A repeat that opens a segment may go on to the left. It truly starts there only if the
     # occurrences of its first window, its head, follow different bytes.
-    openings = found.select("row", F.explode(F.transform("openings", lambda at: at + F.col("base"))).alias("start"))
+    openings = found.selectExpr("row", "explode(transform(openings, place -> base + place)) AS start")
     heads = _cut(texts, openings.withColumns({"base": F.lit(0), "end": F.col("start") + min_length}))
     heads = store(heads.select("row", "base", "before", F.xxhash64("text").alias("head")))
     diverse = heads.groupBy("head").agg(_byte_before()).where(F.col("before") == MIXED)
@@ -153,7 +153,8 @@ def _repeats_in_segments(texts: DataFrame, min_length: int) -> DataFrame:
 def _shared_segments(texts: DataFrame, anchor_length: int, window: int) -> DataFrame:
     """The segments whose anchor, `lead` bytes into them, occurs more than once."""
     choose = partial(_choose_anchors, length=anchor_length, window=window)
-    anchors = store(map_chunks(texts, choose, _ANCHORS, ["row", "base"])).select("row", "base", F.inline("anchors"))
+    chosen = store(map_chunks(texts, choose, _ANCHORS, carry=["row", "base"]))
+    anchors = chosen.select("row", "base", F.inline("anchors"))
     shared = store(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
     segments = _cut(texts, salted_join(anchors, shared, ["anchor"], "left_semi"))
     return store(segments.drop("before").withColumn("variant", F.xxhash64("lead", "text")))
@@ -221,11 +222,11 @@ def _cover(runs: list[tuple[int, int]], start: int, end: int) -> None:
 
 def _with_repeats(suffixes: DataFrame, min_length: int, sliced: bool) -> DataFrame:
     """Add to each suffix the maximal `repeats` that it starts with."""
-    suffixes = suffixes.withColumn("variant", F.xxhash64("text"))
+    variant = F.xxhash64("text").alias("variant")
     distinct = suffixes.groupBy("head", "text").agg(_byte_before(), F.count("*").alias("copies"))
     scan = partial(_scan_head, min_length=min_length, sliced=sliced)
-    scanned = map_groups(distinct.withColumn("variant", F.xxhash64("text")), ["head"], scan, _GROUPS, ["text"], sliced)
-    return salted_join(suffixes, store(scanned), ["head", "variant"])
+    scanned = map_groups(distinct.select("*", variant), ["head"], scan, _GROUPS, ["text"], sliced)
+    return salted_join(suffixes.select("*", variant), store(scanned), ["head", "variant"])
 
 
 def _scan_head(head: tuple, rows: Iterator[tuple], min_length: int, sliced: bool) -> Iterator[tuple]:

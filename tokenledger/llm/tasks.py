@@ -3,10 +3,10 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
 from itertools import batched, groupby
 from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,9 @@ CHUNK_ROWS = 2048
 
 type Columns = Mapping[str, Any]
 
+# The applications whose executors have this library.
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in slices of bounded length and of bounded size of `text`. No row is ever cut."""
@@ -39,10 +42,12 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def map_partitions(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: StructType | str,
 ) -> DataFrame:
     """Turn the chunks of each partition into batches of columns: lists, or NumPy or Arrow arrays."""
-    ship_library(rows.sparkSession.sparkContext)
+    ship_library(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -103,17 +108,15 @@ def strings(texts: pa.BinaryArray) -> list[str]:
     return [text.decode(errors="replace") for text in python_values(texts)]
 
 
-@cache
-def ship_library(context: SparkContext) -> None:
+def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it came as an archive that they have too."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    if context in _supplied or not package.is_dir():
         return
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as entries:
         for module in package.rglob("*.py"):
             entries.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
     path = f"{new_folder(spark, 'library')}.zip"
     filesystem, target = files.locate(spark, path)
     stream = filesystem.create(target, False)
@@ -123,3 +126,4 @@ def ship_library(context: SparkContext) -> None:
         stream.close()
     filesystem.deleteOnExit(target)
     context.addPyFile(files.qualify(spark, path))
+    _supplied.add(context)
