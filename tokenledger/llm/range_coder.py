@@ -40,8 +40,8 @@ _NARROWEST, _WIDEST = 2**30, 2**62
 
 _PAIR_CONTEXTS = 2**18
 _PAIR_FACTOR = 40_503
-_CONFIDENCE_LEVELS = 4
-_STEPS_PER_RECOUNT = 128
+_SITUATIONS = 32
+_STEPS_PER_WEIGHING, _STEPS_PER_RECOUNT = 16, 128
 
 
 class DamagedBlock(ValueError):
@@ -54,23 +54,28 @@ def checksum(ids: np.ndarray) -> int:
 
 
 class _Successors:
-    """For each context, one guess at the next id, which keeps its place by a majority vote."""
+    """For each context, one guess at the next id, which keeps its place by a majority vote.
+
+    An entry is the guess, followed by two bits of confidence.
+    """
 
     def __init__(self, contexts: int) -> None:
         self._entries = np.zeros(contexts, np.int32)
 
     def predict(self, contexts: np.ndarray) -> None:
-        entries = self._entries.take(contexts).astype(np.int64)
-        self._contexts, self.guess, self.confidence = contexts, entries >> 2, entries & 3
+        self._contexts, self._held = contexts, self._entries.take(contexts)
+        self.guess, self.confidence = self._held >> 2, self._held & 3
 
     def learn(self, ids: np.ndarray, right: np.ndarray) -> None:
-        votes = np.minimum(self.confidence + 2 * right - 1, _CONFIDENCE_LEVELS - 1)
+        """A right guess gains confidence, a wrong one loses it, and one without any gives way."""
+        gives_way = ~right & (self.confidence == 0)
+        votes = (right & (self.confidence < 3)).view(np.int8) - (~right ^ gives_way).view(np.int8)
         # Where lanes share a context, the last lane's entry is the one that stays.
-        self._entries[self._contexts] = np.where(votes < 0, ids << 2, self.guess << 2 | votes)
+        self._entries[self._contexts] = self._held + votes + (ids - self.guess << 2) * gives_way
 
 
 class _Mixture:
-    """The three orders as one cumulative distribution per lane, in integers only.
+    """The three orders as one cumulative distribution per lane, in 32-bit integers only.
 
     An id has its order-0 slots times that order's weight, and all the weight of each higher order
     that guesses it. Weights are kept per situation: how confident the guesses are, and whether they
@@ -81,29 +86,32 @@ class _Mixture:
         self._orders = _Successors(vocabulary), _Successors(_PAIR_CONTEXTS)
         self._counts = np.zeros(vocabulary, np.int64)
         self._uncounted, self._steps = [], 0
-        self._trials = np.full(2 * _CONFIDENCE_LEVELS**2, 8)
-        self._credits = np.full((2, len(self._trials)), 1 << _WEIGHT_BITS)
+        self._trials = np.full(_SITUATIONS, 8)
+        self._credits = np.full((2, _SITUATIONS), 1 << _WEIGHT_BITS)
         self._last = np.zeros(lanes, np.int64)
         self._share_slots()
+        self._share_weights()
         self._predict(self._last)
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each lane's id in its distribution. The model then moves past them."""
         first, second = (order.guess for order in self._orders)
-        right = first == ids, second == ids
+        places, right = ids.astype(np.int64), (first == ids, second == ids)
         won = self._extra[0] * right[0], self._extra[1] * right[1]
-        start = self._base(ids) + self._extra[0] * (first < ids) + self._extra[1] * (second < ids)
-        size = self._scale * self._slots.take(ids) + won[0] + won[1]
-
-        situations = len(self._trials)
-        self._trials += np.bincount(self._situation, minlength=situations)
-        for order, credits, was_right, part in zip(self._orders, self._credits, right, won):
-            lanes = np.flatnonzero(was_right)
-            earned = (part[lanes] << _WEIGHT_BITS) // size[lanes]
-            credits += np.bincount(self._situation[lanes], earned, situations).astype(np.int64)
+        start = self._base(places) + self._extra[0] * (first < ids) + self._extra[1] * (second < ids)
+        size = self._scale * self._slots.take(places) + won[0] + won[1]
+
+        for order, was_right in zip(self._orders, right):
             order.learn(ids, was_right)
-        self._count(ids)
-        self._predict(ids)
+        self._uncounted.append(places)
+        self._steps += 1
+        if self._is_due(_STEPS_PER_WEIGHING):
+            self._credit(won, size)
+        if self._is_due(_STEPS_PER_RECOUNT):
+            self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
+            self._uncounted = []
+            self._share_slots()
+        self._predict(places)
         return start, size
 
     def find(self, points: np.ndarray) -> np.ndarray:
@@ -112,10 +120,16 @@ class _Mixture:
         past_first = points - self._base(first) - self._extra[1] * (second < first)
         past_second = points - self._base(second) - self._extra[0] * (first <= second)
         for past, extra in zip((past_first, past_second), self._extra):
-            points = points - np.minimum(np.maximum(past, 0), extra)
+            points = points - np.minimum(past * (past > 0), extra)
         if self._slot_owners is None:
-            self._slot_owners = np.repeat(np.arange(len(self._slots), dtype=np.int32), self._slots)
-        return self._slot_owners.take(points // self._scale).astype(np.int64)
+            ids = np.arange(len(self._slots), dtype=np.min_scalar_type(len(self._slots)))
+            self._slot_owners = np.repeat(ids, self._slots)
+        # Doubles divide numbers of this size exactly enough, and much faster than integers do.
+        return self._slot_owners.take((points / self._scale).astype(np.int64)).astype(np.int32)
+
+    def _is_due(self, every: int) -> bool:
+        """The model changes fastest at first, so it is also renewed after 1, 2, 4, ... steps."""
+        return self._steps % every == 0 or self._steps.bit_count() == 1
 
     def _base(self, ids: np.ndarray) -> np.ndarray:
         return self._scale * self._first_slots.take(ids)
@@ -125,28 +139,31 @@ class _Mixture:
         first.predict(latest)
         second.predict((self._last * _PAIR_FACTOR + latest) & (_PAIR_CONTEXTS - 1))
         self._last = latest
-        confidence = first.confidence * _CONFIDENCE_LEVELS + second.confidence
-        self._situation = 2 * confidence + (first.guess == second.guess)
-        # Each of the three orders keeps a weight of at least 1.
+        situation = first.confidence << 3 | second.confidence << 1 | (first.guess == second.guess)
+        self._situation = situation.astype(np.int64)
+        self._extra = [weights.take(self._situation) for weights in self._weights]
+        self._scale = (1 << _WEIGHT_BITS) - (self._extra[0] + self._extra[1] >> _SLOT_BITS)
+
+    def _credit(self, won: tuple[np.ndarray, np.ndarray], size: np.ndarray) -> None:
+        self._trials += np.bincount(self._situation, minlength=_SITUATIONS)
+        for credits, part in zip(self._credits, won):
+            earned = (part.astype(np.int64) << _WEIGHT_BITS) // size
+            credits += np.bincount(self._situation, earned, _SITUATIONS).astype(np.int64)
+        self._share_weights()
+
+    def _share_weights(self) -> None:
+        """Each of the three orders keeps a weight of at least 1."""
         weights = 1 + self._credits * ((1 << _WEIGHT_BITS) - 3) // (self._trials << _WEIGHT_BITS)
-        self._scale = ((1 << _WEIGHT_BITS) - weights.sum(0)).take(self._situation)
-        self._extra = [(weight << _SLOT_BITS).take(self._situation) for weight in weights]
-
-    def _count(self, ids: np.ndarray) -> None:
-        self._uncounted.append(ids)
-        self._steps += 1
-        if self._steps.bit_count() == 1 or self._steps % _STEPS_PER_RECOUNT == 0:
-            self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
-            self._uncounted = []
-            self._share_slots()
+        self._weights = (weights << _SLOT_BITS).astype(np.int32)
 
     def _share_slots(self) -> None:
         """Share by counts, after an even share that shrinks as fewer of the ids come as news."""
         vocabulary, seen = len(self._counts), self._counts.sum()
         news = np.count_nonzero(self._counts == 1) + 1
         even = max(1, (news << _SLOT_BITS) // ((seen + news) * vocabulary))
-        self._slots = even + self._counts * ((1 << _SLOT_BITS) - even * vocabulary) // max(seen, 1)
-        self._first_slots, self._slot_owners = bounds_of(self._slots), None
+        slots = even + self._counts * ((1 << _SLOT_BITS) - even * vocabulary) // max(seen, 1)
+        self._slots, self._first_slots = slots.astype(np.int32), bounds_of(slots).astype(np.int32)
+        self._slot_owners = None
 
 
 def _layout(count: int) -> tuple[int, int]:
@@ -163,8 +180,8 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     model = _Mixture(vocabulary, lanes)
     low, width, place = np.zeros(lanes, np.int64), np.full(lanes, _WIDEST), np.ones(lanes, np.int64)
     digits = np.zeros((steps + 2, lanes), np.int64)
-    for column in np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy():
-        start, size = model.interval(column.astype(np.int64))
+    for column in np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.astype(np.int32, "C"):
+        start, size = model.interval(column)
         unit = width >> _TOTAL_BITS
         low += unit * start
         width = unit * size
@@ -200,7 +217,7 @@ def decode_block(frame: bytes) -> np.ndarray:
     columns = np.empty((steps, lanes), np.uint32)
     for column in columns:
         unit = width >> _TOTAL_BITS
-        column[:] = found = model.find(code // unit)
+        column[:] = found = model.find((code // unit).astype(np.int32))
         start, size = model.interval(found)
         code -= unit * start
         width = unit * size

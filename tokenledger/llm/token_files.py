@@ -11,9 +11,10 @@ that a retried task leaves no half or double shard. Its columns are:
     frame             the coded ids
 """
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import islice, pairwise
+from itertools import pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -23,18 +24,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tokenledger.llm.grams import WHITE_SPACE, bounds_of, ranges, split_words
+from tokenledger.llm.grams import WHITE_SPACE, bounds_of, concatenated, ranges, split_words
 from tokenledger.llm.range_coder import checksum, decode_block, encode_block
 from tokenledger.llm.tables import doc_id, text_bytes
 from tokenledger.llm.tasks import map_partitions, strings
 
 BLOCK_IDS = 2**21
 
-# A worker remembers the ids of this many words, in some 60 MB. Frequent words come early.
-_REMEMBERED_WORDS = 400_000
+# A worker forgets the words that it has encoded when it has this many, or this many ids: some 200 MB.
+_REMEMBERED_WORDS, _REMEMBERED_IDS = 1_300_000, 2**23
 
-# A tokenizer that pays any attention to white space encodes this differently word by word.
-_PROBE = "  It's a\ttest:  of the 12 34\n\nwhite-space, in\r\nNew York . ! \v\f"
+# A tokenizer that pays any attention to white space or capitals, or that merges punctuation into
+# words, encodes this differently word by word.
+_PROBE = "  It's a\ttest:  Of THE 12 34\n\nwhite-space, in\r\nNew York. Mr. Li said, etc. inc. . ! \v\f"
 
 _BLOCKS = "shard int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, frame binary"
 _DOCUMENTS = "shard int, doc_id long, offset long, n_tokens long, ids_crc32 long"
@@ -84,42 +86,67 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
 
 
 class _Encoder:
-    """A tokenizer that, if it drops white space, encodes each word only once, which is far faster."""
+    """A tokenizer that encodes each word only once, if that gives the same ids. It is many times faster."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
         self.vocabulary = self._tokenizer.get_vocab_size()
+        self._forget()
         probe = pa.array([_PROBE.encode()])
-        drops_space = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
-        self.encode = self._by_word if drops_space else self._by_text
+        is_word_wise = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
+        self.encode = self._by_word if is_word_wise else self._by_text
 
     def _by_text(self, texts: pa.BinaryArray) -> list[np.ndarray]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in strings(texts))
         return [np.array(encoding.ids, np.int32) for encoding in encodings]
 
     def _by_word(self, texts: pa.BinaryArray) -> list[np.ndarray]:
-        words = split_words(texts, WHITE_SPACE, lower=False)
-        packed = list(map(self._remembered.get, words.vocabulary))
-        fresh = self._encode_words([word for word, ids in zip(words.vocabulary, packed) if ids is None])
-        self._remembered.update(islice(fresh.items(), _REMEMBERED_WORDS - len(self._remembered)))
-        packed = [fresh[word] if ids is None else ids for word, ids in zip(words.vocabulary, packed)]
-
-        table = np.frombuffer(b"".join(packed), np.int32)
-        lengths = np.fromiter(map(len, packed), np.int64) // table.itemsize
-        counts = lengths[words.codes]
-        ids = table[ranges(bounds_of(lengths)[words.codes], counts)]
+        if len(self._numbers) > _REMEMBERED_WORDS or len(self._ids) > _REMEMBERED_IDS:
+            self._forget()
+        words = split_words(_fewer_spellings(texts), WHITE_SPACE, lower=False)
+        numbers = np.fromiter(map(self._numbers.get, words.vocabulary, repeat(-1)), np.int64)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = self._remember([words.vocabulary[place] for place in new.tolist()])
+
+        edges = np.frombuffer(self._edges, np.int64)
+        starts = edges.take(numbers)
+        counts = (edges.take(numbers + 1) - starts).take(words.codes)
+        ids = np.frombuffer(self._ids, np.int32).take(ranges(starts.take(words.codes), counts))
         return [ids[start:end] for start, end in pairwise(bounds_of(counts)[words.bounds])]
 
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+    def _forget(self) -> None:
+        """Known words are numbered, and the ids of word n lie between edges n and n + 1."""
+        self._numbers, self._ids, self._edges = {}, array("i"), array("q", [0])
+
+    def _remember(self, words: list[bytes]) -> range:
         spelled = [word.decode(errors="replace") for word in words]
         encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ids.itemsize
-        data = ids.tobytes()
-        return {word: data[start:end] for word, (start, end) in zip(words, pairwise(edges.tolist()))}
+        ends = np.searchsorted(encoding.word_ids, np.arange(len(words)), "right")
+        self._edges.extend((len(self._ids) + ends).tolist())
+        self._ids.extend(encoding.ids)
+        numbers = range(len(self._numbers), len(self._numbers) + len(words))
+        self._numbers.update(zip(words, numbers))
+        return numbers
+
+
+def _fewer_spellings(texts: pa.BinaryArray) -> pa.BinaryArray:
+    """Lower the capital that opens a word, and set off the comma or full stop that ends one.
+
+    Only between a blank and an ASCII letter, where no accent or special token can be affected.
+    """
+    joined, bounds = concatenated(texts)
+    data = np.frombuffer(joined, np.uint8).copy()
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_blank = (data == ord(" ")) | (data == ord("\n"))
+    opens = is_blank[:-2] & is_letter[1:-1] & is_letter[2:]
+    data[1:-1] |= opens * np.uint8(0x20)
+    is_mark = (data[1:-1] == ord(".")) | (data[1:-1] == ord(","))
+    marks = np.flatnonzero(is_letter[:-2] & is_mark & is_blank[2:]) + 1
+    offsets = (bounds + np.searchsorted(marks, bounds)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.insert(data, marks, ord(" ")))]
+    return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
 
 
 _encoder = lru_cache(maxsize=1)(lambda definition: _Encoder(definition))
