@@ -93,4 +93,12 @@ def salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows that may crowd on a key to a table that has only a few rows for each key."""
+    if _will_be_broadcast(few):
+        return many.join(few, list(keys), how)
     return Salting.measure(many, keys).join(many, few, how)
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size check passes. Then no key is shuffled, and none needs measuring."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
