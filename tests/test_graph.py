@@ -1,7 +1,7 @@
 """Graph algorithms on the shapes that are hard for them: long chains, cycles and hubs."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 from statistics import mean
 
@@ -19,7 +19,7 @@ from tests.support import (
     write_ledger,
 )
 from tokenledger.config import ZERO_ADDRESS
-from tokenledger.graph import communities, components, propagation, rank, reach
+from tokenledger.graph import communities, components, rank, reach
 from tokenledger.graph.links import Links
 from tokenledger.operators import skew
 from tokenledger.plans import network, network_sql
@@ -29,12 +29,19 @@ def shuffled_wallets(size: int) -> list[str]:
     return [address(number) for number in random.Random(8).sample(range(1, size + 1), size)]
 
 
+def modularity(pairs: list[list[str]], community: dict[str, str]) -> float:
+    degrees = Counter(community[wallet] for pair in pairs for wallet in pair)
+    inside = sum(community[one] == community[other] for one, other in pairs) / len(pairs)
+    return inside - sum((degree / (2 * len(pairs))) ** 2 for degree in degrees.values())
+
+
 @pytest.fixture
 def steps(monkeypatch):
-    """Makes searches take shortcuts from the start, and records each step that they take."""
+    """Records how many wallets each step of a search sets out from."""
     taken, leaving = [], Links.leaving
-    monkeypatch.setattr(propagation, "STEPS_BEFORE_SHORTCUTS", 0)
-    monkeypatch.setattr(Links, "leaving", lambda links, wallets: taken.append(1) or leaving(links, wallets))
+    monkeypatch.setattr(
+        Links, "leaving", lambda links, nodes: taken.append(nodes.count()) or leaving(links, nodes)
+    )
     return taken
 
 
@@ -49,6 +56,15 @@ def test_a_long_peeling_chain_is_crossed_in_few_steps(spark, steps):
     assert len(steps) < 15
 
 
+def test_a_two_way_chain_is_crossed_in_few_steps_that_leave_settled_wallets_alone(spark, steps):
+    chain, crowd = shuffled_wallets(300), [f"customer-{number}" for number in range(5_000)]
+    rows = [transfer(ZERO_ADDRESS, chain[0], 1), *(transfer(chain[0], wallet, 1) for wallet in crowd)]
+    rows += [transfer(*ends, 1) for pair in pairwise(chain) for ends in (pair, pair[::-1])]
+    expected = {wallet: hops for hops, wallet in enumerate(chain)} | dict.fromkeys(crowd, 1)
+    assert by_key(reach.hops_from_mint(staged(spark, rows)), "wallet_address", "hops") == expected
+    assert len(steps) < 15 and max(steps[2:]) < len(chain)
+
+
 def test_shortcuts_never_run_backwards_in_time(spark, tmp_path, steps):
     rng, chain = random.Random(9), shuffled_wallets(120)
     rows = [transfer("whale", chain[0], 10_000_000, second=-1)]
@@ -82,7 +98,7 @@ def test_wallets_that_deal_only_with_each_other_share_a_community(spark):
     wallets = shuffled_wallets(600)
     pairs = list(zip(wallets[::2], wallets[1::2]))
     transfers = staged(spark, [transfer(*pair, 1) for pair in pairs])
-    found = communities.wallet_communities(transfers, frame(spark, "wallet_labels"), sweeps=2)
+    found = communities.wallet_communities(transfers, frame(spark, "wallet_labels"))
     assert by_key(found, "wallet_address", "community_id") == {w: min(pair) for pair in pairs for w in pair}
 
 
@@ -108,3 +124,9 @@ def test_planted_communities_are_found_despite_an_exchange_that_all_use(spark, m
         assert (row["community_id"], row["community_size"]) == (min(group), len(group))
         assert (row["community_label"] == "Corner Shop") == (circles[0][0] in group)
         assert row["internal_pct"] == pytest.approx(100 * mean(other in group for other in partners))
+
+    # Settled: no wallet would do better in another community, and no two communities as one.
+    community = {row["wallet_address"]: row["community_id"] for row in found}
+    movers = [*({wallet} for wallet in community), *members.values()]
+    rivals = (community | dict.fromkeys(mover, other) for mover in movers for other in members)
+    assert max(modularity(pairs, rival) for rival in rivals) == pytest.approx(modularity(pairs, community))

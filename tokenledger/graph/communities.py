@@ -8,6 +8,7 @@ have by chance, so an exchange does not pull the whole ledger into one community
 
 import logging
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,25 +21,24 @@ from tokenledger.operators.labels import UNKNOWN, label_wallets
 from tokenledger.operators.ordering import number_rows
 from tokenledger.operators.skew import salted_join
 from tokenledger.operators.staging import payments
-from tokenledger.sources.scratch import ScratchTable, materialize
+from tokenledger.sources.scratch import ScratchTable, materialize, materialized
 
 log = logging.getLogger(__name__)
 
 
-def wallet_communities(
-    transfers: DataFrame, labels: DataFrame, sweeps: int = 4, min_gain: float = 0.02
-) -> DataFrame:
+def wallet_communities(transfers: DataFrame, labels: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """A row per wallet that makes or gets a payment, with the community it belongs to.
 
     Ties are weighted by the number of payments. `community_id` is the smallest member address,
     `community_label` the label of the busiest labelled member, and `internal_pct` the part of
     the members' dealings that is with other members. The same ledger gives the same result.
 
-    Each level makes `sweeps` passes. Merging stops once a level adds less than `min_gain` of
-    modularity, which is logged.
+    Each level is swept until it has settled: all moves that are left would together add no more
+    than `tolerance` to modularity. A sweep that does not raise it is undone, so the last level is
+    the best. Merging ends with a level on which nothing moves.
     """
-    if sweeps < 1 or min_gain <= 0:
-        raise ValueError("sweeps and min_gain must be positive")
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
     dealings = payments(transfers).selectExpr(
         "from_address AS source", "to_address AS target", "1L AS weight"
     )
@@ -48,14 +48,13 @@ def wallet_communities(
     network = network.replace(rename_ends(network.rows, wallets, old="wallet_address", new="node"))
     total_degree = network.rows.agg(2 * total("weight")).first()[0]
 
-    groupings, modularity = [], 0.0
-    for first_sweep in count(step=sweeps):
-        groupings.append(_regroup(network.rows, total_degree, range(first_sweep, first_sweep + sweeps)))
-        network = network.replace(_summed(rename_ends(network.rows, groupings[-1])))
-        previous, modularity = modularity, _modularity(network.rows, total_degree)
-        if modularity - previous < min_gain:
-            break
-    log.info("wallet communities: modularity %.3f after %d levels", modularity, len(groupings))
+    groupings, has_moved = [], True
+    while has_moved:
+        grouping, has_moved = _regroup(network.rows, total_degree, tolerance)
+        groupings.append(grouping)
+        if has_moved:
+            network = network.replace(_summed(rename_ends(network.rows, grouping)))
+    log.info("wallet communities: modularity %.4f", _modularity(network.rows, total_degree))
     members = final_groups(groupings).join(wallets, "node").drop("node")
     return _describe(materialize(label_wallets(members, labels)), network.rows)
 
@@ -75,43 +74,72 @@ def _modularity(network: DataFrame, total_degree: int) -> float:
     return nodes.agg(total(F.expr("inside - share * share"))).first()[0]
 
 
-def _regroup(network: DataFrame, total_degree: int, sweeps: range) -> DataFrame:
-    """Start each node in a group of its own, and let nodes move for a few sweeps."""
-    ties = both_ways(network)
-    alone = ties.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes = ScratchTable(alone.withColumn("group", F.col("node")))
-    with Links(ties.where("source <> target")) as links:
-        for sweep in sweeps:
-            nodes = nodes.replace(_move(nodes.rows, links, total_degree, sweep))
-    return nodes.rows
+class _Standing(NamedTuple):
+    """Every node's best move, with the grouping's modularity (less a constant) and what the moves promise."""
+
+    moves: ScratchTable
+    modularity: float
+    promised: float
+    best_node: int | None
 
 
-def _move(nodes: DataFrame, links: Links, total_degree: int, sweep: int) -> DataFrame:
-    """Move half of the nodes to their best group; if all moved at once, neighbours would swap."""
-    has_turn = F.expr(f"pmod(xxhash64(node, {sweep // 2}), 2) = {sweep % 2}")
+def _regroup(network: DataFrame, total_degree: int, tolerance: float) -> tuple[DataFrame, bool]:
+    """Start each node in a group of its own, and let nodes move until settled. Also says if any did.
+
+    Moves made at once can spoil each other. So the share of nodes that move is halved when a sweep
+    disappoints, and doubled when it keeps its promise. The best move is always made, and alone it
+    cannot fail.
+    """
+    ties = both_ways(network)
+    alone = ties.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+    with Links(ties.where("source <> target")) as links, materialized(alone) as nodes:
+        first = standing = _appraise(nodes.withColumn("group", F.col("node")), links, total_degree)
+        share = 1.0
+        for sweep in count():
+            if standing.promised <= tolerance:
+                return standing.moves.rows.select("node", "degree", "group"), standing is not first
+            lot = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(2**32)) / 2**32
+            has_turn = (lot < share) | (F.col("node") == standing.best_node)
+            group = F.when(has_turn, F.col("best_group")).otherwise(F.col("group")).alias("group")
+            trial = _appraise(standing.moves.rows.select("node", "degree", group), links, total_degree)
+            kept_promise = (trial.modularity - standing.modularity) / (share * standing.promised)
+            share = min(1.0, share * (2 if kept_promise > 0.5 else 1 if kept_promise > 0.25 else 0.5))
+            standing, outdone = (trial, standing) if kept_promise > 0 else (standing, trial)
+            outdone.moves.discard()
+
+
+def _appraise(nodes: DataFrame, links: Links, total_degree: int) -> _Standing:
+    """Weigh, for each node, its own group against those of its neighbours."""
     groups = nodes.groupBy("group").agg(F.sum("degree").alias("group_degree"))
-    placed = salted_join(nodes, groups, ["group"])
-    # Of two lone neighbours that both have their turn, only the higher may join the other.
-    may_vacate = has_turn & (F.col("group_degree") == F.col("degree"))
-    ties = (
-        links.leaving(placed.withColumn("may_vacate", may_vacate))
-        .where("NOT may_vacate OR source < target")
-        .selectExpr("target AS node", "group", "group_degree", "weight")
-    )
-    options = (
-        stack(ties, placed)
-        .where(has_turn)
-        .groupBy("node", "group", "group_degree")
-        .agg(total("weight").alias("weight"))
-    )
+    placed = salted_join(nodes, groups, ["group"]).withColumn("is_lone", F.expr("group_degree = degree"))
+    ties = links.leaving(placed).selectExpr("target AS node", "group", "group_degree", "is_lone", "weight")
+    options = stack(ties, placed).groupBy("node", "group", "group_degree", "is_lone")
+    homes = placed.selectExpr("node", "degree", "group AS home", "is_lone AS lives_alone")
     # The weight of a node's ties to a group, less what chance would give it with the others in it.
-    gain = f"weight - degree * ((group_degree - if(group = home, degree, 0)) / {total_degree})"
-    moved = (
-        links.join_nodes(options, nodes.withColumnRenamed("group", "home"))
-        .groupBy("node", "degree")
-        .agg(F.expr(f"max_by(group, struct({gain}, group = home, group)) AS group"))
+    by_chance = f"degree * ((group_degree - if(group = home, degree, 0)) / {total_degree})"
+    pull = f"(weight - {by_chance}) / {total_degree}"
+    moves = ScratchTable(
+        links.join_nodes(options.agg(total("weight").alias("weight")), homes)
+        # Of two lone neighbours only the higher may join the other, or they would swap.
+        .where("NOT (is_lone AND lives_alone AND group > home)")
+        .groupBy("node", "degree", "home")
+        .agg(
+            F.expr(f"max(struct({pull} AS pull, group = home, group)) AS best"),
+            F.expr(f"sum(if(group = home, {pull}, 0)) AS home_pull"),
+        )
+        .selectExpr(
+            "node",
+            "degree",
+            "home AS group",
+            "home_pull",
+            "best.group AS best_group",
+            "2 * (best.pull - home_pull) AS gain",
+        )
     )
-    return stack(moved, nodes.where(~has_turn))
+    figures = moves.rows.agg(total("home_pull"), total("gain"), F.max_by("node", F.struct("gain", "node")))
+    modularity, promised, best_node = figures.first()
+    # Rounded, so that the order in which doubles were added decides nothing.
+    return _Standing(moves, round(modularity, 13), round(promised, 13), best_node)
 
 
 def _describe(members: DataFrame, network: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Carrying labels along links until every wallet has the least label that can reach it."""
 
 from collections.abc import Callable, Iterator
-from contextlib import closing
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +10,10 @@ from pyspark.sql import functions as F
 from tokenledger.graph.links import Links
 from tokenledger.operators.frames import stack
 from tokenledger.operators.skew import salted_join
-from tokenledger.sources.scratch import ScratchTable
+from tokenledger.sources.scratch import ScratchTable, materialized
 
-# Payment networks are shallow. A search that goes on for longer is crawling down long chains.
-STEPS_BEFORE_SHORTCUTS = 16
-
-# The labels found so far are rewritten as one table when they are spread over this many.
-_MAX_TABLES = 24
+# The labels of this many steps are rewritten as one table, so that a long search has few to read.
+_STEPS_PER_TABLE = 24
 
 
 @dataclass(frozen=True)
@@ -32,54 +28,70 @@ class Paths:
     connect: Callable[[Column, Column], Column]
 
 
+@contextmanager
+def with_shortcuts(links: DataFrame, paths: Paths) -> Iterator[Links]:
+    """The links, and as further links the paths of 2, 4, 8, ... of them that run along chains.
+
+    A chain, as laundering builds them, is where a path can be traced back in only one way without
+    turning round, so its links may well go in both directions. Being real paths, shortcuts cannot
+    change a result. They let a label cross n wallets in about log2(n) steps. Their other columns
+    are null. Elsewhere paths soon fork, so an ordinary network gets few.
+    """
+    with ExitStack() as tables:
+        direct = tables.enter_context(materialized(links))
+        ways = tables.enter_context(materialized(_single_ways(direct)))
+        shortcuts = []
+        # Doubling pays while more ways can be extended than they have links. That also ends a ring.
+        while ways.where("came_from IS NOT NULL").count() > 2 ** len(shortcuts):
+            ways = tables.enter_context(materialized(_doubled(ways, paths)))
+            shortcuts.append(ways.select("source", "target", "path"))
+        prepared = Links(stack(direct, *shortcuts))
+    with prepared:
+        yield prepared
+
+
 def least_labels(seeds: DataFrame, links: Links, paths: Paths) -> DataFrame:
     """The least `label` of each `node` that the seeds' labels reach over links' `path`s.
 
     Each step follows only the nodes whose label has just improved, and writes only the labels
     that those offer their neighbours. It ends when there are none, however long that takes.
     """
-    earlier, latest = [], ScratchTable(_least(seeds))
-    with closing(_shortcuts(links.rows, paths)) as shortcuts:
-        for step in count():
-            if latest.rows.isEmpty():
-                break
-            improved = _improvements(latest.rows, _stacked(earlier)) if earlier else latest.rows
-            offers = _offers(links.leaving(improved), paths)
-            earlier.append(latest)
-            if step >= STEPS_BEFORE_SHORTCUTS:
-                offers = stack(offers, _leaps(next(shortcuts), _least(_stacked(earlier)), paths))
-            latest = ScratchTable(_least(offers))
-            if len(earlier) >= _MAX_TABLES:
-                earlier = [_merged(earlier)]
-    return _merged([*earlier, latest]).rows
-
-
-def _shortcuts(links: DataFrame, paths: Paths) -> Iterator[DataFrame]:
-    """Paths of 1, 2, 4, ... links, at most one into each wallet, starting over when none is left.
-
-    Being real paths, they cannot change the result. They let a label cross a chain of n wallets,
-    as laundering builds them, in about log2(n) steps.
-    """
-    doublings = links.count().bit_length() or 1
-    ways_in = links.groupBy("target").agg(F.min(F.struct("path", "source")).alias("way"))
-    while True:
-        table = ScratchTable(ways_in.select("target", "way.*"))
-        try:
-            for _ in range(doublings):
-                yield table.rows
-                table = table.replace(_doubled(table.rows, paths))
-                if table.rows.isEmpty():
-                    break
-        finally:
-            table.discard()
-
-
-def _doubled(shortcuts: DataFrame, paths: Paths) -> DataFrame:
-    lead_ins = shortcuts.selectExpr("source AS start", "path AS lead_in", "target AS source")
-    path = paths.connect(F.col("lead_in"), F.col("path"))
+    older, recent, latest = [], [], ScratchTable(_least(seeds))
+    while not latest.rows.isEmpty():
+        known = older + recent
+        improved = _improvements(latest.rows, _stacked(known)) if known else latest.rows
+        recent.append(latest)
+        latest = ScratchTable(_least(_offers(links.leaving(improved), paths)))
+        if len(recent) == _STEPS_PER_TABLE:
+            older, recent = [*older, _merged(recent)], []
+    return _merged([*older, *recent, latest]).rows
+
+
+def _single_ways(links: DataFrame) -> DataFrame:
+    """The least path for each pair. `came_from` is the source's only payer other than the target, if so."""
+    ways = links.groupBy("source", "target").agg(F.min("path").alias("path"))
+    payers = ways.groupBy(F.col("target").alias("source")).agg(
+        F.count("*").alias("payers"), F.array(F.min(ways.source), F.max(ways.source)).alias("names")
+    )
+    others = F.array_except("names", F.array("target"))
+    return salted_join(ways, payers.where("payers <= 2"), ["source"], "left").select(
+        "source",
+        "target",
+        "path",
+        F.when(F.array_size(others) == 1, others[0]).alias("came_from"),
+        F.col("source").alias("last_stop"),
+    )
+
+
+def _doubled(ways: DataFrame, paths: Paths) -> DataFrame:
+    """Each way behind the one that ends in the link by which its source is reached."""
+    lead_ins = ways.selectExpr(
+        "last_stop AS came_from", "target AS source", "struct(source, path, came_from) AS lead_in"
+    )
+    path = paths.connect(F.col("lead_in.path"), F.col("path"))
     return (
-        salted_join(shortcuts, lead_ins, ["source"])
-        .select(F.col("start").alias("source"), "target", path.alias("path"))
+        salted_join(ways, lead_ins, ["came_from", "source"])
+        .select("lead_in.source", "target", path.alias("path"), "lead_in.came_from", "last_stop")
         .where("path IS NOT NULL AND source <> target")
     )
 
@@ -90,12 +102,6 @@ def _offers(labelled_links: DataFrame, paths: Paths) -> DataFrame:
     return offers.where("label IS NOT NULL")
 
 
-def _leaps(shortcuts: DataFrame, known: DataFrame, paths: Paths) -> DataFrame:
-    """The improvements that the shortcuts bring, starting from every node with a label."""
-    labelled = salted_join(shortcuts, known.withColumnRenamed("node", "source"), ["source"])
-    return _improvements(_offers(labelled, paths), known)
-
-
 def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
     """The offers that beat every known label. While offers are few, `known` is only scanned."""
     held = known.join(offers, "node", "left_semi").selectExpr("node AS holder", "label AS held")

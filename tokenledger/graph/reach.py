@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.config import ZERO_ADDRESS
-from tokenledger.graph.links import Links
-from tokenledger.graph.propagation import Paths, least_labels
+from tokenledger.graph.propagation import Paths, least_labels, with_shortcuts
 from tokenledger.operators.frames import stack
 from tokenledger.operators.staging import payments
 from tokenledger.sources.scratch import materialize
@@ -27,7 +26,7 @@ def hops_from_mint(transfers: DataFrame) -> DataFrame:
         cross=lambda label, length: _distance(label["hops"] + length, label["origin"]),
         connect=lambda length, next_length: length + next_length,
     )
-    with Links(steps) as links:
+    with with_shortcuts(steps, paths) as links:
         return least_labels(origins, links, paths).selectExpr(
             "node AS wallet_address", "int(label.hops) AS hops", "label.origin AS origin_address"
         )
@@ -54,7 +53,7 @@ def trace_mega_transfers(transfers: DataFrame, threshold: int = MEGA_TRANSFER) -
             path["arrives"] < onward["departs"], _journey(path["departs"], onward["arrives"])
         ),
     )
-    with Links(moves) as links:
+    with with_shortcuts(moves, paths) as links:
         mega = links.rows.where("is_mega")
         seeds = mega.selectExpr("target AS node", "path.arrives AS label")
         onward = links.leaving(least_labels(seeds, links, paths))
