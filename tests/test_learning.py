@@ -1,7 +1,8 @@
 """Models must be accurate on what they have not seen, and must really not have seen it."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_ledger import awkward_labels, awkward_opening, awkward_transfers
-from tests.support import address, by_key, frame, records, staged, transfer
+from tests.support import address, assert_same_rows, by_key, frame, records, staged, transfer
 from tokenledger.config import DEFAULTS, ZERO_ADDRESS
 from tokenledger.learning import anomalies, forecast, segments, wallet_kind, wallet_return
 from tokenledger.plans.ledger import Ledger
@@ -117,6 +118,27 @@ def test_fewer_kinds_of_wallet_than_segments(spark):
     )
 
 
+def test_one_outlier_does_not_cost_an_airdrop_its_segments(spark):
+    rows = [transfer("issuer", address(n + 1), Decimal(10_000 + n) / 100) for n in range(200)]
+    wallets = segments.segment_wallets(staged(spark, rows))
+    assert set(by_key(wallets, "wallet_address", "segment").values()) == {0, 1, 2, 3, 4}
+
+
+def test_ages_over_a_year_stay_distinct_and_a_missing_time_is_no_age(spark):
+    seen = {"old": date(2024, 1, 1), "older": date(2020, 1, 1), "undated": date(1970, 1, 1)}
+    days = spark.createDataFrame(seen.items(), "wallet_address string, transfer_date date")
+    days = days.withColumns(dict.fromkeys(["sends", "legs", "log_sizes"], F.lit(1)))
+    features = by_key(wallet_return._as_of(days, PERIOD.end, timedelta(30)), "wallet_address", "features")
+    ages = {wallet: (PERIOD.end - day).days for wallet, day in seen.items()} | {"undated": 0}
+    assert {wallet: np.expm1(values[0]) for wallet, values in features.items()} == pytest.approx(ages)
+
+
+def test_the_oldest_days_reach_the_forecast(spark):
+    rows = [transfer("a", "b", 1, day) for day in range(-400, -380) for _ in range(3)]
+    days = records(forecast.forecast_daily_transfers(staged(spark, rows), PERIOD))
+    assert [day["forecast_count"] for day in days] == pytest.approx([3] * 14)
+
+
 def test_the_forecast_beats_a_flat_baseline(ledger):
     days = forecast.forecast_daily_transfers(ledger.transfers(), PERIOD).toArrow().to_pandas()
     assert sorted(days.transfer_date) == [date(2026, 3, day) for day in range(1, 15)]
@@ -153,13 +175,24 @@ def test_planted_anomalies_lead_the_queue_for_the_right_reasons(spark):
     assert by_key(queue, "main_reason", "tx_hash") == {why: row["tx_hash"] for why, row in planted.items()}
 
 
-def test_every_transfer_gets_one_score_in_range(spark):
+def test_every_transfer_gets_one_score_in_range_however_often_it_is_delivered(spark):
     rng = random.Random(13)
     rows = awkward_transfers(rng, 300) + [transfer("once", "only", 0)]
-    scores = anomalies.transfer_anomaly_scores(
-        staged(spark, rows),
-        frame(spark, "opening_balances", awkward_opening(rng)),
-        frame(spark, "wallet_labels", awkward_labels()),
+    lookups = frame(spark, "opening_balances", awkward_opening(rng)), frame(
+        spark, "wallet_labels", awkward_labels()
+    )
+    scores, with_repeats = (
+        anomalies.transfer_anomaly_scores(staged(spark, delivered), *lookups).toArrow()
+        for delivered in (rows, rows + rows[:40] * 2)
     )
-    parts = scores.toArrow().to_pandas().filter(like="_score")
-    assert parts.shape == (len(rows), 5) and ((parts >= 0) & (parts <= 1)).all(axis=None)
+    assert_same_rows(with_repeats, scores)
+    parts = scores.to_pandas().filter(like="_score")
+    assert parts.shape == (len({tuple(row.values()) for row in rows}), 6)
+    assert ((parts >= 0) & (parts <= 1)).all(axis=None)
+
+
+def test_transfers_of_nothing_do_not_lead_the_queue(spark, data_root):
+    ledger = Ledger(spark, str(data_root / "sf0.1"))
+    scores = anomalies.transfer_anomaly_scores(ledger.transfers(), ledger.opening(), ledger.labels())
+    amounts = [row["amount"] for row in records(scores.orderBy(F.desc("anomaly_score")).limit(100))]
+    assert all(amounts) and sum(amount >= 100_000 for amount in amounts) > 50

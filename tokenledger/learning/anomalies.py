@@ -18,7 +18,7 @@ from tokenledger.operators.wallets import starting_balances
 from tokenledger.sources.scratch import materialize
 
 # What each part, itself from 0 to 1, contributes to `anomaly_score`.
-WEIGHTS = {"size": 0.45, "timing": 0.2, "counterparty": 0.25, "drain": 0.1}
+WEIGHTS = {"size": 0.45, "timing": 0.15, "counterparty": 0.25, "drain": 0.1, "dust": 0.05}
 
 # The neutral expectation: how many transfers it is worth, and its variance of log amounts.
 _PRIOR_TRANSFERS = 3
@@ -28,15 +28,19 @@ _WATCHES_PER_DAY = 6
 
 
 def transfer_anomaly_scores(transfers: DataFrame, opening: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every transfer with an `anomaly_score` from 0 to 1, its four parts and its `main_reason`.
+    """Every distinct transfer with an `anomaly_score` from 0 to 1, its five parts and its `main_reason`.
 
-    - `size_score`: how far the amount is from those the sender usually sends
+    - `size_score`: how far the amount is above those the sender usually sends
     - `timing_score`: how rarely the sender is active in that four-hour watch of the day
     - `counterparty_score`: how new the receiver is to a sender that keeps to known ones; halved
       if the receiver is a listed service
     - `drain_score`: how much it takes of all that the sender ever had
+    - `dust_score`: how far the amount is below the usual ones, as zero or test payments are. These
+      are valid and put nothing at risk, so it weighs least.
+
+    A transfer that was delivered several times is scored, and shapes its sender's habits, once.
     """
-    rows = transfers.withColumns(
+    rows = materialize(transfers.distinct()).withColumns(
         {
             "size": F.log1p(F.abs("amount")),
             "watch": (utc_hour("block_timestamp") * _WATCHES_PER_DAY / 24).cast("int"),
@@ -48,10 +52,11 @@ def transfer_anomaly_scores(transfers: DataFrame, opening: DataFrame, labels: Da
     compared = label_counterparties(salted_join(rows, habits, pair), labels)
 
     parts = {
-        "size": _size_score(),
+        "size": _size_score(direction=1),
         "timing": _timing_score(),
         "counterparty": _counterparty_score(),
         "drain": _drain_score(),
+        "dust": _size_score(direction=-1),
     }
     weighted = {name: weight * F.col(f"{name}_score") for name, weight in WEIGHTS.items()}
     main = F.greatest(
@@ -91,13 +96,13 @@ def _sender_habits(rows: DataFrame, pairs: DataFrame, opening: DataFrame) -> Dat
     )
 
 
-def _size_score() -> Column:
-    """One half at three standard deviations, which are the wider the shorter the history."""
+def _size_score(direction: int) -> Column:
+    """One half at three standard deviations up or down, which are the wider the shorter the history."""
     size, others = F.col("size"), F.col("other_sends")
     mean = F.coalesce(ratio(F.col("size_sum") - size, others), size)
     scatter = F.greatest(F.col("size_squares") - size * size - others * mean * mean, F.lit(0.0))
     variance = (scatter + _PRIOR_TRANSFERS * _PRIOR_VARIANCE) / (others + _PRIOR_TRANSFERS)
-    z_squared = F.pow(size - mean, 2) / variance * others / (others + 1)
+    z_squared = F.pow(F.greatest(direction * (size - mean), F.lit(0.0)), 2) / variance * others / (others + 1)
     return z_squared / (z_squared + 3**2)
 
 

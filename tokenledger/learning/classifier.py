@@ -1,5 +1,6 @@
 """The yes-or-no model that the wallet predictions share."""
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -9,6 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+_MAX_ITERATIONS = 1_000
+
 
 @dataclass(frozen=True)
 class Prediction:
@@ -38,7 +43,9 @@ def learn_score(examples: DataFrame, outcome: Column) -> Column:
     labelled = examples.select(
         array_to_vector(F.col("features")).alias("features"), outcome.cast("double").alias("label")
     )
-    model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5).fit(labelled)
+    model = LogisticRegression(regParam=0.01, maxIter=_MAX_ITERATIONS, tol=1e-5).fit(labelled)
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        log.warning("the regression had not converged after %d iterations", _MAX_ITERATIONS)
     terms = [f"{weight}D * features[{place}]" for place, weight in enumerate(model.coefficients)]
     return 1 / (1 + F.exp(-F.expr(" + ".join(terms)) - model.intercept))
 

@@ -1,58 +1,76 @@
 """An outlook for the number of transfers per day."""
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenledger.config import Period
-from tokenledger.operators.days import by_day, pad_days
+from tokenledger.operators.days import pad_days
 
 BASELINE_DAYS = 28
 
-# How many of the latest days each part of the model is learned from.
-_WEEKDAY_DAYS, _TREND_DAYS, _LEVEL_DAYS = 140, 42, 21
-
 # Growth is measured between days this far apart, which share their weekday.
 _TREND_STRIDE = 28
 
+# The weight of the latest day. Weights are whole numbers, and no day has less than 1.
+_FULL_WEIGHT = 1_000_000
+
+
+class HalfLives(NamedTuple):
+    """For each part of the model, the age in days at which a day counts half as much as the latest."""
+
+    level: float = 7
+    trend: float = 21
+    weekday: float = 70
+
 
 def forecast_daily_transfers(
-    transfers: DataFrame, period: Period, horizon_days: int = 14, cutoff: date | None = None
+    transfers: DataFrame,
+    period: Period,
+    horizon_days: int = 14,
+    cutoff: date | None = None,
+    half_lives: HalfLives = HalfLives(),
 ) -> DataFrame:
     """A forecast for the days from `cutoff` on, beside their actual count and a flat baseline.
 
     By default these are the period's last days, to show how good the forecast is; pass the
-    period's end to look ahead. Only earlier days are learned from.
+    period's end to look ahead. All earlier days are learned from, the recent ones weighing most.
 
-    The model is a level, a growth rate and a factor per weekday. Each is a median of logarithms,
-    so that an airdrop does not bend it, and days without any row are taken for gaps.
+    The model is a level, a growth rate and a factor per weekday. Each is a weighted median of
+    logarithms, so that an airdrop does not bend it, and days without any row are taken for gaps.
     """
     cutoff = cutoff or period.end - timedelta(days=horizon_days)
-    first, last = cutoff - timedelta(_WEEKDAY_DAYS), cutoff + timedelta(horizon_days - 1)
-    daily = (
-        pad_days(transfers.where(F.col("transfer_date").between(first, last)), first, last)
-        .groupBy("transfer_date")
-        .agg((F.count("*") - 1).alias("actual_count"))
-    )
+    first, last = cutoff - timedelta(BASELINE_DAYS), cutoff + timedelta(horizon_days - 1)
+    rows = transfers.where(F.col("transfer_date") <= last).withColumn("is_row", F.lit(True))
+    daily = pad_days(rows, first, last).groupBy("transfer_date").agg(F.count("is_row").alias("actual_count"))
 
-    day, count = F.datediff("transfer_date", F.lit(cutoff)), F.col("actual_count")
-    all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.weekday("transfer_date"))
+    day, count = F.col("day"), F.col("actual_count")
     height, growth, weekday = F.col("height"), F.col("growth"), F.col("weekday")
-    rise = (height - F.lag(height, _TREND_STRIDE).over(by_day())) / _TREND_STRIDE
-    bump = height - F.avg(height).over(by_day().rowsBetween(-3, 3))
-    level = F.median(F.when(day >= -_LEVEL_DAYS, height - growth * day - weekday)).over(all_days)
+    all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.weekday("transfer_date"))
+
+    def median(value: Column | str, half_life: float) -> Column:
+        weight = 1 + F.floor(_FULL_WEIGHT * F.pow(2, F.least(day, F.lit(0)) / half_life))
+        return F.percentile(value, 0.5, weight)
+
+    def mean_height(start: int, end: int) -> Column:
+        return F.avg(height).over(Window.orderBy(day).rangeBetween(start, end))
+
+    rise = (height - mean_height(-_TREND_STRIDE, -_TREND_STRIDE)) / _TREND_STRIDE
+    level = median(height - growth * day - weekday, half_lives.level).over(all_days)
     baseline = F.avg(F.when(day.between(-BASELINE_DAYS, -1), count)).over(all_days)
     return (
-        daily.withColumn("height", F.when((day < 0) & (count > 0), F.ln(count)))
-        .withColumns({"rise": F.when(day >= -_TREND_DAYS, rise), "bump": bump})
-        .withColumn("weekday", F.coalesce(F.median("bump").over(same_weekday), F.lit(0.0)))
-        .withColumn("growth", F.coalesce(F.median("rise").over(all_days), F.lit(0.0)))
+        daily.withColumn("day", F.datediff("transfer_date", F.lit(cutoff)))
+        .withColumn("height", F.when((day < 0) & (count > 0), F.ln(count)))
+        .withColumns({"rise": rise, "bump": height - mean_height(-3, 3)})
+        .withColumn("weekday", F.coalesce(median("bump", half_lives.weekday).over(same_weekday), F.lit(0.0)))
+        .withColumn("growth", F.coalesce(median("rise", half_lives.trend).over(all_days), F.lit(0.0)))
         .select(
             "transfer_date",
             count,
             baseline.alias("baseline_count"),
             F.coalesce(F.exp(level + growth * day + weekday), baseline).alias("forecast_count"),
         )
-        .where(day >= 0)
+        .where(F.col("transfer_date") >= cutoff)
     )

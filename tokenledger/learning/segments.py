@@ -1,5 +1,6 @@
 """Usage segments of wallets."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -11,6 +12,8 @@ from tokenledger.operators.adoption import appearances
 from tokenledger.sources.scratch import materialize, materialized
 from tokenledger.together import run_together
 
+log = logging.getLogger(__name__)
+
 # The features, as aggregates over a wallet's legs.
 FEATURES = {
     "ln_sent_count": "log1p(count_if(is_sender))",
@@ -19,7 +22,9 @@ FEATURES = {
     "ln_received_amount": "log1p(sum(abs(received)))",
 }
 
-_CELLS_PER_DEVIATION = 20
+# Centres count as settled once they move by less than this.
+_TOLERANCE = 1e-4
+_MAX_ITERATIONS = 1_000
 
 
 def segment_wallets(transfers: DataFrame, segments: int = 5, restarts: int = 4) -> DataFrame:
@@ -33,14 +38,17 @@ def segment_wallets(transfers: DataFrame, segments: int = 5, restarts: int = 4)
         .groupBy("wallet_address")
         .agg(*(F.expr(feature).alias(name) for name, feature in FEATURES.items()))
     )
-    spread = wallets.agg(F.greatest(*map(F.stddev_pop, FEATURES))).first()[0]
-    if not spread:
-        return wallets.withColumn("segment", F.lit(0))
-
-    with materialized(_grid_cells(wallets, spread / _CELLS_PER_DEVIATION)) as cells:
-        kmeans = KMeans(k=min(segments, cells.count()), weightCol="wallets", maxIter=50, tol=spread / 1_000)
-        fits = [partial(kmeans.fit, _as_points(cells), {kmeans.seed: seed}) for seed in range(restarts)]
+    # Wallets with the same features, of which an airdrop makes many, are one weighted point.
+    with materialized(wallets.groupBy(*FEATURES).agg(F.count("*").alias("wallets"))) as points:
+        if (distinct := points.count()) < 2:
+            return wallets.withColumn("segment", F.lit(0))
+        kmeans = KMeans(
+            k=min(segments, distinct), weightCol="wallets", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
+        )
+        fits = [partial(kmeans.fit, _as_points(points), {kmeans.seed: seed}) for seed in range(restarts)]
         model = min(run_together(wallets.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        log.warning("wallet segments had not settled after %d iterations", _MAX_ITERATIONS)
 
     usage = [centre.sum() for centre in model.clusterCenters()]
     lightest_first = sorted(range(len(usage)), key=usage.__getitem__)
@@ -48,11 +56,5 @@ def segment_wallets(transfers: DataFrame, segments: int = 5, restarts: int = 4)
     return model.transform(_as_points(wallets)).select(*wallets.columns, segment.cast("int").alias("segment"))
 
 
-def _grid_cells(wallets: DataFrame, width: float) -> DataFrame:
-    """Near-identical wallets as one weighted point, so that fitting hardly grows with their number."""
-    cells = wallets.groupBy(*(F.floor(F.col(name) / width).alias(f"{name}_cell") for name in FEATURES))
-    return cells.agg(F.count("*").alias("wallets"), *(F.avg(name).alias(name) for name in FEATURES))
-
-
 def _as_points(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))

@@ -17,8 +17,8 @@ log = logging.getLogger(__name__)
 # Active days are also counted with weights that halve over each of these numbers of days.
 HALF_LIVES = (7, 30, 90)
 
-# Ages beyond this say no more about a wallet, and are often just a wrong date.
-_MAX_AGE_DAYS = 365
+# The date of a log whose time was missing. Such a row shows activity, but not when.
+_UNDATED = date(1970, 1, 1)
 
 
 def predict_wallet_return(transfers: DataFrame, period: Period, horizon_days: int = 30) -> Prediction:
@@ -53,7 +53,7 @@ def predict_wallet_return(transfers: DataFrame, period: Period, horizon_days: in
 def _as_of(wallet_days: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
     """What was known of each wallet before the cutoff, and whether it was active soon after."""
     is_past = F.col("transfer_date") < cutoff
-    age = F.when(is_past, F.least(F.datediff(F.lit(cutoff), "transfer_date"), F.lit(_MAX_AGE_DAYS)))
+    age = F.when(is_past & (F.col("transfer_date") != _UNDATED), F.datediff(F.lit(cutoff), "transfer_date"))
     sends, legs, log_sizes = (
         total(F.when(is_past, F.col(name))) for name in ("sends", "legs", "log_sizes")
     )
@@ -61,6 +61,7 @@ def _as_of(wallet_days: DataFrame, cutoff: date, horizon: timedelta) -> DataFram
         F.log1p(F.min(age)),
         F.log1p(F.max(age) - F.min(age)),
         F.log1p(F.count(age)),
+        F.count(age) == 0,
         *(F.log1p(F.sum(F.pow(0.5, age / days))) for days in HALF_LIVES),
         F.log1p(legs),
         F.try_divide(sends, legs),
