@@ -5,7 +5,7 @@ All of it is made up for the tests, including the deliberately corrupted logs an
 
 import json
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -73,6 +73,7 @@ def write_awkward_ledger(folder: Path, seed: int = 1) -> str:
             {"address": _any_case(rng, wallet), "kind": rng.choice(["institution", "retail", None])}
             for wallet in rng.choices(WALLETS, k=80)
         ],
+        transfer_feed=awkward_feed(rng, transfers[:600]),
     )
 
 
@@ -122,6 +123,24 @@ def awkward_refetches(rng: random.Random, transfers: list[dict]) -> list[dict]:
     ]
 
 
+def awkward_feed(rng: random.Random, transfers: list[dict]) -> list[dict]:
+    """Deliveries around each day's close, some repeated in another spelling, and many between look-alikes."""
+    alike = [f"0xbeef{number:032x}{end}" for number in range(9) for end in ("0001", "000a")]
+    rows = []
+    for row in transfers:
+        if rng.random() < 0.4:
+            sender, receiver = rng.sample([rng.choice([HUB, *alike[:2]]), rng.choice(alike)], 2)
+            amount = Decimal(rng.choice(["-1", "0", "0", "0.5", "1", "1.000001", "70"]))
+            row = row | {"from_address": sender, "to_address": receiver, "amount": amount}
+        midnight = datetime.combine(row["transfer_date"], START.timetz())
+        for seconds in rng.choices(
+            [-7, 40_000.5, 89_999, 90_000, 90_000.5, 400_000], k=rng.choice([1, 1, 3])
+        ):
+            arrival = {"arrived_at": midnight + timedelta(seconds=seconds), "delivery_id": len(rows)}
+            rows.append(row | arrival | {"to_address": _any_case(rng, row["to_address"])})
+    return rows
+
+
 def awkward_logs(rng: random.Random, transfers: list[dict]) -> list[dict]:
     """The transfers' raw logs, half of them damaged in one field."""
     logs = []

@@ -1,9 +1,12 @@
 """Extracting, decoding and loading, and what happens when their input is wrong."""
 
 import logging
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -28,7 +31,7 @@ from tokenledger.plans import fetching, fetching_sql
 from tokenledger.plans import ingest as plans
 from tokenledger.sources.datasets import read_raw_logs
 from tokenledger.sources.inputs import InputFolder
-from tokenledger.sources.schemas import API_LOGS, RAW_LOGS
+from tokenledger.sources.schemas import API_LOGS, DECODED_TRANSFERS, RAW_LOGS
 
 A, B = address(0xA), address(0xB)
 
@@ -121,6 +124,56 @@ def test_raw_logs_may_have_the_api_names_but_no_column_may_be_missing(spark, tmp
         read_raw_logs(spark, str(tmp_path / "incomplete"))
 
 
+def test_a_missing_column_is_never_read_as_null(spark, warehouse, tmp_path):
+    path, inputs = str(tmp_path / "decoded_transfers"), InputFolder(spark, str(tmp_path))
+    frame(spark, "decoded_transfers", [transfer(A, B, 5)]).drop("is_burn").write.parquet(path)
+    for read in (inputs.read, inputs.stream, lambda table: warehouse.attach(table, path, DECODED_TRANSFERS)):
+        with pytest.raises(ValueError, match="is_burn"):
+            read("decoded_transfers")
+
+
+def test_another_decoders_file_loads_through_a_mapping(cluster_like, warehouse, tmp_path):
+    rows = [transfer(A.upper(), " b", amount, second=0.5) for amount in ("0.29", "-999999999.999999", "0")]
+    warehouse = replace(warehouse, spark=cluster_like)
+
+    def load(name: str, columns: dict, **changes):
+        theirs = [
+            row | {"amount": float(row["amount"]), "transfer_date": START.replace(tzinfo=None)} | changes
+            for row in rows
+        ]
+        pq.write_table(
+            pa.Table.from_pylist(theirs).rename_columns({"block_timestamp": "at"}), tmp_path / name
+        )
+        return ingest.import_export(warehouse, str(tmp_path / name), columns)
+
+    mapping, expected = {"block_timestamp": "at"}, frame(cluster_like, "decoded_transfers", rows)
+    assert_same_rows(load("good", mapping), expected)
+    zoneless = rows[0]["block_timestamp"].replace(tzinfo=None)
+    assert_same_rows(load("other-times", mapping, block_timestamp=zoneless, transfer_date=START), expected)
+    with pytest.raises(ValueError, match="block_timestamp"):
+        load("unmapped", {})
+    for name, value in [("amount", float("nan")), ("log_index", 1.5)]:
+        with pytest.raises((Py4JJavaError, PySparkException), match=f"cannot convert {name}"):
+            load(name, mapping, **{name: value})
+    assert_same_rows(warehouse.read(ingest.TRANSFER_TABLE).select(*expected.columns), expected)
+
+
+def test_tokens_with_eighteen_decimals_lose_no_digit(spark, tmp_path):
+    def log(sender, receiver, units, day, contract=A):
+        return raw_log(transfer(sender, receiver, 0, day), address=contract, data=hex(units))
+
+    huge = 2 * 10**37
+    rows = [log(ZERO_ADDRESS, A, huge, 0)] * 5 + [log(A, ZERO_ADDRESS, 1, 0)]
+    rows += [log(A, ZERO_ADDRESS, huge, 1)] * 5
+    folder = write_ledger(tmp_path, raw_logs=[*rows, log(ZERO_ADDRESS, A, 7, 2, contract=B.upper())])
+    days = records(plans.multi_token_daily_metrics(spark, folder, decimals={B: 0}).orderBy("transfer_date"))
+    assert [(day["minted_amount"], day["burned_amount"], day["net_issued"]) for day in days] == [
+        (None, Decimal("1E-18"), Decimal("9" * 20 + "." + "9" * 18)),
+        (0, None, Decimal("-1E-18")),
+        (7, 0, 7),
+    ]
+
+
 def test_a_load_replaces_the_table_unless_its_input_is_wrong(spark, warehouse, tmp_path):
     old, new = [transfer(A, B, 1, day=0)], [transfer(B, A, 2, day=1)] * 2
     for name, rows in [("old", old), ("new", new), ("again", new)]:

@@ -1,6 +1,7 @@
 """Publishing, checking and rebuilding the models."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -34,6 +35,21 @@ def test_published_models_equal_their_queries_from_any_session(spark, cluster_li
         assert_same_rows(cluster_like.table(warehouse.name(name)), QUERIES[name](spark, folder))
 
 
+def test_answers_are_parsed_once_and_each_view_is_computed_once(spark, warehouse, data_root, monkeypatch):
+    scans, writer = Counter(), type(spark.range(0)).write
+
+    def counting_writer(rows):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        scans.update(ledger=plan.count(".decoded_transfers["), answers=plan.count("from_json"))
+        return writer.fget(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(counting_writer))
+    QUERIES["extract_transfer_logs"](spark, str(data_root / "sf0.001"), warehouse=warehouse)
+    publishing.rebuild_from_raw_logs(spark, str(data_root / "sf0.001"), warehouse=warehouse)
+    # Three aggregate views, the large transfers, and the checks of the staged rows.
+    assert scans == {"answers": 1, "ledger": 5}
+
+
 def test_each_planted_fault_is_found_by_its_own_check(spark):
     repeated = transfer(A, B, 1)
     # Made-up faults. The last row is not hex, which the format checks let pass.

@@ -23,6 +23,7 @@ WITHOUT_SQL = {
     "segment_wallets",
     "transfer_anomaly_scores",
     "wallet_communities",
+    "weekly_compliance_report",
 }
 
 

@@ -6,7 +6,9 @@ import pytest
 
 from tests.awkward_ledger import awkward_opening, awkward_refetches, awkward_transfers
 from tests.support import address, assert_same_rows, by_key, frame, refetch, run_sql, transfer, write_ledger
-from tokenledger.plans import publishing, publishing_sql
+from tokenledger import cli
+from tokenledger.plans import ingest, publishing, publishing_sql
+from tokenledger.sources.inputs import InputFolder
 from tokenledger.sources.warehouse import DATE_COLUMN, Warehouse
 
 A, B = address(0xA), address(0xB)
@@ -42,11 +44,12 @@ def test_a_merge_rewrites_only_the_dates_it_touches(spark, warehouse, corrected_
     set_aside = spark.read.parquet(warehouse.path("quarantine/refetches_without_hash"))
     assert by_key(set_aside, "fetch_id", "amount") == {7: 70}
 
-    untouched = spark.read.parquet(warehouse.path(f"decoded_transfers/{DATE_COLUMN}=2025-10-01"))
+    stored_files = InputFolder(spark, warehouse.location).path("decoded_transfers")
+    untouched = spark.read.parquet(f"{stored_files}/{DATE_COLUMN}=2025-10-01")
     again = publishing.merge_refetched_transfers(spark, corrected_ledger, warehouse)
-    assert_same_rows(again.drop("origin"), merged.drop_columns("origin"))
+    assert_same_rows(again, merged)
     # This would fail if the files listed before the second merge had been replaced.
-    assert by_key(untouched, "amount", "origin") == {1: "kept"}
+    assert by_key(untouched, "amount", "to_address") == {1: B}
 
 
 def test_a_merge_that_dies_half_way_loses_nothing(spark, warehouse, corrected_ledger, monkeypatch):
@@ -80,3 +83,32 @@ def test_refreshing_as_refetches_pile_up_equals_a_rebuild(spark, warehouse, tmp_
         )
         refreshed = getattr(publishing, name)(spark, folder, warehouse)
         assert_same_rows(refreshed, run_sql(folder, getattr(publishing_sql, name.upper())))
+
+
+@pytest.mark.parametrize("is_loaded", [True, False])
+def test_jobs_follow_each_other_on_one_database(
+    spark, warehouse, corrected_ledger, tmp_path, capsys, is_loaded
+):
+    # The tables lie outside the database's own folder, which dropping the database would delete.
+    warehouse = Warehouse.open(spark, warehouse.database, str(tmp_path / "tables"))
+
+    def published_balance() -> int:
+        publishing.publish_marts(spark, corrected_ledger, warehouse=warehouse)
+        return by_key(warehouse.read("wallet_dimension"), "wallet_address", "current_balance")[B]
+
+    if is_loaded:
+        ingest.load_transfer_table(spark, corrected_ledger, warehouse)
+        publishing.merge_refetched_transfers(spark, corrected_ledger, warehouse)
+        assert published_balance() == 1 + 2 + 30 + 40 - 60
+        later = write_ledger(tmp_path / "later", refetched_transfers=[refetch(transfer(A, B, 5, day=1), 8)])
+        origins = by_key(publishing.merge_refetched_transfers(spark, later, warehouse), "amount", "origin")
+        assert origins == {1: "kept", 2: "kept", 30: "updated", 40: "updated", 60: "inserted", 5: "inserted"}
+    assert published_balance() == 18
+
+    # As in a new process without a lasting catalog, only the files are left.
+    spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
+    database = ["--database", warehouse.database, "--location", warehouse.location]
+    # Only the merge removes the repeated row, on which a check fails.
+    assert cli.main(["check", *database]) == (0 if is_loaded else cli.CHECKS_FAILED)
+    assert cli.main(["report", *database]) == 0
+    assert ": 18 tokens (100.0%)" in capsys.readouterr().out

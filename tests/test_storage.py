@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import START, address, by_key, frame, records, transfer
+from tokenledger.plans.ledger import Ledger
 from tokenledger.sources import scratch
+from tokenledger.sources.batch_log import BatchLog
 from tokenledger.sources.datasets import write_dataset
 from tokenledger.sources.keyed_table import KeyedTable
 from tokenledger.sources.schemas import DECODED_TRANSFERS
@@ -67,6 +69,34 @@ def test_a_failed_write_to_a_keyed_table_is_never_seen(spark, tmp_path):
     assert sorted(row["id"] for row in records(table.read())) == [0, 1, 2]
 
 
+def test_a_failed_write_or_check_leaves_the_earlier_table(spark, warehouse):
+    def refuse(rows):
+        raise ValueError("not what was sent")
+
+    for size in (1, 2, 3):
+        warehouse.replace_table("numbers", spark.range(size))
+        with pytest.raises(Exception, match="executor lost"):
+            warehouse.replace_table("numbers", spark.range(9).where("id < 8 OR raise_error('executor lost')"))
+        with pytest.raises(ValueError, match="not what was sent"):
+            warehouse.replace_table("numbers", spark.range(9), verify=refuse)
+        assert warehouse.read("numbers").count() == size
+    spark.sql(f"DROP TABLE {warehouse.name('numbers')}")
+    assert warehouse.restore("numbers") and warehouse.read("numbers").count() == 3
+
+
+def test_a_batch_log_keeps_its_folders_few_and_takes_no_batch_twice(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), StructType.fromDDL("id long"))
+    for batch_id in (*range(8), 7, *range(8, 34), 33):
+        log.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert sorted(row["id"] for row in records(log.read())) == list(range(34))
+    assert sum(path.is_dir() for path in tmp_path.iterdir()) == 6
+
+
+def test_a_query_without_a_database_keeps_to_one_of_its_own(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    assert ledger.target(None, "publish") == ledger.target(None, "publish") != ledger.target(None, "merge")
+
+
 def test_replacing_dates_can_add_change_and_empty_them(spark, warehouse):
     rows = frame(spark, "decoded_transfers", [transfer(A, B, day, day) for day in (0, 1, 2)])
     warehouse.replace_table("moves", rows, [DATE_COLUMN])

@@ -17,7 +17,9 @@ from tests.support import (
     assert_same_rows,
     by_key,
     frame,
+    raw_log,
     run_sql,
+    staged,
     transfer,
     write_ledger,
 )
@@ -25,7 +27,10 @@ from tokenledger.config import DEFAULTS, ZERO_ADDRESS
 from tokenledger.plans import streams, streams_sql
 from tokenledger.sources import inputs
 from tokenledger.sources.datasets import write_dataset
+from tokenledger.sources.keyed_table import KeyedTable
+from tokenledger.sources.schemas import API_LOGS
 from tokenledger.streaming import jobs
+from tokenledger.streaming.daily_close import late_transfers
 from tokenledger.streaming.runner import StreamJob
 
 A, B = address(0xA), address(0xB)
@@ -94,6 +99,46 @@ def test_shuffled_batches_with_a_crash_equal_the_batch_result(
     assert_same_rows(query(spark, str(inbox), warehouse=warehouse), expected)
 
 
+def test_the_daily_close_survives_a_crash_and_stores_each_late_transfer_once(
+    spark, warehouse, tables, tmp_path, monkeypatch
+):
+    feed = awkward_ledger.awkward_feed(random.Random(6), tables["decoded_transfers"])
+    folder, replace_days = write_ledger(tmp_path / "input", transfer_feed=feed), KeyedTable.replace
+
+    def die_in_the_second_batch(table, rows):
+        if table.exists():
+            raise ConnectionError("died before the commit")
+        replace_days(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="before the commit"):
+        patch.setattr(KeyedTable, "replace", die_in_the_second_batch)
+        streams.stream_daily_close(spark, folder, warehouse)
+    days = streams.stream_daily_close(spark, folder, warehouse).toArrow()
+    assert_same_rows(days, run_sql(folder, streams_sql.STREAM_DAILY_CLOSE))
+    late = late_transfers(frame(spark, "transfer_feed"), warehouse.path("streams/daily_close_replay"))
+    assert late.read().count() == sum(days["late_count"].to_pylist()) > 0
+
+
+def test_opening_holders_are_listed_before_any_file_arrives(spark, tmp_path):
+    deliver(tmp_path, "opening_balances", [{"address": A, "balance": 5}])
+    (tmp_path / "decoded_transfers").mkdir()
+    balances = streams.stream_wallet_balances(spark, str(tmp_path))
+    assert by_key(balances, "wallet_address", "current_balance") == {A: 5}
+
+
+def test_logs_may_arrive_under_the_api_names_but_with_no_column_missing(spark, warehouse, tmp_path):
+    rows = [transfer(A, B, 1, tx_hash=None), transfer(A, B, 2, day=3), transfer(A, B, 3)]
+    logs = arrow_table("raw_logs", map(raw_log, rows))
+    deliver(tmp_path, "raw_logs", logs[:1].to_pylist())
+    pq.write_table(logs[1:2].rename_columns(API_LOGS.names), tmp_path / "raw_logs/as-answered.parquet")
+    assert_same_rows(
+        streams.stream_ingest_logs(spark, str(tmp_path), warehouse=warehouse), staged(spark, rows[:2])
+    )
+    pq.write_table(logs[2:].drop_columns("time_stamp"), tmp_path / "raw_logs/short.parquet")
+    with pytest.raises(StreamingQueryException, match="has no time_stamp"):
+        streams.stream_ingest_logs(spark, str(tmp_path), warehouse=warehouse)
+
+
 def test_an_outflow_alert_spans_midnight_and_batches(spark, warehouse, tmp_path):
     deliver(tmp_path, "decoded_transfers", [transfer(A, B, 600_000, day=1, second=60)])
     assert streams.stream_outflow_alerts(spark, str(tmp_path), warehouse).isEmpty()

@@ -5,8 +5,10 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from tokenledger.config import DEFAULTS, Settings
-from tokenledger.jobs import marts, rebuild, weekly
+from tokenledger.jobs import dashboard, ingest, marts, rebuild, weekly
 from tokenledger.plans.catalog import QUERIES, SUBJECTS, queries_of
 from tokenledger.session import build_session
 from tokenledger.sources.warehouse import Warehouse
@@ -50,11 +52,7 @@ def _run(options: argparse.Namespace) -> int:
         "interval": options.interval,
     }
     result = query(spark, options.data, **{name: offered[name] for name in offered.keys() & accepted})
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
-    return 0
+    return _deliver(result, options)
 
 
 def _rebuild(options: argparse.Namespace) -> int:
@@ -65,52 +63,84 @@ def _rebuild(options: argparse.Namespace) -> int:
     )
     outcome.models.show(truncate=False)
     if options.report:
-        print(weekly.weekly_report(warehouse))
+        print(weekly.weekly_report(warehouse, options.settings.period))
     return 0 if outcome.passed else CHECKS_FAILED
 
 
 def _check(options: argparse.Namespace) -> int:
     """Run the data checks on the published models."""
-    checks = marts.check_models(marts.read_models(_published(options)))
+    warehouse = _warehouse(options)
+    marts.restore_catalog(warehouse, options.settings.token)
+    checks = marts.check_models(marts.read_models(warehouse))
     return 0 if checks.passed else CHECKS_FAILED
 
 
 def _report(options: argparse.Namespace) -> int:
     """Print the weekly report on the published marts."""
-    print(weekly.weekly_report(_published(options)))
+    print(weekly.weekly_report(_warehouse(options), options.settings.period))
     return 0
 
 
-def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse.open(build_session(), options.database, options.location)
+def _panel(options: argparse.Namespace) -> int:
+    """Show or save one panel of the dashboard, from the published marts alone."""
+    return _deliver(dashboard.serve_panel(_warehouse(options), options.panel), options)
 
 
-def _published(options: argparse.Namespace) -> Warehouse:
-    warehouse = _warehouse(options)
-    marts.restore_catalog(warehouse, options.settings.token)
-    return warehouse
+def _import(options: argparse.Namespace) -> int:
+    """Replace the transfer table with another decoder's Parquet export."""
+    ingest.import_export(_warehouse(options), options.path, dict(options.column))
+    return 0
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+    return 0
+
+
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse.open(build_session(), options.database, options.location)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tokenledger", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands = {"list": _list, "run": _run, "rebuild": _rebuild, "check": _check, "report": _report}
+    commands = {
+        "list": _list,
+        "run": _run,
+        "import": _import,
+        "rebuild": _rebuild,
+        "check": _check,
+        "report": _report,
+        "panel": _panel,
+    }
     parsers = {name: subparsers.add_parser(name, help=run.__doc__) for name, run in commands.items()}
     for name, command in commands.items():
         parsers[name].set_defaults(command=command)
 
     for name in ("run", "rebuild"):
         parsers[name].add_argument("--data", required=True, help="the folder of input tables")
-    for name in ("run", "rebuild", "check", "report"):
+    for name in commands.keys() - {"list"}:
         add = parsers[name].add_argument
         add("--settings", type=Settings.from_toml, default=DEFAULTS, help="a TOML file of settings")
         add("--database", required=name != "run", help="the database of tables and views")
         add("--location", help="the database's folder (default: the catalog's choice)")
 
+    for name in ("run", "panel"):
+        add = parsers[name].add_argument
+        add("--output", help="a new folder for the whole result, as Parquet")
+        add("--rows", type=int, default=20, help="how many rows to show without --output")
+
+    parsers["panel"].add_argument("panel", choices=dashboard.PANELS)
+
+    add = parsers["import"].add_argument
+    add("path", help="the export's file or folder")
+    add("--column", nargs=2, action="append", default=[], metavar=("OURS", "THEIRS"), help="a renamed column")
+
     add = parsers["run"].add_argument
     add("query", choices=QUERIES, metavar="QUERY", help="a name from the list command")
-    add("--output", help="a new folder for the whole result, as Parquet")
-    add("--rows", type=int, default=20, help="how many rows to show without --output")
     add("--interval", help="keep a stream running, with a batch every so often: '1 minute'")
 
     add = parsers["rebuild"].add_argument

@@ -14,6 +14,9 @@ ZERO_ADDRESS = "0x0000000000000000000000000000000000000000"
 AMOUNT_PRECISION = 38
 AMOUNT_SCALE = 6
 
+# The most decimals of a token that is only compared with others, for which amounts stay in base units.
+MAX_DECIMALS = 18
+
 
 @dataclass(frozen=True)
 class TokenSpec:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 LONG_DIGITS = 15
 _CONV_DIGITS = 16
 
+# The most that always fit a decimal(38,0).
+DECIMAL_DIGITS = _CONV_DIGITS + LONG_DIGITS
+
 
 def is_hex(column: str, max_digits: int | None = None) -> Column:
     """Whether a column holds a hex number, of at most `max_digits` digits after leading zeros.
@@ -28,8 +31,7 @@ def hex_to_long(column: str, max_digits: int = LONG_DIGITS) -> Column:
 
 def hex_to_decimal(column: str) -> Column:
     """The value of a hex number of at most 31 digits, as a decimal(38,0)."""
-    width = _CONV_DIGITS + LONG_DIGITS
-    high = F.substring(_digits(column, zeros=width), -width, _CONV_DIGITS)
+    high = F.substring(_digits(column, zeros=DECIMAL_DIGITS), -DECIMAL_DIGITS, _CONV_DIGITS)
     low = hex_to_long(column)
     wide = _value(high, "decimal(20,0)") * 16**LONG_DIGITS + low
     return F.when(high == "0" * _CONV_DIGITS, low).otherwise(wide)

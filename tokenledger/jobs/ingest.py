@@ -1,6 +1,8 @@
 """From saved API answers to the warehouse's source tables."""
 
 import logging
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -8,9 +10,11 @@ from pyspark.sql.types import StructType
 from tokenledger.config import Settings, TokenSpec
 from tokenledger.operators import logs, responses
 from tokenledger.operators.blocks import period_blocks
+from tokenledger.operators.exports import map_export
 from tokenledger.operators.staging import transfer_profile
 from tokenledger.sources import files
 from tokenledger.sources.datasets import write_dataset
+from tokenledger.sources.inputs import InputFolder
 from tokenledger.sources.schemas import DECODED_TRANSFERS, RAW_LOGS
 from tokenledger.sources.scratch import materialized
 from tokenledger.sources.warehouse import DATE_COLUMN, Warehouse
@@ -36,16 +40,21 @@ def extract_transfer_logs(
 ) -> DataFrame:
     """Land the token's raw logs for the period at `output`, and return them as stored.
 
-    Calls that failed are listed at `rejects`, with the range and page to ask for again.
+    Calls that failed are listed at `rejects`, with the range and page to ask for again. Each
+    answer is parsed once.
     """
     period = settings.period
     wanted = period_blocks(blocks, period)
     if wanted is None:
         raise ValueError(f"the block headers miss the period {period.start} to {period.end}")
-    outcomes = responses.call_outcomes(answers)
-    write_dataset(responses.failed_calls(outcomes), rejects)
-    raw = responses.flatten_log_responses(responses.drop_split_ranges(answers, outcomes, settings.fetch))
-    return write_dataset(logs.select_logs(raw.select(*RAW_LOGS.names), settings.token, wanted), output)
+    with materialized(responses.read_answers(answers)) as pages:
+        raw = responses.logs_of(responses.drop_split_ranges(pages, settings.fetch)).select(*RAW_LOGS.names)
+        _, landed = run_together(
+            answers.sparkSession,
+            lambda: write_dataset(responses.failed_calls(pages), rejects),
+            lambda: write_dataset(logs.select_logs(raw, settings.token, wanted), output),
+        )
+    return landed
 
 
 def decode_raw_logs(raw: DataFrame, output: str, quarantine: str, token: TokenSpec) -> DataFrame:
@@ -63,37 +72,71 @@ def decode_raw_logs(raw: DataFrame, output: str, quarantine: str, token: TokenSp
     return decoded
 
 
-def load_table(
-    warehouse: Warehouse, path: str, table: str = TRANSFER_TABLE, track_origin: bool = False
+def decode_all_tokens(
+    raw: DataFrame, output: str, quarantine: str, decimals: Mapping[str, int], transfer_topic: str
 ) -> DataFrame:
+    """Store the transfers of every contract at `output`, in base units, and return them as stored.
+
+    Logs that cannot be decoded go to `quarantine` with the reason.
+    """
+    decoded = logs.decode_all_tokens(raw, decimals, transfer_topic)
+    _, stored = run_together(
+        raw.sparkSession,
+        lambda: write_dataset(logs.undecodable_logs_of_all_tokens(raw, transfer_topic), quarantine),
+        lambda: write_dataset(decoded, output),
+    )
+    return stored
+
+
+def load_table(warehouse: Warehouse, path: str, table: str = TRANSFER_TABLE) -> DataFrame:
     """Replace a table with the decoded transfers at `path`, and return it once verified.
 
-    The table is partitioned by date. It is left alone if the files are missing or do not have
-    the columns of decoded transfers. With `track_origin` it gets an `origin` column, which says
-    'kept' until a merge replaces the row.
+    The table is partitioned by date. It is left alone if the files are missing, do not have the
+    columns of decoded transfers, or cannot be written in full.
     """
-    if files.overlap(warehouse.spark, path, warehouse.path(table)):
-        raise ValueError(f"cannot replace {table} while it is being read from {path}")
-    # The files' own schema is read, as a declared one would turn a missing column into nulls.
-    source = warehouse.spark.read.parquet(path)
+    source = _read_source(warehouse, path, table)
     if sorted(source.columns) != sorted(DECODED_TRANSFERS.names):
         raise LoadError(f"{path} has the columns {source.columns}, not {DECODED_TRANSFERS.names}")
-    source = source.to(StructType([DECODED_TRANSFERS[name] for name in source.columns]))
-    if track_origin:
-        source = source.selectExpr("*", "'kept' AS origin")
-
-    stored = warehouse.replace_table(table, source, partition_by=[DATE_COLUMN])
-    sent, arrived = (source.count(), source.dtypes), (stored.count(), stored.dtypes)
-    if arrived != sent:
-        raise LoadError(f"{table} should have the rows and columns {sent}, but has {arrived}")
-    log.info("loaded %d rows into %s", arrived[0], warehouse.name(table))
-    return stored
+    declared = StructType([DECODED_TRANSFERS[name] for name in source.columns])
+    return _load(warehouse, table, source.to(declared))
 
 
-def load_lookup(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    """Replace one of the `LOOKUP_TABLES`, and return it.
+def import_export(
+    warehouse: Warehouse, path: str, columns: Mapping[str, str], table: str = TRANSFER_TABLE
+) -> DataFrame:
+    """`load_table` for another decoder's files, with other column names and types.
 
-    The rows are read in full beforehand, so a mistake in a CSV file does not cost the old table.
+    `columns` gives the file's name for each column that it calls otherwise. A missing column, or a
+    value that cannot be converted, is an error that leaves the table alone.
     """
-    with materialized(rows) as parsed:
-        return warehouse.replace_table(table, parsed)
+    return _load(warehouse, table, map_export(_read_source(warehouse, path, table), columns))
+
+
+def load_lookup(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Replace one of the `LOOKUP_TABLES`, and return it. A mistake in a CSV file leaves the old one."""
+    if table not in LOOKUP_TABLES:
+        raise ValueError(f"the lookups are {', '.join(LOOKUP_TABLES)}; there is no {table!r}")
+    return warehouse.replace_table(table, rows)
+
+
+def load_lookups(warehouse: Warehouse, inputs: InputFolder) -> None:
+    """Replace both lookup tables from an input folder."""
+    loads = (partial(load_lookup, warehouse, table, inputs.read(table)) for table in LOOKUP_TABLES)
+    run_together(warehouse.spark, *loads)
+
+
+def _read_source(warehouse: Warehouse, path: str, table: str) -> DataFrame:
+    if files.overlap(warehouse.spark, path, warehouse.path(table)):
+        raise ValueError(f"cannot replace {table} while it is being read from {path}")
+    # The files' own schema is read, as a declared one would turn a missing column into nulls.
+    return warehouse.spark.read.parquet(path)
+
+
+def _load(warehouse: Warehouse, table: str, source: DataFrame) -> DataFrame:
+    def verify(stored: DataFrame) -> None:
+        sent, arrived = (source.count(), source.dtypes), (stored.count(), stored.dtypes)
+        if arrived != sent:
+            raise LoadError(f"{table} should have the rows and columns {sent}, but has {arrived}")
+        log.info("loaded %d rows into %s", arrived[0], warehouse.name(table))
+
+    return warehouse.replace_table(table, source, [DATE_COLUMN], verify)

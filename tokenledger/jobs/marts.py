@@ -14,7 +14,7 @@ from tokenledger.jobs.views import publish_views
 from tokenledger.operators import activity, compliance, concentration, staging, supply, wallets
 from tokenledger.operators.frames import stack
 from tokenledger.operators.quality import TRANSFER_RULES, Checks, quality_report
-from tokenledger.sources.schemas import DECODED_TRANSFERS, TABLES
+from tokenledger.sources.schemas import DECODED_TRANSFERS
 from tokenledger.sources.scratch import materialize
 from tokenledger.sources.warehouse import Warehouse
 from tokenledger.together import materialize_together, run_together
@@ -26,15 +26,14 @@ Relations = dict[str, DataFrame]
 
 @dataclass(frozen=True)
 class Model:
-    """How a model is published, the column whose sum vouches for it, and what must hold in it."""
+    """How a model is published, and what must hold in it."""
 
     kind: str
-    control_column: str
     checks: Checks
 
 
-def _keyed(key: str, required: str) -> Checks:
-    return Checks(not_null=(key, required), unique=key)
+def _keyed(key: str, required: str, control_column: str) -> Checks:
+    return Checks(not_null=(key, required), unique=key, control_column=control_column)
 
 
 _TRANSFER_CHECKS = Checks(
@@ -42,43 +41,51 @@ _TRANSFER_CHECKS = Checks(
     unique="transfer_id",
     accepted_values={"transfer_type": staging.TRANSFER_TYPES},
     rules=TRANSFER_RULES,
+    control_column="amount",
+)
+_SUMMARY_CHECKS = Checks(
+    not_null=("transfer_date", "transfer_type", "daily_tx_count", "daily_volume"),
+    control_column="daily_volume",
 )
-_SUMMARY_CHECKS = Checks(("transfer_date", "transfer_type", "daily_tx_count", "daily_volume"))
-_SUPPLY_CHECKS = _keyed("transfer_date", "running_total_supply")
 
 MODELS = {
-    "stage_transfers": Model("view", "amount", _TRANSFER_CHECKS),
-    "daily_type_summary": Model("view", "daily_volume", _SUMMARY_CHECKS),
-    "running_supply": Model("view", "running_total_supply", _SUPPLY_CHECKS),
-    "wallet_activity": Model(
-        "view", "total_sent_amount", _keyed("wallet_address", "total_tx_count")
-    ),
-    "daily_supply_metrics": Model("table", "daily_net_change", _SUPPLY_CHECKS),
-    "daily_transfer_metrics": Model(
-        "table", "regular_volume", _keyed("transfer_date", "total_tx_count")
+    "stage_transfers": Model("view", _TRANSFER_CHECKS),
+    "daily_type_summary": Model("view", _SUMMARY_CHECKS),
+    "running_supply": Model("view", _keyed("transfer_date", "running_total_supply", "running_total_supply")),
+    "wallet_activity": Model("view", _keyed("wallet_address", "total_tx_count", "total_sent_amount")),
+    "daily_supply_metrics": Model(
+        "table", _keyed("transfer_date", "running_total_supply", "daily_net_change")
     ),
-    "large_transactions": Model("table", "amount", _keyed("transfer_id", "amount")),
-    "wallet_concentration": Model("table", "balance", _keyed("wallet_address", "balance_rank")),
-    "wallet_dimension": Model("table", "current_balance", _keyed("wallet_address", "wallet_label")),
+    "daily_transfer_metrics": Model("table", _keyed("transfer_date", "total_tx_count", "regular_volume")),
+    "large_transactions": Model("table", _keyed("transfer_id", "amount", "amount")),
+    "wallet_concentration": Model("table", _keyed("wallet_address", "balance_rank", "balance")),
+    "wallet_dimension": Model("table", _keyed("wallet_address", "wallet_label", "current_balance")),
 }
 
+# The views that cost a shuffle of the ledger each time they are read.
+_AGGREGATE_VIEWS = ("daily_type_summary", "running_supply", "wallet_activity")
+
 
 @dataclass(frozen=True)
 class CheckRun:
-    """The outcome of every check, and whether all of them passed."""
+    """The outcome of every check; each model's size, control total and failures; and the verdict."""
 
     report: DataFrame
+    models: DataFrame
     passed: bool
 
 
 def publish_marts(warehouse: Warehouse, token: TokenSpec) -> Relations:
     """Build the models from the warehouse's source tables, and return them as read by name.
 
-    The four upstream models become views and the five marts become tables.
+    The four upstream models become views and the five marts become tables. An aggregate view is read
+    once: the marts and the caller, who may go on to check or describe it, share that reading.
     """
+    _require(warehouse, TRANSFER_TABLE, *LOOKUP_TABLES)
+    warehouse.finish_replacement(TRANSFER_TABLE)
     views = publish_views(warehouse, token)
-    _build_marts(views, warehouse.read("wallet_labels"), warehouse.replace_table)
-    return read_models(warehouse)
+    views |= materialize_together(warehouse.spark, {name: views[name] for name in _AGGREGATE_VIEWS})
+    return views | _build_marts(views, warehouse.read("wallet_labels"), warehouse.replace_table)
 
 
 def read_models(warehouse: Warehouse) -> Relations:
@@ -88,13 +95,10 @@ def read_models(warehouse: Warehouse) -> Relations:
 
 def restore_catalog(warehouse: Warehouse, token: TokenSpec) -> None:
     """Name the stored models again, if the catalog that knew them ended with its session."""
-    if all(map(warehouse.has, MODELS)):
-        return
     stored_marts = [name for name, model in MODELS.items() if model.kind == "table"]
-    for table in (TRANSFER_TABLE, *LOOKUP_TABLES, *stored_marts):
-        if not warehouse.restore(table, TABLES.get(table)):
-            raise FileNotFoundError(f"{table} has not been stored in {warehouse.location}")
-    publish_views(warehouse, token)
+    _require(warehouse, TRANSFER_TABLE, *LOOKUP_TABLES, *stored_marts)
+    if not all(map(warehouse.has, MODELS)):
+        publish_views(warehouse, token)
 
 
 def build_models(
@@ -113,14 +117,14 @@ def build_models(
 
 
 def describe_models(relations: Mapping[str, DataFrame]) -> DataFrame:
-    """A row per model with its kind, row count and control total."""
+    """A row per model with its kind, row count and control total, where no checks are wanted."""
     return stack(
         *(
             relations[name].agg(
                 F.lit(name).alias("relation"),
                 F.lit(model.kind).alias("kind"),
                 F.count("*").alias("row_count"),
-                total(model.control_column).alias("control_total"),
+                total(model.checks.control_column).alias("control_total"),
             )
             for name, model in MODELS.items()
         )
@@ -128,16 +132,28 @@ def describe_models(relations: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def check_models(relations: Mapping[str, DataFrame]) -> CheckRun:
-    """Run every check of every model, whether or not others fail, and log the verdict."""
+    """Run all checks of each model in one reading of it, whichever fail, and log the verdict."""
     suite = {name: model.checks for name, model in MODELS.items()}
-    report = materialize(quality_report(relations, suite))
+    findings = materialize(quality_report(relations, suite))
+    report = findings.drop("row_count", "control_total")
     results = report.collect()
     failed = [result for result in results if result.failures]
     for result in failed:
         log.warning("%s fails %s on %s: %d", *result)
     level, verdict = (logging.WARNING, "FAIL") if failed else (logging.INFO, "PASS")
     log.log(level, "%s: %d of %d checks failed", verdict, len(failed), len(results))
-    return CheckRun(report, passed=not failed)
+
+    kinds = F.create_map(*(F.lit(part) for name, model in MODELS.items() for part in (name, model.kind)))
+    kind = kinds[F.col("relation")].alias("kind")
+    models = findings.groupBy("relation", kind, "row_count", "control_total")
+    failures = F.count_if(F.col("failures") > 0).alias("failed_checks"), F.sum("failures").alias("failures")
+    return CheckRun(report, models.agg(*failures), passed=not failed)
+
+
+def _require(warehouse: Warehouse, *tables: str) -> None:
+    for table in tables:
+        if not warehouse.restore(table):
+            raise FileNotFoundError(f"{table} has not been stored in {warehouse.location}")
 
 
 def _build_marts(
@@ -145,24 +161,16 @@ def _build_marts(
     labels: DataFrame,
     store: Callable[[str, DataFrame], DataFrame],
 ) -> Relations:
-    """Pass each mart to `store`. Later marts read stored ones, so no view is computed twice."""
-    marts = {}
-
-    def keep(name: str, rows: DataFrame) -> DataFrame:
-        marts[name] = store(name, rows)
-        return marts[name]
-
-    def daily_marts() -> None:
-        levels = keep("daily_supply_metrics", supply.daily_supply_metrics(upstream["running_supply"]))
-        summary = upstream["daily_type_summary"]
-        keep("daily_transfer_metrics", activity.daily_transfer_metrics(summary, levels))
-
-    def wallet_marts() -> None:
-        master = keep("wallet_dimension", wallets.wallet_dimension(upstream["wallet_activity"], labels))
-        keep("wallet_concentration", concentration.wallet_concentration(master))
-
-    def compliance_mart() -> None:
-        keep("large_transactions", compliance.large_transactions(upstream["stage_transfers"], labels))
-
-    run_together(labels.sparkSession, daily_marts, wallet_marts, compliance_mart)
-    return marts
+    """Pass the five marts to `store` at once. The aggregate views in `upstream` are computed already."""
+    levels, activities = upstream["running_supply"], upstream["wallet_activity"]
+    builders = {
+        "daily_supply_metrics": lambda: supply.daily_supply_metrics(levels),
+        "daily_transfer_metrics": lambda: activity.daily_transfer_metrics(
+            upstream["daily_type_summary"], levels
+        ),
+        "large_transactions": lambda: compliance.large_transactions(upstream["stage_transfers"], labels),
+        "wallet_concentration": lambda: concentration.wallet_concentration(activities),
+        "wallet_dimension": lambda: wallets.wallet_dimension(activities, labels),
+    }
+    tasks = (lambda name=name: store(name, builders[name]()) for name in builders)
+    return dict(zip(builders, run_together(labels.sparkSession, *tasks)))

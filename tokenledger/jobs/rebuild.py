@@ -1,38 +1,24 @@
 """The whole way from raw logs to checked marts."""
 
 import logging
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tokenledger.config import TokenSpec
 from tokenledger.jobs import ingest, marts
 from tokenledger.sources.inputs import InputFolder
-from tokenledger.sources.scratch import materialize
 from tokenledger.sources.warehouse import Warehouse
-from tokenledger.together import run_together
 
 log = logging.getLogger(__name__)
 
 STAGES = ("decode", "load", "lookups", "publish", "check")
 
 
-@dataclass(frozen=True)
-class Rebuild:
-    """A row per model with its size, control total and failures, and whether all checks passed."""
-
-    models: DataFrame
-    passed: bool
-
-
 def rebuild_from_raw_logs(
     log_folder: str,
     warehouse: Warehouse,
     token: TokenSpec,
     lookup_folder: str | None = None,
     start_at: str = STAGES[0],
-) -> Rebuild:
+) -> marts.CheckRun:
     """Decode the raw logs, load them and the lookups, publish the models and check them.
 
     `log_folder` holds `raw_logs`, and also the two lookups unless `lookup_folder` does.
@@ -47,36 +33,22 @@ def rebuild_from_raw_logs(
     lookups = InputFolder(warehouse.spark, lookup_folder or log_folder)
     decoded = warehouse.path(ingest.DECODED_FILES)
 
-    def decode() -> None:
+    def is_due(stage: str) -> bool:
+        if due := STAGES.index(stage) >= STAGES.index(start_at):
+            log.info("stage: %s", stage)
+        return due
+
+    if is_due("decode"):
         quarantine = warehouse.path(ingest.UNDECODABLE_LOGS)
         ingest.decode_raw_logs(inputs.read("raw_logs"), decoded, quarantine, token)
-
-    def load_lookups() -> None:
-        for table in ingest.LOOKUP_TABLES:
-            ingest.load_lookup(warehouse, table, lookups.read(table))
-
-    steps = {
-        "decode": decode,
-        "load": lambda: ingest.load_table(warehouse, decoded),
-        "lookups": load_lookups,
-        "publish": lambda: marts.publish_marts(warehouse, token),
-    }
-    for stage in STAGES[STAGES.index(start_at) : -1]:
-        log.info("stage: %s", stage)
-        steps[stage]()
-
+    if is_due("load"):
+        ingest.load_table(warehouse, decoded)
+    if is_due("lookups"):
+        ingest.load_lookups(warehouse, lookups)
+    if is_due("publish"):
+        models = marts.publish_marts(warehouse, token)
+    else:
+        marts.restore_catalog(warehouse, token)
+        models = marts.read_models(warehouse)
     log.info("stage: check")
-    return _check(warehouse)
-
-
-def _check(warehouse: Warehouse) -> Rebuild:
-    relations = marts.read_models(warehouse)
-    checks, sizes = run_together(
-        warehouse.spark,
-        lambda: marts.check_models(relations),
-        lambda: materialize(marts.describe_models(relations)),
-    )
-    failures = checks.report.groupBy("relation").agg(
-        F.count_if(F.col("failures") > 0).alias("failed_checks"), F.sum("failures").alias("failures")
-    )
-    return Rebuild(sizes.join(failures, "relation"), checks.passed)
+    return marts.check_models(models)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tokenledger.config import TokenSpec
 from tokenledger.functions.amounts import AMOUNT, total
 from tokenledger.jobs.ingest import TRANSFER_TABLE
+from tokenledger.jobs.marts import CheckRun, check_models, publish_marts
 from tokenledger.operators import corrections
 from tokenledger.operators.activity import daily_type_summary
 from tokenledger.operators.days import distinct_dates, on_dates
@@ -28,10 +30,15 @@ def merge_refetched_transfers(
 ) -> DataFrame:
     """Insert, update and delete events in the stored transfer table, and return it.
 
-    Only the dates that gain or lose a row are rewritten. If the table has an `origin` column,
-    it records how each row got there. Refetched rows without a hash are set aside.
+    Only the dates that gain or lose a row are rewritten. A row's `origin` says whether it is
+    'kept' from the load, or was 'updated' or 'inserted' since. Refetched rows without a hash are
+    set aside.
     """
+    if not warehouse.owns(table):
+        raise ValueError(f"{table} is missing or only attached: load it first")
     warehouse.finish_replacement(table)
+    if "origin" not in warehouse.read(table).columns:
+        warehouse.add_column(table, "origin string")
     unusable = corrections.unusable_refetches(refetched)
     write_dataset(unusable, warehouse.path("quarantine/refetches_without_hash"))
 
@@ -41,8 +48,16 @@ def merge_refetched_transfers(
         merged = corrections.apply_row_changes(stored.where(on_dates(dates)), changes)
         warehouse.replace_dates(table, dates, merged)
     log.info("merged into %s: %d dates rewritten", warehouse.name(table), len(dates))
-    extras = [name for name in stored.columns if name not in DECODED_TRANSFERS.names]
-    return warehouse.read(table).selectExpr(*DECODED_TRANSFERS.names, *extras)
+    return warehouse.read(table).selectExpr(*DECODED_TRANSFERS.names, "coalesce(origin, 'kept') AS origin")
+
+
+def refresh_marts(warehouse: Warehouse, refetched: DataFrame, token: TokenSpec) -> CheckRun:
+    """Merge the refetches into the loaded transfers, publish the models from them anew, and check these.
+
+    Running it again, also after it was cut short, ends with the same relations.
+    """
+    merge_refetched_transfers(warehouse, refetched)
+    return check_models(publish_marts(warehouse, token))
 
 
 def daily_summary_table(warehouse: Warehouse) -> KeyedTable:

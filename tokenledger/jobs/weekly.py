@@ -5,9 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tokenledger.jobs.marts import read_models
-from tokenledger.operators import reports
+from tokenledger.config import Period
+from tokenledger.jobs.dashboard import Marts
+from tokenledger.operators import compliance, reports
+from tokenledger.operators.frames import stack
 from tokenledger.operators.narrative import narrative_report
+from tokenledger.sources.scratch import materialize
 from tokenledger.sources.warehouse import Warehouse
 
 
@@ -36,9 +39,20 @@ def take_snapshot(
     return Snapshot(warehouse.replace_table("report_snapshot", figures), top_holders)
 
 
-def weekly_report(warehouse: Warehouse) -> str:
+def report_sections(
+    warehouse: Warehouse, marts: Mapping[str, DataFrame], labels: DataFrame, period: Period
+) -> DataFrame:
+    """Take a snapshot, and put it into words together with the latest week's large transfers."""
+    snapshot = take_snapshot(warehouse, marts, labels)
+    active_days = marts["daily_transfer_metrics"].select("transfer_date")
+    days = materialize(compliance.daily_threshold_counts(stack(marts["large_transactions"], active_days)))
+    weeks = compliance.weekly_large_transfers(days, period)
+    return narrative_report(snapshot.figures, snapshot.top_holders, weeks)
+
+
+def weekly_report(warehouse: Warehouse, period: Period) -> str:
     """The report on the published marts, as a Markdown document."""
-    snapshot = take_snapshot(warehouse, read_models(warehouse), warehouse.read("wallet_labels"))
-    sections = sorted(narrative_report(snapshot.figures, snapshot.top_holders).collect())
+    marts = Marts.of(warehouse)
+    sections = sorted(report_sections(warehouse, vars(marts), marts.labels, period).collect())
     parts = [f"## {section.heading}\n\n{section.body}" for section in sections]
     return "\n\n".join(["# Weekly token report", *parts])

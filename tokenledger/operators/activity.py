@@ -46,12 +46,6 @@ def daily_participants(transfers: DataFrame) -> DataFrame:
     return legs(transfers).groupBy(*PARTICIPANT_KEYS).agg(*map(F.expr, PARTICIPANT_MEASURES))
 
 
-def merge_participants(parts: DataFrame) -> DataFrame:
-    """Add up the `daily_participants` of separate batches of transfers."""
-    measures = [name for name in parts.columns if name not in PARTICIPANT_KEYS]
-    return parts.groupBy(*PARTICIPANT_KEYS).agg(*(F.sum(name).alias(name) for name in measures))
-
-
 def summarise_participants(participants: DataFrame) -> DataFrame:
     """The `daily_type_summary` of the transfers that the participants were taken from."""
     return participants.groupBy(*SUMMARY_KEYS).agg(*map(F.expr, SUMMARY_MEASURES))

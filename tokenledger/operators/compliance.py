@@ -2,17 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenledger.config import Period
-from tokenledger.functions.amounts import ratio
+from tokenledger.functions.amounts import ratio, total
+from tokenledger.functions.dates import week_start
 from tokenledger.functions.tiers import LARGE_TRANSFER, size_tier
 from tokenledger.operators.days import by_day, in_period, pad_days
+from tokenledger.operators.frames import stack
 from tokenledger.operators.labels import label_counterparties
 
 THRESHOLDS = {"count_100k": 100_000, "count_1m": 1_000_000, "count_10m": 10_000_000}
 
+# A day spikes if its count lies so many standard deviations above the mean of so many days before it.
+MIN_Z_SCORE, BASELINE_DAYS = 3, 28
+
 
 def flag_large_transfers(transfers: DataFrame, threshold: int = LARGE_TRANSFER) -> DataFrame:
     """The transfers of `threshold` tokens or more, mints and burns too, with their `size_tier`."""
@@ -28,9 +33,7 @@ def large_transactions(transfers: DataFrame, labels: DataFrame) -> DataFrame:
 
 def large_threshold_counts(large: DataFrame) -> DataFrame:
     """One row with the number of transfers at or above each threshold."""
-    return large.agg(
-        *(F.count_if(F.col("amount") >= least).alias(name) for name, least in THRESHOLDS.items())
-    )
+    return large.agg(*_threshold_counts())
 
 
 def daily_large_transfers(large: DataFrame) -> DataFrame:
@@ -58,16 +61,52 @@ def top_transfers(large: DataFrame, n: int = 20) -> DataFrame:
 
 
 def large_transfer_spikes(
-    large: DataFrame, period: Period, baseline_days: int = 28, min_z_score: int = 3
+    large: DataFrame, period: Period, baseline_days: int = BASELINE_DAYS, min_z_score: int = MIN_Z_SCORE
 ) -> DataFrame:
     """Each day's number of large transfers against the calendar days before it.
 
     Starts once a whole baseline lies inside the period. A flat baseline gives no z-score.
     """
+    return _spikes(large.withColumn("large_count", F.lit(1)), period, baseline_days, min_z_score)
+
+
+def daily_threshold_counts(transfers: DataFrame) -> DataFrame:
+    """Each day that has any row, with its count at each threshold and its `large_volume`."""
+    large_volume = total(F.when(F.col("amount") >= LARGE_TRANSFER, F.col("amount")))
+    return transfers.groupBy("transfer_date").agg(*_threshold_counts(), large_volume.alias("large_volume"))
+
+
+def weekly_large_transfers(days: DataFrame, period: Period) -> DataFrame:
+    """`daily_threshold_counts` by week from Monday, with the change in count and the days that spiked.
+
+    There is no change after a week without any row.
+    """
+    counts = days.selectExpr("transfer_date", "count_100k AS large_count")
+    spikes = _spikes(counts, period, BASELINE_DAYS, MIN_Z_SCORE).where("is_spike")
+    week_before = Window.orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    figures = [*THRESHOLDS, "large_volume"]
+    return (
+        stack(days, spikes.selectExpr("transfer_date", "string(transfer_date) AS spike"))
+        .groupBy(week_start("transfer_date").alias("week_start"))
+        .agg(
+            *(F.sum(name).alias(name) for name in figures),
+            F.expr("int(count(spike)) AS spike_count"),
+            F.expr("listagg(spike, '|') WITHIN GROUP (ORDER BY spike) AS spike_dates"),
+        )
+        .withColumn("count_change", F.col("count_100k") - F.max("count_100k").over(week_before))
+        .select("week_start", *figures, "count_change", "spike_count", "spike_dates")
+    )
+
+
+def _threshold_counts() -> list[Column]:
+    return [F.count_if(F.col("amount") >= least).alias(name) for name, least in THRESHOLDS.items()]
+
+
+def _spikes(counts: DataFrame, period: Period, baseline_days: int, min_z_score: int) -> DataFrame:
     daily = (
-        pad_days(large.where(in_period(period)), period.start, period.last_day)
+        pad_days(counts.where(in_period(period)), period.start, period.last_day)
         .groupBy("transfer_date")
-        .agg(F.count("amount").alias("large_count"))
+        .agg(total("large_count").alias("large_count"))
     )
     # Whole-number sums put a count that is exactly on the threshold on the right side of it.
     n, count = baseline_days, F.col("large_count").cast("decimal(14,0)")

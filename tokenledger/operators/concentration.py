@@ -51,9 +51,14 @@ def wallet_concentration(activity: DataFrame) -> DataFrame:
 def largest_holders(activity: DataFrame, n: int) -> DataFrame:
     """The first `n` rows of `wallet_concentration`, without sorting all the other holders."""
     holders = materialize(positive_holders(activity))
-    rank = F.row_number().over(Window.orderBy(*_largest_first())).cast("bigint")
-    largest = holders.orderBy(*_largest_first()).limit(n).withColumn("balance_rank", rank)
-    return _concentration_columns(holder_shares(largest, among=holders))
+    return _concentration_columns(holder_shares(_first_ranks(holders, n), among=holders))
+
+
+def partly_ranked_holders(activity: DataFrame, n: int) -> DataFrame:
+    """`wallet_concentration` without the sort: beyond the first `n` holders, the rank is null."""
+    holders = materialize(positive_holders(activity))
+    ranks = F.broadcast(_first_ranks(holders, n).select("wallet_address", "balance_rank"))
+    return _concentration_columns(holder_shares(holders).join(ranks, "wallet_address", "left"))
 
 
 def holder_leaderboard(concentration: DataFrame, labels: DataFrame, n: int = 100) -> DataFrame:
@@ -203,6 +208,11 @@ def _largest_first() -> list[Column]:
     return [F.desc("balance"), F.asc("wallet_address")]
 
 
+def _first_ranks(holders: DataFrame, n: int) -> DataFrame:
+    rank = F.row_number().over(Window.orderBy(*_largest_first())).cast("bigint")
+    return holders.orderBy(*_largest_first()).limit(n).withColumn("balance_rank", rank)
+
+
 def _concentration_columns(shares: DataFrame) -> DataFrame:
     return assign_wallet_tier(shares, "balance").select(
         "wallet_address",

@@ -37,7 +37,10 @@ def unusable_refetches(refetched: DataFrame) -> DataFrame:
 def row_changes(decoded: DataFrame, versions: DataFrame) -> DataFrame:
     """The decoded rows that the latest versions put in, or take away with negative `copies`."""
     replaced = salted_join(decoded, versions.select(*EVENT), EVENT, "left_semi")
-    taken = replaced.groupBy(*DECODED_TRANSFERS.names).agg((-F.count("*")).alias("copies"))
+    was_loaded = F.expr("origin IS DISTINCT FROM 'inserted'" if "origin" in decoded.columns else "true")
+    taken = replaced.groupBy(*DECODED_TRANSFERS.names).agg(
+        (-F.count("*")).alias("copies"), F.bool_or(was_loaded).alias("was_loaded")
+    )
     put = versions.where("NOT is_removed").selectExpr(*DECODED_TRANSFERS.names, "1L AS copies")
     return stack(taken, put)
 
@@ -45,12 +48,12 @@ def row_changes(decoded: DataFrame, versions: DataFrame) -> DataFrame:
 def apply_row_changes(decoded: DataFrame, changes: DataFrame) -> DataFrame:
     """The decoded rows after the `row_changes`.
 
-    A row that is put in has the `origin` 'updated' if it replaces others, or else 'inserted'.
+    A row that is put in has the `origin` 'updated' if its event was in the load, or else 'inserted'.
     Other rows keep the origin they have, if any.
     """
-    events = changes.groupBy(*EVENT).agg(F.bool_or(F.col("copies") < 0).alias("was_loaded"))
+    events = changes.groupBy(*EVENT).agg(F.bool_or("was_loaded").alias("was_loaded"))
     origin = F.when(F.col("was_loaded"), "updated").otherwise("inserted")
-    put = changes.where("copies > 0").join(events, EVENT).withColumn("origin", origin)
+    put = changes.where("copies > 0").drop("was_loaded").join(events, EVENT).withColumn("origin", origin)
     kept = salted_join(decoded, events, EVENT, "left_anti")
     return stack(kept, put).selectExpr(*DECODED_TRANSFERS.names, "origin")
 

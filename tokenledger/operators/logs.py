@@ -1,6 +1,6 @@
 """Selecting and decoding raw event logs. Only the fee report needs a shuffle."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from decimal import Decimal
 from functools import reduce
 from operator import and_
@@ -8,10 +8,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenledger.config import ZERO_ADDRESS, TokenSpec
+from tokenledger.config import MAX_DECIMALS, ZERO_ADDRESS, TokenSpec
 from tokenledger.functions.amounts import AMOUNT, ratio
 from tokenledger.functions.dates import utc_date
-from tokenledger.functions.hexadecimal import LONG_DIGITS, hex_to_decimal, hex_to_long, is_hex
+from tokenledger.functions.hexadecimal import DECIMAL_DIGITS, LONG_DIGITS, hex_to_decimal, hex_to_long, is_hex
 from tokenledger.operators.blocks import BlockRange
 
 # The most hex digits, leading zeros aside, that each field may have. For the amount, see
@@ -34,10 +34,7 @@ _ADDRESS_DIGITS = 40
 
 def token_logs(raw: DataFrame, token: TokenSpec) -> DataFrame:
     """The transfer logs of the token's contract, whatever their case."""
-    return raw.where(
-        (F.lower("address") == token.contract.lower())
-        & (F.lower(F.get("topics", _SIGNATURE)) == token.transfer_topic.lower())
-    )
+    return _transfer_logs(raw, token.transfer_topic).where(F.lower("address") == token.contract.lower())
 
 
 def select_logs(raw: DataFrame, token: TokenSpec, blocks: BlockRange) -> DataFrame:
@@ -56,37 +53,38 @@ def flatten_topics(raw: DataFrame) -> DataFrame:
 
 def undecodable_logs(raw: DataFrame, token: TokenSpec) -> DataFrame:
     """The token's transfer logs that `decode_transfers` leaves out, each with its `reason`."""
-    reason = (
-        F.when(~_has_parties(), "too_few_topics")
-        .when(~_all(map(is_hex, ("data", *_TRANSFER_NUMBERS))), "malformed_hex")
-        .otherwise("out_of_range")
-    )
-    return token_logs(raw, token).where(~_is_decodable(token)).withColumn("reason", reason)
+    return _undecodable(token_logs(raw, token), token.amount_digits)
 
 
 def decode_transfers(raw: DataFrame, token: TokenSpec) -> DataFrame:
     """The token's decodable transfer logs as typed rows, with exact amounts in whole tokens."""
-    instant = F.timestamp_seconds(_number("time_stamp"))
     base_unit = F.lit(Decimal(1).scaleb(-token.decimals))
-    return (
-        token_logs(raw, token)
-        .where(_is_decodable(token))
-        .select(
-            _number("block_number").alias("block_number"),
-            instant.alias("block_timestamp"),
-            utc_date(instant).alias("transfer_date"),
-            F.col("transaction_hash").alias("tx_hash"),
-            _number("log_index").alias("log_index"),
-            _address(_SENDER).alias("from_address"),
-            _address(_RECEIVER).alias("to_address"),
-            F.try_multiply(hex_to_decimal("data"), base_unit).try_cast(AMOUNT).alias("amount"),
-        )
-        .withColumns(
-            {
-                "is_mint": F.col("from_address") == ZERO_ADDRESS,
-                "is_burn": F.col("to_address") == ZERO_ADDRESS,
-            }
-        )
+    amount = F.try_multiply(hex_to_decimal("data"), base_unit).try_cast(AMOUNT).alias("amount")
+    return _decode(token_logs(raw, token), token.amount_digits, amount)
+
+
+def undecodable_logs_of_all_tokens(raw: DataFrame, transfer_topic: str) -> DataFrame:
+    """The transfer logs that `decode_all_tokens` leaves out, each with its `reason`."""
+    return _undecodable(_transfer_logs(raw, transfer_topic), DECIMAL_DIGITS)
+
+
+def decode_all_tokens(raw: DataFrame, decimals: Mapping[str, int], transfer_topic: str) -> DataFrame:
+    """The decodable transfer logs of every `contract_address`, with its `decimals` and exact `base_units`.
+
+    A contract that `decimals` does not list has 18, as most do.
+    """
+    if not all(0 <= places <= MAX_DECIMALS for places in decimals.values()):
+        raise ValueError(f"a token has 0 to {MAX_DECIMALS} decimals")
+    listed = F.create_map(
+        *(F.lit(part) for name, places in decimals.items() for part in (name.lower(), places))
+    )
+    places = F.coalesce(listed.cast("map<string, int>")[F.lower("address")], F.lit(MAX_DECIMALS))
+    return _decode(
+        _transfer_logs(raw, transfer_topic),
+        DECIMAL_DIGITS,
+        F.lower("address").alias("contract_address"),
+        places.alias("decimals"),
+        hex_to_decimal("data").alias("base_units"),
     )
 
 
@@ -115,9 +113,45 @@ def daily_gas_fees(raw: DataFrame, token: TokenSpec) -> DataFrame:
     )
 
 
-def _is_decodable(token: TokenSpec) -> Column:
+def _transfer_logs(raw: DataFrame, topic: str) -> DataFrame:
+    return raw.where(F.col("address").isNotNull() & (F.lower(F.get("topics", _SIGNATURE)) == topic.lower()))
+
+
+def _undecodable(logs: DataFrame, amount_digits: int) -> DataFrame:
+    reason = (
+        F.when(~_has_parties(), "too_few_topics")
+        .when(~_all(map(is_hex, ("data", *_TRANSFER_NUMBERS))), "malformed_hex")
+        .otherwise("out_of_range")
+    )
+    return logs.where(~_is_decodable(amount_digits)).withColumn("reason", reason)
+
+
+def _decode(logs: DataFrame, amount_digits: int, *amount_columns: Column) -> DataFrame:
+    instant = F.timestamp_seconds(_number("time_stamp"))
+    return (
+        logs.where(_is_decodable(amount_digits))
+        .select(
+            _number("block_number").alias("block_number"),
+            instant.alias("block_timestamp"),
+            utc_date(instant).alias("transfer_date"),
+            F.col("transaction_hash").alias("tx_hash"),
+            _number("log_index").alias("log_index"),
+            _address(_SENDER).alias("from_address"),
+            _address(_RECEIVER).alias("to_address"),
+            *amount_columns,
+        )
+        .withColumns(
+            {
+                "is_mint": F.col("from_address") == ZERO_ADDRESS,
+                "is_burn": F.col("to_address") == ZERO_ADDRESS,
+            }
+        )
+    )
+
+
+def _is_decodable(amount_digits: int) -> Column:
     has_numbers = _all(map(_is_number, _TRANSFER_NUMBERS))
-    return _has_parties() & is_hex("data", token.amount_digits) & has_numbers
+    return _has_parties() & is_hex("data", amount_digits) & has_numbers
 
 
 def _has_parties() -> Column:

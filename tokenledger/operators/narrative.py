@@ -4,6 +4,7 @@ The text is filled in from the snapshot by fixed rules, so the same figures alwa
 report, and it cannot state a number that is not in the data.
 """
 
+from collections.abc import Mapping
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,7 @@ SECTIONS = {
         "receivers.\n"
         "- Mean velocity, the part of the supply that moves in a day, was {avg_velocity_7d:4}.\n"
         "- The latest day had {total_tx_count:0} transfers of {avg_transfer_size:0} tokens on "
-        "average; its volume was {latest_volume} the week's mean."
+        "average; its volume {latest_volume}."
     ),
     "Concentration": (
         "- The ten largest holders own **{top10_share:1%}** of all balances and the fifty largest "
@@ -43,6 +44,7 @@ SECTIONS = {
         "Largest holders:\n\n{holder_list}"
     ),
     "Compliance": (
+        "- {latest_week}\n"
         "- **{count_100k:0} transfers** in the whole ledger reached the reporting threshold of "
         "100,000 tokens.\n"
         "- Of these, {count_1m:0} reached one million and {count_10m:0} ten million."
@@ -70,12 +72,14 @@ READINGS = {
         "avg_velocity_7d IS NOT NULL": "light",
         "true": "not measured",
     },
-    # The customary bands of the Herfindahl-Hirschman index.
+    # The customary bands of the Herfindahl-Hirschman index. Below them, one holder may still have 38%.
     "ownership": {
         "active_holders = 0": "not measured",
         "hhi > 2500": "highly concentrated",
         "hhi >= 1500": "moderately concentrated",
-        "true": "not dominated by any one holder",
+        "largest_share >= 25": "dominated by one holder, with a quarter or more of all balances",
+        "largest_share >= 10": "widely spread, though one holder has a tenth or more",
+        "true": "widely spread, with no holder at a tenth",
     },
     "inequality": {
         "active_holders < 2": "there are too few to compare",
@@ -84,38 +88,79 @@ READINGS = {
         "true": "they are of similar size",
     },
     "latest_volume": {
-        "total_volume > 1.25 * avg_volume_7d": "well above",
-        "total_volume < 0.75 * avg_volume_7d": "well below",
-        "true": "close to",
+        "total_volume IS NULL OR coalesce(avg_volume_7d, 0) <= 0": "cannot be compared with the week's",
+        "total_volume > 1.25 * avg_volume_7d": "was well above the week's mean",
+        "total_volume < 0.75 * avg_volume_7d": "was well below the week's mean",
+        "true": "was close to the week's mean",
     },
     "supply_advice": {
+        "supply_date IS NULL": "Nothing has been minted or burned yet.",
         "burned_7d > minted_7d": "Redemptions exceed new issuance: watch reserve liquidity.",
         "true": "Redemptions do not exceed new issuance.",
     },
     "holder_advice": {
+        "active_holders = 0": "There are no holders to watch.",
         "top10_share >= 50": "Ten wallets hold half or more: one exit could move the market.",
         "true": "No ten wallets hold half of all balances.",
     },
     "compliance_advice": {
+        "spike_count > 0": "Find out what caused the latest week's spike in large transfers.",
         "count_10m > 0": "Confirm the parties to every transfer of ten million tokens or more.",
         "count_100k > 0": "Keep up the routine review of large transfers.",
         "true": "No transfer needs review for its size.",
     },
 }
 
+# A week's summary is these sentences, each in the first wording whose condition holds.
+WEEK_SENTENCES = (
+    {
+        "count_100k = 0": "In the week from {week_start}, 0 transfers reached 100,000 tokens.",
+        "true": (
+            "In the week from {week_start}, {count_100k} of the transfers reached 100,000 tokens, for "
+            "{large_volume:0} tokens in all; {count_1m} reached one million and {count_10m} ten million."
+        ),
+    },
+    {
+        "count_change > 0": "That is {count_change} more than in the week before.",
+        "count_change < 0": "That is {abs(count_change)} fewer than in the week before.",
+        "count_change = 0": "That is as many as in the week before.",
+        "true": "The week before has no transfers to compare with.",
+    },
+    {
+        "spike_count > 0": "A spike was flagged on {replace(spike_dates, '|', ', ')}.",
+        "true": "No spike was flagged.",
+    },
+)
+
+
+def summarise_weeks(weeks: DataFrame) -> DataFrame:
+    """Add to `weekly_large_transfers` the `summary` that the report's compliance section opens with."""
+    return weeks.withColumn("summary", F.concat_ws(" ", *map(first_fitting, WEEK_SENTENCES)))
 
-def narrative_report(snapshot: DataFrame, top_holders: DataFrame) -> DataFrame:
-    """A row per section, in order, with its `section_number`, `heading` and Markdown `body`."""
+
+def first_fitting(wordings: Mapping[str, str]) -> Column:
+    """The filled-in wording of the first SQL condition that holds."""
+    return F.coalesce(*(F.when(F.expr(condition), _fill(words)) for condition, words in wordings.items()))
+
+
+def narrative_report(snapshot: DataFrame, top_holders: DataFrame, weeks: DataFrame) -> DataFrame:
+    """A row per section, in order, with its `section_number`, `heading` and Markdown `body`.
+
+    `weeks` is the result of `weekly_large_transfers`, of which the report tells the latest.
+    """
+    latest = weeks.orderBy(F.desc("week_start")).limit(1)
+    latest_week = summarise_weeks(latest).select("summary", "spike_count")
     name_on_one_line = F.trim(F.regexp_replace(display_name(REPORT_ADDRESS_PREFIX), r"\s+", " "))
     holder_list = (
         top_holders.withColumn("name", name_on_one_line)
         .withColumn("line", _fill("{balance_rank}. {name}: {balance:0} tokens ({share_pct:1%})"))
-        .selectExpr(r"listagg(line, '\n') WITHIN GROUP (ORDER BY balance_rank) AS holder_list")
+        .selectExpr(
+            r"listagg(line, '\n') WITHIN GROUP (ORDER BY balance_rank) AS holder_list",
+            "max(share_pct) AS largest_share",
+        )
     )
-    readings = {
-        name: F.coalesce(*(F.when(F.expr(condition), words) for condition, words in cases.items()))
-        for name, cases in READINGS.items()
-    }
+    readings = {name: first_fitting(cases) for name, cases in READINGS.items()}
+    readings["latest_week"] = F.coalesce("summary", F.lit("There is no week with transfers to report on."))
     projected_supply = F.expr("running_total_supply + 7 * rolling_7d_avg_net_change")
     sections = [
         F.struct(
@@ -126,7 +171,7 @@ def narrative_report(snapshot: DataFrame, top_holders: DataFrame) -> DataFrame:
         for number, (heading, template) in enumerate(SECTIONS.items(), start=1)
     ]
     return (
-        side_by_side(snapshot, holder_list)
+        side_by_side(snapshot, holder_list, latest_week)
         .withColumns({**readings, "projected_supply": projected_supply})
         .select(F.inline(F.array(*sections)))
     )

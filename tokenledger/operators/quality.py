@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.config import ZERO_ADDRESS
+from tokenledger.functions.amounts import AMOUNT
 from tokenledger.operators.frames import stack
 
 # Stands in a report's `column_name` for a rule that is about the row as a whole.
@@ -23,12 +24,13 @@ class Rule:
 
 @dataclass(frozen=True)
 class Checks:
-    """What must hold for one relation."""
+    """What must hold for one relation, and the column whose sum vouches for it."""
 
     not_null: Sequence[str] = ()
     unique: str | None = None
     accepted_values: Mapping[str, Sequence[str]] = field(default_factory=dict)
     rules: Sequence[Rule] = ()
+    control_column: str | None = None
 
 
 def _format_rule(name: str, length: int, *columns: str) -> Rule:
@@ -155,7 +157,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def quality_report(relations: Mapping[str, DataFrame], suite: Mapping[str, Checks]) -> DataFrame:
-    """A row for every check of the suite, passed or not, with its number of `failures`."""
+    """A row for every check of the suite, passed or not: its `relation`, and what `run_checks` gives."""
     return stack(
         *(
             run_checks(relations[name], checks).select(F.lit(name).alias("relation"), "*")
@@ -165,38 +167,42 @@ def quality_report(relations: Mapping[str, DataFrame], suite: Mapping[str, Check
 
 
 def run_checks(rows: DataFrame, checks: Checks) -> DataFrame:
-    """A row per check of one relation.
+    """A row per check of one relation, beside the relation's `row_count` and `control_total`.
 
     `failures` counts rows for nulls and rules, and distinct values for the other checks. One
-    scan counts the rows both by their key and by which faults they have.
+    scan counts the rows both by their key and by which faults and stray values they have.
     """
     faults = {("not_null", column): [f"{column} IS NULL"] for column in checks.not_null}
     faults |= {(rule.name, WHOLE_ROW): rule.faults.values() for rule in checks.rules}
     # How many faults a row has, for each check in turn.
     pattern = ", ".join(" + ".join(f"if({fault}, 1, 0)" for fault in each) for each in faults.values())
+    strays = {
+        f"stray_{column}": F.when(~F.col(column).isin(*accepted), F.col(column))
+        for column, accepted in checks.accepted_values.items()
+    }
     counts = (
-        rows.selectExpr(f"{checks.unique or 'NULL'} AS key", f"array({pattern}) AS pattern")
-        .groupingSets([["key"], ["pattern"]], "key", "pattern")
-        .agg(F.count("*").alias("n"))
+        rows.withColumns(strays)
+        .selectExpr(
+            f"{checks.unique or 'NULL'} AS key",
+            f"array({pattern}) AS pattern",
+            f"CAST({checks.control_column or 'NULL'} AS {AMOUNT}) AS control",
+            *strays,
+        )
+        .groupingSets([["key"], ["pattern", *strays]], "key", "pattern", *strays)
+        .agg(F.count("*").alias("n"), F.sum("control").alias("control"))
     )
     totals = {check: f"coalesce(sum(pattern[{place}] * n), 0)" for place, check in enumerate(faults)}
     if checks.unique:
         totals["unique", checks.unique] = "count_if(key IS NOT NULL AND n > 1)"
+    totals |= {("accepted_values", name): f"count(DISTINCT stray_{name})" for name in checks.accepted_values}
 
-    results = [_tally(counts, totals)]
-    for column, accepted in checks.accepted_values.items():
-        strays = check_accepted_values(rows, column, accepted)
-        results.append(_tally(strays, {("accepted_values", column): "count(*)"}))
-    return stack(*results)
-
-
-def _tally(rows: DataFrame, totals: Mapping[tuple[str, str], str]) -> DataFrame:
-    """Evaluate SQL aggregates, keyed by check and column name, into a row each."""
     entries = ", ".join(f"struct('{check}', '{column}', {n})" for (check, column), n in totals.items())
     row_type = "struct<check_name: string, column_name: string, failures: bigint>"
-    return rows.selectExpr(f"CAST(array({entries}) AS array<{row_type}>) AS entries").select(
-        F.inline("entries")
-    )
+    return counts.selectExpr(
+        f"CAST(array({entries}) AS array<{row_type}>) AS entries",
+        "coalesce(sum(if(pattern IS NULL, NULL, n)), 0) AS row_count",
+        "coalesce(sum(if(pattern IS NULL, NULL, control)), 0) AS control_total",
+    ).select(F.inline("entries"), "row_count", "control_total")
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:

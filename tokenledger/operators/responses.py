@@ -54,10 +54,13 @@ def read_answers(responses: DataFrame) -> DataFrame:
 
 def flatten_log_responses(responses: DataFrame) -> DataFrame:
     """A raw log per entry of every page, and a row with only `error_kind` and `error` per failure."""
-    return (
-        read_answers(responses)
-        .where("page_size > 0 OR error_kind IS NOT NULL")
-        .select(F.inline_outer("logs").alias(*RAW_LOGS.names), "error_kind", "error")
+    return logs_of(read_answers(responses))
+
+
+def logs_of(answers: DataFrame) -> DataFrame:
+    """`flatten_log_responses` of answers that have been read already."""
+    return answers.where("page_size > 0 OR error_kind IS NOT NULL").select(
+        F.inline_outer("logs").alias(*RAW_LOGS.names), "error_kind", "error"
     )
 
 
@@ -78,12 +81,12 @@ def failed_log_responses(outcomes: DataFrame) -> DataFrame:
     return salted_join(failures, pages, _PAGE).select(*failures.columns, "is_recovered")
 
 
-def drop_split_ranges(responses: DataFrame, outcomes: DataFrame, limits: FetchLimits) -> DataFrame:
-    """Leave out the ranges that hit the ceiling and were fetched again in halves."""
+def drop_split_ranges(answers: DataFrame, limits: FetchLimits) -> DataFrame:
+    """Of `read_answers`, leave out the ranges that hit the ceiling and were fetched again in halves."""
     ends_full = (F.col("page") == limits.max_pages) & (F.col("page_size") >= limits.page_size)
-    split = outcomes.where(ends_full & _can_split(limits)).select(*_RANGE).distinct()
-    # Once written, the ranges have a known size: when they are few, no body is shuffled.
-    return responses.join(materialize(split), _RANGE, "left_anti")
+    split = answers.where(ends_full & _can_split(limits)).select(*_RANGE).distinct()
+    # Once written, the ranges have a known size: when they are few, no page is shuffled.
+    return answers.join(materialize(split), _RANGE, "left_anti")
 
 
 def fetch_completeness_audit(responses: DataFrame, limits: FetchLimits) -> DataFrame:

@@ -16,6 +16,8 @@ from tokenledger.operators.staging import legs, payments, stage_transfers
 from tokenledger.operators.wallets import starting_balances
 from tokenledger.sources.scratch import materialize
 
+HEAVY_OUTFLOW = 1_000_000
+
 
 def split_transfer_alerts(
     transfers: DataFrame,
@@ -144,7 +146,7 @@ def outflows(transfers: DataFrame) -> DataFrame:
     return transfers.where("NOT is_mint AND amount > 0")
 
 
-def outflow_alerts(transfers: DataFrame, threshold: int = 1_000_000) -> DataFrame:
+def outflow_alerts(transfers: DataFrame, threshold: int = HEAVY_OUTFLOW) -> DataFrame:
     """The hours, starting on any quarter hour, in which a wallet sends `threshold` or more.
 
     Transfers are first summed by quarter hour, of which a wallet has 96 a day at most. Only
@@ -152,16 +154,20 @@ def outflow_alerts(transfers: DataFrame, threshold: int = 1_000_000) -> DataFram
     """
     quarters = (
         outflows(transfers)
-        .groupBy("from_address", F.window("block_timestamp", "15 minutes").start.alias("quarter"))
+        .groupBy("from_address", F.window("block_timestamp", "15 minutes").start.alias("sent_at"))
         .agg(
             F.count("*").alias("tx_count"),
             F.sum("amount").alias("total_sent"),
             F.max("amount").alias("max_amount"),
         )
     )
+    return heavy_hours(quarters.repartition("from_address"), threshold)
+
+
+def heavy_hours(sent: DataFrame, threshold: int = HEAVY_OUTFLOW) -> DataFrame:
+    """`outflow_alerts` from totals that each lie within the quarter hour of `sent_at`. Works on a stream."""
     return (
-        quarters.repartition("from_address")
-        .groupBy("from_address", F.window("quarter", "1 hour", "15 minutes"))
+        sent.groupBy("from_address", F.window("sent_at", "1 hour", "15 minutes"))
         .agg(
             F.sum("tx_count").alias("tx_count"),
             F.sum("total_sent").alias("total_sent"),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenledger.config import DEFAULTS, Settings
 from tokenledger.operators import activity, adoption, logs
 from tokenledger.operators.supply import WEEK
-from tokenledger.plans.ledger import Ledger, target
+from tokenledger.plans.ledger import Ledger
 from tokenledger.sources.warehouse import Warehouse
 
 
@@ -34,8 +34,9 @@ def daily_transfer_metrics(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Store and list daily counts and volume by type, with participants, size and velocity."""
-    metrics = Ledger(spark, data_dir).transfer_metrics(settings.token)
-    return target(spark, warehouse).replace_table("daily_transfer_metrics", metrics)
+    ledger = Ledger(spark, data_dir)
+    metrics = ledger.transfer_metrics(settings.token)
+    return ledger.target(warehouse, "daily_transfer_metrics").replace_table("daily_transfer_metrics", metrics)
 
 
 def trailing_activity_stats(

@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenledger.config import DEFAULTS, Settings
-from tokenledger.operators import compliance, counterparties, labels, pass_through, surveillance
-from tokenledger.plans.ledger import Ledger, target
+from tokenledger.operators import (
+    compliance,
+    counterparties,
+    labels,
+    narrative,
+    pass_through,
+    poisoning,
+    surveillance,
+)
+from tokenledger.operators.staging import stage_transfers
+from tokenledger.plans.ledger import Ledger
+from tokenledger.sources.scratch import materialize
 from tokenledger.sources.warehouse import Warehouse
 
 
@@ -25,7 +35,7 @@ def large_transactions(
     """Store and list every large transfer with both parties' labels and its size tier."""
     ledger = Ledger(spark, data_dir)
     large = compliance.large_transactions(ledger.transfers(), ledger.labels())
-    return target(spark, warehouse).replace_table("large_transactions", large)
+    return ledger.target(warehouse, "large_transactions").replace_table("large_transactions", large)
 
 
 def large_threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +67,19 @@ def large_transfer_spikes(
     return compliance.large_transfer_spikes(Ledger(spark, data_dir).large(), settings.period)
 
 
+def weekly_compliance_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each week's large transfers, their change and the days that spiked, in figures and in words."""
+    days = materialize(compliance.daily_threshold_counts(Ledger(spark, data_dir).decoded()))
+    return narrative.summarise_weeks(compliance.weekly_large_transfers(days, settings.period))
+
+
+def lookalike_address_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address poisoning in the feed: tiny transfers from an address that imitates a real counterparty."""
+    return poisoning.lookalike_address_alerts(stage_transfers(Ledger(spark, data_dir).read("transfer_feed")))
+
+
 def split_transfer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders who stay under the reporting threshold by splitting a sum within 24 hours."""
     return surveillance.split_transfer_alerts(Ledger(spark, data_dir).distinct_transfers())

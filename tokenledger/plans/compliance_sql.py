@@ -156,3 +156,46 @@ SELECT wallet_address, count(DISTINCT if(side = 'sender', to_address, from_addre
 FROM ({LEGS}) WHERE {IS_PAYMENT} AND {label("wallet_address")} = 'Unknown'
 GROUP BY ALL HAVING counterparty_count >= 20
 """
+
+# The figures of the weekly compliance report, without its wording.
+WEEKLY_LARGE_TRANSFERS = f"""
+WITH weeks AS (
+    SELECT date_trunc('week', transfer_date)::DATE AS week_start,
+           count(*) FILTER (amount >= 100000) AS count_100k, count(*) FILTER (amount >= 1000000) AS count_1m,
+           count(*) FILTER (amount >= 10000000) AS count_10m,
+           coalesce(sum(amount) FILTER (amount >= 100000), 0) AS large_volume
+    FROM decoded_transfers GROUP BY ALL
+), spikes AS (
+    SELECT date_trunc('week', transfer_date)::DATE AS week_start, count(*) AS n,
+           string_agg(transfer_date::VARCHAR, '|' ORDER BY transfer_date) AS spike_dates
+    FROM ({LARGE_TRANSFER_SPIKES}) WHERE is_spike GROUP BY ALL
+)
+SELECT w.*, w.count_100k - earlier.count_100k AS count_change, coalesce(n, 0)::INT AS spike_count, spike_dates
+FROM weeks w
+LEFT JOIN weeks earlier ON earlier.week_start = w.week_start - 7
+LEFT JOIN spikes ON spikes.week_start = w.week_start
+"""
+
+LOOKALIKE_ADDRESS_ALERTS = """
+WITH moves AS (
+    SELECT DISTINCT [block_number, log_index] AS place, tx_hash, amount,
+           lower(from_address) AS sender, lower(to_address) AS receiver
+    FROM transfer_feed WHERE NOT is_mint AND NOT is_burn AND sender <> receiver
+), dealings AS (
+    SELECT place, unnest([sender, receiver]) AS wallet, unnest([receiver, sender]) AS other
+    FROM moves WHERE amount > 1
+), alerts AS (
+    SELECT m.*, first(other ORDER BY d.place, other) AS imitated_address
+    FROM moves m JOIN dealings d
+      ON wallet = receiver AND d.place < m.place AND length(sender) = 42 AND length(other) = 42
+     AND left(other, 6) = left(sender, 6) AND right(other, 4) = right(sender, 4)
+    WHERE amount BETWEEN 0 AND 1
+    GROUP BY m.place, tx_hash, amount, sender, receiver HAVING bool_and(other <> sender)
+)
+SELECT place[1] AS block_number, place[2] AS log_index, tx_hash, receiver AS wallet_address,
+       sender AS lookalike_address, imitated_address, amount,
+       (SELECT coalesce(sum(p.amount), 0) FROM moves p
+        WHERE p.sender = a.receiver AND p.receiver = a.sender AND p.amount > 0 AND p.place > a.place
+       ) AS paid_after
+FROM alerts a
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenledger.config import DEFAULTS, Settings
 from tokenledger.operators import concentration
 from tokenledger.operators.labels import label_wallets
-from tokenledger.plans.ledger import Ledger, target
+from tokenledger.plans.ledger import Ledger
 from tokenledger.sources.scratch import materialize
 from tokenledger.sources.warehouse import Warehouse
 
@@ -29,8 +29,9 @@ def wallet_concentration(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store and list every holder with its rank, share and tier."""
-    ranked = Ledger(spark, data_dir).concentration()
-    return target(spark, warehouse).replace_table("wallet_concentration", ranked)
+    ledger = Ledger(spark, data_dir)
+    ranked = ledger.concentration()
+    return ledger.target(warehouse, "wallet_concentration").replace_table("wallet_concentration", ranked)
 
 
 def label_ranked_holders(spark: SparkSession, data_dir: str) -> DataFrame:

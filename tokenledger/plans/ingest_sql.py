@@ -130,3 +130,35 @@ SELECT count(*) AS total_transfers, count(*) FILTER (is_mint) AS mints,
        min(transfer_date) AS first_date, max(transfer_date) AS last_date
 FROM decoded_transfers
 """
+
+
+def _in_tokens(units: str) -> str:
+    """Base units of a token with `decimals` as whole tokens; null if they do not fit."""
+    padded = f"lpad(ltrim(({units})::VARCHAR, '-'), 80, '0')"
+    sign = f"if(({units})::VARCHAR LIKE '-%', '-', '')"
+    pointed = f"left({padded}, 80 - decimals) || '.' || right({padded}, decimals)"
+    return f"TRY_CAST({sign} || {pointed} AS DECIMAL(38, 18))"
+
+
+MULTI_TOKEN_DAILY_METRICS = f"""
+WITH numbers AS (
+    SELECT lower(address) AS contract_address, ({number("data", 31)})::BIGNUM AS units,
+           {number("block_number", 15)} AS block, {number("log_index", 7)} AS place,
+           DATE '1970-01-01' + ({number("time_stamp", 9)} // 86400)::INT AS transfer_date,
+           '0x' || right(topics[2], 40) = {ZERO} AS is_mint, '0x' || right(topics[3], 40) = {ZERO} AS is_burn
+    FROM raw_logs WHERE lower(topics[1]) = '{DEFAULTS.token.transfer_topic}'
+), days AS (
+    SELECT contract_address, transfer_date,
+           if(contract_address = '{DEFAULTS.token.contract}', 6, 18) AS decimals,
+           count(*) AS transfer_count, sum(units) AS moved,
+           sum(if(is_mint, units, 0::BIGNUM)) AS minted, sum(if(is_burn, units, 0::BIGNUM)) AS burned
+    FROM numbers WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL
+), issuance AS (
+    SELECT *, sum(minted - burned) OVER (PARTITION BY contract_address ORDER BY transfer_date) AS issued
+    FROM days
+)
+SELECT contract_address, transfer_date, decimals, transfer_count, {_in_tokens("moved")} AS total_volume,
+       {_in_tokens("minted")} AS minted_amount, {_in_tokens("burned")} AS burned_amount,
+       {_in_tokens("issued")} AS net_issued
+FROM issuance
+"""

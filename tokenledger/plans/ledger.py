@@ -1,11 +1,14 @@
 """The relations that most queries start from."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenledger.config import Period, TokenSpec
 from tokenledger.operators import activity, compliance, concentration, staging, supply, wallets
 from tokenledger.operators.blocks import NO_BLOCKS, BlockRange, period_blocks
 from tokenledger.operators.days import rows_of_latest_days
+from tokenledger.sources import files
 from tokenledger.sources.inputs import InputFolder
 from tokenledger.sources.warehouse import Warehouse
 
@@ -73,7 +76,15 @@ class Ledger(InputFolder):
         """The first `n` ranks of `concentration`."""
         return concentration.largest_holders(self.activity(), n)
 
+    def target(self, warehouse: Warehouse | None, query: str) -> Warehouse:
+        """The warehouse that the caller chose, or else the query's own sandbox for this folder.
+
+        Calling a query again replaces what it stored. Queries do not share a sandbox, so that
+        none of them finds another's corrections in it.
+        """
+        return warehouse or _sandbox(self.spark, files.qualify(self.spark, str(self.folder)), query)
+
 
-def target(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
-    """The warehouse that the caller chose, or else a new sandbox."""
-    return warehouse or Warehouse.sandbox(spark)
+@cache
+def _sandbox(spark: SparkSession, folder: str, query: str) -> Warehouse:
+    return Warehouse.sandbox(spark)

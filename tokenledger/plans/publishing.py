@@ -1,11 +1,13 @@
 """Building the warehouse, and keeping it current when transfers are fetched again."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenledger.config import DEFAULTS, Settings
-from tokenledger.jobs import ingest, marts, rebuild, refresh
+from tokenledger.jobs import closing, dashboard, ingest, marts, rebuild, refresh
 from tokenledger.operators import corrections
-from tokenledger.plans.ledger import Ledger, target
+from tokenledger.plans.ledger import Ledger
 from tokenledger.sources.schemas import DECODED_TRANSFERS
 from tokenledger.sources.scratch import materialize
 from tokenledger.sources.warehouse import Warehouse
@@ -17,12 +19,27 @@ def publish_marts(
     settings: Settings = DEFAULTS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Publish the nine models over the input files, and list each with a control total."""
-    ledger, warehouse = Ledger(spark, data_dir), target(spark, warehouse)
-    warehouse.attach(ingest.TRANSFER_TABLE, ledger.path(ingest.TRANSFER_TABLE), DECODED_TRANSFERS)
-    for table in ingest.LOOKUP_TABLES:
-        ingest.load_lookup(warehouse, table, ledger.read(table))
-    return marts.describe_models(marts.publish_marts(warehouse, settings.token))
+    """Publish the nine models, and list each with a control total.
+
+    They are built from the warehouse's transfer table, corrections included, if one was loaded.
+    Otherwise they read the input files where these are.
+    """
+    ledger = Ledger(spark, data_dir)
+    return marts.describe_models(_publish(ledger, ledger.target(warehouse, "publish_marts"), settings))
+
+
+def serve_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Every number on the dashboard, from the stored marts; these are published first if there are none."""
+    ledger = Ledger(spark, data_dir)
+    warehouse = ledger.target(warehouse, "serve_dashboard")
+    if not any(map(warehouse.version, marts.MODELS)):
+        _publish(ledger, warehouse, settings)
+    return dashboard.serve_figures(warehouse)
 
 
 def rebuild_from_raw_logs(
@@ -32,7 +49,8 @@ def rebuild_from_raw_logs(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Go from raw logs to checked marts, and list each model with its failures."""
-    return rebuild.rebuild_from_raw_logs(data_dir, target(spark, warehouse), settings.token).models
+    warehouse = Ledger(spark, data_dir).target(warehouse, "rebuild_from_raw_logs")
+    return rebuild.rebuild_from_raw_logs(data_dir, warehouse, settings.token).models
 
 
 def refetch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,17 +64,50 @@ def merge_refetched_transfers(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Merge the refetches into the transfer table, storing it first if there is none yet."""
-    ledger, warehouse = Ledger(spark, data_dir), target(spark, warehouse)
-    if not warehouse.restore(ingest.TRANSFER_TABLE):
-        ingest.load_table(warehouse, ledger.path(ingest.TRANSFER_TABLE), track_origin=True)
+    ledger = Ledger(spark, data_dir)
+    warehouse = ledger.target(warehouse, "merge_refetched_transfers")
+    if not warehouse.owns(ingest.TRANSFER_TABLE):
+        ingest.load_table(warehouse, ledger.path(ingest.TRANSFER_TABLE))
     return refresh.merge_refetched_transfers(warehouse, ledger.read("refetched_transfers"))
 
 
+def refresh_marts(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Load and publish, then carry the refetches through to the marts; lists each model before and after."""
+    ledger = Ledger(spark, data_dir)
+    warehouse = ledger.target(warehouse, "refresh_marts")
+    ingest.load_table(warehouse, ledger.path(ingest.TRANSFER_TABLE))
+    before = materialize(marts.describe_models(_publish(ledger, warehouse, settings))).withColumnsRenamed(
+        {"row_count": "row_count_before", "control_total": "control_total_before"}
+    )
+    after = refresh.refresh_marts(warehouse, ledger.read("refetched_transfers"), settings.token).models
+    return before.join(after.drop("failed_checks"), ["relation", "kind"])
+
+
+def close_ledger_period(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    warehouse: Warehouse | None = None,
+    closing_date: date | None = None,
+) -> DataFrame:
+    """Carry balances and supply forward to a closing date, by default the period's last New Year's Day."""
+    ledger = Ledger(spark, data_dir)
+    closing_date = closing_date or date(settings.period.end.year, 1, 1)
+    output = ledger.target(warehouse, "close_ledger_period").path(f"periods/{closing_date}")
+    return closing.carried_balances(closing.close_period(ledger, closing_date, settings.token, output))
+
+
 def refresh_daily_summary(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Restate the refetched dates of the daily summary, storing it first if there is none yet."""
-    ledger, warehouse = Ledger(spark, data_dir), target(spark, warehouse)
+    ledger = Ledger(spark, data_dir)
+    warehouse = ledger.target(warehouse, "refresh_daily_summary")
     decoded, refetched = ledger.decoded(), ledger.read("refetched_transfers")
     if not refresh.daily_summary_table(warehouse).exists():
         refresh.store_daily_summary(warehouse, decoded)
@@ -67,8 +118,16 @@ def refresh_wallet_balances(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Carry the refetches into the wallet balances, storing those first if there are none yet."""
-    ledger, warehouse = Ledger(spark, data_dir), target(spark, warehouse)
+    ledger = Ledger(spark, data_dir)
+    warehouse = ledger.target(warehouse, "refresh_wallet_balances")
     decoded, refetched = ledger.decoded(), ledger.read("refetched_transfers")
     if not refresh.wallet_balance_table(warehouse).exists():
         refresh.store_wallet_balances(warehouse, decoded, ledger.opening())
     return refresh.refresh_wallet_balances(warehouse, decoded, refetched)
+
+
+def _publish(ledger: Ledger, warehouse: Warehouse, settings: Settings) -> marts.Relations:
+    if not warehouse.owns(ingest.TRANSFER_TABLE):
+        warehouse.attach(ingest.TRANSFER_TABLE, ledger.path(ingest.TRANSFER_TABLE), DECODED_TRANSFERS)
+    ingest.load_lookups(warehouse, ledger)
+    return marts.publish_marts(warehouse, settings.token)

@@ -1,9 +1,18 @@
 """DuckDB SQL for the queries in `publishing`. A refresh is stated as a full rebuild."""
 
 from tokenledger.plans.activity_sql import DAILY_TYPE_SUMMARY
+from tokenledger.plans.compliance_sql import TOP_TRANSFERS
+from tokenledger.plans.holders_sql import (
+    CONCENTRATION_KPIS,
+    HOLDER_LEADERBOARD,
+    TIER_DISTRIBUTION,
+    TOP_HOLDER_NAMES,
+)
 from tokenledger.plans.ingest_sql import DECODE_TRANSFERS
+from tokenledger.plans.ledger_sql import OPENING_SUPPLY
 from tokenledger.plans.quality_sql import QUALITY_REPORT, WITH_MODELS
-from tokenledger.plans.wallets_sql import WALLET_ACTIVITY
+from tokenledger.plans.reports_sql import COMPLIANCE_KPIS, REPORT_SNAPSHOT, SUPPLY_KPIS
+from tokenledger.plans.wallets_sql import TOP_WALLETS, WALLET_ACTIVITY
 from tokenledger.sources.schemas import DECODED_TRANSFERS
 
 
@@ -92,3 +101,47 @@ SELECT wallet_address, coalesce(loaded.current_balance, 0) AS balance_before,
 FROM ({WALLET_ACTIVITY}) loaded
 FULL JOIN ({_with_transfers(MERGE_REFETCHED_TRANSFERS, WALLET_ACTIVITY)}) merged USING (wallet_address)
 """
+
+REFRESH_MARTS = f"""
+SELECT relation, kind, earlier.row_count AS row_count_before, earlier.control_total AS control_total_before,
+       later.row_count, later.control_total, sum(failures)::BIGINT AS failures
+FROM ({PUBLISH_MARTS}) earlier
+JOIN ({_with_transfers(MERGE_REFETCHED_TRANSFERS, PUBLISH_MARTS)}) later USING (relation, kind)
+JOIN ({_with_transfers(MERGE_REFETCHED_TRANSFERS, QUALITY_REPORT)}) USING (relation)
+GROUP BY ALL
+"""
+
+_CLOSED = "SELECT * FROM decoded_transfers WHERE transfer_date < DATE '2026-01-01'"
+
+CLOSE_LEDGER_PERIOD = f"""
+SELECT wallet_address, coalesce(closed.current_balance, 0) AS carried_balance,
+       (SELECT {OPENING_SUPPLY} + coalesce(sum(amount * (is_mint::INT - is_burn::INT)), 0) FROM ({_CLOSED}))
+           AS carried_supply,
+       whole.current_balance
+FROM ({WALLET_ACTIVITY}) whole
+LEFT JOIN ({_with_transfers(_CLOSED, WALLET_ACTIVITY)}) closed USING (wallet_address)
+"""
+
+_NOT_A_NUMBER = "(_date|_address|_label|_tier|_name|_id|_hash|top_holders|subject|row_position)$"
+
+SERVE_DASHBOARD = " UNION ALL ".join(
+    f"""
+    SELECT '{panel}' AS panel, row_position, figure, subject, value
+    FROM (
+        SELECT row_number() OVER (ORDER BY {order})::INT AS row_position, {subject}::VARCHAR AS subject,
+               COLUMNS(lambda name: NOT regexp_matches(name, '{_NOT_A_NUMBER}'))::DOUBLE
+        FROM ({query})
+    ) UNPIVOT INCLUDE NULLS (value FOR figure IN (COLUMNS(* EXCLUDE (row_position, subject))))
+    """
+    for panel, query, subject, order in [
+        ("supply_kpis", SUPPLY_KPIS, "NULL", "1"),
+        ("concentration_kpis", CONCENTRATION_KPIS, "NULL", "1"),
+        ("compliance_kpis", COMPLIANCE_KPIS, "NULL", "1"),
+        ("report_snapshot", REPORT_SNAPSHOT, "NULL", "1"),
+        ("top_wallets", TOP_WALLETS, "wallet_address", "current_balance DESC, wallet_address"),
+        ("top_holder_names", TOP_HOLDER_NAMES, "wallet_address", "balance_rank"),
+        ("holder_leaderboard", HOLDER_LEADERBOARD, "wallet_address", "balance_rank"),
+        ("top_transfers", TOP_TRANSFERS, "transfer_id", "amount DESC, transfer_id NULLS LAST"),
+        ("tier_distribution", TIER_DISTRIBUTION, "wallet_tier", "wallet_tier"),
+    ]
+)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tokenledger.config import DEFAULTS, Settings
 from tokenledger.jobs import marts
 from tokenledger.learning.wallet_kind import INSTITUTION, RETAIL
-from tokenledger.operators import quality
+from tokenledger.operators import freshness, logs, quality, responses
 from tokenledger.operators.frames import stack
 from tokenledger.operators.staging import TRANSFER_TYPES
 from tokenledger.plans.ledger import Ledger
@@ -89,3 +89,15 @@ def check_address_format(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_tx_hash_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers whose hash does not look like one."""
     return quality.check_tx_hash_format(Ledger(spark, data_dir).transfers())
+
+
+def source_freshness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How far each fetched table lags behind the latest block header, to notice a stalled fetcher."""
+    ledger = Ledger(spark, data_dir)
+    answered = responses.read_answers(ledger.read("log_responses")).where("error_kind IS NULL")
+    sources = {
+        **{name: ledger.read(name) for name in ("decoded_transfers", "refetched_transfers", "transfer_feed")},
+        "raw_logs": logs.decode_transfers(ledger.read("raw_logs"), settings.token),
+        "log_responses": answered.selectExpr("to_block AS block_number"),
+    }
+    return freshness.source_freshness(sources, ledger.read("chain_blocks"))

@@ -2,7 +2,9 @@
 
 from tokenledger.plans.activity_sql import DAILY_TRANSFER_METRICS, DAILY_TYPE_SUMMARY
 from tokenledger.plans.compliance_sql import LARGE_TRANSACTIONS
+from tokenledger.plans.fetching_sql import ANSWERS
 from tokenledger.plans.holders_sql import WALLET_CONCENTRATION
+from tokenledger.plans.ingest_sql import DECODE_TRANSFERS
 from tokenledger.plans.ledger_sql import TRANSFERS, ZERO
 from tokenledger.plans.supply_sql import DAILY_SUPPLY_METRICS, RUNNING_SUPPLY
 from tokenledger.plans.wallets_sql import WALLET_ACTIVITY, WALLET_DIMENSION
@@ -138,3 +140,25 @@ _TYPE_COUNT = _count("stage_transfers", "accepted_values", "transfer_type", _UNK
 QUALITY_REPORT = WITH_MODELS + " UNION ALL ".join(
     [*_NULL_COUNTS, *_REPEAT_COUNTS, *_RULE_COUNTS, _TYPE_COUNT]
 )
+
+SOURCE_FRESHNESS = f"""
+WITH latest(source_table, latest_block) AS (
+    SELECT 'decoded_transfers', max(block_number) FROM decoded_transfers
+    UNION ALL SELECT 'refetched_transfers', max(block_number) FROM refetched_transfers
+    UNION ALL SELECT 'transfer_feed', max(block_number) FROM transfer_feed
+    UNION ALL SELECT 'raw_logs', max(block_number) FROM ({DECODE_TRANSFERS})
+    UNION ALL SELECT 'log_responses', max(to_block) FROM ({ANSWERS}) WHERE succeeded
+), timed AS (
+    SELECT *,
+           (SELECT max_by(block_timestamp, block_number) FROM chain_blocks WHERE block_number <= latest_block)
+               AS latest_time,
+           (SELECT max(block_number) FROM chain_blocks) AS head_block,
+           (SELECT max_by(block_timestamp, block_number) FROM chain_blocks) AS head_time
+    FROM latest
+)
+SELECT *, if(head_block < latest_block, 0, head_block - latest_block) AS lag_blocks,
+       if(head_time < latest_time, 0, floor(epoch(head_time)) - floor(epoch(latest_time)))::BIGINT
+           AS lag_seconds,
+       coalesce(lag_seconds > 86400, true) AS is_stale
+FROM timed
+"""

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokenledger.config import DEFAULTS, Settings
 from tokenledger.jobs import weekly
-from tokenledger.operators import narrative, reports
+from tokenledger.jobs.dashboard import Marts, is_published
+from tokenledger.jobs.marts import Relations
+from tokenledger.operators import activity, concentration, reports
+from tokenledger.operators.days import rows_of_latest_days
 from tokenledger.operators.supply import WEEK
-from tokenledger.plans.ledger import Ledger, target
+from tokenledger.plans.ledger import Ledger
 from tokenledger.sources.scratch import materialize
 from tokenledger.sources.warehouse import Warehouse
 from tokenledger.together import run_together
@@ -37,8 +40,13 @@ def report_snapshot(
     settings: Settings = DEFAULTS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Every figure of the weekly report in one row; it is stored with the top five holders."""
-    return _snapshot(Ledger(spark, data_dir), settings, warehouse).figures
+    """Every figure of the weekly report in one row; it is stored with the top five holders.
+
+    Like the report in words, it reads the warehouse's marts if these are published.
+    """
+    ledger = Ledger(spark, data_dir)
+    warehouse = ledger.target(warehouse, "report_snapshot")
+    return weekly.take_snapshot(warehouse, *_report_inputs(ledger, warehouse, settings)).figures
 
 
 def narrative_report(
@@ -48,22 +56,28 @@ def narrative_report(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """The weekly report in words, one row per section."""
-    snapshot = _snapshot(Ledger(spark, data_dir), settings, warehouse)
-    return narrative.narrative_report(snapshot.figures, snapshot.top_holders)
+    ledger = Ledger(spark, data_dir)
+    warehouse = ledger.target(warehouse, "narrative_report")
+    return weekly.report_sections(warehouse, *_report_inputs(ledger, warehouse, settings), settings.period)
+
 
+def _report_inputs(ledger: Ledger, warehouse: Warehouse, settings: Settings) -> tuple[Relations, DataFrame]:
+    """The published marts and their labels or, without them, as much of each as the report needs."""
+    if is_published(warehouse):
+        published = Marts.of(warehouse)
+        return vars(published), published.labels
 
-def _snapshot(ledger: Ledger, settings: Settings, warehouse: Warehouse | None) -> weekly.Snapshot:
-    """The snapshot without publishing first, from as much of each mart as it needs."""
-    supply_metrics, transfer_metrics, concentration = run_together(
+    # The latest week is compared with the one before it.
+    levels, summary, holders = run_together(
         ledger.spark,
         lambda: materialize(ledger.supply_metrics(settings.token)),
-        lambda: materialize(ledger.transfer_metrics(settings.token, latest=WEEK)),
-        ledger.concentration,
+        lambda: materialize(activity.daily_type_summary(rows_of_latest_days(ledger.transfers(), 2 * WEEK))),
+        lambda: concentration.partly_ranked_holders(ledger.activity(), max(concentration.TOP_SHARES)),
     )
     marts = {
-        "daily_supply_metrics": supply_metrics,
-        "daily_transfer_metrics": transfer_metrics,
-        "wallet_concentration": concentration,
+        "daily_supply_metrics": levels,
+        "daily_transfer_metrics": activity.daily_transfer_metrics(summary, levels),
+        "wallet_concentration": holders,
         "large_transactions": ledger.large(),
     }
-    return weekly.take_snapshot(target(ledger.spark, warehouse), marts, ledger.labels())
+    return marts, ledger.labels()

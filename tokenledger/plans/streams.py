@@ -7,9 +7,13 @@ Given the same warehouse again, it takes up where it left off and reads only the
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenledger.config import DEFAULTS, Settings
-from tokenledger.plans.ledger import Ledger, target
+from tokenledger.operators.skew import shuffle_partitions
+from tokenledger.plans.ledger import Ledger
 from tokenledger.sources.warehouse import Warehouse
 from tokenledger.streaming import jobs
+from tokenledger.streaming.daily_close import daily_close, replay_feed
+
+_REPLAY_BATCHES = 3
 
 
 def stream_ingest_logs(
@@ -20,8 +24,9 @@ def stream_ingest_logs(
     interval: str | None = None,
 ) -> DataFrame:
     """Decode and stage raw logs as they land, storing each transfer once."""
-    folder = target(spark, warehouse).path("streams/ingest_logs")
-    raw = Ledger(spark, data_dir).stream("raw_logs")
+    ledger = Ledger(spark, data_dir)
+    folder = ledger.target(warehouse, "stream_ingest_logs").path("streams/ingest_logs")
+    raw = ledger.stream("raw_logs")
     return jobs.ingest_logs(raw, folder, settings.token).run(interval)
 
 
@@ -32,8 +37,8 @@ def stream_large_transfer_alerts(
     interval: str | None = None,
 ) -> DataFrame:
     """Raise a labelled alert for each large transfer as it arrives, never the same one twice."""
-    folder = target(spark, warehouse).path("streams/large_transfer_alerts")
     ledger = Ledger(spark, data_dir)
+    folder = ledger.target(warehouse, "stream_large_transfer_alerts").path("streams/large_transfer_alerts")
     decoded = ledger.stream("decoded_transfers")
     return jobs.large_transfer_alerts(decoded, ledger.labels(), folder).run(interval)
 
@@ -45,8 +50,9 @@ def stream_daily_summary(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the summary per day and transfer type current, late transfers included."""
-    folder = target(spark, warehouse).path("streams/daily_summary")
-    decoded = Ledger(spark, data_dir).stream("decoded_transfers")
+    ledger = Ledger(spark, data_dir)
+    folder = ledger.target(warehouse, "stream_daily_summary").path("streams/daily_summary")
+    decoded = ledger.stream("decoded_transfers")
     return jobs.daily_summary(decoded, folder).run(interval)
 
 
@@ -58,8 +64,9 @@ def stream_running_supply(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep circulating supply current as mints and burns arrive."""
-    folder = target(spark, warehouse).path("streams/running_supply")
-    decoded = Ledger(spark, data_dir).stream("decoded_transfers")
+    ledger = Ledger(spark, data_dir)
+    folder = ledger.target(warehouse, "stream_running_supply").path("streams/running_supply")
+    decoded = ledger.stream("decoded_transfers")
     return jobs.running_supply(decoded, folder, settings.token).run(interval)
 
 
@@ -70,8 +77,8 @@ def stream_wallet_balances(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep every wallet's balance and tier current as transfers arrive."""
-    folder = target(spark, warehouse).path("streams/wallet_balances")
     ledger = Ledger(spark, data_dir)
+    folder = ledger.target(warehouse, "stream_wallet_balances").path("streams/wallet_balances")
     decoded = ledger.stream("decoded_transfers")
     return jobs.wallet_balances(decoded, ledger.opening(), folder).run(interval)
 
@@ -83,8 +90,9 @@ def stream_outflow_alerts(
     interval: str | None = None,
 ) -> DataFrame:
     """Alert when a wallet sends a million tokens or more within a sliding hour."""
-    folder = target(spark, warehouse).path("streams/outflow_alerts")
-    decoded = Ledger(spark, data_dir).stream("decoded_transfers")
+    ledger = Ledger(spark, data_dir)
+    folder = ledger.target(warehouse, "stream_outflow_alerts").path("streams/outflow_alerts")
+    decoded = ledger.stream("decoded_transfers")
     return jobs.outflow_alerts(decoded, folder).run(interval)
 
 
@@ -95,6 +103,28 @@ def stream_refetch_upserts(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the latest version of each refetched event, whatever order the versions arrive in."""
-    folder = target(spark, warehouse).path("streams/refetch_upserts")
-    refetched = Ledger(spark, data_dir).stream("refetched_transfers")
+    ledger = Ledger(spark, data_dir)
+    folder = ledger.target(warehouse, "stream_refetch_upserts").path("streams/refetch_upserts")
+    refetched = ledger.stream("refetched_transfers")
     return jobs.refetch_upserts(refetched, folder).run(interval)
+
+
+def stream_daily_close(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Close each day's figures an hour after midnight as the feed arrives, and count what came too late.
+
+    With an `interval`, the feed's files must land in order of arrival. Without one, the feed is
+    taken for a finished recording, in any layout, and is replayed in that order.
+    """
+    ledger = Ledger(spark, data_dir)
+    folder = ledger.target(warehouse, "stream_daily_close").path("streams/daily_close")
+    if interval:
+        return daily_close(ledger.stream("transfer_feed"), folder).run(interval)
+    recorded, replay = ledger.read("transfer_feed"), Ledger(spark, f"{folder}_replay")
+    files_per_batch = shuffle_partitions(recorded)
+    replay_feed(recorded, f"{replay.folder}/transfer_feed", _REPLAY_BATCHES, files_per_batch)
+    return daily_close(replay.stream("transfer_feed", files_per_batch), replay.folder).run()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokenledger.config import DEFAULTS, Settings
 from tokenledger.operators import counterparties, days, supply
-from tokenledger.plans.ledger import Ledger, target
+from tokenledger.plans.ledger import Ledger
 from tokenledger.sources.warehouse import Warehouse
 
 
@@ -35,8 +35,9 @@ def daily_supply_metrics(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Store and list daily supply with its rolling mean change and week-over-week growth."""
-    metrics = Ledger(spark, data_dir).supply_metrics(settings.token)
-    return target(spark, warehouse).replace_table("daily_supply_metrics", metrics)
+    ledger = Ledger(spark, data_dir)
+    metrics = ledger.supply_metrics(settings.token)
+    return ledger.target(warehouse, "daily_supply_metrics").replace_table("daily_supply_metrics", metrics)
 
 
 def net_change_direction(spark: SparkSession, data_dir: str) -> DataFrame:

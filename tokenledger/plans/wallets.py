@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenledger.operators import labels, wallets
-from tokenledger.plans.ledger import Ledger, target
+from tokenledger.plans.ledger import Ledger
 from tokenledger.sources.warehouse import Warehouse
 
 
@@ -50,7 +50,7 @@ def wallet_dimension(
     """Store and list the master wallet table: label, tier and lifetime activity."""
     ledger = Ledger(spark, data_dir)
     master = wallets.wallet_dimension(ledger.activity(), ledger.labels())
-    return target(spark, warehouse).replace_table("wallet_dimension", master)
+    return ledger.target(warehouse, "wallet_dimension").replace_table("wallet_dimension", master)
 
 
 def active_holder_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Parquet datasets, read with a declared schema."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tokenledger.sources import files
 from tokenledger.sources.schemas import API_LOGS, RAW_LOGS
 
 
@@ -13,18 +16,27 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
-def read_raw_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Scan landed event logs, whose columns may have this library's names or the API's.
+def require_columns(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Refuse others' files if they lack a column, which a declared schema would read as nulls."""
+    found = _columns(spark, path, files.modified_at(spark, path))
+    if found is not None and (missing := [name for name in schema.names if name not in found]):
+        raise ValueError(f"{path} lacks the columns {missing}")
+
 
-    A missing column is an error. It would otherwise read as null, and so be decoded as 0.
-    """
-    found = spark.read.parquet(path).columns
+def raw_log_layout(spark: SparkSession, path: str) -> StructType:
+    """The schema of landed event logs, whose columns may have this library's names or the API's."""
+    found = _columns(spark, path, files.modified_at(spark, path))
     for schema in (RAW_LOGS, API_LOGS):
-        if set(schema.names) <= set(found):
-            return read_dataset(spark, path, schema).toDF(*RAW_LOGS.names)
+        if found is None or set(schema.names) <= set(found):
+            return schema
     raise ValueError(f"{path} has the columns {found}, which are not those of raw logs")
 
 
+def read_raw_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Scan landed event logs in either layout. A missing column is an error."""
+    return read_dataset(spark, path, raw_log_layout(spark, path)).toDF(*RAW_LOGS.names)
+
+
 def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the dataset at `path` with the rows, and return them as read back from it."""
     parquet_writer(rows, partition_by).mode("overwrite").save(path)
@@ -37,3 +49,14 @@ def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFra
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.format("parquet").partitionBy(*partition_by)
     return writer.option("partitionOverwriteMode", "static")
+
+
+@lru_cache(maxsize=256)
+def _columns(spark: SparkSession, path: str, modified_at: int | None) -> list[str] | None:
+    """A dataset's own columns, looked up once while it stays unmodified; None if it has no files yet."""
+    try:
+        return spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None

@@ -34,6 +34,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.getFileStatus(target).isDirectory()
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file or a folder's list of entries last changed, in milliseconds; None if there is none."""
+    filesystem, target = locate(spark, path)
+    return filesystem.getFileStatus(target).getModificationTime() if filesystem.exists(target) else None
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names of a folder's entries; none if there is no such folder."""
     filesystem, target = locate(spark, path)

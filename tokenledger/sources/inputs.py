@@ -2,16 +2,23 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tokenledger.sources import files
-from tokenledger.sources.datasets import read_dataset, read_raw_logs
+from tokenledger.sources.datasets import raw_log_layout, read_dataset, read_raw_logs, require_columns
 from tokenledger.sources.lookups import read_lookup
-from tokenledger.sources.schemas import TABLES
+from tokenledger.sources.schemas import API_LOGS, TABLES
+from tokenledger.sources.versions import current_version
 
 # The most input that one micro-batch takes on, so that a backlog is worked off in steps.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
+# What a text column reads as in a streamed file that lacks it. Null is a value that it may have.
+_ABSENT = "<no such column>"
+
 
 @dataclass(frozen=True)
 class InputFolder:
@@ -29,25 +36,57 @@ class InputFolder:
         base = f"{str(self.folder).rstrip('/')}/{table}"
         for path in (f"{base}.parquet", base, f"{base}.csv"):
             if files.exists(self.spark, path):
-                return path
+                stored = path == base and current_version(self.spark, base)
+                return stored.path(base) if stored else path
         raise FileNotFoundError(f"no table {table} in {self.folder}")
 
     def read(self, table: str) -> DataFrame:
-        """A table, with its declared schema."""
+        """A table, with its declared schema. A missing column is an error."""
         path = self.path(table)
         if table == "raw_logs":
             return read_raw_logs(self.spark, path)
-        read = read_lookup if path.endswith(".csv") else read_dataset
-        return read(self.spark, path, TABLES[table])
+        if path.endswith(".csv"):
+            return read_lookup(self.spark, path, TABLES[table])
+        require_columns(self.spark, path, TABLES[table])
+        return read_dataset(self.spark, path, TABLES[table])
+
+    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+        """A table's Parquet files as a stream, including those that arrive later.
 
-    def stream(self, table: str) -> DataFrame:
-        """A table's Parquet files as a stream, including those that arrive later."""
+        A missing column is an error: now if the files are there already, or else in their batch.
+        """
         path = self.path(table)
+        if table == "raw_logs":
+            raw_log_layout(self.spark, path)
+        else:
+            require_columns(self.spark, path, TABLES[table])
         if not files.is_folder(self.spark, path):
             # Spark streams from a folder or a pattern, so a single file is given as a pattern.
             parent, name = path.rsplit("/", 1)
             path = f"{parent}/{{{name}}}"
-        reader = self.spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+
+        limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else None
+        reader = self.spark.readStream.option(*limit or ("maxBytesPerTrigger", MAX_BYTES_PER_BATCH))
         # By default a file is passed over if it is a week older than the newest one.
         reader = reader.option("maxFileAge", "36500d")
-        return reader.schema(TABLES[table]).parquet(path).selectExpr(*TABLES[table].names)
+        synonyms = API_LOGS if table == "raw_logs" else TABLES[table]
+        return _checked_stream(reader, path, TABLES[table], synonyms)
+
+
+def _checked_stream(
+    reader: DataStreamReader, path: str, schema: StructType, synonyms: StructType
+) -> DataFrame:
+    """Each column under whichever of its two names a file has. Only text and lists may be null."""
+    defaults = {StringType(): {"EXISTS_DEFAULT": f"'{_ABSENT}'"}}
+    kinds = {field.name: field.dataType for field in (*schema, *synonyms)}
+    declared = StructType([StructField(name, kind, True, defaults.get(kind)) for name, kind in kinds.items()])
+
+    def checked(field: StructField, synonym: str) -> Column:
+        lacking = F.raise_error(f"a file in {path} has no {field.name}")
+        if field.dataType == StringType():
+            first, second = (~F.col(name).eqNullSafe(_ABSENT) for name in (field.name, synonym))
+            return F.when(first, F.col(field.name)).when(second, F.col(synonym)).otherwise(lacking)
+        return F.col(field.name) if field.dataType.typeName() == "array" else F.coalesce(field.name, lacking)
+
+    columns = (checked(field, synonym).alias(field.name) for field, synonym in zip(schema, synonyms.names))
+    return reader.schema(declared).parquet(path).select(*columns)

@@ -17,7 +17,9 @@ def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
     Empty text reads as null. A wrong header or a value of the wrong type is an error.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    # Only labels may hold line breaks. Other files can be split at any line, over many tasks.
+    multi_line = "label" in schema.names
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
     return reader.schema(schema).csv(path)
 
 

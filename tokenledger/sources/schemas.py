@@ -79,6 +79,13 @@ REFETCHED_TRANSFERS = _schema(
     is_removed=BooleanType(),
 )
 
+# A live feed: one row per delivery, with the time of the poll that brought it.
+TRANSFER_FEED = _schema(
+    delivery_id=LongType(),
+    arrived_at=TimestampType(),
+    **{field.name: field.dataType for field in DECODED_TRANSFERS},
+)
+
 OPENING_BALANCES = _schema(address=StringType(), balance=DecimalType(AMOUNT_PRECISION, AMOUNT_SCALE))
 
 WALLET_LABELS = _schema(address=StringType(), label=StringType())
@@ -92,6 +99,7 @@ TABLES = {
     "chain_blocks": CHAIN_BLOCKS,
     "decoded_transfers": DECODED_TRANSFERS,
     "refetched_transfers": REFETCHED_TRANSFERS,
+    "transfer_feed": TRANSFER_FEED,
     "opening_balances": OPENING_BALANCES,
     "wallet_labels": WALLET_LABELS,
     "wallet_kinds": WALLET_KINDS,

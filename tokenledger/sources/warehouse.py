@@ -4,8 +4,8 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Self
 from urllib.parse import unquote
@@ -14,21 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tokenledger.sources import files
-from tokenledger.sources.datasets import parquet_writer
+from tokenledger.sources.datasets import parquet_writer, require_columns, write_dataset
 from tokenledger.sources.scratch import ScratchTable, new_folder
+from tokenledger.sources.versions import Version, current_version, free_slot, record_version
 
 log = logging.getLogger(__name__)
 
 # The column that tables are partitioned by when single days of them must be replaceable.
 DATE_COLUMN = "transfer_date"
 
-# The heading under which Spark describes a table's partition columns.
-_PARTITIONED = "# Partition Information"
-
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A database whose tables are Parquet folders under `location`."""
+    """A database whose tables are Parquet files under `location`, laid out as `versions` describes."""
 
     spark: SparkSession
     database: str
@@ -71,38 +69,57 @@ class Warehouse:
         """A table or view, by name."""
         return self.spark.table(self.name(relation))
 
+    def version(self, table: str) -> Version | None:
+        """What is recorded of a table's current files, if it was ever stored or attached."""
+        return current_version(self.spark, self.path(table))
+
+    def owns(self, table: str) -> bool:
+        """Whether a table has been loaded into this warehouse, and is not merely attached."""
+        version = self.version(table)
+        return version is not None and not version.is_attached and self.restore(table)
+
     def replace_table(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        verify: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        """Make the rows, which must not derive from the table, its only contents; read them back."""
-        if files.exists(self.spark, self._journal(table)):
-            files.write_note(self.spark, self._journal(table), "")
-        writer = parquet_writer(rows, partition_by).option("path", self.path(table))
-        writer.mode("overwrite").saveAsTable(self.name(table))
-        return self.read(table).selectExpr(*rows.columns)
+        """Make the rows the table's only contents, and read them back.
+
+        The name passes to the new files only once they are written and `verify` has not raised.
+        """
+        self._refuse_managed(table)
+        folder = self.path(table)
+        version = Version(free_slot(self.spark, folder), _ddl(rows.schema), list(partition_by))
+        written = write_dataset(rows, version.path(folder), partition_by)
+        if verify:
+            verify(written)
+        return self._switch(table, version).selectExpr(*rows.columns)
+
+    def add_column(self, table: str, column: str) -> None:
+        """Give a table one more column, in DDL. Its rows so far read null there, and are not rewritten."""
+        version = self.version(table)
+        self._switch(table, replace(version, columns=f"{version.columns}, {column}"))
 
     def replace_view(self, view: str, query: str) -> DataFrame:
         """Define a view that other sessions on the same catalog can read too."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
         return self.read(view)
 
-    def attach(self, table: str, path: str, schema: StructType | None = None) -> DataFrame:
+    def attach(self, table: str, path: str, schema: StructType) -> DataFrame:
         """Give existing Parquet files a table name, without copying or owning them."""
         if not files.exists(self.spark, path):
             raise FileNotFoundError(path)
-        name = self.name(table)
-        if self.has(table) and self._describe(table)["Type"] != "EXTERNAL":
-            raise ValueError(f"{name} exists, and giving its name to other files would delete its own")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, files.qualify(self.spark, path), "parquet", schema)
-        if _PARTITIONED in self._describe(table):
-            self.spark.catalog.recoverPartitions(name)
-        return self.read(table)
+        self._refuse_managed(table)
+        require_columns(self.spark, path, schema)
+        path = files.qualify(self.spark, path)
+        return self._switch(table, Version(path, _ddl(schema), _partition_columns(self.spark, path)))
 
-    def restore(self, table: str, schema: StructType | None = None) -> bool:
+    def restore(self, table: str) -> bool:
         """Name a stored table again if the catalog has lost it, and say whether there is one."""
-        if not self.has(table) and files.exists(self.spark, f"{self.path(table)}/_SUCCESS"):
-            self.attach(table, self.path(table), schema)
+        if not self.has(table) and (version := self.version(table)):
+            self._register(table, version)
         return self.has(table)
 
     def replace_dates(self, table: str, dates: Sequence[date], rows: DataFrame) -> None:
@@ -112,11 +129,11 @@ class Warehouse:
         they are saved in full and noted in a journal before the table is touched, so that
         `finish_replacement` can complete the swap if this run stops half way.
         """
-        described = self._describe(table)
-        if _PARTITIONED not in described or described["Location"] != self.path(table):
+        version = self.version(table)
+        if not self.owns(table) or version.partition_by != [DATE_COLUMN]:
             raise ValueError(f"{table} is only attached, or is not partitioned by date: load it first")
         staged = ScratchTable(rows.selectExpr(*self.read(table).columns), durable=True)
-        entry = {"rows": staged.path, "dates": [day.isoformat() for day in dates]}
+        entry = {"slot": version.place, "rows": staged.path, "dates": [day.isoformat() for day in dates]}
         files.write_note(self.spark, self._journal(table), json.dumps(entry))
         self.finish_replacement(table)
         staged.discard()
@@ -124,25 +141,57 @@ class Warehouse:
     def finish_replacement(self, table: str) -> None:
         """Complete the `replace_dates` that is noted in the table's journal, if there is one."""
         if note := files.read_note(self.spark, self._journal(table)):
-            self._swap_dates(table, json.loads(note))
+            # An entry for another slot is that of a table which has been replaced since.
+            if (entry := json.loads(note))["slot"] == self.version(table).place:
+                self._swap_dates(table, entry)
             files.write_note(self.spark, self._journal(table), "")
 
     def _swap_dates(self, table: str, entry: dict) -> None:
         rows = self.spark.read.schema(self.read(table).schema).parquet(entry["rows"])
         writer = parquet_writer(rows, [DATE_COLUMN]).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path(table))
+        folder = f"{self.path(table)}/{entry['slot']}"
+        writer.mode("overwrite").save(folder)
 
         # A dynamic overwrite passes over the dates that have no rows left.
         filled = {day.isoformat() for (day,) in rows.select(DATE_COLUMN).distinct().collect()}
         for day in set(entry["dates"]) - filled:
-            partition = f"{self.path(table)}/{DATE_COLUMN}={day}"
+            partition = f"{folder}/{DATE_COLUMN}={day}"
             rows.drop(DATE_COLUMN).limit(0).write.mode("overwrite").parquet(partition)
 
         self.spark.catalog.recoverPartitions(self.name(table))
 
-    def _describe(self, table: str) -> dict[str, str]:
-        lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
-        return {line.col_name: line.data_type for line in lines}
+    def _switch(self, table: str, version: Version) -> DataFrame:
+        # The name goes first: should the run stop here, `restore` finds whichever version is recorded.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        record_version(self.spark, self.path(table), version)
+        if files.exists(self.spark, self._journal(table)):
+            files.write_note(self.spark, self._journal(table), "")
+        self._register(table, version)
+        return self.read(table)
+
+    def _register(self, table: str, version: Version) -> None:
+        partitions = f"PARTITIONED BY ({', '.join(version.partition_by)})" if version.partition_by else ""
+        create = f"CREATE TABLE {self.name(table)} ({version.columns}) USING parquet {partitions}"
+        self.spark.sql(create + " LOCATION {path}", path=version.path(self.path(table)))
+        if partitions:
+            self.spark.catalog.recoverPartitions(self.name(table))
+
+    def _refuse_managed(self, table: str) -> None:
+        name = self.name(table)
+        if self.has(table) and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists, and giving its name to other files would delete its own")
 
     def _journal(self, table: str) -> str:
         return self.path(f"_journal/{table}.json")
+
+
+def _ddl(schema: StructType) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+
+
+def _partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that a dataset's folders are named after, outermost first."""
+    for name in files.list_folder(spark, path):
+        if "=" in name and files.is_folder(spark, f"{path}/{name}"):
+            return [name.split("=")[0], *_partition_columns(spark, f"{path}/{name}")]
+    return []

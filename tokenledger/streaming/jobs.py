@@ -1,26 +1,21 @@
 """The streaming jobs. Each takes a stream and the folder for its output and checkpoint.
 
 No row is ever too late, so what ends up stored depends neither on the order of arrival nor on
-batch sizes or restarts. Jobs with a row of state per day, wallet or event use Spark's state
-store. Jobs that have to remember single transfers keep them in a `DailyDataset`.
+batch sizes or restarts. What a job must remember is in Spark's state store, on disk and looked up
+by key, so a batch costs what it brings and reads back none of the rows before it.
 """
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.config import TokenSpec
-from tokenledger.functions.dates import utc_date
 from tokenledger.operators import activity, corrections, logs, supply, surveillance, wallets
 from tokenledger.operators.compliance import large_transactions
-from tokenledger.operators.days import on_dates
-from tokenledger.operators.skew import salted_join
-from tokenledger.operators.staging import stage_transfers
-from tokenledger.sources.datasets import write_dataset
+from tokenledger.operators.frames import stack
+from tokenledger.operators.staging import legs, stage_transfers
+from tokenledger.sources.batch_log import BatchLog
 from tokenledger.sources.keyed_table import KeyedTable
 from tokenledger.sources.scratch import materialized
-from tokenledger.streaming.daily_dataset import DailyDataset
 from tokenledger.streaming.runner import StreamJob
 
 ALERT_COLUMNS = (
@@ -38,50 +33,40 @@ ALERT_COLUMNS = (
 
 def ingest_logs(raw: DataFrame, folder: str, token: TokenSpec) -> StreamJob:
     """Decode and stage raw logs, storing each distinct transfer once and quarantining bad logs."""
-
-    def transfers_of(rows: DataFrame) -> DataFrame:
-        return stage_transfers(logs.decode_transfers(rows, token))
-
-    schema = transfers_of(raw).schema
-    stored = DailyDataset(raw.sparkSession, f"{folder}/transfers", schema, F.col("transfer_date"))
+    spark, rejected = raw.sparkSession, logs.undecodable_logs(raw, token)
+    transfers = _first_deliveries(stage_transfers(logs.decode_transfers(raw, token)))
+    stored = BatchLog(spark, f"{folder}/transfers", transfers.schema)
+    quarantine = BatchLog(spark, f"{folder}/quarantine", rejected.schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        quarantine = f"{folder}/quarantine/batch_id={batch_id}"
-        write_dataset(logs.undecodable_logs(batch, token), quarantine)
-        with materialized(transfers_of(batch)) as transfers:
-            stored.append_unseen(transfers, batch_id)
+        with materialized(batch) as arrived:
+            for kind, dataset in (("transfer", stored), ("reject", quarantine)):
+                dataset.append(arrived.where(f"{kind} IS NOT NULL").select(f"{kind}.*"), batch_id)
 
-    return StreamJob(folder, raw, write_batch, stored.read)
+    both = transfers.selectExpr("struct(*) AS transfer"), rejected.selectExpr("struct(*) AS reject")
+    return StreamJob(folder, stack(*both), write_batch, stored.read)
 
 
 def large_transfer_alerts(decoded: DataFrame, labels: DataFrame, folder: str) -> StreamJob:
     """Store a labelled alert for each large transfer, and never the same alert twice."""
-    alerts = large_transactions(stage_transfers(decoded), labels).select(*ALERT_COLUMNS)
-    day = utc_date("block_timestamp")
-    stored = DailyDataset(decoded.sparkSession, f"{folder}/alerts", alerts.schema, day)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch) as raised:
-            stored.append_unseen(raised, batch_id)
-
-    return StreamJob(folder, alerts, write_batch, stored.read)
+    alerts = _first_deliveries(large_transactions(stage_transfers(decoded), labels).select(*ALERT_COLUMNS))
+    stored = BatchLog(decoded.sparkSession, f"{folder}/alerts", alerts.schema)
+    return StreamJob(folder, alerts, stored.append, stored.read)
 
 
 def daily_summary(decoded: DataFrame, folder: str) -> StreamJob:
-    """Keep the summary per day and type current, counting anew the days that a batch touches."""
-    spark, transfers = decoded.sparkSession, stage_transfers(decoded).drop("transfer_id")
-    layout = activity.daily_participants(transfers)
-    participants = DailyDataset(spark, f"{folder}/participants", layout.schema, F.col("transfer_date"))
-    schema = activity.summarise_participants(layout).schema
-    summary = KeyedTable(spark, f"{folder}/summary", schema, activity.SUMMARY_KEYS)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with materialized(activity.daily_participants(batch)) as arrived:
-            participants.append(arrived, batch_id)
-            touched = activity.merge_participants(participants.read(participants.days_of(arrived)))
-        summary.upsert(activity.summarise_participants(touched), batch_id)
-
-    return StreamJob(folder, transfers, write_batch, summary.read)
+    """Keep the summary per day and type current. A wallet adds to a distinct count when it first appears."""
+    transfers = stage_transfers(decoded)
+    newcomers = legs(transfers).select(*activity.PARTICIPANT_KEYS).distinct()
+    sends = transfers.selectExpr(
+        *activity.SUMMARY_KEYS,
+        "1L AS sends",
+        "bigint(tx_hash IS NOT NULL) AS sends_with_hash",
+        "amount AS volume",
+    )
+    days = activity.summarise_participants(stack(newcomers, sends))
+    summary = KeyedTable(decoded.sparkSession, f"{folder}/summary", days.schema, activity.SUMMARY_KEYS)
+    return StreamJob(folder, days, summary.upsert, summary.read, output_mode="update")
 
 
 def running_supply(decoded: DataFrame, folder: str, token: TokenSpec) -> StreamJob:
@@ -97,7 +82,10 @@ def running_supply(decoded: DataFrame, folder: str, token: TokenSpec) -> StreamJ
 
 
 def wallet_balances(decoded: DataFrame, opening: DataFrame, folder: str) -> StreamJob:
-    """Keep every wallet's balance and tier current, writing only the wallets that moved."""
+    """Keep every wallet's balance and tier current, writing only the wallets that moved.
+
+    The opening holders are stored at once, before any transfer arrives.
+    """
     flows = wallets.merge_wallet_flows(wallets.transfer_flows(stage_transfers(decoded)))
     all_starts = wallets.starting_balances(opening)
 
@@ -108,41 +96,32 @@ def wallet_balances(decoded: DataFrame, opening: DataFrame, folder: str) -> Stre
 
     schema = balances_of(flows, all_starts).schema
     stored = KeyedTable(decoded.sparkSession, f"{folder}/balances", schema, ["wallet_address"])
+    if not stored.exists():
+        no_flows = decoded.sparkSession.read.schema(flows.schema).parquet()
+        stored.replace(balances_of(no_flows, all_starts))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as moved:
-            # The first batch also brings in the holders that may never move.
-            starts = all_starts if batch_id == 0 else all_starts.join(moved, "wallet_address", "left_semi")
-            stored.upsert(balances_of(moved, starts), batch_id)
+            starts = all_starts.join(moved, "wallet_address", "left_semi")
+            stored.upsert(balances_of(moved, starts), version=batch_id + 1)
 
     return StreamJob(folder, flows, write_batch, stored.read, output_mode="update")
 
 
 def outflow_alerts(decoded: DataFrame, folder: str) -> StreamJob:
-    """Keep the alerts on heavy hourly outflows current, for the senders and days of each batch."""
-    spark = decoded.sparkSession
-    sent = DailyDataset(spark, f"{folder}/outflows", decoded.schema, utc_date("block_timestamp"))
-    schema = surveillance.outflow_alerts(decoded).schema
-    alerts = KeyedTable(spark, f"{folder}/alerts", schema, ["from_address", "window_start"])
-
-    def alerts_around(days: list[date], senders: DataFrame) -> DataFrame:
-        # An hour that touches one of the days may reach over midnight on either side.
-        nearby = sent.read({day + timedelta(shift) for day in days for shift in (-1, 0, 1)})
-        history = salted_join(stage_transfers(nearby), senders, ["from_address"], "left_semi")
-        hours = surveillance.outflow_alerts(history).withColumns(
-            {"first_day": utc_date("window_start"), "last_day": utc_date("window_end")}
-        )
-        return hours.where(on_dates(days, "first_day") | on_dates(days, "last_day"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with (
-            materialized(batch) as arrived,
-            materialized(stage_transfers(arrived).select("from_address").distinct()) as senders,
-        ):
-            sent.append_unseen(arrived, batch_id)
-            alerts.upsert(alerts_around(sent.days_of(arrived), senders), batch_id)
-
-    return StreamJob(folder, surveillance.outflows(decoded), write_batch, alerts.read)
+    """Keep the alerts on heavy hourly outflows current. An hour's total only grows, so none is withdrawn."""
+    sent = stage_transfers(_first_deliveries(surveillance.outflows(decoded))).selectExpr(
+        "from_address",
+        "block_timestamp AS sent_at",
+        "1L AS tx_count",
+        "amount AS total_sent",
+        "amount AS max_amount",
+    )
+    hours = surveillance.heavy_hours(sent)
+    alerts = KeyedTable(
+        decoded.sparkSession, f"{folder}/alerts", hours.schema, ["from_address", "window_start"]
+    )
+    return StreamJob(folder, hours, alerts.upsert, alerts.read, output_mode="update")
 
 
 def refetch_upserts(refetched: DataFrame, folder: str) -> StreamJob:
@@ -158,3 +137,11 @@ def refetch_upserts(refetched: DataFrame, folder: str) -> StreamJob:
         stored.upsert(changed, batch_id, is_deleted=F.col("is_removed"))
 
     return StreamJob(folder, versions, write_batch, stored.read, output_mode="update")
+
+
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, however late it comes again. The state keeps only its 32-byte digest."""
+    # As JSON, a time would lose its microseconds and depend on the session's zone.
+    exact = (F.unix_micros(name).alias(name) if kind == "timestamp" else name for name, kind in rows.dtypes)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256))
+    return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
