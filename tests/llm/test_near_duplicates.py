@@ -75,6 +75,22 @@ def test_groups_beyond_one_task_lose_no_link(spark, monkeypatch):
     assert rows_of(find_near_duplicates(documents(spark, rows), METHOD)) == expected
 
 
+def test_a_mass_of_near_copies_takes_linear_work_even_if_its_lowest_id_is_unlike_them(spark):
+    handed_out = spark.sparkContext.accumulator(0)
+
+    def comparer(kinds):
+        handed_out.add(len(kinds))
+        kinds = np.array(kinds)
+        return lambda one, others: others[kinds[others] == kinds[one]]
+
+    members = spark.range(8000).selectExpr(
+        "0L AS group", "id AS node", "1 / 200 AS load", "id % 4000 = 0 AS kind"
+    )
+    found = linking.similar_components(members, comparer).groupBy("component").count()
+    assert rows_of(found) == [(0, 2), (1, 7998)]
+    assert handed_out.value < 3 * 8000
+
+
 def test_components_are_the_same_in_one_task_and_by_contraction(spark, monkeypatch):
     pairs = [*((n * 7 % 20, (n + 1) * 7 % 20) for n in range(19)), (31, 30), (40, 40)]
     links = spark.createDataFrame(pairs, "source long, target long")

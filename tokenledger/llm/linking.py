@@ -21,22 +21,25 @@ from tokenledger.operators.skew import salted_join
 # The most links that one task closes into components, in some 100 MB.
 TASK_LINKS = 1_000_000
 
+# The bridges of a large group make up one part in so many of each block.
+_BLOCK_PER_BRIDGES = 16
+
 # Given the members' other columns, a test of which members, by position, are similar to one member.
 type Comparer = Callable[..., Callable[[int, np.ndarray], np.ndarray]]
 
-_LINKS = "group long, node long, root long"
+_LINKS = "source long, target long"
 
 
 def similar_components(members: DataFrame, comparer: Comparer) -> DataFrame:
     """Each `node` that is similar to another of one of its `group`s, with its `component`'s lowest node.
 
     A member's `load` is the share of a task that it takes up. A group that is too large for one is
-    cut into blocks, all of which also get the group's lowest node. That settles a mass of near copies
-    in linear time. Whichever members it leaves unconnected then meet every block, so no link is lost.
+    cut into blocks, all of which also get the same few members as bridges. That connects a mass of near
+    copies in linear time. Whichever members it leaves out then meet every block, so no link is lost.
     """
     members = store(members)
     payload = [name for name in members.columns if name not in ("group", "node", "load")]
-    sizes = members.groupBy("group").agg(_block_count("blocks"), F.min("node").alias("leader"))
+    sizes = members.groupBy("group").agg(_block_count("blocks"), F.min("node").alias("lowest"))
     large = store(sizes.where("blocks > 1"))
 
     def connect(tiles: DataFrame) -> DataFrame:
@@ -45,20 +48,20 @@ def similar_components(members: DataFrame, comparer: Comparer) -> DataFrame:
         return map_groups(rows, ["group", "row", "column"], solve, _LINKS, ["side", "node"])
 
     placed = members.join(large, "group", "left").fillna({"blocks": 1})
-    is_leader = F.col("node") == F.col("leader")
-    columns = F.when(is_leader, _all_blocks("blocks")).otherwise(F.array(_own_block("blocks")))
+    is_drawn = F.pmod(F.xxhash64("node", "group"), F.col("blocks") * _BLOCK_PER_BRIDGES) == 0
+    is_bridge = is_drawn | (F.col("node") == F.col("lowest"))
+    columns = F.when(is_bridge, _all_blocks("blocks")).otherwise(F.array(_own_block("blocks")))
     links = store(connect(_tile(placed, 0, F.lit(0), F.explode(columns))))
     if not large.isEmpty():
         crowd = placed.where("blocks > 1")
-        settled = links.join(large, "group").where("root = leader").select("group", "node")
-        strays = store(crowd.where("node <> leader").join(settled, ["group", "node"], "left_anti"))
+        strays = store(_outside_largest(crowd, components(links)))
         heights = store(strays.groupBy("group").agg(_block_count("height")))
         tiles = stack(
             _tile(strays.join(heights, "group"), 0, _own_block("height"), F.explode(_all_blocks("blocks"))),
             _tile(crowd.join(heights, "group"), 1, F.explode(_all_blocks("height")), _own_block("blocks")),
         )
         links = stack(links, connect(tiles))
-    return components(links.selectExpr("node AS source", "root AS target"))
+    return components(links)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -74,6 +77,17 @@ def components(links: DataFrame) -> DataFrame:
     return store(salted_join(grouped, lowest, ["group"]).select("node", "component"))
 
 
+def _outside_largest(members: DataFrame, connected: DataFrame) -> DataFrame:
+    """The members that are not in the component which has most of their group."""
+    known = members.join(connected, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    known = store(known)
+    sizes = known.groupBy("group", "component").count()
+    largest = sizes.groupBy("group").agg(
+        F.max(F.struct("count", "component"))["component"].alias("component")
+    )
+    return salted_join(known, store(largest), ["group", "component"], "left_anti")
+
+
 def _block_count(name: str) -> Column:
     return F.ceil(F.sum("load")).alias(name)
 
@@ -102,7 +116,7 @@ def _connect_tile(tile: tuple, rows: Iterator[tuple], comparer: Comparer) -> Seq
             merging = np.zeros(len(nodes), bool)
             merging[roots[matches]] = merging[roots[member]] = True
             roots[merging[roots]] = merging.argmax()
-    return [(tile[0], node, nodes[root]) for node, root in zip(nodes, roots.tolist()) if nodes[root] != node]
+    return [(node, nodes[root]) for node, root in zip(nodes, roots.tolist()) if nodes[root] != node]
 
 
 def _close_links(chunks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
