@@ -57,6 +57,14 @@ def test_odd_rows_each_give_a_row(spark, ranks):
     assert count_tokens(documents(spark, []), ranks, title_and_body()).isEmpty()
 
 
+def test_a_word_goes_to_its_own_sentence_though_its_blank_ends_the_one_before(spark, ranks):
+    counts = count_tokens(documents(spark, [(1, "One two. Three 1.5!\nFour\n"), (2, None)]), ranks)
+    assert rows_of(counts, "n_crossing", "sections.end", "sections.tokens") == [
+        (0, [], []),
+        (1, [9, 20, 25], [3, 6, 2]),
+    ]
+
+
 def test_sections_are_clipped_to_the_text(spark, ranks):
     odd = [("all", None, None), ("beyond", -5, 99), ("reversed", 7, 3), None]
     schema = "doc_id int, text string, parts array<struct<a: string, b: int, c: int>>"
@@ -76,6 +84,6 @@ def test_fields_are_counted_as_they_are_encoded_together(spark, ranks):
 
 def test_the_query_counts_every_whole_text(spark, sample, offsets):
     counts = queries.token_counts(spark, sample).collect()
-    assert all(row.title_tokens + row.body_tokens == row.n_tokens for row in counts)
+    assert all(sum(map(int, row.sentence_tokens.split(","))) == row.n_tokens for row in counts)
     expected = {row["doc_id"]: len(offsets(row["text"])) for row in table_rows(sample)}
     assert {row.doc_id: row.n_tokens for row in counts} == expected

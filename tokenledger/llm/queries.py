@@ -19,7 +19,7 @@ from tokenledger.llm.nearest import is_finite, top_inner_products
 from tokenledger.llm.repeats import remove_repeats
 from tokenledger.llm.secret_scan import FORMS, find_secrets
 from tokenledger.llm.tables import covered_length, read_table
-from tokenledger.llm.token_counts import count_tokens, title_and_body
+from tokenledger.llm.token_counts import count_tokens
 from tokenledger.llm.token_files import read_token_files, write_token_files
 from tokenledger.sources.scratch import new_folder
 
@@ -36,12 +36,12 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's tokens, and how they divide between its first line and the rest."""
+    """Each document's tokens, and how they divide among its sentences."""
     ranks = tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)
-    return count_tokens(read_table(spark, folder, "documents"), ranks, title_and_body()).selectExpr(
+    return count_tokens(read_table(spark, folder, "documents"), ranks).selectExpr(
         "* EXCEPT (sections)",
-        "bigint(sections[0].tokens) AS title_tokens",
-        "bigint(sections[1].tokens) AS body_tokens",
+        "bigint(size(sections)) AS n_sentences",
+        "array_join(CAST(CAST(sections.tokens AS array<bigint>) AS array<string>), ',') AS sentence_tokens",
     )
 
 

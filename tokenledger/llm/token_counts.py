@@ -5,8 +5,10 @@ gets the span of characters it stands for, and the spans are interval-joined to
 """
 
 import base64
+import re
 from collections.abc import Sequence
 from functools import lru_cache, partial
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +25,9 @@ from tokenledger.llm.tasks import map_chunks, strings
 # How the GPT-2 family of byte-level tokenizers splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A sentence takes the blanks after it, whereas a token takes the blank before it.
+SENTENCE_END = re.compile(r"[.!?\n](?:\s+|(?<=\n))")
+
 # The share of a boundary-crossing token that goes to the left, by its characters on either side.
 RULES = {
     "first": lambda left, right: np.ones_like(left),
@@ -31,6 +36,7 @@ RULES = {
     "proportional": lambda left, right: left / (left + right),
 }
 
+_FIELDS = ["name", "start", "end"]
 _SECTIONS = "array<struct<name: string, start: long, end: long>>"
 _COUNTS = """n_chars long, n_tokens long, n_crossing long,
     sections array<struct<name: string, start: long, end: long, tokens: double>>"""
@@ -39,17 +45,19 @@ _COUNTS = """n_chars long, n_tokens long, n_crossing long,
 def count_tokens(
     docs: DataFrame,
     ranks_file: str,
-    sections: Column | str,
+    sections: Column | str | re.Pattern = SENTENCE_END,
     rule: str = "majority",
     split_pattern: str = SPLIT_PATTERN,
 ) -> DataFrame:
     """Each row's `n_chars` and `n_tokens`, and its `sections` with the `tokens` allotted to each.
 
     `ranks_file` is a byte-level vocabulary in tiktoken's format. `sections` is an array of
-    (name, start, end) in code points, end exclusive. `n_crossing` tokens lie across a section's edge.
-    The `rule` gives such a token to the side with its `first` or `last` character, to the side with
-    the `majority` of them (the left on a tie), or to both in `proportional` parts. Under every rule,
-    sections that tile a text add up to `n_tokens`. Sections may also nest, overlap or leave gaps.
+    (name, start, end) in code points, end exclusive, or else a pattern whose every match ends one.
+
+    `n_crossing` tokens lie across a section's edge. The `rule` gives such a token to the side with
+    its `first` or `last` character, to the side with the `majority` of them (the left on a tie), or
+    to both in `proportional` parts. Under every rule, sections that tile a text add up to
+    `n_tokens`. Sections may also nest, overlap or leave gaps.
 
     A null text is empty. Sections are clipped to the text, a null start or end being the text's own;
     a reversed section is empty, and null sections are none. Every row, repeated or without an id,
@@ -57,9 +65,13 @@ def count_tokens(
     """
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {', '.join(RULES)}")
-    given = F.array_compact(F.coalesce(sections, F.array()).cast(_SECTIONS)).alias("sections")
+    if isinstance(sections, re.Pattern):
+        rows, sections_of = docs.select(doc_id(), text_bytes()), partial(_cut_sections, ending=sections)
+    else:
+        given = F.array_compact(F.coalesce(sections, F.array()).cast(_SECTIONS)).alias("sections")
+        rows, sections_of = docs.select(doc_id(), text_bytes(), given), itemgetter("sections")
     count = partial(_count_chunk, ranks=Path(ranks_file).read_bytes(), pattern=split_pattern, rule=rule)
-    return map_chunks(docs.select(doc_id(), text_bytes(), given), count, _COUNTS, carry=["doc_id"])
+    return map_chunks(rows, lambda chunk: count(chunk, sections_of(chunk)), _COUNTS, carry=["doc_id"])
 
 
 def title_and_body() -> Column:
@@ -119,13 +131,27 @@ class _Encoder:
 _encoder = lru_cache(maxsize=1)(lambda ranks, pattern: _Encoder(ranks, pattern))
 
 
-def _count_chunk(chunk: pa.RecordBatch, ranks: bytes, pattern: str, rule: str) -> dict:
+def _cut_sections(chunk: pa.RecordBatch, ending: re.Pattern) -> pa.ListArray:
+    """Unnamed sections that tile each text."""
+    starts, ends, counts = [], [], []
+    for text in strings(chunk["text"]):
+        edges = sorted({0, len(text), *(match.end() for match in ending.finditer(text))})
+        starts += edges[:-1]
+        ends += edges[1:]
+        counts.append(len(edges) - 1)
+    fields = pa.nulls(len(starts), pa.string()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())
+    return pa.ListArray.from_arrays(bounds_of(counts), pa.StructArray.from_arrays(fields, _FIELDS))
+
+
+def _count_chunk(
+    chunk: pa.RecordBatch, sections: pa.ListArray, ranks: bytes, pattern: str, rule: str
+) -> dict:
     texts = strings(chunk["text"])
     starts, ends, token_bounds = _encoder(ranks, pattern).spans(texts)
     lengths = np.array(list(map(len, texts)))
 
-    per_text = chunk["sections"].value_lengths().to_numpy()
-    names, firsts, lasts = chunk["sections"].flatten().flatten()
+    per_text = sections.value_lengths().to_numpy()
+    names, firsts, lasts = sections.flatten().flatten()
     base, limit = np.repeat(bounds_of(lengths)[:-1], per_text), np.repeat(lengths, per_text)
     firsts = np.clip(firsts.fill_null(0).to_numpy(), 0, limit)
     lasts = np.clip(lasts.fill_null(lengths.max()).to_numpy(), firsts, limit)
@@ -139,7 +165,7 @@ def _count_chunk(chunk: pa.RecordBatch, ranks: bytes, pattern: str, rule: str) -
     before[crossed] += RULES[rule](edges[crossed] - starts[crossing], ends[crossing] - edges[crossed])
 
     tokens = before[len(firsts) :] - before[: len(firsts)]
-    counted = pa.StructArray.from_arrays([names, firsts, lasts, tokens], ["name", "start", "end", "tokens"])
+    counted = pa.StructArray.from_arrays([names, firsts, lasts, tokens], [*_FIELDS, "tokens"])
     return {
         "n_chars": lengths,
         "n_tokens": np.diff(token_bounds),
