@@ -63,7 +63,13 @@ def test_edges_short_items_and_odd_rows(spark):
     passage = words(30, 0)
     window = " ".join(passage[5:18])
     items = [
-        (2, " ".join(passage)), (10, window), (10, window), (3, "Naïve É"), (4, None), (5, "?!"), (None, "x1")
+        (2, " ".join(passage)),
+        (10, window),
+        (10, window),
+        (3, "Naïve É"),
+        (4, None),
+        (5, "?!"),
+        (None, "x1"),
     ]
     rows = [
         *((1, "-_".join(passage[:13]).upper()), (2, " ".join(passage[:12])), (3, "NAïVE, É. naïve é X1")),

@@ -70,7 +70,8 @@ def test_sections_are_clipped_to_the_text(spark, ranks):
     schema = "doc_id int, text string, parts array<struct<a: string, b: int, c: int>>"
     docs = spark.createDataFrame([(1, "one two three", odd), (2, "four", None)], schema)
     assert rows_of(count_tokens(docs, ranks, "parts"), "doc_id", "sections.tokens") == [
-        (1, [3, 3, 0]), (2, [])
+        (1, [3, 3, 0]),
+        (2, []),
     ]
 
 

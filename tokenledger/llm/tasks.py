@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from importlib.util import find_spec
 from itertools import batched, groupby
 from pathlib import Path
 from typing import Any
@@ -109,10 +110,19 @@ def strings(texts: pa.BinaryArray) -> list[str]:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, unless it came as an archive that they have too."""
-    package, context = Path(__file__).parents[1], spark.sparkContext
-    if context in _supplied or not package.is_dir():
-        return
+    """Send this library to the executors, once, unless they have it already."""
+    package = Path(__file__).parents[1]
+
+    def look_for_it(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"found": [find_spec(package.name) is not None]}) for _ in batches)
+
+    if spark.sparkContext not in _supplied:
+        if not spark.range(1, numPartitions=1).mapInArrow(look_for_it, "found boolean").first().found:
+            spark.sparkContext.addPyFile(_write_archive(spark, package))
+        _supplied.add(spark.sparkContext)
+
+
+def _write_archive(spark: SparkSession, package: Path) -> str:
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as entries:
         for module in package.rglob("*.py"):
@@ -125,5 +135,4 @@ def ship_library(spark: SparkSession) -> None:
     finally:
         stream.close()
     filesystem.deleteOnExit(target)
-    context.addPyFile(files.qualify(spark, path))
-    _supplied.add(context)
+    return files.qualify(spark, path)
