@@ -29,7 +29,10 @@ FIGURES = {
     "supply_advice": [{}, *({"supply_date": 1, "minted_7d": 5, "burned_7d": burned} for burned in (6, 5))],
     "holder_advice": [{"active_holders": 0}, {"top10_share": 50}, {"top10_share": 49}],
     "compliance_advice": [
-        {"spike_count": 1, "count_10m": 1}, {"count_10m": 1}, {"count_100k": 1}, {"count_100k": 0}
+        {"spike_count": 1, "count_10m": 1},
+        {"count_10m": 1},
+        {"count_100k": 1},
+        {"count_100k": 0},
     ],
 }
 
@@ -78,7 +81,9 @@ def test_stray_kinds_issuers_and_unlabelled_services_by_hand(spark, tmp_path):
     rows = [transfer(service, customer, 2) for service in (A, B) for customer in customers]
     rows += [transfer(customers[0], A, 3), *(transfer(C, customer, 1) for customer in customers[1:])]
     rows += [
-        transfer(ZERO_ADDRESS, B, 100), transfer(B, ZERO_ADDRESS, 30), transfer(C, ZERO_ADDRESS, 5, day=31)
+        transfer(ZERO_ADDRESS, B, 100),
+        transfer(B, ZERO_ADDRESS, 30),
+        transfer(C, ZERO_ADDRESS, 5, day=31),
     ]
     folder = write_ledger(
         tmp_path,
@@ -87,7 +92,8 @@ def test_stray_kinds_issuers_and_unlabelled_services_by_hand(spark, tmp_path):
         wallet_kinds=[{"address": A, "kind": kind} for kind in ("robot", "robot", "Retail", "retail", None)],
     )
     assert by_key(quality.check_accepted_values(spark, folder), "bad_value", "row_count") == {
-        "robot": 2, "Retail": 1
+        "robot": 2,
+        "Retail": 1,
     }
     assert keyed(supply.issuance_by_wallet(spark, folder), "month_start", "wallet_address") == {
         (date(2025, 10, 1), B): {"minted": 100, "burned": 30, "net_issued": 70, "wallet_label": "Treasury"},

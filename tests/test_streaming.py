@@ -103,16 +103,18 @@ def test_the_daily_close_survives_a_crash_and_stores_each_late_transfer_once(
     spark, warehouse, tables, tmp_path, monkeypatch
 ):
     feed = awkward_ledger.awkward_feed(random.Random(6), tables["decoded_transfers"])
-    folder, replace_days = write_ledger(tmp_path / "input", transfer_feed=feed), KeyedTable.replace
+    early = sorted(feed, key=lambda row: row["arrived_at"])[:300]
+    folder, upsert = write_ledger(tmp_path / "early", transfer_feed=early), KeyedTable.upsert
 
-    def die_in_the_second_batch(table, rows):
-        if table.exists():
+    def die_in_the_second_batch(table, rows, batch_id):
+        upsert(table, rows, batch_id)
+        if batch_id == 1:
             raise ConnectionError("died before the commit")
-        replace_days(table, rows)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="before the commit"):
-        patch.setattr(KeyedTable, "replace", die_in_the_second_batch)
+        patch.setattr(KeyedTable, "upsert", die_in_the_second_batch)
         streams.stream_daily_close(spark, folder, warehouse)
+    folder = write_ledger(tmp_path / "whole", transfer_feed=feed)
     days = streams.stream_daily_close(spark, folder, warehouse).toArrow()
     assert_same_rows(days, run_sql(folder, streams_sql.STREAM_DAILY_CLOSE))
     late = late_transfers(frame(spark, "transfer_feed"), warehouse.path("streams/daily_close_replay"))

@@ -30,7 +30,8 @@ def source_freshness(
 
     head_seconds, own_seconds = (floor_div(F.unix_micros(at), SECOND) for at in ("head_time", "latest_time"))
     lags = {
-        "lag_blocks": F.col("head_block") - F.col("latest_block"), "lag_seconds": head_seconds - own_seconds
+        "lag_blocks": F.col("head_block") - F.col("latest_block"),
+        "lag_seconds": head_seconds - own_seconds,
     }
     return (
         headers.agg(

@@ -1,14 +1,11 @@
 """The relations that most queries start from."""
 
-from functools import cache
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tokenledger.config import Period, TokenSpec
 from tokenledger.operators import activity, compliance, concentration, staging, supply, wallets
 from tokenledger.operators.blocks import NO_BLOCKS, BlockRange, period_blocks
 from tokenledger.operators.days import rows_of_latest_days
-from tokenledger.sources import files
 from tokenledger.sources.inputs import InputFolder
 from tokenledger.sources.warehouse import Warehouse
 
@@ -82,9 +79,4 @@ class Ledger(InputFolder):
         Calling a query again replaces what it stored. Queries do not share a sandbox, so that
         none of them finds another's corrections in it.
         """
-        return warehouse or _sandbox(self.spark, files.qualify(self.spark, str(self.folder)), query)
-
-
-@cache
-def _sandbox(spark: SparkSession, folder: str, query: str) -> Warehouse:
-    return Warehouse.sandbox(spark)
+        return warehouse or Warehouse.sandbox(self.spark, (str(self.folder), query))

@@ -118,7 +118,7 @@ def stream_daily_close(
     """Close each day's figures an hour after midnight as the feed arrives, and count what came too late.
 
     With an `interval`, the feed's files must land in order of arrival. Without one, the feed is
-    taken for a finished recording, in any layout, and is replayed in that order.
+    taken for a recording, in any layout, of which what is new is replayed in that order.
     """
     ledger = Ledger(spark, data_dir)
     folder = ledger.target(warehouse, "stream_daily_close").path("streams/daily_close")
@@ -126,5 +126,5 @@ def stream_daily_close(
         return daily_close(ledger.stream("transfer_feed"), folder).run(interval)
     recorded, replay = ledger.read("transfer_feed"), Ledger(spark, f"{folder}_replay")
     files_per_batch = shuffle_partitions(recorded)
-    replay_feed(recorded, f"{replay.folder}/transfer_feed", _REPLAY_BATCHES, files_per_batch)
+    replay_feed(recorded, f"{replay.folder}/transfer_feed", _REPLAY_BATCHES * files_per_batch)
     return daily_close(replay.stream("transfer_feed", files_per_batch), replay.folder).run()

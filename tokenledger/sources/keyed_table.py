@@ -38,6 +38,10 @@ class KeyedTable:
         """Whether anything has been written yet."""
         return bool(self._folders())
 
+    def holds(self, version: int) -> bool:
+        """Whether a version has been written, for a writer whose changes must not be applied twice."""
+        return version < self._next_version()
+
     def read(self) -> DataFrame:
         """The table's current rows."""
         snapshot = self._scan(self._folders(_SNAPSHOT))

@@ -4,9 +4,10 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cache
 from typing import Self
 from urllib.parse import unquote
 
@@ -47,10 +48,10 @@ class Warehouse:
         return cls(spark, database, location)
 
     @classmethod
-    def sandbox(cls, spark: SparkSession) -> Self:
-        """A new database in the cluster's shared folder, for a run that names no target."""
-        warehouse = cls.open(spark, f"sandbox_{uuid.uuid4().hex}", new_folder(spark, "sandbox"))
-        log.info("no database was chosen: using %s at %s", warehouse.database, warehouse.location)
+    def sandbox(cls, spark: SparkSession, purpose: Hashable) -> Self:
+        """The session's database for one purpose, for a run that names no target. It ends with the run."""
+        warehouse = cls.open(spark, *_sandbox_place(spark, purpose))
+        log.info("no database was chosen: using %s at %s for now", warehouse.database, warehouse.location)
         return warehouse
 
     def name(self, relation: str) -> str:
@@ -185,6 +186,15 @@ class Warehouse:
         return self.path(f"_journal/{table}.json")
 
 
+@cache
+def _sandbox_place(spark: SparkSession, purpose: Hashable) -> tuple[str, str]:
+    location = new_folder(spark, "sandbox")
+    filesystem, folder = files.locate(spark, location)
+    filesystem.mkdirs(folder)
+    filesystem.deleteOnExit(folder)
+    return f"sandbox_{uuid.uuid4().hex}", location
+
+
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 

@@ -10,10 +10,11 @@ from tokenledger.functions.dates import DAY, SECOND, floor_div
 from tokenledger.operators.frames import stack
 from tokenledger.sources import files
 from tokenledger.sources.batch_log import BatchLog
+from tokenledger.sources.datasets import read_dataset
 from tokenledger.sources.keyed_table import KeyedTable
 from tokenledger.sources.schemas import DECODED_TRANSFERS
 from tokenledger.sources.scratch import materialized
-from tokenledger.streaming.runner import StreamJob
+from tokenledger.streaming.runner import StreamJob, is_new_key, with_batch_time
 
 _TOTALS = ("on_time_count", "on_time_volume", "late_count", "late_volume")
 
@@ -27,14 +28,15 @@ def daily_close(feed: DataFrame, folder: str, grace: timedelta = timedelta(hours
     """
     spark, seen = feed.sparkSession, _deliveries(feed, grace)
     late = late_transfers(feed, folder)
-    increments = BatchLog(spark, f"{folder}/increments", _increments(seen).schema)
-    days = KeyedTable(spark, f"{folder}/days", _days(increments.read()).schema, ["transfer_date"])
+    days = KeyedTable(spark, f"{folder}/days", _days(_increments(seen)).schema, ["transfer_date"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as changed:
             late.append(changed.where("is_new AND is_late").select("transfer.*", "arrived_at"), batch_id)
-            increments.append(_increments(changed), batch_id)
-        days.replace(_days(increments.read()))
+            if not days.holds(batch_id):
+                # Only the days that the batch touched have a count of deliveries.
+                updated = _days(stack(days.read(), _increments(changed))).where("repeat_count IS NOT NULL")
+                days.upsert(updated, batch_id)
 
     return StreamJob(folder, seen, write_batch, days.read, output_mode="update")
 
@@ -45,26 +47,25 @@ def late_transfers(feed: DataFrame, folder: str) -> BatchLog:
     return BatchLog(feed.sparkSession, f"{folder}/late_transfers", schema)
 
 
-def replay_feed(recorded: DataFrame, inbox: str, batches: int, files_per_batch: int) -> None:
-    """Lay a recorded feed out as files that a stream takes in order of arrival. Done once for an inbox."""
-    spark, marker = recorded.sparkSession, f"{inbox}/_REPLAYED"
-    if files.exists(spark, marker):
-        return
-    in_order = recorded.repartitionByRange(batches * files_per_batch, "arrived_at", "delivery_id")
-    in_order.write.mode("overwrite").parquet(inbox)
-    # A stream takes files by their time stamps, which are here set to their partitions' numbers.
-    for name in files.list_folder(spark, inbox):
-        if name.startswith("part-"):
-            filesystem, path = files.locate(spark, f"{inbox}/{name}")
-            filesystem.setTimes(path, 1_000 * (int(name.split("-")[1]) + 1), -1)
-    files.write_note(spark, marker, "")
+def replay_feed(recorded: DataFrame, inbox: str, file_count: int) -> None:
+    """Add to the inbox the recorded deliveries that it lacks, as files that a stream takes in their order."""
+    spark = recorded.sparkSession
+    if files.exists(spark, inbox):
+        recorded = recorded.join(read_dataset(spark, inbox, recorded.schema), "delivery_id", "left_anti")
+    recorded.repartitionByRange(file_count, "arrived_at", "delivery_id").write.mode("append").parquet(inbox)
+
+    # A stream takes files by their time stamps, so these are set to follow the files' contents.
+    by_file = spark.read.schema(recorded.schema).parquet(inbox).groupBy("_metadata.file_name")
+    spans = by_file.agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+    for second, span in enumerate(spans.orderBy("first", "last").collect(), start=1):
+        filesystem, path = files.locate(spark, f"{inbox}/{span.file_name}")
+        filesystem.setTimes(path, 1_000 * second, -1)
 
 
 def _deliveries(feed: DataFrame, grace: timedelta) -> DataFrame:
     """A row of state for each transfer, and one without a transfer that counts each day's deliveries."""
     lowered = feed.withColumns({side: F.lower(side) for side in ("from_address", "to_address")})
-    # In a stream, the current time is that of the batch, and the same when a batch is run again.
-    stamped = lowered.withColumn("batch", F.current_timestamp())
+    stamped = with_batch_time(lowered)
     transfers = stamped.withColumn("transfer", F.struct(*DECODED_TRANSFERS.names))
     closes = (F.unix_date("transfer_date") + 1) * DAY + grace // timedelta(microseconds=1)
     return (
@@ -73,7 +74,7 @@ def _deliveries(feed: DataFrame, grace: timedelta) -> DataFrame:
         .agg(
             F.min("arrived_at").alias("arrived_at"),
             F.count("*").alias("deliveries"),
-            (F.col("transfer").isNotNull() & (F.min("batch") == F.max("batch"))).alias("is_new"),
+            (F.col("transfer").isNotNull() & is_new_key()).alias("is_new"),
         )
         .withColumn("is_late", F.unix_micros("arrived_at") > closes)
     )

@@ -16,7 +16,7 @@ from tokenledger.operators.staging import legs, stage_transfers
 from tokenledger.sources.batch_log import BatchLog
 from tokenledger.sources.keyed_table import KeyedTable
 from tokenledger.sources.scratch import materialized
-from tokenledger.streaming.runner import StreamJob
+from tokenledger.streaming.runner import StreamJob, is_new_key, with_batch_time
 
 ALERT_COLUMNS = (
     "tx_hash",
@@ -56,17 +56,29 @@ def large_transfer_alerts(decoded: DataFrame, labels: DataFrame, folder: str) ->
 
 def daily_summary(decoded: DataFrame, folder: str) -> StreamJob:
     """Keep the summary per day and type current. A wallet adds to a distinct count when it first appears."""
-    transfers = stage_transfers(decoded)
-    newcomers = legs(transfers).select(*activity.PARTICIPANT_KEYS).distinct()
-    sends = transfers.selectExpr(
-        *activity.SUMMARY_KEYS,
-        "1L AS sends",
-        "bigint(tx_hash IS NOT NULL) AS sends_with_hash",
-        "amount AS volume",
+    keys, transfers = list(activity.SUMMARY_KEYS), with_batch_time(stage_transfers(decoded))
+    totals = {"sends": "1L", "sends_with_hash": "bigint(tx_hash IS NOT NULL)", "volume": "amount"}
+    # The state has a row for each participant, and one without a wallet for each day's totals.
+    state = (
+        stack(legs(transfers), transfers.withColumns({name: F.expr(value) for name, value in totals.items()}))
+        .groupBy(*activity.PARTICIPANT_KEYS)
+        .agg(is_new_key().alias("is_new"), *(F.sum(name).alias(name) for name in totals))
     )
-    days = activity.summarise_participants(stack(newcomers, sends))
-    summary = KeyedTable(decoded.sparkSession, f"{folder}/summary", days.schema, activity.SUMMARY_KEYS)
-    return StreamJob(folder, days, summary.upsert, summary.read, output_mode="update")
+    schema = activity.summarise_participants(state).schema
+    summary = KeyedTable(decoded.sparkSession, f"{folder}/summary", schema, keys)
+    counted_on = {
+        name: F.expr(f"{name} + coalesce(earlier.{name}, 0)") for name in (
+            "unique_senders", "unique_receivers"
+        )
+    }
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        with materialized(activity.summarise_participants(changed.where("is_new OR sends > 0"))) as days:
+            if not summary.holds(batch_id):
+                earlier = summary.read().selectExpr(*keys, "struct(*) AS earlier")
+                summary.upsert(days.join(earlier, keys, "left").withColumns(counted_on), batch_id)
+
+    return StreamJob(folder, state, write_batch, summary.read, output_mode="update")
 
 
 def running_supply(decoded: DataFrame, folder: str, token: TokenSpec) -> StreamJob:

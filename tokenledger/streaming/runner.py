@@ -5,7 +5,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 # Used unless the session says otherwise: state goes to RocksDB, where it can outgrow the heap,
@@ -64,6 +65,16 @@ class StreamJob:
         return self.read_output()
 
 
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """Add to a stream the time of each row's batch, which stays the same when a batch is run again."""
+    return rows.withColumn("batch_time", F.current_timestamp())
+
+
+def is_new_key() -> Column:
+    """An aggregate over rows `with_batch_time`: whether this batch is the first to have the key."""
+    return F.min("batch_time") == F.max("batch_time")
+
+
 @contextmanager
 def _temporarily(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's options as it starts, so the caller's can be put back at once."""
