@@ -25,11 +25,13 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that resemble a language of the labelled ones, with or without a label of their own.
+    """Keep the documents that resemble a language of the labelled ones, whether labelled themselves or not.
 
-    Texts that are null or have no letter go, and so does everything if nothing is labelled.
+    Texts that are null or have no letter go. If nothing is labelled, there is no ground to reject others.
     """
-    return keep_identified(docs, learn_profiles(docs), MIN_LANGUAGE_SCORE)
+    if profiles := learn_profiles(docs):
+        return keep_identified(docs, profiles, MIN_LANGUAGE_SCORE)
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

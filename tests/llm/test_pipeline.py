@@ -51,3 +51,8 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, sample, tmp_p
 
 def test_an_empty_corpus_gives_an_empty_index(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], "a passage")).isEmpty()
+
+
+def test_without_any_label_only_texts_without_letters_are_rejected(spark):
+    docs = documents(spark, [(1, "語"), (2, "12"), (3, None)])
+    assert rows_of(corpus_pipeline.identify_languages(spark, docs, "unused"), "doc_id") == [(1,)]

@@ -46,7 +46,7 @@ FORMS = (
 )
 
 # Narrowest first. A smaller alphabet cannot reach the same entropy, so each has its own threshold,
-# which about nine in ten random windows pass.
+# which some 95% of random windows pass.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9A-Fa-f", window=20, min_bits=3.0),
     CharacterClass("entropy_base32", "A-Z2-7", window=20, min_bits=3.5),
