@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tokenledger.llm.grams import GOLDEN, concatenated, scramble, winnow
 from tokenledger.llm.suffix_intervals import MIXED, Suffix, common_prefix, maximal_intervals
-from tokenledger.llm.tables import covered_runs, row_key, runs_or_none, store, text_bytes
+from tokenledger.llm.tables import covered_runs, row_key, runs_or_none, store, stored, text_bytes
 from tokenledger.llm.tasks import map_chunks, map_groups
 from tokenledger.operators.frames import stack
 from tokenledger.operators.skew import salted_join
@@ -76,8 +76,8 @@ def maximal_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
     # A repeat that opens a segment may go on to the left. It truly starts there only if the
     # occurrences of its first window, its head, follow different bytes.
     openings = found.selectExpr("row", "explode(transform(openings, place -> base + place)) AS start")
-    heads = _cut(texts, openings.withColumns({"base": F.lit(0), "end": F.col("start") + min_length}))
-    heads = store(heads.select("row", "base", "before", F.xxhash64("text").alias("head")))
+    windows = _by_text(openings.withColumns({"base": F.lit(0), "end": F.col("start") + min_length}))
+    heads = store(_cut(texts, windows).select("row", "base", "before", F.xxhash64("text").alias("head")))
     diverse = heads.groupBy("head").agg(_byte_before()).where(F.col("before") == MIXED)
     run_end = F.filter("runs", lambda run: run["end"] > F.col("base"))[0]["end"]
     spans = (
@@ -88,7 +88,7 @@ def maximal_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
 
     # The sorted suffixes are scanned in slices. A repeat that touches a slice's edge may go on
     # beyond it, so it waits for a second scan, for which most suffixes can be cut down to equal ones.
-    inner = _with_repeats(store(_cut(texts, spans)), min_length, sliced=True)
+    inner = _with_repeats(store(_cut(texts, _by_text(spans))), min_length, sliced=True)
     shortened = inner.where(F.col("undecided") >= min_length).select(
         "row", "base", "head", "before", _bytes_between(F.lit(0), F.col("undecided")).alias("text")
     )
@@ -114,14 +114,19 @@ def _byte_before() -> Column:
     return F.when(F.min("before") == F.max("before"), F.min("before")).otherwise(MIXED).alias("before")
 
 
-def _cut(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """The spans' bytes, with the byte `before` them. Each text is shuffled once, however many it has."""
-    others = [name for name in spans.columns if name not in ("row", "base", "start", "end")]
-    wanted = spans.groupBy("row", "base").agg(F.collect_set(F.struct("start", "end", *others)).alias("spans"))
+def _by_text(spans: DataFrame) -> DataFrame:
+    """A row per text with all its `spans`, so that a text is shuffled once however many it has."""
+    span = F.struct(*(name for name in spans.columns if name not in ("row", "base")))
+    return spans.groupBy("row", "base").agg(F.collect_set(span).alias("spans"))
+
+
+def _cut(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The bytes from `start` to `end` of each span that is wanted `_by_text`, and the byte `before` them."""
+    others = [name for name in wanted.select(F.inline("spans")).columns if name not in ("start", "end")]
     start = F.col("start")
     before = F.when(start > 0, F.conv(F.hex(_bytes_between(start - 1, start)), 16, 10).cast("int"))
     return (
-        texts.join(store(wanted), ["row", "base"])
+        texts.join(wanted, ["row", "base"])
         .select("row", "base", "text", F.inline("spans"))
         .select(
             "row",
@@ -153,11 +158,11 @@ def _repeats_in_segments(texts: DataFrame, min_length: int) -> DataFrame:
 def _shared_segments(texts: DataFrame, anchor_length: int, window: int) -> DataFrame:
     """The segments whose anchor, `lead` bytes into them, occurs more than once."""
     choose = partial(_choose_anchors, length=anchor_length, window=window)
-    chosen = store(map_chunks(texts, choose, _ANCHORS, carry=["row", "base"]))
-    anchors = chosen.select("row", "base", F.inline("anchors"))
-    shared = store(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-    segments = _cut(texts, salted_join(anchors, shared, ["anchor"], "left_semi"))
-    return store(segments.drop("before").withColumn("variant", F.xxhash64("lead", "text")))
+    with stored(map_chunks(texts, choose, _ANCHORS, carry=["row", "base"])) as chosen:
+        anchors = chosen.select("row", "base", F.inline("anchors"))
+        with stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor")) as shared:
+            wanted = store(_by_text(salted_join(anchors, shared, ["anchor"], "left_semi")))
+    return store(_cut(texts, wanted).drop("before").withColumn("variant", F.xxhash64("lead", "text")))
 
 
 def _choose_anchors(chunk: pa.RecordBatch, length: int, window: int) -> dict:

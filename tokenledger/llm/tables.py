@@ -1,11 +1,12 @@
 """Column expressions and intermediate tables that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tokenledger.sources.scratch import materialize
+from tokenledger.sources.scratch import ScratchTable
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -35,13 +36,17 @@ def store(rows: DataFrame) -> DataFrame:
 
     Spark would keep those until a garbage collection, so a job's steps would add up on disk.
     """
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    return _write(rows).rows
+
+
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """`store` for the length of a `with` block, for a large table that only the next step reads."""
+    table = _write(rows)
     try:
-        return materialize(rows)
+        yield table.rows
     finally:
-        settings.set(_SHUFFLE_CLEANUP, earlier)
+        table.discard()
 
 
 def covered_runs(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,3 +73,13 @@ def runs_or_none() -> Column:
 def covered_length(runs: Column | str) -> Column:
     """The total length of runs that do not overlap."""
     return F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+
+
+def _write(rows: DataFrame) -> ScratchTable:
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return ScratchTable(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, earlier)
