@@ -97,8 +97,10 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of `docs`, each as often as their `mix` says. Copies keep their id."""
     copies = mix.groupBy(F.struct("doc_id", "version").alias("row")).agg(F.sum("copies").alias("copies"))
+    # With exactly the same type on both sides, the join can use the shuffle that drops repeated rows.
+    key = row_key("source").cast(copies.schema["row"].dataType).alias("row")
     return (
-        docs.select(row_key("source"), F.struct("*").alias("document"))
+        docs.select(key, F.struct("*").alias("document"))
         .dropDuplicates(["row"])
         .join(copies.where("copies > 0"), "row")
         .select("document", F.explode(F.sequence(F.lit(1), "copies")))
