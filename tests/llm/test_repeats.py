@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import groupby
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -74,6 +75,36 @@ def test_removal_at_the_edges_and_on_odd_rows(spark):
     assert repeats.remove_repeats(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("max_variants", [3, repeats.MAX_VARIANTS])
+def test_periodic_stretches_of_any_length_are_removed_exactly(spark, monkeypatch, max_variants):
+    monkeypatch.setattr(repeats, "MAX_VARIANTS", max_variants)
+    random = Random(1)
+
+    def stretch() -> str:
+        unit = "".join(random.choices("abcdefé", k=random.choice([1, 2, 3, 5, 9, 14, 25, 40])))
+        return (unit * 200)[: random.randint(20, 200)] + prose(random.randint(0, 3), random.random())
+
+    rows = [(name, "".join(stretch() for _ in range(name % 4))) for name in range(150)]
+    assert removal(documents(spark, rows), 30) == removal_by_brute_force(rows, 30)
+
+
+@pytest.mark.parametrize("unit", [b" ", b"word ", "é".encode()])
+def test_a_periodic_text_makes_only_a_few_segments(unit):
+    chunk = pa.record_batch({"text": [unit * 100_000]})
+    chosen = repeats._choose_anchors(chunk, length=67, window=200, skip_echoes=True)
+    assert len(chosen["anchors"][0]) <= 4 and len(chosen["echoes"][0]) == 1
+
+
+def test_very_long_copies_and_padding_go_whole(spark):
+    long = prose(500_000, 8)
+    rows = [(1, f"<{long}>"), (2, f"({long})"), (3, f"[{' ' * 2_000_000}]")]
+    assert rows_of(repeats.remove_repeats(documents(spark, rows)), "doc_id", "kept") == [
+        (1, b"<>"),
+        (2, b"()"),
+        (3, b"[]"),
+    ]
+
+
 @pytest.fixture
 def crowded_texts(monkeypatch) -> list[str]:
     """Texts that share a passage in more surroundings than one suffix array takes."""

@@ -5,6 +5,9 @@ repeat. So every window of the minimum length is first assigned an *anchor*, a s
 is chosen by content, and consecutive windows with one anchor form a *segment*. Equal windows have
 equal anchors. Segments whose anchor is unique are therefore never read again, and the others need
 only a small suffix array for each anchor. Hashes merely route segments: bytes decide every match.
+
+Padding or a word that is said over and over makes a streak of equal segments, as many as one per
+byte. From the third on they are *echoes*, which repeat for certain and tell nothing new about others.
 """
 
 import hashlib
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenledger.llm.grams import GOLDEN, concatenated, scramble, winnow
+from tokenledger.llm.grams import GOLDEN, Anchors, concatenated, scramble, winnow
 from tokenledger.llm.suffix_intervals import MIXED, Suffix, common_prefix, maximal_intervals
 from tokenledger.llm.tables import covered_runs, row_key, runs_or_none, store, stored, text_bytes
 from tokenledger.llm.tasks import map_chunks, map_groups
@@ -31,7 +34,8 @@ MAX_VARIANTS = 4096
 # The segments of an anchor with more are cut again, into at most so many windows and then into one.
 _FINER_SEGMENTS = (12, 1)
 
-_ANCHORS = "anchors array<struct<anchor: long, lead: int, start: int, end: int>>"
+_ANCHORS = """anchors array<struct<anchor: long, lead: int, start: int, end: int>>,
+    echoes array<struct<start: int, end: int>>"""
 _SCANNED = "anchor long, variant long, openings array<int>, covered array<struct<start: int, end: int>>"
 _GROUPS = """head long, variant long, undecided int,
     repeats array<struct<passage_md5: string, length: int, n_occurrences: long>>"""
@@ -47,7 +51,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
     A null text is empty. Every row gives one row, even without an id; repeated rows repeat each other.
     """
     texts = _whole_texts(docs)
-    runs = covered_runs(_covered(_repeats_in_segments(texts, min_length)), ["row"])
+    runs = covered_runs(_covered(_repeats_in_segments(texts, min_length, skip_echoes=True)), ["row"])
     starts = F.array_prepend(F.col("runs")["end"], 0)
     ends = F.array_append(F.col("runs")["start"], F.length("text"))
     gaps = F.zip_with(starts, ends, lambda start, end: _bytes_between(start, end).cast("string"))
@@ -71,7 +75,7 @@ def maximal_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
     overlap in many ways, so they have many more maximal repeats than documents: drop them first.
     """
     texts = _whole_texts(docs)
-    found = store(_repeats_in_segments(texts, min_length))
+    found = store(_repeats_in_segments(texts, min_length, skip_echoes=False))
 
     # A repeat that opens a segment may go on to the left. It truly starts there only if the
     # occurrences of its first window, its head, follow different bytes.
@@ -138,12 +142,16 @@ def _cut(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _repeats_in_segments(texts: DataFrame, min_length: int) -> DataFrame:
-    """The segments that hold a repeat: where repeats open in them, and what these cover."""
+def _repeats_in_segments(texts: DataFrame, min_length: int, skip_echoes: bool) -> DataFrame:
+    """The segments that hold a repeat: the `openings` of repeats in them, and what is `covered`.
+
+    Echoes that are skipped count as covered, but their openings are not listed.
+    """
     lengths = {max(1, min_length - windows + 1) for windows in (min_length * 2 // 3 + 1, *_FINER_SEGMENTS)}
     found = []
     for anchor_length in sorted(lengths):
-        segments = _shared_segments(texts, anchor_length, min_length)
+        segments, echoes = _shared_segments(texts, anchor_length, min_length, skip_echoes)
+        found.append(echoes)
         sizes = segments.groupBy("anchor").agg(F.count_distinct("variant").alias("variants"))
         # Only a hash collision makes single windows differ, so those are never cut again.
         crowded = store(sizes.where((F.col("variants") > MAX_VARIANTS) & F.lit(anchor_length < min_length)))
@@ -155,17 +163,21 @@ def _repeats_in_segments(texts: DataFrame, min_length: int) -> DataFrame:
     return stack(*found)
 
 
-def _shared_segments(texts: DataFrame, anchor_length: int, window: int) -> DataFrame:
-    """The segments whose anchor, `lead` bytes into them, occurs more than once."""
-    choose = partial(_choose_anchors, length=anchor_length, window=window)
+def _shared_segments(
+    texts: DataFrame, anchor_length: int, window: int, skip_echoes: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The segments whose anchor, `lead` bytes into them, occurs more than once, and the skipped echoes."""
+    choose = partial(_choose_anchors, length=anchor_length, window=window, skip_echoes=skip_echoes)
     with stored(map_chunks(texts, choose, _ANCHORS, carry=["row", "base"])) as chosen:
+        echoes = store(chosen.where("size(echoes) > 0").selectExpr("row", "base", "echoes AS covered"))
         anchors = chosen.select("row", "base", F.inline("anchors"))
         with stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor")) as shared:
             wanted = store(_by_text(salted_join(anchors, shared, ["anchor"], "left_semi")))
-    return store(_cut(texts, wanted).drop("before").withColumn("variant", F.xxhash64("lead", "text")))
+    segments = _cut(texts, wanted).drop("before").withColumn("variant", F.xxhash64("lead", "text"))
+    return store(segments), echoes.withColumn("openings", F.array())
 
 
-def _choose_anchors(chunk: pa.RecordBatch, length: int, window: int) -> dict:
+def _choose_anchors(chunk: pa.RecordBatch, length: int, window: int, skip_echoes: bool) -> dict:
     data, bounds = concatenated(chunk["text"])
     # The eight bytes at every position as one integer, or fewer if the anchor is shorter.
     step = min(8, length)
@@ -175,17 +187,35 @@ def _choose_anchors(chunk: pa.RecordBatch, length: int, window: int) -> dict:
     hashes = np.zeros(len(chosen.position), np.uint64)
     for offset in (*range(0, length - step, step), length - step):
         hashes = scramble(hashes + octets[chosen.position + offset])
-    base = bounds[chosen.text]
-    fields = hashes.view(np.int64), chosen.position - chosen.start, chosen.start - base, chosen.end - base
-    anchors = pa.StructArray.from_arrays(fields, ["anchor", "lead", "start", "end"])
-    return {"anchors": pa.ListArray.from_arrays(np.searchsorted(chosen.position, bounds), anchors)}
+    starts, ends = chosen.start - bounds[chosen.text], chosen.end - bounds[chosen.text]
+    fields = hashes.view(np.int64), chosen.position - chosen.start, starts, ends
+    is_echo = _is_echo(data, chosen, hashes) if skip_echoes else np.zeros(len(hashes), bool)
+    anchors = pa.StructArray.from_arrays(fields, ["anchor", "lead", "start", "end"]).filter(~is_echo)
+
+    first, after = np.flatnonzero(np.diff(is_echo, prepend=False, append=False)).reshape(-1, 2).T
+    streaks = pa.StructArray.from_arrays([starts[first], ends[after - 1]], ["start", "end"])
+    return {
+        "anchors": pa.ListArray.from_arrays(np.searchsorted(chosen.position[~is_echo], bounds), anchors),
+        "echoes": pa.ListArray.from_arrays(np.searchsorted(chosen.position[first], bounds), streaks),
+    }
+
+
+def _is_echo(data: bytes, segments: Anchors, hashes: np.ndarray) -> np.ndarray:
+    """Whether each segment has the same bytes as the two before it in its text."""
+    alike = np.flatnonzero((hashes[1:] == hashes[:-1]) & (segments.text[1:] == segments.text[:-1]))
+    edges = (memoryview(edge[at]) for at in (alike, alike + 1) for edge in (segments.start, segments.end))
+    equal = (data[start:end] == data[next_start:next_end] for start, end, next_start, next_end in zip(*edges))
+    as_before = np.zeros(len(hashes), bool)
+    as_before[alike + 1] = np.fromiter(equal, bool)
+    return as_before & np.roll(as_before, 1)
 
 
 def _scan_segments(segments: DataFrame, min_length: int) -> DataFrame:
     """Scan equal segments as one, and hand the outcome back to each."""
     variants = segments.groupBy("anchor", "variant", "lead", "text").count()
     scanned = store(map_groups(variants, ["anchor"], partial(_scan_anchor, min_length=min_length), _SCANNED))
-    return salted_join(segments.select("anchor", "variant", "row", "base"), scanned, ["anchor", "variant"])
+    keys = ["anchor", "variant"]
+    return salted_join(segments.select(*keys, "row", "base"), scanned, keys).drop(*keys)
 
 
 def _scan_anchor(anchor: tuple, rows: Iterator[tuple], min_length: int) -> Iterator[tuple]:
