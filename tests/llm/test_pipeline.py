@@ -1,11 +1,21 @@
 """The stages in sequence, on a corpus in which each has something to decide."""
 
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import documents, rows_of, table_rows
+from tests.llm.corpus import documents, in_order, prose, rows_of, table_rows
+
+COPIED, QUOTED = prose(40, "copied"), prose(40, "quoted")
+
+# A null in each column, empty and very long texts, a repeated row, and an id that two texts share.
+ODD_ROWS = [
+    *((1, COPIED, "en", "a"), (1, COPIED, "en", "a"), (2, COPIED, None, None), (3, QUOTED, "en", "b")),
+    *((4, None, "en", "a"), (5, "", None, "b"), (None, prose(30, 1), "en", None), (None, None, None, None)),
+    *((6, prose(30, 2), "en", "b"), (6, prose(30, 3), "en", "b"), (7, prose(100_000, 4), "en", "a")),
+]
 
 
 def write_corpus(spark, folder, rows, passage: str) -> str:
@@ -17,8 +27,8 @@ def write_corpus(spark, folder, rows, passage: str) -> str:
 
 
 def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, sample, tmp_path, monkeypatch):
-    prose = max((row["text"] for row in table_rows(sample)), key=lambda text: len(set(text.split()))).split()
-    first, second, third, fourth = (" ".join(prose[start::4][:150]) for start in range(4))
+    words = max((row["text"] for row in table_rows(sample)), key=lambda text: len(set(text.split()))).split()
+    first, second, third, fourth = (" ".join(words[start::4][:150]) for start in range(4))
     rows = [
         *((1, first, "en", "a"), (1, first, "en", "a"), (2, f"{first} more", "en", "a")),
         *((3, second, "en", "b"), (4, third, None, None), (None, fourth, "en", "a")),
@@ -49,6 +59,34 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, sample, tmp_p
     assert Counter(row.doc_id for row in index.collect()) == ids_after("source_mixing")
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"), [("language_id", {4, 5, 7}), ("near_dedup", {1, 2}), ("decontamination", {3})]
+)
+def test_a_filtering_stage_drops_only_its_own_cases_among_odd_rows(spark, tmp_path, stage, dropped):
+    docs = documents(spark, ODD_ROWS)
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, write_corpus(spark, tmp_path, [], QUOTED))
+    assert kept.columns == docs.columns
+    assert rows_of(kept, "doc_id", "text", "lang", "source") == in_order(
+        row for place, row in enumerate(ODD_ROWS) if place not in dropped
+    )
+
+
+def test_mixing_takes_odd_rows_unchanged_and_at_most_twice(spark):
+    docs = documents(spark, ODD_ROWS)
+    mixed = corpus_pipeline.mix(spark, docs, "unused")
+    taken = Counter(rows_of(mixed, "doc_id", "text", "lang", "source"))
+    assert mixed.columns == docs.columns and taken <= Counter(ODD_ROWS * 2)
+    # Beside the long text, the other two sources are so small that they are taken twice over.
+    assert all(taken[row] == 2 for row in ODD_ROWS if row[3] != "a")
+
+
+def test_every_odd_row_is_written_as_tokens(spark):
+    index = corpus_pipeline.write_tokens(spark, documents(spark, ODD_ROWS), "unused")
+    starts, names, sizes = zip(*sorted(rows_of(index, "start", "doc_id", "n_tokens")))
+    assert names == (None, None, 1, 1, 2, 3, 4, 5, 6, 6, 7)
+    assert starts == (0, *accumulate(sizes[:-1])) and sizes.count(1) == 3
+
+
 def test_an_empty_corpus_gives_an_empty_index(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], "a passage")).isEmpty()
 
