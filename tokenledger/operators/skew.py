@@ -13,9 +13,9 @@ SALT = "_salt"
 # A key with no more rows than this is no burden for one task.
 HOT_KEY_ROWS = 20_000
 
-# Only the heaviest keys are salted. Any other key has at most a thousandth of the rows, and is
-# joined in the ordinary way.
-MAX_HOT_KEYS = 1_000
+# The heaviest keys are salted: this many, or one for each shuffle partition if that is more. Any other
+# key then has less than an even share of the rows, and is joined in the ordinary way.
+HEAVIEST_KEYS = 1_000
 
 # How many rows of a barely hot key are expected in the sample that keys are counted in.
 _SAMPLED_ROWS = 200
@@ -49,9 +49,10 @@ class Salting:
         fraction = min(1.0, _SAMPLED_ROWS / HOT_KEY_ROWS)
         counts = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
         hot = counts.where(F.col("count") > HOT_KEY_ROWS * fraction)
-        sizes = dict(hot.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS))
+        partitions = shuffle_partitions(rows)
+        sizes = dict(hot.orderBy(F.desc("count"), "hash").take(max(HEAVIEST_KEYS, partitions)))
 
-        even_share = sum(sizes.values()) / (_SALTS_PER_PARTITION * shuffle_partitions(rows))
+        even_share = sum(sizes.values()) / (_SALTS_PER_PARTITION * partitions)
         per_salt = max(even_share, HOT_KEY_ROWS * fraction / 8)
         salts = {key_hash: math.ceil(size / per_salt) for key_hash, size in sizes.items()}
         return cls(tuple(keys), tuple(dict(rows.dtypes)[key] for key in keys), salts)
