@@ -121,6 +121,26 @@ def test_the_daily_close_survives_a_crash_and_stores_each_late_transfer_once(
     assert late.read().count() == sum(days["late_count"].to_pylist()) > 0
 
 
+def test_many_batches_on_one_day_leave_few_folders_and_each_alert_once(
+    spark, warehouse, tables, tmp_path, monkeypatch
+):
+    inbox, labels, rows = tmp_path / "inbox", tables["wallet_labels"], []
+    deliver(inbox, "wallet_labels", labels)
+    for batch in range(34):
+        on_time, late = transfer(A, B, 100_000 + batch, day=9), transfer(B, A, 200_000 + batch, day=3)
+        arrived = [on_time, late, *rows[:1]]
+        deliver(inbox, "decoded_transfers", arrived)
+        rows += arrived
+    monkeypatch.setattr(inputs, "MAX_BYTES_PER_BATCH", 1)
+
+    alerts = streams.stream_large_transfer_alerts(spark, str(inbox), warehouse=warehouse)
+    whole = write_ledger(tmp_path / "whole", decoded_transfers=rows, wallet_labels=labels)
+    assert_same_rows(alerts, run_sql(whole, streams_sql.STREAM_LARGE_TRANSFER_ALERTS))
+    assert alerts.count() == 2 * 34
+    # Four folders of eight batches each, and the last two batches.
+    assert sum(entry.is_dir() for entry in tmp_path.rglob("alerts/*")) == 6
+
+
 def test_opening_holders_are_listed_before_any_file_arrives(spark, tmp_path):
     deliver(tmp_path, "opening_balances", [{"address": A, "balance": 5}])
     (tmp_path / "decoded_transfers").mkdir()
