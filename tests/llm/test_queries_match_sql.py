@@ -7,11 +7,11 @@ from tests.support import assert_same_rows
 from tokenledger.llm import queries, queries_sql
 
 
-@pytest.mark.parametrize("name", ["nearest_vectors", "benchmark_contamination"])
+@pytest.mark.parametrize("name", [name.lower() for name in vars(queries_sql) if name.isupper()])
 def test_query_equals_its_sql(spark, data_root, name):
     folder = str(data_root / "sf0.01")
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark", "embeddings"):
+        for table in ("documents", "labels", "benchmark", "embeddings"):
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table()
     assert_same_rows(getattr(queries, name)(spark, folder), expected)

@@ -1,8 +1,8 @@
 """Each corpus operator on its whole table, with production settings.
 
-A query takes a folder that holds the Parquet tables `documents`, `benchmark` and `embeddings`. It
-returns a result that is small enough to keep and to compare between runs: texts, spans and ids are
-reduced to counts and digests.
+A query takes a folder that holds the Parquet tables `documents`, `labels`, `benchmark` and
+`embeddings`. It returns a result that is small enough to keep and to compare between runs: texts,
+spans and ids are reduced to counts and digests.
 """
 
 import os
@@ -10,12 +10,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokenledger.llm.clustering import cluster_vectors, quantised
 from tokenledger.llm.decontamination import find_contamination
+from tokenledger.llm.filter_audit import STANDARD_FILTERS, audit_orders, failure_masks, mask_cells
 from tokenledger.llm.language import identify_language, learn_profiles
 from tokenledger.llm.license_scan import find_licenses
 from tokenledger.llm.mixing import cycling_weights, mix_sources
 from tokenledger.llm.near_duplicates import MinHash, find_near_duplicates
 from tokenledger.llm.nearest import is_finite, top_inner_products
+from tokenledger.llm.quality_rules import apply_quality_rules
 from tokenledger.llm.repeats import remove_repeats
 from tokenledger.llm.secret_scan import FORMS, find_secrets
 from tokenledger.llm.tables import covered_length, read_table
@@ -128,3 +131,29 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what each of the five standard filters removes at each step of each of their orders."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return audit_orders(mask_cells(failure_masks(docs), labels), "".join(STANDARD_FILTERS))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics, and whether it stays once the lines that its source repeats are gone."""
+    return apply_quality_rules(read_table(spark, folder, "documents")).selectExpr(
+        "* EXCEPT (removed_lines, clean_text)", "bigint(size(removed_lines)) AS n_removed_lines"
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster after ten iterations of k-means with eight centroids, in steps of 1/1024."""
+    vectors = quantised(read_table(spark, folder, "embeddings"), dimensions=64, steps=1024)
+    result = cluster_vectors(vectors, k=8, iterations=10, seed=3)
+    figures = result.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        result.clusters.agg(F.sum("inertia")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return result.members.join(F.broadcast(figures), "cluster").selectExpr("vec_id", "* EXCEPT (vec_id)")

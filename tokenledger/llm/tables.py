@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from tokenledger.sources.scratch import ScratchTable
 
+# A word, and what lies between two: ASCII white space alone parts them.
+WORD = r"[^\x20\x09-\x0D]+"
+BLANKS = r"[\x20\x09-\x0D]+"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -21,9 +25,19 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def whole_text() -> Column:
+    """The text, a null text being empty."""
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+
+
 def text_bytes() -> Column:
-    """The text in UTF-8, a null text being empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
+    """The `whole_text` in UTF-8."""
+    return whole_text().cast("binary").alias("text")
+
+
+def words_of(text: Column | str) -> Column:
+    """The list of a text's words, as they are written."""
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
 def row_key(*others: Column | str) -> Column:
