@@ -35,7 +35,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
         groups = [[] for _ in centroids]
         for _, vector in kept:
             groups[nearest(vector, centroids)[0]].append(vector)
-        centroids = [[sum(axis) // len(axis) for axis in zip(*group)] or old for group, old in zip(groups, centroids)]
+        means = [[sum(axis) // len(axis) for axis in zip(*group)] for group in groups]
+        centroids = [mean or old for mean, old in zip(means, centroids)]
     members = [(name, *nearest(vector, centroids)) for name, vector in kept]
     inertia = [sum(distance for _, own, distance in members if own == cluster) for cluster in range(8)]
     digests = [digest(",".join(map(str, centroid))) for centroid in centroids]
@@ -44,7 +45,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 
 def clusters_of(spark, folder, rows: list[tuple]) -> list[tuple]:
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(3)
-    table.selectExpr("*", "'clash' vector", "1 cluster", "2 distance").write.parquet(f"{folder}/embeddings.parquet")
+    clashing = table.selectExpr("*", "'clash' AS vector", "1 AS cluster", "2 AS distance")
+    clashing.write.parquet(f"{folder}/embeddings.parquet")
     return rows_of(queries.embedding_clusters(spark, folder))
 
 

@@ -17,12 +17,13 @@ LABELS = "doc_id long, quality int, toxic int, mask string"
 def failed_filters(row: tuple, rows: list[tuple]) -> set[str]:
     name, text = row[0], row[1] or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    copies = [other for other, copy, _ in rows if (copy or "") == text and None not in (name, other)]
     conditions = {
         "A": len(words) < 100,
         "B": 100 * len(set(words)) < 80 * len(words),
         "C": 100 * len(re.findall("[A-Z]", text)) > 10 * len(text),
         "D": any(symbol in text for symbol in "#$%&*|"),
-        "E": any(None not in (name, other) and other < name and (copy or "") == text for other, copy, _ in rows),
+        "E": any(other < name for other in copies),
     }
     return {letter for letter, fails in conditions.items() if fails}
 
@@ -57,7 +58,7 @@ def test_every_step_of_every_order_equals_brute_force(cluster_like, tmp_path, mo
         prose(79, 2) + " " + prose(21, 2),
         "A" + "😀" * 9,
         "A" + "😀" * 8,
-        "É" * 5 + " ".join(prose(150, 3).split()),
+        "É" * 5 + "\u00a0".join(prose(150, 3).split()),
         prose(120, 4).upper(),
         prose(120, 5) + " |",
         "BUY $ " * 40,
@@ -68,7 +69,7 @@ def test_every_step_of_every_order_equals_brute_force(cluster_like, tmp_path, mo
     # A large group of copies, repeated rows, an id with two texts, and copies without an id.
     rows += [(number, texts[4], "en") for number in range(100, 130)]
     rows += [(200, prose(110, 7), "fr")] * 2 + [(200, texts[5], "fr"), *[(None, texts[4], "fr")] * 2]
-    labels = [(number, number % 2, number % 3 // 2, "clash") for number in range(0, 120, 1)]
+    labels = [(number, number % 2, number % 3 // 2, "clash") for number in range(120)]
     labels += [(2, 1, None, ""), (200, None, 1, ""), (None, 1, 1, ""), (999, 1, 1, "")]
     documents(cluster_like, rows).write.parquet(f"{tmp_path}/documents.parquet")
     cluster_like.createDataFrame(labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
@@ -91,7 +92,7 @@ def test_other_filters_and_parts_share_the_removed_documents_fairly(spark):
 def test_the_recursion_has_no_ceiling_on_its_rows(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.cteRecursionRowLimit", "20")
-    cells = session.range(10).selectExpr("string(id) AS part", "1 AS mask", "1L documents", "0L good", "0L toxic")
+    cells = session.range(10).selectExpr("string(id) part", "1 mask", "1L documents", "0L good", "0L toxic")
     assert audit_prefixes(cells, "ABC").count() == 10 * (3 + 6 + 6)
 
 

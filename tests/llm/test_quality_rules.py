@@ -21,41 +21,46 @@ def normalised(line: str) -> str:
 def brute_force(rows: list[tuple], rules: QualityRules) -> list[tuple]:
     distinct = {(name, text, host) for name, text, _, host in rows if words_in(text or "")}
     sizes = Counter(host for *_, host in distinct)
-    counts = Counter((host, line) for _, text, host in distinct for line in set(map(normalised, text.split("\n"))))
+    counts = Counter(
+        (host, line) for _, text, host in distinct for line in set(map(normalised, text.split("\n")))
+    )
     results = []
     for name, text, _, host in rows:
         text = text or ""
         words, lines = words_in(text), text.split("\n")
         windows = list(zip(words, words[1:], words[2:]))
         seen, worded = Counter(windows), [line for line in lines if words_in(line)]
-        repeated = len({start + i for start, window in enumerate(windows) if seen[window] > 1 for i in range(3)})
+        repeated = len({i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(3)})
         symbols = sum(map(text.count, "#*$%&|<>"))
         statistics = len(words), len("".join(words)), symbols, len(worded) - len(set(worded)), repeated
 
         limit = min(max(sizes[host] * rules.line_percent // 100, rules.min_line_limit), rules.max_line_limit)
-        removed = {i for i, line in enumerate(lines) if words_in(line) and counts[host, normalised(line)] > limit}
+        removed = {i for i, line in enumerate(map(normalised, lines)) if line and counts[host, line] > limit}
         lost = sum(len(words_in(lines[i])) for i in removed)
         clean = "\n".join(line for i, line in enumerate(lines) if i not in removed)
         failed, depleted = len(words) < rules.min_words or 2 * repeated > len(words), 2 * lost > len(words)
-        results.append((name, *statistics, failed, not (failed or depleted), depleted, sorted(removed), lost, clean))
+        verdicts = failed, not (failed or depleted), depleted
+        results.append((name, *statistics, *verdicts, sorted(removed), lost, clean))
     return in_order(results)
 
 
 def test_random_and_odd_documents_equal_brute_force(cluster_like, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
     random = Random(1)
-    stock = ["Home | About", "HOME  |\tabout\r", "Page 1 of 20", "page 33 of 7", "", " \t", "Ünï 😀 <b>", "a b a b a"]
+    stock = ["Home | About", "HOME  |\tabout\r", "Page 1 of 20", "page 33 of 7", "", " \t", "Ü 😀 <b>"]
 
     def page() -> str:
-        fresh = (" ".join(random.choices("abcdA", k=random.randint(1, 9))) for _ in range(random.randint(0, 4)))
+        sizes = random.choices(range(1, 12), k=random.randint(0, 4))
+        fresh = (" ".join(random.choices("abcA", k=size)) for size in sizes)
         lines = [*fresh, *random.choices(stock, k=random.randint(0, 3))]
         return "\n".join(random.sample(lines, len(lines)))
 
-    rows = [(number, page(), None, random.choice(["hot"] * 5 + ["mid"] * 2 + ["", None])) for number in range(200)]
+    hosts = ["hot"] * 5 + ["mid"] * 2 + ["", None]
+    rows = [(number, page(), None, random.choice(hosts)) for number in range(200)]
     long_page = "\n".join(line for number in range(8000) for line in (prose(8, number % 7000), stock[0]))
-    odd = [None, "", "\n\n", "one", "one two", "x x x", "x x x x", "no break\vbut\fhere", long_page]
+    odd = [None, "", "\n\n", "one", "one two", "x x x", "x x x x", "no\u00a0break\vbut\fhere", long_page]
     rows += [(300 + number, text, None, "hot") for number, text in enumerate(odd)]
-    rows += [(400, "said once", None, "rare")] * 6 + [(400, page(), None, "hot"), (None, page(), None, "hot")]
+    rows += [(400, "said once", None, "rare")] * 6 + [(name, page(), None, "hot") for name in (400, None)]
     rules = QualityRules(min_words=4, line_percent=20, min_line_limit=3, max_line_limit=18)
 
     expected = brute_force(rows, rules)
@@ -67,8 +72,8 @@ def test_a_footer_goes_only_where_its_host_repeats_it(spark):
     footer = "Copyright 2024 " + prose(58, "footer")
     rows = [(number, f"{prose(60 - number, number)}\n{footer}", None, "shop") for number in range(4)]
     rows += [(number, f"{prose(10, number)}\n{footer}", None, "blog") for number in range(4, 7)]
-    result = apply_quality_rules(documents(spark, rows))
-    assert rows_of(result.where("kept"), "doc_id", "clean_text") == [(0, prose(60, 0)), *(r[:2] for r in rows[4:])]
+    kept = apply_quality_rules(documents(spark, rows)).where("kept")
+    assert rows_of(kept, "doc_id", "clean_text") == [(0, prose(60, 0)), *(row[:2] for row in rows[4:])]
 
 
 def test_no_documents_give_no_rows(spark):

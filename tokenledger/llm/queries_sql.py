@@ -100,11 +100,12 @@ WITH texts AS (
     FROM (SELECT doc_id, source, unnest(string_split(body, chr(10))) AS line FROM texts)
     WHERE len(line_words) > 0
 ), judged AS (
-    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, normal)
-              > least(greatest(count(DISTINCT doc_id) OVER (PARTITION BY source) // 100, 3), 100) AS is_frequent
+    SELECT *, least(greatest(count(DISTINCT doc_id) OVER (PARTITION BY source) // 100, 3), 100) AS line_limit,
+           count(DISTINCT doc_id) OVER (PARTITION BY source, normal) > line_limit AS is_frequent
     FROM lines
 ), per_document AS (
-    SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines, count(*) FILTER (is_frequent) AS lost_lines,
+    SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,
+           count(*) FILTER (is_frequent) AS lost_lines,
            sum(if(is_frequent, len(line_words), 0))::BIGINT AS lost_words
     FROM judged GROUP BY doc_id
 )
