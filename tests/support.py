@@ -100,6 +100,34 @@ def run_sql(folder: Path | str, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def measured(result: DataFrame, metric: str, step: str = "") -> int:
+    """Run a query, and add up a SQL metric over those steps of its plan whose name begins with `step`."""
+    result.collect()
+    total, pending = 0, [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name, children = node.nodeName(), node.children()
+        pending += [children.apply(place) for place in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        elif name.startswith(step) and node.metrics().contains(metric):
+            total += node.metrics().apply(metric).value()
+    return total
+
+
+def spoil_rows(file: Path) -> None:
+    """Overwrite a Parquet file's rows, but not its footer or Bloom filters, so that reading any fails."""
+    footer = pq.read_metadata(file)
+    groups = [footer.row_group(place) for place in range(footer.num_row_groups)]
+    size = sum(group.column(i).total_compressed_size for group in groups for i in range(group.num_columns))
+    with file.open("r+b") as stream:
+        stream.seek(len(b"PAR1"))
+        stream.write(b"\xff" * size)
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """A result's rows as dictionaries, with times in UTC."""
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()

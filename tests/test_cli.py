@@ -61,7 +61,7 @@ def test_a_settings_file_overrides_only_what_it_names(tmp_path):
 
 @pytest.mark.parametrize(
     ("kind", "values"),
-    [(TokenSpec, {"decimals": 18}), (Period, {"end": date(2025, 10, 1)}), (FetchLimits, {"min_blocks": 0})],
+    [(TokenSpec, {"decimals": 19}), (Period, {"end": date(2025, 10, 1)}), (FetchLimits, {"min_blocks": 0})],
 )
 def test_impossible_settings_are_refused(kind, values):
     with pytest.raises(ValueError):

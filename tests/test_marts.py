@@ -46,8 +46,8 @@ def test_answers_are_parsed_once_and_each_view_is_computed_once(spark, warehouse
     monkeypatch.setattr(type(spark.range(0)), "write", property(counting_writer))
     QUERIES["extract_transfer_logs"](spark, str(data_root / "sf0.001"), warehouse=warehouse)
     publishing.rebuild_from_raw_logs(spark, str(data_root / "sf0.001"), warehouse=warehouse)
-    # Three aggregate views, the large transfers, and the checks of the staged rows.
-    assert scans == {"answers": 1, "ledger": 5}
+    # Three aggregates, the large transfers, the checks of the staged rows, and the ids that seem repeated.
+    assert scans == {"answers": 1, "ledger": 6}
 
 
 def test_each_planted_fault_is_found_by_its_own_check(spark):

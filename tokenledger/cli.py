@@ -8,9 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tokenledger.config import DEFAULTS, Settings
-from tokenledger.jobs import dashboard, ingest, marts, rebuild, weekly
+from tokenledger.jobs import dashboard, ingest, marts, rebuild, refresh, weekly
+from tokenledger.operators import search
+from tokenledger.operators.exports import AMOUNT_UNITS, WHOLE_TOKENS, Export
 from tokenledger.plans.catalog import QUERIES, SUBJECTS, queries_of
 from tokenledger.session import build_session
+from tokenledger.sources.inputs import InputFolder
 from tokenledger.sources.warehouse import Warehouse
 
 # The exit status when the work was done but a data check failed.
@@ -67,6 +70,24 @@ def _rebuild(options: argparse.Namespace) -> int:
     return 0 if outcome.passed else CHECKS_FAILED
 
 
+def _publish(options: argparse.Namespace) -> int:
+    """Publish the models from the tables that the database holds, as after an import."""
+    warehouse = _warehouse(options)
+    if options.labels:
+        labels = InputFolder(warehouse.spark, options.labels).read(ingest.LABEL_TABLE)
+        ingest.load_lookup(warehouse, ingest.LABEL_TABLE, labels)
+    marts.describe_models(marts.publish_marts(warehouse, options.settings.token)).show(truncate=False)
+    return 0
+
+
+def _refresh(options: argparse.Namespace) -> int:
+    """Merge refetched transfers, and carry only what they change into the published marts."""
+    warehouse = _warehouse(options)
+    refetched = InputFolder(warehouse.spark, options.data).read("refetched_transfers")
+    refresh.update_marts(warehouse, refetched, options.settings.token)
+    return 0
+
+
 def _check(options: argparse.Namespace) -> int:
     """Run the data checks on the published models."""
     warehouse = _warehouse(options)
@@ -87,11 +108,25 @@ def _panel(options: argparse.Namespace) -> int:
 
 
 def _import(options: argparse.Namespace) -> int:
-    """Replace the transfer table with another decoder's Parquet export."""
-    ingest.import_export(_warehouse(options), options.path, dict(options.column))
+    """Replace the transfer table, and perhaps the opening balances, with another tool's Parquet export."""
+    warehouse, token, unit = _warehouse(options), options.settings.token, options.amount_unit
+    if options.opening:
+        transfers = Export(options.path, dict(options.column), unit)
+        opening = Export(options.opening, amount_unit=options.opening_unit or unit)
+        ingest.import_ledger(warehouse, transfers, opening, token)
+    else:
+        ingest.import_export(warehouse, options.path, dict(options.column), amount_unit=unit, token=token)
     return 0
 
 
+def _find(options: argparse.Namespace) -> int:
+    """Show or save the transfers of a wallet or of some transactions, from the files of write_dataset."""
+    transfers = build_session().read.parquet(options.path)
+    if options.hash:
+        return _deliver(search.transaction_transfers(transfers, options.hash), options)
+    return _deliver(search.wallet_transfers(transfers, options.wallet), options)
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.output:
         result.write.parquet(options.output)
@@ -112,32 +147,44 @@ def _parser() -> argparse.ArgumentParser:
         "run": _run,
         "import": _import,
         "rebuild": _rebuild,
+        "publish": _publish,
+        "refresh": _refresh,
         "check": _check,
         "report": _report,
         "panel": _panel,
+        "find": _find,
     }
     parsers = {name: subparsers.add_parser(name, help=run.__doc__) for name, run in commands.items()}
     for name, command in commands.items():
         parsers[name].set_defaults(command=command)
 
-    for name in ("run", "rebuild"):
+    for name in ("run", "rebuild", "refresh"):
         parsers[name].add_argument("--data", required=True, help="the folder of input tables")
-    for name in commands.keys() - {"list"}:
+    for name in commands.keys() - {"list", "find"}:
         add = parsers[name].add_argument
         add("--settings", type=Settings.from_toml, default=DEFAULTS, help="a TOML file of settings")
         add("--database", required=name != "run", help="the database of tables and views")
         add("--location", help="the database's folder (default: the catalog's choice)")
 
-    for name in ("run", "panel"):
+    for name in ("run", "panel", "find"):
         add = parsers[name].add_argument
         add("--output", help="a new folder for the whole result, as Parquet")
         add("--rows", type=int, default=20, help="how many rows to show without --output")
 
+    parsers["publish"].add_argument("--labels", help="a folder with wallet_labels to load first")
     parsers["panel"].add_argument("panel", choices=dashboard.PANELS)
 
     add = parsers["import"].add_argument
     add("path", help="the export's file or folder")
     add("--column", nargs=2, action="append", default=[], metavar=("OURS", "THEIRS"), help="a renamed column")
+    add("--amount-unit", choices=AMOUNT_UNITS, default=WHOLE_TOKENS, help="whole tokens, or base units")
+    add("--opening", help="an export of opening balances, with the columns address and balance")
+    add("--opening-unit", choices=AMOUNT_UNITS, help="the unit of those (default: as --amount-unit)")
+
+    parsers["find"].add_argument("path", help="the folder of staged transfers")
+    add = parsers["find"].add_mutually_exclusive_group(required=True).add_argument
+    add("--wallet", help="an address, in any case")
+    add("--hash", nargs="+", help="transaction hashes, as they were loaded")
 
     add = parsers["run"].add_argument
     add("query", choices=QUERIES, metavar="QUERY", help="a name from the list command")

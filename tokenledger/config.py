@@ -10,11 +10,11 @@ from typing import Self
 # The sender of every mint and the receiver of every burn.
 ZERO_ADDRESS = "0x0000000000000000000000000000000000000000"
 
-# Amounts are stored in whole tokens, as decimals of this precision and scale.
+# Amounts are stored in whole tokens, as decimals of this precision and of at least this scale.
 AMOUNT_PRECISION = 38
 AMOUNT_SCALE = 6
 
-# The most decimals of a token that is only compared with others, for which amounts stay in base units.
+# The most decimals that a token may have.
 MAX_DECIMALS = 18
 
 
@@ -29,15 +29,18 @@ class TokenSpec:
     opening_supply: Decimal | int = 1_873_826_057
 
     def __post_init__(self) -> None:
-        if not 0 <= self.decimals <= AMOUNT_SCALE:
-            raise ValueError(
-                f"amounts are exact for 0 to {AMOUNT_SCALE} decimals, not for {self.decimals}"
-            )
+        if not 0 <= self.decimals <= MAX_DECIMALS:
+            raise ValueError(f"amounts are exact for 0 to {MAX_DECIMALS} decimals, not for {self.decimals}")
+
+    @property
+    def places(self) -> int:
+        """The decimal places that the token's amounts are stored with."""
+        return max(self.decimals, AMOUNT_SCALE)
 
     @property
     def amount_digits(self) -> int:
-        """The most hex digits of base units that always fit a stored amount; 31 for 6 decimals."""
-        return int((AMOUNT_PRECISION - AMOUNT_SCALE + self.decimals) / math.log10(16))
+        """The most hex digits of base units that always fit a stored amount; 31 from 6 decimals up."""
+        return int((AMOUNT_PRECISION - self.places + self.decimals) / math.log10(16))
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tokenledger.functions.units import Units
+
 # A transfer of this many tokens or more is reported for compliance.
 LARGE_TRANSFER = 100_000
 
@@ -25,22 +27,22 @@ SIZE_BANDS = {10_000_000: "mega", 1_000_000: "large", 100_000: "medium", 1_000:
 MICRO_SIZE = "micro"
 
 
-def wallet_tier(balance: str) -> Column:
+def wallet_tier(balance: str, units: Units = Units()) -> Column:
     """The tier of a balance column. Zero and negative balances are empty."""
     rest = F.when(F.col(balance) > 0, MICRO_WALLET).otherwise(EMPTY_WALLET)
-    return _highest_reached(balance, WALLET_TIERS, rest)
+    return _highest_reached(balance, WALLET_TIERS, rest, units)
 
 
-def size_tier(amount: str) -> Column:
+def size_tier(amount: str, units: Units = Units()) -> Column:
     """The tier of a large transfer."""
-    return _highest_reached(amount, SIZE_TIERS, F.lit(NOTABLE_SIZE))
+    return _highest_reached(amount, SIZE_TIERS, F.lit(NOTABLE_SIZE), units)
 
 
 def size_band(amount: str) -> Column:
     """The band of a transfer of any size."""
-    return _highest_reached(amount, SIZE_BANDS, F.lit(MICRO_SIZE))
+    return _highest_reached(amount, SIZE_BANDS, F.lit(MICRO_SIZE), Units())
 
 
-def _highest_reached(column: str, tiers: Mapping[int, str], otherwise: Column) -> Column:
-    value = F.col(column)
-    return F.coalesce(*(F.when(value >= least, name) for least, name in tiers.items()), otherwise)
+def _highest_reached(column: str, tiers: Mapping[int, str], otherwise: Column, units: Units) -> Column:
+    reached = (F.when(F.col(column) >= units.whole_tokens(least), name) for least, name in tiers.items())
+    return F.coalesce(*reached, otherwise)

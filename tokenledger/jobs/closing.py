@@ -1,57 +1,64 @@
 """Closing a period, so that later builds need only the transfers since."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.config import TokenSpec
-from tokenledger.functions.amounts import tokens, total
+from tokenledger.functions.units import Units
+from tokenledger.jobs.ingest import LABEL_TABLE, OPENING_TABLE, TRANSFER_TABLE
 from tokenledger.operators.staging import stage_transfers
 from tokenledger.operators.supply import daily_mint_burn
 from tokenledger.operators.wallets import wallet_activity
 from tokenledger.sources import files
 from tokenledger.sources.datasets import write_dataset
-from tokenledger.sources.inputs import InputFolder
+from tokenledger.sources.inputs import SUPPLY_TABLE, InputFolder
 from tokenledger.together import run_together
 
 
 def close_period(ledger: InputFolder, closing_date: date, token: TokenSpec, output: str) -> InputFolder:
     """Roll the transfers before the closing date into the opening figures of a new input folder.
 
-    There, `opening_balances` has every carried balance, however small or negative, and
-    `decoded_transfers` the transfers that are still open. `closed_transfers` has the others, and
-    `opening_supply` the carried supply with its date. The ledger itself is left as it is.
+    There, `opening_balances` has every carried balance, however small or negative, `opening_supply`
+    the carried supply with its date, and `decoded_transfers` the transfers that are still open. The
+    labels go along, so builds from that folder end on the ledger's own supply and balances. The
+    transfers that this call closes are kept as `closed_transfers`, and the ledger is left as it is.
+
+    A ledger that is closed at that date already is returned as it is. An earlier date is an error.
     """
-    spark, inputs = ledger.spark, map(ledger.path, ("decoded_transfers", "opening_balances"))
-    if any(files.overlap(spark, path, output) for path in inputs):
+    spark = ledger.spark
+    if (earlier := ledger.last_close()) and closing_date <= earlier.closing_date:
+        if closing_date < earlier.closing_date:
+            raise ValueError(f"the ledger is closed up to {earlier.closing_date}, and cannot be reopened")
+        return ledger
+    if any(files.overlap(spark, ledger.path(table), output) for table in (TRANSFER_TABLE, OPENING_TABLE)):
         raise ValueError(f"cannot close a ledger into its own files at {output}")
-    decoded, is_closed = ledger.read("decoded_transfers"), F.col("transfer_date") < closing_date
-    closed, _ = run_together(
-        spark,
-        lambda: write_dataset(decoded.where(is_closed), f"{output}/closed_transfers"),
-        lambda: write_dataset(decoded.where(~is_closed), f"{output}/decoded_transfers"),
-    )
-    balances = wallet_activity(stage_transfers(closed), ledger.read("opening_balances")).selectExpr(
-        "wallet_address AS address", "current_balance AS balance"
-    )
-    supply = daily_mint_burn(closed).agg(
-        F.lit(closing_date).alias("closing_date"),
-        (tokens(token.opening_supply) + total("daily_net_change")).alias("carried_supply"),
-    )
-    run_together(
-        spark,
-        lambda: write_dataset(balances, f"{output}/opening_balances"),
-        lambda: write_dataset(supply, f"{output}/opening_supply"),
-    )
+
+    decoded, is_closed = ledger.read(TRANSFER_TABLE), (F.col("transfer_date") < closing_date).eqNullSafe(True)
+    closed = write_dataset(decoded.where(is_closed), f"{output}/closed_transfers")
+    units, wallets = Units.of(closed), wallet_activity(stage_transfers(closed), ledger.read(OPENING_TABLE))
+    opening_supply = units.constant(ledger.token(token).opening_supply)
+    carried_supply = units.exact("{} + {}", opening_supply, "coalesce(sum(daily_net_change), 0)")
+    tables = {
+        TRANSFER_TABLE: decoded.where(~is_closed),
+        OPENING_TABLE: wallets.selectExpr("wallet_address AS address", "current_balance AS balance"),
+        SUPPLY_TABLE: daily_mint_burn(closed).agg(
+            F.lit(closing_date).alias("closing_date"), F.expr(carried_supply).alias("carried_supply")
+        ),
+    }
+    if ledger.has(LABEL_TABLE):
+        tables[LABEL_TABLE] = ledger.read(LABEL_TABLE)
+    run_together(spark, *(partial(write_dataset, rows, f"{output}/{name}") for name, rows in tables.items()))
     return InputFolder(spark, output)
 
 
 def carried_balances(closed: InputFolder) -> DataFrame:
     """Every wallet's carried and current balance, from what `close_period` stored and nothing else."""
-    supply = closed.spark.read.parquet(closed.path("opening_supply")).select("carried_supply").scalar()
-    transfers = stage_transfers(closed.read("decoded_transfers"))
-    return wallet_activity(transfers, closed.read("opening_balances")).select(
+    supply = closed.read(SUPPLY_TABLE).select("carried_supply").scalar()
+    transfers = stage_transfers(closed.read(TRANSFER_TABLE))
+    return wallet_activity(transfers, closed.read(OPENING_TABLE)).select(
         "wallet_address",
         F.col("starting_balance").alias("carried_balance"),
         supply.alias("carried_supply"),

@@ -103,6 +103,17 @@ def serve_panel(warehouse: Warehouse, name: str) -> DataFrame:
     return PANELS[name].build(Marts.of(warehouse))
 
 
+def serve_positions(warehouse: Warehouse) -> DataFrame:
+    """Every wallet's balances and rank, what it sent in large transfers, and the latest supply."""
+    marts = Marts.of(warehouse)
+    return wallets.wallet_positions(
+        marts.wallet_dimension,
+        marts.wallet_concentration,
+        marts.large_transactions,
+        marts.daily_supply_metrics,
+    )
+
+
 def serve_figures(warehouse: Warehouse) -> DataFrame:
     """Every number on the dashboard: a `value` for each `panel`, `row_position` and `figure`."""
     marts = Marts.of(warehouse)

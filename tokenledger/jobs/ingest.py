@@ -5,25 +5,35 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tokenledger.config import Settings, TokenSpec
+from tokenledger.config import DEFAULTS, Settings, TokenSpec
 from tokenledger.operators import logs, responses
 from tokenledger.operators.blocks import period_blocks
-from tokenledger.operators.exports import map_export
-from tokenledger.operators.staging import transfer_profile
+from tokenledger.operators.exports import WHOLE_TOKENS, Export, map_export
+from tokenledger.operators.search import BY_HASH
+from tokenledger.operators.staging import profile_figures
 from tokenledger.sources import files
-from tokenledger.sources.datasets import write_dataset
-from tokenledger.sources.inputs import InputFolder
-from tokenledger.sources.schemas import DECODED_TRANSFERS, RAW_LOGS
+from tokenledger.sources.columns import require_columns
+from tokenledger.sources.datasets import Tally, write_dataset
+from tokenledger.sources.inputs import SUPPLY_TABLE, InputFolder
+from tokenledger.sources.schemas import (
+    CARRIED_SUPPLY,
+    DECODED_TRANSFERS,
+    OPENING_BALANCES,
+    RAW_LOGS,
+    amount_places,
+    with_places,
+)
 from tokenledger.sources.scratch import materialized
-from tokenledger.sources.warehouse import DATE_COLUMN, Warehouse
+from tokenledger.sources.warehouse import DATE_COLUMN, Draft, Warehouse
 from tokenledger.together import run_together
 
 log = logging.getLogger(__name__)
 
 TRANSFER_TABLE = "decoded_transfers"
-LOOKUP_TABLES = ("wallet_labels", "opening_balances")
+LABEL_TABLE, OPENING_TABLE = LOOKUP_TABLES = ("wallet_labels", "opening_balances")
 
 # Where in a warehouse's folder the datasets that are not tables are kept.
 DECODED_FILES = "landing/decoded_transfers"
@@ -31,7 +41,7 @@ FAILED_CALLS = "quarantine/failed_calls"
 UNDECODABLE_LOGS = "quarantine/undecodable_logs"
 
 
-class LoadError(RuntimeError):
+class LoadError(ValueError):
     """The input is not what the table expects, or the table is not what was loaded."""
 
 
@@ -60,14 +70,16 @@ def extract_transfer_logs(
 def decode_raw_logs(raw: DataFrame, output: str, quarantine: str, token: TokenSpec) -> DataFrame:
     """Store the token's transfers at `output`, log their profile, and return them as stored.
 
-    Logs that cannot be decoded go to `quarantine` with the reason, and do not stop the job.
+    Logs that cannot be decoded go to `quarantine` with the reason, and do not stop the job. The profile
+    is taken during the write, so its numbers of distinct addresses are estimates.
     """
-    rejected, decoded = run_together(
+    good, bad = Tally(*profile_figures(F.approx_count_distinct)), Tally(F.count("*").alias("quarantined"))
+    _, decoded = run_together(
         raw.sparkSession,
-        lambda: write_dataset(logs.undecodable_logs(raw, token), quarantine),
-        lambda: write_dataset(logs.decode_transfers(raw, token), output),
+        lambda: write_dataset(logs.undecodable_logs(raw, token), quarantine, tally=bad),
+        lambda: write_dataset(logs.decode_transfers(raw, token), output, tally=good),
     )
-    profile = transfer_profile(decoded).first().asDict() | {"quarantined": rejected.count()}
+    profile = good.figures | bad.figures
     log.info("decoded: %s", ", ".join(f"{name}={value}" for name, value in profile.items()))
     return decoded
 
@@ -91,25 +103,47 @@ def decode_all_tokens(
 def load_table(warehouse: Warehouse, path: str, table: str = TRANSFER_TABLE) -> DataFrame:
     """Replace a table with the decoded transfers at `path`, and return it once verified.
 
-    The table is partitioned by date. It is left alone if the files are missing, do not have the
-    columns of decoded transfers, or cannot be written in full.
+    The table is partitioned by date, and its amounts keep the files' decimal places. It is left alone
+    if the files are missing, if any lacks a column, or if they cannot be written in full.
     """
-    source = _read_source(warehouse, path, table)
+    source = _read_source(warehouse, path, table, DECODED_TRANSFERS.names)
     if sorted(source.columns) != sorted(DECODED_TRANSFERS.names):
         raise LoadError(f"{path} has the columns {source.columns}, not {DECODED_TRANSFERS.names}")
-    declared = StructType([DECODED_TRANSFERS[name] for name in source.columns])
-    return _load(warehouse, table, source.to(declared))
+    declared = with_places(DECODED_TRANSFERS, amount_places(source.schema))
+    typed = source.to(StructType([declared[name] for name in source.columns]))
+    return _draft_transfers(warehouse, table, typed).publish()
 
 
 def import_export(
-    warehouse: Warehouse, path: str, columns: Mapping[str, str], table: str = TRANSFER_TABLE
+    warehouse: Warehouse,
+    path: str,
+    columns: Mapping[str, str],
+    table: str = TRANSFER_TABLE,
+    amount_unit: str = WHOLE_TOKENS,
+    token: TokenSpec = DEFAULTS.token,
 ) -> DataFrame:
-    """`load_table` for another decoder's files, with other column names and types.
+    """`load_table` for another decoder's files, with the `columns` and `amount_unit` of an `Export`.
 
-    `columns` gives the file's name for each column that it calls otherwise. A missing column, or a
-    value that cannot be converted, is an error that leaves the table alone.
+    A missing column, or a value that cannot be converted, is an error that leaves the table alone.
     """
-    return _load(warehouse, table, map_export(_read_source(warehouse, path, table), columns))
+    rows = _read_export(warehouse, Export(path, columns, amount_unit), table, DECODED_TRANSFERS, token)
+    return _draft_transfers(warehouse, table, rows).publish()
+
+
+def import_ledger(warehouse: Warehouse, transfers: Export, opening: Export, token: TokenSpec) -> None:
+    """Replace the transfers and the opening balances from another tool's files, or else neither.
+
+    Base units are scaled on the way in, and only the exports are read, so a rerun scales nothing twice.
+    """
+    moves = _read_export(warehouse, transfers, TRANSFER_TABLE, DECODED_TRANSFERS, token)
+    balances = _read_export(warehouse, opening, OPENING_TABLE, OPENING_BALANCES, token)
+    for draft in run_together(
+        warehouse.spark,
+        partial(_draft_transfers, warehouse, TRANSFER_TABLE, moves),
+        partial(warehouse.draft, OPENING_TABLE, balances),
+    ):
+        draft.publish()
+    _forget_carried_supply(warehouse)
 
 
 def load_lookup(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
@@ -119,24 +153,46 @@ def load_lookup(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     return warehouse.replace_table(table, rows)
 
 
-def load_lookups(warehouse: Warehouse, inputs: InputFolder) -> None:
-    """Replace both lookup tables from an input folder."""
-    loads = (partial(load_lookup, warehouse, table, inputs.read(table)) for table in LOOKUP_TABLES)
+def load_lookups(warehouse: Warehouse, inputs: InputFolder, token: TokenSpec = DEFAULTS.token) -> None:
+    """Replace both lookup tables from an input folder, and the carried supply that goes with them."""
+    loads = [partial(load_lookup, warehouse, name, inputs.read(name, token.places)) for name in LOOKUP_TABLES]
     run_together(warehouse.spark, *loads)
+    if inputs.has(SUPPLY_TABLE):
+        warehouse.replace_table(SUPPLY_TABLE, inputs.read(SUPPLY_TABLE))
+    else:
+        _forget_carried_supply(warehouse)
 
 
-def _read_source(warehouse: Warehouse, path: str, table: str) -> DataFrame:
-    if files.overlap(warehouse.spark, path, warehouse.path(table)):
-        raise ValueError(f"cannot replace {table} while it is being read from {path}")
-    # The files' own schema is read, as a declared one would turn a missing column into nulls.
-    return warehouse.spark.read.parquet(path)
+def _forget_carried_supply(warehouse: Warehouse) -> None:
+    if warehouse.version(SUPPLY_TABLE):
+        warehouse.replace_table(SUPPLY_TABLE, warehouse.spark.read.schema(CARRIED_SUPPLY).parquet())
+
 
+def _read_export(
+    warehouse: Warehouse, export: Export, table: str, schema: StructType, token: TokenSpec
+) -> DataFrame:
+    source = _read_source(warehouse, export.path, table, export.sources(schema))
+    return map_export(source, export, schema, token)
 
-def _load(warehouse: Warehouse, table: str, source: DataFrame) -> DataFrame:
-    def verify(stored: DataFrame) -> None:
-        sent, arrived = (source.count(), source.dtypes), (stored.count(), stored.dtypes)
-        if arrived != sent:
-            raise LoadError(f"{table} should have the rows and columns {sent}, but has {arrived}")
-        log.info("loaded %d rows into %s", arrived[0], warehouse.name(table))
 
-    return warehouse.replace_table(table, source, [DATE_COLUMN], verify)
+def _read_source(warehouse: Warehouse, path: str, table: str, columns: list[str]) -> DataFrame:
+    """The files with their own types, once each of them is known to have the columns."""
+    if files.overlap(warehouse.spark, path, warehouse.path(table)):
+        raise ValueError(f"cannot replace {table} while it is being read from {path}")
+    source = warehouse.spark.read.parquet(path)
+    if missing := [name for name in columns if name not in source.columns]:
+        raise LoadError(f"{min(source.inputFiles())} lacks the columns {missing}")
+    require_columns(warehouse.spark, path, StructType([f for f in source.schema if f.name in columns]))
+    return source
+
+
+def _draft_transfers(warehouse: Warehouse, table: str, source: DataFrame) -> Draft:
+    """The source is scanned once. Its rows are counted as they pass, and the stored ones from footers."""
+    tally = Tally(F.count("*").alias("rows"), F.try_sum("amount").alias("volume"))
+    draft = warehouse.draft(table, source, [DATE_COLUMN], BY_HASH, tally=tally)
+    stored = draft.read()
+    sent, arrived = (tally.figures["rows"], source.dtypes), (stored.count(), stored.dtypes)
+    if arrived != sent:
+        raise LoadError(f"{table} should have the rows and columns {sent}, but has {arrived}")
+    log.info("loaded %d rows, moving %s, for %s", *tally.figures.values(), warehouse.name(table))
+    return draft

@@ -3,17 +3,23 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenledger.config import TokenSpec
 from tokenledger.functions.amounts import total
-from tokenledger.jobs.ingest import LOOKUP_TABLES, TRANSFER_TABLE
-from tokenledger.jobs.views import publish_views
+from tokenledger.functions.units import Units
+from tokenledger.jobs import wallet_tables
+from tokenledger.jobs.ingest import LABEL_TABLE, LOOKUP_TABLES, TRANSFER_TABLE
+from tokenledger.jobs.views import publish_ledger_views, publish_wallet_view
 from tokenledger.operators import activity, compliance, concentration, staging, supply, wallets
 from tokenledger.operators.frames import stack
 from tokenledger.operators.quality import TRANSFER_RULES, Checks, quality_report
+from tokenledger.operators.supply import OpeningSupply
+from tokenledger.sources.inputs import InputFolder
 from tokenledger.sources.schemas import DECODED_TRANSFERS
 from tokenledger.sources.scratch import materialize
 from tokenledger.sources.warehouse import Warehouse
@@ -23,6 +29,13 @@ log = logging.getLogger(__name__)
 
 Relations = dict[str, DataFrame]
 
+# Takes a mart's name and rows, and returns the rows as they are to be read from then on.
+Store = Callable[[str, DataFrame], DataFrame]
+
+_SOURCES = (TRANSFER_TABLE, *LOOKUP_TABLES)
+
+_ANSI = "spark.sql.ansi.enabled"
+
 
 @dataclass(frozen=True)
 class Model:
@@ -62,30 +75,81 @@ MODELS = {
     "wallet_dimension": Model("table", _keyed("wallet_address", "wallet_label", "current_balance")),
 }
 
-# The views that cost a shuffle of the ledger each time they are read.
-_AGGREGATE_VIEWS = ("daily_type_summary", "running_supply", "wallet_activity")
+MARTS = [name for name, model in MODELS.items() if model.kind == "table"]
 
 
 @dataclass(frozen=True)
 class CheckRun:
-    """The outcome of every check; each model's size, control total and failures; and the verdict."""
+    """The outcome of every check; each model's size, control total and failures; and what `failed`."""
 
     report: DataFrame
     models: DataFrame
-    passed: bool
+    failed: list[str]
+
+    @property
+    def passed(self) -> bool:
+        """Whether every check passed."""
+        return not self.failed
 
 
 def publish_marts(warehouse: Warehouse, token: TokenSpec) -> Relations:
-    """Build the models from the warehouse's source tables, and return them as read by name.
+    """Build one token's models from the warehouse's source tables, and return them as read by name."""
+    return publish_models(warehouse, opening_supply_of(warehouse, token))
 
-    The four upstream models become views and the five marts become tables. An aggregate view is read
-    once: the marts and the caller, who may go on to check or describe it, share that reading.
+
+def publish_models(warehouse: Warehouse, opening_supply: OpeningSupply) -> Relations:
+    """Publish the four upstream models as views and the five marts as tables.
+
+    A view that costs a scan of the ledger to aggregate is read once: the marts and the caller, who
+    may go on to check or describe it, share that reading.
     """
-    _require(warehouse, TRANSFER_TABLE, *LOOKUP_TABLES)
+    spark = warehouse.spark
+    _require(warehouse, *_SOURCES)
+    # Amounts with more than the usual places leave less room, and a lenient session turns overflow into null.
+    if Units.of(warehouse.read(TRANSFER_TABLE)) != Units() and spark.conf.get(_ANSI).lower() != "true":
+        raise ValueError(f"these amounts could overflow unnoticed: set {_ANSI}")
     warehouse.finish_replacement(TRANSFER_TABLE)
-    views = publish_views(warehouse, token)
-    views |= materialize_together(warehouse.spark, {name: views[name] for name in _AGGREGATE_VIEWS})
-    return views | _build_marts(views, warehouse.read("wallet_labels"), warehouse.replace_table)
+    views, labels = publish_ledger_views(warehouse, opening_supply), warehouse.read(LABEL_TABLE)
+    transfers = views.pop("stage_transfers")
+    store = partial(store_mart, warehouse, source_stamp(warehouse, opening_supply))
+
+    def read_wallets() -> DataFrame:
+        wallet_tables.bring_up_to_date(warehouse)
+        return publish_wallet_view(warehouse)
+
+    return _build(transfers, views, read_wallets, labels, store)
+
+
+def opening_supply_of(warehouse: Warehouse, token: TokenSpec) -> Decimal | int:
+    """The supply that was loaded with the opening balances after a close, or else the token's own."""
+    return InputFolder(warehouse.spark, warehouse.location).token(token).opening_supply
+
+
+def source_stamp(warehouse: Warehouse, opening_supply: OpeningSupply) -> str | None:
+    """What stands for all that the marts are built from; None if some of it may change unnoticed."""
+    stamps = [*map(warehouse.stamp, _SOURCES), str(opening_supply)]
+    return " ".join(stamps) if all(stamps) else None
+
+
+def are_current(warehouse: Warehouse, opening_supply: OpeningSupply) -> bool:
+    """Whether all five marts were built from the source tables as these are now."""
+    stamp = source_stamp(warehouse, opening_supply)
+    return stamp is not None and all(warehouse.stamp(mart) == stamp for mart in MARTS)
+
+
+def store_mart(warehouse: Warehouse, stamp: str | None, mart: str, rows: DataFrame) -> DataFrame:
+    """Replace a mart, noting the `source_stamp` of what its rows were built from."""
+    return warehouse.draft(mart, rows, stamp=stamp).publish()
+
+
+def wallet_marts(activities: DataFrame, labels: DataFrame, store: Store) -> Relations:
+    """Pass the two marts of `wallet_activity` to `store`."""
+    return _store_together(
+        labels.sparkSession,
+        store,
+        wallet_concentration=lambda: concentration.wallet_concentration(activities),
+        wallet_dimension=lambda: wallets.wallet_dimension(activities, labels),
+    )
 
 
 def read_models(warehouse: Warehouse) -> Relations:
@@ -95,10 +159,10 @@ def read_models(warehouse: Warehouse) -> Relations:
 
 def restore_catalog(warehouse: Warehouse, token: TokenSpec) -> None:
     """Name the stored models again, if the catalog that knew them ended with its session."""
-    stored_marts = [name for name, model in MODELS.items() if model.kind == "table"]
-    _require(warehouse, TRANSFER_TABLE, *LOOKUP_TABLES, *stored_marts)
+    _require(warehouse, *_SOURCES, *wallet_tables.WALLET_TABLES, *MARTS)
     if not all(map(warehouse.has, MODELS)):
-        publish_views(warehouse, token)
+        publish_ledger_views(warehouse, opening_supply_of(warehouse, token))
+        publish_wallet_view(warehouse)
 
 
 def build_models(
@@ -106,14 +170,12 @@ def build_models(
 ) -> Relations:
     """The models without publishing them, for checking a load before it replaces the last."""
     transfers = staging.stage_transfers(decoded)
-    mint_burn = supply.daily_mint_burn(transfers)
-    shared = {
+    daily = {
         "daily_type_summary": activity.daily_type_summary(transfers),
-        "running_supply": supply.running_supply(mint_burn, token.opening_supply),
-        "wallet_activity": wallets.wallet_activity(transfers, opening),
+        "running_supply": supply.running_supply(supply.daily_mint_burn(transfers), token.opening_supply),
     }
-    upstream = {"stage_transfers": transfers} | materialize_together(decoded.sparkSession, shared)
-    return upstream | _build_marts(upstream, labels, store=lambda name, rows: rows)
+    read_wallets = partial(materialize, wallets.wallet_activity(transfers, opening))
+    return _build(transfers, daily, read_wallets, labels, store=lambda name, rows: rows)
 
 
 def describe_models(relations: Mapping[str, DataFrame]) -> DataFrame:
@@ -132,22 +194,23 @@ def describe_models(relations: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def check_models(relations: Mapping[str, DataFrame]) -> CheckRun:
-    """Run all checks of each model in one reading of it, whichever fail, and log the verdict."""
-    suite = {name: model.checks for name, model in MODELS.items()}
-    findings = materialize(quality_report(relations, suite))
-    report = findings.drop("row_count", "control_total")
-    results = report.collect()
-    failed = [result for result in results if result.failures]
-    for result in failed:
-        log.warning("%s fails %s on %s: %d", *result)
+    """Run all checks, whichever fail, and log the verdict. Several tokens are each checked by themselves."""
+    keys = Units.of(relations["daily_type_summary"]).keys
+    tokens = relations["daily_type_summary"].select(*keys).distinct() if keys else None
+    findings = quality_report(relations, {name: model.checks for name, model in MODELS.items()}, tokens)
+
+    results = findings.groupBy("relation", "check_name", "column_name").sum("failures").collect()
+    failed = [f"{check} on {name}.{column} ({n})" for name, check, column, n in sorted(results) if n]
+    for failure in failed:
+        log.warning("failed: %s", failure)
     level, verdict = (logging.WARNING, "FAIL") if failed else (logging.INFO, "PASS")
     log.log(level, "%s: %d of %d checks failed", verdict, len(failed), len(results))
 
     kinds = F.create_map(*(F.lit(part) for name, model in MODELS.items() for part in (name, model.kind)))
     kind = kinds[F.col("relation")].alias("kind")
-    models = findings.groupBy("relation", kind, "row_count", "control_total")
+    models = findings.groupBy(*keys, "relation", kind, "row_count", "control_total")
     failures = F.count_if(F.col("failures") > 0).alias("failed_checks"), F.sum("failures").alias("failures")
-    return CheckRun(report, models.agg(*failures), passed=not failed)
+    return CheckRun(findings.drop("row_count", "control_total"), models.agg(*failures), failed)
 
 
 def _require(warehouse: Warehouse, *tables: str) -> None:
@@ -156,21 +219,38 @@ def _require(warehouse: Warehouse, *tables: str) -> None:
             raise FileNotFoundError(f"{table} has not been stored in {warehouse.location}")
 
 
-def _build_marts(
-    upstream: Mapping[str, DataFrame],
+def _build(
+    transfers: DataFrame,
+    daily: Relations,
+    read_wallets: Callable[[], DataFrame],
     labels: DataFrame,
-    store: Callable[[str, DataFrame], DataFrame],
+    store: Store,
 ) -> Relations:
-    """Pass the five marts to `store` at once. The aggregate views in `upstream` are computed already."""
-    levels, activities = upstream["running_supply"], upstream["wallet_activity"]
-    builders = {
-        "daily_supply_metrics": lambda: supply.daily_supply_metrics(levels),
-        "daily_transfer_metrics": lambda: activity.daily_transfer_metrics(
-            upstream["daily_type_summary"], levels
-        ),
-        "large_transactions": lambda: compliance.large_transactions(upstream["stage_transfers"], labels),
-        "wallet_concentration": lambda: concentration.wallet_concentration(activities),
-        "wallet_dimension": lambda: wallets.wallet_dimension(activities, labels),
-    }
+    """All nine models. Days, wallets and large transfers do not wait for one another."""
+    spark = transfers.sparkSession
+
+    def by_day() -> Relations:
+        shared = materialize_together(spark, daily)
+        summary, levels = shared["daily_type_summary"], shared["running_supply"]
+        return shared | _store_together(
+            spark,
+            store,
+            daily_supply_metrics=lambda: supply.daily_supply_metrics(levels),
+            daily_transfer_metrics=lambda: activity.daily_transfer_metrics(summary, levels),
+        )
+
+    def by_wallet() -> Relations:
+        activities = read_wallets()
+        return {"wallet_activity": activities} | wallet_marts(activities, labels, store)
+
+    def by_transfer() -> Relations:
+        large = store("large_transactions", compliance.large_transactions(transfers, labels))
+        return {"stage_transfers": transfers, "large_transactions": large}
+
+    days, holdings, moves = run_together(spark, by_day, by_wallet, by_transfer)
+    return days | holdings | moves
+
+
+def _store_together(spark: SparkSession, store: Store, **builders: Callable[[], DataFrame]) -> Relations:
     tasks = (lambda name=name: store(name, builders[name]()) for name in builders)
-    return dict(zip(builders, run_together(labels.sparkSession, *tasks)))
+    return dict(zip(builders, run_together(spark, *tasks)))

@@ -44,7 +44,7 @@ def rebuild_from_raw_logs(
     if is_due("load"):
         ingest.load_table(warehouse, decoded)
     if is_due("lookups"):
-        ingest.load_lookups(warehouse, lookups)
+        ingest.load_lookups(warehouse, lookups, token)
     if is_due("publish"):
         models = marts.publish_marts(warehouse, token)
     else:

@@ -2,28 +2,34 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tokenledger.config import TokenSpec
 from tokenledger.functions.amounts import AMOUNT, total
+from tokenledger.functions.units import Units
+from tokenledger.jobs import marts
 from tokenledger.jobs.ingest import TRANSFER_TABLE
-from tokenledger.jobs.marts import CheckRun, check_models, publish_marts
-from tokenledger.operators import corrections
-from tokenledger.operators.activity import daily_type_summary
+from tokenledger.jobs.mart_changes import carry_changes
+from tokenledger.operators import bitmaps, corrections
+from tokenledger.operators.activity import daily_participants, daily_type_summary
 from tokenledger.operators.days import distinct_dates, on_dates
 from tokenledger.operators.frames import stack
 from tokenledger.operators.staging import stage_transfers
 from tokenledger.operators.wallets import wallet_activity
-from tokenledger.sources.datasets import write_dataset
+from tokenledger.sources.datasets import Layout, write_dataset
 from tokenledger.sources.keyed_table import KeyedTable
 from tokenledger.sources.schemas import DECODED_TRANSFERS
-from tokenledger.sources.scratch import materialize
+from tokenledger.sources.scratch import materialize, materialized
 from tokenledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The load's daily summary in a form that late rows can be added to, and the numbers of its wallets.
+_BITMAP_TABLE, _NUMBER_TABLE = "participant_bitmaps", "wallet_numbers"
+_BY_DAY = Layout(cluster_by=("transfer_date", "stretch"))
+
 
 def merge_refetched_transfers(
     warehouse: Warehouse, refetched: DataFrame, table: str = TRANSFER_TABLE
@@ -34,30 +40,36 @@ def merge_refetched_transfers(
     'kept' from the load, or was 'updated' or 'inserted' since. Refetched rows without a hash are
     set aside.
     """
-    if not warehouse.owns(table):
-        raise ValueError(f"{table} is missing or only attached: load it first")
-    warehouse.finish_replacement(table)
-    if "origin" not in warehouse.read(table).columns:
-        warehouse.add_column(table, "origin string")
-    unusable = corrections.unusable_refetches(refetched)
-    write_dataset(unusable, warehouse.path("quarantine/refetches_without_hash"))
-
-    stored = warehouse.read(table)
-    changes = _row_changes(stored, refetched)
-    if dates := distinct_dates(changes):
-        merged = corrections.apply_row_changes(stored.where(on_dates(dates)), changes)
-        warehouse.replace_dates(table, dates, merged)
-    log.info("merged into %s: %d dates rewritten", warehouse.name(table), len(dates))
+    _prepare_merge(warehouse, table)
+    _merge(warehouse, refetched, table)
     return warehouse.read(table).selectExpr(*DECODED_TRANSFERS.names, "coalesce(origin, 'kept') AS origin")
 
 
-def refresh_marts(warehouse: Warehouse, refetched: DataFrame, token: TokenSpec) -> CheckRun:
-    """Merge the refetches into the loaded transfers, publish the models from them anew, and check these.
+def update_marts(warehouse: Warehouse, refetched: DataFrame, token: TokenSpec) -> bool:
+    """Merge the refetches into the loaded transfers and the marts, and say if the changes alone sufficed.
 
-    Running it again, also after it was cut short, ends with the same relations.
+    They do if the marts were current. After a new load, other lookups or settings, or a run that was
+    cut short, the marts are published anew. Either way they end as a fresh build would leave them.
     """
-    merge_refetched_transfers(warehouse, refetched)
-    return check_models(publish_marts(warehouse, token))
+    _prepare_merge(warehouse, TRANSFER_TABLE)
+    opening_supply = marts.opening_supply_of(warehouse, token)
+    were_current = marts.are_current(warehouse, opening_supply)
+    changes = _merge(warehouse, refetched, TRANSFER_TABLE)
+    if not were_current:
+        log.info("the marts in %s were not current: publishing them anew", warehouse.database)
+        marts.publish_marts(warehouse, token)
+        return False
+    marts.restore_catalog(warehouse, token)
+    if not marts.are_current(warehouse, opening_supply):
+        with materialized(corrections.net_changes(changes)) as net:
+            carry_changes(warehouse, net, opening_supply)
+    return True
+
+
+def refresh_marts(warehouse: Warehouse, refetched: DataFrame, token: TokenSpec) -> marts.CheckRun:
+    """`update_marts`, and then run all checks on the published models. Those do read the whole ledger."""
+    update_marts(warehouse, refetched, token)
+    return marts.check_models(marts.read_models(warehouse))
 
 
 def daily_summary_table(warehouse: Warehouse) -> KeyedTable:
@@ -72,7 +84,12 @@ def daily_summary_table(warehouse: Warehouse) -> KeyedTable:
 
 def store_daily_summary(warehouse: Warehouse, decoded: DataFrame) -> None:
     """Start the stored summary afresh from a full load."""
-    summary = daily_type_summary(stage_transfers(decoded))
+    with materialized(daily_participants(stage_transfers(decoded))) as participants:
+        numbers = warehouse.draft(_NUMBER_TABLE, bitmaps.number_wallets(participants))
+        with materialized(bitmaps.participant_bitmaps(participants, numbers.read())) as unsorted:
+            days = warehouse.draft(_BITMAP_TABLE, unsorted, layout=_BY_DAY, stamp=numbers.version.stamp)
+    numbers.publish()
+    summary = bitmaps.summarise_bitmaps(days.publish())
     daily_summary_table(warehouse).replace(summary.withColumn("is_restated", F.lit(False)))
 
 
@@ -82,7 +99,8 @@ def refresh_daily_summary(
     """Restate the dates that refetches touch, and return the stored summary.
 
     `decoded` is the load that the summary was started from, and `refetched` is everything
-    fetched since. Distinct counts cannot be patched, so a touched date is counted anew.
+    fetched since. A date that only gains rows is not read again: their wallets are added to its stored
+    bitmaps. A bitmap cannot tell whether a wallet has other rows, so a date that loses one is recounted.
     """
     table = daily_summary_table(warehouse)
     stored = table.read()
@@ -91,8 +109,13 @@ def refresh_daily_summary(
     # A date that was restated for a version since superseded has to be put back.
     dates = sorted({*touched, *distinct_dates(stored.where("is_restated"))})
 
-    merged = corrections.apply_row_changes(decoded.where(on_dates(dates)), changes)
-    fresh = daily_type_summary(stage_transfers(merged)).withColumn("is_restated", on_dates(touched))
+    net = materialize(corrections.net_changes(changes))
+    recounted = distinct_dates(net.where("copies < 0")) if _has_bitmaps(warehouse) else dates
+    merged = corrections.apply_row_changes(decoded.where(on_dates(recounted)), changes)
+    fresh = daily_type_summary(stage_transfers(merged.where(on_dates(recounted))))
+    if grown := sorted({*dates} - {*recounted}):
+        fresh = stack(fresh, _with_late_rows(warehouse, net, on_dates(grown)))
+    fresh = fresh.withColumn("is_restated", on_dates(touched))
     old_groups = stored.where(on_dates(dates)).select(*table.keys)
     table.upsert(
         fresh.join(old_groups, list(table.keys), "full"),
@@ -153,7 +176,46 @@ def refresh_wallet_balances(
     return table.read().drop("is_loaded")
 
 
+def _prepare_merge(warehouse: Warehouse, table: str) -> None:
+    if not warehouse.owns(table):
+        raise ValueError(f"{table} is missing or only attached: load it first")
+    warehouse.finish_replacement(table)
+    if "origin" not in warehouse.read(table).columns:
+        warehouse.add_column(table, "origin string")
+
+
+def _merge(warehouse: Warehouse, refetched: DataFrame, table: str) -> DataFrame:
+    """Rewrite the dates that the refetches touch, and return the `row_changes` that were made."""
+    unusable = corrections.unusable_refetches(refetched)
+    write_dataset(unusable, warehouse.path("quarantine/refetches_without_hash"))
+    stored = warehouse.read(table)
+    changes = _row_changes(stored, refetched)
+    if dates := distinct_dates(changes):
+        merged = corrections.apply_row_changes(stored.where(on_dates(dates)), changes)
+        warehouse.replace_dates(table, dates, merged)
+    log.info("merged into %s: %d dates rewritten", warehouse.name(table), len(dates))
+    return changes
+
+
+def _has_bitmaps(warehouse: Warehouse) -> bool:
+    """Whether bitmaps are stored, together with the numbers that they were made with."""
+    tables = _BITMAP_TABLE, _NUMBER_TABLE
+    return all(map(warehouse.restore, tables)) and len(set(map(warehouse.stamp, tables))) == 1
+
+
+def _with_late_rows(warehouse: Warehouse, late: DataFrame, is_wanted: Column) -> DataFrame:
+    """The summary of some dates, from their stored bitmaps and the staged rows that they have gained."""
+    participants = daily_participants(late.where(is_wanted))
+    numbers = bitmaps.number_wallets(participants, known=warehouse.read(_NUMBER_TABLE))
+    loaded = warehouse.read(_BITMAP_TABLE).where(is_wanted)
+    return bitmaps.summarise_bitmaps(loaded, bitmaps.participant_bitmaps(participants, numbers))
+
+
 def _row_changes(decoded: DataFrame, refetched: DataFrame) -> DataFrame:
     """Written versions have a known size, so while they are few the ledger is not shuffled."""
+    units = Units.of(decoded)
+    if Units.of(refetched).places > units.places:
+        raise ValueError(f"the refetched amounts have more than the ledger's {units.places} places")
+    refetched = refetched.withColumn("amount", F.col("amount").cast(units.type))
     versions = materialize(corrections.latest_versions(refetched))
     return materialize(corrections.row_changes(decoded, versions))

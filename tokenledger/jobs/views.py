@@ -8,44 +8,43 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tokenledger.config import TokenSpec
+from tokenledger.functions.units import Units
 from tokenledger.jobs.ingest import TRANSFER_TABLE
+from tokenledger.jobs.wallet_tables import WALLET_TABLES
 from tokenledger.operators import activity, staging, supply, wallets
+from tokenledger.operators.supply import OpeningSupply
 from tokenledger.sources.warehouse import Warehouse
 
 
-def publish_views(warehouse: Warehouse, token: TokenSpec) -> dict[str, DataFrame]:
-    """Define the views over the warehouse's source tables, and return them by name."""
-    transfers = warehouse.name("stage_transfers")
+def publish_ledger_views(warehouse: Warehouse, opening_supply: OpeningSupply) -> dict[str, DataFrame]:
+    """Define the three views over the transfer table, and return them by name."""
+    units, transfers = Units.of(warehouse.read(TRANSFER_TABLE)), warehouse.name("stage_transfers")
     queries = {
-        "stage_transfers": _select(staging.STAGED_COLUMNS, warehouse.name(TRANSFER_TABLE)),
-        "daily_type_summary": _daily_type_summary(transfers),
-        "running_supply": _running_supply(transfers, token),
-        "wallet_activity": _wallet_activity(transfers, warehouse.name("opening_balances")),
+        "stage_transfers": _select([*units.keys, *staging.STAGED_COLUMNS], warehouse.name(TRANSFER_TABLE)),
+        "daily_type_summary": _daily_type_summary(transfers, units),
+        "running_supply": _running_supply(transfers, units, opening_supply),
     }
     return {name: warehouse.replace_view(name, query) for name, query in queries.items()}
 
 
-def _daily_type_summary(transfers: str) -> str:
-    participants = _group([*activity.PARTICIPANT_KEYS, *activity.PARTICIPANT_MEASURES], _legs(transfers))
-    return _group([*activity.SUMMARY_KEYS, *activity.SUMMARY_MEASURES], participants)
+def publish_wallet_view(warehouse: Warehouse) -> DataFrame:
+    """Define `wallet_activity` over the stored flows and starting balances. Reading it shuffles nothing."""
+    units = Units.of(*map(warehouse.read, WALLET_TABLES))
+    flows, starts = map(warehouse.name, WALLET_TABLES)
+    both = f"{flows} FULL JOIN {starts} USING ({', '.join(wallets.wallet_key(units))})"
+    return warehouse.replace_view("wallet_activity", _select(wallets.activity_columns(units), both))
 
 
-def _running_supply(transfers: str, token: TokenSpec) -> str:
-    mints_and_burns = f"{transfers} WHERE {supply.CHANGES_SUPPLY}"
-    days = _group(["transfer_date", *supply.MINT_BURN_MEASURES], mints_and_burns)
-    return _select(["*", supply.running_total_column(token.opening_supply)], days)
-
+def _daily_type_summary(transfers: str, units: Units) -> str:
+    legs = _select(["*", *staging.LEG_COLUMNS], _select(["*", staging.BOTH_SIDES], transfers))
+    participants = _group([*units.keys, *activity.PARTICIPANT_KEYS, *activity.PARTICIPANT_MEASURES], legs)
+    return _group([*units.keys, *activity.SUMMARY_KEYS, *activity.SUMMARY_MEASURES], participants)
 
-def _wallet_activity(transfers: str, opening: str) -> str:
-    per_transfer = _select(wallets.LEG_FLOW_COLUMNS, _legs(transfers))
-    flows = _group(["wallet_address", *wallets.FLOW_MEASURES], per_transfer)
-    starts = _group([wallets.OPENING_KEY, wallets.STARTING_BALANCE], opening)
-    return _select(wallets.ACTIVITY_COLUMNS, f"{flows} FULL JOIN {starts} USING (wallet_address)")
 
-
-def _legs(transfers: str) -> str:
-    return _select(["*", *staging.LEG_COLUMNS], _select(["*", staging.BOTH_SIDES], transfers))
+def _running_supply(transfers: str, units: Units, opening_supply: OpeningSupply) -> str:
+    mints_and_burns = f"{transfers} WHERE {supply.CHANGES_SUPPLY}"
+    days = _group([*units.keys, "transfer_date", *supply.mint_burn_measures(units)], mints_and_burns)
+    return _select(["*", supply.running_total_column(opening_supply, units)], days)
 
 
 def _select(columns: Iterable[str], source: str) -> str:

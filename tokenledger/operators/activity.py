@@ -7,6 +7,7 @@ from tokenledger.config import Period
 from tokenledger.functions.amounts import magnitude_bin, percent, ratio, rounded_ratio, total
 from tokenledger.functions.dates import utc_date, utc_hour
 from tokenledger.functions.tiers import LARGE_TRANSFER, size_band
+from tokenledger.functions.units import Units
 from tokenledger.operators.days import latest_days, phase
 from tokenledger.operators.frames import stack
 from tokenledger.operators.ordering import running_sums
@@ -43,12 +44,14 @@ def daily_type_summary(transfers: DataFrame) -> DataFrame:
 
 def daily_participants(transfers: DataFrame) -> DataFrame:
     """One row per day, type, side and wallet. A sender's row also counts and sums its transfers."""
-    return legs(transfers).groupBy(*PARTICIPANT_KEYS).agg(*map(F.expr, PARTICIPANT_MEASURES))
+    participants = legs(transfers).groupBy(*Units.of(transfers).keys, *PARTICIPANT_KEYS)
+    return participants.agg(*map(F.expr, PARTICIPANT_MEASURES))
 
 
 def summarise_participants(participants: DataFrame) -> DataFrame:
     """The `daily_type_summary` of the transfers that the participants were taken from."""
-    return participants.groupBy(*SUMMARY_KEYS).agg(*map(F.expr, SUMMARY_MEASURES))
+    days = participants.groupBy(*Units.of(participants).keys, *SUMMARY_KEYS)
+    return days.agg(*map(F.expr, SUMMARY_MEASURES))
 
 
 def daily_type_pivot(summary: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def daily_type_pivot(summary: DataFrame) -> DataFrame:
         for kind, prefix in _TYPE_PREFIXES.items()
     ]
     count, volume = F.sum("daily_tx_count"), F.sum("daily_volume")
-    return summary.groupBy("transfer_date").agg(
+    return summary.groupBy(*Units.of(summary).keys, "transfer_date").agg(
         count.alias("total_tx_count"),
         volume.alias("total_volume"),
         *per_type,
@@ -76,9 +79,11 @@ def daily_type_pivot(summary: DataFrame) -> DataFrame:
 
 def transfer_velocity(daily: DataFrame, supply: DataFrame) -> DataFrame:
     """Add the day's supply and velocity (volume over supply); null on days without a supply row."""
-    velocity = rounded_ratio(F.col("total_volume"), F.col("running_total_supply"))
-    levels = supply.select("transfer_date", "running_total_supply")
-    return daily.join(levels, "transfer_date", "left").withColumn("velocity", velocity)
+    units = Units.of(daily, supply)
+    day = [*units.keys, "transfer_date"]
+    volume, level = (F.expr(units.operand(name)) for name in ("total_volume", "running_total_supply"))
+    levels = supply.select(*day, "running_total_supply")
+    return daily.join(levels, day, "left").withColumn("velocity", rounded_ratio(volume, level))
 
 
 def daily_transfer_metrics(summary: DataFrame, supply: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tokenledger.config import Period
 from tokenledger.functions.amounts import ratio, total
 from tokenledger.functions.dates import week_start
 from tokenledger.functions.tiers import LARGE_TRANSFER, size_tier
+from tokenledger.functions.units import Units
 from tokenledger.operators.days import by_day, in_period, pad_days
 from tokenledger.operators.frames import stack
 from tokenledger.operators.labels import label_counterparties
@@ -21,7 +22,9 @@ MIN_Z_SCORE, BASELINE_DAYS = 3, 28
 
 def flag_large_transfers(transfers: DataFrame, threshold: int = LARGE_TRANSFER) -> DataFrame:
     """The transfers of `threshold` tokens or more, mints and burns too, with their `size_tier`."""
-    return transfers.where(F.col("amount") >= threshold).withColumn("size_tier", size_tier("amount"))
+    units = Units.of(transfers)
+    large = transfers.where(F.col("amount") >= units.whole_tokens(threshold))
+    return large.withColumn("size_tier", size_tier("amount", units))
 
 
 def large_transactions(transfers: DataFrame, labels: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tokenledger.config import Period
 from tokenledger.functions.amounts import percent, ratio, rounded_percent, total
 from tokenledger.functions.dates import week_end
+from tokenledger.functions.units import Units
 from tokenledger.operators.balances import balance_spans
 from tokenledger.operators.labels import UNKNOWN, label_wallets
 from tokenledger.operators.ordering import number_rows
-from tokenledger.operators.wallets import assign_wallet_tier
+from tokenledger.operators.skew import salted_join
+from tokenledger.operators.wallets import assign_wallet_tier, wallet_key
 from tokenledger.sources.scratch import materialize
 
 TOP_SHARES = (10, 50)
@@ -26,12 +28,17 @@ _SUNDAY = 6
 def positive_holders(activity: DataFrame) -> DataFrame:
     """The wallets with a balance above 0."""
     holding = activity.where(F.col("current_balance") > 0)
-    return holding.selectExpr("wallet_address", "current_balance AS balance", "total_tx_count")
+    return holding.selectExpr(*wallet_key(Units.of(activity)), "current_balance AS balance", "total_tx_count")
 
 
 def rank_holders(holders: DataFrame) -> DataFrame:
-    """Add `balance_rank`, from 1 for the largest balance, with ties broken by address."""
-    return number_rows(holders, _largest_first(), "balance_rank")
+    """Add `balance_rank`, from 1 for each token's largest balance, with ties broken by address."""
+    keys, place = Units.of(holders).keys, F.col("balance_rank")
+    placed = number_rows(holders, [*keys, *_largest_first()], "balance_rank")
+    if not keys:
+        return placed
+    with_first = _with_token_figure(placed, F.min(place).alias("_first"))
+    return with_first.withColumn("balance_rank", place - F.col("_first") + 1).drop("_first")
 
 
 def holder_shares(holders: DataFrame, among: DataFrame | None = None) -> DataFrame:
@@ -39,8 +46,12 @@ def holder_shares(holders: DataFrame, among: DataFrame | None = None) -> DataFra
 
     Pass all holders as `among` if `holders` has only some of them.
     """
-    supply = (holders if among is None else among).agg(F.sum("balance")).scalar()
-    return holders.withColumn("total_supply", supply).withColumn("share_pct", _share_pct())
+    if Units.of(holders).keys:
+        with_supply = _with_token_figure(holders, F.sum("balance").alias("total_supply"), among)
+    else:
+        supply = (holders if among is None else among).agg(F.sum("balance")).scalar()
+        with_supply = holders.withColumn("total_supply", supply)
+    return with_supply.withColumn("share_pct", _share_pct())
 
 
 def wallet_concentration(activity: DataFrame) -> DataFrame:
@@ -208,6 +219,13 @@ def _largest_first() -> list[Column]:
     return [F.desc("balance"), F.asc("wallet_address")]
 
 
+def _with_token_figure(holders: DataFrame, aggregate: Column, among: DataFrame | None = None) -> DataFrame:
+    """Add an aggregate over the holders of each row's token. A window would give a token one task."""
+    keys = Units.of(holders).keys
+    figures = (holders if among is None else among).groupBy(*keys).agg(aggregate)
+    return salted_join(holders, materialize(figures), keys)
+
+
 def _first_ranks(holders: DataFrame, n: int) -> DataFrame:
     rank = F.row_number().over(Window.orderBy(*_largest_first())).cast("bigint")
     return holders.orderBy(*_largest_first()).limit(n).withColumn("balance_rank", rank)
@@ -215,7 +233,7 @@ def _first_ranks(holders: DataFrame, n: int) -> DataFrame:
 
 def _concentration_columns(shares: DataFrame) -> DataFrame:
     return assign_wallet_tier(shares, "balance").select(
-        "wallet_address",
+        *wallet_key(Units.of(shares)),
         "balance",
         "total_tx_count",
         "total_supply",

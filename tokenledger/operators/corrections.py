@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tokenledger.functions.amounts import total
 from tokenledger.operators.frames import stack
+from tokenledger.operators.search import narrowed_to
 from tokenledger.operators.skew import salted_join
-from tokenledger.operators.staging import legs, stage_transfers
+from tokenledger.operators.staging import STAGED_COLUMNS, legs, stage_transfers
 from tokenledger.sources.schemas import DECODED_TRANSFERS
 
 # The columns that name an event. The hash is compared as written.
@@ -36,7 +37,7 @@ def unusable_refetches(refetched: DataFrame) -> DataFrame:
 
 def row_changes(decoded: DataFrame, versions: DataFrame) -> DataFrame:
     """The decoded rows that the latest versions put in, or take away with negative `copies`."""
-    replaced = salted_join(decoded, versions.select(*EVENT), EVENT, "left_semi")
+    replaced = salted_join(narrowed_to(decoded, versions), versions.select(*EVENT), EVENT, "left_semi")
     was_loaded = F.expr("origin IS DISTINCT FROM 'inserted'" if "origin" in decoded.columns else "true")
     taken = replaced.groupBy(*DECODED_TRANSFERS.names).agg(
         (-F.count("*")).alias("copies"), F.bool_or(was_loaded).alias("was_loaded")
@@ -45,6 +46,12 @@ def row_changes(decoded: DataFrame, versions: DataFrame) -> DataFrame:
     return stack(taken, put)
 
 
+def net_changes(changes: DataFrame) -> DataFrame:
+    """The `row_changes` as staged rows with their `copies`, less those that are put back as they were."""
+    staged = changes.selectExpr(*STAGED_COLUMNS, "copies")
+    return staged.groupBy(*staged.columns[:-1]).agg(F.sum("copies").alias("copies")).where("copies <> 0")
+
+
 def apply_row_changes(decoded: DataFrame, changes: DataFrame) -> DataFrame:
     """The decoded rows after the `row_changes`.
 

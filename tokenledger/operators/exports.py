@@ -1,40 +1,76 @@
-"""Transfers that another decoder wrote, under its own column names and types."""
+"""Tables that another tool wrote, under its own column names, types and unit of amounts."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, FractionalType, LongType, StructField, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    FractionalType,
+    LongType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
+from tokenledger.config import TokenSpec
 from tokenledger.functions.dates import utc_date
-from tokenledger.sources.schemas import DECODED_TRANSFERS
+from tokenledger.sources.schemas import with_places
 
+WHOLE_TOKENS, BASE_UNITS = AMOUNT_UNITS = ("token", "base")
 
-def map_export(export: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """The rows as decoded transfers. `columns` names the source of each column that is called otherwise.
 
-    Amounts are in whole tokens, and are rounded to the stored six places. Times without a zone are
-    UTC. A missing column is an error at once, and a value that cannot be converted when it is read.
+@dataclass(frozen=True)
+class Export:
+    """Another tool's Parquet file or folder.
+
+    `columns` gives its name for each column that it calls otherwise. `amount_unit` says whether its
+    amounts are whole tokens, or base units that have yet to be divided by 10^decimals.
+    """
+
+    path: str
+    columns: Mapping[str, str] = field(default_factory=dict)
+    amount_unit: str = WHOLE_TOKENS
+
+    def __post_init__(self) -> None:
+        if self.amount_unit not in AMOUNT_UNITS:
+            raise ValueError(f"the units are {', '.join(AMOUNT_UNITS)}; there is no {self.amount_unit!r}")
+
+    def sources(self, table: StructType) -> list[str]:
+        """The export's name for each column of a table."""
+        if unknown := self.columns.keys() - set(table.names):
+            raise ValueError(f"the table has no columns {sorted(unknown)}")
+        return [self.columns.get(name, name) for name in table.names]
+
+
+def map_export(rows: DataFrame, export: Export, table: StructType, token: TokenSpec) -> DataFrame:
+    """An export's rows with the columns of a table, and with amounts in whole tokens.
+
+    Whole tokens are rounded to the token's stored places. Base units must be whole numbers, and are
+    converted exactly. Times without a zone are UTC. A value that cannot be converted is an error when
+    it is read.
     """
-    if unknown := columns.keys() - set(DECODED_TRANSFERS.names):
-        raise ValueError(f"decoded transfers have no columns {sorted(unknown)}")
-    sources = {name: columns.get(name, name) for name in DECODED_TRANSFERS.names}
-    if missing := [source for source in sources.values() if source not in export.columns]:
-        raise ValueError(f"the export lacks the columns {missing}")
-    pairs = ((export.schema[sources[target.name]], target) for target in DECODED_TRANSFERS)
-    return export.select(*(_converted(source, target).alias(target.name) for source, target in pairs))
+    decimals = token.decimals if export.amount_unit == BASE_UNITS else None
+    pairs = zip(export.sources(table), with_places(table, token.places))
+    return rows.select(*(_converted(rows.schema[name], to, decimals).alias(to.name) for name, to in pairs))
 
 
-def _converted(source: StructField, target: StructField) -> Column:
+def _converted(source: StructField, target: StructField, decimals: int | None) -> Column:
     value, kinds = F.col(f"`{source.name}`"), (source.dataType, target.dataType)
     if kinds == (TimestampType(), DateType()):
         return utc_date(value)
     if kinds == (TimestampNTZType(), TimestampType()):
         epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
         return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, value))
-    converted = value.try_cast(target.dataType)
+    text, scaled = value.try_cast("string"), value
+    if decimals is not None and isinstance(target.dataType, DecimalType):
+        scaled = F.when(text.rlike(r"\A[+-]?[0-9]+(\.0*)?\z"), F.concat(text, F.lit(f"E-{decimals}")))
+    converted = scaled.try_cast(target.dataType)
     is_lost = value.isNotNull() & converted.isNull()
     if isinstance(source.dataType, FractionalType) and target.dataType == LongType():
         is_lost |= converted != value
-    complaint = F.concat(F.lit(f"cannot convert {source.name} to {target.name}: "), value.cast("string"))
+    complaint = F.concat(F.lit(f"cannot convert {source.name} to {target.name}: "), text)
     return F.when(is_lost, F.raise_error(complaint)).otherwise(converted)

@@ -8,10 +8,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenledger.config import MAX_DECIMALS, ZERO_ADDRESS, TokenSpec
-from tokenledger.functions.amounts import AMOUNT, ratio
+from tokenledger.config import AMOUNT_SCALE, MAX_DECIMALS, ZERO_ADDRESS, TokenSpec
+from tokenledger.functions.amounts import ratio
 from tokenledger.functions.dates import utc_date
 from tokenledger.functions.hexadecimal import DECIMAL_DIGITS, LONG_DIGITS, hex_to_decimal, hex_to_long, is_hex
+from tokenledger.functions.units import Units
 from tokenledger.operators.blocks import BlockRange
 
 # The most hex digits, leading zeros aside, that each field may have. For the amount, see
@@ -58,8 +59,12 @@ def undecodable_logs(raw: DataFrame, token: TokenSpec) -> DataFrame:
 
 def decode_transfers(raw: DataFrame, token: TokenSpec) -> DataFrame:
     """The token's decodable transfer logs as typed rows, with exact amounts in whole tokens."""
-    base_unit = F.lit(Decimal(1).scaleb(-token.decimals))
-    amount = F.try_multiply(hex_to_decimal("data"), base_unit).try_cast(AMOUNT).alias("amount")
+    if token.decimals <= AMOUNT_SCALE:
+        scaled = F.try_multiply(hex_to_decimal("data"), F.lit(Decimal(1).scaleb(-token.decimals)))
+    else:
+        # Spark keeps only six places of so wide a product, so the point is moved in text.
+        scaled = F.concat(hex_to_decimal("data").cast("string"), F.lit(f"E-{token.decimals}"))
+    amount = scaled.try_cast(Units(token.places).type).alias("amount")
     return _decode(token_logs(raw, token), token.amount_digits, amount)
 
 

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.config import ZERO_ADDRESS
-from tokenledger.functions.amounts import AMOUNT
+from tokenledger.functions.amounts import total
+from tokenledger.operators import uniqueness
 from tokenledger.operators.frames import stack
+from tokenledger.sources.scratch import materialize
 
 # Stands in a report's `column_name` for a rule that is about the row as a whole.
 WHOLE_ROW = "*"
 
+_TOTALS = ("row_count", "control_total")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -65,12 +69,12 @@ def check_not_null(rows: DataFrame, column: str) -> DataFrame:
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
     """The values, other than null, that occur more than once, with their `row_count`."""
-    return _value_counts(rows.where(F.col(column).isNotNull()), column).where("row_count > 1")
+    return uniqueness.repeated_keys(rows, [column], uniqueness.repeat_sketch(rows, [column]))
 
 
 def check_accepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
     """Each `bad_value`, other than null, that is not accepted, with its `row_count`."""
-    strays = _value_counts(rows.where(~F.col(column).isin(*accepted)), column)
+    strays = rows.where(~F.col(column).isin(*accepted)).groupBy(column).agg(F.count("*").alias("row_count"))
     return strays.select(F.lit(column).alias("column_name"), F.col(column).alias("bad_value"), "row_count")
 
 
@@ -117,7 +121,7 @@ def rule_violations(
         )
         for name, column, condition in faults
     ]
-    return transfers.where(_breaks_any(rules)).select(
+    return transfers.where(breaks_any(rules)).select(
         "transfer_id", "tx_hash", "log_index", F.inline(F.array_compact(F.array(*findings)))
     )
 
@@ -156,62 +160,85 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def quality_report(relations: Mapping[str, DataFrame], suite: Mapping[str, Checks]) -> DataFrame:
-    """A row for every check of the suite, passed or not: its `relation`, and what `run_checks` gives."""
-    return stack(
-        *(
-            run_checks(relations[name], checks).select(F.lit(name).alias("relation"), "*")
-            for name, checks in suite.items()
-        )
-    )
+def quality_report(
+    relations: Mapping[str, DataFrame], suite: Mapping[str, Checks], groups: DataFrame | None = None
+) -> DataFrame:
+    """A row for every check of the suite, passed or not, beside its `relation`'s size and control total.
+
+    `failures` counts rows for nulls and rules, and distinct values for the other checks. With `groups`,
+    such as a list of tokens, each group's rows are checked by themselves, also where it has none.
+
+    One scan of a relation counts its faults and sketches its keys. A second, of the keys alone, is
+    made only if the sketch has suspects.
+    """
+    if groups is None:
+        groups = next(iter(relations.values())).sparkSession.range(1, numPartitions=1).select()
+    by, named = groups.columns, lambda name, rows: rows.withColumn("relation", F.lit(name))
+    scans = (named(name, _scan_faults(relations[name], checks, groups)) for name, checks in suite.items())
+    scanned = materialize(stack(*scans))
+    report = scanned.where("_word IS NULL").select(*by, "relation", F.inline("entries"), *_TOTALS)
+
+    sketches, repeats = scanned.where("_word IS NOT NULL"), []
+    for (name,) in sketches.select("relation").distinct().collect():
+        sketch = sketches.where(F.col("relation") == name).select("_word", "_bits")
+        keys = uniqueness.repeated_keys(relations[name], [*by, suite[name].unique], sketch)
+        repeats.append(named(name, keys.groupBy(*by).count()).withColumn("check_name", F.lit("unique")))
+    if not repeats:
+        return report
+    verified = report.join(stack(*repeats), [*by, "relation", "check_name"], "left")
+    return materialize(verified.withColumn("failures", F.nvl("count", "failures")).select(report.columns))
 
 
 def run_checks(rows: DataFrame, checks: Checks) -> DataFrame:
-    """A row per check of one relation, beside the relation's `row_count` and `control_total`.
+    """The `quality_report` of a single relation."""
+    return quality_report({"": rows}, {"": checks}).drop("relation")
 
-    `failures` counts rows for nulls and rules, and distinct values for the other checks. One
-    scan counts the rows both by their key and by which faults and stray values they have.
-    """
+
+def breaks_any(rules: Sequence[Rule]) -> str:
+    """The SQL condition of a row that has any of the rules' faults."""
+    return " OR ".join(f"({condition})" for rule in rules for condition in rule.faults.values())
+
+
+def _scan_faults(rows: DataFrame, checks: Checks, groups: DataFrame) -> DataFrame:
+    """The `entries` and totals of each group, as if keys were unique, and then the words of a sketch."""
     faults = {("not_null", column): [f"{column} IS NULL"] for column in checks.not_null}
     faults |= {(rule.name, WHOLE_ROW): rule.faults.values() for rule in checks.rules}
     # How many faults a row has, for each check in turn.
     pattern = ", ".join(" + ".join(f"if({fault}, 1, 0)" for fault in each) for each in faults.values())
-    strays = {
-        f"stray_{column}": F.when(~F.col(column).isin(*accepted), F.col(column))
-        for column, accepted in checks.accepted_values.items()
-    }
+    traits = {name: F.col(name) for name in groups.columns} | {"pattern": F.expr(f"array({pattern})")}
+    for column, accepted in checks.accepted_values.items():
+        traits[f"stray_{column}"] = F.when(~F.col(column).isin(*accepted), F.col(column))
+    hashed = uniqueness.key_hash([*groups.columns, checks.unique]) if checks.unique else F.lit(None)
+
+    # Each row is counted twice: by the hash of its key, and by its traits.
+    is_key, carried = F.col("_is_key"), traits | {"control": F.expr(checks.control_column or "0")}
     counts = (
-        rows.withColumns(strays)
-        .selectExpr(
-            f"{checks.unique or 'NULL'} AS key",
-            f"array({pattern}) AS pattern",
-            f"CAST({checks.control_column or 'NULL'} AS {AMOUNT}) AS control",
-            *strays,
+        rows.selectExpr("*", "explode(array(true, false)) AS _is_key")
+        .select(
+            F.when(is_key, hashed).cast("bigint").alias("hash"),
+            *(F.when(~is_key, value).alias(name) for name, value in carried.items()),
         )
-        .groupingSets([["key"], ["pattern", *strays]], "key", "pattern", *strays)
+        .groupBy("hash", *traits)
         .agg(F.count("*").alias("n"), F.sum("control").alias("control"))
+        .where("pattern IS NOT NULL OR (hash IS NOT NULL AND n > 1)")
     )
     totals = {check: f"coalesce(sum(pattern[{place}] * n), 0)" for place, check in enumerate(faults)}
     if checks.unique:
-        totals["unique", checks.unique] = "count_if(key IS NOT NULL AND n > 1)"
+        totals["unique", checks.unique] = "0L"
     totals |= {("accepted_values", name): f"count(DISTINCT stray_{name})" for name in checks.accepted_values}
-
     entries = ", ".join(f"struct('{check}', '{column}', {n})" for (check, column), n in totals.items())
     row_type = "struct<check_name: string, column_name: string, failures: bigint>"
-    return counts.selectExpr(
-        f"CAST(array({entries}) AS array<{row_type}>) AS entries",
-        "coalesce(sum(if(pattern IS NULL, NULL, n)), 0) AS row_count",
-        "coalesce(sum(if(pattern IS NULL, NULL, control)), 0) AS control_total",
-    ).select(F.inline("entries"), "row_count", "control_total")
-
-
-def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(column).agg(F.count("*").alias("row_count"))
-
-
-def _breaks_any(rules: Sequence[Rule]) -> str:
-    return " OR ".join(f"({condition})" for rule in rules for condition in rule.faults.values())
+    return (
+        stack(counts, groups)
+        .groupBy(*groups.columns, uniqueness.sketch_word(F.col("hash")))
+        .agg(
+            F.expr(f"CAST(array({entries}) AS array<{row_type}>) AS entries"),
+            total("n").alias("row_count"),
+            total("control").alias("control_total"),
+            uniqueness.sketch_bits(F.col("hash")),
+        )
+    )
 
 
 def _offenders(transfers: DataFrame, rule: Rule, *shown: str) -> DataFrame:
-    return transfers.where(_breaks_any([rule])).selectExpr("transfer_id", "tx_hash", *shown)
+    return transfers.where(breaks_any([rule])).selectExpr("transfer_id", "tx_hash", *shown)

@@ -1,9 +1,12 @@
 """From decoded events to the transfer table that every model reads."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.functions.amounts import total
+from tokenledger.functions.units import Units
 
 TRANSFER_TYPES = ("mint", "burn", "transfer")
 
@@ -40,7 +43,7 @@ def stage_transfers(decoded: DataFrame) -> DataFrame:
     No row is dropped or repaired: the quality checks report on exactly what was loaded. The
     flags decide the type, and amounts are already in whole tokens.
     """
-    return decoded.selectExpr(*STAGED_COLUMNS)
+    return decoded.selectExpr(*Units.of(decoded).keys, *STAGED_COLUMNS)
 
 
 def distinct_transfers(decoded: DataFrame) -> DataFrame:
@@ -66,15 +69,20 @@ def legs(transfers: DataFrame) -> DataFrame:
 
 def transfer_profile(decoded: DataFrame) -> DataFrame:
     """One row of counts, volume and date range, with addresses compared as they were loaded."""
+    return decoded.agg(*profile_figures(F.count_distinct))
+
+
+def profile_figures(count_distinct: Callable[[str], Column]) -> tuple[Column, ...]:
+    """The aggregates of `transfer_profile`, given an exact or an estimating way to count addresses."""
     rows, mints, burns = F.count("*"), F.count_if("is_mint"), F.count_if("is_burn")
-    return decoded.agg(
+    return (
         rows.alias("total_transfers"),
         mints.alias("mints"),
         burns.alias("burns"),
         (rows - mints - burns).alias("regular_transfers"),
         total("amount").alias("total_volume"),
-        F.count_distinct("from_address").alias("unique_senders"),
-        F.count_distinct("to_address").alias("unique_receivers"),
+        count_distinct("from_address").alias("unique_senders"),
+        count_distinct("to_address").alias("unique_receivers"),
         F.min("transfer_date").alias("first_date"),
         F.max("transfer_date").alias("last_date"),
     )

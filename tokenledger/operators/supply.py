@@ -4,45 +4,53 @@ Supply has a row for each *supply day*, a date with a mint or a burn, and "seven
 seven such rows. Only `calendar_supply_metrics` counts calendar days.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tokenledger.config import ZERO_ADDRESS, Period
-from tokenledger.functions.amounts import (
-    AMOUNT,
-    ratio,
-    rounded_percent,
-    rounded_ratio,
-    tokens,
-    total,
-)
+from tokenledger.functions.amounts import ratio, rounded_percent, rounded_ratio, tokens, total
+from tokenledger.functions.units import Units
 from tokenledger.operators.days import by_day, in_period, latest_days, pad_days
 from tokenledger.operators.frames import side_by_side
 
 WEEK = 7
 
+# In the units of the amounts that it is added to. Several tokens have one each, by contract, or else 0.
+type OpeningSupply = Decimal | int | Mapping[str, int]
+
 # Written as SQL because the published view is defined by the same expressions.
 CHANGES_SUPPLY = "is_mint OR is_burn"
 _MINTED = "if(is_mint, amount, 0)"
 _BURNED = "if(is_burn, amount, 0)"
-MINT_BURN_MEASURES = (
-    f"sum({_MINTED}) AS daily_minted_amount",
-    f"sum({_BURNED}) AS daily_burned_amount",
-    f"sum({_MINTED}) - sum({_BURNED}) AS daily_net_change",
-)
 
 
-def running_total_column(opening_supply: Decimal | int) -> str:
-    """SQL for the supply at the end of each day of a table with a `daily_net_change`."""
+def mint_burn_measures(units: Units) -> tuple[str, ...]:
+    """SQL for the aggregates of a day's mints and burns."""
+    minted, burned = f"sum({_MINTED})", f"sum({_BURNED})"
     return (
-        f"CAST('{Decimal(opening_supply)}' AS {AMOUNT})"
-        " + sum(daily_net_change) OVER (ORDER BY transfer_date) AS running_total_supply"
+        f"{minted} AS daily_minted_amount",
+        f"{burned} AS daily_burned_amount",
+        units.exact("{} - {}", minted, burned) + " AS daily_net_change",
     )
 
 
+def running_total_column(opening_supply: OpeningSupply, units: Units) -> str:
+    """SQL for the supply at the end of each day of a table with a `daily_net_change`."""
+    if units.keys:
+        entries = (f"{contract!r}, {units.constant(supply)}" for contract, supply in opening_supply.items())
+        by_contract = f"CAST(map({', '.join(entries)}) AS map<string, {units.type}>)"
+        opening = f"coalesce({by_contract}[contract_address], 0)"
+        days = f"PARTITION BY {', '.join(units.keys)} ORDER BY transfer_date"
+    else:
+        opening, days = units.constant(opening_supply), "ORDER BY transfer_date"
+    level = units.exact("{} + {}", opening, f"sum(daily_net_change) OVER ({days})")
+    return f"{level} AS running_total_supply"
+
+
 def net_issuance() -> Column:
     """The aggregate of minted less burned. A row with both flags cancels out."""
     return total(F.expr(f"if({CHANGES_SUPPLY}, {_MINTED} - {_BURNED}, NULL)"))
@@ -50,26 +58,28 @@ def net_issuance() -> Column:
 
 def daily_mint_burn(transfers: DataFrame) -> DataFrame:
     """The amounts minted and burned on each supply day, and their difference."""
-    days = transfers.where(CHANGES_SUPPLY).groupBy("transfer_date")
-    return days.agg(*map(F.expr, MINT_BURN_MEASURES))
+    units = Units.of(transfers)
+    days = transfers.where(CHANGES_SUPPLY).groupBy(*units.keys, "transfer_date")
+    return days.agg(*map(F.expr, mint_burn_measures(units)))
 
 
-def running_supply(mint_burn: DataFrame, opening_supply: Decimal | int) -> DataFrame:
+def running_supply(mint_burn: DataFrame, opening_supply: OpeningSupply) -> DataFrame:
     """Add `running_total_supply`: the opening supply plus every net change so far."""
-    return mint_burn.selectExpr("*", running_total_column(opening_supply))
+    return mint_burn.selectExpr("*", running_total_column(opening_supply, Units.of(mint_burn)))
 
 
 def rolling_net_change(supply: DataFrame, n: int = WEEK) -> DataFrame:
     """Add the mean net change of the last `n` supply days, or of as many as there have been."""
-    recent = by_day().rowsBetween(1 - n, 0)
+    recent = _supply_days(supply).rowsBetween(1 - n, 0)
     mean = ratio(F.sum("daily_net_change").over(recent), F.count("*").over(recent))
     return supply.withColumn(f"rolling_{n}d_avg_net_change", mean)
 
 
 def supply_growth(supply: DataFrame, n: int = WEEK) -> DataFrame:
     """Add the percentage growth since `n` rows earlier; null unless that supply was positive."""
-    prior = F.lag("running_total_supply", n).over(by_day())
-    growth = rounded_percent(F.col("running_total_supply") - F.col("prior"), F.col("prior"))
+    prior = F.lag("running_total_supply", n).over(_supply_days(supply))
+    change = F.expr(Units.of(supply).exact("{} - {}", "running_total_supply", "prior"))
+    growth = rounded_percent(change, F.col("prior"))
     return supply.withColumn("prior", prior).withColumn("supply_growth_wow_pct", growth).drop("prior")
 
 
@@ -146,3 +156,7 @@ def supply_reconciliation(
         (tokens(opening_supply) - F.col("opening_total")).alias("snapshot_gap"),
         (F.col("issued") + F.col("zero_address_balance")).alias("flag_gap"),
     )
+
+
+def _supply_days(supply: DataFrame) -> WindowSpec:
+    return by_day().partitionBy(*Units.of(supply).keys)

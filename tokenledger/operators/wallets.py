@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.functions.tiers import wallet_tier
+from tokenledger.functions.units import Units
 from tokenledger.operators.frames import stack
 from tokenledger.operators.labels import label_wallets
 from tokenledger.operators.staging import legs
 
-# Written as SQL because the published view is defined by the same expressions.
 # A transfer without a hash moves its amount, but is not counted.
 LEG_FLOW_COLUMNS = (
     "wallet_address",
@@ -24,8 +24,6 @@ LEG_FLOW_COLUMNS = (
     "block_timestamp AS first_active_at",
     "block_timestamp AS last_active_at",
 )
-OPENING_KEY = "lower(address) AS wallet_address"
-STARTING_BALANCE = "coalesce(max(balance), 0) AS starting_balance"
 FLOW_MEASURES = (
     "coalesce(sum(tx_sent_count), 0) AS tx_sent_count",
     "coalesce(sum(total_sent_amount), 0) AS total_sent_amount",
@@ -34,31 +32,42 @@ FLOW_MEASURES = (
     "min(first_active_at) AS first_active_at",
     "max(last_active_at) AS last_active_at",
 )
-ACTIVITY_COLUMNS = (
-    "wallet_address",
-    "coalesce(starting_balance, 0) AS starting_balance",
-    "coalesce(tx_sent_count, 0) AS tx_sent_count",
-    "coalesce(total_sent_amount, 0) AS total_sent_amount",
-    "coalesce(tx_received_count, 0) AS tx_received_count",
-    "coalesce(total_received_amount, 0) AS total_received_amount",
-    "coalesce(tx_sent_count + tx_received_count, 0) AS total_tx_count",
-    "coalesce(starting_balance, 0) + coalesce(total_received_amount - total_sent_amount, 0)"
-    " AS current_balance",
-    "first_active_at",
-    "last_active_at",
-    "int(floor(unix_seconds(last_active_at) / 86400) - floor(unix_seconds(first_active_at) / 86400))"
-    " AS account_age_days",
-)
+
+
+def wallet_key(units: Units) -> list[str]:
+    """The columns that name a wallet's account in one token."""
+    return [*units.keys, "wallet_address"]
+
+
+def activity_columns(units: Units) -> tuple[str, ...]:
+    """SQL for the columns of `wallet_activity`, from flows beside starting balances. The view shares it."""
+    amounts = ("starting_balance", "total_received_amount", "total_sent_amount")
+    start, received, sent = (f"coalesce({name}, 0)" for name in amounts)
+    return (
+        *wallet_key(units),
+        f"CAST({start} AS {units.type}) AS starting_balance",
+        "coalesce(tx_sent_count, 0) AS tx_sent_count",
+        f"{sent} AS total_sent_amount",
+        "coalesce(tx_received_count, 0) AS tx_received_count",
+        f"{received} AS total_received_amount",
+        "coalesce(tx_sent_count + tx_received_count, 0) AS total_tx_count",
+        units.exact("{} + ({} - {})", start, received, sent) + " AS current_balance",
+        "first_active_at",
+        "last_active_at",
+        "int(floor(unix_seconds(last_active_at) / 86400) - floor(unix_seconds(first_active_at) / 86400))"
+        " AS account_age_days",
+    )
 
 
 def starting_balances(opening: DataFrame) -> DataFrame:
     """The `starting_balance` of each listed wallet: the largest, if it is listed more than once."""
-    return opening.groupBy(F.expr(OPENING_KEY)).agg(F.expr(STARTING_BALANCE))
+    listed = opening.groupBy(*Units.of(opening).keys, F.lower("address").alias("wallet_address"))
+    return listed.agg(F.expr("coalesce(max(balance), 0) AS starting_balance"))
 
 
 def transfer_flows(transfers: DataFrame) -> DataFrame:
     """Two rows of flows for each transfer: its sender's and its receiver's."""
-    return legs(transfers).selectExpr(*LEG_FLOW_COLUMNS)
+    return legs(transfers).selectExpr(*Units.of(transfers).keys, *LEG_FLOW_COLUMNS)
 
 
 def sender_stats(transfers: DataFrame) -> DataFrame:
@@ -73,7 +82,7 @@ def receiver_stats(transfers: DataFrame) -> DataFrame:
 
 def merge_wallet_flows(*flows: DataFrame) -> DataFrame:
     """Add up flows, such as the two directions or separate months, to one row per wallet."""
-    return stack(*flows).groupBy("wallet_address").agg(*map(F.expr, FLOW_MEASURES))
+    return stack(*flows).groupBy(*wallet_key(Units.of(*flows))).agg(*map(F.expr, FLOW_MEASURES))
 
 
 def apply_opening_balances(flows: DataFrame, starts: DataFrame) -> DataFrame:
@@ -81,7 +90,8 @@ def apply_opening_balances(flows: DataFrame, starts: DataFrame) -> DataFrame:
 
     Expects merged flows and `starting_balances`. Other wallets start at 0, and may go negative.
     """
-    return flows.join(starts, "wallet_address", "full").selectExpr(*ACTIVITY_COLUMNS)
+    units = Units.of(flows, starts)
+    return flows.join(starts, wallet_key(units), "full").selectExpr(*activity_columns(units))
 
 
 def wallet_activity(transfers: DataFrame, opening: DataFrame) -> DataFrame:
@@ -94,14 +104,39 @@ def wallet_activity(transfers: DataFrame, opening: DataFrame) -> DataFrame:
 
 def assign_wallet_tier(rows: DataFrame, balance_column: str = "current_balance") -> DataFrame:
     """Add the `wallet_tier` that a balance falls in."""
-    return rows.withColumn("wallet_tier", wallet_tier(balance_column))
+    return rows.withColumn("wallet_tier", wallet_tier(balance_column, Units.of(rows)))
 
 
 def wallet_dimension(activity: DataFrame, labels: DataFrame) -> DataFrame:
     """The master wallet table: activity with a label and a tier."""
-    measures = [name for name in activity.columns if name != "wallet_address"]
+    key = wallet_key(Units.of(activity))
+    measures = [name for name in activity.columns if name not in key]
     described = assign_wallet_tier(label_wallets(activity, labels))
-    return described.select("wallet_address", "wallet_label", "wallet_tier", *measures)
+    return described.select(*key, "wallet_label", "wallet_tier", *measures)
+
+
+def wallet_positions(
+    dimension: DataFrame, concentration: DataFrame, large: DataFrame, supply: DataFrame
+) -> DataFrame:
+    """Every wallet's balances, its rank if it has one, what it sent in large transfers, and the supply."""
+    sent = large.groupBy(F.col("from_address").alias("wallet_address")).agg(F.sum("amount").alias("sent"))
+    latest_supply = supply.agg(F.max_by("running_total_supply", "transfer_date")).scalar()
+    return (
+        dimension.join(concentration.select("wallet_address", "balance_rank"), "wallet_address", "left")
+        .join(sent, "wallet_address", "left")
+        .select(
+            "wallet_address",
+            "wallet_label",
+            "wallet_tier",
+            "starting_balance",
+            "total_sent_amount",
+            "total_received_amount",
+            "current_balance",
+            "balance_rank",
+            F.coalesce("sent", F.lit(0)).alias("large_sent_amount"),
+            latest_supply.alias("running_total_supply"),
+        )
+    )
 
 
 def active_holder_count(activity: DataFrame) -> DataFrame:

@@ -85,5 +85,6 @@ def adoption_trend_shift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Trends of supply, transfers and senders before and after the milestone."""
-    transfers = Ledger(spark, data_dir).transfers()
-    return adoption.adoption_trend_shift(transfers, settings.token.opening_supply, settings.period)
+    ledger = Ledger(spark, data_dir)
+    opening_supply = ledger.opening_supply(settings.token)
+    return adoption.adoption_trend_shift(ledger.transfers(), opening_supply, settings.period)

@@ -1,5 +1,7 @@
 """The relations that most queries start from."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 
 from tokenledger.config import Period, TokenSpec
@@ -41,9 +43,13 @@ class Ledger(InputFolder):
         """Large transfers with their size tier."""
         return compliance.flag_large_transfers(self.transfers())
 
+    def opening_supply(self, token: TokenSpec) -> Decimal | int:
+        """The supply before the first transfer: what a close carried forward, or else the token's own."""
+        return self.token(token).opening_supply
+
     def supply(self, token: TokenSpec) -> DataFrame:
         """Circulating supply on each day with a mint or a burn."""
-        return supply.running_supply(supply.daily_mint_burn(self.decoded()), token.opening_supply)
+        return supply.running_supply(supply.daily_mint_burn(self.decoded()), self.opening_supply(token))
 
     def supply_metrics(self, token: TokenSpec) -> DataFrame:
         """Supply with its rolling mean change and growth."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokenledger.graph import communities, components, rank, reach
+from tokenledger.graph import communities, components, rank, reach, rings
 from tokenledger.plans.ledger import Ledger
 
 
@@ -31,3 +31,9 @@ def wallet_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ecosystems of wallets that deal mostly with each other."""
     ledger = Ledger(spark, data_dir)
     return communities.wallet_communities(ledger.transfers(), ledger.labels())
+
+
+def circular_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of two or three unlisted wallets that sent tokens round among themselves within a month."""
+    ledger = Ledger(spark, data_dir)
+    return rings.circular_flows(ledger.transfers(), ledger.labels())

@@ -75,3 +75,23 @@ WITH RECURSIVE shares AS MATERIALIZED (
 )
 SELECT wallet_address, flow_rank FROM ranks WHERE step = 20
 """
+
+CIRCULAR_FLOWS = f"""
+WITH listed AS (
+    SELECT lower(address) FROM wallet_labels WHERE address IS NOT NULL UNION SELECT {ZERO}
+), flows AS (
+    SELECT date_trunc('month', transfer_date)::DATE AS month_start,
+           from_address AS payer, to_address AS payee,
+           count(*) AS n, sum(amount) AS amount
+    FROM ({PAYMENTS}) WHERE payer NOT IN (FROM listed) AND payee NOT IN (FROM listed) GROUP BY ALL
+)
+SELECT month_start, a.payer || '|' || b.payer AS ring, 2 AS ring_size, a.n + b.n AS tx_count,
+       a.amount + b.amount AS gross_volume, least(a.amount, b.amount) AS circulated_amount
+FROM flows a JOIN flows b USING (month_start)
+WHERE a.payee = b.payer AND b.payee = a.payer AND a.payer < b.payer
+UNION ALL
+SELECT month_start, a.payer || '|' || b.payer || '|' || c.payer, 3, a.n + b.n + c.n,
+       a.amount + b.amount + c.amount, least(a.amount, b.amount, c.amount)
+FROM flows a JOIN flows b USING (month_start) JOIN flows c USING (month_start)
+WHERE a.payee = b.payer AND b.payee = c.payer AND c.payee = a.payer AND a.payer < least(b.payer, c.payer)
+"""

@@ -1,14 +1,14 @@
 """Building the warehouse, and keeping it current when transfers are fetched again."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenledger.config import DEFAULTS, Settings
-from tokenledger.jobs import closing, dashboard, ingest, marts, rebuild, refresh
+from tokenledger.jobs import all_tokens, closing, dashboard, ingest, marts, rebuild, refresh
 from tokenledger.operators import corrections
 from tokenledger.plans.ledger import Ledger
-from tokenledger.sources.schemas import DECODED_TRANSFERS
 from tokenledger.sources.scratch import materialize
 from tokenledger.sources.warehouse import Warehouse
 
@@ -28,6 +28,27 @@ def publish_marts(
     return marts.describe_models(_publish(ledger, ledger.target(warehouse, "publish_marts"), settings))
 
 
+def multi_token_marts(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    warehouse: Warehouse | None = None,
+    tokens: Mapping[str, all_tokens.ListedToken] | None = None,
+) -> DataFrame:
+    """Publish and check the nine models of every token in the raw logs; totals are in base units.
+
+    The folder's opening balances are those of the settings' token. `tokens` describes further contracts.
+    """
+    ledger = Ledger(spark, data_dir)
+    warehouse, token = ledger.target(warehouse, "multi_token_marts"), ledger.token(settings.token)
+    opening = ledger.read(ingest.OPENING_TABLE, token.places)
+    listed = {token.contract: all_tokens.ListedToken(token.decimals, token.opening_supply, opening)}
+    checks = all_tokens.publish_all_tokens(
+        warehouse, ledger.read("raw_logs"), ledger.labels(), listed | dict(tokens or {}), token.transfer_topic
+    )
+    return checks.models.drop("failed_checks").withColumnRenamed("control_total", "control_units")
+
+
 def serve_dashboard(
     spark: SparkSession,
     data_dir: str,
@@ -127,7 +148,7 @@ def refresh_wallet_balances(
 
 
 def _publish(ledger: Ledger, warehouse: Warehouse, settings: Settings) -> marts.Relations:
-    if not warehouse.owns(ingest.TRANSFER_TABLE):
-        warehouse.attach(ingest.TRANSFER_TABLE, ledger.path(ingest.TRANSFER_TABLE), DECODED_TRANSFERS)
-    ingest.load_lookups(warehouse, ledger)
+    if not warehouse.owns(table := ingest.TRANSFER_TABLE):
+        warehouse.attach(table, ledger.path(table), ledger.schema(table))
+    ingest.load_lookups(warehouse, ledger, settings.token)
     return marts.publish_marts(warehouse, settings.token)

@@ -1,5 +1,6 @@
 """DuckDB SQL for the queries in `publishing`. A refresh is stated as a full rebuild."""
 
+from tokenledger.config import DEFAULTS
 from tokenledger.plans.activity_sql import DAILY_TYPE_SUMMARY
 from tokenledger.plans.compliance_sql import TOP_TRANSFERS
 from tokenledger.plans.holders_sql import (
@@ -8,8 +9,8 @@ from tokenledger.plans.holders_sql import (
     TIER_DISTRIBUTION,
     TOP_HOLDER_NAMES,
 )
-from tokenledger.plans.ingest_sql import DECODE_TRANSFERS
-from tokenledger.plans.ledger_sql import OPENING_SUPPLY
+from tokenledger.plans.ingest_sql import DECODE_TRANSFERS, number
+from tokenledger.plans.ledger_sql import OPENING, OPENING_SUPPLY, ZERO
 from tokenledger.plans.quality_sql import QUALITY_REPORT, WITH_MODELS
 from tokenledger.plans.reports_sql import COMPLIANCE_KPIS, REPORT_SNAPSHOT, SUPPLY_KPIS
 from tokenledger.plans.wallets_sql import TOP_WALLETS, WALLET_ACTIVITY
@@ -24,23 +25,26 @@ def _with_transfers(transfers: str, query: str) -> str:
     """
 
 
+# Each model with its kind and the column that its control total adds up.
+_MODELS = [
+    ("stage_transfers", "view", "amount"),
+    ("daily_type_summary", "view", "daily_volume"),
+    ("running_supply", "view", "running_total_supply"),
+    ("wallet_activity", "view", "total_sent_amount"),
+    ("daily_supply_metrics", "table", "daily_net_change"),
+    ("daily_transfer_metrics", "table", "regular_volume"),
+    ("large_transactions", "table", "amount"),
+    ("wallet_concentration", "table", "balance"),
+    ("wallet_dimension", "table", "current_balance"),
+]
+
 PUBLISH_MARTS = WITH_MODELS + " UNION ALL ".join(
     f"""
     SELECT '{relation}' AS relation, '{kind}' AS kind, count(*) AS row_count,
            coalesce(sum({column}), 0) AS control_total
     FROM {relation}
     """
-    for relation, kind, column in [
-        ("stage_transfers", "view", "amount"),
-        ("daily_type_summary", "view", "daily_volume"),
-        ("running_supply", "view", "running_total_supply"),
-        ("wallet_activity", "view", "total_sent_amount"),
-        ("daily_supply_metrics", "table", "daily_net_change"),
-        ("daily_transfer_metrics", "table", "regular_volume"),
-        ("large_transactions", "table", "amount"),
-        ("wallet_concentration", "table", "balance"),
-        ("wallet_dimension", "table", "current_balance"),
-    ]
+    for relation, kind, column in _MODELS
 )
 
 REBUILD_FROM_RAW_LOGS = _with_transfers(
@@ -51,6 +55,73 @@ REBUILD_FROM_RAW_LOGS = _with_transfers(
     """,
 )
 
+_IS_OWN_TOKEN = f"contract_address = '{DEFAULTS.token.contract}'"
+
+# Decoded rows and what is derived from them can fail no checks but those that are counted here.
+MULTI_TOKEN_MARTS = f"""
+WITH logs AS (
+    SELECT lower(address) AS contract_address, transaction_hash, {number("data", 31)} AS units,
+           {number("block_number", 15)} AS block, {number("log_index", 7)} AS place,
+           {number("time_stamp", 9)} // 86400 AS day,
+           lower('0x' || right(topics[2], 40)) AS sender, lower('0x' || right(topics[3], 40)) AS receiver
+    FROM raw_logs WHERE lower(topics[1]) = '{DEFAULTS.token.transfer_topic}'
+), moves AS MATERIALIZED (
+    SELECT *, if({_IS_OWN_TOKEN}, 6, 18) AS decimals,
+           sender = {ZERO} AS is_mint, receiver = {ZERO} AS is_burn,
+           units >= ('100000' || repeat('0', decimals))::HUGEINT AS is_large,
+           transaction_hash || '-' || place AS id
+    FROM logs WHERE COLUMNS(* EXCLUDE (transaction_hash)) IS NOT NULL
+), counted AS (
+    SELECT *, count(*) OVER (PARTITION BY contract_address, id) AS copies,
+           count(*) FILTER (is_large) OVER (PARTITION BY contract_address, id) AS large_copies
+    FROM moves
+), supply AS (
+    SELECT contract_address, sum(units * (is_mint::INT - is_burn::INT)) AS net,
+           if({_IS_OWN_TOKEN}, {OPENING_SUPPLY * 10**6}, 0)
+               + sum(net) OVER (PARTITION BY contract_address ORDER BY day) AS level
+    FROM moves WHERE is_mint OR is_burn GROUP BY contract_address, day
+), wallets AS (
+    SELECT contract_address, sum(change) AS balance, sum(sent) AS sent
+    FROM (
+        SELECT contract_address, sender AS wallet, -units AS change, units AS sent FROM moves
+        UNION ALL SELECT contract_address, receiver, units, 0 FROM moves
+        UNION ALL SELECT '{DEFAULTS.token.contract}', wallet_address, (starting_balance * 1000000)::HUGEINT, 0
+        FROM ({OPENING})
+    ) GROUP BY contract_address, wallet
+), figures (contract_address, relation, row_count, units, failures) AS (
+    SELECT contract_address, 'stage_transfers', count(*), sum(units),
+           2 * count(*) FILTER (id IS NULL) + count(DISTINCT id) FILTER (copies > 1)
+           + count(*) FILTER (is_mint AND is_burn)
+           + count(*) FILTER (length(sender) <> 42) + count(*) FILTER (length(receiver) <> 42)
+           + count(*) FILTER (NOT regexp_full_match(transaction_hash, '(?s)0x.{{64}}'))
+    FROM counted GROUP BY 1
+    UNION ALL
+    SELECT contract_address, 'large_transactions', count(*), sum(units),
+           count(*) FILTER (id IS NULL) + count(DISTINCT id) FILTER (large_copies > 1)
+    FROM counted WHERE is_large GROUP BY 1
+    UNION ALL
+    SELECT contract_address, 'daily_type_summary', count(DISTINCT (day, is_mint, is_mint OR is_burn)),
+           sum(units), 0
+    FROM moves GROUP BY 1
+    UNION ALL
+    SELECT contract_address, 'daily_transfer_metrics', count(DISTINCT day),
+           sum(if(is_mint OR is_burn, 0, units)), 0
+    FROM moves GROUP BY 1
+    UNION ALL SELECT contract_address, 'running_supply', count(*), sum(level), 0 FROM supply GROUP BY 1
+    UNION ALL SELECT contract_address, 'daily_supply_metrics', count(*), sum(net), 0 FROM supply GROUP BY 1
+    UNION ALL SELECT contract_address, 'wallet_activity', count(*), sum(sent), 0 FROM wallets GROUP BY 1
+    UNION ALL SELECT contract_address, 'wallet_dimension', count(*), sum(balance), 0 FROM wallets GROUP BY 1
+    UNION ALL
+    SELECT contract_address, 'wallet_concentration', count(*), sum(balance), 0
+    FROM wallets WHERE balance > 0 GROUP BY 1
+)
+SELECT contract_address, decimals, relation, kind, coalesce(row_count, 0) AS row_count,
+       coalesce(units, 0)::DECIMAL(38, 0) AS control_units, coalesce(failures, 0) AS failures
+FROM (SELECT DISTINCT contract_address, decimals, relation, kind
+      FROM moves, (VALUES {", ".join(map(str, _MODELS))}) AS models (relation, kind))
+LEFT JOIN figures USING (contract_address, relation)
+"""
+
 LATEST_VERSIONS = """
 SELECT *, count(*) OVER event AS version_count
 FROM refetched_transfers WHERE tx_hash IS NOT NULL

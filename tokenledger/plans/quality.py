@@ -4,21 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenledger.config import DEFAULTS, Settings
-from tokenledger.jobs import marts
+from tokenledger.jobs import cleansing, marts
 from tokenledger.learning.wallet_kind import INSTITUTION, RETAIL
 from tokenledger.operators import freshness, logs, quality, responses
 from tokenledger.operators.frames import stack
 from tokenledger.operators.staging import TRANSFER_TYPES
 from tokenledger.plans.ledger import Ledger
+from tokenledger.sources.warehouse import Warehouse
 
 
 def quality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of failures of each of the 45 checks on the nine models; logs the verdict."""
     ledger = Ledger(spark, data_dir)
-    models = marts.build_models(ledger.decoded(), ledger.opening(), ledger.labels(), settings.token)
+    token = ledger.token(settings.token)
+    models = marts.build_models(ledger.decoded(), ledger.opening(), ledger.labels(), token)
     return marts.check_models(models).report
 
 
+def cleanse_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Store a ledger that passes all 45 checks, quarantine the other rows, and list each with its verdict."""
+    ledger = Ledger(spark, data_dir)
+    warehouse, token = ledger.target(warehouse, "cleanse_ledger"), ledger.token(settings.token)
+    return cleansing.cleanse_ledger(warehouse, ledger.decoded(), ledger.opening(), ledger.labels(), token)
+
+
 def transfer_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers that break a row-level check, with the offending value."""
     return quality.rule_violations(Ledger(spark, data_dir).transfers())

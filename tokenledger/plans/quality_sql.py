@@ -141,6 +141,23 @@ QUALITY_REPORT = WITH_MODELS + " UNION ALL ".join(
     [*_NULL_COUNTS, *_REPEAT_COUNTS, *_RULE_COUNTS, _TYPE_COUNT]
 )
 
+_VERSION = ", ".join(name for name in DECODED_TRANSFERS.names if name not in ("tx_hash", "log_index"))
+
+CLEANSE_LEDGER = f"""
+WITH judged AS (
+    SELECT *, row({_VERSION}) AS version,
+           CASE {" ".join(f"WHEN NOT ({sound}) THEN '{check}'" for check, _, sound in _RULES)} END AS fault
+    FROM ({TRANSFERS})
+)
+SELECT {", ".join(DECODED_TRANSFERS.names)},
+       CASE WHEN fault IS NOT NULL THEN fault
+            WHEN row_number() OVER event = 1 THEN 'kept'
+            WHEN version = first(version) OVER event THEN 'repeat'
+            ELSE 'superseded' END AS verdict
+FROM judged
+WINDOW event AS (PARTITION BY tx_hash, log_index, fault ORDER BY version DESC)
+"""
+
 SOURCE_FRESHNESS = f"""
 WITH latest(source_table, latest_block) AS (
     SELECT 'decoded_transfers', max(block_number) FROM decoded_transfers

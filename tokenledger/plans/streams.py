@@ -67,7 +67,7 @@ def stream_running_supply(
     ledger = Ledger(spark, data_dir)
     folder = ledger.target(warehouse, "stream_running_supply").path("streams/running_supply")
     decoded = ledger.stream("decoded_transfers")
-    return jobs.running_supply(decoded, folder, settings.token).run(interval)
+    return jobs.running_supply(decoded, folder, ledger.token(settings.token)).run(interval)
 
 
 def stream_wallet_balances(

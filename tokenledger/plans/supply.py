@@ -64,8 +64,9 @@ def calendar_supply_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Supply, true seven-day growth and velocity for every calendar day of the period."""
-    transfers = Ledger(spark, data_dir).transfers()
-    return supply.calendar_supply_metrics(transfers, settings.token.opening_supply, settings.period)
+    ledger = Ledger(spark, data_dir)
+    opening_supply = ledger.opening_supply(settings.token)
+    return supply.calendar_supply_metrics(ledger.transfers(), opening_supply, settings.period)
 
 
 def issuance_by_wallet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +79,6 @@ def supply_reconciliation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Why the holders' total differs from the running supply."""
-    ledger, opening_supply = Ledger(spark, data_dir), settings.token.opening_supply
+    ledger = Ledger(spark, data_dir)
+    opening_supply = ledger.opening_supply(settings.token)
     return supply.supply_reconciliation(ledger.transfers(), ledger.activity(), opening_supply)

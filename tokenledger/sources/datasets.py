@@ -1,62 +1,127 @@
-"""Parquet datasets, read with a declared schema."""
+"""Parquet datasets: read with a declared schema, and written so that a search can skip most of them."""
 
+import math
 from collections.abc import Sequence
-from functools import lru_cache
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from tokenledger.sources import files
+from tokenledger.sources.columns import MissingColumnsError, own_schema, read_guarded, require_columns
 from tokenledger.sources.schemas import API_LOGS, RAW_LOGS
 
+# The chance that a Bloom filter lets a search into a row group without the value. It is low enough
+# for a search to name a thousand values, and costs some three bytes a row.
+BLOOM_ERROR = 1e-4
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How rows are arranged within the partitions of a dataset.
+
+    Files are sorted ranges of `cluster_by`, so their statistics locate a value of its first column.
+    Its last column should have many values, to spread a frequent first one over several files. Each
+    row group, of `row_group_rows` at most, has `bloom_filters` for further columns to search by.
+
+    A catalog table may instead be hashed on `bucket_by` into `buckets`. Two such tables are joined
+    without a shuffle.
+    """
+
+    cluster_by: Sequence[str] = ()
+    bloom_filters: Sequence[str] = ()
+    row_group_rows: int = 500_000
+    bucket_by: Sequence[str] = ()
+    buckets: int = 0
+
+    @property
+    def parquet_options(self) -> dict[str, object]:
+        """The Parquet writer's settings for the row groups and their Bloom filters."""
+        if not self.bloom_filters:
+            return {}
+        # Parquet's filters set eight bits for a value, and their size in bytes is a power of two.
+        exponent = math.ceil(math.log2(-self.row_group_rows / math.log(1 - BLOOM_ERROR ** (1 / 8))))
+        return {
+            "parquet.block.row.count.limit": self.row_group_rows,
+            "parquet.bloom.filter.max.bytes": 2 ** max(exponent, 11),
+            # Smaller filters are filled beside it, and a short row group keeps the least that will do.
+            "parquet.bloom.filter.adaptive.enabled": True,
+            "parquet.bloom.filter.candidates.number": max(exponent - 10, 1),
+            **{f"parquet.bloom.filter.enabled#{name}": True for name in self.bloom_filters},
+            **{f"parquet.bloom.filter.fpp#{name}": BLOOM_ERROR for name in self.bloom_filters},
+        }
+
+
+class Tally:
+    """Aggregates of the rows of one write, taken on their way to the files and not by another scan."""
+
+    def __init__(self, *aggregates: Column) -> None:
+        self._aggregates, self._observation = aggregates, Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows, to be written. No shuffle may follow, or a repeated task would count twice."""
+        return rows.observe(self._observation, *self._aggregates)
+
+    @property
+    def figures(self) -> dict:
+        """The aggregates by name, once the write has finished."""
+        return self._observation.get
+
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan a Parquet file or folder, columns in the schema's order. A missing path is an error."""
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
-def require_columns(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Refuse others' files if they lack a column, which a declared schema would read as nulls."""
-    found = _columns(spark, path, files.modified_at(spark, path))
-    if found is not None and (missing := [name for name in schema.names if name not in found]):
-        raise ValueError(f"{path} lacks the columns {missing}")
+def read_delivery(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """`read_dataset` for files that others wrote. A file that lacks a column is an error."""
+    require_columns(spark, path, schema)
+    return read_guarded(spark.read, path, schema)
 
 
-def raw_log_layout(spark: SparkSession, path: str) -> StructType:
+def raw_log_schema(spark: SparkSession, path: str) -> StructType:
     """The schema of landed event logs, whose columns may have this library's names or the API's."""
-    found = _columns(spark, path, files.modified_at(spark, path))
-    for schema in (RAW_LOGS, API_LOGS):
-        if found is None or set(schema.names) <= set(found):
-            return schema
-    raise ValueError(f"{path} has the columns {found}, which are not those of raw logs")
+    found = set((own_schema(spark, path) or RAW_LOGS).names)
+    return max(RAW_LOGS, API_LOGS, key=lambda schema: len(found.intersection(schema.names)))
 
 
 def read_raw_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Scan landed event logs in either layout. A missing column is an error."""
-    return read_dataset(spark, path, raw_log_layout(spark, path)).toDF(*RAW_LOGS.names)
-
-
-def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Scan landed event logs, all under one of the two sets of names. A missing column is an error."""
+    try:
+        return read_delivery(spark, path, raw_log_schema(spark, path)).toDF(*RAW_LOGS.names)
+    except MissingColumnsError as error:
+        raise MissingColumnsError(f"the columns of {path} are not those of raw logs: {error}") from None
+
+
+def write_dataset(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    layout: Layout = Layout(),
+    tally: Tally | None = None,
+) -> DataFrame:
     """Replace the dataset at `path` with the rows, and return them as read back from it."""
-    parquet_writer(rows, partition_by).mode("overwrite").save(path)
+    parquet_writer(rows, partition_by, layout, tally).mode("overwrite").save(path)
     return read_dataset(rows.sparkSession, path, rows.schema)
 
 
-def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A Parquet writer that gives a quiet partition one file and a busy one many tasks."""
-    if partition_by:
+def parquet_writer(
+    rows: DataFrame, partition_by: Sequence[str] = (), layout: Layout = Layout(), tally: Tally | None = None
+) -> DataFrameWriter:
+    """A Parquet writer that gives a quiet partition one or two files and a busy one many tasks.
+
+    Rows for buckets are not shuffled. A task writes a file for each bucket that it holds, so they
+    should come from an aggregation or a join on the bucket columns.
+    """
+    order = [*partition_by, *layout.cluster_by]
+    if layout.cluster_by:
+        rows = rows.repartitionByRange(*order)
+    elif partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.format("parquet").partitionBy(*partition_by)
+    if tally:
+        rows = tally.watch(rows)
+    if layout.cluster_by:
+        rows = rows.sortWithinPartitions(*order)
+    writer = rows.write.format("parquet").partitionBy(*partition_by).options(**layout.parquet_options)
+    if layout.buckets:
+        writer = writer.bucketBy(layout.buckets, *layout.bucket_by)
     return writer.option("partitionOverwriteMode", "static")
-
-
-@lru_cache(maxsize=256)
-def _columns(spark: SparkSession, path: str, modified_at: int | None) -> list[str] | None:
-    """A dataset's own columns, looked up once while it stays unmodified; None if it has no files yet."""
-    try:
-        return spark.read.parquet(path).columns
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return None

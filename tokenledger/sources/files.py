@@ -34,10 +34,30 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.getFileStatus(target).isDirectory()
 
 
-def modified_at(spark: SparkSession, path: str) -> int | None:
-    """When a file or a folder's list of entries last changed, in milliseconds; None if there is none."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of an existing file, or of all files below a folder."""
     filesystem, target = locate(spark, path)
-    return filesystem.getFileStatus(target).getModificationTime() if filesystem.exists(target) else None
+    return filesystem.getContentSummary(target).getLength()
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """A value that changes when a file at or below a path or pattern is added, removed or resized."""
+    filesystem, target = locate(spark, path)
+    marks = []
+    for entry in filesystem.globStatus(target) or ():
+        contents = filesystem.getContentSummary(entry.getPath())
+        marks.append((entry.getModificationTime(), contents.getFileCount(), contents.getLength()))
+    return tuple(marks)
+
+
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that a dataset's folders are named after, outermost first."""
+    filesystem, target = locate(spark, f"{path}/*=*")
+    for entry in filesystem.globStatus(target) or ():
+        if entry.isDirectory():
+            name = entry.getPath().getName()
+            return [name.split("=")[0], *partition_columns(spark, f"{path}/{name}")]
+    return []
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:

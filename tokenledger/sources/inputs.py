@@ -1,23 +1,25 @@
 """The folder that holds a ledger's input tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
+from tokenledger.config import AMOUNT_SCALE, TokenSpec
 from tokenledger.sources import files
-from tokenledger.sources.datasets import raw_log_layout, read_dataset, read_raw_logs, require_columns
+from tokenledger.sources.columns import own_schema, require_columns, stream_guarded
+from tokenledger.sources.datasets import read_delivery, read_raw_logs
 from tokenledger.sources.lookups import read_lookup
-from tokenledger.sources.schemas import API_LOGS, TABLES
+from tokenledger.sources.schemas import API_LOGS, CARRIED_SUPPLY, TABLES, amount_places, with_places
 from tokenledger.sources.versions import current_version
 
 # The most input that one micro-batch takes on, so that a backlog is worked off in steps.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
-# What a text column reads as in a streamed file that lacks it. Null is a value that it may have.
-_ABSENT = "<no such column>"
+# The table that a ledger has besides the others once an earlier period of it has been closed.
+SUPPLY_TABLE = "opening_supply"
+
+_SCHEMAS = TABLES | {SUPPLY_TABLE: CARRIED_SUPPLY}
 
 
 @dataclass(frozen=True)
@@ -31,34 +33,53 @@ class InputFolder:
     spark: SparkSession
     folder: str
 
+    def has(self, table: str) -> bool:
+        """Whether the folder has a table."""
+        return self._find(table) is not None
+
     def path(self, table: str) -> str:
         """Where a table is. A missing table is an error."""
-        base = f"{str(self.folder).rstrip('/')}/{table}"
-        for path in (f"{base}.parquet", base, f"{base}.csv"):
-            if files.exists(self.spark, path):
-                stored = path == base and current_version(self.spark, base)
-                return stored.path(base) if stored else path
+        if path := self._find(table):
+            return path
         raise FileNotFoundError(f"no table {table} in {self.folder}")
 
-    def read(self, table: str) -> DataFrame:
-        """A table, with its declared schema. A missing column is an error."""
+    def read(self, table: str, csv_places: int = AMOUNT_SCALE) -> DataFrame:
+        """A table, with its declared schema. A file that lacks a column is an error.
+
+        Amounts keep the decimal places of their Parquet files. Those of a CSV file get as many as
+        the folder's transfers have, and at least `csv_places`.
+        """
         path = self.path(table)
         if table == "raw_logs":
             return read_raw_logs(self.spark, path)
-        if path.endswith(".csv"):
-            return read_lookup(self.spark, path, TABLES[table])
-        require_columns(self.spark, path, TABLES[table])
-        return read_dataset(self.spark, path, TABLES[table])
+        if not path.endswith(".csv"):
+            return read_delivery(self.spark, path, self.schema(table))
+        if self.has("decoded_transfers"):
+            csv_places = max(csv_places, amount_places(self.schema("decoded_transfers")))
+        return read_lookup(self.spark, path, with_places(_SCHEMAS[table], csv_places))
+
+    def schema(self, table: str) -> StructType:
+        """The declared schema of a Parquet table, with as many decimal places as its files have."""
+        declared = _SCHEMAS[table]
+        return with_places(declared, amount_places(own_schema(self.spark, self.path(table)) or declared))
+
+    def last_close(self) -> Row | None:
+        """The `closing_date` and `carried_supply` of the period before this ledger, if one was closed."""
+        return self.read(SUPPLY_TABLE).first() if self.has(SUPPLY_TABLE) else None
+
+    def token(self, settings: TokenSpec) -> TokenSpec:
+        """The token as it stands when this ledger opens: a carried supply replaces that of the settings."""
+        close = self.last_close()
+        return replace(settings, opening_supply=close.carried_supply) if close else settings
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table's Parquet files as a stream, including those that arrive later.
 
-        A missing column is an error: now if the files are there already, or else in their batch.
+        A file that lacks a column is an error, in its batch at the latest. Each file of raw logs may
+        have either set of names.
         """
         path = self.path(table)
-        if table == "raw_logs":
-            raw_log_layout(self.spark, path)
-        else:
+        if table != "raw_logs":
             require_columns(self.spark, path, TABLES[table])
         if not files.is_folder(self.spark, path):
             # Spark streams from a folder or a pattern, so a single file is given as a pattern.
@@ -70,23 +91,12 @@ class InputFolder:
         # By default a file is passed over if it is a week older than the newest one.
         reader = reader.option("maxFileAge", "36500d")
         synonyms = API_LOGS if table == "raw_logs" else TABLES[table]
-        return _checked_stream(reader, path, TABLES[table], synonyms)
-
-
-def _checked_stream(
-    reader: DataStreamReader, path: str, schema: StructType, synonyms: StructType
-) -> DataFrame:
-    """Each column under whichever of its two names a file has. Only text and lists may be null."""
-    defaults = {StringType(): {"EXISTS_DEFAULT": f"'{_ABSENT}'"}}
-    kinds = {field.name: field.dataType for field in (*schema, *synonyms)}
-    declared = StructType([StructField(name, kind, True, defaults.get(kind)) for name, kind in kinds.items()])
-
-    def checked(field: StructField, synonym: str) -> Column:
-        lacking = F.raise_error(f"a file in {path} has no {field.name}")
-        if field.dataType == StringType():
-            first, second = (~F.col(name).eqNullSafe(_ABSENT) for name in (field.name, synonym))
-            return F.when(first, F.col(field.name)).when(second, F.col(synonym)).otherwise(lacking)
-        return F.col(field.name) if field.dataType.typeName() == "array" else F.coalesce(field.name, lacking)
-
-    columns = (checked(field, synonym).alias(field.name) for field, synonym in zip(schema, synonyms.names))
-    return reader.schema(declared).parquet(path).select(*columns)
+        return stream_guarded(reader, path, TABLES[table], synonyms)
+
+    def _find(self, table: str) -> str | None:
+        base = f"{str(self.folder).rstrip('/')}/{table}"
+        for path in (f"{base}.parquet", base, f"{base}.csv"):
+            if files.exists(self.spark, path):
+                stored = path == base and current_version(self.spark, base)
+                return stored.path(base) if stored else path
+        return None

@@ -17,6 +17,17 @@ from pyspark.sql.types import (
 from tokenledger.config import AMOUNT_PRECISION, AMOUNT_SCALE
 
 
+def amount_places(schema: StructType) -> int:
+    """The decimal places that keep every amount of a schema whole, and never fewer than the usual six."""
+    return max([AMOUNT_SCALE, *(f.dataType.scale for f in schema if isinstance(f.dataType, DecimalType))])
+
+
+def with_places(schema: StructType, places: int) -> StructType:
+    """The schema with its amounts at another number of decimal places."""
+    amount = DecimalType(AMOUNT_PRECISION, places)
+    return _schema(**{f.name: amount if isinstance(f.dataType, DecimalType) else f.dataType for f in schema})
+
+
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
@@ -88,6 +99,9 @@ TRANSFER_FEED = _schema(
 
 OPENING_BALANCES = _schema(address=StringType(), balance=DecimalType(AMOUNT_PRECISION, AMOUNT_SCALE))
 
+# One row: the supply with which a ledger opens after an earlier period was closed.
+CARRIED_SUPPLY = _schema(closing_date=DateType(), carried_supply=DecimalType(AMOUNT_PRECISION, AMOUNT_SCALE))
+
 WALLET_LABELS = _schema(address=StringType(), label=StringType())
 
 # Verdicts on whether a wallet is an 'institution' or 'retail'.

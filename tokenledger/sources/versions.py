@@ -12,17 +12,24 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import SparkSession
 
 from tokenledger.sources import files
+from tokenledger.sources.datasets import Layout
 
 _SLOTS = ("slot-0", "slot-1")
 
 
 @dataclass(frozen=True)
 class Version:
-    """A table's columns in DDL, and its `place`: one of its slots, or the path of attached files."""
+    """A table's columns in DDL, and its `place`: one of its slots, or the path of attached files.
+
+    The `stamp` stands for the table's contents. A source table gets a new one whenever its rows
+    change, and a derived table bears those of the tables that it was built from.
+    """
 
     place: str
     columns: str
     partition_by: list[str]
+    layout: Layout = Layout()
+    stamp: str = ""
     number: int = 0
 
     @property
@@ -40,7 +47,8 @@ def current_version(spark: SparkSession, folder: str) -> Version | None:
     records = []
     for parity in range(2):
         with suppress(json.JSONDecodeError):
-            records.append(Version(**json.loads(files.read_note(spark, _record(folder, parity)))))
+            fields = json.loads(files.read_note(spark, _record(folder, parity)))
+            records.append(Version(**fields | {"layout": Layout(**fields.get("layout", {}))}))
     return max(records, key=lambda version: version.number, default=None)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tokenledger.sources import files
-from tokenledger.sources.datasets import parquet_writer, require_columns, write_dataset
+from tokenledger.sources.columns import require_columns
+from tokenledger.sources.datasets import Layout, Tally, parquet_writer, read_dataset
 from tokenledger.sources.scratch import ScratchTable, new_folder
 from tokenledger.sources.versions import Version, current_version, free_slot, record_version
 
@@ -25,13 +26,36 @@ log = logging.getLogger(__name__)
 DATE_COLUMN = "transfer_date"
 
 
+@dataclass(frozen=True)
+class Draft:
+    """The next contents of a table: written in full, but not yet under the table's name."""
+
+    warehouse: "Warehouse"
+    table: str
+    version: Version
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        """The rows, from the files that were written."""
+        path = self.version.path(self.warehouse.path(self.table))
+        return read_dataset(self.warehouse.spark, path, self.schema)
+
+    def publish(self) -> DataFrame:
+        """Pass the table's name to these files, and read them by that name."""
+        return self.warehouse.switch(self.table, self.version).selectExpr(*self.schema.names)
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """A database whose tables are Parquet files under `location`, laid out as `versions` describes."""
+    """A database whose tables are Parquet files under `location`, laid out as `versions` describes.
+
+    All names and folders begin with `prefix`, so that one database can hold several sets of relations.
+    """
 
     spark: SparkSession
     database: str
     location: str
+    prefix: str = ""
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, location: str | None = None) -> Self:
@@ -56,11 +80,11 @@ class Warehouse:
 
     def name(self, relation: str) -> str:
         """The qualified name of a table or view, ready for use in SQL."""
-        return f"`{self.database}`.`{relation}`"
+        return f"`{self.database}`.`{self.prefix}{relation}`"
 
     def path(self, name: str) -> str:
         """The folder of a table, or of any other dataset that is kept with the tables."""
-        return f"{self.location}/{name}"
+        return f"{self.location}/{self.prefix}{name}"
 
     def has(self, relation: str) -> bool:
         """Whether there is a table or view of this name."""
@@ -79,6 +103,39 @@ class Warehouse:
         version = self.version(table)
         return version is not None and not version.is_attached and self.restore(table)
 
+    def stamp(self, table: str) -> str | None:
+        """The stamp of a table's contents. Attached files have none, as they may change unnoticed."""
+        version = self.version(table)
+        return version.stamp or None if version else None
+
+    def restamp(self, table: str, stamp: str | None = None) -> None:
+        """Give a table's files another stamp, by default a new one."""
+        version = replace(self.version(table), stamp=stamp or uuid.uuid4().hex)
+        record_version(self.spark, self.path(table), version)
+
+    def draft(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        layout: Layout = Layout(),
+        stamp: str | None = None,
+        tally: Tally | None = None,
+    ) -> Draft:
+        """Write the rows to the table's spare slot. The table stays as it is until they are published."""
+        self._refuse_managed(table)
+        folder, stamp = self.path(table), stamp or uuid.uuid4().hex
+        version = Version(free_slot(self.spark, folder), _ddl(rows.schema), list(partition_by), layout, stamp)
+        writer = parquet_writer(rows, partition_by, layout, tally).mode("overwrite")
+        if layout.buckets:
+            # Spark writes buckets only through its catalog. The name goes again, and the files stay.
+            passing_name = self.name(f"{table}_draft_{uuid.uuid4().hex}")
+            writer.saveAsTable(passing_name, path=version.path(folder))
+            self.spark.sql(f"DROP TABLE {passing_name}")
+        else:
+            writer.save(version.path(folder))
+        return Draft(self, table, version, rows.schema)
+
     def replace_table(
         self,
         table: str,
@@ -90,18 +147,25 @@ class Warehouse:
 
         The name passes to the new files only once they are written and `verify` has not raised.
         """
-        self._refuse_managed(table)
-        folder = self.path(table)
-        version = Version(free_slot(self.spark, folder), _ddl(rows.schema), list(partition_by))
-        written = write_dataset(rows, version.path(folder), partition_by)
+        draft = self.draft(table, rows, partition_by)
         if verify:
-            verify(written)
-        return self._switch(table, version).selectExpr(*rows.columns)
+            verify(draft.read())
+        return draft.publish()
+
+    def switch(self, table: str, version: Version) -> DataFrame:
+        """Make a version, whose files are complete, the table's current one."""
+        # The name goes first: should the run stop here, `restore` finds whichever version is recorded.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        record_version(self.spark, self.path(table), version)
+        if files.exists(self.spark, self._journal(table)):
+            files.write_note(self.spark, self._journal(table), "")
+        self._register(table, version)
+        return self.read(table)
 
     def add_column(self, table: str, column: str) -> None:
         """Give a table one more column, in DDL. Its rows so far read null there, and are not rewritten."""
         version = self.version(table)
-        self._switch(table, replace(version, columns=f"{version.columns}, {column}"))
+        self.switch(table, replace(version, columns=f"{version.columns}, {column}"))
 
     def replace_view(self, view: str, query: str) -> DataFrame:
         """Define a view that other sessions on the same catalog can read too."""
@@ -115,7 +179,7 @@ class Warehouse:
         self._refuse_managed(table)
         require_columns(self.spark, path, schema)
         path = files.qualify(self.spark, path)
-        return self._switch(table, Version(path, _ddl(schema), _partition_columns(self.spark, path)))
+        return self.switch(table, Version(path, _ddl(schema), files.partition_columns(self.spark, path)))
 
     def restore(self, table: str) -> bool:
         """Name a stored table again if the catalog has lost it, and say whether there is one."""
@@ -144,14 +208,15 @@ class Warehouse:
         if note := files.read_note(self.spark, self._journal(table)):
             # An entry for another slot is that of a table which has been replaced since.
             if (entry := json.loads(note))["slot"] == self.version(table).place:
+                self.restamp(table)
                 self._swap_dates(table, entry)
             files.write_note(self.spark, self._journal(table), "")
 
     def _swap_dates(self, table: str, entry: dict) -> None:
         rows = self.spark.read.schema(self.read(table).schema).parquet(entry["rows"])
-        writer = parquet_writer(rows, [DATE_COLUMN]).option("partitionOverwriteMode", "dynamic")
+        writer = parquet_writer(rows, [DATE_COLUMN], self.version(table).layout)
         folder = f"{self.path(table)}/{entry['slot']}"
-        writer.mode("overwrite").save(folder)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(folder)
 
         # A dynamic overwrite passes over the dates that have no rows left.
         filled = {day.isoformat() for (day,) in rows.select(DATE_COLUMN).distinct().collect()}
@@ -161,18 +226,11 @@ class Warehouse:
 
         self.spark.catalog.recoverPartitions(self.name(table))
 
-    def _switch(self, table: str, version: Version) -> DataFrame:
-        # The name goes first: should the run stop here, `restore` finds whichever version is recorded.
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        record_version(self.spark, self.path(table), version)
-        if files.exists(self.spark, self._journal(table)):
-            files.write_note(self.spark, self._journal(table), "")
-        self._register(table, version)
-        return self.read(table)
-
     def _register(self, table: str, version: Version) -> None:
         partitions = f"PARTITIONED BY ({', '.join(version.partition_by)})" if version.partition_by else ""
         create = f"CREATE TABLE {self.name(table)} ({version.columns}) USING parquet {partitions}"
+        if (layout := version.layout).buckets:
+            create += f" CLUSTERED BY ({', '.join(layout.bucket_by)}) INTO {layout.buckets} BUCKETS"
         self.spark.sql(create + " LOCATION {path}", path=version.path(self.path(table)))
         if partitions:
             self.spark.catalog.recoverPartitions(self.name(table))
@@ -197,11 +255,3 @@ def _sandbox_place(spark: SparkSession, purpose: Hashable) -> tuple[str, str]:
 
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-
-
-def _partition_columns(spark: SparkSession, path: str) -> list[str]:
-    """The columns that a dataset's folders are named after, outermost first."""
-    for name in files.list_folder(spark, path):
-        if "=" in name and files.is_folder(spark, f"{path}/{name}"):
-            return [name.split("=")[0], *_partition_columns(spark, f"{path}/{name}")]
-    return []

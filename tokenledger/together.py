@@ -15,7 +15,7 @@ def run_together[T](spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
 
     Waits for all of them, and then returns their results or raises the first one's error.
     """
-    with ThreadPoolExecutor(len(tasks)) as pool:
+    with ThreadPoolExecutor(len(tasks) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
 
