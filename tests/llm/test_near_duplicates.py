@@ -1,5 +1,6 @@
 """Near-duplicate classes, against comparing every pair of full sets."""
 
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 
@@ -12,20 +13,21 @@ from tokenledger.llm import linking, near_duplicates, queries
 from tokenledger.llm.near_duplicates import MinHash, drop_near_duplicates, find_near_duplicates
 
 METHOD = MinHash(shingle_words=3, threshold=0.85)
+CLASSES = ("doc_id", "n_shingles", "component_id", "kept")
 
 
 def brute_force(rows) -> list[tuple]:
-    sets = {}
-    for name, text in rows:
+    rows, sets = sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)), []
+    for _, text in rows:
         parts = (text or "").encode().lower().split()
-        sets[name] = set(zip(parts, parts[1:], parts[2:])) or ({tuple(parts)} if parts else set())
-    lowest = {name: name for name in sets}
-    for one, other in combinations(sets, 2):
+        sets.append(set(zip(parts, parts[1:], parts[2:])) or ({tuple(parts)} if parts else set()))
+    firsts = list(range(len(rows)))
+    for one, other in combinations(range(len(rows)), 2):
         shared = len(sets[one] & sets[other])
         if shared and 100 * shared >= 85 * (len(sets[one]) + len(sets[other]) - shared):
-            low, high = sorted((lowest[one], lowest[other]))
-            lowest = {name: low if label == high else label for name, label in lowest.items()}
-    return in_order((name, len(sets[name]), lowest[name], lowest[name] == name) for name in sets)
+            low, high = sorted((firsts[one], firsts[other]))
+            firsts = [low if first == high else first for first in firsts]
+    return in_order((rows[n][0], len(sets[n]), rows[first][0], first == n) for n, first in enumerate(firsts))
 
 
 @pytest.mark.parametrize("bits", [1, 2, 4])
@@ -48,14 +50,18 @@ def test_thresholds_chains_and_odd_rows(spark):
         *((4, None), (5, None), (6, ""), (7, " \t"), (8, "One two"), (9, "one  TWO"), (10, "É"), (11, "é")),
         *((12, prose(160_000, 2)), (13, prose(160_000, 2) + " more"), (14, "a b c " * 9), (14, "a b c " * 9)),
     ]
-    docs = documents(spark, [*rows, (None, "one two")])
+    # Ids, and the lack of one, that each have a copied and a text of their own.
+    shared = [20, 21, 22, 23, None]
+    rows += [(name, text) for name in shared for text in (f"{prose(60, 3)} {name}", prose(60, ("own", name)))]
+    rows += [(None, "one two"), (None, prose(60, 4)), (None, prose(60, 4).upper())]
+    docs = documents(spark, rows)
     classes = find_near_duplicates(docs, METHOD)
-    assert rows_of(classes) == brute_force(rows)
+    assert rows_of(classes, *CLASSES) == brute_force(rows)
 
     kept = drop_near_duplicates(docs, classes)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == in_order(
-        (name,) for name in (1, 3, 76, 4, 5, 6, 7, 8, 10, 11, 12, 14, None)
+        (name,) for name in (1, 3, 76, 4, 5, 6, 7, 8, 10, 11, 12, 14, 20, *shared, None)
     )
     assert find_near_duplicates(documents(spark, [])).isEmpty()
 
@@ -72,7 +78,7 @@ def test_groups_beyond_one_task_lose_no_link(spark, monkeypatch):
     rows = list(zip(random.sample(range(1000), len(texts)), map(" ".join, texts)))
     expected = brute_force(rows)
     assert 20 < sum(kept for *_, kept in expected) < 100
-    assert rows_of(find_near_duplicates(documents(spark, rows), METHOD)) == expected
+    assert rows_of(find_near_duplicates(documents(spark, rows), METHOD), *CLASSES) == expected
 
 
 def test_a_mass_of_near_copies_takes_linear_work_even_if_its_lowest_id_is_unlike_them(spark):
@@ -91,13 +97,20 @@ def test_a_mass_of_near_copies_takes_linear_work_even_if_its_lowest_id_is_unlike
     assert handed_out.value < 3 * 8000
 
 
-def test_components_are_the_same_in_one_task_and_by_contraction(spark, monkeypatch):
-    pairs = [*((n * 7 % 20, (n + 1) * 7 % 20) for n in range(19)), (31, 30), (40, 40)]
-    links = spark.createDataFrame(pairs, "source long, target long")
-    expected = in_order([*((node, 0) for node in range(20)), (30, 30), (31, 30)])
-    assert rows_of(linking.components(links)) == expected
-    monkeypatch.setattr(linking, "TASK_LINKS", 5)
-    assert rows_of(linking.components(links)) == expected
+def test_pages_of_one_template_are_split_into_their_twins(spark):
+    pages = [f"{prose(160, 'template')} {prose(40, n // 2 if n < 20 else n)} page{n}" for n in range(400)]
+    sets = METHOD.shingle_sets(pa.array(map(str.encode, pages)))
+    rows = [(0, node, shingles.tobytes()) for node, shingles in enumerate(sets)]
+    members = spark.createDataFrame(rows, "group long, node long, shingles binary")
+    parts = near_duplicates._split_by_rarest(members, Fraction(85, 100))
+    assert rows_of(parts, "node", "group") == in_order((node, node - node % 2) for node in range(20))
+
+
+def test_components_are_the_same_whether_one_task_or_many_hold_the_links(spark, cluster_like):
+    pairs = [*((n * 7 % 200, (n + 1) * 7 % 200) for n in range(199)), (301, 300), (400, 400)]
+    expected = in_order([*((node, 0) for node in range(200)), (300, 300), (301, 300)])
+    for session in (spark, cluster_like):
+        assert rows_of(linking.components(session.createDataFrame(pairs, ["source", "target"]))) == expected
 
 
 def test_the_query_equals_brute_force(spark, sample):

@@ -6,6 +6,7 @@ connected, and returns one link per member.
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tokenledger.graph.components import connected_groups
 from tokenledger.llm.tables import store
-from tokenledger.llm.tasks import map_groups, map_partitions
+from tokenledger.llm.tasks import CHUNK_ROWS, map_groups, map_partitions
 from tokenledger.operators.frames import stack
 from tokenledger.operators.skew import salted_join
 
-# The most links that one task closes into components, in some 100 MB.
+# The most links that a task closes into trees at a time, in some 100 MB.
 TASK_LINKS = 1_000_000
 
 # The bridges of a large group make up one part in so many of each block.
@@ -27,15 +28,19 @@ _BLOCK_PER_BRIDGES = 16
 # Given the members' other columns, a test of which members, by position, are similar to one member.
 type Comparer = Callable[..., Callable[[int, np.ndarray], np.ndarray]]
 
+# Given members, links between them that connect at least all similar ones of a group.
+type Linker = Callable[[DataFrame], DataFrame]
+
 _LINKS = "source long, target long"
 
 
-def similar_components(members: DataFrame, comparer: Comparer) -> DataFrame:
+def similar_components(members: DataFrame, comparer: Comparer, overflow: Linker | None = None) -> DataFrame:
     """Each `node` that is similar to another of one of its `group`s, with its `component`'s lowest node.
 
     A member's `load` is the share of a task that it takes up. A group that is too large for one is
     cut into blocks, all of which also get the same few members as bridges. That connects a mass of near
     copies in linear time. Whichever members it leaves out then meet every block, so no link is lost.
+    Where those fill several blocks themselves that is quadratic, and the group goes to `overflow` instead.
     """
     members = store(members)
     payload = [name for name in members.columns if name not in ("group", "node", "load")]
@@ -56,6 +61,9 @@ def similar_components(members: DataFrame, comparer: Comparer) -> DataFrame:
         crowd = placed.where("blocks > 1")
         strays = store(_outside_largest(crowd, components(links)))
         heights = store(strays.groupBy("group").agg(_block_count("height")))
+        if overflow and not (tall := heights.where("height > 1")).isEmpty():
+            links = stack(links, overflow(store(salted_join(members, tall, ["group"], "left_semi"))))
+            heights = heights.where("height = 1")
         tiles = stack(
             _tile(strays.join(heights, "group"), 0, _own_block("height"), F.explode(_all_blocks("blocks"))),
             _tile(crowd.join(heights, "group"), 1, F.explode(_all_blocks("height")), _own_block("blocks")),
@@ -64,17 +72,28 @@ def similar_components(members: DataFrame, comparer: Comparer) -> DataFrame:
     return components(links)
 
 
+def link_groups(members: DataFrame, keys: Sequence[str] = ("group",)) -> DataFrame:
+    """A link from every member to the lowest of its group."""
+    lowest = store(members.groupBy(*keys).agg(F.min("node").alias("target")))
+    return salted_join(members.selectExpr(*keys, "node AS source"), lowest, keys).select("source", "target")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Each `node` that is linked to another, with the lowest node of its `component`.
 
-    The links are counted first. Few enough are closed by one task, which saves many small jobs.
+    Every task closes the links that it has into trees. Trees that share a node are then joined by
+    distributed contraction, which has only their roots to work on.
     """
-    links = store(links.where("source <> target").select("source", "target").distinct())
-    if links.count() <= TASK_LINKS:
-        return store(map_partitions(links.coalesce(1), _close_links, "node long, component long"))
-    grouped = store(connected_groups(links))
-    lowest = grouped.groupBy("group").agg(F.min("node").alias("component"))
-    return store(salted_join(grouped, lowest, ["group"]).select("node", "component"))
+    links = links.where("source <> target").select("source", "target").distinct()
+    trees = store(map_partitions(links, _close_links, "node long, root long"))
+    roots = store(trees.groupBy("node").agg(F.min("root").alias("root")))
+    pairs = trees.toDF("node", "source").join(roots.toDF("node", "target"), "node")
+    joints = store(pairs.where("source <> target"))
+    if joints.isEmpty():
+        return roots.toDF("node", "component")
+    merged = store(link_groups(store(connected_groups(joints))).toDF("root", "lowest"))
+    closed = salted_join(roots, merged, ["root"], "left")
+    return store(closed.select("node", F.coalesce("lowest", "root").alias("component")))
 
 
 def _outside_largest(members: DataFrame, connected: DataFrame) -> DataFrame:
@@ -121,15 +140,14 @@ def _connect_tile(tile: tuple, rows: Iterator[tuple], comparer: Comparer) -> Seq
 
 def _close_links(chunks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Hang every root under the lowest root that it is linked to, until links stay within trees."""
-    ends = [np.stack([chunk["source"], chunk["target"]]) for chunk in chunks]
-    if not ends:
-        return
-    nodes, links = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    roots = np.arange(len(nodes))
-    while links.size:
-        np.minimum.at(roots, links.max(0), links.min(0))
-        while not np.array_equal(roots, higher := roots[roots]):
-            roots = higher
-        links = roots[links]
-        links = links[:, links[0] != links[1]]
-    yield {"node": nodes, "component": nodes[roots]}
+    for block in batched(chunks, 1 + TASK_LINKS // CHUNK_ROWS):
+        ends = [np.stack([chunk["source"], chunk["target"]]) for chunk in block]
+        nodes, links = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+        roots = np.arange(len(nodes))
+        while links.size:
+            np.minimum.at(roots, links.max(0), links.min(0))
+            while not np.array_equal(roots, higher := roots[roots]):
+                roots = higher
+            links = roots[links]
+            links = links[:, links[0] != links[1]]
+        yield {"node": nodes, "root": nodes[roots]}

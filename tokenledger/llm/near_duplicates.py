@@ -3,7 +3,8 @@
 Documents with the same set of shingles become one. Bands of MinHash minima put the rest into
 buckets. Within a bucket, only the lowest bits of each minimum are compared, packed into a few
 machine words, and a bit count estimates the similarity. Documents that may be similar by that
-estimate form clusters, and within each cluster the full sets decide.
+estimate form clusters, and within each cluster the full sets decide. Pages of one template form a large
+cluster in which few are linked, so such a cluster is first split by its members' rarest shingles.
 """
 
 import math
@@ -15,14 +16,22 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tokenledger.llm.banding import bands_needed
-from tokenledger.llm.grams import GOLDEN, WHITE_SPACE, bounds_of, gram_hashes, scramble, split_words
-from tokenledger.llm.linking import similar_components
-from tokenledger.llm.tables import doc_id, row_key, store, text_bytes
+from tokenledger.llm.grams import (
+    GOLDEN,
+    WHITE_SPACE,
+    bounds_of,
+    concatenated,
+    gram_hashes,
+    scramble,
+    split_words,
+)
+from tokenledger.llm.linking import components, link_groups, similar_components
+from tokenledger.llm.tables import row_key, store, stored, text_bytes
 from tokenledger.llm.tasks import map_chunks
 from tokenledger.operators.skew import salted_join
 
@@ -150,38 +159,49 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     """Each document's `n_shingles`, the lowest id that links lead to, and whether it is that one, `kept`.
 
     Words are parted by ASCII white space, with A to Z in lower case. A text with fewer words than a
-    shingle has them all as one. A text that is null or has no words is linked with nothing. Rows
-    that share an id are one document, for which a fixed one of their texts stands. Rows without
-    an id are left out.
+    shingle has them all as one. A text that is null or has no words is linked with nothing.
+
+    Repeated rows are one document. Different texts under one id, or under none, are each compared,
+    and their `version` tells them apart. Exactly one document of a class is kept: one without an id
+    only if none has any.
     """
-    texts = docs.select(doc_id(), text_bytes()).where("doc_id IS NOT NULL")
-    sketches = store(_first_by("doc_id", map_chunks(texts, method.sketch, _SKETCH, carry=["doc_id"])))
-    with_words = sketches.where("n_shingles > 0").withColumnRenamed("doc_id", "node")
-    distinct = store(_first_by("digest", with_words))
+    texts = docs.select(row_key(), text_bytes())
+    sketches = store(map_chunks(texts, method.sketch, _SKETCH, carry=["row"]))
+    precedence = F.struct(F.col("row.doc_id").isNull(), "row").alias("precedence")
+    with_words = sketches.where("n_shingles > 0").select(precedence, "*").drop("row")
+    # Being written, the numbers are the same for every reader.
+    distinct = store(_first_by("digest", with_words).withColumn("node", F.monotonically_increasing_id()))
 
     buckets = distinct.select("node", F.explode("bands").alias("group"))
     shared = store(buckets.groupBy("group").count().where("count > 1").select("group"))
     signatures = distinct.select("node", F.lit(1 / BLOCK_SIGNATURES).alias("load"), "signature")
     candidates = salted_join(buckets, shared, ["group"], "left_semi").join(signatures, "node")
-    clusters = similar_components(candidates, method.by_estimate)
-
-    linked = similar_components(_with_full_sets(clusters, distinct, texts, method), method.by_full_sets)
-    classes = distinct.join(linked, "node", "left").select(
-        "digest", F.coalesce("component", "node").alias("lowest")
-    )
-    return (
-        salted_join(sketches.select("digest", "doc_id", "n_shingles"), classes, ["digest"], "left")
-        .select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    clusters = similar_components(candidates, method.by_estimate, overflow=link_groups)
+
+    def link_in_parts(members: DataFrame) -> DataFrame:
+        parts = _split_by_rarest(members, Fraction(str(method.threshold)))
+        return similar_components(parts, method.by_full_sets).toDF("source", "target")
+
+    members = _with_full_sets(clusters, distinct, texts, method)
+    linked = similar_components(members, method.by_full_sets, overflow=link_in_parts)
+    rows, keeper = sketches.select("digest", "row", "n_shingles"), F.coalesce("keeper", "row")
+    classes = salted_join(rows, _keepers(distinct, linked), ["digest"], "left").select(
+        "row.doc_id",
+        "n_shingles",
+        keeper["doc_id"].alias("component_id"),
+        (F.col("row") == keeper).alias("kept"),
+        "row.version",
     )
+    return classes.distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of `docs` but those that their `classes` do not keep. Of repeated rows, one stays."""
+    dropped = store(classes.where("NOT kept").select(F.struct("doc_id", "version").alias("row")))
     return (
-        docs.join(store(classes.where("NOT kept").select("doc_id")), "doc_id", "left_anti")
-        .select("doc_id", row_key(), F.struct("*").alias("document"))
-        .dropDuplicates(["doc_id", "row"])
+        docs.select(row_key(), F.struct("*").alias("document"))
+        .join(dropped, "row", "left_anti")
+        .dropDuplicates(["row"])
         .select("document.*")
     )
 
@@ -191,17 +211,47 @@ def _first_by(key: str, rows: DataFrame) -> DataFrame:
     return rows.groupBy(key).agg(F.min(others).alias("first")).select(key, "first.*")
 
 
+def _keepers(distinct: DataFrame, linked: DataFrame) -> DataFrame:
+    """For the `digest` of each set, the `keeper`: the row of its class that stays."""
+    classes = distinct.join(linked, "node", "left")
+    classes = store(classes.select("digest", "precedence", F.coalesce("component", "node").alias("class")))
+    firsts = store(classes.groupBy("class").agg(F.min("precedence")["row"].alias("keeper")))
+    return salted_join(classes, firsts, ["class"]).select("digest", "keeper")
+
+
 def _with_full_sets(clusters: DataFrame, distinct: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     """The clusters' members with their sets, which are computed again for these few rather than stored."""
 
     def full_sets(chunk: pa.RecordBatch) -> dict:
-        sets = [shingle_set.tobytes() for shingle_set in method.shingle_sets(chunk["text"])]
-        return {"shingles": sets, "own_digest": list(map(xxh3_128_digest, sets))}
+        return {"shingles": [shingle_set.tobytes() for shingle_set in method.shingle_sets(chunk["text"])]}
 
     load = F.greatest(F.lit(1 / BLOCK_SETS), F.least(F.lit(1.0), F.col("n_shingles") / BLOCK_SHINGLES))
     members = clusters.join(distinct, "node").select(
-        F.col("component").alias("group"), "node", load.alias("load"), "signature", "digest"
+        F.col("component").alias("group"), "node", load.alias("load"), "signature", "precedence.row"
     )
-    with_texts = members.join(texts.withColumnRenamed("doc_id", "node"), "node")
-    with_sets = map_chunks(with_texts, full_sets, "shingles binary, own_digest binary", members.columns)
-    return with_sets.where("own_digest = digest").drop("digest", "own_digest")
+    with_texts = members.join(texts, "row").dropDuplicates(["node"])
+    return map_chunks(with_texts, full_sets, "shingles binary", members.drop("row").columns)
+
+
+def _split_by_rarest(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members in smaller groups that part no near duplicates, less those that can have none.
+
+    If a set of n shingles is to reach the threshold with another, they share threshold * n. So, with the
+    rarest first, the first that they share is within the n - ceil(threshold * n) + 1 first of either.
+    """
+
+    def listed(chunk: pa.RecordBatch) -> dict:
+        data, bounds = concatenated(chunk["text"])
+        sizes = np.diff(bounds) // 8
+        reach = sizes + (-sizes * threshold.numerator) // threshold.denominator + 1
+        columns = {"group": chunk["group"], "node": chunk["node"], "reach": reach}
+        repeated = {name: np.repeat(values, sizes) for name, values in columns.items()}
+        return repeated | {"shingle": np.frombuffer(data, np.int64)}
+
+    key, sets = ["group", "shingle"], members.selectExpr("group", "node", "shingles AS text")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.asc_nulls_first("count"), "shingle"))
+    with stored(map_chunks(sets, listed, "group long, node long, reach long, shingle long")) as shingles:
+        counts = store(shingles.groupBy(*key).count().where("count > 1"))
+        placed = salted_join(shingles, counts, key, "left").withColumn("place", place)
+        rarest = store(placed.where("place <= reach AND count > 1").select(*key, "node"))
+    return members.drop("group").join(components(link_groups(rarest, key)).toDF("node", "group"), "node")

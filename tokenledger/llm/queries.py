@@ -109,7 +109,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class, when 85% of three-word shingles in common make a link."""
     method = MinHash(shingle_words=3, threshold=0.85)
-    return find_near_duplicates(read_table(spark, folder, "documents"), method)
+    return find_near_duplicates(read_table(spark, folder, "documents"), method).drop("version")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
