@@ -58,6 +58,12 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, sample, tmp_p
     assert ids_after("source_mixing") in (Counter([1, 1, None, 4]), Counter([1, None, None, 4]))
     assert Counter(row.doc_id for row in index.collect()) == ids_after("source_mixing")
 
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, sample, str(output))
+    documents(spark, [(9, first)]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, folder, str(output))
+
 
 @pytest.mark.parametrize(
     ("stage", "dropped"), [("language_id", {4, 5, 7}), ("near_dedup", {1, 2}), ("decontamination", {3})]
@@ -83,7 +89,7 @@ def test_mixing_takes_odd_rows_unchanged_and_at_most_twice(spark):
 def test_every_odd_row_is_written_as_tokens(spark):
     index = corpus_pipeline.write_tokens(spark, documents(spark, ODD_ROWS), "unused")
     starts, names, sizes = zip(*sorted(rows_of(index, "start", "doc_id", "n_tokens")))
-    assert names == (None, None, 1, 1, 2, 3, 4, 5, 6, 6, 7)
+    assert Counter(names) == Counter(row[0] for row in ODD_ROWS)
     assert starts == (0, *accumulate(sizes[:-1])) and sizes.count(1) == 3
 
 

@@ -3,13 +3,14 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, prose, rows_of, table_rows
-from tokenledger.llm import queries
+from tokenledger.llm import queries, token_files
 from tokenledger.llm.range_coder import MAX_VOCABULARY, DamagedBlock, decode_block, encode_block
 from tokenledger.llm.token_files import read_token_files, write_token_files
 
@@ -62,6 +63,30 @@ def test_odd_documents_come_back_in_order(spark, cluster_like, tmp_path, name):
     assert sorted(read_token_files(spark, path).collect(), key=lambda row: row.start) == expected
 
 
+@pytest.mark.parametrize("special", [True, False])
+@pytest.mark.parametrize(
+    ("token", "is_word_wise"),
+    [("User:", False), ("user:", False), ("<new turn>", False), ("#done.", False), ("<|Sep|>", True)],
+)
+def test_added_tokens_are_encoded_as_in_the_whole_text(token, is_word_wise, special):
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.TRAINING_TOKENIZER))
+    (tokenizer.add_special_tokens if special else tokenizer.add_tokens)([token])
+    text = "hello User: hi user: <new turn> #done. A<|Sep|>Be <|sep|>, end"
+    encoder = token_files._Encoder(tokenizer.to_str())
+    assert encoder.encode(pa.array([text.encode()]))[0].tolist() == tokenizer.encode(text).ids
+    assert (encoder.encode == encoder._by_word) == is_word_wise
+
+
+def test_a_training_order_parts_the_copies_of_a_document(spark, tmp_path):
+    docs = spark.range(0, 400, numPartitions=2).selectExpr("id div 2 AS doc_id", "'text' AS text")
+    tokenizer, orders = queries.tokenizer_file(queries.TRAINING_TOKENIZER), []
+    for path in (f"{tmp_path}/first", f"{tmp_path}/again"):
+        write_token_files(docs, path, tokenizer, end_id=1, shuffle_seed=7)
+        orders.append([row.doc_id for row in read_token_files(spark, path).orderBy("start").collect()])
+    assert orders[0] == orders[1] and sorted(orders[0]) == [number // 2 for number in range(400)]
+    assert np.count_nonzero(np.diff(orders[0]) == 0) < 6
+
+
 def test_no_documents_make_an_empty_dataset_that_is_never_overwritten(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path / "tokens"), queries.tokenizer_file("word_bpe_49k.json"), 1
     write_token_files(*arguments)

@@ -1,6 +1,6 @@
 """A corpus as compressed token ids, in files that a training job reads in order or at random.
 
-A dataset is a folder with one file per *shard*, a range of document ids. A file holds blocks of
+A dataset is a folder with one file per *shard*, a range of documents. A file holds blocks of
 whole documents, each a frame of `range_coder` that can be decoded by itself. Uncompressed Parquet
 is the container: it keeps the index beside the frames, and lets Spark's commit protocol see to it
 that a retried task leaves no half or double shard. Its columns are:
@@ -11,6 +11,8 @@ that a retried task leaves no half or double shard. Its columns are:
     frame             the coded ids
 """
 
+import json
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -34,22 +36,45 @@ BLOCK_IDS = 2**21
 # A worker forgets the words that it has encoded when it has this many, or this many ids: some 200 MB.
 _REMEMBERED_WORDS, _REMEMBERED_IDS = 1_300_000, 2**23
 
-# A tokenizer that pays any attention to white space or capitals, or that merges punctuation into
-# words, encodes this differently word by word.
-_PROBE = "  It's a\ttest:  Of THE 12 34\n\nwhite-space, in\r\nNew York. Mr. Li said, etc. inc. . ! \v\f"
+# The steps, in the tokenizers library's format, of a tokenizer that is known to ignore capitals and the
+# kind of white space, and to part punctuation from letters.
+_WORD_WISE_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# Added tokens are matched before those steps. Splitting words, or `_fewer_spellings`, could make or break
+# one that has white space, begins with a letter, or ends with a comma or a full stop.
+_FRAGILE_TOKEN = re.compile(r"\s|\A[A-Za-z]|[.,]\Z")
 
 _BLOCKS = "shard int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, frame binary"
 _DOCUMENTS = "shard int, doc_id long, offset long, n_tokens long, ids_crc32 long"
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_ids: int = BLOCK_IDS
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int,
+    block_ids: int = BLOCK_IDS,
+    shuffle_seed: int | None = None,
 ) -> None:
     """Tokenize every text, append `end_id`, and write the ids to a new dataset, by ascending `doc_id`.
 
     `tokenizer_file` is in the JSON format of the tokenizers library, which adds no special tokens
     here. A block ends with the document that brings it to `block_ids`, so no text is cut.
 
+    With a `shuffle_seed` the rows are instead in a training order, in which copies of a document lie
+    apart. It is drawn from each row's place in `docs`, which should therefore be read from files.
+
     A null text is empty, and becomes `end_id` alone. Rows that share an id are all written, in a
     fixed order; rows without one come first. No rows make an empty dataset. It is an error if
     `path` exists.
@@ -59,6 +84,9 @@ def write_token_files(
     # The input partition parts a mass of identical rows, whose order among themselves is no matter.
     rows = docs.select(doc_id(), text_bytes(), F.spark_partition_id().alias("origin"))
     order = ["doc_id", F.xxhash64("text"), "origin"]
+    if shuffle_seed is not None:
+        lot = F.xxhash64(F.lit(shuffle_seed), F.monotonically_increasing_id())
+        rows, order = rows.withColumn("origin", lot), ["origin"]
     shards = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("origin")
     blocks = map_partitions(shards, encode, _BLOCKS)
     # Rows are large, so the writer must look at the size of its buffers after each one.
@@ -94,9 +122,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._forget()
-        probe = pa.array([_PROBE.encode()])
-        is_word_wise = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
-        self.encode = self._by_word if is_word_wise else self._by_text
+        self.encode = self._by_word if _is_word_wise(json.loads(definition)) else self._by_text
 
     def _by_text(self, texts: pa.BinaryArray) -> list[np.ndarray]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in strings(texts))
@@ -131,6 +157,17 @@ class _Encoder:
         return numbers
 
 
+def _is_word_wise(definition: dict) -> bool:
+    """Whether a tokenizer's definition proves that it encodes a text as it does the text's words."""
+    steps = [
+        step
+        for stage, listing in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))
+        for step in (definition.get(stage) or {}).get(listing, [definition.get(stage)])
+    ]
+    is_fragile = any(_FRAGILE_TOKEN.search(token["content"]) for token in definition.get("added_tokens", ()))
+    return steps == _WORD_WISE_STEPS and not is_fragile and not definition["model"].get("dropout")
+
+
 def _fewer_spellings(texts: pa.BinaryArray) -> pa.BinaryArray:
     """Lower the capital that opens a word, and set off the comma or full stop that ends one.
 
