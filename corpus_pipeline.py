@@ -5,6 +5,7 @@ tables. All but the last return documents again, with whatever columns these had
 give none out.
 """
 
+import json
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,14 @@ from tokenledger.sources.scratch import new_folder
 # A document stays if it is nearer to a language than half the greatest possible distance.
 MIN_LANGUAGE_SCORE = 0.5
 
+TRAINING_ORDER_SEED = 0
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that resemble a language of the labelled ones, whether labelled themselves or not.
 
     Texts that are null or have no letter go. If nothing is labelled, there is no ground to reject others.
+    Each row is judged by its own text, so repeated rows and shared or missing ids make no difference.
     """
     if profiles := learn_profiles(docs):
         return keep_identified(docs, profiles, MIN_LANGUAGE_SCORE)
@@ -37,20 +41,24 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of near duplicates, and one of repeated rows.
 
-    Documents without words or without an id are in no group, and stay.
+    Documents without words are in no group, and stay. Different texts under one id, or under none, are
+    different documents. One without an id gives way to any near duplicate that has one.
     """
     return drop_near_duplicates(docs, find_near_duplicates(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more comes from the benchmark. Those without words stay."""
+    """Drop the documents of which a twentieth or more comes from the benchmark.
+
+    Those without words stay. Repeated rows stay or go together, and texts that share an id are each judged.
+    """
     return drop_contaminated(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to twice, under its own id, so that the sources reach their weights.
 
-    Documents without a source are one more source.
+    Documents without a source are one more source. Every row is drawn by itself, repeated or not.
     """
     return mixed_documents(docs, mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS)))
 
@@ -58,10 +66,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files to the cluster's shared folder, and return their index, which names the `dataset`.
 
-    Every row is written, a null text as the end-of-document id alone.
+    Every row is written, a null text as the end-of-document id alone. The order is shuffled, so that a
+    model does not meet the copies of a document one after the other.
     """
-    path = new_folder(spark, "tokens")
-    write_token_files(docs, path, tokenizer_file(TRAINING_TOKENIZER), END_OF_DOCUMENT)
+    path, tokenizer = new_folder(spark, "tokens"), tokenizer_file(TRAINING_TOKENIZER)
+    write_token_files(docs, path, tokenizer, END_OF_DOCUMENT, shuffle_seed=TRAINING_ORDER_SEED)
     return read_token_files(spark, path, with_ids=False).withColumn("dataset", F.lit(path))
 
 
@@ -79,10 +88,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each result is written as Parquet under `output`, by default a new folder in the cluster's shared
     one, and read back for the next stage. A run into the same `output` resumes after the stages
-    that had finished.
+    that had finished, and is refused if its input or settings are not those that they had.
     """
     output = output or new_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
+    _claim(spark, output, _describe_run(spark, sf_dir))
     for name, stage in STAGES:
         attempts = (f"{output}/{name}/attempt-{number}" for number in count(1))
         # What a failed attempt left behind is passed over, never read or removed.
@@ -93,5 +103,21 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def _describe_run(spark: SparkSession, sf_dir: str) -> str:
+    """What the results depend on: where the input tables are, the state of their files, and the settings."""
+    paths = (files.qualify(spark, f"{sf_dir}/{table}.parquet") for table in ("documents", "benchmark"))
+    settings = MIN_LANGUAGE_SCORE, SOURCE_WEIGHTS, TRAINING_TOKENIZER, END_OF_DOCUMENT, TRAINING_ORDER_SEED
+    inputs = {path: files.fingerprint(spark, path) for path in paths}
+    return json.dumps({"inputs": inputs, "stages": [name for name, _ in STAGES], "settings": settings})
+
+
+def _claim(spark: SparkSession, output: str, description: str) -> None:
+    note = f"{output}/_run.json"
+    if not (earlier := files.read_note(spark, note)):
+        files.write_note(spark, note, description)
+    elif earlier != description:
+        raise ValueError(f"{output} holds a run with other input or settings: {earlier}")
+
+
 def _is_finished(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_SUCCESS")
