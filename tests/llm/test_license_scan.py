@@ -1,6 +1,7 @@
 """The license scan, against containment computed by brute force."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,16 @@ from tokenledger.llm.banding import bands_needed
 from tokenledger.llm.license_notices import NOTICES
 from tokenledger.llm.license_scan import find_licenses
 
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
+# Where Debian and its relatives keep the full texts of common licenses, and the license of each file.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+FULL_TEXTS = {
+    **{name: name for name in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()},
+    **{name: f"{name}.0" for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()},
+    **{"Artistic": "Artistic-1.0-Perl", "BSD": "BSD-3-Clause"},
+}
+
 
 def shingles(text: str | None) -> set[tuple]:
     parts = re.findall(r"[^\W_]+", (text or "").lower())
@@ -17,12 +28,23 @@ def shingles(text: str | None) -> set[tuple]:
 
 
 def brute_force(rows, notices=NOTICES) -> list[tuple]:
-    found = (
-        (name, license, max(len(shingles(text) & shingles(each)) / len(shingles(each)) for each in wordings))
-        for name, text in rows
-        for license, wordings in notices.items()
-    )
-    return in_order({match for match in found if match[2] >= 0.8})
+    templates, best = [(name, shingles(each)) for name, wordings in notices.items() for each in wordings], {}
+    for doc_id, present in ((doc_id, shingles(text)) for doc_id, text in rows):
+        matches = [
+            (name, present & wanted, len(wanted - present))
+            for name, wanted in templates
+            if len(present & wanted) / len(wanted) >= (0.8 if len(wanted) >= 20 else 1)
+        ]
+        for name, found, missed in matches:
+            rivals = (other for _, other, lacking in matches if len(other) - lacking > len(found) - missed)
+            if all(len(found - other) > missed for other in rivals):
+                best[doc_id, name] = max(best.get((doc_id, name), 0), len(found) / (len(found) + missed))
+    return in_order((*key, containment) for key, containment in best.items())
+
+
+def licenses_of(spark, texts: list[str]) -> list[set[str]]:
+    found = rows_of(find_licenses(documents(spark, enumerate(texts))), "doc_id", "license")
+    return [{name for doc_id, name in found if doc_id == place} - {RESERVED} for place in range(len(texts))]
 
 
 @pytest.mark.parametrize(("similarity", "rows"), [(0.125, 1), (0.5, 2), (0.8, 6)])
@@ -55,6 +77,32 @@ def test_edited_notices_match_down_to_the_threshold_over_several_passes(spark, m
     assert len(brute_force(rows, notices)) == 10
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system has no full license texts")
+def test_a_full_text_is_its_own_license_and_none_that_it_mentions(spark):
+    names = [name for name in FULL_TEXTS if (SYSTEM_LICENSES / name).exists()]
+    texts = [(SYSTEM_LICENSES / name).read_text() for name in names]
+    assert licenses_of(spark, texts) == [{FULL_TEXTS[name]} for name in names]
+
+
+def test_headers_tags_and_statements_keep_their_version_and_mentions_are_none(spark):
+    header = """ * Frob is free software: you may redistribute it and/or modify it under the terms of the
+        * GNU {} Public License as published by the Free Software Foundation, either version {} of the
+        * License, or (at your option) any later version. Frob is distributed in the hope that it helps."""
+    two_clauses = re.sub(r"\d\.", "*", NOTICES["BSD-2-Clause"][-2])
+    cases = {
+        header.format("General", 2): {"GPL-2.0"},
+        header.format("Lesser General", 2.1): {"LGPL-2.1"},
+        header.format("Affero General", 3) + header.format("General", 2): {"AGPL-3.0", "GPL-2.0"},
+        two_clauses: {"BSD-2-Clause"},
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": {"LGPL-2.1"},
+        "SPDX-License-Identifier: MPL-2.0 SPDX-License-Identifier: BSD-3-Clause": {"MPL-2.0", "BSD-3-Clause"},
+        "It is available under the GNU General Public License.": {"GPL"},
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0": {"CC-BY-NC-SA-4.0"},
+        "We compare the GNU General Public License, version 3, with the MIT License and CC BY 4.0.": set(),
+    }
+    assert licenses_of(spark, list(cases)) == list(cases.values())
+
+
 def test_a_template_needs_a_whole_shingle(spark):
     with pytest.raises(ValueError, match="at least 3 words"):
         find_licenses(documents(spark, []), {"MIT": ["MIT License"]})

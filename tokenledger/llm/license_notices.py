@@ -1,46 +1,149 @@
-"""The notices that the license scan looks for unless it is given others."""
+"""The notices that the license scan looks for unless it is given others.
 
-# SPDX identifiers, each with the customary wordings by which a text declares that license.
-NOTICES = {
+A license is declared by its SPDX tag, by a statement that a work is under it, by its standard header,
+or by its text. Its name alone is a mere mention. The wordings are those of the public licenses. Short
+licenses are given whole, and long ones by the opening that every copy of them has.
+"""
+
+# SPDX identifiers, each with the names by which a statement calls that license.
+_NAMES = {
+    "MIT": ("MIT License",),
+    "ISC": ("ISC License",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
+    "MPL-2.0": ("Mozilla Public License Version 2.0", "Mozilla Public License, v. 2.0"),
+    "Artistic-1.0-Perl": (),
+    "Unlicense": (),
+    "CC0-1.0": ("CC0 1.0",),
+}
+
+# The GNU licenses: the title and the version of each.
+_GNU = {
+    "GPL-1.0": ("GNU General Public License", "1"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GFDL-1.2": ("GNU Free Documentation License", "1.2"),
+    "GFDL-1.3": ("GNU Free Documentation License", "1.3"),
+}
+
+# The Creative Commons licenses: the short and the long form of their conditions.
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+# What comes before a license's name in a statement.
+_DECLARATIONS = ("under", "under the", "under a", "terms of the")
+
+_GNU_HEADER = """is free software; you can redistribute it and/or modify it under the terms of the {0} as
+published by the Free Software Foundation; either version {1} of the License, or (at your option) any later
+version."""
+_GNU_SINGLE_VERSION = "terms of the {0} as published by the Free Software Foundation, version {1}"
+_GFDL_HEADER = """Permission is granted to copy, distribute and/or modify this document under the terms of the
+{0}, Version {1} or any later version published by the Free Software Foundation"""
+_GNU_OPENING = """{0} Version {1}, {2} Copyright (C) {3} Free Software Foundation, Inc. Everyone is permitted
+to copy and distribute verbatim copies of this license document, but changing it is not allowed."""
+
+# The date and the copyright years at the head of each GNU license.
+_GNU_DATES = {
+    "GPL-1.0": ("February 1989", "1989"),
+    "GPL-2.0": ("June 1991", "1989, 1991"),
+    "GPL-3.0": ("29 June 2007", "2007"),
+    "LGPL-2.0": ("June 1991", "1991"),
+    "LGPL-2.1": ("February 1999", "1991, 1999"),
+    "LGPL-3.0": ("29 June 2007", "2007"),
+    "AGPL-3.0": ("19 November 2007", "2007"),
+    "GFDL-1.2": ("November 2002", "2000, 2001, 2002"),
+    "GFDL-1.3": ("3 November 2008", "2000, 2001, 2002, 2007, 2008"),
+}
+
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met: 1. Redistributions of source code must retain the above
+copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must
+reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution. {} THIS SOFTWARE IS PROVIDED BY THE"""
+_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be
+used to endorse or promote products derived from this software without specific prior written permission."""
+
+# The standard headers and texts of the other licenses.
+_TEXTS = {
     "MIT": (
-        "under the MIT License",
-        "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-        'and associated documentation files (the "Software"), to deal in the Software without restriction',
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+        associated documentation files (the "Software"), to deal in the Software without restriction,
+        including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
+        and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+        subject to the following conditions: The above copyright notice and this permission notice shall be
+        included in all copies or substantial portions of the Software.""",
     ),
+    "ISC": (
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without
+        fee is hereby granted, provided that the above copyright notice and this permission notice appear in
+        all copies.""",
+    ),
+    "BSD-2-Clause": (_BSD.format(""),),
+    "BSD-3-Clause": (_BSD.format(_BSD_THIRD_CLAUSE),),
     "Apache-2.0": (
-        "Apache License, Version 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
-        "www.apache.org/licenses/LICENSE-2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at""",
+        """TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION 1. Definitions. "License" shall mean
+        the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9
+        of this document.""",
     ),
-    "BSD-2-Clause": (
-        "BSD 2-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met",
+    "MPL-1.1": (
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+        you may not use this file except in compliance with the License.""",
+        """MOZILLA PUBLIC LICENSE Version 1.1 1. Definitions. 1.0.1. "Commercial Use" means distribution or
+        otherwise making the Covered Code available to a third party.""",
     ),
-    "BSD-3-Clause": (
-        "BSD 3-Clause License",
-        "nor the names of its contributors may be used to endorse or promote products derived from this "
-        "software without specific prior written permission",
+    "MPL-2.0": (
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+        the MPL was not distributed with this file, You can obtain one at""",
+        """Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal
+        entity that creates, contributes to the creation of, or owns Covered Software.""",
+    ),
+    "Artistic-1.0-Perl": (
+        """The "Artistic License" Preamble The intent of this document is to state the conditions under which
+        a Package may be copied, such that the Copyright Holder maintains some semblance of artistic control
+        over the development of the package""",
+    ),
+    "Unlicense": (
+        """This is free and unencumbered software released into the public domain. Anyone is free to copy,
+        modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
+        compiled binary, for any purpose, commercial or non-commercial, and by any means.""",
+    ),
+    "CC0-1.0": (
+        """Statement of Purpose The laws of most jurisdictions throughout the world automatically confer
+        exclusive Copyright and Related Rights (defined below) upon the creator and subsequent owner(s)""",
     ),
-    "ISC": (
-        "under the ISC License",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
-        "fee is hereby granted",
-    ),
-    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
-    "GPL-2.0": ("GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0"),
-    "GPL-3.0": ("GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0"),
-    "GPL": ("terms of the GNU General Public",),
-    "LGPL": ("GNU Lesser General Public License",),
-    "AGPL": ("GNU Affero General Public License",),
-    "CC0-1.0": ("CC0 1.0 Universal",),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0", "Attribution-NonCommercial-ShareAlike 4.0"),
-    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0", "Attribution-NonCommercial-NoDerivatives 4.0"),
-    "Unlicense": ("This is free and unencumbered software released into the public domain",),
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved",),
 }
+
+
+def _statements(*names: str) -> list[str]:
+    return [f"{declaration} {name}" for name in names for declaration in _DECLARATIONS]
+
+
+def _notices() -> dict[str, tuple[str, ...]]:
+    wordings = {name: [*_statements(*names), *_TEXTS.get(name, ())] for name, names in _NAMES.items()}
+    for short, long in _CREATIVE_COMMONS.items():
+        wordings[f"CC-{short}-4.0"] = _statements(f"CC {short} 4.0", f"Creative Commons {long} 4.0")
+    for name, (title, version) in _GNU.items():
+        headers = (_GFDL_HEADER,) if name.startswith("GFDL") else (_GNU_HEADER, _GNU_SINGLE_VERSION)
+        texts = [text.format(title, version, *_GNU_DATES[name]) for text in (*headers, _GNU_OPENING)]
+        wordings[name] = [*_statements(f"{title}, version {version}", f"{title} v{version}"), *texts]
+
+    tagged = {name: (*texts, f"SPDX-License-Identifier: {name}") for name, texts in wordings.items()}
+    without_version = {name.split("-")[0]: tuple(_statements(title)) for name, (title, _) in _GNU.items()}
+    return tagged | without_version | {"LicenseRef-All-Rights-Reserved": ("All rights reserved",)}
+
+
+NOTICES = _notices()

@@ -23,6 +23,9 @@ WINDOW_SHINGLES = 8
 PIECE_SHINGLES = 4
 _STRIDE = WINDOW_SHINGLES - PIECE_SHINGLES + 1
 
+# A template with fewer shingles must be there in full, as any word of it may be the name or the version.
+VERBATIM_SHINGLES = 20
+
 # The most template text whose index is broadcast. More templates take further passes over the corpus.
 PASS_CHARACTERS = 250_000
 
@@ -45,6 +48,10 @@ def find_licenses(
     to reach `min_containment` is overlooked with at most `miss_probability`. More `band_rows` retrieve
     fewer false candidates, and need many more bands where a template is short.
 
+    Related licenses share most of their wording, so a passage often matches several. The template with the
+    most shingles found, less those missed, explains it best. Another one counts beside it only if the text
+    has more shingles of that one alone than it lacks of it.
+
     Null and empty texts have no license. Rows that share an id, or have none, are reported together.
     A template of fewer than three words is an error.
     """
@@ -52,15 +59,34 @@ def find_licenses(
         _scan(docs, templates, Fraction(str(min_containment)), band_rows, miss_probability)
         for templates in _passes(notices)
     ]
+    found, missed = F.size("found"), F.col("size") - F.size("found")
+    match = F.struct((missed - found).alias("rank"), "near_word", "license", "size", "found")
     best = F.min(F.struct((-F.col("containment")).alias("rank"), "containment", "near_word"))
     return (
         stack(*passes)
+        .groupBy("doc_id", "license", "wording")
+        .agg(F.min(match).alias("match"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("match").alias("matches"))
+        .select("doc_id", F.inline(F.filter("matches", lambda one: ~_is_explained(one, "matches"))))
+        .withColumn("containment", found / F.col("size"))
         .groupBy("doc_id", "license")
         .agg(best.alias("best"))
         .select("doc_id", "license", "best.containment", "best.near_word")
     )
 
 
+def _is_explained(match: Column, matches: str) -> Column:
+    """Whether a better one of a document's matches, at most one for each template, accounts for it."""
+    missed = match["size"] - F.size(match["found"])
+
+    def explains(other: Column) -> Column:
+        own = F.size(F.array_except(match["found"], other["found"]))
+        return (other["rank"] < match["rank"]) & (own <= missed)
+
+    return F.exists(matches, explains)
+
+
 def _passes(notices: Mapping[str, Sequence[str]]) -> Iterator[list[tuple[str, str]]]:
     templates, characters = [], 0
     for name, wordings in notices.items():
@@ -103,11 +129,12 @@ def _scan(
         .select("doc_id", "template", "start", F.slice("words", first + 1, last - first).alias("words"))
         .distinct()
     )
+    expected = templates.selectExpr("template", "license", "xxhash64(words) AS wording", "shingles", "needed")
     return (
-        retrieved.join(F.broadcast(templates.select("template", "license", "shingles", "needed")), "template")
-        .withColumn("found", F.size(F.array_intersect("shingles", _shingles())))
-        .where("found >= needed")
-        .selectExpr("doc_id", "license", "found / size(shingles) AS containment", "start AS near_word")
+        retrieved.join(F.broadcast(expected), "template")
+        .withColumn("found", F.array_intersect("shingles", _shingles()))
+        .where("size(found) >= needed")
+        .selectExpr("doc_id", "license", "wording", "found", "size(shingles) AS size", "start AS near_word")
     )
 
 
@@ -115,13 +142,14 @@ def _templates(docs: DataFrame, wordings: list[tuple[str, str]], share: Fraction
     """Each template with the shingles `needed` for a match, and the `piece` that these keep intact."""
     names, texts = (F.lit(list(values)) for values in zip(*wordings))
     size = F.size("shingles")
+    most = F.ceil(size.cast("long") * share.numerator / share.denominator)
     unbroken = F.ceil(F.col("needed") / (size - F.col("needed") + 1))
     return (
         docs.sparkSession.range(1, numPartitions=1)
         .select(F.posexplode(texts).alias("template", "text"))
         .select("template", F.get(names, "template").alias("license"), _words().alias("words"))
         .withColumns({"hashes": _shingle_hashes(), "shingles": F.array_distinct(_shingles())})
-        .withColumn("needed", F.ceil(size.cast("long") * share.numerator / share.denominator))
+        .withColumn("needed", F.when(size < VERBATIM_SHINGLES, size).otherwise(most))
         .withColumn("piece", F.least(unbroken, F.lit(PIECE_SHINGLES)).cast("int"))
     )
 
