@@ -1,11 +1,13 @@
 """The Voronoi join, against scoring every pair."""
 
 import math
+from operator import mul
 
 import numpy as np
+import pytest
 
 from tests.llm.corpus import in_order, rows_of
-from tokenledger.llm import nearest
+from tokenledger.llm import nearest, queries
 from tokenledger.llm.nearest import top_inner_products
 
 
@@ -14,14 +16,14 @@ def vectors(spark, rows):
     return frame.selectExpr("*", "'clash' AS cell", "'clash' AS group", "'clash' AS score")
 
 
-def brute_force(queries, rows, k: int) -> list[tuple]:
+def brute_force(queries, rows, k: int, zero=0.0) -> list[tuple]:
     matches = []
     for query_id, query in queries:
         scored = [
-            (-sum(x * y for x, y in zip(query, other)), name) for name, other in rows if name != query_id
+            (-sum(map(mul, query, other), zero), name) for name, other in rows if name != query_id
         ]
         best = enumerate(sorted(scored)[:k], 1)
-        matches += [(query_id, rank, name, 0.0 - negated) for rank, (negated, name) in best]
+        matches += [(query_id, rank, name, 0 - negated) for rank, (negated, name) in best]
     return in_order(matches)
 
 
@@ -56,3 +58,14 @@ def test_odd_vectors(spark):
     assert rows_of(top_inner_products(everything, everything, 5)) == brute_force(usable[:4], usable, 5)
     assert top_inner_products(everything, vectors(spark, []), 5).isEmpty()
     assert top_inner_products(vectors(spark, unusable), everything, 5).isEmpty()
+
+
+def test_the_query_is_exact_beyond_the_digits_of_a_double(spark, tmp_path):
+    rows = [(name, [1e6, (1 + name * 7 % 11) / 256]) for name in range(60)] + [(61, [-1e9, 0.0])]
+    vectors(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    steps = [(name, [math.floor(256 * x) for x in vector]) for name, vector in rows]
+    assert rows_of(queries.nearest_vectors(spark, tmp_path)) == brute_force(steps[::50], steps, 5, zero=0)
+
+    vectors(spark, [(62, [1e9, 0.0])]).write.mode("append").parquet(f"{tmp_path}/embeddings.parquet")
+    with pytest.raises(Exception, match="a score is too large"):
+        queries.nearest_vectors(spark, tmp_path).collect()

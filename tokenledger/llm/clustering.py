@@ -18,10 +18,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenledger.llm.nearest import is_finite
+from tokenledger.llm.nearest import in_steps, is_finite
 from tokenledger.llm.tables import store, stored
 from tokenledger.llm.tasks import map_chunks, map_partitions
 
@@ -102,13 +102,8 @@ def quantised(embeddings: DataFrame, dimensions: int, steps: int) -> DataFrame:
     An embedding that is null, has another number of dimensions, or has a component that is null or not
     finite is left out. A component that is too large for a bigint is an error.
     """
-
-    def step(component: Column) -> Column:
-        scaled, refusal = steps * component.cast("double"), F.raise_error("a component is too large")
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(refusal)
-
     usable = embeddings.where((F.size("embedding") == dimensions) & is_finite("embedding"))
-    return usable.select(F.col("vec_id").cast("long"), F.transform("embedding", step).alias("vector"))
+    return usable.select(F.col("vec_id").cast("long"), in_steps("embedding", steps).alias("vector"))
 
 
 def cluster_vectors(vectors: DataFrame, k: int, iterations: int, seed: int = 0) -> Clustering:

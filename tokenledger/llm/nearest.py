@@ -8,13 +8,16 @@ which is solved in tiles of bounded size. The pivots decide the cost, and never
 
 import math
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import partial
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tokenledger.llm.tables import store
 from tokenledger.llm.tasks import map_chunks
@@ -32,31 +35,45 @@ _FITTING_PASSES = 5
 # Bounds are loosened by this share of the vectors' length, which far exceeds any rounding error.
 _SLACK = 1e-6
 
+_WIDE_INTEGER = pa.decimal128(38, 0)
+
 
 def is_finite(vector: Column | str) -> Column:
     """Whether a vector is there, and has only finite components."""
     return F.coalesce(F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf), F.lit(False))
 
 
+def in_steps(vector: Column | str, steps: int) -> Column:
+    """A finite vector as the integers floor(steps * x). One that is too large for a bigint is an error."""
+
+    def floored(component: Column) -> Column:
+        scaled, refusal = steps * component.cast("double"), F.raise_error("a component is too large")
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(refusal)
+
+    return F.transform(vector, floored)
+
+
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, skip_own: bool = True) -> DataFrame:
     """For each `query_id`, the `k` rows of `vectors` with the highest `score`, or all if fewer.
 
     Both sides have a `vec_id` and an `embedding`. `rank` counts from 1, and ties go to the smaller
-    `vec_id`. With `skip_own`, a query does not find vectors of its own id. Scores are doubles, so
-    those of integer vectors are exact up to 2^53.
+    `vec_id`. With `skip_own`, a query does not find vectors of its own id. If both sides are integer
+    vectors, scores are exact bigints, and a result that is too large for one is an error.
 
     Rows without an id, and vectors that are null or hold a null or non-finite component, take no
     part. Shorter vectors, empty ones too, are filled up with zeros. Repeated rows of `vectors` are
     each a candidate; of queries that share an id, the smallest vector is used.
     """
     spark = vectors.sparkSession
-    vectors = _usable(vectors)
-    queries = store(_usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+    components = (side.schema["embedding"].dataType.elementType for side in (queries, vectors))
+    kind = "long" if all(isinstance(component, IntegralType) for component in components) else "double"
+    vectors = _usable(vectors, kind)
+    queries = store(_usable(queries, kind).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     (n_vectors, width), (n_queries, query_width) = (
         side.agg(F.count("*"), F.max(F.size("embedding"))).first() for side in (vectors, queries)
     )
     if not n_vectors or not n_queries:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return spark.createDataFrame([], f"query_id long, rank int, vec_id long, score {kind}")
 
     pivots = _fit_pivots(vectors, n_vectors, max(width, query_width, 1), k)
     place = partial(_place_in_cells, pivots=pivots)
@@ -65,12 +82,14 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, skip_own:
 
     solve = partial(_solve_tile, width=pivots.shape[1], k=k, skip_own=skip_own)
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    tile_score = "decimal(38,0)" if kind == "long" else kind
     return (
         _tiles(queries, cells, spark.sparkContext.broadcast(summary))
         .groupBy("group", "query_block", "vector_block")
-        .applyInArrow(lambda tile: solve(tile), "query_id long, vec_id long, score double")
+        .applyInArrow(lambda tile: solve(tile), f"query_id long, vec_id long, score {tile_score}")
         .select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
+        .withColumn("score", F.coalesce(F.col("score").try_cast(kind), F.raise_error("a score is too large")))
     )
 
 
@@ -133,8 +152,8 @@ class _Summary:
         return scores[:, [-self.k]]
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+def _usable(rows: DataFrame, kind: str) -> DataFrame:
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{kind}>"))
     return typed.where(F.col("vec_id").isNotNull() & is_finite("embedding"))
 
 
@@ -218,10 +237,32 @@ def _solve_tile(tile: pa.Table, width: int, k: int, skip_own: bool) -> pa.Table:
     if skip_own:
         scores[query_ids[:, None] == vector_ids] = -np.inf
 
+    is_integer = pa.types.is_integer(tile["embedding"].type.value_type)
+    # Below 2^53 every product and sum of integers is exact in a double.
+    if is_integer and width * np.abs(matrix).max() ** 2 >= 2**53:
+        errors = np.abs(matrix[is_query]) @ np.abs(matrix[~is_query]).T * (width + 2) * 2.0**-52
+        return _rescored(tile.filter(is_query), tile.filter(~is_query), scores - errors, scores + errors, k)
+
     best = scores > -np.inf
     if len(vector_ids) > k:
         lowest = np.partition(scores, -k, axis=1)[:, [-k]]
         tied = scores == lowest
         best &= (scores > lowest) | (tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= k))
     row, column = np.nonzero(best)
-    return pa.table({"query_id": query_ids[row], "vec_id": vector_ids[column], "score": scores[row, column]})
+    found = scores[row, column]
+    found = pa.array(found.astype(np.int64)).cast(_WIDE_INTEGER) if is_integer else found
+    return pa.table({"query_id": query_ids[row], "vec_id": vector_ids[column], "score": found})
+
+
+def _rescored(queries: pa.Table, vectors: pa.Table, least: np.ndarray, most: np.ndarray, k: int) -> pa.Table:
+    """Each query's best `k` in unbounded integers, among the vectors whose score could be that high."""
+    embeddings, matches = vectors["embedding"].to_pylist(), []
+    for query, lows, highs in zip(queries.to_pylist(), least, most):
+        finalists = np.flatnonzero((highs >= np.sort(lows)[-k:].min(initial=np.inf)) & (highs > -np.inf))
+        exact = sorted((-sum(map(mul, query["embedding"], embeddings[place])), place) for place in finalists)
+        matches += [
+            {"query_id": query["vec_id"], "vec_id": vectors["vec_id"][place], "score": Decimal(-negated)}
+            for negated, place in exact[:k]
+        ]
+    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": _WIDE_INTEGER})
+    return pa.Table.from_pylist(matches, schema)

@@ -17,7 +17,7 @@ from tokenledger.llm.language import identify_language, learn_profiles
 from tokenledger.llm.license_scan import find_licenses
 from tokenledger.llm.mixing import cycling_weights, mix_sources
 from tokenledger.llm.near_duplicates import MinHash, find_near_duplicates
-from tokenledger.llm.nearest import is_finite, top_inner_products
+from tokenledger.llm.nearest import in_steps, is_finite, top_inner_products
 from tokenledger.llm.quality_rules import apply_quality_rules
 from tokenledger.llm.repeats import remove_repeats
 from tokenledger.llm.secret_scan import FORMS, find_secrets
@@ -88,11 +88,9 @@ def token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = No
 
 def nearest_vectors(spark: SparkSession, folder: str, k: int = 5, query_every: int = 50) -> DataFrame:
     """The best matches of every fiftieth embedding among all others, in steps of 1/256."""
-    steps = F.transform("embedding", lambda component: F.floor(256 * component.cast("double")))
     vectors = read_table(spark, folder, "embeddings").where(is_finite("embedding"))
-    vectors = vectors.select("vec_id", steps.alias("embedding"))
-    matches = top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
-    return matches.withColumn("score", F.col("score").try_cast("long"))
+    vectors = vectors.select("vec_id", in_steps("embedding", 256).alias("embedding"))
+    return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
