@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, rows_of, table_rows
 from tokenledger.llm import queries
-from tokenledger.llm.secret_scan import find_secrets, window_entropies
+from tokenledger.llm.secret_scan import CHARACTER_CLASSES, find_secrets, window_entropies
 
 HEX = "9f86d081884c7d659a2feaa0c55ad015"
 RANDOM = "q8Zr1LwX5vTn3KbY7mCj0PdG6sHf2AeU"
@@ -51,6 +52,38 @@ def test_the_allow_list_never_hides_a_known_form(spark):
     assert [span.kind for span in found.secrets] == ["hex", "entropy_base64"] and found.n_allowed == 1
 
 
+def test_an_allowed_part_of_a_path_does_not_hide_the_key_beside_it(spark):
+    texts = [f"https://host/example/{RANDOM}", f"https://host/{RANDOM}EXAMPLE"]
+    beside, within = find_secrets(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [texts[0][start:end] for _, start, end in beside.secrets] == [f"/{RANDOM}"]
+    assert (within.secrets, within.n_allowed) == ([], 1)
+
+
+def test_entropy_spans_equal_measuring_every_window_afresh(spark):
+    def spans_of(text: str) -> list[tuple]:
+        spans, covered = [], set()
+        for kind, alphabet, window, min_bits in CHARACTER_CLASSES:
+            marks = [" "] * len(text)
+            for run in re.finditer(f"[{alphabet}]+", text):
+                is_mixed = re.search("[0-9]", run[0]) and re.search("[A-Za-z]", run[0])
+                for start in range(run.start(), run.end() - window + 1) if is_mixed else ():
+                    shares = [count / window for count in Counter(text[start : start + window]).values()]
+                    if -sum(share * math.log2(share) for share in shares) >= min_bits - 1e-9:
+                        marks[start : start + window] = "x" * window
+            for stretch in re.finditer("x+", "".join(marks)):
+                if not covered.issuperset(range(*stretch.span())):
+                    covered.update(range(*stretch.span()))
+                    spans.append((kind, *stretch.span()))
+        return sorted(spans, key=lambda span: span[1])
+
+    random, alphabets = Random(0), [HEX, RANDOM, "QWERTYUIOPZXCVB234567", "ab1", "é ."]
+    pieces = ["".join(random.choices(random.choice(alphabets), k=random.randint(1, 45))) for _ in range(1500)]
+    texts = ["".join(pieces[start : start + 5]) for start in range(0, 1500, 5)]
+    found = find_secrets(documents(spark, enumerate(texts)), allow_list=()).orderBy("doc_id").collect()
+    spans = [[tuple(span) for span in row.secrets if span.kind.startswith("entropy")] for row in found]
+    assert spans == list(map(spans_of, texts)) and len({span[0] for each in spans for span in each}) == 3
+
+
 def test_odd_rows_each_give_a_row(spark):
     rows = [(1, None), (2, ""), (None, ACCESS), (3, ACCESS), (3, ACCESS), (4, prose(300, 0) * 1500 + ACCESS)]
     kinds = rows_of(find_secrets(documents(spark, rows)), "doc_id", "secrets.kind")

@@ -1,16 +1,16 @@
 """Credentials in texts: those of a known form, and any other string that looks random enough."""
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tokenledger.llm.grams import bounds_of
 from tokenledger.llm.tables import doc_id, text_bytes
 from tokenledger.llm.tasks import map_chunks, strings
 
@@ -53,16 +53,17 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", window=24, min_bits=4.0),
 )
 
-# Random-looking strings that are public by nature: UUIDs, integrity hashes, embedded images,
-# placeholders and alphabets.
+# Random-looking strings that are public by nature: UUIDs, integrity hashes, embedded images, and those
+# parts of a path that are placeholders or alphabets.
 ALLOW_LIST = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"^sha(1|256|384|512)-",
-    r"^(iVBORw0KGgo|/9j/|R0lGOD)",
-    r"(?i)example|placeholder|changeme",
-    r"(?i)abcdefghij|0123456789",
+    r"^sha(1|256|384|512)-.*",
+    r"^(iVBORw0KGgo|/9j/|R0lGOD).*",
+    r"(?i)(?<![^/])[^/]*(example|placeholder|changeme|abcdefghij|0123456789)[^/]*",
 )
 
+_FIXED_POINT = 2**44
+
 _SECRETS = "secrets array<struct<kind: string, start: long, end: long>>, n_allowed long"
 
 
@@ -76,8 +77,8 @@ def find_secrets(
     A match of one of the `FORMS` is always reported, in its whole extent. Besides, every run of
     the `classes`' characters that has both a letter and a digit is a candidate. A window of each
     class slides over it, and overlapping windows of high entropy make one span, unless a narrower
-    class already covers it. A candidate in which a pattern of the `allow_list` is found gives no
-    such spans, and is counted in `n_allowed`.
+    class already covers it. A window does not count if it overlaps what a pattern of the `allow_list`
+    matches in the candidate. `n_allowed` is the number of candidates that lost a window that way.
 
     A null text is empty, and has no secrets. Every row, repeated or without an id, gives one row.
     Texts of any length are scanned in linear time, and nothing is shuffled.
@@ -86,46 +87,63 @@ def find_secrets(
     return map_chunks(docs.select(doc_id(), text_bytes()), scan, _SECRETS, carry=["doc_id"])
 
 
-def window_entropies(text: str, window: int) -> Iterator[float]:
+def window_entropies(text: str, window: int) -> np.ndarray:
     """The Shannon entropy, in bits per character, of each window in turn.
 
-    It equals log2(n) - sum(c * log2(c)) / n over the characters' counts c, of which a step changes two.
+    It equals log2(n) - sum(c * log2(c)) / n over the characters' counts c, of which a step changes two:
+    that of the character which enters, and that of the one which leaves.
     """
-    terms = [count * math.log2(max(count, 1)) for count in range(window + 1)]
-    counts, total = Counter(), 0.0
-    for place, entering in enumerate(text):
-        counts[entering] += 1
-        total += terms[counts[entering]] - terms[counts[entering] - 1]
-        if place >= window - 1:
-            # Rounded, so that the running sum's error cannot tip a window that is on a threshold.
-            yield round((terms[window] - total) / window, 9)
-            leaving = text[place - window + 1]
-            total -= terms[counts[leaving]] - terms[counts[leaving] - 1]
-            counts[leaving] -= 1
-
-
-def _random_stretches(candidate: str, characters: CharacterClass) -> list[list[int]]:
-    stretches = []
-    for run in re.finditer(f"[{characters.alphabet}]{{{characters.window},}}", candidate):
-        if not (re.search("[0-9]", run[0]) and re.search("[A-Za-z]", run[0])):
-            continue
-        for start, bits in enumerate(window_entropies(run[0], characters.window), run.start()):
-            if bits < characters.min_bits:
-                continue
-            if stretches and start <= stretches[-1][1]:
-                stretches[-1][1] = start + characters.window
-            else:
-                stretches.append([start, start + characters.window])
-    return stretches
-
-
-def _random_spans(candidate: str, classes: Sequence[CharacterClass]) -> Iterator[tuple[str, int, int]]:
-    covered = bytearray(len(candidate))
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    if len(points) < window:
+        return np.zeros(0)
+    # How many of its like a character finds in the window as it enters, and leaves behind as it goes.
+    finds, leaves = np.zeros((2, len(points)), np.int32)
+    for gap in range(1, window):
+        is_alike = points[gap:] == points[:-gap]
+        finds[gap:] += is_alike
+        leaves[:-gap] += is_alike
+    counts = np.arange(window + 1)
+    # In whole numbers, so that the running sum gathers no error however long the text.
+    terms = np.rint(counts * np.log2(np.maximum(counts, 1)) * _FIXED_POINT).astype(np.int64)
+    changes = np.diff(terms)[finds]
+    changes[window:] -= np.diff(terms)[leaves[:-window]]
+    return np.round((terms[window] - np.cumsum(changes)[window - 1 :]) / (window * _FIXED_POINT), 9)
+
+
+def _random_windows(text: str, characters: CharacterClass) -> np.ndarray:
+    """Where the windows start that look random, within the class's runs that have a letter and a digit."""
+    fits = np.zeros(len(text), bool)
+    for run in re.finditer(f"[{characters.alphabet}]{{{characters.window},}}", text):
+        if re.search("[0-9]", run[0]) and re.search("[A-Za-z]", run[0]):
+            fits[run.start() : run.end() - characters.window + 1] = True
+    if not len(starts := np.flatnonzero(fits)):
+        return starts
+    return starts[window_entropies(text, characters.window)[starts] >= characters.min_bits]
+
+
+def _random_spans(
+    candidates: Sequence[str], classes: Sequence[CharacterClass], allow_list: Sequence[re.Pattern]
+) -> tuple[list[tuple[int, str, int, int]], set[int]]:
+    """The spans as (candidate, kind, start, end), and the candidates of which a window was allowed."""
+    joined, bounds = " ".join(candidates), bounds_of([len(candidate) + 1 for candidate in candidates])
+    is_allowed, is_covered = np.zeros((2, len(joined)), bool)
+    for offset, candidate in zip(bounds.tolist(), candidates):
+        for match in (match for entry in allow_list for match in entry.finditer(candidate)):
+            is_allowed[offset + match.start() : offset + match.end()] = True
+
+    spans, spared, allowed_before = [], set(), bounds_of(is_allowed)
     for characters in classes:
-        for start, end in _random_stretches(candidate, characters):
-            if not all(covered[start:end]):
-                covered[start:end] = b"\1" * (end - start)
-                yield characters.kind, start, end
+        starts, window = _random_windows(joined, characters), characters.window
+        overlaps = allowed_before[starts + window] > allowed_before[starts]
+        spared.update(np.unique(np.searchsorted(bounds, starts[overlaps], "right") - 1).tolist())
+        starts = starts[~overlaps]
+        firsts = starts[np.diff(starts, prepend=-np.inf) > window]
+        ends = starts[np.diff(starts, append=np.inf) > window] + window
+        for owner, start, end in zip(np.searchsorted(bounds, firsts, "right") - 1, firsts, ends):
+            if not is_covered[start:end].all():
+                is_covered[start:end] = True
+                spans.append((owner, characters.kind, start - bounds[owner], end - bounds[owner]))
+    return spans, spared
 
 
 def _matches(texts: pa.BinaryArray, pattern: str) -> Iterator[tuple[int, re.Match]]:
@@ -146,12 +164,13 @@ def _scan_chunk(
 
     any_class = "|".join(f"[{characters.alphabet}]" for characters in classes)
     candidates = f"(?:{any_class}){{{min(characters.window for characters in classes)},}}"
-    for row, match in _matches(chunk["text"], candidates):
-        spans = list(_random_spans(match[0], classes))
-        if spans and any(entry.search(match[0]) for entry in allow_list):
-            allowed[row] += 1
-        else:
-            secrets[row] += [(kind, match.start() + start, match.start() + end) for kind, start, end in spans]
+    found = list(_matches(chunk["text"], candidates))
+    spans, spared = _random_spans([match[0] for _, match in found], classes, allow_list)
+    for candidate, kind, start, end in spans:
+        row, match = found[candidate]
+        secrets[row].append((kind, match.start() + start, match.start() + end))
+    for candidate in spared:
+        allowed[found[candidate][0]] += 1
 
     # The sort is stable, so spans with the same start stay in the order of their kinds.
     return {"secrets": [sorted(spans, key=lambda span: span[1]) for spans in secrets], "n_allowed": allowed}
