@@ -137,3 +137,14 @@ def test_the_query_equals_brute_force(spark, sample):
         (name, size, size - len(kept), runs, hashlib.sha256(kept).hexdigest())
         for name, size, runs, kept in expected
     ]
+
+
+def test_ruled_lines_and_padded_tables_make_few_segments(spark):
+    rules = [(mark * width)[:width] for mark in ("-", "_", " ", "-=", "─") for width in (80, 180, 400)]
+    texts = ["".join(f"{prose(3, line % 25)}\n{rule}\n" for line in range(40)) for rule in rules]
+    texts.append("".join(prose(1, cell % 70).ljust(60) + "|" for cell in range(100)))
+    for text in map(str.encode, texts):
+        (segments,) = repeats._choose_anchors(pa.record_batch({"text": [text]}), 67, 200, True)["anchors"]
+        assert sum(segment["end"] - segment["start"] for segment in segments.as_py()) < 12 * len(text)
+    rows = list(enumerate(texts))
+    assert removal(documents(spark, rows), 200) == removal_by_brute_force(rows, 200)

@@ -182,7 +182,7 @@ def _choose_anchors(chunk: pa.RecordBatch, length: int, window: int, skip_echoes
     # The eight bytes at every position as one integer, or fewer if the anchor is shorter.
     step = min(8, length)
     octets = np.ndarray(len(data), "<u8", data + bytes(8), strides=1) & np.uint64(2 ** (8 * step) - 1)
-    chosen = winnow(octets * GOLDEN, bounds, length, window)
+    chosen = winnow(_anchor_keys(octets, length - step), bounds, length, window)
 
     hashes = np.zeros(len(chosen.position), np.uint64)
     for offset in (*range(0, length - step, step), length - step):
@@ -200,6 +200,21 @@ def _choose_anchors(chunk: pa.RecordBatch, length: int, window: int, skip_echoes
     }
 
 
+def _anchor_keys(octets: np.ndarray, last: int) -> np.ndarray:
+    """The key of the anchor at each position, from its first octet or else from that `last` bytes on.
+
+    Within a ruled line or padding all octets tie, so every window would choose an anchor of its own.
+    An octet that has a period of up to four bytes is therefore passed over.
+    """
+    opening = octets.astype(np.uint32)
+    is_flat = (opening == (octets >> 32).astype(np.uint32)) | (opening == (octets >> 24).astype(np.uint32))
+    keys, flat = (octets * GOLDEN) >> 2, np.flatnonzero(is_flat)
+    ends = np.minimum(flat + last, len(octets) - 1)
+    # The top bits put first octets before last ones, and those before anchors that are flat at both ends.
+    keys[flat] = np.where(is_flat[ends], keys[flat] | np.uint64(2**63), keys[ends] | np.uint64(2**62))
+    return keys
+
+
 def _is_echo(data: bytes, segments: Anchors, hashes: np.ndarray) -> np.ndarray:
     """Whether each segment has the same bytes as the two before it in its text."""
     alike = np.flatnonzero((hashes[1:] == hashes[:-1]) & (segments.text[1:] == segments.text[:-1]))
