@@ -1,6 +1,8 @@
 """Rank-order profiles, by hand and on held-out documents."""
 
+import re
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -42,6 +44,30 @@ def test_odd_rows_ties_and_the_end_of_a_long_text(spark):
     assert identify_language(documents(spark, []), profiles).isEmpty()
 
 
+def test_profiles_and_distances_equal_counting_every_gram(spark, sample):
+    def profile(texts, size: int) -> list[str]:
+        words = [f" {word} " for text in texts for word in re.findall(r"[^\W\d_]+", text.lower())]
+        counts = Counter(w[i : i + n] for w in words for n in (1, 2, 3) for i in range(len(w) - n + 1))
+        return sorted(counts.keys() - {" "}, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
+
+    rows = table_rows(sample)
+    learnt = [row for row in rows if zlib.crc32(str(row["doc_id"]).encode()) % 4 != 2]
+    places = {}
+    for lang in {row["lang"] for row in learnt}:
+        grams = profile((row["text"] for row in learnt if row["lang"] == lang), 1000)
+        places[lang] = {gram: place for place, gram in enumerate(grams)}
+
+    def distance(grams: list[str], known: dict) -> int:
+        return sum(abs(known[gram] - place) if gram in known else 1000 for place, gram in enumerate(grams))
+
+    result = {row.doc_id: row[2:] for row in queries.document_languages(spark, sample).collect()}
+    for row in rows:
+        grams = profile([row["text"]], 300)
+        least, lang = min((distance(grams, known), lang) for lang, known in places.items())
+        expected = (lang, pytest.approx(1 - least / (1000 * len(grams)))) if grams else ("und", 0)
+        assert result[row["doc_id"]] == expected
+
+
 def test_held_out_documents_are_identified(spark, data_root):
     truth = {row["doc_id"]: row["lang"] for row in table_rows(data_root / "sf0.01")}
     result = queries.document_languages(spark, str(data_root / "sf0.01")).collect()

@@ -1,6 +1,8 @@
 """Source targets, and the balance and fairness of the cube method."""
 
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import cycle
 from random import Random
 
 import pytest
@@ -71,3 +73,23 @@ def test_the_query_shares_half_as_much_again_as_the_corpus(spark, sample):
     assert {row.doc_id: row.size for row in mix} == sizes
     assert sum({row.source: row.target for row in mix}.values()) == pytest.approx(1.5 * sum(sizes.values()))
     assert_balanced(mix)
+
+
+def test_every_size_and_target_equals_resharing_in_exact_fractions(spark, sample):
+    rows, totals = table_rows(sample), Counter()
+    sizes = {row["doc_id"]: len((row["text"] or "").encode().split()) for row in rows}
+    for row in rows:
+        totals[row["source"]] += sizes[row["doc_id"]]
+    weights, full = dict(zip(sorted(totals), cycle((3, 1, 2)))), {}
+    while True:
+        open_weights = {source: weight for source, weight in weights.items() if source not in full}
+        per_weight = (Fraction(3, 2) * totals.total() - sum(full.values())) / sum(open_weights.values())
+        targets = {source: weight * per_weight for source, weight in open_weights.items()} | full
+        if not (over := {s: 2 * totals[s] for s, target in targets.items() if target > 2 * totals[s]}):
+            break
+        full |= over
+
+    mix = queries.source_mix(spark, sample).collect()
+    assert full and {row.doc_id: row.size for row in mix} == sizes
+    for row in mix:
+        assert (row.source_size, row.target) == (totals[row.source], pytest.approx(targets[row.source]))
