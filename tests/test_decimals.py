@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward_ledger import write_awkward_ledger
 from tests.support import (
     address,
     assert_same_rows,
@@ -18,15 +19,18 @@ from tests.support import (
     raw_log,
     records,
     refetch,
+    run_sql,
     transfer,
     write_ledger,
 )
+from tests.test_queries_match_sql import sql_of
 from tokenledger import cli
 from tokenledger.config import DEFAULTS, ZERO_ADDRESS, Settings, TokenSpec
 from tokenledger.jobs import all_tokens, ingest, marts, rebuild, refresh
 from tokenledger.operators import logs
 from tokenledger.operators.exports import BASE_UNITS, Export
 from tokenledger.plans import publishing, supply
+from tokenledger.plans.catalog import QUERIES
 
 A, B, C = address(0xA), address(0xB), address(0xC)
 WIDE = TokenSpec(decimals=18, opening_supply=Decimal("1E-18"))
@@ -118,6 +122,29 @@ def test_base_units_are_scaled_once_and_a_bad_export_changes_neither_table(spark
     assert records(ingest.import_export(warehouse, others.path, {}, token=WIDE))[0]["amount"] == 5
 
 
+@pytest.fixture(scope="module")
+def dusty_ledger(tmp_path_factory) -> str:
+    """The awkward ledger with a base unit more in each transfer. Its opening balances keep six places."""
+    folder = write_awkward_ledger(tmp_path_factory.mktemp("dusty"))
+    amount = "amount::DECIMAL(38, 18) + '1e-18'::DECIMAL(38, 18) AS amount"
+    for table in ("decoded_transfers", "refetched_transfers", "transfer_feed"):
+        rows = run_sql(folder, f"SELECT * REPLACE ({amount}) FROM {table}")
+        pq.write_table(rows, f"{folder}/{table}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name",
+    """average_daily_balances daily_holder_counts holding_age_bands wallet_statements overdrawn_wallets
+    supply_reconciliation entity_flow_matrix split_transfer_alerts lookalike_address_alerts circular_flows
+    refetch_impact refresh_wallet_balances stream_running_supply""".split(),
+)
+def test_the_other_analyses_that_add_or_subtract_keep_the_last_place_too(spark, dusty_ledger, name):
+    expected, wide = run_sql(dusty_ledger, sql_of(name)), pa.decimal128(38, 18)
+    schema = [each.with_type(wide) if pa.types.is_decimal(each.type) else each for each in expected.schema]
+    assert_same_rows(QUERIES[name](spark, dusty_ledger), expected.cast(pa.schema(schema)))
+
+
 def test_a_total_beyond_38_digits_is_an_error(spark):
     raw = frame(spark, "raw_logs", [log_of(ZERO_ADDRESS, A, 2 * 10**37, day) for day in range(5)])
     lookups = frame(spark, "opening_balances"), frame(spark, "wallet_labels")

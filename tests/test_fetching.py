@@ -3,8 +3,9 @@
 import json
 from datetime import date, timedelta
 
-from tests.support import START, address, keyed, transfer, write_ledger
+from tests.support import START, address, frame, keyed, transfer, write_ledger
 from tokenledger.config import FetchLimits, Period, Settings
+from tokenledger.operators.freshness import source_freshness
 from tokenledger.plans import fetching
 
 SETTINGS = Settings(
@@ -76,3 +77,18 @@ def test_halving_gives_the_odd_block_to_the_second_half(spark, tmp_path):
         (6, 10): (1, 0, False),
         (11, 12): (0, 1, False),
     }
+
+
+def test_a_source_is_stale_beyond_a_day_or_if_its_lag_is_unknown(spark):
+    seconds = {10: 0, 20: 1, 30: 86_401}
+    headers = [{"block_number": n, "block_timestamp": START + timedelta(0, s)} for n, s in seconds.items()]
+    reached = {"empty": [], "early": [9], "behind": [3, 19], "a day behind": [20], "ahead": [31]}
+    sources = {name: spark.createDataFrame(zip(reached[name]), "block_number long") for name in reached}
+    lags = keyed(source_freshness(sources, frame(spark, "chain_blocks", headers)), "source_table")
+    assert {name: (row["lag_blocks"], row["lag_seconds"], row["is_stale"]) for name, row in lags.items()} == {
+        "empty": (None, None, True),
+        "early": (21, None, True),
+        "behind": (11, 86_401, True),
+        "a day behind": (10, 86_400, False),
+        "ahead": (0, 0, False),
+    }

@@ -4,6 +4,7 @@ import os
 import random
 import time
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward_ledger
 from tests.support import (
+    START,
     address,
     arrow_table,
     assert_same_rows,
@@ -27,7 +29,6 @@ from tokenledger.config import DEFAULTS, ZERO_ADDRESS
 from tokenledger.plans import streams, streams_sql
 from tokenledger.sources import inputs
 from tokenledger.sources.datasets import write_dataset
-from tokenledger.sources.keyed_table import KeyedTable
 from tokenledger.sources.schemas import API_LOGS
 from tokenledger.streaming import jobs
 from tokenledger.streaming.daily_close import late_transfers
@@ -43,6 +44,7 @@ STREAMED_TABLES = {
     "stream_wallet_balances": "decoded_transfers",
     "stream_outflow_alerts": "decoded_transfers",
     "stream_refetch_upserts": "refetched_transfers",
+    "stream_daily_close": "transfer_feed",
 }
 
 
@@ -56,6 +58,7 @@ def tables():
         "refetched_transfers": awkward_ledger.awkward_refetches(rng, transfers),
         "opening_balances": awkward_ledger.awkward_opening(rng),
         "wallet_labels": awkward_ledger.awkward_labels(),
+        "transfer_feed": awkward_ledger.awkward_feed(rng, transfers),
     }
 
 
@@ -99,26 +102,20 @@ def test_shuffled_batches_with_a_crash_equal_the_batch_result(
     assert_same_rows(query(spark, str(inbox), warehouse=warehouse), expected)
 
 
-def test_the_daily_close_survives_a_crash_and_stores_each_late_transfer_once(
-    spark, warehouse, tables, tmp_path, monkeypatch
-):
-    feed = awkward_ledger.awkward_feed(random.Random(6), tables["decoded_transfers"])
-    early = sorted(feed, key=lambda row: row["arrived_at"])[:300]
-    folder, upsert = write_ledger(tmp_path / "early", transfer_feed=early), KeyedTable.upsert
+def test_the_daily_close_restates_a_transfer_whose_earlier_arrival_lands_later(spark, warehouse, tmp_path):
+    def arriving(row: dict, hours: int) -> dict:
+        return row | {"delivery_id": hours, "arrived_at": START + timedelta(hours=hours)}
 
-    def die_in_the_second_batch(table, rows, batch_id):
-        upsert(table, rows, batch_id)
-        if batch_id == 1:
-            raise ConnectionError("died before the commit")
+    def closed_day() -> tuple:
+        return streams.stream_daily_close(spark, str(tmp_path), warehouse).first()[1:]
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="before the commit"):
-        patch.setattr(KeyedTable, "upsert", die_in_the_second_batch)
-        streams.stream_daily_close(spark, folder, warehouse)
-    folder = write_ledger(tmp_path / "whole", transfer_feed=feed)
-    days = streams.stream_daily_close(spark, folder, warehouse).toArrow()
-    assert_same_rows(days, run_sql(folder, streams_sql.STREAM_DAILY_CLOSE))
-    late = late_transfers(frame(spark, "transfer_feed"), warehouse.path("streams/daily_close_replay"))
-    assert late.read().count() == sum(days["late_count"].to_pylist()) > 0
+    cleared, still_late = transfer(A, B, 1), transfer(A, B, 2)
+    deliver(tmp_path, "transfer_feed", [arriving(cleared, 90), arriving(still_late, 80)])
+    assert closed_day() == (0, 0, 2, 3, 0, 90 * 3600)
+    deliver(tmp_path, "transfer_feed", [arriving(cleared, 25), arriving(still_late, 26)])
+    assert closed_day() == (1, 1, 1, 2, 2, 26 * 3600)
+    late = late_transfers(frame(spark, "transfer_feed"), warehouse.path("streams/daily_close"))
+    assert by_key(late.read(), "amount", "arrived_at") == {2: START + timedelta(hours=26)}
 
 
 def test_many_batches_on_one_day_leave_few_folders_and_each_alert_once(

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import address, assert_same_rows, by_key, records, run_sql, staged, transfer, write_ledger
 from tokenledger.operators import pass_through, skew
+from tokenledger.operators.poisoning import lookalike_address_alerts
 from tokenledger.operators.surveillance import split_transfer_alerts
 from tokenledger.plans import compliance, compliance_sql
 
@@ -95,3 +96,19 @@ def test_an_awakening_needs_sixty_silent_days_and_a_large_sum_without_repeats(sp
     folder = write_ledger(tmp_path, decoded_transfers=rows, opening_balances=opening)
     found = compliance.dormant_wallet_awakenings(spark, folder)
     assert by_key(found, "wallet_address", "idle_days") == {"on time": 60, "refunded": 61, "holder": 60}
+
+
+def test_dust_from_a_lookalike_is_an_alert_only_between_the_real_dealing_and_its_own(spark):
+    real, fake, unlike = (f"0xbeef{digit * 32}{end}" for digit, end in zip("123", ["cafe", "cafe", "caff"]))
+    moves = [
+        (fake, HUB, 0),
+        (HUB, real, 500),
+        (fake, HUB, 1),
+        (unlike, HUB, 0),
+        (HUB, fake, 70),
+        (fake, HUB, "0.5"),
+    ]
+    rows = [transfer(*move, second=second) for second, move in enumerate(moves)]
+    (alert,) = records(lookalike_address_alerts(staged(spark, rows * 2)))
+    assert itemgetter("lookalike_address", "imitated_address", "paid_after")(alert) == (fake, real, 70)
+    assert alert["tx_hash"] == rows[2]["tx_hash"]

@@ -4,20 +4,9 @@ Amounts stay decimals until they are divided, so sums do not depend on how rows
 and an emptied wallet holds exactly nothing.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tokenledger.config import AMOUNT_PRECISION, AMOUNT_SCALE
-
-AMOUNT = f"decimal({AMOUNT_PRECISION},{AMOUNT_SCALE})"
-
-
-def tokens(value: Decimal | int) -> Column:
-    """A constant number of tokens."""
-    return F.lit(value).cast(AMOUNT)
-
 
 def total(values: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""

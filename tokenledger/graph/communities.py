@@ -21,6 +21,7 @@ from tokenledger.operators.labels import UNKNOWN, label_wallets
 from tokenledger.operators.ordering import number_rows
 from tokenledger.operators.skew import salted_join
 from tokenledger.operators.staging import payments
+from tokenledger.sources.datasets import Tally
 from tokenledger.sources.scratch import ScratchTable, materialize, materialized
 
 log = logging.getLogger(__name__)
@@ -92,7 +93,7 @@ def _regroup(network: DataFrame, total_degree: int, tolerance: float) -> tuple[D
     """
     ties = both_ways(network)
     alone = ties.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    with Links(ties.where("source <> target")) as links, materialized(alone) as nodes:
+    with materialized(alone) as nodes, Links(_with_target_degree(ties, nodes)) as links:
         first = standing = _appraise(nodes.withColumn("group", F.col("node")), links, total_degree)
         share = 1.0
         for sweep in count():
@@ -108,38 +109,45 @@ def _regroup(network: DataFrame, total_degree: int, tolerance: float) -> tuple[D
             outdone.moves.discard()
 
 
+def _with_target_degree(ties: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ties between different nodes. Degrees hold for a whole level, so no sweep need look them up."""
+    return salted_join(ties.where("source <> target"), nodes.withColumnRenamed("node", "target"), ["target"])
+
+
 def _appraise(nodes: DataFrame, links: Links, total_degree: int) -> _Standing:
     """Weigh, for each node, its own group against those of its neighbours."""
     groups = nodes.groupBy("group").agg(F.sum("degree").alias("group_degree"))
-    placed = salted_join(nodes, groups, ["group"]).withColumn("is_lone", F.expr("group_degree = degree"))
-    ties = links.leaving(placed).selectExpr("target AS node", "group", "group_degree", "is_lone", "weight")
-    options = stack(ties, placed).groupBy("node", "group", "group_degree", "is_lone")
-    homes = placed.selectExpr("node", "degree", "group AS home", "is_lone AS lives_alone")
+    group = ["group", "group_degree", "lone_member"]
+    placed = salted_join(nodes, groups, ["group"]).selectExpr(
+        "*", "if(group_degree = degree, node, NULL) AS lone_member", "true AS is_home"
+    )
+    ties = links.leaving(placed.select("node", *group)).withColumnRenamed("target", "node")
     # The weight of a node's ties to a group, less what chance would give it with the others in it.
-    by_chance = f"degree * ((group_degree - if(group = home, degree, 0)) / {total_degree})"
-    pull = f"(weight - {by_chance}) / {total_degree}"
-    moves = ScratchTable(
-        links.join_nodes(options.agg(total("weight").alias("weight")), homes)
-        # Of two lone neighbours only the higher may join the other, or they would swap.
-        .where("NOT (is_lone AND lives_alone AND group > home)")
-        .groupBy("node", "degree", "home")
-        .agg(
-            F.expr(f"max(struct({pull} AS pull, group = home, group)) AS best"),
-            F.expr(f"sum(if(group = home, {pull}, 0)) AS home_pull"),
-        )
+    by_chance = f"degree * ((group_degree - if(is_home, degree, 0)) / {total_degree})"
+    option = F.expr(f"struct((weight - {by_chance}) / {total_degree} AS pull, is_home, group)")
+    # Of two lone neighbours only the higher may join the other, or they would swap.
+    best_if_alone = F.max(F.when(F.expr("(lone_member > node) IS NOT TRUE"), option))
+    best = F.when(F.bool_or(F.col("lone_member") == F.col("node")), best_if_alone).otherwise(F.max(option))
+    moves = (
+        stack(ties, placed)
+        .groupBy("node", "degree", *group)
+        .agg(total("weight").alias("weight"), (F.count("is_home") > 0).alias("is_home"))
+        .groupBy("node", "degree")
+        .agg(best.alias("best"), F.max(F.when(F.col("is_home"), option)).alias("home"))
         .selectExpr(
             "node",
             "degree",
-            "home AS group",
-            "home_pull",
+            "home.group",
+            "home.pull AS home_pull",
             "best.group AS best_group",
-            "2 * (best.pull - home_pull) AS gain",
+            "2 * (best.pull - home.pull) AS gain",
         )
     )
-    figures = moves.rows.agg(total("home_pull"), total("gain"), F.max_by("node", F.struct("gain", "node")))
-    modularity, promised, best_node = figures.first()
+    tally = Tally(total("home_pull"), total("gain"), F.max_by("node", F.struct("gain", "node")))
+    table = ScratchTable(tally.watch(moves))
+    modularity, promised, best_node = tally.figures.values()
     # Rounded, so that the order in which doubles were added decides nothing.
-    return _Standing(moves, round(modularity, 13), round(promised, 13), best_node)
+    return _Standing(table, round(modularity, 13), round(promised, 13), best_node)
 
 
 def _describe(members: DataFrame, network: DataFrame) -> DataFrame:

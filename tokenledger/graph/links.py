@@ -1,6 +1,5 @@
 """Links between wallets, prepared for being followed many times."""
 
-from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -47,7 +46,3 @@ class Links:
         """The links out of each `node`, beside that node's other columns."""
         sources = self._salting.repeat(nodes.withColumnRenamed("node", "source"))
         return self._by_source.join(sources, self._salting.join_keys)
-
-    def join_nodes(self, rows: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Join on `node`, for `rows` of which a node has about as many as it has links."""
-        return replace(self._salting, keys=("node",)).join(rows, nodes)

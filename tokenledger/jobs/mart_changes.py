@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.jobs import marts, wallet_tables
+from tokenledger.jobs.ingest import TRANSFER_TABLE
 from tokenledger.operators import activity, compliance, supply
 from tokenledger.operators.days import distinct_dates, on_dates
 from tokenledger.operators.flow_changes import corrected_flows
@@ -31,10 +32,15 @@ def carry_changes(warehouse: Warehouse, changes: DataFrame, opening_supply: Open
     not current, so the changes cannot be applied to any of them again.
     """
     stamp = marts.source_stamp(warehouse, opening_supply)
+    if not (dates := distinct_dates(changes)):
+        warehouse.restamp(wallet_tables.FLOWS, warehouse.stamp(TRANSFER_TABLE))
+        for mart in marts.MARTS:
+            warehouse.restamp(mart, stamp)
+        return
     store = partial(marts.store_mart, warehouse, stamp)
     run_together(
         warehouse.spark,
-        lambda: _restate_days(warehouse, distinct_dates(changes), opening_supply, store),
+        lambda: _restate_days(warehouse, dates, opening_supply, store),
         lambda: _restate_large(warehouse, distinct_dates(compliance.flag_large_transfers(changes)), stamp),
         lambda: _restate_wallets(warehouse, changes, store),
     )

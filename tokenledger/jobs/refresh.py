@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tokenledger.config import TokenSpec
-from tokenledger.functions.amounts import AMOUNT, total
+from tokenledger.functions.amounts import total
 from tokenledger.functions.units import Units
 from tokenledger.jobs import marts
 from tokenledger.jobs.ingest import TRANSFER_TABLE
@@ -72,10 +72,10 @@ def refresh_marts(warehouse: Warehouse, refetched: DataFrame, token: TokenSpec)
     return marts.check_models(marts.read_models(warehouse))
 
 
-def daily_summary_table(warehouse: Warehouse) -> KeyedTable:
+def daily_summary_table(warehouse: Warehouse, units: Units = Units()) -> KeyedTable:
     """The stored summary per day and type that `refresh_daily_summary` maintains."""
     schema = StructType.fromDDL(
-        f"transfer_date date, transfer_type string, daily_tx_count bigint, daily_volume {AMOUNT},"
+        f"transfer_date date, transfer_type string, daily_tx_count bigint, daily_volume {units.type},"
         " unique_senders bigint, unique_receivers bigint, is_restated boolean"
     )
     keys = ["transfer_date", "transfer_type"]
@@ -90,7 +90,7 @@ def store_daily_summary(warehouse: Warehouse, decoded: DataFrame) -> None:
             days = warehouse.draft(_BITMAP_TABLE, unsorted, layout=_BY_DAY, stamp=numbers.version.stamp)
     numbers.publish()
     summary = bitmaps.summarise_bitmaps(days.publish())
-    daily_summary_table(warehouse).replace(summary.withColumn("is_restated", F.lit(False)))
+    daily_summary_table(warehouse, Units.of(decoded)).replace(summary.withColumn("is_restated", F.lit(False)))
 
 
 def refresh_daily_summary(
@@ -102,7 +102,7 @@ def refresh_daily_summary(
     fetched since. A date that only gains rows is not read again: their wallets are added to its stored
     bitmaps. A bitmap cannot tell whether a wallet has other rows, so a date that loses one is recounted.
     """
-    table = daily_summary_table(warehouse)
+    table = daily_summary_table(warehouse, Units.of(decoded))
     stored = table.read()
     changes = _row_changes(decoded, refetched)
     touched = distinct_dates(changes)
@@ -124,10 +124,10 @@ def refresh_daily_summary(
     return table.read()
 
 
-def wallet_balance_table(warehouse: Warehouse) -> KeyedTable:
+def wallet_balance_table(warehouse: Warehouse, units: Units = Units()) -> KeyedTable:
     """The stored balances that `refresh_wallet_balances` maintains."""
     schema = StructType.fromDDL(
-        f"wallet_address string, balance_before {AMOUNT}, balance_after {AMOUNT}, is_loaded boolean"
+        f"wallet_address string, balance_before {units.type}, balance_after {units.type}, is_loaded boolean"
     )
     path = warehouse.path("restated_wallet_balances")
     return KeyedTable(warehouse.spark, path, schema, ["wallet_address"])
@@ -141,7 +141,7 @@ def store_wallet_balances(warehouse: Warehouse, decoded: DataFrame, opening: Dat
         "current_balance AS balance_after",
         "true AS is_loaded",
     )
-    wallet_balance_table(warehouse).replace(balances)
+    wallet_balance_table(warehouse, Units.of(decoded)).replace(balances)
 
 
 def refresh_wallet_balances(
@@ -152,7 +152,8 @@ def refresh_wallet_balances(
     `decoded` is the load that the balances were started from, and `refetched` is everything
     fetched since. Corrections are added to the loaded balance, so none can be applied twice.
     """
-    table = wallet_balance_table(warehouse)
+    units = Units.of(decoded)
+    table = wallet_balance_table(warehouse, units)
     stored = table.read()
     # A wallet that was corrected for a version since superseded has to be put back.
     corrected_earlier = stored.where("balance_after <> balance_before OR NOT is_loaded")
@@ -162,12 +163,13 @@ def refresh_wallet_balances(
             corrected_earlier.select("wallet_address"),
         )
     )
+    corrected = units.exact("coalesce({}, 0) + coalesce({}, 0)", "sum(balance_before)", "sum(correction)")
     restated = (
         stack(touched, stored.join(touched, "wallet_address", "left_semi"))
         .groupBy("wallet_address")
         .agg(
             total("balance_before").alias("balance_before"),
-            (total("balance_before") + total("correction")).alias("balance_after"),
+            F.expr(corrected).alias("balance_after"),
             (F.count_if("is_loaded") > 0).alias("is_loaded"),
             (F.count("correction") > 0).alias("is_touched"),
         )

@@ -95,7 +95,7 @@ def adoption_trend_shift(
         pad_days(transfers, period.start, period.last_day)
         .groupBy("transfer_date")
         .agg(
-            net_issuance().alias("daily_net_change"),
+            net_issuance(transfers).alias("daily_net_change"),
             F.count("from_address").alias("transfers"),
             F.count_distinct("from_address").alias("senders"),
         )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.functions.amounts import total
+from tokenledger.functions.units import Units
 from tokenledger.operators.frames import stack
 from tokenledger.operators.search import narrowed_to
 from tokenledger.operators.skew import salted_join
@@ -87,20 +88,24 @@ def refetch_impact(versions: DataFrame, changes: DataFrame) -> DataFrame:
         .when(F.sum(copies) < 0, "deduplicated")
         .otherwise("unchanged")
     )
+    volume, supply = (
+        F.expr(Units.of(changes).exact(formula, "amount"))
+        for formula in ("copies * {}", "copies * (int(is_mint) - int(is_burn)) * {}")
+    )
     return (
         stack(versions.select(*EVENT), changes)
         .groupBy(*EVENT)
         .agg(
             outcome.alias("outcome"),
             total(copies).alias("row_change"),
-            total(copies * F.col("amount")).alias("volume_change"),
-            total(copies * F.expr("(int(is_mint) - int(is_burn)) * amount")).alias("supply_change"),
+            total(volume).alias("volume_change"),
+            total(supply).alias("supply_change"),
         )
     )
 
 
 def balance_corrections(changes: DataFrame) -> DataFrame:
     """The net `correction` to the balance of each wallet that the `row_changes` touch."""
-    signed = changes.withColumn("amount", F.col("amount") * F.col("copies"))
+    signed = changes.withColumn("amount", F.expr(Units.of(changes).exact("copies * {}", "amount")))
     wallets = legs(stage_transfers(signed)).groupBy("wallet_address")
     return wallets.agg(F.sum("change").alias("correction"))

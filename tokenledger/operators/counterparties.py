@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenledger.functions.amounts import total
+from tokenledger.functions.units import Units
 from tokenledger.operators.labels import UNKNOWN, label_counterparties, label_wallets
 from tokenledger.operators.staging import legs, payments
 from tokenledger.operators.supply import CHANGES_SUPPLY
@@ -18,11 +19,10 @@ def entity_flow_matrix(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     )
     ends = ("from_label", "to_label")
     both_ways = Window.partitionBy("month_start", F.least(*ends), F.greatest(*ends))
-    volume = F.col("total_volume")
-    flow_back = F.when(F.col("from_label") == F.col("to_label"), volume).otherwise(
-        F.sum(volume).over(both_ways) - volume
-    )
-    return flows.withColumn("net_volume", volume - flow_back)
+    # What flows back is what flows both ways, less this flow.
+    net = Units.of(flows).exact("if(from_label = to_label, 0, {0} - ({1} - {0}))", "total_volume", "gross")
+    with_both = flows.withColumn("gross", F.sum("total_volume").over(both_ways))
+    return with_both.selectExpr(*flows.columns, f"{net} AS net_volume")
 
 
 def top_counterparties(transfers: DataFrame, labels: DataFrame, n: int = 3) -> DataFrame:

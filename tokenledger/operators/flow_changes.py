@@ -61,7 +61,7 @@ def _patched(flows: DataFrame, changes: DataFrame) -> DataFrame:
         .selectExpr(
             "wallet_address",
             *(f"coalesce({name}, 0) + more_{name} AS {name}" for name in _COUNTS),
-            *(f"{units.exact('{} + {}', f'coalesce({n}, 0)', f'more_{n}')} AS {n}" for n in _AMOUNTS),
+            *(units.exact("coalesce({}, 0) + {}", name, f"more_{name}") + f" AS {name}" for name in _AMOUNTS),
             "least(first_active_at, first_put) AS first_active_at",
             "greatest(last_active_at, last_put) AS last_active_at",
             f"{_KEEPS_ITS_ENDS} AS is_certain",

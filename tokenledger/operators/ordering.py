@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokenledger.functions.units import Units
 from tokenledger.operators.skew import shuffle_partitions
 from tokenledger.sources.scratch import materialize
 
@@ -53,14 +54,16 @@ def running_sums(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    with_carry = {
+        name: F.expr(Units.of(sliced.select(name)).exact("{} + coalesce({}, 0)", name, f"_carried.{name}"))
+        for name in values
+    }
     return (
         # Each slice gets a task of its own. By hash, several of a hot key's could share one.
         sliced.repartitionById(shuffle_partitions(rows), _SLICE)
         .withColumns({name: F.sum(name).over(so_far) for name in values})
         .join(F.broadcast(_carried_sums(sliced, keys, list(values))), [_SLICE, *keys], "left")
-        .withColumns(
-            {name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in values}
-        )
+        .withColumns(with_carry)
         .drop(_SLICE, "_carried")
     )
 

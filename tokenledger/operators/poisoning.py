@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.functions.amounts import total
+from tokenledger.functions.units import Units
 from tokenledger.operators.frames import stack
 from tokenledger.operators.ordering import running_sums
 from tokenledger.operators.skew import salted_join
@@ -72,4 +73,5 @@ def _paid_after(alerts: DataFrame, sent: DataFrame) -> DataFrame:
         .withColumns({name: F.bitwise_not(f"position.{name}") for name in _POSITION})
     )
     summed = running_sums(moments, _PAIR, _POSITION, paid_since=F.col("paid"))
-    return summed.selectExpr(*_PAIR, "position", "paid_since - paid AS paid_after")
+    paid_after = Units.of(summed).exact("{} - {}", "paid_since", "paid")
+    return summed.selectExpr(*_PAIR, "position", f"{paid_after} AS paid_after")

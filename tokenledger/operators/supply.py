@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tokenledger.config import ZERO_ADDRESS, Period
-from tokenledger.functions.amounts import ratio, rounded_percent, rounded_ratio, tokens, total
+from tokenledger.functions.amounts import ratio, rounded_percent, rounded_ratio, total
 from tokenledger.functions.units import Units
 from tokenledger.operators.days import by_day, in_period, latest_days, pad_days
 from tokenledger.operators.frames import side_by_side
@@ -51,9 +51,10 @@ def running_total_column(opening_supply: OpeningSupply, units: Units) -> str:
     return f"{level} AS running_total_supply"
 
 
-def net_issuance() -> Column:
+def net_issuance(transfers: DataFrame) -> Column:
     """The aggregate of minted less burned. A row with both flags cancels out."""
-    return total(F.expr(f"if({CHANGES_SUPPLY}, {_MINTED} - {_BURNED}, NULL)"))
+    issued = Units.of(transfers).exact("{} - {}", _MINTED, _BURNED)
+    return total(F.expr(f"if({CHANGES_SUPPLY}, {issued}, NULL)"))
 
 
 def daily_mint_burn(transfers: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def calendar_supply_metrics(
     daily = (
         pad_days(transfers, period.start - timedelta(days=WEEK), period.last_day)
         .groupBy("transfer_date")
-        .agg(net_issuance().alias("daily_net_change"), total("amount").alias("total_volume"))
+        .agg(net_issuance(transfers).alias("daily_net_change"), total("amount").alias("total_volume"))
     )
     velocity = rounded_ratio(F.col("total_volume"), F.col("running_total_supply"))
     metrics = daily_supply_metrics(running_supply(daily, opening_supply))
@@ -149,12 +150,14 @@ def supply_reconciliation(
         total(F.when(is_overdrawn, balance)).alias("overdrawn_total"),
         F.count_if(is_overdrawn).alias("overdrawn_count"),
     )
-    issued = transfers.where(CHANGES_SUPPLY).agg(net_issuance().alias("issued"))
-    return side_by_side(issued, holdings).select(
-        (tokens(opening_supply) + F.col("issued")).alias("running_total_supply"),
+    issued = transfers.where(CHANGES_SUPPLY).agg(net_issuance(transfers).alias("issued"))
+    units = Units.of(transfers, activity)
+    opening = units.constant(opening_supply)
+    return side_by_side(issued, holdings).selectExpr(
+        units.exact("{} + {}", opening, "issued") + " AS running_total_supply",
         *holdings.columns,
-        (tokens(opening_supply) - F.col("opening_total")).alias("snapshot_gap"),
-        (F.col("issued") + F.col("zero_address_balance")).alias("flag_gap"),
+        units.exact("{} - {}", opening, "opening_total") + " AS snapshot_gap",
+        units.exact("{} + {}", "issued", "zero_address_balance") + " AS flag_gap",
     )
 
 

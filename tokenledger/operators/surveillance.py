@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenledger.config import ZERO_ADDRESS, Period
 from tokenledger.functions.dates import DAY, floor_div
 from tokenledger.functions.tiers import LARGE_TRANSFER
+from tokenledger.functions.units import Units
 from tokenledger.operators.frames import stack
 from tokenledger.operators.skew import salted_join
 from tokenledger.operators.staging import legs, payments, stage_transfers
@@ -40,15 +41,13 @@ def split_transfer_alerts(
     same_day = Window.partitionBy("from_address", "day")
     so_far = same_day.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     later = same_day.orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
-    in_window = {
-        name: F.sum(f"{measure}_in").over(so_far)
-        + F.coalesce(F.sum(f"{measure}_out").over(later), F.lit(0))
-        for name, measure in [
-            ("piece_count", "pieces"),
-            ("total_amount", "amount"),
-            ("receiver_count", "receivers"),
-        ]
-    }
+    measures = {"piece_count": "pieces", "total_amount": "amount", "receiver_count": "receivers"}
+    parts, in_window = {}, {}
+    for name, measure in measures.items():
+        parts[f"{measure}_today"] = F.sum(f"{measure}_in").over(so_far)
+        parts[f"{measure}_before"] = F.coalesce(F.sum(f"{measure}_out").over(later), F.lit(0))
+        units = Units.of(pieces) if measure == "amount" else Units()
+        in_window[name] = F.expr(units.exact("{} + {}", f"{measure}_today", f"{measure}_before"))
     first_piece = F.coalesce(
         F.min(F.when(F.col("pieces_out") > 0, F.col("at") - DAY)).over(later),
         F.min(F.when(F.col("pieces_in") > 0, F.col("at"))).over(so_far),
@@ -56,7 +55,8 @@ def split_transfer_alerts(
     return (
         _window_changes(pieces)
         .withColumn("day", floor_div(F.col("at"), DAY))
-        .withColumns({"first_piece": first_piece, **in_window})
+        .withColumns({"first_piece": first_piece, **parts})
+        .withColumns(in_window)
         .where(F.col("pieces_in") > 0)
         .where((F.col("piece_count") >= min_pieces) & (F.col("total_amount") >= threshold))
         .select(

@@ -7,13 +7,10 @@ Given the same warehouse again, it takes up where it left off and reads only the
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenledger.config import DEFAULTS, Settings
-from tokenledger.operators.skew import shuffle_partitions
 from tokenledger.plans.ledger import Ledger
 from tokenledger.sources.warehouse import Warehouse
 from tokenledger.streaming import jobs
-from tokenledger.streaming.daily_close import daily_close, replay_feed
-
-_REPLAY_BATCHES = 3
+from tokenledger.streaming.daily_close import daily_close
 
 
 def stream_ingest_logs(
@@ -114,17 +111,9 @@ def stream_daily_close(
     data_dir: str,
     warehouse: Warehouse | None = None,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Close each day's figures an hour after midnight as the feed arrives, and count what came too late.
-
-    With an `interval`, the feed's files must land in order of arrival. Without one, the feed is
-    taken for a recording, in any layout, of which what is new is replayed in that order.
-    """
+    """Close each day's figures an hour after midnight as the feed arrives, and count what came too late."""
     ledger = Ledger(spark, data_dir)
     folder = ledger.target(warehouse, "stream_daily_close").path("streams/daily_close")
-    if interval:
-        return daily_close(ledger.stream("transfer_feed"), folder).run(interval)
-    recorded, replay = ledger.read("transfer_feed"), Ledger(spark, f"{folder}_replay")
-    files_per_batch = shuffle_partitions(recorded)
-    replay_feed(recorded, f"{replay.folder}/transfer_feed", _REPLAY_BATCHES * files_per_batch)
-    return daily_close(replay.stream("transfer_feed", files_per_batch), replay.folder).run()
+    return daily_close(ledger.stream("transfer_feed", files_per_batch), folder).run(interval)

@@ -61,7 +61,9 @@ class InputFolder:
     def schema(self, table: str) -> StructType:
         """The declared schema of a Parquet table, with as many decimal places as its files have."""
         declared = _SCHEMAS[table]
-        return with_places(declared, amount_places(own_schema(self.spark, self.path(table)) or declared))
+        found = own_schema(self.spark, self.path(table)) or declared
+        known = StructType([field for field in found if field.name in declared.names])
+        return with_places(declared, amount_places(known))
 
     def last_close(self) -> Row | None:
         """The `closing_date` and `carried_supply` of the period before this ledger, if one was closed."""
@@ -78,9 +80,9 @@ class InputFolder:
         A file that lacks a column is an error, in its batch at the latest. Each file of raw logs may
         have either set of names.
         """
-        path = self.path(table)
+        path, schema = self.path(table), self.schema(table)
         if table != "raw_logs":
-            require_columns(self.spark, path, TABLES[table])
+            require_columns(self.spark, path, schema)
         if not files.is_folder(self.spark, path):
             # Spark streams from a folder or a pattern, so a single file is given as a pattern.
             parent, name = path.rsplit("/", 1)
@@ -90,8 +92,7 @@ class InputFolder:
         reader = self.spark.readStream.option(*limit or ("maxBytesPerTrigger", MAX_BYTES_PER_BATCH))
         # By default a file is passed over if it is a week older than the newest one.
         reader = reader.option("maxFileAge", "36500d")
-        synonyms = API_LOGS if table == "raw_logs" else TABLES[table]
-        return stream_guarded(reader, path, TABLES[table], synonyms)
+        return stream_guarded(reader, path, schema, API_LOGS if table == "raw_logs" else schema)
 
     def _find(self, table: str) -> str | None:
         base = f"{str(self.folder).rstrip('/')}/{table}"

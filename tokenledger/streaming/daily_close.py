@@ -2,104 +2,112 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.functions.amounts import total
 from tokenledger.functions.dates import DAY, SECOND, floor_div
+from tokenledger.operators.days import distinct_dates, on_dates
 from tokenledger.operators.frames import stack
-from tokenledger.sources import files
 from tokenledger.sources.batch_log import BatchLog
-from tokenledger.sources.datasets import read_dataset
 from tokenledger.sources.keyed_table import KeyedTable
 from tokenledger.sources.schemas import DECODED_TRANSFERS
 from tokenledger.sources.scratch import materialized
-from tokenledger.streaming.runner import StreamJob, is_new_key, with_batch_time
+from tokenledger.streaming.runner import StreamJob, is_new_key, row_digest, with_batch_time
 
 _TOTALS = ("on_time_count", "on_time_volume", "late_count", "late_volume")
 
+# What a day's figures need of a transfer. Of its several arrivals, the earliest is the least in both.
+_TRANSFER, _VERDICT = ("transfer_date", "digest", "amount"), ("is_late", "delay")
+
 
 def daily_close(feed: DataFrame, folder: str, grace: timedelta = timedelta(hours=1)) -> StreamJob:
     """Keep each day's on-time and late totals current, and store every late transfer once for review.
 
     A day closes `grace` after its end. Deliveries that differ only in the case of their addresses
-    are one transfer, which is judged by its first arrival; files must therefore land in order of
-    arrival. Nothing is dropped for being late.
+    are one transfer, which is judged by its earliest arrival. Nothing is dropped for being late.
+
+    Files may land in any order. New transfers are added to their day's figures. If an earlier arrival
+    of a known one turns up, its day is counted anew from a log of the verdicts.
     """
-    spark, seen = feed.sparkSession, _deliveries(feed, grace)
-    late = late_transfers(feed, folder)
-    days = KeyedTable(spark, f"{folder}/days", _days(_increments(seen)).schema, ["transfer_date"])
+    spark, seen, late = feed.sparkSession, _deliveries(feed, grace), late_transfers(feed, folder)
+    verdicts = BatchLog(spark, f"{folder}/verdicts", seen.select(*_TRANSFER, *_VERDICT).schema)
+    days = KeyedTable(spark, f"{folder}/days", _days(seen, _figures(seen)).schema, ["transfer_date"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as changed:
-            late.append(changed.where("is_new AND is_late").select("transfer.*", "arrived_at"), batch_id)
+            judged = changed.where("digest IS NOT NULL AND is_earliest")
+            verdicts.append(judged.select(*_TRANSFER, *_VERDICT), batch_id)
+            ever_late = judged.where("details IS NOT NULL")
+            listed = ever_late.select("details.*", "arrived_at", "digest", "is_late")
+            late.upsert(listed, batch_id, is_deleted=~F.col("is_late"))
             if not days.holds(batch_id):
-                # Only the days that the batch touched have a count of deliveries.
-                updated = _days(stack(days.read(), _increments(changed))).where("repeat_count IS NOT NULL")
-                days.upsert(updated, batch_id)
+                is_restated = on_dates(distinct_dates(judged.where("NOT is_new")))
+                logged = verdicts.read().where(is_restated).groupBy(*_TRANSFER)
+                recounted = logged.agg(*(F.min(name).alias(name) for name in _VERDICT))
+                counted = stack(judged.where(~is_restated), recounted)
+                days.upsert(_days(changed, days.read().where(~is_restated), _figures(counted)), batch_id)
 
     return StreamJob(folder, seen, write_batch, days.read, output_mode="update")
 
 
-def late_transfers(feed: DataFrame, folder: str) -> BatchLog:
-    """The transfers that the job in this folder found to have missed their day's close."""
-    schema = feed.select(*DECODED_TRANSFERS.names, "arrived_at").schema
-    return BatchLog(feed.sparkSession, f"{folder}/late_transfers", schema)
-
-
-def replay_feed(recorded: DataFrame, inbox: str, file_count: int) -> None:
-    """Add to the inbox the recorded deliveries that it lacks, as files that a stream takes in their order."""
-    spark = recorded.sparkSession
-    if files.exists(spark, inbox):
-        recorded = recorded.join(read_dataset(spark, inbox, recorded.schema), "delivery_id", "left_anti")
-    recorded.repartitionByRange(file_count, "arrived_at", "delivery_id").write.mode("append").parquet(inbox)
-
-    # A stream takes files by their time stamps, so these are set to follow the files' contents.
-    by_file = spark.read.schema(recorded.schema).parquet(inbox).groupBy("_metadata.file_name")
-    spans = by_file.agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
-    for second, span in enumerate(spans.orderBy("first", "last").collect(), start=1):
-        filesystem, path = files.locate(spark, f"{inbox}/{span.file_name}")
-        filesystem.setTimes(path, 1_000 * second, -1)
+def late_transfers(feed: DataFrame, folder: str) -> KeyedTable:
+    """The transfers that the job in this folder holds to have missed their day's close."""
+    rows = feed.select(*DECODED_TRANSFERS.names, "arrived_at", F.lit(b"").alias("digest"))
+    return KeyedTable(feed.sparkSession, f"{folder}/late_transfers", rows.schema, ["digest"])
 
 
 def _deliveries(feed: DataFrame, grace: timedelta) -> DataFrame:
-    """A row of state for each transfer, and one without a transfer that counts each day's deliveries."""
+    """A row of state for each transfer's `digest`, and one without any that counts each day's deliveries.
+
+    Only a transfer that came late has its `details` in the state.
+    """
     lowered = feed.withColumns({side: F.lower(side) for side in ("from_address", "to_address")})
     stamped = with_batch_time(lowered)
-    transfers = stamped.withColumn("transfer", F.struct(*DECODED_TRANSFERS.names))
     closes = (F.unix_date("transfer_date") + 1) * DAY + grace // timedelta(microseconds=1)
+    is_late = F.unix_micros("arrived_at") > closes
+    transfers = stamped.withColumns(
+        {
+            "digest": row_digest(lowered.select(*DECODED_TRANSFERS.names)),
+            "details": F.when(is_late, F.struct(*DECODED_TRANSFERS.names)),
+        }
+    )
+    earliest = F.min(F.struct("arrived_at", "batch_time"))
     return (
-        stack(transfers, stamped)
-        .groupBy("transfer_date", "transfer")
+        stack(transfers, stamped.select("transfer_date", "batch_time"))
+        .groupBy("transfer_date", "digest")
         .agg(
-            F.min("arrived_at").alias("arrived_at"),
             F.count("*").alias("deliveries"),
-            (F.col("transfer").isNotNull() & is_new_key()).alias("is_new"),
+            *(F.min(name).alias(name) for name in ("amount", "details")),
+            F.min(is_late).alias("is_late"),
+            F.min(_seconds("arrived_at") - _seconds("block_timestamp")).alias("delay"),
+            earliest["arrived_at"].alias("arrived_at"),
+            (earliest["batch_time"] == F.max("batch_time")).alias("is_earliest"),
+            is_new_key().alias("is_new"),
         )
-        .withColumn("is_late", F.unix_micros("arrived_at") > closes)
     )
 
 
-def _increments(changed: DataFrame) -> DataFrame:
-    """What a batch's new transfers add to each day, beside the day's deliveries so far."""
-    is_new, amount = F.col("is_new"), F.col("transfer.amount")
-    on_time, late = is_new & ~F.col("is_late"), is_new & F.col("is_late")
-    totals = [
-        figure for kind in (on_time, late) for figure in (F.count_if(kind), total(F.when(kind, amount)))
-    ]
-    arrived, mined = (
-        floor_div(F.unix_micros(at), SECOND) for at in ("arrived_at", "transfer.block_timestamp")
-    )
-    return changed.groupBy("transfer_date").agg(
+def _figures(transfers: DataFrame) -> DataFrame:
+    """What some transfers, each given once, add to their days."""
+    kinds = ~F.col("is_late"), F.col("is_late")
+    totals = [figure for kind in kinds for figure in (F.count_if(kind), total(F.when(kind, F.col("amount"))))]
+    return transfers.groupBy("transfer_date").agg(
         *(figure.alias(name) for figure, name in zip(totals, _TOTALS)),
-        F.max("deliveries").alias("deliveries"),
-        F.max(F.when(is_new, arrived - mined)).alias("max_delay_seconds"),
+        F.max("delay").alias("max_delay_seconds"),
     )
 
 
-def _days(increments: DataFrame) -> DataFrame:
-    return increments.groupBy("transfer_date").agg(
+def _days(changed: DataFrame, *figures: DataFrame) -> DataFrame:
+    """The figures added up, for the days whose count of deliveries has `changed`."""
+    deliveries = changed.where("digest IS NULL").select("transfer_date", "deliveries")
+    days = stack(deliveries, *figures).groupBy("transfer_date").agg(
         *(F.sum(name).alias(name) for name in _TOTALS),
         F.expr("max(deliveries) - sum(on_time_count + late_count) AS repeat_count"),
         F.max("max_delay_seconds").alias("max_delay_seconds"),
     )
+    return days.where("repeat_count IS NOT NULL")
+
+
+def _seconds(instant: str) -> Column:
+    return floor_div(F.unix_micros(instant), SECOND)

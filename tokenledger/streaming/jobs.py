@@ -16,7 +16,7 @@ from tokenledger.operators.staging import legs, stage_transfers
 from tokenledger.sources.batch_log import BatchLog
 from tokenledger.sources.keyed_table import KeyedTable
 from tokenledger.sources.scratch import materialized
-from tokenledger.streaming.runner import StreamJob, is_new_key, with_batch_time
+from tokenledger.streaming.runner import StreamJob, is_new_key, row_digest, with_batch_time
 
 ALERT_COLUMNS = (
     "tx_hash",
@@ -153,7 +153,4 @@ def refetch_upserts(refetched: DataFrame, folder: str) -> StreamJob:
 
 def _first_deliveries(rows: DataFrame) -> DataFrame:
     """Each distinct row once, however late it comes again. The state keeps only its 32-byte digest."""
-    # As JSON, a time would lose its microseconds and depend on the session's zone.
-    exact = (F.unix_micros(name).alias(name) if kind == "timestamp" else name for name, kind in rows.dtypes)
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256))
-    return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+    return rows.withColumn("_digest", row_digest(rows)).dropDuplicates(["_digest"]).drop("_digest")

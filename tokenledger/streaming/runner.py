@@ -70,6 +70,13 @@ def with_batch_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("batch_time", F.current_timestamp())
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """32 bytes that stand for all columns of a row, so that state need not keep the row itself."""
+    # As JSON, a time would lose its microseconds and depend on the session's zone.
+    exact = (F.unix_micros(name).alias(name) if kind == "timestamp" else name for name, kind in rows.dtypes)
+    return F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256))
+
+
 def is_new_key() -> Column:
     """An aggregate over rows `with_batch_time`: whether this batch is the first to have the key."""
     return F.min("batch_time") == F.max("batch_time")
