@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,13 @@ from tokenledger.config import ZERO_ADDRESS
 from tokenledger.functions.amounts import total
 from tokenledger.operators import uniqueness
 from tokenledger.operators.frames import stack
+from tokenledger.sources.datasets import Tally
 from tokenledger.sources.scratch import materialize
+from tokenledger.together import run_together
 
 # Stands in a report's `column_name` for a rule that is about the row as a whole.
 WHOLE_ROW = "*"
 
-_TOTALS = ("row_count", "control_total")
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -163,35 +164,34 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def quality_report(
     relations: Mapping[str, DataFrame], suite: Mapping[str, Checks], groups: DataFrame | None = None
 ) -> DataFrame:
-    """A row for every check of the suite, passed or not, beside its `relation`'s size and control total.
+    """A row for every check of the suite, passed or not: its `relation`, and what `run_checks` gives."""
+    spark = next(iter(relations.values())).sparkSession
+    tasks = [partial(run_checks, relations[name], checks, groups) for name, checks in suite.items()]
+    reports = run_together(spark, *tasks)
+    return stack(*(report.select(F.lit(name).alias("relation"), "*") for name, report in zip(suite, reports)))
+
+
+def run_checks(rows: DataFrame, checks: Checks, groups: DataFrame | None = None) -> DataFrame:
+    """A row per check of one relation, beside the relation's `row_count` and `control_total`.
 
     `failures` counts rows for nulls and rules, and distinct values for the other checks. With `groups`,
     such as a list of tokens, each group's rows are checked by themselves, also where it has none.
 
-    One scan of a relation counts its faults and sketches its keys. A second, of the keys alone, is
-    made only if the sketch has suspects.
+    One scan counts the faults and sketches the keys. A second, of the keys alone, is made only if the
+    sketch has suspects.
     """
-    if groups is None:
-        groups = next(iter(relations.values())).sparkSession.range(1, numPartitions=1).select()
-    by, named = groups.columns, lambda name, rows: rows.withColumn("relation", F.lit(name))
-    scans = (named(name, _scan_faults(relations[name], checks, groups)) for name, checks in suite.items())
-    scanned = materialize(stack(*scans))
-    report = scanned.where("_word IS NULL").select(*by, "relation", F.inline("entries"), *_TOTALS)
-
-    sketches, repeats = scanned.where("_word IS NOT NULL"), []
-    for (name,) in sketches.select("relation").distinct().collect():
-        sketch = sketches.where(F.col("relation") == name).select("_word", "_bits")
-        keys = uniqueness.repeated_keys(relations[name], [*by, suite[name].unique], sketch)
-        repeats.append(named(name, keys.groupBy(*by).count()).withColumn("check_name", F.lit("unique")))
-    if not repeats:
+    groups = rows.sparkSession.range(1, numPartitions=1).select() if groups is None else groups
+    by, tally = groups.columns, Tally(F.count("_word").alias("suspect_words"))
+    scanned = materialize(tally.watch(_scan_faults(rows, checks, groups)))
+    report = scanned.where("_word IS NULL").select(*by, F.inline("entries"), "row_count", "control_total")
+    if not tally.figures["suspect_words"]:
         return report
-    verified = report.join(stack(*repeats), [*by, "relation", "check_name"], "left")
-    return materialize(verified.withColumn("failures", F.nvl("count", "failures")).select(report.columns))
-
 
-def run_checks(rows: DataFrame, checks: Checks) -> DataFrame:
-    """The `quality_report` of a single relation."""
-    return quality_report({"": rows}, {"": checks}).drop("relation")
+    sketch = scanned.where("_word IS NOT NULL").select("_word", "_bits")
+    repeated = uniqueness.repeated_keys(rows, [*by, checks.unique], sketch)
+    counts = repeated.groupBy(*by).agg(F.lit("unique").alias("check_name"), F.count("*").alias("repeated"))
+    verified = report.join(counts, [*by, "check_name"], "left")
+    return materialize(verified.withColumn("failures", F.nvl("repeated", "failures")).select(report.columns))
 
 
 def breaks_any(rules: Sequence[Rule]) -> str:

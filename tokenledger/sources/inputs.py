@@ -53,17 +53,14 @@ class InputFolder:
         if table == "raw_logs":
             return read_raw_logs(self.spark, path)
         if not path.endswith(".csv"):
-            return read_delivery(self.spark, path, self.schema(table))
+            return read_delivery(self.spark, path, self._schema_at(path, table))
         if self.has("decoded_transfers"):
             csv_places = max(csv_places, amount_places(self.schema("decoded_transfers")))
         return read_lookup(self.spark, path, with_places(_SCHEMAS[table], csv_places))
 
     def schema(self, table: str) -> StructType:
         """The declared schema of a Parquet table, with as many decimal places as its files have."""
-        declared = _SCHEMAS[table]
-        found = own_schema(self.spark, self.path(table)) or declared
-        known = StructType([field for field in found if field.name in declared.names])
-        return with_places(declared, amount_places(known))
+        return self._schema_at(self.path(table), table)
 
     def last_close(self) -> Row | None:
         """The `closing_date` and `carried_supply` of the period before this ledger, if one was closed."""
@@ -94,6 +91,11 @@ class InputFolder:
         reader = reader.option("maxFileAge", "36500d")
         return stream_guarded(reader, path, schema, API_LOGS if table == "raw_logs" else schema)
 
+    def _schema_at(self, path: str, table: str) -> StructType:
+        declared = _SCHEMAS[table]
+        found = [field for field in own_schema(self.spark, path) or () if field.name in declared.names]
+        return with_places(declared, amount_places(StructType(found)))
+
     def _find(self, table: str) -> str | None:
         base = f"{str(self.folder).rstrip('/')}/{table}"
         for path in (f"{base}.parquet", base, f"{base}.csv"):
