@@ -1,5 +1,7 @@
 """Fixtures of the corpus tests."""
 
+import os
+
 import pytest
 
 
@@ -7,3 +9,10 @@ import pytest
 def sample(data_root) -> str:
     """A folder with a small corpus."""
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def vocabularies() -> None:
+    """Skips a test that needs tokenizer files where there are none."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of vocabularies")

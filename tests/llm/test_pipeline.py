@@ -8,6 +8,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import documents, in_order, prose, rows_of, table_rows
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 COPIED, QUOTED = prose(40, "copied"), prose(40, "quoted")
 
 # A null in each column, empty and very long texts, a repeated row, and an id that two texts share.

@@ -8,6 +8,8 @@ from tests.llm.corpus import documents, prose, rows_of, table_rows
 from tokenledger.llm import queries
 from tokenledger.llm.token_counts import RULES, count_tokens, join_fields, title_and_body
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 TEXTS = ["Unbelievable internationalization\nof words", "日本語 🙂🙂 é<|endoftext|>", "", prose(300, 1)]
 
 

@@ -14,6 +14,8 @@ from tokenledger.llm import queries, token_files
 from tokenledger.llm.range_coder import MAX_VOCABULARY, DamagedBlock, decode_block, encode_block
 from tokenledger.llm.token_files import read_token_files, write_token_files
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 
 def bits_per_id(ids: np.ndarray, vocabulary: int) -> float:
     frame = encode_block(ids, vocabulary)
