@@ -106,10 +106,11 @@ def test_pages_of_one_template_are_split_into_their_twins(spark):
     assert rows_of(parts, "node", "group") == in_order((node, node - node % 2) for node in range(20))
 
 
-def test_components_are_the_same_whether_one_task_or_many_hold_the_links(spark, cluster_like):
+def test_components_are_the_same_whether_one_task_or_many_hold_the_links(spark, cluster_like, monkeypatch):
     pairs = [*((n * 7 % 200, (n + 1) * 7 % 200) for n in range(199)), (301, 300), (400, 400)]
     expected = in_order([*((node, 0) for node in range(200)), (300, 300), (301, 300)])
-    for session in (spark, cluster_like):
+    for session, task_links in ((spark, 1000), (cluster_like, 1000), (cluster_like, 5)):
+        monkeypatch.setattr(linking, "TASK_LINKS", task_links)
         assert rows_of(linking.components(session.createDataFrame(pairs, ["source", "target"]))) == expected
 
 

@@ -4,6 +4,7 @@ No pairs are listed: a task compares a bounded block of members, skips those it
 connected, and returns one link per member.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched
@@ -81,18 +82,28 @@ def link_groups(members: DataFrame, keys: Sequence[str] = ("group",)) -> DataFra
 def components(links: DataFrame) -> DataFrame:
     """Each `node` that is linked to another, with the lowest node of its `component`.
 
-    Every task closes the links that it has into trees. Trees that share a node are then joined by
-    distributed contraction, which has only their roots to work on.
+    Every task closes the links that it has into trees. Trees that share a node give links between their
+    roots, which are closed in the same way by tasks that are filled up. Distributed contraction joins
+    whatever is still apart then.
     """
-    links = links.where("source <> target").select("source", "target").distinct()
+
+    def contract(joints: DataFrame) -> DataFrame:
+        return link_groups(store(connected_groups(joints)))
+
+    def close_again(joints: DataFrame) -> DataFrame:
+        return _join_trees(joints.coalesce(math.ceil(joints.count() / TASK_LINKS)), contract)
+
+    return _join_trees(links.where("source <> target").select("source", "target").distinct(), close_again)
+
+
+def _join_trees(links: DataFrame, connect_roots: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The `components` of the links, given a way to find those of the links between the tasks' trees."""
     trees = store(map_partitions(links, _close_links, "node long, root long"))
     roots = store(trees.groupBy("node").agg(F.min("root").alias("root")))
     pairs = trees.toDF("node", "source").join(roots.toDF("node", "target"), "node")
-    joints = store(pairs.where("source <> target"))
-    if joints.isEmpty():
+    if (joints := store(pairs.where("source <> target"))).isEmpty():
         return roots.toDF("node", "component")
-    merged = store(link_groups(store(connected_groups(joints))).toDF("root", "lowest"))
-    closed = salted_join(roots, merged, ["root"], "left")
+    closed = salted_join(roots, store(connect_roots(joints).toDF("root", "lowest")), ["root"], "left")
     return store(closed.select("node", F.coalesce("lowest", "root").alias("component")))
 
 
