@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 from itertools import accumulate
 
@@ -145,12 +146,20 @@ def test_the_other_analyses_that_add_or_subtract_keep_the_last_place_too(spark,
     assert_same_rows(QUERIES[name](spark, dusty_ledger), expected.cast(pa.schema(schema)))
 
 
-def test_a_total_beyond_38_digits_is_an_error(spark):
+def test_a_total_beyond_38_digits_is_an_error_in_any_session(spark, warehouse):
     raw = frame(spark, "raw_logs", [log_of(ZERO_ADDRESS, A, 2 * 10**37, day) for day in range(5)])
     lookups = frame(spark, "opening_balances"), frame(spark, "wallet_labels")
     with pytest.raises(Exception, match="OVERFLOW|OUT_OF_RANGE"):
         marts.build_models(logs.decode_transfers(raw, WIDE), *lookups, WIDE)
 
+    lenient = replace(warehouse, spark=spark.newSession())
+    lenient.spark.conf.set("spark.sql.ansi.enabled", "false")
+    tables = ingest.TRANSFER_TABLE, ingest.OPENING_TABLE, ingest.LABEL_TABLE
+    for table, rows in zip(tables, (logs.decode_transfers(raw, WIDE), *lookups)):
+        warehouse.replace_table(table, rows)
+    with pytest.raises(ValueError, match="overflow unnoticed"):
+        marts.publish_marts(lenient, WIDE)
+
 
 def test_each_of_several_tokens_gets_the_models_that_it_would_have_alone(spark, warehouse):
     rng, wallets = random.Random(4), [ZERO_ADDRESS, A, B, C, *map(address, range(20, 26))]

@@ -51,10 +51,10 @@ class Published:
         ingest.load_lookups(warehouse, inputs)
         marts.publish_marts(warehouse, TOKEN)
 
-    def update(self, refetched: list[dict], token=TOKEN) -> bool:
+    def update(self, refetched: list[dict], within_days: int | None = None) -> bool:
         self.refetched += refetched
         rows = frame(self.warehouse.spark, "refetched_transfers", refetched)
-        return refresh.update_marts(self.warehouse, rows, token)
+        return refresh.update_marts(self.warehouse, rows, TOKEN, within_days)
 
     def assert_fresh(self) -> None:
         given = write_ledger(self.folder / "given", **self.tables, refetched_transfers=self.refetched)
@@ -86,7 +86,8 @@ def test_successive_corrections_equal_a_fresh_build(cluster_like, warehouse, tmp
         ledger.assert_fresh()
 
 
-def test_a_one_day_correction_reads_no_other_day(warehouse, tmp_path):
+@pytest.mark.parametrize(("new_rows", "within_days"), [(1, None), (1_500, 0)])
+def test_a_one_day_correction_reads_no_other_day(warehouse, tmp_path, new_rows, within_days):
     ledger = Published(warehouse, tmp_path, decoded_transfers=[*STEADY, stray := transfer(A, C, 1, day=2)])
     spoil_days(tmp_path, but="2025-10-03")
     mint, large, small = STEADY[6:9]
@@ -95,9 +96,10 @@ def test_a_one_day_correction_reads_no_other_day(warehouse, tmp_path):
             refetch(mint, 1, amount=Decimal(700)),
             refetch(large, 2, is_removed=True),
             refetch(small, 3, amount=Decimal(3_000_000)),
-            refetch(transfer(B, address(0xD), 8, day=2), 4),
-            refetch(stray, 5, is_removed=True),
-        ]
+            refetch(stray, 4, is_removed=True),
+            *(refetch(transfer(B, address(0xD), 8, day=2), 5 + number) for number in range(new_rows)),
+        ],
+        within_days,
     )
     ledger.assert_fresh()
 

@@ -84,7 +84,7 @@ def _refresh(options: argparse.Namespace) -> int:
     """Merge refetched transfers, and carry only what they change into the published marts."""
     warehouse = _warehouse(options)
     refetched = InputFolder(warehouse.spark, options.data).read("refetched_transfers")
-    refresh.update_marts(warehouse, refetched, options.settings.token)
+    refresh.update_marts(warehouse, refetched, options.settings.token, options.within_days)
     return 0
 
 
@@ -171,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
         add("--output", help="a new folder for the whole result, as Parquet")
         add("--rows", type=int, default=20, help="how many rows to show without --output")
 
+    parsers["refresh"].add_argument("--within-days", type=int, help="how far an event can have moved")
     parsers["publish"].add_argument("--labels", help="a folder with wallet_labels to load first")
     parsers["panel"].add_argument("panel", choices=dashboard.PANELS)
 

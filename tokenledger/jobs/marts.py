@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenledger.config import TokenSpec
+from tokenledger.config import AMOUNT_PRECISION, TokenSpec
 from tokenledger.functions.amounts import total
 from tokenledger.functions.units import Units
 from tokenledger.jobs import wallet_tables
-from tokenledger.jobs.ingest import LABEL_TABLE, LOOKUP_TABLES, TRANSFER_TABLE
+from tokenledger.jobs.ingest import LABEL_TABLE, LOOKUP_TABLES, OPENING_TABLE, TRANSFER_TABLE
 from tokenledger.jobs.views import publish_ledger_views, publish_wallet_view
 from tokenledger.operators import activity, compliance, concentration, staging, supply, wallets
 from tokenledger.operators.frames import stack
@@ -36,6 +36,9 @@ _SOURCES = (TRANSFER_TABLE, *LOOKUP_TABLES)
 
 _ANSI = "spark.sql.ansi.enabled"
 
+# The largest control total adds up the supply of every day, and so needs this many digits more.
+_DIGITS_OF_DAYS = 4
+
 
 @dataclass(frozen=True)
 class Model:
@@ -103,12 +106,9 @@ def publish_models(warehouse: Warehouse, opening_supply: OpeningSupply) -> Relat
     A view that costs a scan of the ledger to aggregate is read once: the marts and the caller, who
     may go on to check or describe it, share that reading.
     """
-    spark = warehouse.spark
     _require(warehouse, *_SOURCES)
-    # Amounts with more than the usual places leave less room, and a lenient session turns overflow into null.
-    if Units.of(warehouse.read(TRANSFER_TABLE)) != Units() and spark.conf.get(_ANSI).lower() != "true":
-        raise ValueError(f"these amounts could overflow unnoticed: set {_ANSI}")
     warehouse.finish_replacement(TRANSFER_TABLE)
+    _refuse_silent_overflow(warehouse)
     views, labels = publish_ledger_views(warehouse, opening_supply), warehouse.read(LABEL_TABLE)
     transfers = views.pop("stage_transfers")
     store = partial(store_mart, warehouse, source_stamp(warehouse, opening_supply))
@@ -219,6 +219,16 @@ def _require(warehouse: Warehouse, *tables: str) -> None:
             raise FileNotFoundError(f"{table} has not been stored in {warehouse.location}")
 
 
+def _refuse_silent_overflow(warehouse: Warehouse) -> None:
+    """Outside ANSI mode a total that overflows becomes null, so there the amounts must leave ample room."""
+    if warehouse.spark.conf.get(_ANSI).lower() != "true":
+        transfers, opening = warehouse.read(TRANSFER_TABLE), warehouse.read(OPENING_TABLE)
+        sizes = transfers.selectExpr("double(amount) AS size").union(opening.selectExpr("double(balance)"))
+        digits = AMOUNT_PRECISION - Units.of(transfers, opening).places - _DIGITS_OF_DAYS
+        if sizes.agg(total(F.abs("size"))).first()[0] >= 10**digits:
+            raise ValueError(f"totals of these amounts could overflow unnoticed: set {_ANSI}")
+
+
 def _build(
     transfers: DataFrame,
     daily: Relations,

@@ -1,6 +1,7 @@
 """Carrying re-fetched transfers into stored tables, touching only what they change."""
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,16 +46,24 @@ def merge_refetched_transfers(
     return warehouse.read(table).selectExpr(*DECODED_TRANSFERS.names, "coalesce(origin, 'kept') AS origin")
 
 
-def update_marts(warehouse: Warehouse, refetched: DataFrame, token: TokenSpec) -> bool:
+def update_marts(
+    warehouse: Warehouse, refetched: DataFrame, token: TokenSpec, within_days: int | None = None
+) -> bool:
     """Merge the refetches into the loaded transfers and the marts, and say if the changes alone sufficed.
 
     They do if the marts were current. After a new load, other lookups or settings, or a run that was
     cut short, the marts are published anew. Either way they end as a fresh build would leave them.
+
+    An event's loaded rows may be on any date. For a small refetch Bloom filters find them, and for a
+    large one the ledger is scanned. `within_days` spares that scan, by promising that no event has moved
+    further than so many days from a refetched date.
     """
+    if within_days is not None and within_days < 0:
+        raise ValueError("within_days cannot be negative")
     _prepare_merge(warehouse, TRANSFER_TABLE)
     opening_supply = marts.opening_supply_of(warehouse, token)
     were_current = marts.are_current(warehouse, opening_supply)
-    changes = _merge(warehouse, refetched, TRANSFER_TABLE)
+    changes = _merge(warehouse, refetched, TRANSFER_TABLE, within_days)
     if not were_current:
         log.info("the marts in %s were not current: publishing them anew", warehouse.database)
         marts.publish_marts(warehouse, token)
@@ -186,11 +195,14 @@ def _prepare_merge(warehouse: Warehouse, table: str) -> None:
         warehouse.add_column(table, "origin string")
 
 
-def _merge(warehouse: Warehouse, refetched: DataFrame, table: str) -> DataFrame:
+def _merge(warehouse: Warehouse, refetched: DataFrame, table: str, reach: int | None = None) -> DataFrame:
     """Rewrite the dates that the refetches touch, and return the `row_changes` that were made."""
     unusable = corrections.unusable_refetches(refetched)
     write_dataset(unusable, warehouse.path("quarantine/refetches_without_hash"))
     stored = warehouse.read(table)
+    if reach is not None:
+        nearby = {day + timedelta(n) for day in distinct_dates(refetched) for n in range(-reach, reach + 1)}
+        stored = stored.where(on_dates(sorted(nearby)))
     changes = _row_changes(stored, refetched)
     if dates := distinct_dates(changes):
         merged = corrections.apply_row_changes(stored.where(on_dates(dates)), changes)

@@ -11,4 +11,6 @@ Arguments are named for the relation they expect:
 - `holders`: of `concentration.positive_holders`
 - `concentration`: of `concentration.wallet_concentration`
 - `large`: of `compliance.large_transactions`
+
+The operators of the nine models also take several tokens at once, as `functions.units` describes.
 """
