@@ -198,8 +198,10 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of `docs` but those that their `classes` do not keep. Of repeated rows, one stays."""
     dropped = store(classes.where("NOT kept").select(F.struct("doc_id", "version").alias("row")))
+    # With exactly the same type on both sides, one shuffle serves the join and drops the repeated rows.
+    key = row_key().cast(dropped.schema["row"].dataType).alias("row")
     return (
-        docs.select(row_key(), F.struct("*").alias("document"))
+        docs.select(key, F.struct("*").alias("document"))
         .join(dropped, "row", "left_anti")
         .dropDuplicates(["row"])
         .select("document.*")
