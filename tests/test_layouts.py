@@ -44,7 +44,7 @@ def rows_read(result) -> int:
 
 
 def test_a_wallet_is_found_in_a_few_row_groups(transfers, stored):
-    # The wallet of id 1 also pays itself.
+    # A wallet that also pays itself, which must not be listed twice.
     wallet = transfers.where("from_address = to_address").first().to_address
     found = search.wallet_transfers(stored, wallet.upper())
     assert_same_rows(found, transfers.where(F.lit(wallet).isin(F.col("from_address"), F.col("to_address"))))
@@ -58,6 +58,12 @@ def test_a_transaction_is_found_in_its_own_row_groups(transfers, stored):
     assert 0 < rows_read(found) <= 4 * GROUP_ROWS
 
 
+def test_days_of_a_single_row_group_are_skipped_too(transfers, tmp_path):
+    quiet = transfers.withColumn("transfer_date", F.expr("date_add(transfer_date, pmod(hash(tx_hash), 20))"))
+    stored = write_dataset(quiet, str(tmp_path), ["transfer_date"], search.BY_WALLET)
+    assert rows_read(search.wallet_transfers(stored, "0x" + "7" * 32)) == 0
+
+
 def test_a_busy_sender_is_spread_over_files(stored):
     files = stored.where(F.col("from_address") == HUB).groupBy(F.input_file_name()).count()
     assert files.agg(F.max("count")).first()[0] < ROWS / 6

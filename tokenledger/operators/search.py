@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tokenledger.operators.frames import stack
 from tokenledger.sources.datasets import Layout
 
-# For staged transfers. The hash parts the rows of a sender that fills many files.
-BY_WALLET = Layout(cluster_by=("from_address", "tx_hash"), bloom_filters=("to_address", "tx_hash"))
+# For staged transfers. The hash parts the rows of a sender that fills many files. Senders get a filter
+# too, as the one row group of a quiet day spans the whole range of addresses.
+BY_WALLET = Layout(("from_address", "tx_hash"), bloom_filters=("from_address", "to_address", "tx_hash"))
 
 # For loaded transfers, whose addresses may be in any case and so cannot be searched for.
 BY_HASH = Layout(bloom_filters=("tx_hash",))
