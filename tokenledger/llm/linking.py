@@ -69,7 +69,7 @@ def similar_components(members: DataFrame, comparer: Comparer, overflow: Linker
             _tile(strays.join(heights, "group"), 0, _own_block("height"), F.explode(_all_blocks("blocks"))),
             _tile(crowd.join(heights, "group"), 1, F.explode(_all_blocks("height")), _own_block("blocks")),
         )
-        links = stack(links, connect(tiles))
+        links = stack(links, store(connect(tiles)))
     return components(links)
 
 
@@ -93,17 +93,19 @@ def components(links: DataFrame) -> DataFrame:
     def close_again(joints: DataFrame) -> DataFrame:
         return _join_trees(joints.coalesce(math.ceil(joints.count() / TASK_LINKS)), contract)
 
-    return _join_trees(links.where("source <> target").select("source", "target").distinct(), close_again)
+    return _join_trees(links.where("source <> target").select("source", "target"), close_again)
 
 
 def _join_trees(links: DataFrame, connect_roots: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The `components` of the links, given a way to find those of the links between the tasks' trees."""
-    trees = store(map_partitions(links, _close_links, "node long, root long"))
-    roots = store(trees.groupBy("node").agg(F.min("root").alias("root")))
-    pairs = trees.toDF("node", "source").join(roots.toDF("node", "target"), "node")
-    if (joints := store(pairs.where("source <> target"))).isEmpty():
-        return roots.toDF("node", "component")
-    closed = salted_join(roots, store(connect_roots(joints).toDF("root", "lowest")), ["root"], "left")
+    trees = map_partitions(links, _close_links, "node long, root long")
+    # A node has a root in each block of links at most, however many links it has.
+    roots = store(trees.groupBy("node").agg(F.min("root").alias("root"), F.collect_set("root").alias("all")))
+    joints = roots.selectExpr("explode(all) AS source", "root AS target").where("source <> target")
+    if joints.isEmpty():
+        return roots.selectExpr("node", "root AS component")
+    merged = store(connect_roots(joints).toDF("root", "lowest"))
+    closed = salted_join(roots.drop("all"), merged, ["root"], "left")
     return store(closed.select("node", F.coalesce("lowest", "root").alias("component")))
 
 
