@@ -76,7 +76,7 @@ def test_added_tokens_are_encoded_as_in_the_whole_text(token, is_word_wise, spec
     text = "hello User: hi user: <new turn> #done. A<|Sep|>Be <|sep|>, end"
     encoder = token_files._Encoder(tokenizer.to_str())
     assert encoder.encode(pa.array([text.encode()]))[0].tolist() == tokenizer.encode(text).ids
-    assert (encoder.encode == encoder._by_word) == is_word_wise
+    assert encoder.is_word_wise == is_word_wise
 
 
 def test_a_training_order_parts_the_copies_of_a_document(spark, tmp_path):

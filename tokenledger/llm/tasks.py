@@ -1,6 +1,8 @@
 """Running NumPy code in Spark tasks, on a bounded piece of a partition at a time."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from importlib.util import find_spec
@@ -109,6 +111,13 @@ def strings(texts: pa.BinaryArray) -> list[str]:
     return [text.decode(errors="replace") for text in python_values(texts)]
 
 
+def release_memory() -> None:
+    """Hand back to the system what this worker's allocators have freed, as the worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once, unless they have it already."""
     package = Path(__file__).parents[1]

@@ -29,12 +29,13 @@ from tokenizers import Tokenizer
 from tokenledger.llm.grams import WHITE_SPACE, bounds_of, concatenated, ranges, split_words
 from tokenledger.llm.range_coder import checksum, decode_block, encode_block
 from tokenledger.llm.tables import doc_id, text_bytes
-from tokenledger.llm.tasks import map_partitions, strings
+from tokenledger.llm.tasks import map_partitions, release_memory, strings
 
 BLOCK_IDS = 2**21
 
 # A worker forgets the words that it has encoded when it has this many, or this many ids: some 200 MB.
 _REMEMBERED_WORDS, _REMEMBERED_IDS = 1_300_000, 2**23
+_FRUGAL_WORDS = 300_000
 
 # The steps, in the tokenizers library's format, of a tokenizer that is known to ignore capitals and the
 # kind of white space, and to part punctuation from letters.
@@ -66,11 +67,13 @@ def write_token_files(
     end_id: int,
     block_ids: int = BLOCK_IDS,
     shuffle_seed: int | None = None,
+    frugal: bool = False,
 ) -> None:
     """Tokenize every text, append `end_id`, and write the ids to a new dataset, by ascending `doc_id`.
 
     `tokenizer_file` is in the JSON format of the tokenizers library, which adds no special tokens
-    here. A block ends with the document that brings it to `block_ids`, so no text is cut.
+    here. A block ends with the document that brings it to `block_ids`, so no text is cut. A `frugal` worker
+    remembers fewer words, and none beyond its task. That saves memory, costs time and changes no id.
 
     With a `shuffle_seed` the rows are instead in a training order, in which copies of a document lie
     apart. It is drawn from each row's place in `docs`, which should therefore be read from files.
@@ -80,7 +83,7 @@ def write_token_files(
     `path` exists.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encode = partial(_encode_shard, definition=definition, end_id=end_id, block_ids=block_ids)
+    encode = partial(_encode_shard, definition, frugal, end_id, block_ids)
     # The input partition parts a mass of identical rows, whose order among themselves is no matter.
     rows = docs.select(doc_id(), text_bytes(), F.spark_partition_id().alias("origin"))
     order = ["doc_id", F.xxhash64("text"), "origin"]
@@ -116,20 +119,24 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
 class _Encoder:
     """A tokenizer that encodes each word only once, if that gives the same ids. It is many times faster."""
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, remembered_words: int = _REMEMBERED_WORDS) -> None:
+        self._tokenizer, self._remembered_words = Tokenizer.from_str(definition), remembered_words
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._forget()
-        self.encode = self._by_word if _is_word_wise(json.loads(definition)) else self._by_text
+        self.is_word_wise = _is_word_wise(json.loads(definition))
+
+    def encode(self, texts: pa.BinaryArray) -> list[np.ndarray]:
+        """The ids of each text."""
+        return self._by_word(texts) if self.is_word_wise else self._by_text(texts)
 
     def _by_text(self, texts: pa.BinaryArray) -> list[np.ndarray]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in strings(texts))
         return [np.array(encoding.ids, np.int32) for encoding in encodings]
 
     def _by_word(self, texts: pa.BinaryArray) -> list[np.ndarray]:
-        if len(self._numbers) > _REMEMBERED_WORDS or len(self._ids) > _REMEMBERED_IDS:
+        if len(self._numbers) > self._remembered_words or len(self._ids) > _REMEMBERED_IDS:
             self._forget()
         words = split_words(_fewer_spellings(texts), WHITE_SPACE, lower=False)
         numbers = np.fromiter(map(self._numbers.get, words.vocabulary, repeat(-1)), np.int64)
@@ -190,9 +197,20 @@ _encoder = lru_cache(maxsize=1)(lambda definition: _Encoder(definition))
 
 
 def _encode_shard(
-    chunks: Iterator[pa.RecordBatch], definition: str, end_id: int, block_ids: int
+    definition: str, frugal: bool, end_id: int, block_ids: int, chunks: Iterator[pa.RecordBatch]
+) -> Iterator[dict]:
+    if frugal:
+        release_memory()
+        yield from _encode_blocks(_Encoder(definition, _FRUGAL_WORDS), end_id, block_ids, chunks)
+        release_memory()
+    else:
+        yield from _encode_blocks(_encoder(definition), end_id, block_ids, chunks)
+
+
+def _encode_blocks(
+    encoder: _Encoder, end_id: int, block_ids: int, chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
-    encoder, end, offset = _encoder(definition), np.array([end_id], np.int32), 0
+    end, offset = np.array([end_id], np.int32), 0
     documents = (
         document
         for chunk in chunks
