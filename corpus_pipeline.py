@@ -26,6 +26,9 @@ MIN_LANGUAGE_SCORE = 0.5
 
 TRAINING_ORDER_SEED = 0
 
+# The earlier stages leave the executors' heaps fully grown, so the last one must need little beside them.
+TOKEN_OPTIONS = {"block_ids": 2**19, "frugal": True}
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that resemble a language of the labelled ones, whether labelled themselves or not.
@@ -70,7 +73,9 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     model does not meet the copies of a document one after the other.
     """
     path, tokenizer = new_folder(spark, "tokens"), tokenizer_file(TRAINING_TOKENIZER)
-    write_token_files(docs, path, tokenizer, END_OF_DOCUMENT, shuffle_seed=TRAINING_ORDER_SEED)
+    write_token_files(
+        docs, path, tokenizer, END_OF_DOCUMENT, shuffle_seed=TRAINING_ORDER_SEED, **TOKEN_OPTIONS
+    )
     return read_token_files(spark, path, with_ids=False).withColumn("dataset", F.lit(path))
 
 
@@ -108,7 +113,7 @@ def _describe_run(spark: SparkSession, sf_dir: str) -> str:
     paths = (files.qualify(spark, f"{sf_dir}/{table}.parquet") for table in ("documents", "benchmark"))
     settings = MIN_LANGUAGE_SCORE, SOURCE_WEIGHTS, TRAINING_TOKENIZER, END_OF_DOCUMENT, TRAINING_ORDER_SEED
     inputs = {path: files.fingerprint(spark, path) for path in paths}
-    return json.dumps({"inputs": inputs, "stages": [name for name, _ in STAGES], "settings": settings})
+    return json.dumps({"inputs": inputs, "settings": settings})
 
 
 def _claim(spark: SparkSession, output: str, description: str) -> None:
