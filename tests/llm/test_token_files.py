@@ -1,6 +1,7 @@
 """Round trips through the range coder and through token files."""
 
 import zlib
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,18 @@ def test_added_tokens_are_encoded_as_in_the_whole_text(token, is_word_wise, spec
     assert encoder.is_word_wise == is_word_wise
 
 
+def test_words_that_go_straight_to_the_model_are_encoded_as_in_the_whole_text():
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.TRAINING_TOKENIZER))
+    tokenizer.add_tokens(["Été!", "#7"])
+    characters = [*map(chr, range(0x500)), *"\u1e9e\u212a\u212b\u2028\u3000"]
+    parts = [*"aZéÉßяЁ09_'.,-<> \n", "'s", "'LL", "'re", "<|endoftext|>", "ÉTÉ!", "#7", "\u0301"]
+    random = Random(0)
+    texts = [f"{one} a{one}b {one}{one}. '{one}1 É{one}" for one in characters]
+    texts += ["".join(random.choices(source, k=9)) for source in (parts, characters) for _ in range(5000)]
+    found = token_files._Encoder(tokenizer.to_str()).encode(pa.array(map(str.encode, texts)))
+    assert [ids.tolist() for ids in found] == [tokenizer.encode(text).ids for text in texts]
+
+
 def test_a_training_order_parts_the_copies_of_a_document(spark, tmp_path):
     docs = spark.range(0, 400, numPartitions=2).selectExpr("id div 2 AS doc_id", "'text' AS text")
     tokenizer, orders = queries.tokenizer_file(queries.TRAINING_TOKENIZER), []

@@ -14,7 +14,7 @@ that a retried task leaves no half or double shard. Its columns are:
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from itertools import pairwise, repeat
 from pathlib import Path
@@ -56,6 +56,13 @@ _WORD_WISE_STEPS = [
 # one that has white space, begins with a letter, or ends with a comma or a full stop.
 _FRAGILE_TOKEN = re.compile(r"\s|\A[A-Za-z]|[.,]\Z")
 
+# Printable ASCII and small Latin and Cyrillic letters, which no normal form changes in any order, and
+# the steps' pattern as it applies to them.
+_PLAIN_CHARACTERS = frozenset(map(chr, range(0x21, 0x7F))) | frozenset(
+    filter(str.islower, map(chr, (*range(0xDF, 0x180), *range(0x430, 0x460))))
+)
+_PLAIN_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|[\W_]+")
+
 _BLOCKS = "shard int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, frame binary"
 _DOCUMENTS = "shard int, doc_id long, offset long, n_tokens long, ids_crc32 long"
 
@@ -126,6 +133,7 @@ class _Encoder:
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._forget()
         self.is_word_wise = _is_word_wise(json.loads(definition))
+        self._encode_word = _word_encoder(self._tokenizer) if self.is_word_wise else None
 
     def encode(self, texts: pa.BinaryArray) -> list[np.ndarray]:
         """The ids of each text."""
@@ -154,11 +162,9 @@ class _Encoder:
         self._numbers, self._ids, self._edges = {}, array("i"), array("q", [0])
 
     def _remember(self, words: list[bytes]) -> range:
-        spelled = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ends = np.searchsorted(encoding.word_ids, np.arange(len(words)), "right")
-        self._edges.extend((len(self._ids) + ends).tolist())
-        self._ids.extend(encoding.ids)
+        for ids in map(self._encode_word, words):
+            self._ids.fromlist(ids)
+            self._edges.append(len(self._ids))
         numbers = range(len(self._numbers), len(self._numbers) + len(words))
         self._numbers.update(zip(words, numbers))
         return numbers
@@ -175,6 +181,30 @@ def _is_word_wise(definition: dict) -> bool:
     return steps == _WORD_WISE_STEPS and not is_fragile and not definition["model"].get("dropout")
 
 
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[bytes], list[int]]:
+    """The ids of one word, for a tokenizer that `_is_word_wise`.
+
+    A tokenizer spends most of its time on tracking offsets through its steps. A word of plain
+    characters, none of which could begin an added token, goes straight to the model instead.
+    """
+    added = tokenizer.get_added_tokens_decoder().values()
+    plain = _PLAIN_CHARACTERS - {tokenizer.normalizer.normalize_str(token.content)[:1] for token in added}
+    as_bytes = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in plain}
+    tokenize = tokenizer.model.tokenize
+
+    def encode(word: bytes) -> list[int]:
+        spelled = word.decode(errors="replace")
+        lowered = spelled.lower()
+        if not plain.issuperset(lowered):
+            return tokenizer.encode(spelled, add_special_tokens=False).ids
+        pieces = (lowered,) if lowered.isalpha() else _PLAIN_PIECE.findall(lowered)
+        if not lowered.isascii():
+            pieces = [piece.translate(as_bytes) for piece in pieces]
+        return [token.id for piece in pieces for token in tokenize(piece)]
+
+    return encode
+
+
 def _fewer_spellings(texts: pa.BinaryArray) -> pa.BinaryArray:
     """Lower the capital that opens a word, and set off the comma or full stop that ends one.
 
