@@ -51,6 +51,17 @@ def test_clustered_vectors_go_to_few_groups(spark, monkeypatch):
     assert len(sent) < len({row.group for row in sent}) * len(rows) / 4
 
 
+@pytest.mark.parametrize(("largest", "shipped"), [(127, "tinyint"), (128, "smallint"), (2**15, "int")])
+def test_vectors_without_clusters_are_sent_once_and_narrow(spark, monkeypatch, largest, shipped):
+    tiles, build = [], nearest._tiles
+    monkeypatch.setattr(nearest, "_tiles", lambda *arguments: tiles.append(build(*arguments)) or tiles[0])
+    rows = list(enumerate([[largest, -128], *np.random.default_rng(2).integers(-99, 99, (699, 12)).tolist()]))
+    everything = spark.createDataFrame(rows, "vec_id long, embedding array<long>").coalesce(2)
+    assert rows_of(top_inner_products(everything, everything, 4)) == brute_force(rows, rows, 4, zero=0)
+    assert tiles[0].count() == 2 * len(rows)
+    assert dict(tiles[0].dtypes)["embedding"] == f"array<{shipped}>"
+
+
 def test_odd_vectors(spark):
     usable = [(1, [1.0, 2.0]), (2, [3.0]), (3, []), (4, [-1.0, 0.0, 5.0]), (4, [-1.0, 0.0, 5.0])]
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [9.0])]

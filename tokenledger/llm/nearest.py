@@ -3,13 +3,17 @@
 Pivots divide the vectors into cells, and neighbouring cells form the groups of queries. A small
 summary of each cell tells what score every query is sure to reach, and from that, how far from its
 pivot a vector of each cell must lie to do as well. Only such vectors are sent to the query's group,
-which is solved in tiles of bounded size. The pivots decide the cost, and never the result.
+which is solved in tiles. A tile is as large as memory allows, as each further one means another copy
+of its rows. Within it, the same bounds are tightened and applied again to a few neighbouring queries
+at a time. The pivots decide the cost, and never the result.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
+from itertools import repeat
 from operator import mul
 
 import numpy as np
@@ -21,10 +25,16 @@ from pyspark.sql.types import IntegralType
 
 from tokenledger.llm.tables import store
 from tokenledger.llm.tasks import map_chunks
+from tokenledger.operators.frames import stack
 
 MAX_PIVOTS = 1024
-TILE_QUERIES = 512
-TILE_VECTORS = 4096
+
+# Either side of a tile has at most this many rows, and this many components: 16 MB as doubles.
+TILE_QUERIES = TILE_VECTORS = 2**15
+_TILE_VALUES = 2**21
+
+# A tile's queries are scored this many at a time, which takes another 16 MB.
+_STRIP_QUERIES = 64
 
 # Pivots are fitted on this many vectors each. Wide vectors get fewer pivots, so that neither the
 # sample nor the summary holds more than about 32 MB.
@@ -69,24 +79,28 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, skip_own:
     kind = "long" if all(isinstance(component, IntegralType) for component in components) else "double"
     vectors = _usable(vectors, kind)
     queries = store(_usable(queries, kind).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-    (n_vectors, width), (n_queries, query_width) = (
-        side.agg(F.count("*"), F.max(F.size("embedding"))).first() for side in (vectors, queries)
+    extent = F.max(F.size("embedding")), F.min(F.array_min("embedding")), F.max(F.array_max("embedding"))
+    (n_vectors, width, *extremes), (n_queries, query_width, *query_extremes) = (
+        side.agg(F.count("*"), *extent).first() for side in (vectors, queries)
     )
     if not n_vectors or not n_queries:
         return spark.createDataFrame([], f"query_id long, rank int, vec_id long, score {kind}")
+    if kind == "long":
+        narrow = F.col("embedding").cast(f"array<{_narrowest_integer(extremes + query_extremes)}>")
+        vectors, queries = (side.withColumn("embedding", narrow) for side in (vectors, queries))
 
     pivots = _fit_pivots(vectors, n_vectors, max(width, query_width, 1), k)
     place = partial(_place_in_cells, pivots=pivots)
     cells = store(map_chunks(vectors, place, "cell int, distance double, norm double", vectors.columns))
-    summary = _Summary.of(cells, pivots, math.ceil(n_queries / TILE_QUERIES), k, skip_own)
+    n_groups = math.ceil(n_queries / _tile_rows(TILE_QUERIES, pivots))
+    summary = spark.sparkContext.broadcast(_Summary.of(cells, pivots, n_groups, k, skip_own))
 
-    solve = partial(_solve_tile, width=pivots.shape[1], k=k, skip_own=skip_own)
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    tile_score = "decimal(38,0)" if kind == "long" else kind
+    matches = f"query_id long, vec_id long, score {'decimal(38,0)' if kind == 'long' else kind}"
     return (
-        _tiles(queries, cells, spark.sparkContext.broadcast(summary))
+        _tiles(queries, cells, summary)
         .groupBy("group", "query_block", "vector_block")
-        .applyInArrow(lambda tile: solve(tile), f"query_id long, vec_id long, score {tile_score}")
+        .applyInArrow(lambda tile: _solve_tile(tile, summary.value), matches)
         .select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
         .withColumn("score", F.coalesce(F.col("score").try_cast(kind), F.raise_error("a score is too large")))
@@ -119,17 +133,17 @@ class _Summary:
         groups = _distances(pivots, pivots[:n_groups]).argmin(1)
         return cls(pivots, groups, *figures.T, *witnesses, k, skip_own)
 
-    def group_of(self, chunk: pa.RecordBatch) -> np.ndarray:
-        """The group of each query: that of its nearest pivot."""
+    def place(self, chunk: pa.RecordBatch) -> dict:
+        """Each query's cell and group, those of its nearest pivot, and what the witnesses assure it of."""
         queries = _matrix(chunk["embedding"], self.pivots.shape[1])
-        return self.groups[_distances(queries, self.pivots).argmin(1)]
+        cells = _distances(queries, self.pivots).argmin(1)
+        assured = self.assured_scores(queries, chunk["vec_id"].to_numpy(), self.witnesses, self.witness_ids)
+        return {"cell": cells, "group": self.groups[cells], "assured": assured}
 
-    def least_distances(self, chunk: pa.RecordBatch) -> np.ndarray:
-        """For each query and cell, how far from the pivot a vector must be to enter the top k."""
-        queries = _matrix(chunk["embedding"], self.pivots.shape[1])
-        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
+    def least_distances(self, queries: np.ndarray, assured: np.ndarray) -> np.ndarray:
+        """For each query and cell, how far from the pivot a vector must be to reach the assured score."""
+        lengths, assured = np.linalg.norm(queries, axis=1, keepdims=True), assured[:, None]
         scale = lengths + self.norms.max()
-        assured = self._assured_scores(queries, chunk["vec_id"].to_numpy()) - _SLACK * scale**2
 
         # A vector scores at most its pivot's score, plus its distance times the query's length.
         by_score = (assured - queries @ self.pivots.T) / np.where(lengths > 0, lengths, 1)
@@ -142,14 +156,24 @@ class _Summary:
         out_of_reach = (to_plane > radius) | (lengths * self.norms < assured)
         return np.where(out_of_reach, np.inf, np.maximum(by_score, to_pivots - radius) - _SLACK * scale)
 
-    def _assured_scores(self, queries: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        if len(self.witnesses) < self.k:
-            return np.full((len(queries), 1), -np.inf)
-        scores = queries @ self.witnesses.T
-        if self.skip_own:
-            scores[ids[:, None] == self.witness_ids] = -np.inf
+    def assured_scores(
+        self, queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vector_ids: np.ndarray
+    ) -> np.ndarray:
+        """A score that each query's top k all reach: a little below its k-th best among some vectors."""
+        if len(vectors) < self.k:
+            return np.full(len(queries), -np.inf)
+        scores = self.scores(queries, query_ids, vectors, vector_ids)
         scores.partition(-self.k, axis=1)
-        return scores[:, [-self.k]]
+        return scores[:, -self.k] - _SLACK * (np.linalg.norm(queries, axis=1) + self.norms.max()) ** 2
+
+    def scores(
+        self, queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vector_ids: np.ndarray
+    ) -> np.ndarray:
+        """The inner products, and minus infinity for a vector that its query must not find."""
+        scores = queries @ vectors.T
+        if self.skip_own:
+            scores[query_ids[:, None] == vector_ids] = -np.inf
+        return scores
 
 
 def _usable(rows: DataFrame, kind: str) -> DataFrame:
@@ -157,6 +181,15 @@ def _usable(rows: DataFrame, kind: str) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & is_finite("embedding"))
 
 
+def _narrowest_integer(extremes: list[int | None]) -> str:
+    bits = max((max(value, ~value).bit_length() for value in extremes if value), default=0)
+    return "tinyint" if bits < 8 else "smallint" if bits < 16 else "int" if bits < 32 else "bigint"
+
+
+def _tile_rows(most: int, pivots: np.ndarray) -> int:
+    return max(1, min(most, _TILE_VALUES // pivots.shape[1]))
+
+
 def _matrix(vectors: pa.ListArray | pa.ChunkedArray, width: int) -> np.ndarray:
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     matrix = np.zeros((len(vectors), width))
@@ -191,31 +224,33 @@ def _place_in_cells(chunk: pa.RecordBatch, pivots: np.ndarray) -> dict:
 def _group_bounds(chunk: pa.RecordBatch, summary: Broadcast) -> dict:
     """The cells that each group of a chunk's queries needs, and from what distance outward."""
     cells = summary.value
-    groups, members = np.unique(cells.group_of(chunk), return_inverse=True)
+    groups, members = np.unique(chunk["group"].to_numpy(), return_inverse=True)
+    queries = _matrix(chunk["embedding"], cells.pivots.shape[1])
     least = np.full((len(groups), len(cells.pivots)), np.inf)
-    np.minimum.at(least, members, cells.least_distances(chunk))
+    np.minimum.at(least, members, cells.least_distances(queries, chunk["assured"].to_numpy()))
     row, cell = np.nonzero((least <= cells.radii) & (cells.sizes > 0))
     return {"group": groups[row], "cell": cell, "size": cells.sizes[cell], "least": least[row, cell]}
 
 
 def _tiles(queries: DataFrame, cells: DataFrame, summary: Broadcast) -> DataFrame:
     """Each group's queries and necessary vectors, both cut into blocks, every two of which meet."""
-    grouped = map_chunks(
-        queries, lambda chunk: {"group": summary.value.group_of(chunk)}, "group int", queries.columns
-    )
+    placed = "cell int, group int, assured double"
+    grouped = store(map_chunks(queries, lambda chunk: summary.value.place(chunk), placed, queries.columns))
     bound = partial(_group_bounds, summary=summary)
     bounds = store(
-        map_chunks(queries, bound, "group int, cell int, size long, least double")
+        map_chunks(grouped, bound, "group int, cell int, size long, least double")
         .groupBy("group", "cell", "size")
         .agg(F.min("least").alias("least"))
     )
-    query_blocks = grouped.groupBy("group").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("query_blocks"))
-    vector_blocks = bounds.groupBy("group").agg(F.ceil(F.sum("size") / TILE_VECTORS).alias("vector_blocks"))
+    pivots = summary.value.pivots
+    query_rows, vector_rows = _tile_rows(TILE_QUERIES, pivots), _tile_rows(TILE_VECTORS, pivots)
+    query_blocks = grouped.groupBy("group").agg(F.ceil(F.count("*") / query_rows).alias("query_blocks"))
+    vector_blocks = bounds.groupBy("group").agg(F.ceil(F.sum("size") / vector_rows).alias("vector_blocks"))
     # There are at most MAX_PIVOTS groups and as many cells, which bounds both broadcasts.
     blocks = F.broadcast(query_blocks.join(vector_blocks, "group"))
     necessary = cells.join(F.broadcast(bounds), "cell").where("distance >= least")
 
-    def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
+    def dealt(rows: DataFrame, side: str, other: str, figure: str) -> DataFrame:
         return rows.join(blocks, "group").select(
             "group",
             F.pmod(F.xxhash64("vec_id"), f"{side}_blocks").alias(f"{side}_block"),
@@ -223,46 +258,75 @@ def _tiles(queries: DataFrame, cells: DataFrame, summary: Broadcast) -> DataFram
             F.lit(side == "query").alias("is_query"),
             "vec_id",
             "embedding",
+            "cell",
+            figure,
         )
 
-    return dealt(grouped, "query", "vector").unionByName(dealt(necessary, "vector", "query"))
+    asking = dealt(grouped, "query", "vector", "assured")
+    return stack(asking, dealt(necessary, "vector", "query", "distance"))
 
 
-def _solve_tile(tile: pa.Table, width: int, k: int, skip_own: bool) -> pa.Table:
-    tile = tile.sort_by("vec_id")
-    matrix, ids = _matrix(tile["embedding"], width), tile["vec_id"].to_numpy()
-    is_query = tile["is_query"].to_numpy()
-    query_ids, vector_ids = ids[is_query], ids[~is_query]
-    scores = matrix[is_query] @ matrix[~is_query].T
-    if skip_own:
-        scores[query_ids[:, None] == vector_ids] = -np.inf
+@dataclass(frozen=True)
+class _Side:
+    """Some of a tile's queries or vectors, with their `places` among its rows."""
+
+    places: np.ndarray
+    ids: np.ndarray
+    matrix: np.ndarray
+    cells: np.ndarray
 
+    def __getitem__(self, chosen: np.ndarray | slice) -> "_Side":
+        return _Side(self.places[chosen], self.ids[chosen], self.matrix[chosen], self.cells[chosen])
+
+
+def _solve_tile(tile: pa.Table, summary: _Summary) -> pa.Table:
+    """Score strips of neighbouring queries against their own cells, then against what could beat those."""
+    tile = tile.sort_by("vec_id")
+    ids, cells, distances, assured, is_query = (
+        tile[name].to_numpy() for name in ("vec_id", "cell", "distance", "assured", "is_query")
+    )
+    rows = _Side(np.arange(len(tile)), ids, _matrix(tile["embedding"], summary.pivots.shape[1]), cells)
+    queries, vectors = rows[is_query][np.argsort(cells[is_query], kind="stable")], rows[~is_query]
     is_integer = pa.types.is_integer(tile["embedding"].type.value_type)
     # Below 2^53 every product and sum of integers is exact in a double.
-    if is_integer and width * np.abs(matrix).max() ** 2 >= 2**53:
-        errors = np.abs(matrix[is_query]) @ np.abs(matrix[~is_query]).T * (width + 2) * 2.0**-52
-        return _rescored(tile.filter(is_query), tile.filter(~is_query), scores - errors, scores + errors, k)
-
-    best = scores > -np.inf
-    if len(vector_ids) > k:
-        lowest = np.partition(scores, -k, axis=1)[:, [-k]]
-        tied = scores == lowest
-        best &= (scores > lowest) | (tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= k))
-    row, column = np.nonzero(best)
-    found = scores[row, column]
-    found = pa.array(found.astype(np.int64)).cast(_WIDE_INTEGER) if is_integer else found
-    return pa.table({"query_id": query_ids[row], "vec_id": vector_ids[column], "score": found})
-
-
-def _rescored(queries: pa.Table, vectors: pa.Table, least: np.ndarray, most: np.ndarray, k: int) -> pa.Table:
+    needs_rescoring = is_integer and rows.matrix.shape[1] * np.abs(rows.matrix).max() ** 2 >= 2**53
+
+    matches = []
+    for first in range(0, len(queries.ids), _STRIP_QUERIES):
+        strip = queries[first : first + _STRIP_QUERIES]
+        home = vectors[np.isin(vectors.cells, strip.cells)]
+        at_home = summary.assured_scores(strip.matrix, strip.ids, home.matrix, home.ids)
+        floors = np.maximum(assured[strip.places], at_home)
+        least = summary.least_distances(strip.matrix, floors).min(0)
+        rivals = vectors[distances[vectors.places] >= least[vectors.cells]]
+        scores = summary.scores(strip.matrix, strip.ids, rivals.matrix, rivals.ids)
+        if needs_rescoring:
+            matches += _rescored(tile["embedding"], strip, rivals, scores, summary.k)
+        else:
+            matches += _best(strip, rivals, scores, floors, summary.k)
+
+    kind, number = (_WIDE_INTEGER, Decimal) if is_integer else (pa.float64(), float)
+    query_ids, vector_ids, found = zip(*matches) if matches else ((), (), ())
+    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": kind})
+    return pa.table([list(query_ids), list(vector_ids), list(map(number, found))], schema=schema)
+
+
+def _best(queries: _Side, vectors: _Side, scores: np.ndarray, floors: np.ndarray, k: int) -> Iterator[tuple]:
+    """Each query's best `k` of the vectors that reach its floor. Of tied ones the earlier come first."""
+    for query_id, own, floor in zip(queries.ids.tolist(), scores, floors):
+        finalists = np.flatnonzero(own >= floor if floor > -np.inf else own > floor)
+        chosen = finalists[np.argsort(-own[finalists], kind="stable")[:k]]
+        yield from zip(repeat(query_id), vectors.ids[chosen].tolist(), own[chosen].tolist())
+
+
+def _rescored(
+    embeddings: pa.ChunkedArray, queries: _Side, vectors: _Side, scores: np.ndarray, k: int
+) -> Iterator[tuple]:
     """Each query's best `k` in unbounded integers, among the vectors whose score could be that high."""
-    embeddings, matches = vectors["embedding"].to_pylist(), []
-    for query, lows, highs in zip(queries.to_pylist(), least, most):
-        finalists = np.flatnonzero((highs >= np.sort(lows)[-k:].min(initial=np.inf)) & (highs > -np.inf))
-        exact = sorted((-sum(map(mul, query["embedding"], embeddings[place])), place) for place in finalists)
-        matches += [
-            {"query_id": query["vec_id"], "vec_id": vectors["vec_id"][place], "score": Decimal(-negated)}
-            for negated, place in exact[:k]
-        ]
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": _WIDE_INTEGER})
-    return pa.Table.from_pylist(matches, schema)
+    errors = np.abs(queries.matrix) @ np.abs(vectors.matrix).T * (queries.matrix.shape[1] + 2) * 2.0**-52
+    named = zip(queries.ids.tolist(), embeddings.take(queries.places).to_pylist())
+    for (query_id, query), lows, highs in zip(named, scores - errors, scores + errors):
+        finalists = vectors[(highs >= np.sort(lows)[-k:].min(initial=np.inf)) & (highs > -np.inf)]
+        negated = (-sum(map(mul, query, vector)) for vector in embeddings.take(finalists.places).to_pylist())
+        best = sorted(zip(negated, finalists.ids.tolist()))[:k]
+        yield from ((query_id, name, -score) for score, name in best)
