@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ BLANKS = r"[\x20\x09-\x0D]+"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, an entry per write under way, each holding the setting as the first of them found it.
+_writes: dict[SparkSession, list[str]] = {}
+_writes_lock = Lock()
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder `name.parquet` of a folder of tables."""
@@ -90,10 +95,22 @@ def covered_length(runs: Column | str) -> Column:
 
 
 def _write(rows: DataFrame) -> ScratchTable:
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return ScratchTable(rows)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this setting only per session, so of writes that overlap, the last to end restores it."""
+    with _writes_lock:
+        under_way = _writes.setdefault(spark, [])
+        under_way.append(under_way[0] if under_way else spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, earlier)
+        with _writes_lock:
+            earlier = under_way.pop()
+            if not under_way:
+                del _writes[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, earlier)
