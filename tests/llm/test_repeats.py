@@ -44,6 +44,27 @@ def repeats_by_brute_force(texts: list[bytes], length: int) -> dict[bytes, list[
     }
 
 
+def repeats_by_extension(rows, length: int) -> list[tuple]:
+    """Follow the occurrences of every window byte by byte, and list them wherever they part."""
+    windows, found = defaultdict(list), []
+    for name, text in ((name, (text or "").encode()) for name, text in rows):
+        for start in range(len(text) - length + 1):
+            windows[text[start : start + length]].append((name, text, start))
+    growing = [(length, places) for places in windows.values()]
+    while growing:
+        size, places = growing.pop()
+        if len({text[start - 1] if start else (at,) for at, (_, text, start) in enumerate(places)}) < 2:
+            continue
+        onward = defaultdict(list)
+        for name, text, start in places:
+            onward[text[start + size : start + size + 1]].append((name, text, start))
+        if len(onward) > 1 or b"" in onward:
+            passage = hashlib.md5(text[start : start + size]).hexdigest()
+            found += [(passage, size, len(places), name, start) for name, _, start in places]
+        growing += [(size + 1, group) for byte, group in onward.items() if byte]
+    return in_order(found)
+
+
 def removal(docs, length: int) -> list[tuple]:
     return rows_of(repeats.remove_repeats(docs, length).selectExpr("doc_id", "n_bytes", "size(runs)", "kept"))
 
@@ -122,6 +143,7 @@ def test_crowded_anchors_are_cut_again_and_lose_nothing(spark, crowded_texts):
 
 def test_maximal_repeats_are_whole_across_segments_and_slices(cluster_like, crowded_texts, monkeypatch):
     monkeypatch.setattr(repeats, "MAX_VARIANTS", 40)
+    monkeypatch.setattr(repeats, "SLICE_SUFFIXES", 16)
     texts = [*crowded_texts, crowded_texts[0], "c" * 40]
     found = repeats.maximal_repeats(documents(cluster_like, enumerate(texts)), 30)
     assert rows_of(found) == in_order(
@@ -131,6 +153,30 @@ def test_maximal_repeats_are_whole_across_segments_and_slices(cluster_like, crow
     )
 
 
+def test_a_passage_in_most_documents_is_never_scanned_in_one_piece(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SLICE_SUFFIXES", 64)
+    scans, scan = [], repeats._with_repeats
+    monkeypatch.setattr(
+        repeats, "_with_repeats", lambda rows, length, room: scans.append(rows) or scan(rows, length, room)
+    )
+    random, passage = Random(2), prose(9, 0)[:30]
+    rows = [(name, passage + "".join(random.choices("abcd", k=8))) for name in range(1500)]
+    rows += [rows[0], (None, passage), (1500, None), (1501, "")]
+    assert rows_of(repeats.maximal_repeats(documents(spark, rows), 30)) == repeats_by_extension(rows, 30)
+    assert len(scans) > 2 and scans[-1].select("text").distinct().count() <= 64
+
+
+def test_repeat_groups_are_those_of_the_documents_that_are_no_copies(spark, tmp_path):
+    notice, line = prose(70, 1), prose(15, 2) + "\n"
+    works = [(at, f"{prose(90, 10 + at)} {notice[at % 3 :]} {prose(90, 40 + at)}") for at in range(9)]
+    works += [(9, line * 9), (10, None), (11, ""), (12, prose(400, 3))]
+    copies = [(20, works[0][1]), (21, prose(400, 3) + " more")]
+    documents(spark, works + copies).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = repeats_by_extension(works, 200)
+    assert len(expected) > 20 and rows_of(queries.repeat_groups(spark, tmp_path)) == expected
+    assert repeats.maximal_repeats(documents(spark, [])).isEmpty()
+
+
 def test_the_query_equals_brute_force(spark, sample):
     expected = removal_by_brute_force([(row["doc_id"], row["text"]) for row in table_rows(sample)], 200)
     assert rows_of(queries.repeated_passages(spark, sample)) == [

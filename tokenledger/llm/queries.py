@@ -16,12 +16,12 @@ from tokenledger.llm.filter_audit import STANDARD_FILTERS, audit_orders, failure
 from tokenledger.llm.language import identify_language, learn_profiles
 from tokenledger.llm.license_scan import find_licenses
 from tokenledger.llm.mixing import cycling_weights, mix_sources
-from tokenledger.llm.near_duplicates import MinHash, find_near_duplicates
+from tokenledger.llm.near_duplicates import MinHash, drop_near_duplicates, find_near_duplicates
 from tokenledger.llm.nearest import in_steps, is_finite, top_inner_products
 from tokenledger.llm.quality_rules import apply_quality_rules
-from tokenledger.llm.repeats import remove_repeats
+from tokenledger.llm.repeats import maximal_repeats, remove_repeats
 from tokenledger.llm.secret_scan import FORMS, find_secrets
-from tokenledger.llm.tables import covered_length, read_table
+from tokenledger.llm.tables import covered_length, read_table, store
 from tokenledger.llm.token_counts import count_tokens
 from tokenledger.llm.token_files import read_token_files, write_token_files
 from tokenledger.sources.scratch import new_folder
@@ -79,9 +79,14 @@ def license_matches(spark: SparkSession, folder: str) -> DataFrame:
     return find_licenses(read_table(spark, folder, "documents"))
 
 
-def token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write the documents as range-coded token ids, and describe each as it is read back."""
-    path, tokenizer = new_folder(spark, "tokens"), tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir)
+def token_files(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write the documents as range-coded token ids, and describe each as it is read back.
+
+    The dataset is made at `output`, or else in a new folder under `spark.checkpoint.dir`.
+    """
+    path, tokenizer = output or new_folder(spark, "tokens"), tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir)
     write_token_files(read_table(spark, folder, "documents"), path, tokenizer, END_OF_DOCUMENT)
     return read_token_files(spark, path, with_ids=False)
 
@@ -104,6 +109,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeat_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The boilerplate that outlasts deduplication: each maximal repeat of 200 bytes, wherever it occurs.
+
+    Of each class of near duplicates one document takes part, so that a passage counts once per work.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return maximal_repeats(store(drop_near_duplicates(docs, find_near_duplicates(docs))), min_length=200)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class, when 85% of three-word shingles in common make a link."""
     method = MinHash(shingle_words=3, threshold=0.85)

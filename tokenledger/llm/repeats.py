@@ -11,6 +11,7 @@ byte. From the third on they are *echoes*, which repeat for certain and tell not
 """
 
 import hashlib
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -28,9 +29,12 @@ from tokenledger.llm.tasks import map_chunks, map_groups
 from tokenledger.operators.frames import stack
 from tokenledger.operators.skew import salted_join
 
-# The most different segments, or suffixes, that one suffix array is built over.
+# The most different segments that one suffix array is built over.
 MAX_VARIANTS = 4096
 
+# How many different whole suffixes are scanned at a time, to begin with.
+SLICE_SUFFIXES = 4096
+
 # The segments of an anchor with more are cut again, into at most so many windows and then into one.
 _FINER_SEGMENTS = (12, 1)
 
@@ -73,6 +77,7 @@ def maximal_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
     The occurrences of one repeat share its `passage_md5`, `length` and `n_occurrences`. Together
     they cover just what `remove_repeats` removes, and odd rows count as they do there. Near copies
     overlap in many ways, so they have many more maximal repeats than documents: drop them first.
+    A stretch that says the same n times in a row has about n^2 / 2 occurrences of maximal repeats.
     """
     texts = _whole_texts(docs)
     found = store(_repeats_in_segments(texts, min_length, skip_echoes=False))
@@ -90,14 +95,8 @@ def maximal_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
         .select("row", "head", F.col("base").alias("start"), run_end.alias("end"), F.lit(0).alias("base"))
     )
 
-    # The sorted suffixes are scanned in slices. A repeat that touches a slice's edge may go on
-    # beyond it, so it waits for a second scan, for which most suffixes can be cut down to equal ones.
-    inner = _with_repeats(store(_cut(texts, _by_text(spans))), min_length, sliced=True)
-    shortened = inner.where(F.col("undecided") >= min_length).select(
-        "row", "base", "head", "before", _bytes_between(F.lit(0), F.col("undecided")).alias("text")
-    )
-    outer = _with_repeats(store(shortened), min_length, sliced=False)
-    return stack(inner, outer).select(F.inline("repeats"), "row.doc_id", F.col("base").alias("start"))
+    scans = _scans(store(_cut(texts, _by_text(spans))), min_length)
+    return stack(*scans).select(F.inline("repeats"), "row.doc_id", F.col("base").alias("start"))
 
 
 def _whole_texts(docs: DataFrame) -> DataFrame:
@@ -270,21 +269,43 @@ def _cover(runs: list[tuple[int, int]], start: int, end: int) -> None:
         runs.append((start, end))
 
 
-def _with_repeats(suffixes: DataFrame, min_length: int, sliced: bool) -> DataFrame:
-    """Add to each suffix the maximal `repeats` that it starts with."""
+def _scans(suffixes: DataFrame, min_length: int) -> Iterator[DataFrame]:
+    """Scan the sorted suffixes in slices, over and over until each head's fit into one.
+
+    A repeat that touches a slice's edge may go on beyond it, so it waits for the next scan. For that,
+    each suffix is cut down to what it shares with an edge, which leaves a slice no more different ones
+    than its edges have bytes. Slices double only if that fails to halve the largest head.
+    """
+    room, earlier = SLICE_SUFFIXES, math.inf
+    while True:
+        sizes = suffixes.groupBy("head").agg(F.count_distinct(F.xxhash64("text")).alias("variants"))
+        largest = sizes.agg(F.max("variants")).first()[0] or 0
+        room, earlier = room if 2 * largest <= earlier else 2 * room, largest
+        if largest <= room:
+            yield _with_repeats(suffixes, min_length, room=None)
+            return
+        scanned = _with_repeats(suffixes, min_length, room)
+        yield scanned
+        shortened = _bytes_between(F.lit(0), F.col("undecided")).alias("text")
+        waiting = scanned.where(F.col("undecided") >= min_length)
+        suffixes = store(waiting.select("row", "base", "head", "before", shortened))
+
+
+def _with_repeats(suffixes: DataFrame, min_length: int, room: int | None) -> DataFrame:
+    """Add to each suffix the maximal `repeats` that it starts with, within slices of `room` if given."""
     variant = F.xxhash64("text").alias("variant")
     distinct = suffixes.groupBy("head", "text").agg(_byte_before(), F.count("*").alias("copies"))
-    scan = partial(_scan_head, min_length=min_length, sliced=sliced)
-    scanned = map_groups(distinct.select("*", variant), ["head"], scan, _GROUPS, ["text"], sliced)
+    scan = partial(_scan_head, min_length=min_length, room=room)
+    scanned = map_groups(distinct.select("*", variant), ["head"], scan, _GROUPS, ["text"], bool(room))
     return salted_join(suffixes.select("*", variant), store(scanned), ["head", "variant"])
 
 
-def _scan_head(head: tuple, rows: Iterator[tuple], min_length: int, sliced: bool) -> Iterator[tuple]:
+def _scan_head(head: tuple, rows: Iterator[tuple], min_length: int, room: int | None) -> Iterator[tuple]:
     in_order = map(Suffix._make, rows)
-    for suffixes in batched(in_order, MAX_VARIANTS) if sliced else [list(in_order)]:
+    for suffixes in batched(in_order, room) if room else [list(in_order)]:
         repeats = [[] for _ in suffixes]
         for first, end, length in maximal_intervals(suffixes, min_length):
-            if sliced and (first == 0 or end == len(suffixes)):
+            if room and (first == 0 or end == len(suffixes)):
                 continue
             name = hashlib.md5(suffixes[first].text[:length], usedforsecurity=False).hexdigest()
             occurrences = sum(suffix.copies for suffix in suffixes[first:end])
