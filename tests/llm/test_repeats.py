@@ -3,6 +3,7 @@
 import hashlib
 from collections import Counter, defaultdict
 from itertools import groupby
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, in_order, prose, rows_of, table_rows
-from tokenledger.llm import queries, repeats
+from tokenledger.llm import queries, repeats, tables
 from tokenledger.llm.suffix_intervals import MIXED, Suffix, maximal_intervals
 
 
@@ -177,6 +178,37 @@ def test_repeat_groups_are_those_of_the_documents_that_are_no_copies(spark, tmp_
     assert repeats.maximal_repeats(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("length", [4, 30])
+def test_maximal_repeats_within_and_across_periodic_stretches_are_exact(spark, length):
+    random = Random(length)
+
+    def stretch() -> str:
+        unit = random.choice(["a", "ab", "ba ", "é", "aab", "abcab", prose(9, 1)[:37]])
+        said = (unit * 90)[: random.randint(1, 3 * length + 9)]
+        return said + random.choice(["", "x", "xy", "x" * 40 + "z"])
+
+    texts = ["".join(stretch() for _ in range(1 + number % 3)) for number in range(45)]
+    texts += [("-" * 40 + "|") * 5, ("-" * 35 + "|" + "-" * 44 + "\n") * 3, texts[0], texts[1]]
+    rows = [*enumerate(texts), (2, texts[2]), (None, texts[4])]
+    found = repeats.maximal_repeats(documents(spark, rows), length)
+    assert rows_of(found) == repeats_by_extension(rows, length)
+
+
+def test_a_word_said_over_and_over_takes_little_scratch_space(spark, monkeypatch):
+    sizes, write = [], tables._write
+
+    def measured(rows):
+        table = write(rows)
+        sizes.extend(file.stat().st_size for file in Path(table.path).glob("*.parquet"))
+        return table
+
+    monkeypatch.setattr(tables, "_write", measured)
+    found = repeats.maximal_repeats(documents(spark, [(1, "word " * 3000)]))
+    # Said 40 to 2,999 times, the word is a maximal repeat, with 2,961 down to 2 occurrences.
+    assert found.count() == sum(range(2, 2962))
+    assert 0 < sum(sizes) < 300_000
+
+
 def test_the_query_equals_brute_force(spark, sample):
     expected = removal_by_brute_force([(row["doc_id"], row["text"]) for row in table_rows(sample)], 200)
     assert rows_of(queries.repeated_passages(spark, sample)) == [

@@ -1,7 +1,9 @@
 """Intermediate tables of jobs that share a session."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from threading import Event
+from urllib.parse import urlparse
 
 from tokenledger.llm import tables
 
@@ -26,3 +28,15 @@ def test_overlapping_writes_leave_the_session_as_they_found_it(spark, monkeypatc
         first_ended.set()
         assert second.result().count() == 2
     assert seen == ["true", "true"] and spark.conf.get(tables._SHUFFLE_CLEANUP) == "false"
+
+
+def test_an_outcome_discards_its_own_steps_and_nothing_else(spark):
+    earlier, step_files = tables.store(spark.range(3)), []
+
+    def compute():
+        step = tables.store_outcome(lambda: tables.store(earlier.where("id > 0")))
+        step_files.extend(Path(urlparse(file).path) for file in step.inputFiles())
+        return step
+
+    assert tables.store_outcome(compute).count() == 2 and earlier.count() == 3
+    assert step_files and not any(file.exists() for file in step_files)

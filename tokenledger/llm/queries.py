@@ -21,7 +21,7 @@ from tokenledger.llm.nearest import in_steps, is_finite, top_inner_products
 from tokenledger.llm.quality_rules import apply_quality_rules
 from tokenledger.llm.repeats import maximal_repeats, remove_repeats
 from tokenledger.llm.secret_scan import FORMS, find_secrets
-from tokenledger.llm.tables import covered_length, read_table, store
+from tokenledger.llm.tables import covered_length, read_table, store_outcome
 from tokenledger.llm.token_counts import count_tokens
 from tokenledger.llm.token_files import read_token_files, write_token_files
 from tokenledger.sources.scratch import new_folder
@@ -115,7 +115,8 @@ def repeat_groups(spark: SparkSession, folder: str) -> DataFrame:
     Of each class of near duplicates one document takes part, so that a passage counts once per work.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return maximal_repeats(store(drop_near_duplicates(docs, find_near_duplicates(docs))), min_length=200)
+    works = store_outcome(lambda: drop_near_duplicates(docs, find_near_duplicates(docs)))
+    return maximal_repeats(works, min_length=200)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,11 @@ only a small suffix array for each anchor. Hashes merely route segments: bytes d
 
 Padding or a word that is said over and over makes a streak of equal segments, as many as one per
 byte. From the third on they are *echoes*, which repeat for certain and tell nothing new about others.
+
+Listing whole repeats takes longer suffixes, grouped by the *head* that they start with. Each is cut off
+where its head has come again, so that the suffixes of a periodic stretch are equal and make one row.
+Repeats beyond that either keep the period, and follow from the stretches' lengths alone, or outlast it
+and are looked for under a longer head.
 """
 
 import hashlib
@@ -15,19 +20,29 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, pairwise
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tokenledger.llm.grams import GOLDEN, Anchors, concatenated, scramble, winnow
+from tokenledger.llm.periods import Stretch, in_series, periodic_repeats, repeated
 from tokenledger.llm.suffix_intervals import MIXED, Suffix, common_prefix, maximal_intervals
-from tokenledger.llm.tables import covered_runs, row_key, runs_or_none, store, stored, text_bytes
-from tokenledger.llm.tasks import map_chunks, map_groups
+from tokenledger.llm.tables import (
+    covered_runs,
+    row_key,
+    runs_or_none,
+    store,
+    store_outcome,
+    stored,
+    text_bytes,
+)
+from tokenledger.llm.tasks import map_chunks, map_groups, map_partitions, python_values
 from tokenledger.operators.frames import stack
-from tokenledger.operators.skew import salted_join
+from tokenledger.operators.skew import salted_join, shuffle_partitions
 
 # The most different segments that one suffix array is built over.
 MAX_VARIANTS = 4096
@@ -38,11 +53,24 @@ SLICE_SUFFIXES = 4096
 # The segments of an anchor with more are cut again, into at most so many windows and then into one.
 _FINER_SEGMENTS = (12, 1)
 
+# How many bytes after a periodic stretch are looked at, to see whether any other goes on alike.
+_SEQUEL_BYTES = 32
+
+# Periodic repeats whose lengths lie within so many periods are listed by one task.
+_BAND_PERIODS = 32
+
+# How many suffixes a task holds before it hands them on.
+_BATCH_SUFFIXES = 256
+
 _ANCHORS = """anchors array<struct<anchor: long, lead: int, start: int, end: int>>,
     echoes array<struct<start: int, end: int>>"""
 _SCANNED = "anchor long, variant long, openings array<int>, covered array<struct<start: int, end: int>>"
 _GROUPS = """head long, variant long, undecided int,
     repeats array<struct<passage_md5: string, length: int, n_occurrences: long>>"""
+_SUFFIXES = """row struct<doc_id: long, version: long>, head long, width int, base int, end int, times int,
+    period int, reach int, stem binary, text binary, unit binary, sequel binary,
+    first_before int, before int"""
+_BANDS = "cycle long, band long, repeats array<struct<md5: binary, length: int, n_occurrences: long>>"
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
@@ -55,7 +83,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
     A null text is empty. Every row gives one row, even without an id; repeated rows repeat each other.
     """
     texts = _whole_texts(docs)
-    runs = covered_runs(_covered(_repeats_in_segments(texts, min_length, skip_echoes=True)), ["row"])
+    runs = covered_runs(_covered(_repeats_in_segments(texts, min_length)), ["row"])
     starts = F.array_prepend(F.col("runs")["end"], 0)
     ends = F.array_append(F.col("runs")["start"], F.length("text"))
     gaps = F.zip_with(starts, ends, lambda start, end: _bytes_between(start, end).cast("string"))
@@ -78,25 +106,31 @@ def maximal_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
     they cover just what `remove_repeats` removes, and odd rows count as they do there. Near copies
     overlap in many ways, so they have many more maximal repeats than documents: drop them first.
     A stretch that says the same n times in a row has about n^2 / 2 occurrences of maximal repeats.
+    They are spelt out from `repeat_series` only as the result is read, and never stored or shuffled.
     """
-    texts = _whole_texts(docs)
-    found = store(_repeats_in_segments(texts, min_length, skip_echoes=False))
+    starts = F.sequence("start", F.col("start") + (F.col("times") - 1) * F.col("step"), "step")
+    series = repeat_series(docs, min_length)
+    return series.select("passage_md5", "length", "n_occurrences", "doc_id", F.explode(starts).alias("start"))
 
-    # A repeat that opens a segment may go on to the left. It truly starts there only if the
-    # occurrences of its first window, its head, follow different bytes.
-    openings = found.selectExpr("row", "explode(transform(openings, place -> base + place)) AS start")
-    windows = _by_text(openings.withColumns({"base": F.lit(0), "end": F.col("start") + min_length}))
-    heads = store(_cut(texts, windows).select("row", "base", "before", F.xxhash64("text").alias("head")))
-    diverse = heads.groupBy("head").agg(_byte_before()).where(F.col("before") == MIXED)
-    run_end = F.filter("runs", lambda run: run["end"] > F.col("base"))[0]["end"]
-    spans = (
-        salted_join(heads, diverse, ["head"], "left_semi")
-        .join(covered_runs(_covered(found), ["row"]), "row")
-        .select("row", "head", F.col("base").alias("start"), run_end.alias("end"), F.lit(0).alias("base"))
-    )
 
-    scans = _scans(store(_cut(texts, _by_text(spans))), min_length)
-    return stack(*scans).select(F.inline("repeats"), "row.doc_id", F.col("base").alias("start"))
+def repeat_series(docs: DataFrame, min_length: int = 200) -> DataFrame:
+    """`maximal_repeats` in brief: a row stands for so many `times`, from `start` on and `step` bytes apart.
+
+    A stretch that says the same n times in a row gives about n rows.
+    """
+    texts, found = _whole_texts(docs), []
+    suffixes = store_outcome(lambda: _suffixes(texts, _first_heads(texts, min_length), min_length))
+    # A head that outlasts one period can only recur after a far longer one, so there are few passes.
+    while True:
+        found.append(_scanned_series(suffixes, min_length))
+        stretches = suffixes.where("period > 0").withColumn("cycle", F.xxhash64("unit", "width"))
+        if stretches.isEmpty():
+            return stack(*found)
+        found.append(_periodic_series(stretches))
+        heads = store(_longer_heads(stretches))
+        if heads.isEmpty():
+            return stack(*found)
+        suffixes = store(_suffixes(texts, heads, min_length))
 
 
 def _whole_texts(docs: DataFrame) -> DataFrame:
@@ -113,8 +147,8 @@ def _bytes_between(start: Column, end: Column) -> Column:
     return F.substring("text", start + 1, end - start)
 
 
-def _byte_before() -> Column:
-    return F.when(F.min("before") == F.max("before"), F.min("before")).otherwise(MIXED).alias("before")
+def _common_byte(name: str) -> Column:
+    return F.when(F.min(name) == F.max(name), F.min(name)).otherwise(MIXED).alias(name)
 
 
 def _by_text(spans: DataFrame) -> DataFrame:
@@ -141,15 +175,15 @@ def _cut(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _repeats_in_segments(texts: DataFrame, min_length: int, skip_echoes: bool) -> DataFrame:
+def _repeats_in_segments(texts: DataFrame, min_length: int) -> DataFrame:
     """The segments that hold a repeat: the `openings` of repeats in them, and what is `covered`.
 
-    Echoes that are skipped count as covered, but their openings are not listed.
+    Echoes are skipped: they count as covered, but their openings are not listed.
     """
     lengths = {max(1, min_length - windows + 1) for windows in (min_length * 2 // 3 + 1, *_FINER_SEGMENTS)}
     found = []
     for anchor_length in sorted(lengths):
-        segments, echoes = _shared_segments(texts, anchor_length, min_length, skip_echoes)
+        segments, echoes = _shared_segments(texts, anchor_length, min_length)
         found.append(echoes)
         sizes = segments.groupBy("anchor").agg(F.count_distinct("variant").alias("variants"))
         # Only a hash collision makes single windows differ, so those are never cut again.
@@ -162,11 +196,9 @@ def _repeats_in_segments(texts: DataFrame, min_length: int, skip_echoes: bool) -
     return stack(*found)
 
 
-def _shared_segments(
-    texts: DataFrame, anchor_length: int, window: int, skip_echoes: bool
-) -> tuple[DataFrame, DataFrame]:
+def _shared_segments(texts: DataFrame, anchor_length: int, window: int) -> tuple[DataFrame, DataFrame]:
     """The segments whose anchor, `lead` bytes into them, occurs more than once, and the skipped echoes."""
-    choose = partial(_choose_anchors, length=anchor_length, window=window, skip_echoes=skip_echoes)
+    choose = partial(_choose_anchors, length=anchor_length, window=window, skip_echoes=True)
     with stored(map_chunks(texts, choose, _ANCHORS, carry=["row", "base"])) as chosen:
         echoes = store(chosen.where("size(echoes) > 0").selectExpr("row", "base", "echoes AS covered"))
         anchors = chosen.select("row", "base", F.inline("anchors"))
@@ -269,6 +301,144 @@ def _cover(runs: list[tuple[int, int]], start: int, end: int) -> None:
         runs.append((start, end))
 
 
+def _first_heads(texts: DataFrame, min_length: int) -> DataFrame:
+    """Where maximal repeats `start`, echoes aside, each with the `end` of its run of repeated bytes."""
+    found = store_outcome(partial(_repeats_in_segments, texts, min_length))
+
+    # A repeat that opens a segment may go on to the left. It truly starts there only if the
+    # occurrences of its first window, its head, follow different bytes.
+    openings = found.selectExpr("row", "explode(transform(openings, place -> base + place)) AS start")
+    windows = _by_text(openings.withColumns({"base": F.lit(0), "end": F.col("start") + min_length}))
+    heads = store(_cut(texts, windows).select("row", "base", "before", F.xxhash64("text").alias("head")))
+    diverse = heads.groupBy("head").agg(_common_byte("before")).where(F.col("before") == MIXED)
+    run_end = "filter(runs, run -> run.end > base)[0].end AS end"
+    return (
+        salted_join(heads, diverse, ["head"], "left_semi")
+        .join(covered_runs(_covered(found), ["row"]), "row")
+        .selectExpr("row", "head", f"{min_length} AS width", "0 AS period", "base AS start", run_end)
+    )
+
+
+def _suffixes(texts: DataFrame, heads: DataFrame, min_length: int) -> DataFrame:
+    """A row for each `Series` of a head in a document, with the `text` of its suffixes.
+
+    That text begins with the last `min_length` bytes of the head, whose earlier ones repeat the `stem`.
+    A periodic stretch repeats its `unit`, follows the byte `first_before` and goes on with its `sequel`.
+    """
+
+    def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        documents = (document for chunk in chunks for document in zip(*map(python_values, chunk.columns)))
+        rows = (suffix for document in documents for suffix in _cut_series(*document, min_length))
+        return (dict(zip(schema.names, zip(*batch))) for batch in batched(rows, _BATCH_SUFFIXES))
+
+    schema = StructType.fromDDL(_SUFFIXES)
+    wanted = texts.join(_by_text(heads.withColumn("base", F.lit(0))), ["row", "base"])
+    return map_partitions(wanted.select("row", "text", "spans"), cut, schema)
+
+
+def _cut_series(row: dict, text: bytes, spans: list[dict], min_length: int) -> Iterator[tuple]:
+    by_head = defaultdict(dict)
+    for span in spans:
+        by_head[span["head"], span["width"], span["period"]][span["start"]] = span["end"]
+    for (head, width, head_period), ends in by_head.items():
+        skipped = width - min_length
+        for series in in_series(text, ends, width):
+            start, end, times, period, reach = series
+            stem, unit = text[start : start + head_period], text[start : start + period]
+            suffix = text[start + skipped : start + period + width if period else end]
+            sequel = text[start + reach : min(end, start + reach + _SEQUEL_BYTES)] if period else b""
+            first_before = text[start - 1] if start else MIXED
+            before = first_before if times == 1 or first_before == unit[-1] else MIXED
+            yield row, head, width, *series, stem, suffix, unit, sequel, first_before, before
+
+
+def _scanned_series(suffixes: DataFrame, min_length: int) -> DataFrame:
+    """The occurrences of the repeats in which their head does not come again."""
+    needed = suffixes.select("row", "base", "times", "period", "head", "width", "stem", "text", "before")
+    return (
+        stack(*_scans(needed, min_length))
+        .select(F.inline("repeats"), "row.doc_id", "base", "period", "times", "width")
+        .where("period = 0 OR length < period + width")
+        .withColumnsRenamed({"base": "start", "period": "step"})
+        .drop("width")
+    )
+
+
+def _periodic_series(stretches: DataFrame) -> DataFrame:
+    """The occurrences of the repeats in which their head comes again, and which keep that period.
+
+    Equal stretches count once, so a unit has no more rows than the longest document has bytes.
+    """
+    after = F.when(F.length("sequel") > 0, F.conv(F.hex(F.substring("sequel", 1, 1)), 16, 10).cast("int"))
+    distinct = (
+        stretches.withColumn("after", after.otherwise(MIXED))
+        .groupBy("cycle", "unit", "width", "reach")
+        .agg(_common_byte("first_before"), _common_byte("after"), F.count("*").alias("copies"))
+    )
+    bands = store(map_groups(distinct, ["cycle", "unit", "width"], _scan_cycle, _BANDS))
+
+    first, last = (f"({size}) div ({_BAND_PERIODS}L * period)" for size in ("period + width", "reach"))
+    reached = stretches.selectExpr(
+        "row.doc_id", "base", "period", "reach", "cycle", f"explode(sequence({first}, {last})) AS band"
+    )
+    # These few rows stand for most of the result, so Spark must not merge their partitions by size.
+    dealt = reached.repartition(shuffle_partitions(reached), "cycle", "band")
+    return (
+        salted_join(dealt, bands, ["cycle", "band"])
+        .select("doc_id", "base", "period", "reach", F.inline("repeats"))
+        .where("length <= reach")
+        .selectExpr(
+            "lower(hex(md5)) AS passage_md5",
+            "length",
+            "n_occurrences",
+            "doc_id",
+            "base AS start",
+            "period AS step",
+            "int((reach - length) div period) + 1 AS times",
+        )
+    )
+
+
+def _scan_cycle(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+    cycle, unit, width = key
+    repeats = periodic_repeats(unit, len(unit) + width, list(map(Stretch._make, rows)))
+    bands = groupby(repeats, lambda repeat: repeat[1] // (_BAND_PERIODS * len(unit)))
+    return ((cycle, band, list(held)) for band, held in bands)
+
+
+def _longer_heads(stretches: DataFrame) -> DataFrame:
+    """Where the maximal repeats start that outlast a period. Their heads end with the byte that breaks it.
+
+    The stretches of such a repeat break off alike. It takes in the whole of at least one of them, as
+    otherwise all its occurrences would follow the last byte of the unit.
+    """
+    ending = F.xxhash64("cycle", F.col("reach") % F.col("period"), F.substring("sequel", 1, 1))
+    broken = stretches.where("length(sequel) > 0").withColumn("ending", ending)
+    inner = F.conv(F.hex(F.substring("unit", -1, 1)), 16, 10).cast("int").alias("inner_byte")
+    reaches = (
+        broken.groupBy("ending", inner, "reach")
+        .agg(_common_byte("first_before"), F.count("*").alias("copies"))
+        .withColumn("longest", F.max("reach").over(Window.partitionBy("ending")))
+        .where(f"if(reach < longest, first_before <> inner_byte, first_before = {MIXED} AND copies > 1)")
+        .groupBy("ending")
+        .agg(F.collect_list("reach").alias("reaches"))
+    )
+    places = broken.selectExpr("row", "base + reach AS stop", "end", "period", "reach", "ending", "sequel")
+    alike = places.groupBy("ending", "sequel").count().where("count > 1")
+    return (
+        salted_join(salted_join(places, alike, ["ending", "sequel"], "left"), reaches, ["ending"])
+        .selectExpr("*", "explode(filter(reaches, other -> other <= reach)) AS taken")
+        .selectExpr(
+            "row",
+            "xxhash64(ending, taken) AS head",
+            "taken + 1 AS width",
+            "period",
+            "stop - taken AS start",
+            "if(count > 1, end, stop + length(sequel)) AS end",
+        )
+    )
+
+
 def _scans(suffixes: DataFrame, min_length: int) -> Iterator[DataFrame]:
     """Scan the sorted suffixes in slices, over and over until each head's fit into one.
 
@@ -286,31 +456,36 @@ def _scans(suffixes: DataFrame, min_length: int) -> Iterator[DataFrame]:
             return
         scanned = _with_repeats(suffixes, min_length, room)
         yield scanned
-        shortened = _bytes_between(F.lit(0), F.col("undecided")).alias("text")
+        shortened = _bytes_between(F.lit(0), F.col("undecided"))
         waiting = scanned.where(F.col("undecided") >= min_length)
-        suffixes = store(waiting.select("row", "base", "head", "before", shortened))
+        suffixes = store(waiting.withColumn("text", shortened).select(suffixes.columns))
 
 
 def _with_repeats(suffixes: DataFrame, min_length: int, room: int | None) -> DataFrame:
     """Add to each suffix the maximal `repeats` that it starts with, within slices of `room` if given."""
-    variant = F.xxhash64("text").alias("variant")
-    distinct = suffixes.groupBy("head", "text").agg(_byte_before(), F.count("*").alias("copies"))
+    variant, head = F.xxhash64("text").alias("variant"), ["head", "width", "stem"]
+    distinct = suffixes.groupBy(*head, "text").agg(_common_byte("before"), F.sum("times").alias("copies"))
     scan = partial(_scan_head, min_length=min_length, room=room)
-    scanned = map_groups(distinct.select("*", variant), ["head"], scan, _GROUPS, ["text"], bool(room))
+    scanned = map_groups(distinct.select("*", variant), head, scan, _GROUPS, ["text"], bool(room))
     return salted_join(suffixes.select("*", variant), store(scanned), ["head", "variant"])
 
 
-def _scan_head(head: tuple, rows: Iterator[tuple], min_length: int, room: int | None) -> Iterator[tuple]:
+def _scan_head(key: tuple, rows: Iterator[tuple], min_length: int, room: int | None) -> Iterator[tuple]:
+    head, width, stem = key
+    skipped = width - min_length
+    opening = hashlib.md5(repeated(stem, skipped), usedforsecurity=False)
     in_order = map(Suffix._make, rows)
     for suffixes in batched(in_order, room) if room else [list(in_order)]:
         repeats = [[] for _ in suffixes]
         for first, end, length in maximal_intervals(suffixes, min_length):
             if room and (first == 0 or end == len(suffixes)):
                 continue
-            name = hashlib.md5(suffixes[first].text[:length], usedforsecurity=False).hexdigest()
+            digest = opening.copy()
+            digest.update(suffixes[first].text[:length])
+            name = digest.hexdigest()
             occurrences = sum(suffix.copies for suffix in suffixes[first:end])
             for held in repeats[first:end]:
-                held.append((name, length, occurrences))
+                held.append((name, skipped + length, occurrences))
         for suffix, held in zip(suffixes, repeats):
             undecided = max(common_prefix(suffix.text, edge.text) for edge in (suffixes[0], suffixes[-1]))
-            yield *head, suffix.label, undecided, held
+            yield head, suffix.label, undecided, held
