@@ -4,17 +4,21 @@ This is the Louvain method (Blondel and others, 2008) with moves made in paralle
 to the neighbouring group that most raises modularity; then each group becomes one node, and the
 same is done on the smaller network. Modularity discounts the dealings that a busy wallet would
 have by chance, so an exchange does not pull the whole ledger into one community.
+
+A larger network takes more sweeps to settle, but in most of them few nodes move. So ties are summed
+by group only now and then, and a sweep in between shuffles just the links of nodes that have moved since.
 """
 
 import logging
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.functions.amounts import percent, total
 from tokenledger.graph.contraction import final_groups, rename_ends
+from tokenledger.graph.group_ties import GroupTies, lanes
 from tokenledger.graph.links import Links, both_ways
 from tokenledger.operators.frames import stack
 from tokenledger.operators.labels import UNKNOWN, label_wallets
@@ -26,6 +30,12 @@ from tokenledger.sources.scratch import ScratchTable, materialize, materialized
 
 log = logging.getLogger(__name__)
 
+# About the most groups that may have changed since the ties were summed. Their figures are broadcast.
+MAX_CHANGED_GROUPS = 500_000
+
+# Summing ties anew costs as much as shuffling all links, and so many more for starting its jobs.
+_SUMMING_OVERHEAD_LINKS = 30_000
+
 
 def wallet_communities(transfers: DataFrame, labels: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """A row per wallet that makes or gets a payment, with the community it belongs to.
@@ -76,12 +86,25 @@ def _modularity(network: DataFrame, total_degree: int) -> float:
 
 
 class _Standing(NamedTuple):
-    """Every node's best move, with the grouping's modularity (less a constant) and what the moves promise."""
+    """A grouping, with its modularity (less a constant) and what the nodes' best moves promise.
 
+    `moves` lists only the nodes that have left their `origin`, the group that they have in `ties`, or
+    whose `best_group` is another. The figures after `best_node` say how many these are.
+    """
+
+    ties: GroupTies
     moves: ScratchTable
     modularity: float
     promised: float
     best_node: int | None
+    moved_degree: int
+    restless_degree: int
+    groups_touched: int
+
+    def moved(self, group: Column) -> DataFrame:
+        """The nodes that are away from their origin if each is in the given group."""
+        placed = self.moves.rows.select("node", "degree", "origin", group.alias("group"))
+        return placed.where("node IS NOT NULL AND group <> origin")
 
 
 def _regroup(network: DataFrame, total_degree: int, tolerance: float) -> tuple[DataFrame, bool]:
@@ -94,19 +117,33 @@ def _regroup(network: DataFrame, total_degree: int, tolerance: float) -> tuple[D
     ties = both_ways(network)
     alone = ties.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     with materialized(alone) as nodes, Links(_with_target_degree(ties, nodes)) as links:
-        first = standing = _appraise(nodes.withColumn("group", F.col("node")), links, total_degree)
-        share = 1.0
+        summed = GroupTies(nodes.withColumn("group", F.col("node")), links)
+        first = standing = _appraise(summed, summed.options(), total_degree)
+        share, spent = 1.0, 0.0
         for sweep in count():
             if standing.promised <= tolerance:
-                return standing.moves.rows.select("node", "degree", "group"), standing is not first
+                break
             lot = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(2**32)) / 2**32
             has_turn = (lot < share) | (F.col("node") == standing.best_node)
-            group = F.when(has_turn, F.col("best_group")).otherwise(F.col("group")).alias("group")
-            trial = _appraise(standing.moves.rows.select("node", "degree", group), links, total_degree)
+            moved = standing.moved(F.when(has_turn, F.col("best_group")).otherwise(F.col("group")))
+            # Each link of a moved node is shuffled twice. Once that has cost as much as summing, sum anew.
+            moved_degree = standing.moved_degree + share * standing.restless_degree
+            spent += 2 * links.size * moved_degree / total_degree
+            if spent > links.size + _SUMMING_OVERHEAD_LINKS or standing.groups_touched > MAX_CHANGED_GROUPS:
+                summed, spent = GroupTies(standing.ties.nodes_after(moved), links), 0.0
+                trial = _appraise(summed, summed.options(), total_degree)
+            else:
+                trial = _appraise(standing.ties, standing.ties.options_after(moved), total_degree)
             kept_promise = (trial.modularity - standing.modularity) / (share * standing.promised)
             share = min(1.0, share * (2 if kept_promise > 0.5 else 1 if kept_promise > 0.25 else 0.5))
             standing, outdone = (trial, standing) if kept_promise > 0 else (standing, trial)
             outdone.moves.discard()
+            if outdone.ties is not standing.ties:
+                outdone.ties.discard()
+        grouping = materialize(standing.ties.nodes_after(standing.moved(F.col("group"))))
+        standing.moves.discard()
+        standing.ties.discard()
+    return grouping, standing is not first
 
 
 def _with_target_degree(ties: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -114,40 +151,56 @@ def _with_target_degree(ties: DataFrame, nodes: DataFrame) -> DataFrame:
     return salted_join(ties.where("source <> target"), nodes.withColumnRenamed("node", "target"), ["target"])
 
 
-def _appraise(nodes: DataFrame, links: Links, total_degree: int) -> _Standing:
+def _appraise(ties: GroupTies, options: DataFrame, total_degree: int) -> _Standing:
     """Weigh, for each node, its own group against those of its neighbours."""
-    groups = nodes.groupBy("group").agg(F.sum("degree").alias("group_degree"))
-    group = ["group", "group_degree", "lone_member"]
-    placed = salted_join(nodes, groups, ["group"]).selectExpr(
-        "*", "if(group_degree = degree, node, NULL) AS lone_member", "true AS is_home"
-    )
-    ties = links.leaving(placed.select("node", *group)).withColumnRenamed("target", "node")
     # The weight of a node's ties to a group, less what chance would give it with the others in it.
     by_chance = f"degree * ((group_degree - if(is_home, degree, 0)) / {total_degree})"
-    option = F.expr(f"struct((weight - {by_chance}) / {total_degree} AS pull, is_home, group)")
-    # Of two lone neighbours only the higher may join the other, or they would swap.
-    best_if_alone = F.max(F.when(F.expr("(lone_member > node) IS NOT TRUE"), option))
-    best = F.when(F.bool_or(F.col("lone_member") == F.col("node")), best_if_alone).otherwise(F.max(option))
+    pull = f"(weight - {by_chance}) / {total_degree}"
+    option = F.expr(f"if(is_home OR weight > 0, struct({pull} AS pull, is_home, group), NULL)")
+    choices = {
+        "best_of_all": option,
+        # Of two lone neighbours only the higher may join the other, or they would swap.
+        "best_if_alone": F.when(F.expr("(lone_member > node) IS NOT TRUE"), option),
+        "is_alone": F.expr("lone_member = node"),
+        "home": F.expr("if(is_home, group, NULL)"),
+        "origin": F.expr("if(was_left, group, NULL)"),
+    }
+    best = "if(is_alone, best_if_alone, best_of_all)"
+    # Nodes that have stayed and will stay count only towards modularity, so they are folded into one row.
+    is_listed = (lanes() > 1) | F.expr(f"origin IS NOT NULL OR NOT {best}.is_home")
     moves = (
-        stack(ties, placed)
-        .groupBy("node", "degree", *group)
-        .agg(total("weight").alias("weight"), (F.count("is_home") > 0).alias("is_home"))
-        .groupBy("node", "degree")
-        .agg(best.alias("best"), F.max(F.when(F.col("is_home"), option)).alias("home"))
+        options.groupBy("node", "lane", "degree")
+        .agg(
+            F.expr(f"sum(if(is_home, {pull}, NULL)) AS home_pull"),
+            *(F.max(choice).alias(name) for name, choice in choices.items()),
+        )
+        .groupBy(F.when(is_listed, F.col("node")).alias("node"))
+        .agg(
+            F.sum("home_pull").alias("home_pull"),
+            *(F.max(name).alias(name) for name in ("degree", *choices)),
+        )
         .selectExpr(
             "node",
             "degree",
-            "home.group",
-            "home.pull AS home_pull",
-            "best.group AS best_group",
-            "2 * (best.pull - home.pull) AS gain",
+            "coalesce(origin, home) AS origin",
+            "home AS group",
+            "home_pull",
+            f"if(node IS NULL, home, {best}.group) AS best_group",
+            f"if(node IS NULL, 0, 2 * ({best}.pull - home_pull)) AS gain",
         )
     )
-    tally = Tally(total("home_pull"), total("gain"), F.max_by("node", F.struct("gain", "node")))
-    table = ScratchTable(tally.watch(moves))
-    modularity, promised, best_node = tally.figures.values()
+    tally = Tally(
+        total("home_pull"),
+        total("gain"),
+        F.max_by("node", F.struct("gain", "node")),
+        total(F.expr("if(group <> origin, degree, 0)")),
+        total(F.expr("if(group <> best_group, degree, 0)")),
+        sum(map(F.approx_count_distinct, ("origin", "group", "best_group"))),
+    )
+    table = ScratchTable(tally.watch(moves).drop("home_pull", "gain"))
+    modularity, promised, *others = tally.figures.values()
     # Rounded, so that the order in which doubles were added decides nothing.
-    return _Standing(table, round(modularity, 13), round(promised, 13), best_node)
+    return _Standing(ties, table, round(modularity, 13), round(promised, 13), *others)
 
 
 def _describe(members: DataFrame, network: DataFrame) -> DataFrame:

@@ -29,10 +29,11 @@ class Links:
         self.rows = self._table.rows
         self._salting = Salting.measure(self.rows, ["source"])
         keys = self._salting.join_keys
+        self.size = self.rows.count()
         # Spark does not merge the small partitions of a cached table, so their number is chosen here.
-        partitions = min(shuffle_partitions(links), 1 + self.rows.count() // _MIN_PARTITION_LINKS)
+        self.partitions = min(shuffle_partitions(links), 1 + self.size // _MIN_PARTITION_LINKS)
         spread = self._salting.spread(self.rows)
-        self._by_source = spread.repartition(partitions, *keys).sortWithinPartitions(*keys)
+        self._by_source = spread.repartition(self.partitions, *keys).sortWithinPartitions(*keys)
 
     def __enter__(self) -> Self:
         self._by_source.persist()
